@@ -1,0 +1,96 @@
+"""Building blocks for Spark SQL expressions.
+
+The scalar functions of this package work on expression text, such as ``iso_time("start_date")``, for use in
+`selectExpr`, `where`, `expr` or `spark.sql`. A rule table of a hundred keywords then reaches the JVM in one
+call rather than in a thousand. Values from outside the code must always pass through `literal`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Value = str | bool | int | float | date | datetime | timedelta | None
+
+# The dollar sign is escaped because Spark expands ${...} in SQL text, even inside quotes.
+_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def literal(value: Value) -> str:
+    """A Python value as a SQL literal. A datetime is a wall-clock time without a zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return f"'{value.translate(_STRING_ESCAPES)}'"
+        case bool() | int():
+            return str(value)
+        case float():
+            return f"{value!r}D"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case timedelta():
+            return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Expressions as columns, for methods such as `agg` that do not take text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """Expressions separated by commas."""
+    return ", ".join(expressions)
+
+
+def one_of(expression: str, values: Iterable[Value]) -> str:
+    """Whether the expression equals one of the values."""
+    choices = listed(map(literal, values))
+    return f"({expression} IN ({choices}))" if choices else "false"
+
+
+def between(expression: str, low: Value, high: Value) -> str:
+    """Whether the expression lies between two values, both included."""
+    return f"({expression} >= {literal(low)} AND {expression} <= {literal(high)})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """Whether every condition holds; true when there is none."""
+    return f"({' AND '.join(conditions) or 'true'})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether some condition holds; false when there is none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def first_match(branches: Iterable[tuple[str, Value]], otherwise: str = "NULL") -> str:
+    """The value paired with the first condition that holds, or else the expression `otherwise`."""
+    cases = " ".join(f"WHEN {condition} THEN {literal(value)}" for condition, value in branches)
+    return f"CASE {cases} ELSE {otherwise} END"
+
+
+def lookup(key: str, table: Mapping[str, Value], otherwise: str = "NULL") -> str:
+    """The value that a small constant table holds for the key, or else the expression `otherwise`."""
+    return first_match(((f"{key} = {literal(code)}", value) for code, value in table.items()), otherwise)
+
+
+def array_of(values: Iterable[Value]) -> str:
+    """A constant array."""
+    return f"array({listed(map(literal, values))})"
+
+
+def struct_of(record: Mapping[str, Value]) -> str:
+    """A constant struct."""
+    return f"named_struct({listed(f'{literal(name)}, {literal(value)}' for name, value in record.items())})"
+
+
+def for_each(records: Iterable[Mapping[str, Value]]) -> str:
+    """A generator that repeats a row once per constant record, with the record's fields as new columns."""
+    return f"inline(array({listed(map(struct_of, records))}))"

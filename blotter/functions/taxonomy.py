@@ -1,0 +1,163 @@
+"""Keyword rules that turn an agency's offense label into a category, a severity and a plain title.
+
+A rule matches when the upper-cased label contains one of its keywords, even inside a word. The first matching
+rule of a list wins, so the order of the rules is part of their meaning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from blotter.functions.expressions import any_of, first_match, literal
+from blotter.functions.text import sentence_case
+
+Rules = Sequence[tuple[str | int, Sequence[str]]]
+
+DEFAULT_CATEGORY = "other"
+DEFAULT_SEVERITY = 1
+
+
+def rule_text(label: str) -> str:
+    """A label as the rules read it. Select it as a column first, so that it is computed once per row."""
+    return f"coalesce(upper({label}), '')"
+
+
+def apply_rules(text: str, rules: Rules, otherwise: str) -> str:
+    """The outcome of the first rule that has a keyword in `text`, a column made by `rule_text`."""
+    branches = [
+        (any_of(f"contains({text}, {literal(keyword)})" for keyword in keywords), outcome)
+        for outcome, keywords in rules
+    ]
+    return first_match(branches, otherwise)
+
+
+@dataclass(frozen=True)
+class Taxonomy:
+    """The category and severity rules for one vocabulary of offense labels."""
+
+    categories: Rules
+    severities: Rules
+
+    def category(self, text: str) -> str:
+        """The shared category for a column made by `rule_text`."""
+        return apply_rules(text, self.categories, literal(DEFAULT_CATEGORY))
+
+    def severity(self, text: str) -> str:
+        """The severity, from 1 to 10, for a column made by `rule_text`."""
+        return f"tinyint({apply_rules(text, self.severities, literal(DEFAULT_SEVERITY))})"
+
+
+# Keywords of Montgomery County's labels.
+MOCO_TAXONOMY = Taxonomy(
+    categories=[
+        ("homicide", ["HOMICIDE", "MURDER", "MANSLAUGHTER"]),
+        ("sexual", ["RAPE", "SEX", "SODOMY", "FONDLING"]),
+        ("vehicle", ["CARJACK"]),
+        ("violent", ["ROBBERY", "ASSAULT", "INTIMIDATION", "KIDNAP", "WEAPON"]),
+        ("property", ["ARSON", "BURGLARY"]),
+        ("vehicle", ["MOTOR VEHICLE THEFT", "FROM MOTOR VEHICLE"]),
+        ("property", ["THEFT", "LARCENY", "SHOPLIFT", "STOLEN", "FRAUD", "VANDALISM", "DESTRUCTION"]),
+        ("disorder", ["DRUG", "NARCOTIC", "DUI", "LIQUOR", "DISORDERLY", "PROSTITUTION", "GAMBLING"]),
+    ],
+    severities=[
+        (10, ["HOMICIDE", "MURDER", "MANSLAUGHTER"]),
+        (9, ["RAPE", "SEX", "SODOMY", "FONDLING"]),
+        (8, ["AGGRAVATED ASSAULT"]),
+        (7, ["ROBBERY", "CARJACK"]),
+        (6, ["ARSON"]),
+        (5, ["ASSAULT", "KIDNAP", "BURGLARY"]),
+        (4, ["MOTOR VEHICLE THEFT", "WEAPON"]),
+        (3, ["THEFT", "LARCENY", "FROM MOTOR VEHICLE"]),
+        (2, ["DRUG", "NARCOTIC", "DUI", "LIQUOR", "DISORDERLY"]),
+    ],
+)
+
+# Keywords of Prince George's County's labels.
+PGC_TAXONOMY = Taxonomy(
+    categories=[
+        ("homicide", ["HOMICIDE", "MURDER"]),
+        ("sexual", ["SEX", "RAPE"]),
+        ("vehicle", ["THEFT FROM AUTO", "AUTO, STOLEN", "STOLEN VEHICLE", "CARJACK"]),
+        ("violent", ["ASSAULT", "ROBBERY", "WEAPON", "SHOOTING"]),
+        ("property", ["B & E", "BREAKING", "BURGLARY", "THEFT", "LARCENY", "VANDAL", "FRAUD", "ARSON"]),
+        ("disorder", ["DRUG", "NARCOT", "ALCOHOL", "DUI", "DISORDER"]),
+    ],
+    severities=[
+        (10, ["HOMICIDE", "MURDER"]),
+        (9, ["SEX", "RAPE"]),
+        (8, ["SHOOTING"]),
+        (7, ["ROBBERY", "CARJACK"]),
+        (6, ["ARSON"]),
+        (5, ["ASSAULT", "B & E", "BURGLARY", "BREAKING"]),
+        (4, ["AUTO, STOLEN", "STOLEN VEHICLE", "WEAPON"]),
+        (3, ["THEFT", "LARCENY"]),
+        (2, ["DRUG", "NARCOT", "DUI"]),
+    ],
+)
+
+# Keywords of the labels that Fairfax County and Prince William County share.
+VIRGINIA_TAXONOMY = Taxonomy(
+    categories=[
+        ("homicide", ["HOMICIDE", "MURDER", "MANSLAUGHTER"]),
+        ("sexual", ["RAPE", "SEX", "SODOMY", "FONDLING"]),
+        ("vehicle", ["CARJACK", "MOTOR VEHICLE THEFT", "FROM MOTOR VEHICLE"]),
+        ("violent", ["AGGRAVATED", "ROBBERY", "ASSAULT", "KIDNAP", "INTIMIDATION", "WEAPON"]),
+        ("property", ["ARSON", "BURGLARY", "BREAKING", "THEFT", "LARCENY", "STOLEN", "FRAUD", "VANDAL",
+                      "DESTRUCTION", "COUNTERFEIT", "EMBEZZLE", "EXTORT"]),
+        ("disorder", ["DRUG", "NARCOT", "DUI", "LIQUOR", "DISORDER", "PROSTITUTION", "GAMBLING", "PORNOGRAPHY"]),
+    ],
+    severities=[
+        (10, ["HOMICIDE", "MURDER", "MANSLAUGHTER"]),
+        (9, ["RAPE", "SEX", "SODOMY", "FONDLING"]),
+        (8, ["AGGRAVATED"]),
+        (7, ["ROBBERY", "CARJACK"]),
+        (6, ["ARSON"]),
+        (5, ["ASSAULT", "KIDNAP", "BURGLARY", "BREAKING"]),
+        (4, ["MOTOR VEHICLE THEFT", "STOLEN", "WEAPON"]),
+        (3, ["THEFT", "LARCENY", "FRAUD", "VANDAL", "DESTRUCTION"]),
+        (2, ["DRUG", "NARCOT", "DUI", "LIQUOR", "DISORDER", "PROSTITUTION", "GAMBLING"]),
+    ],
+)
+
+# DC is absent: its labels are a closed list of codes, which the warehouse's offense map classifies.
+TAXONOMIES = {"moco": MOCO_TAXONOMY, "pgc": PGC_TAXONOMY, "fairfax": VIRGINIA_TAXONOMY, "pwc": VIRGINIA_TAXONOMY}
+
+# Plain-language titles and their keywords, for the labels of every agency.
+TITLE_RULES: Rules = [
+    ("Homicide", ["HOMICIDE", "MURDER", "MANSLAUGHTER"]),
+    ("Sexual assault or abuse", ["SEX ABUSE", "RAPE", "SEX OFFENSE", "SODOMY", "FONDLING", "PEEPING"]),
+    ("Carjacking", ["CARJACK"]),
+    ("Theft from a parked vehicle", ["THEFT F/AUTO", "THEFT FROM AUTO", "FROM MOTOR VEHICLE"]),
+    ("Stolen vehicle", ["MOTOR VEHICLE THEFT", "AUTO, STOLEN", "STOLEN VEHICLE"]),
+    ("Assault with a weapon", ["ASSAULT W/DANGEROUS WEAPON", "AGGRAVATED ASSAULT", "ASSAULT, WEAPON"]),
+    ("Assault or threats", ["ASSAULT", "INTIMIDATION"]),
+    ("Robbery", ["ROBBERY"]),
+    ("Kidnapping", ["KIDNAP"]),
+    ("Burglary / break-in", ["BURGLARY", "B & E", "BREAKING"]),
+    ("Shoplifting", ["SHOPLIFT"]),
+    ("Stolen property", ["STOLEN PROP"]),
+    ("Theft", ["THEFT", "LARCENY"]),
+    ("Fraud", ["FRAUD", "SWINDLE", "FALSE PRETENSE", "FORGERY", "COUNTERFEIT"]),
+    ("Vandalism / property damage", ["VANDAL", "DESTRUCTION"]),
+    ("Arson", ["ARSON"]),
+    ("Weapons offense", ["WEAPON"]),
+    ("Drug offense", ["DRUG", "NARCOT"]),
+    ("Driving under the influence", ["DUI", "DRIVING UNDER"]),
+    ("Alcohol violation", ["LIQUOR", "ALCOHOL"]),
+    ("Disorderly conduct", ["DISORDERLY"]),
+    ("Prostitution", ["PROSTITUTION"]),
+    ("Gambling offense", ["GAMBLING"]),
+    ("Traffic accident", ["ACCIDENT"]),
+]
+
+
+def offense_title(label: str, text: str) -> str:
+    """The plain title of a label, given also as `rule_text`. A label that no rule knows is shown as it is."""
+    return apply_rules(text, TITLE_RULES, f"if({label} <> '', {sentence_case(label)}, 'Unknown offense')")
+
+
+def with_method(title: str, method: str) -> str:
+    """A title followed by the weapon, as in ``Robbery (gun)``, unless the method says nothing."""
+    telling = f"{method} <> '' AND NOT contains(lower({method}), 'other')"
+    return f"concat({title}, if({telling}, concat(' (', lower({method}), ')'), ''))"

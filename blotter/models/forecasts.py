@@ -1,0 +1,131 @@
+"""Short-range forecasts. Each is fitted on incidents up to a cut-off date and set beside what then happened."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from blotter.functions.calendar import dated
+from blotter.functions.expressions import array_of, exprs, listed, literal
+from blotter.reports.signals import DEFAULT_RULE, SLICE
+from blotter.schema import HISTORY_START
+from blotter.spatial.grid import CELL, FLAT_GRID
+from blotter.storage.scratch import checkpoint
+
+# A slice's level follows the last weeks; its weekly rhythm changes slowly and is learned from months.
+LEVEL_HALF_LIFE_DAYS = 21
+RHYTHM_WEEKS = 26
+
+# A slice's own rhythm outweighs that of all slices together once it has more incidents than this.
+RHYTHM_PRIOR_INCIDENTS = 1_000
+
+# The hotspot model's inputs: a cell's mean count over these ranges of weeks before the predicted one.
+LAG_RANGES = ((1, 1), (2, 4), (5, 12))
+TRAINING_WEEKS = 8
+
+
+def forecast_slices(facts: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
+    """Each slice's `predicted_count` for the dates after `cutoff`, beside the actual count and the plain baseline.
+
+    The model is a Poisson rate: the slice's weekly level times the weekday's share of its week. The level is
+    the exponentially weighted estimate over whole weeks. The share is the slice's own, shrunk towards that of
+    all slices, so thin slices borrow strength from the rest.
+    """
+    decay = 0.5 ** (7 / LEVEL_HALF_LIFE_DAYS)
+    past = "age >= 0"
+    actuals = listed(f"count_if(age < 0 AND (-age - 1) div 7 = {week})" for week in range(-(-days // 7)))
+    by_weekday = (
+        facts.where(dated("occurred_at", HISTORY_START, cutoff + timedelta(days=days)))
+        .selectExpr(*SLICE, f"datediff({literal(cutoff)}, date(occurred_at)) AS age")
+        .groupBy(*exprs(*SLICE, "pmod(-age - 1, 7) AS weekday_no"))
+        .agg(
+            *exprs(
+                "max(age) AS oldest",
+                f"sum(if({past}, pow({literal(decay)}, age div 7), 0)) AS discounted",
+                f"count_if({past} AND age < {7 * RHYTHM_WEEKS}) AS seen",
+                f"count_if({past} AND age < {DEFAULT_RULE.lookback_days}) AS baseline_total",
+                f"array({actuals}) AS actuals",
+            )
+        )
+    )
+    slices = (
+        by_weekday.groupBy(*SLICE)
+        .agg(
+            *exprs(
+                "max(oldest) AS oldest",
+                "sum(discounted) AS discounted",
+                "sum(seen) AS slice_seen",
+                "map_from_entries(collect_list((weekday_no, struct(seen, baseline_total, actuals)))) AS weekdays",
+            )
+        )
+        .where("oldest >= 0")
+    )
+    all_slices = "OVER (PARTITION BY ahead)"
+    level = f"discounted * {literal(1 - decay)} / (1 - pow({literal(decay)}, (max(oldest) {all_slices} + 1) / 7))"
+    common_share = f"(sum(seen) {all_slices} + 1) / (sum(slice_seen) {all_slices} + 7)"
+    share = f"(seen + {RHYTHM_PRIOR_INCIDENTS} * {common_share}) / (slice_seen + {RHYTHM_PRIOR_INCIDENTS})"
+    return (
+        slices.selectExpr("*", f"explode({array_of(range(days))}) AS ahead")
+        .selectExpr("*", "weekdays[ahead % 7] AS weekday", "coalesce(weekdays[ahead % 7].seen, 0) AS seen")
+        .selectExpr(
+            *SLICE,
+            f"{literal(cutoff)} + ahead + 1 AS forecast_date",
+            "coalesce(weekday.actuals[ahead div 7], 0) AS actual_count",
+            f"coalesce(weekday.baseline_total, 0) / {DEFAULT_RULE.weeks} AS baseline",
+            f"round({level} * {share}, 6) AS predicted_count",
+        )
+    )
+
+
+def forecast_cells(facts: DataFrame, cutoff: date) -> DataFrame:
+    """Each known cell's `predicted_count` for the week after `cutoff`, beside its actual and its last week's count.
+
+    The model is a linear blend of the cell's recent weekly means, fitted on how well that blend would have
+    predicted each of the last `TRAINING_WEEKS`.
+    """
+    depth = TRAINING_WEEKS + LAG_RANGES[-1][1]
+    end = cutoff + timedelta(days=7)
+    weekly = listed(f"sum(if(weeks_back = {week}, count, 0))" for week in range(depth + 1))
+    cells = checkpoint(
+        FLAT_GRID.with_cells(facts.where(dated("occurred_at", HISTORY_START, end)))
+        .groupBy(*exprs(*CELL, f"least(datediff({literal(end)}, date(occurred_at)) div 7, {depth + 1}) AS weeks_back"))
+        .count()
+        .groupBy(*CELL)
+        .agg(*exprs(f"array({weekly}) AS weeks", "max(weeks_back) > 0 AS known"))
+        .where("known")
+    )
+    blend = " + ".join(
+        f"{literal(weight)} * {lag}" for weight, lag in zip(_fit_blend(cells), _lag_means("0"), strict=True)
+    )
+    return cells.selectExpr(
+        *CELL, "weeks[1] AS last_week_count", "weeks[0] AS actual_count", f"greatest({blend}, 0D) AS predicted_count"
+    )
+
+
+def _lag_means(target: str) -> list[str]:
+    """The model's inputs for the week that lies `target` weeks back."""
+    return [
+        f"(({' + '.join(f'weeks[{target} + {lag}]' for lag in range(first, last + 1))}) / {last - first + 1})"
+        for first, last in LAG_RANGES
+    ]
+
+
+def _fit_blend(cells: DataFrame) -> list[float]:
+    """Weighted least squares: Spark sums the normal equations, which leaves a 3 by 3 system to solve.
+
+    The variance of a count grows with its mean, so busy cells are weighted down and do not decide the fit alone.
+    A slight ridge towards equal weights keeps the system solvable when there is little history.
+    """
+    inputs = range(len(LAG_RANGES))
+    products = listed(f"array({listed(f'sum(weight * x[{i}] * x[{j}])' for j in inputs)})" for i in inputs)
+    gram, moments = (
+        cells.selectExpr("weeks", f"explode({array_of(range(1, TRAINING_WEEKS + 1))}) AS target")
+        .selectExpr("weeks[target] AS y", f"array({listed(_lag_means('target'))}) AS x")
+        .selectExpr("*", "1 / (1 + array_max(x)) AS weight")
+        .selectExpr(f"array({products})", f"array({listed(f'sum(weight * x[{i}] * y)' for i in inputs)})")
+        .first()
+    )
+    gram, moments = np.nan_to_num(np.array(gram, dtype=float)), np.nan_to_num(np.array(moments, dtype=float))
+    return np.linalg.solve(gram + np.eye(len(inputs)), moments + 1 / len(inputs)).round(6).tolist()

@@ -1,0 +1,56 @@
+"""The offense map: a lookup from an agency's exact label to its category and severity."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.expressions import literal, one_of
+from blotter.functions.taxonomy import DEFAULT_CATEGORY, DEFAULT_SEVERITY
+from blotter.operators.frames import constant_frame
+from blotter.sources.feeds import DC
+
+# The nine offense codes that dc publishes, with their category and severity.
+DC_OFFENSES = {
+    "HOMICIDE": ("homicide", 10),
+    "SEX ABUSE": ("sexual", 9),
+    "ASSAULT W/DANGEROUS WEAPON": ("violent", 8),
+    "ROBBERY": ("violent", 7),
+    "ARSON": ("property", 6),
+    "BURGLARY": ("property", 5),
+    "MOTOR VEHICLE THEFT": ("vehicle", 4),
+    "THEFT F/AUTO": ("vehicle", 3),
+    "THEFT/OTHER": ("property", 3),
+}
+
+
+def built_in_offenses(spark: SparkSession) -> DataFrame:
+    """The offense map of a warehouse without local additions."""
+    codes = [{"code": code, "category": category, "weight": weight} for code, (category, weight) in DC_OFFENSES.items()]
+    return constant_frame(spark, codes).selectExpr(
+        f"{literal(DC.name)} AS jurisdiction",
+        "code AS source_offense",
+        "category AS unified_category",
+        "tinyint(weight) AS severity_weight",
+    )
+
+
+def seeded(stored: DataFrame) -> DataFrame:
+    """A stored offense map with the built-in codes brought up to date and its local additions kept."""
+    is_built_in = f"jurisdiction = {literal(DC.name)} AND {one_of('source_offense', DC_OFFENSES)}"
+    return built_in_offenses(stored.sparkSession).unionByName(stored.where(f"({is_built_in}) IS NOT TRUE"))
+
+
+def classify_by_lookup(rows: DataFrame, offense_map: DataFrame, jurisdiction: str) -> DataFrame:
+    """Add `offense_category` and `severity_weight` for each row's exact `offense_raw`.
+
+    There is no broadcast hint: the planner broadcasts the map as long as its files are small.
+    """
+    entries = offense_map.where(f"jurisdiction = {literal(jurisdiction)}").selectExpr(
+        "source_offense", "unified_category", "severity_weight AS mapped_severity"
+    )
+    return rows.join(entries, F.expr("offense_raw = source_offense"), "left").selectExpr(
+        "* EXCEPT (source_offense, unified_category, mapped_severity)",
+        f"coalesce(unified_category, {literal(DEFAULT_CATEGORY)}) AS offense_category",
+        f"coalesce(mapped_severity, tinyint({DEFAULT_SEVERITY})) AS severity_weight",
+    )

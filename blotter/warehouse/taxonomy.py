@@ -1,0 +1,87 @@
+"""Reviewing how labels are classified, and applying changed rules to stored facts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from blotter.functions.expressions import exprs, literal, one_of
+from blotter.functions.taxonomy import DEFAULT_CATEGORY, TAXONOMIES, offense_title, rule_text
+from blotter.operators.frames import union_all
+from blotter.operators.ranking import ranked
+from blotter.sources.feeds import DC, Feed
+from blotter.warehouse.normalize import MAPPINGS, classify_by_keywords
+from blotter.warehouse.offense_map import classify_by_lookup
+
+
+def classified_labels(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each distinct label of a keyword-classified feed with its category, severity and `row_count`."""
+    mapping = MAPPINGS[feed]
+    label = mapping.classified_on
+    labels = raw.groupBy(*exprs(f"{mapping.columns.get(label, label)} AS {label}")).count()
+    return classify_by_keywords(labels, TAXONOMIES[feed.name], label).selectExpr(
+        label, "offense_category", "severity_weight", "count AS row_count"
+    )
+
+
+def with_titles(rows: DataFrame) -> DataFrame:
+    """Add the plain-language `title` of each row's `offense_raw`."""
+    return rows.selectExpr("*", f"{rule_text('offense_raw')} AS rule_text").selectExpr(
+        "* EXCEPT (rule_text)", f"{offense_title('offense_raw', 'rule_text')} AS title"
+    )
+
+
+def reclassify(facts: DataFrame, offense_map: DataFrame) -> DataFrame:
+    """The facts under today's rules, with their former values as `old_category` and `old_severity`.
+
+    Jurisdictions without rules keep their values. No row is shuffled.
+    """
+    stored = facts.withColumnsRenamed({"offense_category": "old_category", "severity_weight": "old_severity"})
+
+    def of(jurisdiction: str) -> DataFrame:
+        return stored.where(f"jurisdiction = {literal(jurisdiction)}")
+
+    unknown = stored.where(f"NOT {one_of('jurisdiction', [DC.name, *TAXONOMIES])}")
+    parts = [
+        *(classify_by_keywords(of(name), taxonomy, "offense_raw") for name, taxonomy in TAXONOMIES.items()),
+        classify_by_lookup(of(DC.name), offense_map, DC.name),
+        unknown.selectExpr("*", "old_category AS offense_category", "old_severity AS severity_weight"),
+    ]
+    return union_all(parts).selectExpr(*facts.columns, "old_category", "old_severity")
+
+
+def moved_incidents(reclassified: DataFrame) -> DataFrame:
+    """The incidents whose category or severity `reclassify` changed."""
+    return reclassified.where("old_category <> offense_category OR old_severity <> severity_weight").selectExpr(
+        "incident_key",
+        "jurisdiction",
+        "offense_raw",
+        "old_category",
+        "offense_category AS new_category",
+        "old_severity",
+        "severity_weight AS new_severity",
+    )
+
+
+def unmapped_labels(facts: DataFrame) -> DataFrame:
+    """Each jurisdiction's labels that ended in the catch-all category, ranked by how often they did."""
+    is_other = f"offense_category = {literal(DEFAULT_CATEGORY)}"
+    labels = (
+        facts.groupBy("jurisdiction", *exprs(f"trim({rule_text('offense_raw')}) AS label"))
+        .agg(
+            *exprs(
+                f"count_if({is_other}) AS other_count",
+                f"count_if(NOT {is_other}) AS mapped_count",
+                f"min(loaded_at) FILTER (WHERE {is_other}) AS first_loaded_at",
+            )
+        )
+        .where("other_count > 0")
+    )
+    return ranked(labels, ["jurisdiction"], ["-other_count", "label"], weight="other_count").selectExpr(
+        "jurisdiction",
+        "label",
+        "other_count",
+        "mapped_count",
+        "other_count / group_weight AS share_of_other",
+        "first_loaded_at",
+        "position",
+    )
