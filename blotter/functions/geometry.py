@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 from blotter.functions.arithmetic import rounded
-from blotter.functions.expressions import between, listed, literal
+from blotter.functions.expressions import array_of, between, literal
 
 KM_PER_DEGREE_LONGITUDE = 86.6
 KM_PER_DEGREE_LATITUDE = 111.2
@@ -54,25 +54,28 @@ def distance_km(latitude: str, longitude: str, other_latitude: str, other_longit
     return f"sqrt({east} * {east} + {north} * {north})"
 
 
-def hex_cell(latitude: str, longitude: str) -> tuple[str, str]:
-    """The q and r of the cell whose centre is nearest to a point.
+def nearest_hexagon(x: str, y: str) -> tuple[str, str]:
+    """The q and r of the nearest centre ``(q + r / 2, r * sqrt(3) / 2)`` on a lattice of spacing 1.
 
     Three families of parallel lines cut every hexagon into six triangles. The strip of each family that holds
     the point identifies its triangle, and with it the hexagon.
     """
-    x = f"{east_km(longitude)} / {literal(HEX_WIDTH_KM)}"
-    y = f"{north_km(latitude)} / {literal(HEX_EDGE_KM)}"
-    upright, falling, rising = f"floor(2 * {x})", f"floor({y} + {x})", f"floor({y} - {x})"
+    height = f"{y} * {literal(math.sqrt(3))}"
+    upright, falling, rising = f"floor(2 * {x})", f"floor({height} + {x})", f"floor({height} - {x})"
     r = f"floor(({falling} + {rising} + 2) / 3)"
     return f"(floor(({upright} + {falling} + 2) / 3) - {r})", r
 
 
+def hex_cell(latitude: str, longitude: str) -> tuple[str, str]:
+    """The q and r of the cell whose centre is nearest to a point."""
+    width = literal(HEX_WIDTH_KM)
+    return nearest_hexagon(f"({east_km(longitude)} / {width})", f"({north_km(latitude)} / {width})")
+
+
 def hex_outline(q: str, r: str) -> str:
     """A cell's six corners as [latitude, longitude] pairs, counterclockwise from the north-east."""
-    centre_x, centre_y = f"{literal(HEX_WIDTH_KM)} * ({q} + {r} / 2)", f"{literal(HEX_ROW_KM)} * {r}"
-    corners = []
-    for angle in map(math.radians, range(30, 360, 60)):
-        latitude = f"({centre_y} + {literal(HEX_EDGE_KM * math.sin(angle))}) / {literal(KM_PER_DEGREE_LATITUDE)}"
-        longitude = f"({centre_x} + {literal(HEX_EDGE_KM * math.cos(angle))}) / {literal(KM_PER_DEGREE_LONGITUDE)}"
-        corners.append(f"array({rounded(latitude, VERTEX_PLACES)}, {rounded(longitude, VERTEX_PLACES)})")
-    return f"array({listed(corners)})"
+    east = f"{literal(HEX_WIDTH_KM)} * ({q} + {r} / 2) + {literal(HEX_EDGE_KM)} * cos(angle)"
+    north = f"{literal(HEX_ROW_KM)} * {r} + {literal(HEX_EDGE_KM)} * sin(angle)"
+    latitude = rounded(f"({north}) / {literal(KM_PER_DEGREE_LATITUDE)}", VERTEX_PLACES)
+    longitude = rounded(f"({east}) / {literal(KM_PER_DEGREE_LONGITUDE)}", VERTEX_PLACES)
+    return f"transform({array_of(map(math.radians, range(30, 360, 60)))}, angle -> array({latitude}, {longitude}))"

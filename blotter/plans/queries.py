@@ -6,11 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.expressions import literal
+from blotter.plans.drill import refresh_with_stops
 from blotter.plans.refresh import refresh, update_warehouse
 from blotter.schema import FACT_COLUMNS
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
+from blotter.sources.feeds import MOCO
+from blotter.sources.watermarks import parse_watermarks
 from blotter.storage.scratch import scratch_folder
-from blotter.warehouse.store import Warehouse
+from blotter.warehouse.fact_table import TRACKED_COLUMNS
+from blotter.warehouse.store import StartingState, Warehouse
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -24,3 +29,12 @@ def backfill_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     update_warehouse(warehouse, Snapshot(spark, data_dir).responses(), as_of)
     return warehouse.facts.read().selectExpr(*FACT_COLUMNS)
+
+
+def resume_stopped_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Stop and restart a moco refresh at each of its steps, and return moco's facts with the saved watermark."""
+    snapshot = Snapshot(spark, data_dir)
+    start = StartingState(watermarks=parse_watermarks(snapshot.watermarks()), facts=snapshot.facts())
+    warehouse = refresh_with_stops(scratch_folder(spark, "warehouse"), start, snapshot.responses(), MOCO, as_of)
+    facts = warehouse.facts.read().where(f"jurisdiction = {literal(MOCO.name)}")
+    return facts.selectExpr("incident_key", *TRACKED_COLUMNS, f"{literal(warehouse.watermarks.of(MOCO))} AS watermark_at")

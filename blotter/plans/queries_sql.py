@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from blotter.sources.feeds import FAIRFAX, FEEDS, Feed
+from blotter.sources.feeds import FAIRFAX, FEEDS, MOCO, Feed
 from blotter.sources.queries_sql import CURSORS, extracted, pages_read, watermark
 from blotter.warehouse.queries_sql import BUILT_IN_OFFENSES, normalized
 
@@ -33,3 +33,11 @@ def _after_refresh(feed: Feed) -> str:
 REFRESH_REPORT = f"""
     SELECT *, (max(failed_runs) OVER () > 0)::INT AS exit_code
     FROM ({' UNION ALL '.join(map(_after_refresh, FEEDS))})"""
+
+MOCO_AFTER_REFRESH = f"""
+    WITH landed AS {extracted(MOCO)}, fresh AS ({normalized('moco', 'landed')})
+    SELECT incident_key, occurred_at, offense_raw, offense_category, severity_weight,
+           greatest({watermark(MOCO)}, (SELECT max({CURSORS['moco']}) FROM landed)) AS watermark_at
+    FROM (SELECT * FROM fresh UNION ALL BY NAME SELECT * FROM fct_incidents ANTI JOIN fresh USING (incident_key))
+    WHERE jurisdiction = 'moco'
+"""

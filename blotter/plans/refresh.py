@@ -17,7 +17,7 @@ from blotter.publish.site import Site
 from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
-from blotter.sources.ingest import ingest
+from blotter.sources.ingest import Ingested, ingest
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.storage.files import Folder
 from blotter.warehouse.store import StartingState, Warehouse
@@ -25,20 +25,12 @@ from blotter.warehouse.store import StartingState, Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class FeedOutcome:
-    """What pulling one feed achieved."""
-
-    landed_rows: int
-    failed_runs: int
-
-
 @dataclass(frozen=True)
 class Refresh:
     """A finished update of a warehouse."""
 
     warehouse: Warehouse
-    outcomes: Mapping[Feed, FeedOutcome]
+    outcomes: Mapping[Feed, Ingested]
 
     @property
     def exit_code(self) -> int:
@@ -88,13 +80,12 @@ def update_warehouse(
     On an empty warehouse this is the backfill, and after a stop it is the restart.
     """
 
-    def pull(feed: Feed) -> FeedOutcome:
+    def pull(feed: Feed) -> Ingested:
         try:
-            extraction = ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of)
+            return ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of)
         except Exception:
             log.exception("%s: the feed could not be ingested", feed.name)
-            return FeedOutcome(landed_rows=0, failed_runs=1)
-        return FeedOutcome(extraction.record_count, extraction.failed_runs)
+            return Ingested(failed_runs=1)
 
     outcomes = run_together(warehouse.spark, {feed.name: partial(pull, feed) for feed in feeds})
     warehouse.load(as_of)

@@ -71,8 +71,12 @@ class Dataset(ABC):
 
     def read(self, folder: Folder) -> DataFrame:
         """Read a written dataset back as a table."""
+        return self.rows(self.read_documents(folder))
+
+    def read_documents(self, folder: Folder) -> DataFrame:
+        """Read a written dataset back, one row per file."""
         reader = folder.spark.read.schema(self.document_schema)
-        return self.rows(reader.json(folder.path, mode="FAILFAST", recursiveFileLookup=True))
+        return reader.json(folder.path, mode="FAILFAST", recursiveFileLookup=True)
 
 
 class Summary(Dataset):
@@ -171,7 +175,7 @@ class Hexes(Dataset):
 
     name = "hexes"
     incident_total = f"sum(incident_count) FILTER (WHERE window_days = {max(HOTSPOT_WINDOWS)})"
-    document_schema = "windows map<string, array<array<string>>>"
+    document_schema = "windows map<string, array<array<string>>>, boundaries map<string, array<array<double>>>"
     columns = {"hex": "string", "incident_count": "bigint", "top_category": "string", "intensity": "double"}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
@@ -198,6 +202,10 @@ class Hexes(Dataset):
             .selectExpr("int(days) AS window_days", *_typed_values(self.columns))
         )
 
+    def read_boundaries(self, folder: Folder) -> DataFrame:
+        """Read back each `hex` with its `boundary`."""
+        return self.read_documents(folder).selectExpr("explode(boundaries) AS (hex, boundary)")
+
 
 class Digest(Dataset):
     """The daily brief."""

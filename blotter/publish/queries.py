@@ -14,6 +14,7 @@ from blotter.publish.share_card import share_card
 from blotter.publish.site import Site
 from blotter.reports.brief import Brief
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
+from blotter.spatial.global_grid import GlobalGrid
 from blotter.storage.scratch import scratch_folder
 
 # Three days of email runs, the last day with an extra run at noon.
@@ -56,6 +57,13 @@ def export_hex_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = SN
     )
 
 
+def export_global_grid_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Publish the hotspots under the ids and boundaries of H3 resolution 8, so they join with outside map data."""
+    hexes = datasets.Hexes(GlobalGrid())
+    folder = _published(Snapshot(spark, data_dir), as_of, [hexes]).current_release() / hexes.name
+    return hexes.read(folder).join(hexes.read_boundaries(folder), "hex")
+
+
 def export_daily_digest(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Publish the daily brief as one nested document."""
     return _round_trip(Snapshot(spark, data_dir), as_of, datasets.Digest())

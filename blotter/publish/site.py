@@ -38,11 +38,11 @@ class Site:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A dataset of the current release, as a table."""
-        return dataset.read(self._current() / dataset.name)
+        return dataset.read(self.current_release() / dataset.name)
 
     def measure(self, datasets: Sequence[Dataset]) -> DataFrame:
         """Read the current release back: the rows, incidents and bytes of each dataset."""
-        release = self._current()
+        release = self.current_release()
         return union_all(
             dataset.read(release / dataset.name).selectExpr(
                 f"{literal(dataset.name)} AS dataset",
@@ -53,5 +53,6 @@ class Site:
             for dataset in datasets
         )
 
-    def _current(self) -> Folder:
+    def current_release(self) -> Folder:
+        """The folder of the latest complete export."""
         return self.folder / self.folder.read_json(MANIFEST)["release"]

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.expressions import between, exprs, literal, one_of
 from blotter.operators.joins import broadcast_if_small
@@ -19,23 +20,19 @@ from blotter.sources.raw_zone import landed_columns
 from blotter.sources.responses import final_responses, flatten_records, parse_pages
 from blotter.storage.scratch import checkpoint, stage
 
+MAX_BROADCAST_FAILURES = 500_000
+
 
 @dataclass(frozen=True)
 class Extraction:
     """The new records of one feed, and the runs (for fairfax: the services of a run) that gave nothing."""
 
-    feed: Feed
     records: DataFrame
     record_count: int
     greatest_cursor: datetime | None
     failures: DataFrame
     failure_count: int
 
-    @property
-    def failed_runs(self) -> int:
-        """How many whole runs failed. A skipped fairfax service does not fail its run."""
-        return 0 if self.feed is FAIRFAX else self.failure_count
-
 
 def extract(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> Extraction:
     """Parse the feed's pages once and keep the records whose cursor lies strictly after `since`."""
@@ -58,9 +55,11 @@ def extract(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime)
         )
         .first()
     )
-    broken = rows.where("broken").selectExpr(*unit)
-    records = rows.join(broadcast_if_small(broken), unit, "left_anti") if totals.failure_count else rows
-    return Extraction(feed, records.drop("cursor", "broken"), failures=broken.distinct(), **totals.asDict())
+    failures = rows.where("broken").selectExpr(*unit).distinct()
+    if totals.failure_count:
+        few = totals.failure_count <= MAX_BROADCAST_FAILURES
+        rows = rows.join(F.broadcast(failures) if few else failures, unit, "left_anti")
+    return Extraction(records=rows.drop("cursor", "broken"), failures=failures, **totals.asDict())
 
 
 def pgc_endpoints(since: datetime) -> list[str]:

@@ -3,40 +3,66 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from blotter.functions.expressions import literal
+from blotter.session import run_together
 from blotter.sources.extract import Extraction, extract
-from blotter.sources.feeds import Feed
+from blotter.sources.feeds import FAIRFAX, Feed
 from blotter.sources.raw_zone import RawZone
 from blotter.sources.watermarks import Watermarks
+from blotter.storage.files import Document
 
 log = logging.getLogger(__name__)
 
-FAILURES_NAMED_IN_LOG = 5
 
+@dataclass(frozen=True)
+class Ingested:
+    """What ingesting a feed achieved. A skipped fairfax service does not fail its run."""
 
-def ingest(responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime) -> Extraction:
+    landed_rows: int = 0
+    failed_runs: int = 0
+    skipped_services: int = 0
+
+
+def ingest(responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime) -> Ingested:
     """Land the feed's records past its watermark. Safe to repeat after a stop at any point.
 
-    The watermark follows the landing and never precedes it. If an earlier run stopped between the two, the
-    watermark first catches up, so that only the overlap is pulled again.
+    The watermark follows the landing and never precedes it. A landing is labelled by the responses it came
+    from, so a restart finds it, lands nothing twice and only saves the watermark.
     """
-    watermarks.advance(feed, zone.last_cursor(feed))
-    extraction = extract(responses, feed, watermarks.since(feed), as_of)
-    if extraction.record_count:
-        zone.land(feed, extraction.records, greatest_cursor=extraction.greatest_cursor)
-        watermarks.advance(feed, extraction.greatest_cursor)
-    _report(extraction)
-    return extraction
-
-
-def _report(extraction: Extraction) -> None:
-    name, failures = extraction.feed.name, extraction.failures
-    log.info("%s: landed %d records", name, extraction.record_count)
-    if extraction.failure_count:
-        what = "runs failed" if extraction.failed_runs else "services were skipped"
-        first = failures.orderBy(*failures.columns).take(FAILURES_NAMED_IN_LOG)
-        examples = ", ".join("/".join(map(str, failure)) for failure in first)
-        log.warning("%s: %d %s, starting with run %s", name, extraction.failure_count, what, examples)
+    label = _label(responses, feed)
+    notes = zone.notes(feed, label) or _land(extract(responses, feed, watermarks.since(feed), as_of), feed, zone, label)
+    if notes["greatest_cursor"]:
+        watermarks.advance(feed, datetime.fromisoformat(notes["greatest_cursor"]))
+    return Ingested(**notes["outcome"])
+
+
+def _label(responses: DataFrame, feed: Feed) -> str:
+    own = responses.where(f"source = {literal(feed.name)}")
+    return own.selectExpr("concat_ws('', 'pull', hex(bit_xor(xxhash64(response_id, run_id, fetched_at))))").first()[0]
+
+
+def _land(extraction: Extraction, feed: Feed, zone: RawZone, label: str) -> Document:
+    """Write the records, if there are any, and report the failures; returns the landing's notes."""
+    failure = "skipped_services" if feed is FAIRFAX else "failed_runs"
+    notes = {
+        "outcome": asdict(Ingested(extraction.record_count, **{failure: extraction.failure_count})),
+        "greatest_cursor": extraction.greatest_cursor and extraction.greatest_cursor.isoformat(),
+    }
+
+    def land_records() -> None:
+        if extraction.record_count:
+            zone.land(feed, extraction.records, label, notes)
+        log.info("%s: landed %d records", feed.name, extraction.record_count)
+
+    def report_failures() -> None:
+        if extraction.failure_count:
+            listing = zone.record_failures(feed, extraction.failures, label)
+            log.warning("%s: %s=%d, listed in %s", feed.name, failure, extraction.failure_count, listing.path)
+
+    run_together(zone.folder.spark, {"records": land_records, "failures": report_failures})
+    return notes

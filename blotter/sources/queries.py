@@ -11,7 +11,7 @@ from blotter.sources.discovery import year_layers
 from blotter.sources.feeds import DC, FAIRFAX, FEEDS, MOCO, PGC, PWC, Feed
 from blotter.sources.ingest import ingest
 from blotter.sources.pulls import audit_pulls
-from blotter.sources.raw_zone import RawZone
+from blotter.sources.raw_zone import RawZone, landed_columns
 from blotter.sources.watermarks import Watermarks, next_watermarks, parse_watermarks
 from blotter.storage.scratch import checkpoint, scratch_folder
 
@@ -75,5 +75,6 @@ def _watermarks(snapshot: Snapshot) -> Watermarks:
 
 def _ingested(snapshot: Snapshot, feed: Feed, as_of: datetime) -> DataFrame:
     zone = RawZone(scratch_folder(snapshot.spark, "raw"))
-    records = ingest(snapshot.responses(), feed, zone, _watermarks(snapshot), as_of).records
+    ingest(snapshot.responses(), feed, zone, _watermarks(snapshot), as_of)
+    records = zone.read(feed, columns=landed_columns(feed))
     return records.selectExpr("response_id", "position", "extract_date", "endpoint", *feed.columns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +12,7 @@ from blotter.operators.frames import empty_frame
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import BATCH_COLUMNS, ddl
 from blotter.sources.feeds import Feed
-from blotter.storage.files import Folder, Journal, unique_name
+from blotter.storage.files import Document, Folder, Journal, unique_name
 from blotter.storage.scratch import checkpoint
 
 # Where a pulled record came from, and its unexpected fields as JSON.
@@ -42,13 +41,7 @@ class RawZone:
     folder: Folder
 
     def land(
-        self,
-        feed: Feed,
-        records: DataFrame,
-        label: str = "pull",
-        *,
-        greatest_cursor: datetime | None = None,
-        files_per_batch: bool = False,
+        self, feed: Feed, records: DataFrame, label: str, notes: Document | None = None, files_per_batch: bool = False
     ) -> None:
         """Append records as one landing. Rebalancing splits a large date over many files and merges small ones."""
         journal = self._journal(feed)
@@ -60,7 +53,7 @@ class RawZone:
             .selectExpr("*", f"{landing} AS landing")
             .write.parquet((self.folder / feed.name).path, mode="append", partitionBy=["extract_date", "landing"])
         )
-        journal.add(name, {"greatest_cursor": greatest_cursor and greatest_cursor.isoformat()})
+        journal.add(name, notes or {})
 
     def restore(self, feed: Feed, raw: DataFrame) -> None:
         """Land a flat table of past batches as they were delivered: each with only the columns it has values in."""
@@ -76,14 +69,16 @@ class RawZone:
         """The names of the feed's complete landings, oldest first."""
         return self._journal(feed).names()
 
-    def has_landed(self, feed: Feed, label: str) -> bool:
-        """Whether a landing with this label is complete."""
-        return any(f"-{label}-" in name for name in self.landings(feed))
+    def notes(self, feed: Feed, label: str) -> Document | None:
+        """The notes of the complete landing with this label; None if there is no such landing."""
+        names = [name for name in self.landings(feed) if f"-{label}-" in name]
+        return self._journal(feed).read(names[-1]) if names else None
 
-    def last_cursor(self, feed: Feed) -> datetime | None:
-        """The greatest cursor that was recorded with the feed's latest landing."""
-        cursor = (self._journal(feed).latest() or {}).get("greatest_cursor")
-        return datetime.fromisoformat(cursor) if cursor else None
+    def record_failures(self, feed: Feed, failures: DataFrame, label: str) -> Folder:
+        """Keep, beside the landings, the list of runs that could not be landed; returns where."""
+        folder = self.folder / "_failures" / feed.name / unique_name(label)
+        failures.write.json(folder.path)
+        return folder
 
     def read(
         self, feed: Feed, landings: Sequence[str] | None = None, columns: Mapping[str, str] | None = None

@@ -31,9 +31,9 @@ class Watermarks:
         """Where the feed's next pull starts."""
         return self.of(feed) - feed.overlap
 
-    def advance(self, feed: Feed, cursor: datetime | None) -> None:
+    def advance(self, feed: Feed, cursor: datetime) -> None:
         """Save the cursor of landed records as the watermark, unless that would move it back."""
-        if cursor is not None and cursor >= self.of(feed):
+        if cursor > self.of(feed):
             Journal(self.folder / feed.name).append({"watermark_at": cursor.isoformat()})
 
 

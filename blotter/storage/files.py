@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return dataclasses.replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""

@@ -58,7 +58,7 @@ class LandPages(StreamJob):
         records, label = stage(records), f"batch{batch_id}"
 
         def land(feed: Feed) -> None:
-            if not self.raw_zone.has_landed(feed, label):
+            if self.raw_zone.notes(feed, label) is None:
                 rows = records.where(f"source = {literal(feed.name)} AND NOT broken")
                 self.raw_zone.land(feed, rows.selectExpr(*landed_columns(feed)), label)
 

@@ -99,6 +99,7 @@ STATED_QUERIES = {
     publish.unpack_published_files: publish_sql.UNPACKED_INCIDENTS,
     plans.daily_refresh: plans_sql.REFRESH_REPORT,
     plans.backfill_history: plans_sql.BACKFILLED_FACTS,
+    plans.resume_stopped_refresh: plans_sql.MOCO_AFTER_REFRESH,
     streaming.stream_land_pages: streaming_sql.LANDED_RECORDS,
     streaming.stream_fact_upsert: warehouse_sql.REBUILT_FACTS,
     streaming.stream_corrected_daily_counts: streaming_sql.CORRECTED_DAILY_COUNTS,
