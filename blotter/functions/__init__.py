@@ -1 +1 @@
-"""Scalar functions. Each takes Spark SQL expressions as text and returns one; see `expressions`."""
+"""Column functions. All of them are built-in Spark expressions, so none leaves the JVM."""

@@ -8,37 +8,39 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from blotter.functions.expressions import first_match
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def floor_div(dividend: str, divisor: int) -> str:
-    """Integer division that rounds down, also below zero."""
-    return f"((({dividend}) - pmod({dividend}, {divisor})) div {divisor})"
+def floor_div(dividend: Column, divisor: int) -> Column:
+    """Integer division that rounds down, also below zero. It is exact over the whole range of a bigint."""
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
 
 
-def rounded(value: str, places: int) -> str:
+def rounded(value: Column, places: int) -> Column:
     """A double rounded to decimal places, halves away from zero."""
-    return f"(round(({value}) * 1e{places}) / 1e{places})"
+    return F.round(value * 10.0**places) / 10.0**places
 
 
-def rounded_fraction(numerator: str, denominator: str, places: int) -> str:
+def rounded_fraction(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two integers rounded half to even; null for a zero denominator."""
-    return f"double(bround(try_divide(CAST({numerator} AS DECIMAL(19, 0)), bigint({denominator})), {places}))"
+    quotient = F.try_divide(numerator.cast("decimal(19, 0)"), denominator.cast("bigint"))
+    return F.bround(quotient, places).cast("double")
 
 
-def percent_change(count: str, base: str) -> str:
+def percent_change(count: Column, base: Column) -> Column:
     """The change from `base` to `count` in percent; null for a zero base."""
-    return f"try_divide(100 * ({count} - {base}), {base})"
+    return F.try_divide(100 * (count - base), base)
 
 
-def per_100k(count: str, population: str) -> str:
+def per_100k(count: Column, population: Column) -> Column:
     """A count per 100,000 residents; 0 without a population."""
-    return f"coalesce(try_divide({count}, {population}) * 1e5, 0D)"
+    return F.coalesce(F.try_divide(count, population) * 1e5, F.lit(0.0))
 
 
-def ratio_is(count: str, base: str, comparison: str, threshold: Fraction) -> str:
-    """Compare ``count / base`` with a threshold without dividing. The base must be positive."""
-    return f"(({count}) * {threshold.denominator} {comparison} ({base}) * {threshold.numerator})"
+def excess(count: Column, base: Column, ratio: Fraction) -> Column:
+    """Positive, zero or negative as `count` lies above, on or below `ratio` times `base`."""
+    return count * ratio.denominator - base * ratio.numerator
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,13 @@ class Band:
     below: str
     within: str
 
-    def of(self, count: str, base: str) -> str:
+    def of(self, count: Column, base: Column) -> Column:
         """The band of a count. One exactly on the edge, or without a positive base, is within."""
-        return first_match(
-            [
-                (f"{base} > 0 AND {ratio_is(count, base, '>', 1 + self.tolerance)}", self.above),
-                (f"{base} > 0 AND {ratio_is(count, base, '<', 1 - self.tolerance)}", self.below),
-                ("true", self.within),
-            ]
+        return (
+            F.when(base <= 0, self.within)
+            .when(excess(count, base, 1 + self.tolerance) > 0, self.above)
+            .when(excess(count, base, 1 - self.tolerance) < 0, self.below)
+            .otherwise(self.within)
         )
 
 

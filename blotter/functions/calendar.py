@@ -1,18 +1,22 @@
 """Dates, buckets and display formats for wall-clock times.
 
-`date_format`, `date_trunc` and `timestampdiff` pass a zoneless time through the session's zone, which moves
+`lit`, `date_format`, `date_trunc` and `timestamp_diff` pass a zoneless time through a time zone, which moves
 times that fall into a daylight-saving gap. The functions here give the same result in every zone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
-from blotter.functions.expressions import all_of, first_match, literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from blotter.functions.conditions import all_of, first_match, lookup
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 
 # Hours of each part of the day, in display order. An hour always stays on its own calendar day.
 DAYPARTS = {
@@ -23,95 +27,104 @@ DAYPARTS = {
 }
 
 
-def dated(timestamp: str, first: date, last: date) -> str:
+def wall_clock(moment: datetime | date) -> Column:
+    """A constant time without a zone. A date means its midnight."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def dated(timestamp: Column, first: date, last: date) -> Column:
     """Whether a time falls on the dates `first` through `last`, in a form that Parquet scans can push down."""
-    start, end = datetime.combine(first, time.min), datetime.combine(last + timedelta(days=1), time.min)
-    return f"({timestamp} >= {literal(start)} AND {timestamp} < {literal(end)})"
+    return (timestamp >= wall_clock(first)) & (timestamp < wall_clock(last + timedelta(days=1)))
 
 
-def date_ranges(day: str, cuts: Sequence[date]) -> dict[str, str]:
+def date_ranges(day: Column, cuts: Sequence[date]) -> dict[str, Column]:
     """Cut all dates into consecutive ranges, a new one starting at each cut: a name and a condition for each."""
     ranges = {}
     for start, end in pairwise([None, *sorted(cuts), None]):
-        bounds = [f"{day} {comparison} {literal(cut)}" for comparison, cut in [(">=", start), ("<", end)] if cut]
+        bounds = ([day >= start] if start else []) + ([day < end] if end else [])
         ranges[f"{start or 'start'}..{end or 'end'}"] = all_of(bounds)
     return ranges
 
 
-def epoch_micros(timestamp: str) -> str:
-    """Microseconds from 1970 to a wall-clock time."""
-    return f"(({timestamp} - {literal(EPOCH)}) div INTERVAL '0.000001' SECOND)"
+def days_before(day: date | None, timestamp: Column) -> Column:
+    """How many dates before `day` a time lies."""
+    return F.datediff(F.lit(day), timestamp.cast("date"))
 
 
-def from_epoch_micros(micros: str) -> str:
-    """The inverse of `epoch_micros`."""
-    return f"timestampadd(MICROSECOND, {micros}, {literal(EPOCH)})"
+def whole_units(interval: Column, unit: timedelta) -> Column:
+    """How many whole units an interval holds, the remainder cut off."""
+    return F.call_function("div", interval, F.lit(unit))
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Whole seconds from one wall-clock time to another, fractions cut off."""
-    return f"(({end} - {start}) div INTERVAL '1' SECOND)"
+def epoch_micros(timestamp: Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time."""
+    return whole_units(timestamp - wall_clock(EPOCH), MICROSECOND)
 
 
-def weekday(timestamp: str) -> str:
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return wall_clock(EPOCH) + F.lit(MICROSECOND) * micros
+
+
+def weekday(timestamp: Column) -> Column:
     """The day of the week, from 0 for Sunday to 6 for Saturday."""
-    return f"(dayofweek({timestamp}) - 1)"
+    return F.dayofweek(timestamp) - 1
 
 
-def daypart(hour: str) -> str:
+def daypart(hour: Column) -> Column:
     """The name of the part of the day that an hour belongs to."""
-    return first_match((one_of(hour, hours), name) for name, hours in DAYPARTS.items())
+    return first_match((hour.isin(*hours), name) for name, hours in DAYPARTS.items())
 
 
-def bucket_start(day: str, granularity: str) -> str:
+def bucket_start(day: Column, granularity: Column) -> Column:
     """The first date of the 'day', 'week' (from Monday) or 'month' that holds a date."""
-    return (
-        f"CASE {granularity} WHEN 'day' THEN {day} WHEN 'week' THEN trunc({day}, 'week') "
-        f"ELSE trunc({day}, 'month') END"
-    )
+    return lookup(granularity, {"day": day, "week": F.trunc(day, "week")}, F.trunc(day, "month"))
 
 
-def bucket_starts(first_day: str, last_day: str, granularity: str) -> str:
+def bucket_starts(first_day: Column, last_day: Column, granularity: Column) -> Column:
     """The first dates of all buckets that touch a non-empty range of dates."""
     start = bucket_start(first_day, granularity)
-    return (
-        f"CASE {granularity} WHEN 'day' THEN sequence({start}, {last_day}) "
-        f"WHEN 'week' THEN sequence({start}, {last_day}, INTERVAL 7 DAYS) "
-        f"ELSE sequence({start}, {last_day}, INTERVAL 1 MONTH) END"
+    return lookup(
+        granularity,
+        {"day": F.sequence(start, last_day), "week": F.sequence(start, last_day, F.expr("INTERVAL 7 DAYS"))},
+        F.sequence(start, last_day, F.expr("INTERVAL 1 MONTH")),
     )
 
 
-def bucket_label(start: str, granularity: str) -> str:
+def bucket_label(start: Column, granularity: Column) -> Column:
     """A bucket's axis label: ``Mar 2, 2026``, ``wk of Mar 2, 2026`` or ``Mar 2026``."""
-    return (
-        f"CASE {granularity} WHEN 'day' THEN {short_date(start)} WHEN 'week' THEN 'wk of ' || {short_date(start)} "
-        f"ELSE date_format({start}, 'MMM yyyy') END"
-    )
+    day = short_date(start)
+    return lookup(granularity, {"day": day, "week": F.concat(F.lit("wk of "), day)}, F.date_format(start, "MMM yyyy"))
 
 
-def short_date(day: str) -> str:
+def short_date(day: Column) -> Column:
     """A date like ``Jun 7, 2026``."""
-    return f"date_format({day}, 'MMM d, yyyy')"
+    return F.date_format(day, "MMM d, yyyy")
 
 
-def spoken_date(day: str) -> str:
+def spoken_date(day: Column) -> Column:
     """A date like ``Sunday, June 7``."""
-    return f"date_format({day}, 'EEEE, MMMM d')"
+    return F.date_format(day, "EEEE, MMMM d")
 
 
-def weekday_name(day: str) -> str:
-    """A weekday like ``Sunday``."""
-    return f"date_format({day}, 'EEEE')"
+def weekday_name(day: Column) -> Column:
+    """A date's weekday, like ``Sunday``."""
+    return F.date_format(day, "EEEE")
 
 
-def display_time(timestamp: str) -> str:
+def display_time(timestamp: Column) -> Column:
     """A time like ``Jun 7, 2026, 9:05 PM``."""
-    return (
-        f"concat({short_date(f'date({timestamp})')}, ', ', string(pmod(hour({timestamp}) - 1, 12) + 1), ':', "
-        f"lpad(string(minute({timestamp})), 2, '0'), if(hour({timestamp}) < 12, ' AM', ' PM'))"
+    hour = F.hour(timestamp)
+    return F.concat(
+        short_date(timestamp.cast("date")),
+        F.lit(", "),
+        (F.pmod(hour - 1, 12) + 1).cast("string"),
+        F.lit(":"),
+        F.lpad(F.minute(timestamp).cast("string"), 2, "0"),
+        F.when(hour < 12, " AM").otherwise(" PM"),
     )
 
 
-def iso_seconds(timestamp: str) -> str:
+def iso_seconds(timestamp: Column) -> Column:
     """A time like ``2026-06-07T21:05:00``, fractions of a second cut off."""
-    return f"replace(substring_index(string({timestamp}), '.', 1), ' ', 'T')"
+    return F.replace(F.substring_index(timestamp.cast("string"), ".", 1), F.lit(" "), F.lit("T"))

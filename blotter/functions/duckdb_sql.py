@@ -7,7 +7,7 @@ after a snapshot's tables. The tests compare the two; no job runs this SQL.
 from __future__ import annotations
 
 from blotter.functions.labels import CATEGORIES, JURISDICTIONS, POPULATIONS
-from blotter.functions.taxonomy import TITLE_RULES, Rules
+from blotter.taxonomy.rules import TITLE_RULES, Rules
 
 
 def quoted(value: str | int) -> str:
@@ -75,7 +75,7 @@ LOCATED = """(
     SELECT *, 86.6 * longitude AS x, 111.2 * latitude AS y FROM fct_incidents
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"""
 
-# The nearest centre lies in one of the two rows of cells around the point.
+# The nearest center lies in one of the two rows of cells around the point.
 IN_CELLS = f"""(
     SELECT * FROM (
         SELECT *, floor(y / 0.801)::BIGINT + step AS r, round(x / (0.534 * sqrt(3)) - r / 2)::BIGINT AS q

@@ -1,4 +1,4 @@
-"""A flat map of the region in kilometres, and a grid of hexagons on it.
+"""A flat map of the region in kilometers, and a grid of hexagons on it.
 
 Cells are pointy-topped hexagons of 0.74 km², addressed by axial coordinates (q, r): coarse enough never to
 sharpen a block-level location. For cell ids that outside tools understand, see `spatial.global_grid`.
@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from blotter.functions.arithmetic import rounded
-from blotter.functions.expressions import array_of, between, literal
 
 KM_PER_DEGREE_LONGITUDE = 86.6
 KM_PER_DEGREE_LATITUDE = 111.2
@@ -23,59 +25,58 @@ HEX_WIDTH_KM = HEX_EDGE_KM * math.sqrt(3)
 HEX_ROW_KM = HEX_EDGE_KM * 1.5
 HEX_AREA_KM2 = round(HEX_WIDTH_KM * HEX_ROW_KM, 2)
 
-# Steps in (q, r) to three of a cell's neighbours; the other three lie opposite.
+# Steps in (q, r) to three of a cell's neighbors; the other three lie opposite.
 HEX_STEPS = ((1, 0), (0, 1), (1, -1))
 
 VERTEX_PLACES = 5
 
-# Whether an incident's point exists on Earth. Null, NaN and infinite coordinates do not.
-IS_LOCATED = f"({between('latitude', -90.0, 90.0)} AND {between('longitude', -180.0, 180.0)})"
-
 
-def outside_region(latitude: str, longitude: str) -> str:
-    """Whether either coordinate lies outside the region's box."""
-    return f"(NOT {between(latitude, *REGION_LATITUDES)} OR NOT {between(longitude, *REGION_LONGITUDES)})"
+def is_located() -> Column:
+    """Whether a row's `latitude` and `longitude` exist on Earth. Null, NaN and infinite ones do not."""
+    return F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
 
 
-def east_km(longitude: str) -> str:
-    """The first coordinate of a point on the flat map."""
-    return f"({literal(KM_PER_DEGREE_LONGITUDE)} * {longitude})"
+def outside_region(latitude: Column, longitude: Column) -> Column:
+    """Whether either coordinate lies outside the region's box."""
+    return ~latitude.between(*REGION_LATITUDES) | ~longitude.between(*REGION_LONGITUDES)
 
 
-def north_km(latitude: str) -> str:
-    """The second coordinate of a point on the flat map."""
-    return f"({literal(KM_PER_DEGREE_LATITUDE)} * {latitude})"
+def map_km(latitude: str = "latitude", longitude: str = "longitude") -> tuple[Column, Column]:
+    """How far east and north on the flat map the point in the named columns lies."""
+    return F.col(longitude) * KM_PER_DEGREE_LONGITUDE, F.col(latitude) * KM_PER_DEGREE_LATITUDE
 
 
-def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
-    """The distance between two points on the flat map."""
-    east = f"({east_km(longitude)} - {east_km(other_longitude)})"
-    north = f"({north_km(latitude)} - {north_km(other_latitude)})"
-    return f"sqrt({east} * {east} + {north} * {north})"
+def distance_km(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """The distance between two positions from `map_km`."""
+    east, north = one[0] - other[0], one[1] - other[1]
+    return F.sqrt(east * east + north * north)
 
 
-def nearest_hexagon(x: str, y: str) -> tuple[str, str]:
-    """The q and r of the nearest centre ``(q + r / 2, r * sqrt(3) / 2)`` on a lattice of spacing 1.
+def nearest_hexagon(x: Column, y: Column) -> tuple[Column, Column]:
+    """The q and r of the nearest center ``(q + r / 2, r * sqrt(3) / 2)`` on a lattice of spacing 1.
 
     Three families of parallel lines cut every hexagon into six triangles. The strip of each family that holds
     the point identifies its triangle, and with it the hexagon.
     """
-    height = f"{y} * {literal(math.sqrt(3))}"
-    upright, falling, rising = f"floor(2 * {x})", f"floor({height} + {x})", f"floor({height} - {x})"
-    r = f"floor(({falling} + {rising} + 2) / 3)"
-    return f"(floor(({upright} + {falling} + 2) / 3) - {r})", r
+    height = y * math.sqrt(3)
+    upright, falling, rising = F.floor(2 * x), F.floor(height + x), F.floor(height - x)
+    r = F.floor((falling + rising + 2) / 3)
+    return F.floor((upright + falling + 2) / 3) - r, r
 
 
-def hex_cell(latitude: str, longitude: str) -> tuple[str, str]:
-    """The q and r of the cell whose centre is nearest to a point."""
-    width = literal(HEX_WIDTH_KM)
-    return nearest_hexagon(f"({east_km(longitude)} / {width})", f"({north_km(latitude)} / {width})")
+def hex_cell() -> tuple[Column, Column]:
+    """The q and r of the cell whose center is nearest to a row's `latitude` and `longitude`."""
+    east, north = map_km()
+    return nearest_hexagon(east / HEX_WIDTH_KM, north / HEX_WIDTH_KM)
 
 
-def hex_outline(q: str, r: str) -> str:
+def hex_outline(q: Column, r: Column) -> Column:
     """A cell's six corners as [latitude, longitude] pairs, counterclockwise from the north-east."""
-    east = f"{literal(HEX_WIDTH_KM)} * ({q} + {r} / 2) + {literal(HEX_EDGE_KM)} * cos(angle)"
-    north = f"{literal(HEX_ROW_KM)} * {r} + {literal(HEX_EDGE_KM)} * sin(angle)"
-    latitude = rounded(f"({north}) / {literal(KM_PER_DEGREE_LATITUDE)}", VERTEX_PLACES)
-    longitude = rounded(f"({east}) / {literal(KM_PER_DEGREE_LONGITUDE)}", VERTEX_PLACES)
-    return f"transform({array_of(map(math.radians, range(30, 360, 60)))}, angle -> array({latitude}, {longitude}))"
+
+    def corner(angle: Column) -> Column:
+        east = HEX_WIDTH_KM * (q + r / 2) + HEX_EDGE_KM * F.cos(angle)
+        north = HEX_ROW_KM * r + HEX_EDGE_KM * F.sin(angle)
+        latitude, longitude = north / KM_PER_DEGREE_LATITUDE, east / KM_PER_DEGREE_LONGITUDE
+        return F.array(rounded(latitude, VERTEX_PLACES), rounded(longitude, VERTEX_PLACES))
+
+    return F.transform(F.lit([math.radians(degrees) for degrees in range(30, 360, 60)]), corner)

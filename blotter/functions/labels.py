@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from blotter.functions.expressions import lookup
+from pyspark.sql import Column
+
+from blotter.functions.conditions import lookup
 from blotter.functions.text import or_default
 
 # Display labels of the jurisdictions, in display order.
@@ -39,26 +41,26 @@ CATEGORY_DESCRIPTIONS = {
 }
 
 
-def jurisdiction_label(code: str) -> str:
+def jurisdiction_label(code: Column) -> Column:
     """A jurisdiction's display label. An unknown code is its own label."""
     return lookup(code, JURISDICTIONS, or_default(code, "Unknown"))
 
 
-def category_label(code: str) -> str:
+def category_label(code: Column) -> Column:
     """A category's display label. An unknown code is its own label."""
     return lookup(code, CATEGORIES, or_default(code, "Unknown"))
 
 
-def category_description(code: str) -> str:
+def category_description(code: Column) -> Column:
     """One sentence that explains a category; null for an unknown code."""
     return lookup(code, CATEGORY_DESCRIPTIONS)
 
 
-def category_order(code: str) -> str:
+def category_order(code: Column) -> Column:
     """A category's place in display order. Unknown codes share the last place."""
-    return lookup(code, {category: place for place, category in enumerate(CATEGORIES)}, str(len(CATEGORIES)))
+    return lookup(code, {category: place for place, category in enumerate(CATEGORIES)}, len(CATEGORIES))
 
 
-def population(code: str) -> str:
+def population(code: Column) -> Column:
     """A jurisdiction's residents; 0 for an unknown code."""
-    return lookup(code, POPULATIONS, "0")
+    return lookup(code, POPULATIONS, 0)

@@ -5,8 +5,10 @@ A plain `try_cast` is too generous: it reads ``2024`` as a time and ``1d`` as a
 
 from __future__ import annotations
 
-from blotter.functions.calendar import EPOCH
-from blotter.functions.expressions import between, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from blotter.functions.calendar import from_epoch_micros
 
 ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|\+00:00)?)? *\z"
 EPOCH_TIME = r"^ *-?\d+(?:\.0)? *\z"
@@ -16,34 +18,35 @@ NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def iso_time(text: str) -> str:
+def iso_time(text: Column) -> Column:
     """A date with an optional time of day and UTC suffix, as a wall-clock time."""
-    return f"if({text} RLIKE {literal(ISO_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
-def epoch_time(text: str) -> str:
+def epoch_time(text: Column) -> Column:
     """Whole milliseconds since 1970, possibly ending in ``.0``, as UTC wall-clock time."""
-    millis = f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
-    readable = f"{text} RLIKE {literal(EPOCH_TIME)} AND {between(millis, *EPOCH_MILLIS_RANGE)}"
-    return f"if({readable}, timestampadd(MILLISECOND, {millis}, {literal(EPOCH)}), NULL)"
+    millis = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(EPOCH_TIME) & millis.between(*EPOCH_MILLIS_RANGE), from_epoch_micros(millis * 1000))
 
 
-def number(text: str) -> str:
+def number(text: Column) -> Column:
     """A finite decimal numeral, as a double."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"if({text} RLIKE {literal(NUMBER)} AND abs({value}) < double('inf'), {value}, NULL)"
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    # Infinity times zero is NaN. Unlike a condition on the value, this form parses the text only once.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
-def coordinate(text: str) -> str:
+def coordinate(text: Column) -> Column:
     """A latitude or longitude. Zero is how agencies report a failed address lookup, so it becomes null."""
-    return f"nullif({number(text)}, 0D)"
+    return F.nullifzero(number(text))
 
 
-def rounded_count(text: str) -> str:
+def rounded_count(text: Column) -> Column:
     """A number rounded half to even, null beyond 32 bits."""
-    return f"try_cast(rint({number(text)}) AS INT)"
+    return F.rint(number(text)).try_cast("int")
 
 
-def whole_number(text: str, sql_type: str) -> str:
+def whole_number(text: Column, sql_type: str) -> Column:
     """A number without a fraction that fits the given integer type."""
-    return f"if({number(text)} = rint({number(text)}), try_cast({number(text)} AS {sql_type}), NULL)"
+    value = number(text)
+    return F.when(value == F.rint(value), value.try_cast(sql_type))

@@ -1,10 +1,12 @@
-"""Cleaning, comparing and escaping agency text."""
+"""Cleaning, comparing, escaping and composing text."""
 
 from __future__ import annotations
 
 import re
+from string import Formatter
 
-from blotter.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Agencies pad values with plain and no-break spaces.
 PADDING = " \u00a0"
@@ -12,30 +14,36 @@ PADDING = " \u00a0"
 # Every white-space character, as the inside of a character class that Java and Python read alike.
 WHITE_SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 
+WORD = r"[\p{L}\p{N}]+"
 CASE_NUMBER_PUNCTUATION = f"[#{WHITE_SPACE}-]"
 
 # The ampersand comes first, so that it does not escape the other replacements.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
-def unpadded(text: str) -> str:
+def unpadded(text: Column) -> Column:
     """Text without leading and trailing padding."""
-    return f"btrim({text}, {literal(PADDING)})"
+    return F.btrim(text, F.lit(PADDING))
 
 
-def or_default(text: str, default: str) -> str:
+def or_default(text: Column, default: str) -> Column:
     """Text, or the given words where it is null or empty."""
-    return f"if({text} <> '', {text}, {literal(default)})"
+    return F.when(text != "", text).otherwise(default)
 
 
-def sentence_case(text: str) -> str:
+def sentence_case(text: Column) -> Column:
     """The first character in upper case and all others in lower case."""
-    return f"concat(upper(substring({text}, 1, 1)), lower(substring({text}, 2)))"
+    return F.concat(F.upper(text.substr(1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
-def case_key(case_number: str) -> str:
+def words(text: Column) -> Column:
+    """The runs of letters and digits in a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def case_key(case_number: Column) -> Column:
     """A case number in upper case and without punctuation, so that its spellings compare equal."""
-    return f"regexp_replace(upper({case_number}), {literal(CASE_NUMBER_PUNCTUATION)}, '')"
+    return F.regexp_replace(F.upper(case_number), CASE_NUMBER_PUNCTUATION, "")
 
 
 def typed_case_key(typed: str) -> str:
@@ -48,38 +56,37 @@ def search_terms(typed: str) -> list[str]:
     return re.findall(f"[^{WHITE_SPACE}]+", typed.lower())
 
 
-def address_key(address: str) -> str:
+def address_key(address: Column) -> Column:
     """An address in upper case with single spaces, so that its spellings compare equal."""
-    gaps = literal(r"[ \t\r\n]+")
-    return f"trim(regexp_replace(upper({address}), {gaps}, ' '))"
+    return F.trim(F.regexp_replace(F.upper(address), r"[ \t\r\n]+", " "))
 
 
-def html_escaped(text: str) -> str:
+def html_escaped(text: Column) -> Column:
     """Text that is safe inside HTML or SVG elements and attributes."""
     for character, entity in HTML_ESCAPES.items():
-        text = f"replace({text}, {literal(character)}, {literal(entity)})"
+        text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 
 
-def fill(template: str, **fields: str) -> str:
-    """A template whose ``{name}`` slots are filled by expressions; null if any of them is null."""
-    pieces = re.split(r"\{(\w+)\}", template)
-    parts = [literal(pieces[0])]
-    for name, words in zip(pieces[1::2], pieces[2::2], strict=True):
-        parts += [f"string({fields[name]})", literal(words)]
-    return f"concat({', '.join(parts)})"
+def fill(template: str, **fields: Column) -> Column:
+    """A template whose ``{name}`` slots are filled by columns; null if any of them is null."""
+    parts = []
+    for fixed, slot, _, _ in Formatter().parse(template):
+        parts += [F.lit(fixed), fields[slot].cast("string")] if slot else [F.lit(fixed)]
+    return F.concat(*parts)
 
 
-def grouped_digits(number: str) -> str:
+def grouped_digits(number: Column) -> Column:
     """A number rounded to a whole one, with thousands separators; ``n/a`` for null."""
-    return f"coalesce(format_number({number}, 0), 'n/a')"
+    return F.coalesce(F.format_number(number, 0), F.lit("n/a"))
 
 
-def counted(count: str, noun: str) -> str:
+def counted(count: Column, noun: str) -> Column:
     """A count with its noun, like ``1 incident`` or ``1,234 incidents``."""
-    return f"concat({grouped_digits(count)}, {literal(' ' + noun)}, if({count} = 1, '', 's'))"
+    return F.concat(grouped_digits(count), F.when(count == 1, f" {noun}").otherwise(f" {noun}s"))
 
 
-def signed_percent(percent: str) -> str:
+def signed_percent(percent: Column) -> Column:
     """A change like ``+4.2%`` or ``-0.5%``; ``n/a`` for null."""
-    return f"coalesce(concat(if({percent} > 0, '+', ''), format_number({percent}, '0.0'), '%'), 'n/a')"
+    sign = F.when(percent > 0, "+").otherwise("")
+    return F.coalesce(F.concat(sign, F.format_number(percent, 1), F.lit("%")), F.lit("n/a"))

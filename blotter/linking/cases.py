@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs
 from blotter.functions.text import case_key
 from blotter.operators.components import connected_components
 from blotter.operators.joins import attach
 
+# The first letter of a node says what it is.
+_INCIDENT, _CASE = "i", "c"
+
 
 def case_groups(rows: DataFrame) -> DataFrame:
     """Group the `incident_id`s that a chain of shared `case_number`s connects. One row per incident.
@@ -16,20 +19,18 @@ def case_groups(rows: DataFrame) -> DataFrame:
     Incidents and case numbers are both nodes of the graph, so a placeholder number on a million incidents makes
     a million edges, and not one for every two of them.
     """
+    incident, case = F.concat(F.lit(_INCIDENT), "incident_id"), F.concat(F.lit(_CASE), case_key(F.col("case_number")))
     edges = (
         rows.where("trim(incident_id) <> ''")
-        .selectExpr("'i' || incident_id AS node", f"'c' || {case_key('case_number')} AS case_node")
-        .selectExpr("node", "if(case_node <> 'c', case_node, node) AS neighbor")
+        .select(incident.alias("node"), F.coalesce(F.nullif(case, F.lit(_CASE)), incident).alias("neighbor"))
         .distinct()
     )
-    nodes = connected_components(edges).selectExpr(
-        "component", "if(startswith(node, 'i'), substring(node, 2), NULL) AS incident_id"
-    )
+    incident_id = F.when(F.col("node").startswith(_INCIDENT), F.substr("node", F.lit(2)))
+    nodes = connected_components(edges).select("component", incident_id.alias("incident_id"))
     groups = nodes.groupBy("component").agg(
-        *exprs(
-            "min(incident_id) AS group_id",
-            "count(incident_id) AS group_incidents",
-            "count_if(incident_id IS NULL) AS group_cases",
-        )
+        F.min("incident_id").alias("group_id"),
+        F.count("incident_id").alias("group_incidents"),
+        F.count_if(F.isnull("incident_id")).alias("group_cases"),
     )
-    return attach(nodes.where("incident_id IS NOT NULL"), groups, ["component"], "incident_id").drop("component")
+    incidents = nodes.where("incident_id IS NOT NULL")
+    return attach(incidents, groups, ["component"], spread_by=["incident_id"]).drop("component")

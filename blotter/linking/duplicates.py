@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import listed
-from blotter.operators.proximity import POINT, Timeline, micros
+from blotter.functions.arithmetic import floor_div
+from blotter.functions.calendar import MICROSECOND
+from blotter.operators.proximity import POINT, Timeline
 from blotter.storage.scratch import checkpoint
 
 DUPLICATE_RADIUS_KM = 0.15
@@ -23,43 +25,46 @@ def probable_duplicates(
     sweeping a spot's neighboring instants in time order: a running sum counts those within the window, and a
     running minimum in each direction finds the closest.
     """
-    timeline = Timeline.of(facts, ["offense_category", "jurisdiction"], window, "min(incident_key) AS lowest_key")
-    spot, reach = timeline.spot, micros(window)
+    kind = ["offense_category", "jurisdiction"]
+    timeline = Timeline.of(facts, kind, window, F.min("incident_key").alias("lowest_key"))
+    spot, reach = timeline.spot, window // MICROSECOND
     pairs = checkpoint(
         timeline.spot_pairs(radius_km, window, window, ["offense_category"])
         .where("jurisdiction <> their_jurisdiction")
-        .selectExpr(*spot, "their_latitude", "their_longitude", "their_slot", "their_jurisdiction", "distance_km")
+        .select(*spot, "their_latitude", "their_longitude", "their_slot", "their_jurisdiction", "distance_km")
     )
-    neighbors = timeline.with_their_instants(pairs).selectExpr(
-        *spot,
-        f"""stack(3, their_instant - {reach}, their_count, NULL,
-                     their_instant, 0L, struct(their_lowest_key AS key, distance_km),
-                     their_instant + {reach + 1}, -their_count, NULL) AS (instant, change, match)""",
+    happened, count, nothing = F.col("their_instant"), F.col("their_count"), F.lit(None)
+    entering = happened - reach, count, nothing
+    occurring = happened, nothing, F.struct(F.col("their_lowest_key").alias("key"), "distance_km")
+    leaving = happened + reach + 1, -count, nothing
+    neighbors = timeline.with_their_instants(pairs).select(
+        *spot, F.stack(F.lit(3), *entering, *occurring, *leaving).alias("instant", "change", "match")
     )
-    probes = timeline.instants.join(pairs, spot, "left_semi").selectExpr(*spot, "instant")
+    probes = timeline.instants.join(pairs, spot, "left_semi").select(*spot, "instant", F.lit(True).alias("is_probe"))
+
+    in_spot, instant = Window.partitionBy(*spot), F.col("instant")
+
+    def closest(time: Column) -> Column:
+        """The match with the greatest `time` up to the row's own, and the `gap` to it."""
+        candidate = F.when(F.isnotnull("match"), F.struct((-time).alias("behind"), "match"))
+        found = F.min(candidate).over(in_spot.orderBy(time))
+        return F.when(found.isNotNull(), F.struct((time + found["behind"]).alias("gap"), found["match"].alias("match")))
 
-    forward, backward = (f"OVER (PARTITION BY {listed(spot)} ORDER BY instant {way})" for way in ("ASC", "DESC"))
-    best = """least(if(before IS NULL, NULL, struct(instant + before.at AS gap, before.match)),
-                    if(after IS NULL, NULL, struct(after.at - instant AS gap, after.match)))"""
     matched = (
         neighbors.unionByName(probes, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"sum(change) {forward} AS match_count",
-            f"min(if(match IS NULL, NULL, struct(-instant AS at, match))) {forward} AS before",
-            f"min(if(match IS NULL, NULL, struct(instant AS at, match))) {backward} AS after",
-        )
-        .where("change IS NULL AND match_count > 0")
-        .selectExpr("instant", *POINT, *timeline.kind, "match_count", f"{best} AS best")
+        .withColumn("match_count", F.sum("change").over(in_spot.orderBy(instant)))
+        .withColumn("best", F.least(closest(instant), closest(-instant)))
+        .where("is_probe AND match_count > 0")
+        .select("instant", *POINT, *kind, "match_count", "best")
     )
     return (
         timeline.per_incident(matched)
         .where("match_count > 0")
-        .selectExpr(
+        .select(
             "incident_key",
             "match_count",
-            "best.match.key AS best_match_key",
-            "best.gap div 1000000 AS gap_seconds",
+            F.col("best.match.key").alias("best_match_key"),
+            floor_div(F.col("best.gap"), timedelta(seconds=1) // MICROSECOND).alias("gap_seconds"),
             "best.match.distance_km",
         )
     )

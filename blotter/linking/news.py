@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import weekday_name
-from blotter.functions.expressions import array_of, exprs, literal
+from blotter.functions.text import WORD, words
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import top_per_group
-from blotter.warehouse.taxonomy import with_titles
+from blotter.storage.scratch import checkpoint
+from blotter.taxonomy.classify import with_titles
 
 # An item is taken to appear at most this many days after its incident.
 MAX_DELAY_DAYS = 3
 
-# What each detail adds to the score of an item that names the incident's place. They sum to 1.
-EVIDENCE = {"place": 0.3, "offense": 0.3, "block": 0.2, "weekday": 0.1, "town": 0.1}
-MIN_SCORE = 0.6
+# The points that each detail earns an item which names the incident's place. They sum to 100.
+EVIDENCE = {"place": 30, "offense": 30, "block": 20, "weekday": 10, "town": 10}
+MIN_SCORE = 60
 
-# Words that say nothing about which street or offense is meant.
-FILLER_WORDS = (
-    "a", "from", "in", "of", "or", "the", "under", "with",
-    "blk", "block", "district", "unit", "ward", "n", "s", "e", "w", "north", "south", "east", "west", "old", "new",
-)
+# Words that say nothing about which offense or which street is meant.
+FILLER_WORDS = ("a", "from", "in", "of", "or", "the", "under", "with")
+ADDRESS_WORDS = ("blk", "block", "district", "unit", "ward", "old", "new")
+COMPASS_WORDS = ("n", "s", "e", "w", "north", "south", "east", "west")
 
-_WORD = r"[\p{L}\p{N}]+"
+_NO_NAME = "|".join([r"\d+", *FILLER_WORDS, *ADDRESS_WORDS, *COMPASS_WORDS])
+_NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{_NO_NAME})(?!{WORD})){WORD}"
 
 
 def match_news(news: DataFrame, facts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Find each news item's incident: `item_id`, `incident_key`, `score` and `look_alikes`.
+    """Find each news item's incident: `item_id`, `incident_key`, a `score` up to 100 and `look_alikes`.
 
     `news` has `item_id`, `published_at`, `headline` and `body`. An item can match an incident of the last few
     days if it names the street (or, where there is no address, the area) and some word of the offense. Items
@@ -35,47 +38,55 @@ def match_news(news: DataFrame, facts: DataFrame, min_score: float = MIN_SCORE)
     Incidents that a reporter would describe in the same words are merged before the join, so a mall does not
     pair all its incidents with all its news. Their most severe one is returned, and `look_alikes` counts them.
     """
-    text = "concat_ws(' ', headline, body)"
-    mentions = news.selectExpr("item_id", "date(published_at) AS published_on", f"{_words(text)} AS words").selectExpr(
-        "*", "explode(words) AS place"
-    )
-    described = _descriptions(facts).selectExpr(
-        "*", f"explode(sequence(occurred_on, occurred_on + {MAX_DELAY_DAYS})) AS published_on"
+    descriptions = checkpoint(_descriptions(facts))
+    known_places = broadcast_if_small(descriptions.select("place").distinct())
+    mentions = (
+        news.withColumn("words", F.array_distinct(words(F.concat_ws(" ", "headline", "body"))))
+        .select("item_id", "words", F.to_date("published_at").alias("day"), F.explode_outer("words").alias("place"))
+        .join(known_places, "place", "left_semi")
     )
+    reportable = descriptions.withColumns(
+        {
+            "offense_words": F.array_except(words(F.col("title")), F.lit(list(FILLER_WORDS))),
+            "weekday": F.lower(weekday_name(F.col("occurred_on"))),
+        }
+    ).withColumn("day", F.explode(F.array(*(F.date_add("occurred_on", days) for days in range(MAX_DELAY_DAYS + 1)))))
+
+    details = ("block", "weekday", "town")
     evidence = {
-        "place": "1",
-        "offense": "offense_overlap",
-        "block": "int(array_contains(words, block_no))",
-        "weekday": f"int(array_contains(words, lower({weekday_name('occurred_on')})))",
-        "town": "int(array_contains(words, town))",
+        "place": F.lit(1),
+        "offense": F.try_divide(F.size(F.array_intersect("words", "offense_words")), F.size("offense_words")),
+        **{name: F.zeroifnull(F.array_contains("words", F.col(name)).cast("int")) for name in details},
     }
-    score = " + ".join(f"{literal(EVIDENCE[name])} * coalesce({found}, 0)" for name, found in evidence.items())
     candidates = (
-        mentions.join(described, ["place", "published_on"])
-        .selectExpr("*", "try_divide(size(array_intersect(offense_words, words)), size(offense_words)) AS offense_overlap")
-        .selectExpr("*", f"round({score}, 6) AS score")
-        .where(f"offense_overlap > 0 AND score >= {literal(min_score)}")
+        mentions.join(reportable, ["place", "day"])
+        .where(F.arrays_overlap("words", "offense_words"))
+        .withColumn("score", sum(EVIDENCE[name] * found for name, found in evidence.items()))
+        .withColumn("detail", F.size("offense_words"))
     )
-    best = top_per_group(candidates, ["item_id"], "score DESC, size(offense_words) DESC, occurred_on DESC, incident_key", 1)
-    return best.selectExpr("item_id", "incident_key", "score", "look_alikes")
+    best_first = [F.desc("score"), F.desc("detail"), F.desc("occurred_on"), "incident_key"]
+    best = top_per_group(candidates, ["item_id"], best_first, 1).where(F.col("score") >= min_score)
+    return best.select("item_id", "incident_key", "score", "look_alikes")
 
 
 def _descriptions(facts: DataFrame) -> DataFrame:
     """The distinct ways in which the dated incidents can be told apart in a news item."""
-    name = "get(filter({words}, word -> word NOT RLIKE '^[0-9]+$'), 0)"
     return (
         with_titles(facts.where("occurred_at IS NOT NULL"))
-        .selectExpr(
-            "*",
-            f"coalesce({name.format(words=_words('block_address'))}, {name.format(words=_words('area_name'))}) AS place",
-            f"regexp_substr(block_address, {literal(r'\b\d+\b')}) AS block_no",
-            f"get({_words('city')}, 0) AS town",
+        .groupBy(
+            F.coalesce(_first_name("block_address"), _first_name("area_name")).alias("place"),
+            F.to_date("occurred_at").alias("occurred_on"),
+            F.regexp_substr("block_address", F.lit(r"\b\d+\b")).alias("block"),
+            _first_name("city").alias("town"),
+            "title",
+        )
+        .agg(
+            F.max(F.struct("severity_weight", "incident_key"))["incident_key"].alias("incident_key"),
+            F.count("*").alias("look_alikes"),
         )
-        .groupBy(*exprs("place", "date(occurred_at) AS occurred_on", "block_no", "town", "title"))
-        .agg(*exprs("max(struct(severity_weight, incident_key)).incident_key AS incident_key", "count(*) AS look_alikes"))
-        .selectExpr("* EXCEPT (title)", f"{_words('title')} AS offense_words")
     )
 
 
-def _words(text: str) -> str:
-    return f"array_except(regexp_extract_all(lower({text}), {literal(_WORD)}, 0), {array_of(FILLER_WORDS)})"
+def _first_name(column: str) -> Column:
+    """The first word of a place that is neither a number nor a word common to many places."""
+    return F.regexp_substr(F.lower(column), F.lit(_NAME))

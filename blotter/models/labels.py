@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import array_of, exprs, listed, literal
-from blotter.operators.frames import empty_frame
+from blotter.functions.conditions import sum_if
+from blotter.functions.text import words
+from blotter.operators.frames import local_frame
 from blotter.operators.joins import attach
 from blotter.operators.ranking import commonest
 from blotter.storage.files import Folder
@@ -18,8 +19,6 @@ from blotter.storage.table import Table
 # Added to every token's weight in every category, so that one unseen pairing does not rule a category out.
 SMOOTHING = 0.01
 
-_WORD = r"[\p{L}\p{N}]+"
-
 
 class LabelClassifier:
     """Multinomial naive Bayes over a label's words and pairs of adjacent words.
@@ -31,82 +30,76 @@ class LabelClassifier:
     def __init__(self, folder: Folder) -> None:
         self._tokens = Table(folder, "token string, log_likelihoods array<double>")
 
-    @property
-    def categories(self) -> Sequence[str]:
-        """The categories seen in training; none if there was nothing to learn from."""
-        return self._tokens.notes().get("categories", [])
-
     def fit(self, incidents: DataFrame) -> None:
         """Learn `offense_category` from `offense_raw`, and save the model.
 
         A label weighs the square root of its incidents: common labels outvote misfiled ones, yet rare
         wordings still count.
         """
-        labels = (
-            incidents.where("offense_raw <> ''")
-            .groupBy("offense_raw", "offense_category")
-            .agg(*exprs("sqrt(count(*)) AS weight"))
-        )
-        weights = checkpoint(
-            _with_tokens(labels).groupBy("token", "offense_category").agg(*exprs("sum(weight) AS weight"))
-        )
-        totals = dict(weights.groupBy("offense_category").sum("weight").orderBy("offense_category").collect())
+        category = F.col("offense_category")
+        labels = incidents.where("offense_raw <> ''").groupBy("offense_raw", category).count()
+        weight = F.sum(F.sqrt("count")).alias("weight")
+        weights = checkpoint(_with_tokens(labels).groupBy("token", category).agg(weight))
+        totals = dict(sorted(weights.groupBy(category).sum("weight").collect()))
         if not totals:
             return
-        vocabulary = weights.selectExpr("count(DISTINCT token)").first()[0]
-        log_likelihoods = listed(
-            f"ln(sum(if(offense_category = {literal(category)}, weight, 0)) + {SMOOTHING})"
-            f" - {literal(math.log(total + SMOOTHING * vocabulary))}"
-            for category, total in totals.items()
+        vocabulary = weights.agg(F.count_distinct("token")).first()[0]
+        log_likelihoods = (
+            F.log((sum_if(category == code, "weight") + SMOOTHING) / (total + SMOOTHING * vocabulary))
+            for code, total in totals.items()
         )
         self._tokens.replace(
-            weights.where("token IS NOT NULL").groupBy("token").agg(*exprs(f"array({log_likelihoods}) AS log_likelihoods")),
+            weights.dropna(subset="token").groupBy("token").agg(F.array(*log_likelihoods).alias("log_likelihoods")),
             notes={"categories": list(totals), "log_priors": [math.log(total) for total in totals.values()]},
         )
 
     def predict(self, labels: DataFrame) -> DataFrame:
         """Each distinct `offense_raw` with its `predicted_category` and that category's posterior as `confidence`.
 
-        Tokens that training never saw carry no evidence.
+        Tokens that training never saw carry no evidence. A model that has learned nothing predicts nothing.
         """
         notes = self._tokens.notes()
-        scores = listed(
-            f"{literal(prior)} + coalesce(sum(log_likelihoods[{place}]), 0)"
-            for place, prior in enumerate(notes["log_priors"])
-        )
+        if not notes:
+            return local_frame(labels.sparkSession, "offense_raw string, predicted_category string, confidence double")
+        evidence = F.col("log_likelihoods")
+        scores = (prior + F.zeroifnull(F.sum(evidence[place])) for place, prior in enumerate(notes["log_priors"]))
+        best = F.array_max("scores")
+        odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         tokens = _with_tokens(labels.select("offense_raw").distinct())
         return (
-            attach(tokens, self._tokens.read(), ["token"], "offense_raw")
+            attach(tokens, self._tokens.read(), ["token"], spread_by=["offense_raw"])
             .groupBy("offense_raw")
-            .agg(*exprs(f"array({scores}) AS scores"))
-            .selectExpr(
+            .agg(F.array(*scores).alias("scores"))
+            .select(
                 "offense_raw",
-                f"{array_of(notes['categories'])}[array_position(scores, array_max(scores)) - 1] AS predicted_category",
-                "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores))) AS confidence",
+                F.lit(notes["categories"])[F.array_position("scores", best) - 1].alias("predicted_category"),
+                (1 / odds).alias("confidence"),
             )
         )
 
 
 def propose_categories(facts: DataFrame, agency: str, classifier: LabelClassifier) -> DataFrame:
     """Fit the classifier on all other jurisdictions, and set its proposals beside the agency's stored categories."""
-    classifier.fit(facts.where(f"jurisdiction <> {literal(agency)}"))
-    labels = (
-        facts.where(f"jurisdiction = {literal(agency)} AND offense_raw <> ''")
+    is_new = F.col("jurisdiction") == agency
+    classifier.fit(facts.where(~is_new))
+    labels = checkpoint(
+        facts.where(is_new & (F.col("offense_raw") != ""))
         .groupBy("offense_raw", "offense_category")
         .count()
         .groupBy("offense_raw")
-        .agg(*exprs("sum(count) AS incident_count", f"{commonest('offense_category', 'count')} AS stored_category"))
+        .agg(
+            F.sum("count").alias("incident_count"),
+            commonest(F.col("offense_category"), F.col("count")).alias("stored_category"),
+        )
     )
-    if not classifier.categories:
-        proposals = empty_frame(facts.sparkSession, "offense_raw string, predicted_category string, confidence double")
-        return labels.join(proposals, "offense_raw")
-    labels = checkpoint(labels)
     return labels.join(classifier.predict(labels), "offense_raw")
 
 
 def _with_tokens(labels: DataFrame) -> DataFrame:
     """One row per distinct `token` of each label; a label without words keeps one row with a null token."""
-    pairs = "transform(words, (word, place) -> word || ' ' || get(words, place + 1))"
-    return labels.selectExpr("*", f"regexp_extract_all(lower(upper(offense_raw)), {literal(_WORD)}, 0) AS words").selectExpr(
-        "* EXCEPT (words)", f"explode_outer(array_compact(array_union(words, {pairs}))) AS token"
+    pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
+    return (
+        labels.withColumn("words", words(F.upper("offense_raw")))
+        .withColumn("token", F.explode_outer(F.array_compact(F.array_union("words", pairs))))
+        .drop("words")
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, listed, literal
 from blotter.functions.labels import CATEGORIES
 from blotter.spatial.grid import CELL, FLAT_GRID
 from blotter.storage.scratch import checkpoint
@@ -15,28 +14,45 @@ from blotter.storage.scratch import checkpoint
 MIN_PROFILE_INCIDENTS = 10
 PLACE_TYPES = 4
 
+# k-means can end with an empty cluster. It is then started again from other centers, at most this often.
+MAX_STARTS = 10
+
 
 def cell_profiles(facts: DataFrame, min_incidents: int = MIN_PROFILE_INCIDENTS) -> DataFrame:
     """The cells with enough incidents, and the `shares` of the categories among them in display order."""
-    shares = listed(f"count_if(offense_category = {literal(code)}) / count(*)" for code in CATEGORIES)
+    shares = (F.count_if(F.col("offense_category") == code) / F.count("*") for code in CATEGORIES)
     return (
         FLAT_GRID.with_cells(facts)
         .groupBy(*CELL)
-        .agg(*exprs("count(*) AS incident_count", f"array({shares}) AS shares"))
-        .where(f"incident_count >= {min_incidents}")
+        .agg(F.count("*").alias("incident_count"), F.array(*shares).alias("shares"))
+        .where(F.col("incident_count") >= min_incidents)
     )
 
 
 def place_types(profiles: DataFrame, types: int = PLACE_TYPES, seed: int = 0) -> DataFrame:
-    """Cluster profiles by k-means; add each one's `cluster_no` and its `distance` from its cluster's mean."""
-    points = checkpoint(profiles).withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=types, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
-    clustered = model.transform(points).drop("features")
+    """Cluster profiles by k-means; add each one's `cluster_no` and its `distance` from its cluster's mean.
+
+    There are fewer clusters than `types` only if there are fewer different profiles.
+    """
+    profiles = checkpoint(profiles)
+    types = len(profiles.select("shares").distinct().take(types))
+    if types < 2:
+        return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+    points = profiles.withColumn("features", array_to_vector("shares"))
+    clustered = _fit(points, types, seed).transform(points)
+
     axes = range(len(CATEGORIES))
-    one_row_per_type = clustered.groupBy("cluster_no").agg(
-        *exprs(f"array({listed(f'avg(shares[{axis}])' for axis in axes)}) AS mean")
-    )
-    distance = f"sqrt({' + '.join(f'pow(shares[{axis}] - mean[{axis}], 2)' for axis in axes)})"
-    return clustered.join(F.broadcast(one_row_per_type), "cluster_no").selectExpr(
-        *profiles.columns, "cluster_no", f"{distance} AS distance"
+    shares, mean = F.col("shares"), F.col("mean")
+    one_row_per_type = clustered.groupBy("cluster_no").agg(F.array(*(F.avg(shares[i]) for i in axes)).alias("mean"))
+    distance = F.sqrt(sum((shares[i] - mean[i]) ** 2 for i in axes))
+    return clustered.join(F.broadcast(one_row_per_type), "cluster_no").select(
+        *profiles.columns, "cluster_no", distance.alias("distance")
     )
+
+
+def _fit(points: DataFrame, types: int, seed: int) -> KMeansModel:
+    for start in range(MAX_STARTS):
+        model = KMeans(k=types, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == types:
+            break
+    return model

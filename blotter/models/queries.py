@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.models.forecasts import forecast_cells, forecast_slices
+from blotter.models.daily_counts import forecast_slices
 from blotter.models.labels import LabelClassifier, propose_categories
 from blotter.models.profiles import cell_profiles, place_types
+from blotter.models.weekly_cells import forecast_cells
 from blotter.snapshot import Snapshot
 from blotter.storage.scratch import scratch_folder
 

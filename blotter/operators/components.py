@@ -1,7 +1,7 @@
 """Connected components of a graph with chains of any length.
 
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-every node merges into its neighbour of lowest random priority, which removes a constant share of the nodes per
+This is randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
+every node merges into its neighbor of lowest random priority, which removes a constant share of the nodes per
 pass whatever the graph's diameter. Each task first merges what its own edges connect, so most graphs need only
 a few passes.
 """
@@ -15,11 +15,11 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs
 from blotter.operators.joins import attach
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import checkpoint, checkpoint_measured
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_CHUNK = 2_000_000
@@ -36,39 +36,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         stars = checkpoint(_local_stars(edges, seed))
-        merged = stars.groupBy("node").agg(*exprs(f"min(struct(xxhash64({seed}, hub), hub)).hub AS component"))
-        merges.append(merged)
-        if stars.groupBy("node").agg(*exprs("min(hub) <> max(hub) AS split")).where("split").isEmpty():
+        choices = stars.groupBy("node").agg(
+            F.min(F.struct(_priority(seed, "hub"), "hub"))["hub"].alias("component"),
+            (F.min("hub") != F.max("hub")).alias("is_torn"),
+        )
+        choices, measures = checkpoint_measured(choices, torn_nodes=F.count_if("is_torn"))
+        merges.append(choices.drop("is_torn"))
+        if not measures["torn_nodes"]:
             break
-        edges = checkpoint(_contracted(stars, merged))
+        edges = _contracted(stars, merges[-1])
 
     components = merges.pop()
     for merged in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = attach(merged, later, ["component"], "node").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        later = attach(merged, components.toDF("component", "final"), ["component"], spread_by=["node"])
+        components = later.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
+def _priority(seed: int, node: str) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Link every node to a `hub`: the node of lowest priority that one task's edges connect it with."""
     node_type = dict(edges.dtypes)["node"]
     return (
-        edges.hint("rebalance", "node")
-        .selectExpr("node", "neighbor", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, neighbor) AS their_rank")
+        edges.select("node", "neighbor")
+        .hint("rebalance", "node")
+        .withColumns({"rank": _priority(seed, "node"), "their_rank": _priority(seed, "neighbor")})
         .mapInArrow(_merge_chunks, f"node {node_type}, hub {node_type}")
     )
 
 
 def _contracted(stars: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges that remain between merged nodes."""
-    links = stars.join(merged, "node").selectExpr("component AS node", "hub").distinct()
-    hubs = merged.selectExpr("node AS hub", "component AS neighbor")
+    links = stars.join(merged, "node").select(F.col("component").alias("node"), "hub").distinct()
     return (
-        attach(links, hubs, ["hub"], "node")
+        attach(links, merged.toDF("hub", "neighbor"), ["hub"], spread_by=["node"])
         .where("node <> neighbor")
-        .selectExpr("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
+        .select(F.least("node", "neighbor").alias("node"), F.greatest("node", "neighbor").alias("neighbor"))
         .distinct()
     )
 
@@ -86,7 +92,7 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
-    """Vectorised union-find over one chunk, with the nodes numbered in order of priority."""
+    """Vectorized union-find over one chunk, with the nodes numbered in order of priority."""
     encoded = pa.concat_arrays(edges["node"].chunks + edges["neighbor"].chunks).dictionary_encode()
     codes = encoded.indices.to_numpy()
     priority = np.empty(len(encoded.dictionary), dtype=np.int64)

@@ -1,39 +1,72 @@
-"""Strict reading of JSON documents."""
+"""Strict reading and compact writing of JSON."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from blotter.functions.expressions import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STABLE_NUMBER = r"(?:-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:\d{0,7}[1-9]|0)|-?[1-9]\d*+|0)(?![\d.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Integers, and fractions short enough that a double prints them exactly as they were written.
+_STABLE_NUMBER = r"(?:-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:\d{0,7}[1-9]|0)|-?[1-9]\d*+|0)(?![\d.eE])"
+
+# From the end of the last match: everything that can stay (group 1), then the next other number (group 2).
 _NEXT_UNSTABLE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_ANY_NUMBER})(?!\s*:)'
 
-_STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'rejected')"
-)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
 
-def numbers_as_written(json_text: str) -> str:
+def numbers_as_written(json_text: Column) -> Column:
     """JSON text whose numbers keep their spelling when they are read as strings.
 
     Spark passes a fractional number through a double, so the epoch time ``1700000000000.0`` would come out as
     the unreadable ``1.7E12``. Numbers that would change in this way are put in quotes.
     """
-    return f"""regexp_replace({json_text}, {literal(_NEXT_UNSTABLE_NUMBER)}, '$1"$2"')"""
+    return F.regexp_replace(json_text, _NEXT_UNSTABLE_NUMBER, '$1"$2"')
 
 
-def with_parsed(rows: DataFrame, json_text: str, sql_type: str) -> DataFrame:
+def with_parsed(rows: DataFrame, json_text: Column, sql_type: str) -> DataFrame:
     """Add `content`: the JSON text as the given type, or null unless all of it is valid and of that type.
 
     `from_json` alone would keep the parts that fit and ignore whatever follows the first value. The text is
     therefore read inside an envelope that must close properly. Producing it with a generator keeps the
     optimizer from copying the parse into later filters.
     """
-    envelope = f"""concat('{{"content":', {json_text}, ',"closed":true}}')"""
-    envelope_type = literal(f"content {sql_type}, closed boolean, rejected string")
-    parsed = f"explode(array(from_json({envelope}, {envelope_type}, {_STRICT_OPTIONS}))) AS envelope"
-    content = "if(envelope.closed AND envelope.rejected IS NULL, envelope.content, NULL) AS content"
-    return rows.selectExpr("*", parsed).selectExpr("* EXCEPT (envelope)", content)
+    enveloped = F.concat(F.lit('{"content":'), json_text, F.lit(',"closed":true}'))
+    envelope = F.from_json(enveloped, f"content {sql_type}, closed boolean, rejected string", _STRICT)
+    return (
+        rows.withColumn("envelope", F.explode(F.array(envelope)))
+        .withColumn("content", F.expr("if(envelope.closed AND envelope.rejected IS NULL, envelope.content, NULL)"))
+        .drop("envelope")
+    )
+
+
+def json_row(columns: Sequence[str]) -> Column:
+    """The columns' values as the text of one JSON array, which unlike a Spark array may mix types.
+
+    They are written as an object with empty names, which are then cut out. No value can contain such a name,
+    because quotes inside values are escaped.
+    """
+    nameless = F.to_json(F.struct(*(F.col(name).alias("") for name in columns)), {"ignoreNullFields": "false"})
+    values = F.replace(F.substr(nameless, F.lit(len('{"":') + 1)), F.lit(',"":'), F.lit(","))
+    return F.concat(F.lit("["), F.rtrim(values, F.lit("}")), F.lit("]"))
+
+
+def json_list(texts: Column) -> Column:
+    """An array of JSON texts as the text of one JSON array."""
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+
+
+def json_object(members: Mapping[str, Column | Any]) -> Column:
+    """The text of a JSON object. Each member is a column of JSON text, or a constant."""
+
+    def member(name: str, value: Column | Any) -> Column:
+        text = value if isinstance(value, Column) else F.lit(json.dumps(value, separators=(",", ":")))
+        return F.concat(F.lit(f"{json.dumps(name)}:"), text)
+
+    return F.concat(F.lit("{"), F.concat_ws(",", *(member(*item) for item in members.items())), F.lit("}"))

@@ -2,50 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from blotter.functions.expressions import Value, for_each, listed, literal
 
+def local_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few constant rows, or none, of a DDL schema.
 
-def one_row(spark: SparkSession) -> DataFrame:
-    """A single row to select constants or scalar subqueries from."""
-    return spark.sql("VALUES (0)").select()
+    Passing them as Arrow puts them into the plan itself, so the optimizer knows their size.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def constant_frame(spark: SparkSession, records: Iterable[Mapping[str, Value]]) -> DataFrame:
-    """A few constant rows, whose size the planner knows."""
-    return one_row(spark).selectExpr(for_each(records))
+def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """The rows of one or more frames, matching columns by name. With `pad`, a missing column is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows of a DDL schema, in a form that lets the optimizer drop the joins and unions around it."""
-    return one_row(spark).selectExpr(f"from_json('{{}}', {literal(schema)}) AS row").select("row.*").where("false")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames, matching columns by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
-
-
-def sorted_list(element: str, order_by: Sequence[str], where: str = "true") -> str:
+def sorted_list(element: Column, order_by: Sequence[Column | str], where: Column | None = None) -> Column:
     """An aggregate that lists `element` in ascending order of `order_by`. Only for groups of bounded size."""
-    entries = f"sort_array(collect_list(struct({listed(order_by)}, {element} AS element)) FILTER (WHERE {where}))"
-    return f"transform({entries}, entry -> entry.element)"
+    entry = F.struct(*order_by, element.alias("element"))
+    return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["element"]
 
 
-def numbered(report: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def numbered(report: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add `position`, from 1, to the few rows of a finished report. For tables, see `ranking.ranked`."""
     return (
-        report.selectExpr(f"{sorted_list('struct(*)', order_by)} AS rows")
+        report.agg(sorted_list(F.struct("*"), order_by).alias("rows"))
         .selectExpr("posexplode(rows) AS (place, row)")
         .selectExpr("row.*", "place + 1 AS position")
     )
 
 
-def side_by_side(*parts: DataFrame) -> DataFrame:
-    """One row with the columns of several frames of at most one row, computed concurrently as subqueries."""
-    subqueries = [part.selectExpr("struct(*)").scalar().alias(f"part_{no}") for no, part in enumerate(parts)]
-    return one_row(parts[0].sparkSession).select(*subqueries).selectExpr(*(f"part_{no}.*" for no in range(len(parts))))
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The columns of several one-row frames in one row. The `others` run concurrently, as scalar subqueries."""
+    parts = {f"part_{number}": other.select(F.struct("*")).scalar() for number, other in enumerate(others)}
+    return first.withColumns(parts).select(*first.columns, *(f"{name}.*" for name in parts))

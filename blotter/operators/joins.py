@@ -7,29 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import all_of
-from blotter.storage.scratch import checkpoint
+from blotter.functions.conditions import all_of
+from blotter.storage.scratch import checkpoint_measured
 
 # The most that this library broadcasts, in uncompressed bytes. The session setting overrides the default.
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-_BYTES_PER_FIELD = 16
-
+# A key of a many-to-many join is given one more task for every so many rows.
+ROWS_PER_SALT = 1_000
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure whether a frame may be broadcast. This reads it, so compute it beforehand."""
-    types = rows.dtypes
-    unbounded = [name for name, sql_type in types if sql_type in ("string", "binary") or "<" in sql_type]
-    sizes = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(types)}L", *sizes])
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+_BYTES_PER_FIELD = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it `is_small`; otherwise a join with it shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Compute a frame once, and mark it for broadcast if it turns out small. Otherwise a join with it shuffles."""
+    saved, is_small = _sized(rows)
+    return F.broadcast(saved) if is_small else saved
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -42,22 +36,53 @@ def not_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return _filtering_join(rows, keys, on, "left_anti")
 
 
-def attach(members: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+def attach(members: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join one row per group onto the group's members, however many of them one group has.
 
-    Few groups are broadcast. Otherwise the members are salted by the expression `spread_by`, and a group's row
-    is copied only to the salts that its members use, so small groups are not multiplied.
+    Few groups are broadcast. Otherwise the members are salted by the columns `spread_by`, and a group's row is
+    copied only to the salts that its members use, so small groups are not multiplied.
     """
     on = list(on)
-    groups = checkpoint(groups)
-    if is_small(groups):
+    groups, is_small = _sized(groups)
+    if is_small:
         return members.join(F.broadcast(groups), on, "left")
-    salts = members.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salted = members.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
-    copies = salted.selectExpr(*on, "salt").distinct().join(groups, on)
+    salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted.select(*on, "salt").distinct().join(groups, on)
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join in which no task does all the work of a crowded key.
+
+    Adaptive execution splits a key by its bytes, but here the work grows with the product of the two sides. So
+    the crowded keys of `right` are counted first. Their left rows are salted by the columns `spread_by`, and
+    their right rows are copied to every salt.
+    """
+    on = list(on)
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    crowded = broadcast_if_small(sizes.where("salts > 1"))
+    if crowded.isEmpty():
+        return left.join(right, on)
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = left.join(crowded, on, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = right.join(crowded, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [*on, "salt"]).drop("salt")
+
+
+def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a frame, and tell whether it is within the broadcast limit."""
+    types = rows.dtypes
+    unbounded = [name for name, sql_type in types if sql_type in ("string", "binary") or "<" in sql_type]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(types)).cast("bigint"))
+    saved, measures = checkpoint_measured(rows, bytes=F.sum(row_bytes))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return saved, (measures["bytes"] or 0) <= limit
+
+
 def _filtering_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in on))
-    return rows.join(wanted, F.expr(all_of(f"{column} <=> wanted_{column}" for column in on)), how)
+    wanted = keys.select(*on).toDF(*(f"wanted_{name}" for name in on))
+    return rows.join(wanted, all_of(F.equal_null(name, f"wanted_{name}") for name in on), how)

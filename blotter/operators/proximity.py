@@ -9,21 +9,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_div
-from blotter.functions.calendar import epoch_micros
-from blotter.functions.expressions import exprs, for_each
-from blotter.functions.geometry import IS_LOCATED, distance_km, east_km, north_km
-from blotter.operators.joins import attach
+from blotter.functions.calendar import MICROSECOND, epoch_micros
+from blotter.functions.geometry import distance_km, is_located, map_km
+from blotter.operators.joins import attach, join_many_to_many
 from blotter.storage.scratch import checkpoint
 
-POINT = ("latitude", "longitude")
-
-
-def micros(duration: timedelta) -> int:
-    """A duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+POINT = ["latitude", "longitude"]
 
 
 def nearby_pairs(here: DataFrame, there: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
@@ -32,21 +27,18 @@ def nearby_pairs(here: DataFrame, there: DataFrame, radius_km: float, on: Sequen
     The other columns of `there` get the prefix ``their_``, and `distance_km` is added. A square is slightly
     wider than the circle, so the circle around a point always lies within the four squares nearest to it.
     """
-    x, y = (f"{km} / {2.000001 * radius_km}D" for km in (east_km("longitude"), north_km("latitude")))
-    corners = for_each({"dx": dx, "dy": dy} for dx in (0, 1) for dy in (0, 1))
-    searching = here.selectExpr("*", corners).selectExpr(
-        "* EXCEPT (dx, dy)", f"floor({x} - 0.5) + dx AS square_x", f"floor({y} - 0.5) + dy AS square_y"
+    x, y = (km / (2.000001 * radius_km) for km in map_km())
+    searching = here.withColumn("square_x", _two_from(F.floor(x - 0.5))).withColumn(
+        "square_y", _two_from(F.floor(y - 0.5))
     )
-    found = there.selectExpr(
-        *(name if name in on else f"{name} AS their_{name}" for name in there.columns),
-        f"floor({x}) AS square_x",
-        f"floor({y}) AS square_y",
+    found = there.withColumns({"square_x": F.floor(x), "square_y": F.floor(y)}).withColumnsRenamed(
+        {name: f"their_{name}" for name in there.columns if name not in on}
     )
-    distance = distance_km("latitude", "longitude", "their_latitude", "their_longitude")
     return (
-        searching.join(found, ["square_x", "square_y", *on])
-        .selectExpr("* EXCEPT (square_x, square_y)", f"{distance} AS distance_km")
-        .where(f"distance_km <= {radius_km}D")
+        join_many_to_many(searching, found, ["square_x", "square_y", *on], spread_by=POINT)
+        .drop("square_x", "square_y")
+        .withColumn("distance_km", distance_km(map_km(), map_km("their_latitude", "their_longitude")))
+        .where(F.col("distance_km") <= radius_km)
     )
 
 
@@ -54,10 +46,10 @@ def nearby_pairs(here: DataFrame, there: DataFrame, radius_km: float, on: Sequen
 class Timeline:
     """Incidents condensed for searches in space and time, so that pairs of incidents are never formed.
 
-    An *instant* is all incidents of one `kind` at one point and time. A *spot* is all instants of a kind and
-    point within one slot of time, such as a day. Spots are paired with each other; only where a pair needs a
-    closer look are its instants swept through in time order. One slot of one point is thus the most that any
-    task sorts.
+    An *instant* is all incidents of one `kind` at one point and time, the time given in microseconds. A *spot*
+    is all instants of a kind and point within one slot of time, such as a day. Spots are paired with each other;
+    only where a pair needs a closer look are its instants swept through in time order. One slot of one point is
+    thus the most that any task sorts.
     """
 
     incidents: DataFrame
@@ -66,13 +58,15 @@ class Timeline:
     slot: timedelta
 
     @classmethod
-    def of(cls, facts: DataFrame, kind: Sequence[str], slot: timedelta, *aggregates: str) -> Timeline:
+    def of(cls, facts: DataFrame, kind: Sequence[str], slot: timedelta, *aggregates: Column) -> Timeline:
         """Condense the located incidents that have a time. Each instant gets its `count` and the `aggregates`."""
-        incidents = facts.where(f"{IS_LOCATED} AND occurred_at IS NOT NULL").selectExpr(
-            "incident_key", *kind, *POINT, f"{epoch_micros('occurred_at')} AS instant"
+        incidents = facts.where(is_located() & F.col("occurred_at").isNotNull()).select(
+            "incident_key", *kind, *POINT, epoch_micros(F.col("occurred_at")).alias("instant")
         )
-        instants = incidents.groupBy(*exprs("instant", *POINT, *kind)).agg(
-            *exprs(f"{floor_div('instant', micros(slot))} AS slot", "count(*) AS count", *aggregates)
+        instants = (
+            incidents.groupBy("instant", *POINT, *kind)
+            .agg(F.count("*").alias("count"), *aggregates)
+            .withColumn("slot", floor_div(F.col("instant"), slot // MICROSECOND))
         )
         return cls(incidents, checkpoint(instants), kind, slot)
 
@@ -84,17 +78,20 @@ class Timeline:
     def spot_pairs(self, radius_km: float, before: timedelta, after: timedelta, on: Sequence[str]) -> DataFrame:
         """Pair each spot with the nearby ones that reach into the time from `before` it until `after` it.
 
-        Both sides carry their `count` and their `earliest` and `latest` instant.
+        Both sides carry their `count` and their `earliest` and `latest` instant. Time is part of the join key,
+        in eras so long that a spot's search ends at most one era after any spot it finds.
         """
-        spots = self.instants.groupBy(*exprs(*self.spot)).agg(
-            *exprs("sum(count) AS count", "min(instant) AS earliest", "max(instant) AS latest")
+        spots = checkpoint(
+            self.instants.groupBy(*self.spot).agg(
+                F.sum("count").alias("count"), F.min("instant").alias("earliest"), F.max("instant").alias("latest")
+            )
         )
-        era = micros(before + after + 2 * self.slot)
-        here = spots.selectExpr("*", f"{floor_div(f'latest + {micros(after)}', era)} AS era")
-        own_era = floor_div("earliest", era)
-        there = spots.selectExpr("*", f"explode(array({own_era}, {own_era} + 1)) AS era")
+        search_start, search_end = F.col("earliest") - before // MICROSECOND, F.col("latest") + after // MICROSECOND
+        era = (before + after + 2 * self.slot) // MICROSECOND
+        here = spots.withColumn("era", floor_div(search_end, era))
+        there = spots.withColumn("era", _two_from(floor_div(F.col("earliest"), era)))
         return nearby_pairs(here, there, radius_km, ["era", *on]).where(
-            f"their_earliest <= latest + {micros(after)} AND their_latest >= earliest - {micros(before)}"
+            (F.col("their_earliest") <= search_end) & (F.col("their_latest") >= search_start)
         )
 
     def with_their_instants(self, pairs: DataFrame) -> DataFrame:
@@ -102,9 +99,13 @@ class Timeline:
         present = pairs.columns
         shared = [name for name in self.spot if f"their_{name}" not in present]
         names = {name: name if name in shared else f"their_{name}" for name in self.instants.columns}
-        theirs = self.instants.selectExpr(*(f"{name} AS {new_name}" for name, new_name in names.items()))
-        return pairs.drop("their_count").join(theirs, [names[name] for name in self.spot])
+        return pairs.drop("their_count").join(self.instants.toDF(*names.values()), [names[name] for name in self.spot])
 
     def per_incident(self, findings: DataFrame) -> DataFrame:
         """Give each incident the row found for its instant, or nulls."""
-        return attach(self.incidents, findings, ["instant", *POINT, *self.kind], "incident_key")
+        return attach(self.incidents, findings, ["instant", *POINT, *self.kind], spread_by=["incident_key"])
+
+
+def _two_from(number: Column) -> Column:
+    """A generator of the number and the next one."""
+    return F.explode(F.array(number, number + 1))

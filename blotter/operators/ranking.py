@@ -4,58 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, listed
 from blotter.operators.joins import broadcast_if_small
 from blotter.storage.scratch import checkpoint
 
 
-def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: str, count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group with their `position`, from 1.
 
     Spark cuts every group to `count` rows in each task before the shuffle, so a hot group stays small.
     """
-    position = f"row_number() OVER (PARTITION BY {listed(group_by)} ORDER BY {order_by})"
-    return rows.selectExpr("*", f"{position} AS position").where(f"position <= {count}")
+    position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def commonest(value: str, count: str) -> str:
-    """An aggregate over counted values: the one with the largest count, the lowest on ties."""
-    return f"min(struct(-{count}, {value} AS value)).value"
+def commonest(value: Column, count: Column) -> Column:
+    """An aggregate over counted values: the one with the largest count, the lowest on ties; null if all are 0."""
+    return F.min(F.when(count > 0, F.struct(-count, value.alias("value"))))["value"]
 
 
-def ranked(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weight: str = "0") -> DataFrame:
-    """Number all rows of each group in ascending order of `order_by`, which must leave no ties.
+def ranked(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
+    """Number all rows of each group by `order_by`, which must leave no ties.
 
-    Adds `position` (from 1), `group_rows`, and the `running_weight` and `group_weight` of the expression
-    `weight`. A window would sort each group in a single task. Here the rows are sorted into ranges across the
-    cluster, and each range learns how much of its group lies in the ranges before it. The rows are shuffled a
-    second time only if the caller keeps `running_weight`.
+    Adds `position` (from 1) and `group_rows`; given a `weight` column, also its `running_weight` and
+    `group_weight`. A window would sort each group in a single task. Here the rows are sorted into ranges across
+    the cluster, and each range learns how much of its group lies in the ranges before it.
     """
     ordered = checkpoint(
-        rows.orderBy(*exprs(*group_by, *order_by)).selectExpr(
-            "*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS row_no"
+        rows.orderBy(*group_by, *order_by).withColumns(
+            {"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
         )
     )
     piece = [*group_by, "range_no"]
-    group = f"PARTITION BY {listed(group_by)}"
+    whole_group = Window.partitionBy(*group_by)
+    through_piece = whole_group.orderBy("range_no")
     offsets = (
         ordered.groupBy(*piece)
-        .agg(*exprs("min(row_no) AS first_row", "count(*) AS size", f"sum({weight}) AS weight"))
-        .selectExpr(
+        .agg(F.min("row_no").alias("first_row"), F.count("*").alias("size"), F.sum(weight or F.lit(0)).alias("load"))
+        .select(
             *piece,
-            f"sum(size) OVER ({group} ORDER BY range_no) - size - first_row + 1 AS row_shift",
-            f"sum(weight) OVER ({group} ORDER BY range_no) - weight AS weight_before",
-            f"sum(size) OVER ({group}) AS group_rows",
-            f"sum(weight) OVER ({group}) AS group_weight",
+            (F.sum("size").over(through_piece) - F.col("size") - F.col("first_row") + 1).alias("row_shift"),
+            F.sum("size").over(whole_group).alias("group_rows"),
+            (F.sum("load").over(through_piece) - F.col("load")).alias("weight_before"),
+            F.sum("load").over(whole_group).alias("group_weight"),
         )
     )
-    weight_so_far = f"sum({weight}) OVER (PARTITION BY {listed(piece)} ORDER BY row_no ROWS UNBOUNDED PRECEDING)"
-    return ordered.join(broadcast_if_small(checkpoint(offsets)), piece).selectExpr(
-        *rows.columns,
-        "row_no + row_shift AS position",
-        "group_rows",
-        f"weight_before + {weight_so_far} AS running_weight",
-        "group_weight",
-    )
+    added = [(F.col("row_no") + F.col("row_shift")).alias("position"), "group_rows"]
+    if weight:
+        so_far = Window.partitionBy(*piece).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+        added += [(F.col("weight_before") + F.sum(weight).over(so_far)).alias("running_weight"), "group_weight"]
+    return ordered.join(broadcast_if_small(offsets), piece).select(*rows.columns, *added)

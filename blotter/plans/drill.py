@@ -39,17 +39,28 @@ class StoppingFolder(Folder):
         super().write_json(name, document, replace=replace)
 
 
-def refresh_until(stop: str, folder: Folder, start: StartingState, responses: DataFrame, feed: Feed, as_of: datetime) -> None:
-    """Run a refresh of one feed from the folder's files alone, and stop it at one of the `STOPS`."""
-    stopping = StoppingFolder(folder.spark, folder.path, (folder / stop).path)
-    try:
-        update_warehouse(Warehouse(stopping, start), responses, as_of, [feed])
-    except Stopped:
-        log.info("stopped %s", STOPS[stop])
-
-
-def refresh_with_stops(folder: Folder, start: StartingState, responses: DataFrame, feed: Feed, as_of: datetime) -> Warehouse:
-    """Stop a refresh at each of the `STOPS` in turn, then let it finish. The warehouse ends as if never stopped."""
-    for stop in STOPS:
-        refresh_until(stop, folder, start, responses, feed, as_of)
-    return update_warehouse(Warehouse(folder, start), responses, as_of, [feed]).warehouse
+@dataclass(frozen=True)
+class Drill:
+    """The refresh of one feed into the warehouse in `folder`. Every attempt starts from that folder's files alone."""
+
+    folder: Folder
+    start: StartingState
+    responses: DataFrame
+    feed: Feed
+    as_of: datetime
+
+    def run_until(self, stop: str) -> None:
+        """Start the refresh, and stop it at one of the `STOPS`."""
+        stopping = StoppingFolder(self.folder.spark, self.folder.path, (self.folder / stop).path)
+        try:
+            update_warehouse(Warehouse(stopping, self.start), self.responses, self.as_of, [self.feed])
+        except Stopped:
+            log.info("stopped %s", STOPS[stop])
+
+    def run(self) -> Warehouse:
+        """Stop the refresh at each of the `STOPS` in turn, then let it finish. It ends as if never stopped."""
+        for stop in STOPS:
+            self.run_until(stop)
+        warehouse = Warehouse(self.folder, self.start)
+        update_warehouse(warehouse, self.responses, self.as_of, [self.feed])
+        return warehouse

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import literal
-from blotter.plans.drill import refresh_with_stops
-from blotter.plans.refresh import refresh, update_warehouse
+from blotter.functions.calendar import wall_clock
+from blotter.plans.drill import Drill
+from blotter.plans.refresh import last_run_report, refresh, update_warehouse
 from blotter.schema import FACT_COLUMNS
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
 from blotter.sources.feeds import MOCO
@@ -20,21 +21,23 @@ from blotter.warehouse.store import StartingState, Warehouse
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Extract, land, load and publish, and report per feed what happened."""
-    folder = scratch_folder(spark, "refresh")
-    return refresh(spark, data_dir, (folder / "state").path, (folder / "site").path, as_of).report()
+    state, site = scratch_folder(spark, "warehouse"), scratch_folder(spark, "site")
+    refresh(spark, data_dir, state.path, site.path, as_of)
+    return last_run_report(Warehouse(state, StartingState.of(Snapshot(spark, data_dir))))
 
 
 def backfill_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build a warehouse from nothing but the feeds' responses, and return its facts."""
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     update_warehouse(warehouse, Snapshot(spark, data_dir).responses(), as_of)
-    return warehouse.facts.read().selectExpr(*FACT_COLUMNS)
+    return warehouse.facts.read().select(*FACT_COLUMNS)
 
 
 def resume_stopped_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Stop and restart a moco refresh at each of its steps, and return moco's facts with the saved watermark."""
     snapshot = Snapshot(spark, data_dir)
     start = StartingState(watermarks=parse_watermarks(snapshot.watermarks()), facts=snapshot.facts())
-    warehouse = refresh_with_stops(scratch_folder(spark, "warehouse"), start, snapshot.responses(), MOCO, as_of)
-    facts = warehouse.facts.read().where(f"jurisdiction = {literal(MOCO.name)}")
-    return facts.selectExpr("incident_key", *TRACKED_COLUMNS, f"{literal(warehouse.watermarks.of(MOCO))} AS watermark_at")
+    warehouse = Drill(scratch_folder(spark, "warehouse"), start, snapshot.responses(), MOCO, as_of).run()
+    facts = warehouse.facts.read().where(F.col("jurisdiction") == MOCO.name)
+    watermark = wall_clock(warehouse.watermarks.of(MOCO))
+    return facts.select("incident_key", *TRACKED_COLUMNS, watermark.alias("watermark_at"))

@@ -3,104 +3,102 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, literal
-from blotter.operators.frames import constant_frame, union_all
-from blotter.publish.datasets import site_datasets
-from blotter.publish.site import Site
+from blotter.operators.frames import local_frame, union_all
+from blotter.publish.site import export_site
 from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
+from blotter.sources.fetching import Client
 from blotter.sources.ingest import Ingested, ingest
+from blotter.sources.live import pull
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.storage.files import Folder
 from blotter.warehouse.store import StartingState, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORT_COLUMNS = ("source", "landed_rows", "raw_rows", "watermark_at", "fact_rows", "severity_sum", "failed_runs")
 
-@dataclass(frozen=True)
-class Refresh:
-    """A finished update of a warehouse."""
-
-    warehouse: Warehouse
-    outcomes: Mapping[Feed, Ingested]
-
-    @property
-    def exit_code(self) -> int:
-        """1 if any run failed, so that a scheduler raises an alarm although everything else was done; else 0."""
-        return int(any(outcome.failed_runs for outcome in self.outcomes.values()))
-
-    def report(self) -> DataFrame:
-        """One row per feed: what it landed, and the state that the warehouse is left in."""
-        warehouse = self.warehouse
-        outcomes = constant_frame(
-            warehouse.spark,
-            (
-                {"source": feed.name, "watermark_at": warehouse.watermarks.of(feed), **vars(outcome)}
-                for feed, outcome in self.outcomes.items()
-            ),
-        )
-        raw_counts = union_all(
-            warehouse.raw(feed).selectExpr(f"{literal(feed.name)} AS source", "count(*) AS raw_rows")
-            for feed in self.outcomes
-        )
-        fact_counts = (
-            warehouse.facts.read()
-            .groupBy(*exprs("jurisdiction AS source"))
-            .agg(*exprs("count(*) AS fact_rows", "sum(severity_weight) AS severity_sum"))
-        )
-        return (
-            outcomes.join(raw_counts, "source")
-            .join(fact_counts, "source", "left")
-            .selectExpr(
-                "source",
-                "bigint(landed_rows) AS landed_rows",
-                "raw_rows",
-                "watermark_at",
-                "coalesce(fact_rows, 0) AS fact_rows",
-                "coalesce(severity_sum, 0) AS severity_sum",
-                "bigint(failed_runs) AS failed_runs",
-                f"{self.exit_code} AS exit_code",
-            )
-        )
-
-
-def update_warehouse(
-    warehouse: Warehouse, responses: DataFrame, as_of: datetime, feeds: Sequence[Feed] = FEEDS
-) -> Refresh:
+
+def refresh(
+    spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
+) -> int:
+    """The whole daily run on recorded responses; returns the exit code. Running it again changes no fact.
+
+    `input_dir` is a snapshot with the responses and, optionally, the tables that the warehouse starts from.
+    """
+    snapshot = Snapshot(spark, input_dir)
+    warehouse = Warehouse(Folder(spark, state_dir), StartingState.of(snapshot))
+    exit_code = update_warehouse(warehouse, snapshot.responses(), as_of)
+    export_site(warehouse.facts.read(), output_dir, as_of, grid)
+    return exit_code
+
+
+def refresh_live(
+    spark: SparkSession, client: Client, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
+) -> int:
+    """The whole daily run against the agencies' web services; returns the exit code."""
+    warehouse = Warehouse(Folder(spark, state_dir))
+    exit_code = update_warehouse(warehouse, pull(spark, warehouse.watermarks, as_of, client), as_of)
+    export_site(warehouse.facts.read(), output_dir, as_of, grid)
+    return exit_code
+
+
+def update_warehouse(warehouse: Warehouse, responses: DataFrame, as_of: datetime, feeds: Sequence[Feed] = FEEDS) -> int:
     """Ingest the feeds side by side, then load whatever landed. A feed that fails does not hold up the others.
 
-    On an empty warehouse this is the backfill, and after a stop it is the restart.
+    On an empty warehouse this is the backfill, and after a stop it is the restart. Returns the exit code: 1 if
+    any run failed, so that a scheduler raises an alarm although everything else was done; else 0.
     """
 
-    def pull(feed: Feed) -> Ingested:
+    def ingest_alone(feed: Feed) -> Ingested:
         try:
             return ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of)
         except Exception:
             log.exception("%s: the feed could not be ingested", feed.name)
             return Ingested(failed_runs=1)
 
-    outcomes = run_together(warehouse.spark, {feed.name: partial(pull, feed) for feed in feeds})
-    warehouse.load(as_of)
-    return Refresh(warehouse, {feed: outcomes[feed.name] for feed in feeds})
-
-
-def refresh(
-    spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
-) -> Refresh:
-    """The whole daily run on recorded responses. Running it again leaves the facts unchanged.
-
-    `input_dir` is a snapshot with the responses and, optionally, the tables that the warehouse starts from.
-    """
-    snapshot = Snapshot(spark, input_dir)
-    warehouse = Warehouse(Folder(spark, state_dir), StartingState.of(snapshot))
-    result = update_warehouse(warehouse, snapshot.responses(), as_of)
-    Site(Folder(spark, output_dir)).publish(warehouse.facts.read(), as_of, site_datasets(grid))
-    return result
+    outcomes = run_together(warehouse.spark, {feed.name: partial(ingest_alone, feed) for feed in feeds})
+    exit_code = int(any(outcome.failed_runs for outcome in outcomes.values()))
+    fact_rows = warehouse.load(as_of)
+    ingested = {name: asdict(outcome) for name, outcome in outcomes.items()}
+    warehouse.runs.append({"as_of": str(as_of), "feeds": ingested, "fact_rows": fact_rows, "exit_code": exit_code})
+    return exit_code
+
+
+def last_run_report(warehouse: Warehouse) -> DataFrame:
+    """One row per feed of the warehouse's last finished run: what it landed, and the state it left behind."""
+    run = warehouse.runs.latest()
+    if run is None:
+        raise LookupError("the warehouse has not finished a run yet")
+    ingested = {feed: Ingested(**run["feeds"][feed.name]) for feed in FEEDS if feed.name in run["feeds"]}
+    outcomes = local_frame(
+        warehouse.spark,
+        "source string, landed_rows bigint, watermark_at timestamp_ntz, failed_runs bigint",
+        [
+            (feed.name, outcome.landed_rows, warehouse.watermarks.of(feed), outcome.failed_runs)
+            for feed, outcome in ingested.items()
+        ],
+    )
+    raw_counts = union_all(
+        warehouse.raw(feed).agg(F.lit(feed.name).alias("source"), F.count("*").alias("raw_rows")) for feed in ingested
+    )
+    fact_counts = (
+        warehouse.facts.read()
+        .groupBy(F.col("jurisdiction").alias("source"))
+        .agg(F.count("*").alias("fact_rows"), F.sum("severity_weight").alias("severity_sum"))
+    )
+    return (
+        outcomes.join(raw_counts, "source")
+        .join(fact_counts, "source", "left")
+        .fillna(0, ["fact_rows", "severity_sum"])
+        .select(*_REPORT_COLUMNS, F.lit(run["exit_code"]).alias("exit_code"))
+    )

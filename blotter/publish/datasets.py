@@ -7,67 +7,76 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import rounded
 from blotter.functions.calendar import iso_seconds
-from blotter.functions.expressions import array_of, exprs, listed, literal, struct_of
 from blotter.functions.labels import POPULATIONS
+from blotter.operators.documents import json_object
 from blotter.publish.packing import pack, row_arrays, sharded
 from blotter.reports.brief import Brief
 from blotter.reports.heatmap import weekday_hour_counts
-from blotter.reports.prose import bullet_list
+from blotter.reports.prose import with_bullets
 from blotter.reports.summary import summary
 from blotter.reports.trends import trend_counts
 from blotter.reports.windows import RECENT_DAYS, recent
-from blotter.schema import FACT_COLUMNS
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.spatial.hotspots import HOTSPOT_WINDOWS, hotspots
 from blotter.storage.files import Folder
 
 # The fact columns that are served per incident.
 INCIDENT_COLUMNS = {
-    name: FACT_COLUMNS[name]
-    for name in (
-        "incident_key", "jurisdiction", "offense_category", "severity_weight", "offense_raw", "occurred_at",
-        "block_address", "area_name", "city", "case_number", "latitude", "longitude",
-    )
+    "incident_key": "string",
+    "jurisdiction": "string",
+    "offense_category": "string",
+    "severity_weight": "tinyint",
+    "offense_raw": "string",
+    "occurred_at": "timestamp_ntz",
+    "block_address": "string",
+    "area_name": "string",
+    "city": "string",
+    "case_number": "string",
+    "latitude": "double",
+    "longitude": "double",
 }
 
 COORDINATE_PLACES = 6
 
-_POPULATIONS = f"{struct_of(POPULATIONS)} AS populations"
-_WINDOW = f"{RECENT_DAYS} AS window_days"
+_SLICE_COUNT = {"jurisdiction": "string", "offense_category": "string", "incident_count": "bigint"}
 
 
 class Dataset(ABC):
-    """A folder of JSON files with one document each. A large dataset spans several ``shard=`` folders, in order."""
+    """JSON files of one document each, in numbered ``shard=`` folders. Only a large dataset has more than one."""
 
     name: str
 
-    # The part of a document that `read` needs, as a DDL schema.
+    # The part of a document that `rows` needs, as a DDL schema.
     document_schema: str
 
-    # An aggregate over the rows of `read`: how many incidents they account for.
+    # A SQL aggregate over the result of `rows`: how many incidents it accounts for.
     incident_total: str
 
     @abstractmethod
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        """One row per file."""
+        """One row per file: its `shard` and the text of its `document`."""
 
     @abstractmethod
     def rows(self, documents: DataFrame) -> DataFrame:
-        """The table that the documents hold."""
+        """The table that parsed documents hold."""
 
-    def write(self, facts: DataFrame, as_of: datetime, folder: Folder) -> None:
-        """Write the dataset to a new folder."""
-        documents = self.documents(facts, as_of)
-        writer = documents.write
-        if "shard" in documents.columns:
-            named = documents.selectExpr("* EXCEPT (shard)", "format_string('%012d', shard) AS shard")
-            writer = named.write.partitionBy("shard")
-        writer.json(folder.path, ignoreNullFields=False)
+    def write(self, facts: DataFrame, as_of: datetime, folder: Folder) -> list[str]:
+        """Write the dataset to a new folder, and return its files in order.
+
+        Spark ends the names of text files in ``.txt``, which a web server would serve under the wrong type.
+        """
+        documents = self.documents(facts, as_of).withColumn("shard", F.format_string("%012d", "shard"))
+        documents.write.partitionBy("shard").text(folder.path)
+        written = [name for name in folder.files() if name.endswith(".txt")]
+        served = [f"{name.partition('/')[0]}/{self.name}.json" for name in written]
+        for name, served_name in zip(written, served, strict=True):
+            (folder / name).move_to(folder / served_name)
+        return served
 
     def read(self, folder: Folder) -> DataFrame:
         """Read a written dataset back as a table."""
@@ -92,34 +101,32 @@ class Summary(Dataset):
     """
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        return summary(facts, as_of).selectExpr(
-            f"{_stamp(as_of)} AS last_updated",
-            "* EXCEPT (source_records)",
-            "map_from_arrays(sources_active, source_records) AS records_by_jurisdiction",
-            f"{RECENT_DAYS} AS incident_window_days",
-            _POPULATIONS,
-            "'ok' AS pipeline_status",
+        fields = summary(facts, as_of).select(
+            _stamp(as_of).alias("last_updated"),
+            "*",
+            F.map_from_arrays("sources_active", "source_records").alias("records_by_jurisdiction"),
+            F.lit(RECENT_DAYS).alias("incident_window_days"),
+            F.map_from_arrays(F.lit(list(POPULATIONS)), F.lit(list(POPULATIONS.values()))).alias("populations"),
+            F.lit("ok").alias("pipeline_status"),
         )
+        return _one_document(fields.drop("source_records"))
 
     def rows(self, documents: DataFrame) -> DataFrame:
-        return documents.selectExpr(
-            "total_records",
-            "sources_active",
-            "map_values(records_by_jurisdiction) AS source_records",
-            "* EXCEPT (total_records, sources_active, records_by_jurisdiction)",
-        )
+        renamed = documents.withColumnRenamed("records_by_jurisdiction", "source_records")
+        return renamed.withColumn("source_records", F.map_values("source_records"))
 
 
 class PackedTable(Dataset):
     """A table served as column names plus row arrays."""
 
     document_schema = "rows array<array<string>>"
+    incident_total = "sum(incident_count)"
 
-    # Names and types under which `read` returns the served columns, in the served order.
+    # Names and types under which `rows` returns the served columns, in the served order.
     columns: Mapping[str, str]
 
     def rows(self, documents: DataFrame) -> DataFrame:
-        return documents.selectExpr("explode(rows) AS row").selectExpr(*_typed_values(self.columns))
+        return documents.select(F.explode("rows").alias("row")).select(*_typed_values(self.columns))
 
 
 class Incidents(PackedTable):
@@ -130,41 +137,35 @@ class Incidents(PackedTable):
     columns = {**INCIDENT_COLUMNS, "occurred_at": "string"}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        served = {
-            **{name: name for name in INCIDENT_COLUMNS},
-            "occurred_at": iso_seconds("occurred_at"),
-            "latitude": rounded("latitude", COORDINATE_PLACES),
-            "longitude": rounded("longitude", COORDINATE_PLACES),
+        as_served = {
+            "occurred_at": iso_seconds(F.col("occurred_at")),
+            "latitude": rounded(F.col("latitude"), COORDINATE_PLACES),
+            "longitude": rounded(F.col("longitude"), COORDINATE_PLACES),
         }
-        rows = recent(facts, as_of).selectExpr(*(f"{value} AS {name}" for name, value in served.items()))
-        return pack(rows, [F.desc("occurred_at"), "incident_key"], _WINDOW)
+        rows = recent(facts, as_of).select(*INCIDENT_COLUMNS).withColumns(as_served)
+        return pack(rows, [F.desc("occurred_at"), "incident_key"], {"window_days": RECENT_DAYS})
 
 
 class Trends(PackedTable):
     """Daily counts over the full history, from which the trends page can serve any period."""
 
     name = "trends"
-    incident_total = "sum(incident_count)"
-    columns = {"occurred_date": "date", "jurisdiction": "string", "offense_category": "string", "incident_count": "bigint"}
+    columns = {"occurred_date": "date", **_SLICE_COUNT}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
         key = ["date", "jurisdiction", "offense_category"]
-        return pack(trend_counts(facts, as_of).toDF(*key, "count"), key, _POPULATIONS)
+        return pack(trend_counts(facts, as_of).toDF(*key, "count"), key, {"populations": POPULATIONS})
 
 
 class Heatmap(PackedTable):
     """Recent counts by weekday and hour."""
 
     name = "heatmap"
-    incident_total = "sum(incident_count)"
-    columns = {
-        "weekday": "int", "hour": "int", "jurisdiction": "string", "offense_category": "string",
-        "incident_count": "bigint",
-    }
+    columns = {"weekday": "int", "hour": "int", **_SLICE_COUNT}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
         key = ["weekday", "hour", "jurisdiction", "offense_category"]
-        return pack(weekday_hour_counts(facts, as_of).toDF(*key, "count"), key, _WINDOW)
+        return pack(weekday_hour_counts(facts, as_of).toDF(*key, "count"), key, {"window_days": RECENT_DAYS})
 
 
 @dataclass(frozen=True)
@@ -179,32 +180,34 @@ class Hexes(Dataset):
     columns = {"hex": "string", "incident_count": "bigint", "top_category": "string", "intensity": "double"}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        cells = hotspots(facts, as_of, self.grid).selectExpr("*", f"{self.grid.cell_id} AS hex")
-        in_order = self.grid.with_outlines(sharded(cells, ["window_days", F.desc("incident_count"), "hex"]))
-        windows = listed(
-            f"'{days}', {row_arrays(list(self.columns), f'window_days = {days}')}" for days in HOTSPOT_WINDOWS
-        )
+        window, served = F.col("window_days"), ["hex", "count", "top_category", "intensity"]
         # The longest window holds every cell.
-        outlines = f"collect_list(struct(hex, outline)) FILTER (WHERE window_days = {max(HOTSPOT_WINDOWS)})"
-        return in_order.groupBy("shard").agg(
-            *exprs(
-                *(f"{literal(value)} AS {field}" for field, value in self.grid.description.items()),
-                f"{array_of(['hex', 'count', 'top_category', 'intensity'])} AS columns",
-                f"map({windows}) AS windows",
-                f"map_from_entries(sort_array({outlines})) AS boundaries",
-            )
+        boundary = F.when(window == max(HOTSPOT_WINDOWS), F.struct("hex", self.grid.outline()))
+        cells = (
+            hotspots(facts, as_of, self.grid)
+            .withColumnRenamed("incident_count", "count")
+            .withColumn("hex", self.grid.cell_id())
+            .withColumn("boundary", boundary)
         )
+        document = {
+            **self.grid.description,
+            "columns": served,
+            "windows": json_object({str(days): row_arrays(served, window == days) for days in HOTSPOT_WINDOWS}),
+            "boundaries": F.to_json(F.map_from_entries(F.sort_array(F.collect_list("boundary")))),
+        }
+        in_order = sharded(cells, [window, F.desc("count"), "hex"])
+        return in_order.groupBy("shard").agg(json_object(document).alias("document"))
 
     def rows(self, documents: DataFrame) -> DataFrame:
         return (
-            documents.selectExpr("explode(windows) AS (days, rows)")
-            .selectExpr("days", "explode(rows) AS row")
-            .selectExpr("int(days) AS window_days", *_typed_values(self.columns))
+            documents.select(F.explode("windows").alias("days", "rows"))
+            .select(F.col("days").cast("int").alias("window_days"), F.explode("rows").alias("row"))
+            .select("window_days", *_typed_values(self.columns))
         )
 
     def read_boundaries(self, folder: Folder) -> DataFrame:
         """Read back each `hex` with its `boundary`."""
-        return self.read_documents(folder).selectExpr("explode(boundaries) AS (hex, boundary)")
+        return self.read_documents(folder).select(F.explode("boundaries").alias("hex", "boundary"))
 
 
 class Digest(Dataset):
@@ -223,28 +226,30 @@ class Digest(Dataset):
     _figures = ("latest_day", "total", "prev_day_total", "trailing_avg_same_weekday")
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        incident = f"""struct(
-            one.incident_key, one.jurisdiction, one.offense_category, one.severity_weight, one.offense_raw, one.method,
-            one.title, one.block_address, one.area_name, {iso_seconds('one.occurred_at')} AS occurred_at)"""
-        signal = """struct(
-            one.jurisdiction, one.offense_category, one.incident_count AS count, one.baseline, one.ratio, one.direction)"""
-        return Brief.of(facts, as_of).digest().selectExpr(
-            f"{_stamp(as_of)} AS generated_at",
+        def served_incident(incident: Column) -> Column:
+            return incident.withField("occurred_at", iso_seconds(incident["occurred_at"])).dropFields("position")
+
+        def served_signal(signal: Column) -> Column:
+            return signal.withField("count", signal["incident_count"]).dropFields("incident_count", "position")
+
+        fields = with_bullets(Brief.of(facts, as_of).digest()).select(
+            _stamp(as_of).alias("generated_at"),
             *self._figures,
             _with_fields("by_jurisdiction", "jurisdiction: string, count: bigint"),
             _with_fields("by_category", "offense_category: string, count: bigint"),
-            f"transform(notable, one -> {incident}) AS notable",
+            F.transform("notable", served_incident).alias("notable"),
             _with_fields("last14", "date: date, count: bigint"),
-            f"transform(signals, one -> {signal}) AS signals",
-            f"({bullet_list()}).sentence AS bullets",
+            F.transform("signals", served_signal).alias("signals"),
+            F.col("bullets.sentence").alias("bullets"),
         )
+        return _one_document(fields)
 
     def rows(self, documents: DataFrame) -> DataFrame:
-        return documents.selectExpr(
+        return documents.select(
             *self._figures,
             _with_fields("by_jurisdiction", "code: string, incident_count: bigint"),
             _with_fields("by_category", "code: string, incident_count: bigint"),
-            "notable.incident_key AS notable",
+            F.col("notable.incident_key").alias("notable"),
             _with_fields("last14", "occurred_date: date, incident_count: bigint"),
             _with_fields(
                 "signals", "jurisdiction: string, offense_category: string, incident_count: bigint, direction: string"
@@ -257,14 +262,20 @@ def site_datasets(grid: Grid = FLAT_GRID) -> list[Dataset]:
     return [Summary(), Incidents(), Trends(), Heatmap(), Hexes(grid), Digest()]
 
 
-def _stamp(as_of: datetime) -> str:
-    return literal(f"{as_of:%Y-%m-%dT%H:%M:%S}Z")
+def _stamp(as_of: datetime) -> Column:
+    return F.lit(f"{as_of:%Y-%m-%dT%H:%M:%S}Z")
+
+
+def _one_document(fields: DataFrame) -> DataFrame:
+    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return fields.select(F.lit(0).alias("shard"), document.alias("document"))
 
 
-def _typed_values(columns: Mapping[str, str]) -> list[str]:
-    return [f"CAST(row[{place}] AS {sql_type}) AS {name}" for place, (name, sql_type) in enumerate(columns.items())]
+def _typed_values(columns: Mapping[str, str]) -> list[Column]:
+    row = F.col("row")
+    return [row[place].cast(sql_type).alias(name) for place, (name, sql_type) in enumerate(columns.items())]
 
 
-def _with_fields(column: str, fields: str) -> str:
+def _with_fields(column: str, fields: str) -> Column:
     """A list of structs whose fields are renamed by position."""
-    return f"CAST({column} AS ARRAY<STRUCT<{fields}>>) AS {column}"
+    return F.col(column).cast(f"array<struct<{fields}>>")

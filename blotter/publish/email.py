@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.calendar import spoken_date
-from blotter.functions.expressions import literal
+from blotter.functions.calendar import spoken_date, wall_clock
 from blotter.functions.labels import category_label, jurisdiction_label
 from blotter.functions.text import fill, grouped_digits, html_escaped, or_default
 from blotter.reports.brief import Brief
-from blotter.reports.prose import paragraph_list, signal_sentence
+from blotter.reports.prose import signal_sentence, with_paragraphs
 from blotter.storage.files import Folder
 from blotter.storage.table import Table
 
@@ -37,37 +37,24 @@ CATEGORY_ROW = (
     '<tr><td>{label}</td><td align="right">{count}</td>'
     '<td width="50%"><div style="height:0.6em;background:steelblue;width:{percent}%"></div></td></tr>'
 )
+SIGNAL_SECTION = "<h2>Signals</h2>\n<ul>{items}</ul>"
 INCIDENT_ITEM = "<li><b>{title}</b><br>{place}, {jurisdiction}<br><small>Agency label: {label}</small></li>"
 
 
 def compose(digest: DataFrame) -> DataFrame:
     """The `subject` and `body_html` for a row of `Brief.digest`. All agency text is escaped."""
-    category = fill(
-        CATEGORY_ROW,
-        label=html_escaped(category_label("one.code")),
-        count=grouped_digits("one.incident_count"),
-        percent="ceil(100 * one.incident_count / by_category[0].incident_count)",
-    )
-    place = f"concat_ws(', ', {or_default('one.block_address', 'Location withheld')}, nullif(one.area_name, ''))"
-    incident = fill(
-        INCIDENT_ITEM,
-        title=html_escaped("one.title"),
-        place=html_escaped(place),
-        jurisdiction=html_escaped(jurisdiction_label("one.jurisdiction")),
-        label=html_escaped(or_default("one.offense_raw", "n/a")),
-    )
-    signal = fill("<li>{sentence}</li>", sentence=html_escaped(signal_sentence("one")))
-    signals = fill("<h2>Signals</h2>\n<ul>{items}</ul>", items=_lines(f"slice(signals, 1, {SIGNALS_LISTED})", signal))
-    headline = {"total": grouped_digits("total"), "date": spoken_date("latest_day")}
+    headline = {"total": grouped_digits(F.col("total")), "date": spoken_date(F.col("latest_day"))}
+    signals = _lines(F.transform(F.slice("signals", 1, SIGNALS_LISTED), _signal_item))
     body = fill(
         BODY,
         **headline,
-        paragraphs=_lines(paragraph_list(), fill("<p>{text}</p>", text=html_escaped("one.paragraph"))),
-        categories=_lines("by_category", category),
-        signals=f"if(size(signals) > 0, {signals}, '')",
-        incidents=_lines("notable", incident),
+        paragraphs=_lines(F.transform("paragraphs", _paragraph)),
+        categories=_lines(F.transform("by_category", _category_row)),
+        signals=F.when(F.size("signals") > 0, fill(SIGNAL_SECTION, items=signals)).otherwise(""),
+        incidents=_lines(F.transform("notable", _incident_item)),
     )
-    return digest.selectExpr("latest_day", "total", f"{fill(SUBJECT, **headline)} AS subject", f"{body} AS body_html")
+    subject = fill(SUBJECT, **headline)
+    return with_paragraphs(digest).select("latest_day", "total", subject.alias("subject"), body.alias("body_html"))
 
 
 class Outbox:
@@ -85,7 +72,7 @@ class Outbox:
         if brief.day is None or brief.day.isoformat() in queued:
             log.info("no new data day to write about")
             return False
-        message = compose(brief.digest()).selectExpr("*", f"{literal(as_of)} AS queued_at")
+        message = compose(brief.digest()).withColumn("queued_at", wall_clock(as_of))
         self._messages.upsert(message, notes={"days": [*queued, brief.day.isoformat()]})
         return True
 
@@ -94,6 +81,30 @@ class Outbox:
         return self._messages.read()
 
 
-def _lines(items: str, line: str) -> str:
-    """Markup for each element of a list, which `line` calls ``one``."""
-    return f"array_join(transform({items}, one -> {line}), '\\n')"
+def _paragraph(entry: Column) -> Column:
+    return fill("<p>{text}</p>", text=html_escaped(entry["paragraph"]))
+
+
+def _category_row(entry: Column) -> Column:
+    count, largest = entry["incident_count"], F.array_max("by_category.incident_count")
+    label = html_escaped(category_label(entry["code"]))
+    return fill(CATEGORY_ROW, label=label, count=grouped_digits(count), percent=F.ceil(100 * count / largest))
+
+
+def _signal_item(signal: Column) -> Column:
+    return fill("<li>{sentence}</li>", sentence=html_escaped(signal_sentence(signal)))
+
+
+def _incident_item(incident: Column) -> Column:
+    address, area = or_default(incident["block_address"], "Location withheld"), incident["area_name"]
+    return fill(
+        INCIDENT_ITEM,
+        title=html_escaped(incident["title"]),
+        place=html_escaped(F.concat_ws(", ", address, F.when(area != "", area))),
+        jurisdiction=html_escaped(jurisdiction_label(incident["jurisdiction"])),
+        label=html_escaped(or_default(incident["offense_raw"], "n/a")),
+    )
+
+
+def _lines(markup: Column) -> Column:
+    return F.array_join(markup, "\n")

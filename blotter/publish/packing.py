@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import array_of, exprs, listed, literal
+from blotter.functions.arithmetic import floor_div
 from blotter.functions.parsing import iso_time, number, whole_number
-from blotter.operators.documents import numbers_as_written, with_parsed
-from blotter.operators.frames import constant_frame, sorted_list
+from blotter.operators.documents import json_list, json_object, json_row, numbers_as_written, with_parsed
+from blotter.operators.frames import local_frame, sorted_list
 
-ROWS_PER_FILE = 2**16
+ROWS_PER_FILE = 2**15
 
 _READERS = {
     "string": lambda text: text,
     "timestamp_ntz": iso_time,
     "double": number,
-    "tinyint": lambda text: whole_number(text, "TINYINT"),
+    "tinyint": lambda text: whole_number(text, "tinyint"),
 }
 
 
@@ -26,24 +28,26 @@ def sharded(rows: DataFrame, order_by: Sequence[str | Column], rows_per_file: in
 
     A placeholder whose `row_no` is null is added, so that an empty table still gives one shard.
     """
-    in_order = rows.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS row_no")
-    placeholder = constant_frame(rows.sparkSession, [{"shard": 0}])
-    return in_order.selectExpr("*", f"row_no div {rows_per_file} AS shard").unionByName(
-        placeholder, allowMissingColumns=True
+    return (
+        rows.orderBy(*order_by)
+        .withColumn("row_no", F.monotonically_increasing_id())
+        .withColumn("shard", floor_div(F.col("row_no"), rows_per_file))
+        .unionByName(local_frame(rows.sparkSession, "shard bigint", [[0]]), allowMissingColumns=True)
     )
 
 
-def row_arrays(columns: Sequence[str], where: str = "row_no IS NOT NULL") -> str:
-    """An aggregate over one shard: its rows in order, each as a JSON array of mixed types."""
-    values = listed(f"CAST(row.{column} AS VARIANT)" for column in columns)
-    return f"transform({sorted_list(f'struct({listed(columns)})', ['row_no'], where)}, row -> array({values}))"
+def row_arrays(columns: Sequence[str], where: Column) -> Column:
+    """An aggregate over one shard: the JSON text of its rows that meet a condition, in order."""
+    return json_list(sorted_list(json_row(columns), ["row_no"], where))
 
 
-def pack(rows: DataFrame, order_by: Sequence[str | Column], *header: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """One document per shard, with the `header` expressions, `columns` and `rows`."""
+def pack(
+    rows: DataFrame, order_by: Sequence[str | Column], header: Mapping[str, Any], rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """One JSON `document` per `shard`, holding the constants of the `header`, the `columns` and the `rows`."""
     columns = rows.columns
-    fields = exprs(*header, f"{array_of(columns)} AS columns", f"{row_arrays(columns)} AS rows")
-    return sharded(rows, order_by, rows_per_file).groupBy("shard").agg(*fields)
+    document = json_object({**header, "columns": columns, "rows": row_arrays(columns, F.isnotnull("row_no"))})
+    return sharded(rows, order_by, rows_per_file).groupBy("shard").agg(document.alias("document"))
 
 
 def unpack(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -53,16 +57,15 @@ def unpack(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     not in the format are skipped, and unreadable values become null.
     """
     kept = [name for name in files.columns if name != "body"]
-    places = [
-        f"size(content.columns) - nullif(int(array_position(reverse(content.columns), {literal(name)})), 0)"
-        for name in columns
-    ]
+    header = F.col("content.columns")
+    last_places = (F.size(header) - F.nullifzero(F.array_position(F.reverse(header), name)) for name in columns)
+    texts = {name: F.get("row", F.col("places")[index]) for index, name in enumerate(columns)}
     return (
-        with_parsed(files, numbers_as_written("body"), "struct<columns: array<string>, rows: array<variant>>")
-        .where("content.columns IS NOT NULL")
-        .selectExpr(*kept, f"array({listed(places)}) AS places", "content.rows")
-        .selectExpr(*kept, "places", "posexplode(rows) AS (position, row)")
-        .selectExpr(*kept, "places", "position", "try_cast(row AS ARRAY<STRING>) AS row")
-        .selectExpr(*kept, "position", *(f"get(row, places[{no}]) AS {name}" for no, name in enumerate(columns)))
-        .selectExpr(*kept, "position", *(f"{_READERS[type_](name)} AS {name}" for name, type_ in columns.items()))
+        with_parsed(files, numbers_as_written(F.col("body")), "struct<columns: array<string>, rows: array<variant>>")
+        .where(header.isNotNull())
+        .select(*kept, F.array(*last_places).cast("array<int>").alias("places"), "content.rows")
+        .select(*kept, "places", F.posexplode("rows").alias("position", "row"))
+        .withColumn("row", F.col("row").try_cast("array<string>"))
+        .withColumns(texts)
+        .select(*kept, "position", *(_READERS[type_](F.col(name)).alias(name) for name, type_ in columns.items()))
     )

@@ -11,7 +11,7 @@ from blotter.publish import datasets
 from blotter.publish.email import Outbox
 from blotter.publish.packing import unpack
 from blotter.publish.share_card import share_card
-from blotter.publish.site import Site
+from blotter.publish.site import Site, export_site
 from blotter.reports.brief import Brief
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
 from blotter.spatial.global_grid import GlobalGrid
@@ -23,8 +23,8 @@ EMAIL_RUNS = tuple(SNAPSHOT_TIME - timedelta(hours=hours) for hours in (48, 24,
 
 def export_site_datasets(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Publish all six datasets, and return the rows, incidents and bytes of each."""
-    everything = datasets.site_datasets()
-    return _published(Snapshot(spark, data_dir), as_of, everything).measure(everything)
+    site = export_site(Snapshot(spark, data_dir).facts(), scratch_folder(spark, "site").path, as_of)
+    return site.measure(datasets.site_datasets())
 
 
 def export_summary(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

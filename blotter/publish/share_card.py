@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import spoken_date
 from blotter.functions.labels import category_label, jurisdiction_label
@@ -27,23 +30,28 @@ LONGEST_BAR = 500
 
 def share_card(digest: DataFrame) -> DataFrame:
     """The `svg` for a row of `Brief.digest`: the day's total and its leading jurisdictions and categories."""
+    total = F.col("total")
+    usual = fill("usually {average}", average=F.format_number("trailing_avg_same_weekday", 0))
+    card = fill(
+        CARD,
+        headline=F.when(total == 0, "No incidents on record yet").otherwise(counted(total, "incident")),
+        subtitle=F.concat_ws(" · ", spoken_date(F.col("latest_day")), usual),
+        jurisdictions=_bars("jurisdiction", jurisdiction_label),
+        categories=_bars("category", category_label),
+    )
+    return digest.select("latest_day", "total", card.alias("svg"))
+
 
-    def bars(dimension: str, label: str) -> str:
-        bar = fill(
+def _bars(dimension: str, label: Callable[[Column], Column]) -> Column:
+    leaders = F.slice(f"by_{dimension}", 1, CARD_LEADERS[dimension])
+
+    def bar(leader: Column, place: Column) -> Column:
+        return fill(
             BAR,
-            top=f"place * {BAR_SPACING}",
-            label=html_escaped(label),
-            count=grouped_digits("one.incident_count"),
-            length=f"ceil({LONGEST_BAR} * one.incident_count / by_{dimension}[0].incident_count)",
+            top=place * BAR_SPACING,
+            label=html_escaped(label(leader["code"])),
+            count=grouped_digits(leader["incident_count"]),
+            length=F.ceil(LONGEST_BAR * leader["incident_count"] / F.array_max(leaders["incident_count"])),
         )
-        return f"array_join(transform(slice(by_{dimension}, 1, {CARD_LEADERS[dimension]}), (one, place) -> {bar}), '')"
 
-    usual = fill("usually {average}", average="format_number(trailing_avg_same_weekday, 0)")
-    card = fill(
-        CARD,
-        headline=f"if(total = 0, 'No incidents on record yet', {counted('total', 'incident')})",
-        subtitle=f"concat_ws(' · ', {spoken_date('latest_day')}, {usual})",
-        jurisdictions=bars("jurisdiction", jurisdiction_label("one.code")),
-        categories=bars("category", category_label("one.code")),
-    )
-    return digest.selectExpr("latest_day", "total", f"{card} AS svg")
+    return F.array_join(F.transform(leaders, bar), "")

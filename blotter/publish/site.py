@@ -8,11 +8,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import literal
 from blotter.operators.frames import union_all
-from blotter.publish.datasets import Dataset
+from blotter.publish.datasets import Dataset, site_datasets
 from blotter.session import run_together
+from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.storage.files import Folder, unique_name
 
 MANIFEST = "manifest.json"
@@ -29,9 +30,8 @@ class Site:
         release = unique_name(f"release-{as_of:%Y%m%dT%H%M%S}")
 
         def write(dataset: Dataset) -> list[str]:
-            folder = self.folder / release / dataset.name
-            dataset.write(facts, as_of, folder)
-            return [f"{release}/{dataset.name}/{name}" for name in folder.files() if name.endswith(".json")]
+            names = dataset.write(facts, as_of, self.folder / release / dataset.name)
+            return [f"{release}/{dataset.name}/{name}" for name in names]
 
         files = run_together(self.folder.spark, {dataset.name: partial(write, dataset) for dataset in datasets})
         self.folder.write_json(MANIFEST, {"release": release, "as_of": as_of.isoformat(), "files": files}, replace=True)
@@ -44,11 +44,11 @@ class Site:
         """Read the current release back: the rows, incidents and bytes of each dataset."""
         release = self.current_release()
         return union_all(
-            dataset.read(release / dataset.name).selectExpr(
-                f"{literal(dataset.name)} AS dataset",
-                "count(*) AS row_count",
-                f"coalesce({dataset.incident_total}, 0) AS incident_total",
-                f"{(release / dataset.name).byte_count()}L AS byte_count",
+            dataset.read(release / dataset.name).agg(
+                F.lit(dataset.name).alias("dataset"),
+                F.count("*").alias("row_count"),
+                F.zeroifnull(F.expr(dataset.incident_total)).alias("incident_total"),
+                F.lit((release / dataset.name).byte_count()).cast("bigint").alias("byte_count"),
             )
             for dataset in datasets
         )
@@ -56,3 +56,10 @@ class Site:
     def current_release(self) -> Folder:
         """The folder of the latest complete export."""
         return self.folder / self.folder.read_json(MANIFEST)["release"]
+
+
+def export_site(facts: DataFrame, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> Site:
+    """Publish everything the web pages need from one state of the fact table, in place of any earlier export."""
+    site = Site(Folder(facts.sparkSession, output_dir))
+    site.publish(facts, as_of, site_datasets(grid))
+    return site

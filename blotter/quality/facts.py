@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, listed, literal
 from blotter.reports.windows import credible_history
 from blotter.warehouse.fact_table import TRACKED_COLUMNS
 
@@ -18,23 +18,25 @@ def coverage_gaps(facts: DataFrame, as_of: datetime) -> DataFrame:
 
     `incidents_before` tells an outage of a busy feed from a quiet spell of a thin one.
     """
-    today = literal(as_of.date())
-    by_date = "PARTITION BY jurisdiction ORDER BY unix_date(day)"
+    today = F.lit(as_of.date())
+    by_date = Window.partitionBy("jurisdiction").orderBy(F.unix_date("day"))
     return (
         credible_history(facts, as_of)
-        .groupBy(*exprs("jurisdiction", "date(occurred_at) AS day"))
+        .groupBy("jurisdiction", F.to_date("occurred_at").alias("day"))
         .count()
-        .selectExpr(
+        .select(
             "jurisdiction",
-            "day + 1 AS gap_start",
-            f"coalesce(lead(day) OVER ({by_date}) - 1, {today}) AS gap_end",
-            f"sum(count) OVER ({by_date} RANGE {DAYS_BEFORE_GAP - 1} PRECEDING) AS incidents_before",
+            F.date_add("day", 1).alias("gap_start"),
+            F.coalesce(F.date_sub(F.lead("day").over(by_date), 1), today).alias("gap_end"),
+            F.sum("count").over(by_date.rangeBetween(1 - DAYS_BEFORE_GAP, 0)).alias("incidents_before"),
         )
         .where("gap_start <= gap_end")
-        .selectExpr(
-            "* EXCEPT (incidents_before)",
-            "datediff(gap_end, gap_start) + 1 AS gap_days",
-            f"gap_end = {today} AS ongoing",
+        .select(
+            "jurisdiction",
+            "gap_start",
+            "gap_end",
+            (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"),
+            (F.col("gap_end") == today).alias("ongoing"),
             "incidents_before",
         )
     )
@@ -42,24 +44,23 @@ def coverage_gaps(facts: DataFrame, as_of: datetime) -> DataFrame:
 
 def parity(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Reconcile two fact tables per jurisdiction and category. Each fact counts under its own side's values."""
-    compared = f"struct(jurisdiction, {listed(TRACKED_COLUMNS)})"
+    compared = F.struct("jurisdiction", *TRACKED_COLUMNS)
+    is_stored, is_alone, time = F.col("is_stored"), F.isnull("other"), F.col("fact.occurred_at")
     return (
-        stored.selectExpr("incident_key", f"{compared} AS stored")
-        .join(rebuilt.selectExpr("incident_key", f"{compared} AS rebuilt"), "incident_key", "full")
+        stored.select("incident_key", compared.alias("stored"))
+        .join(rebuilt.select("incident_key", compared.alias("rebuilt")), "incident_key", "full")
         .selectExpr("stack(2, true, stored, rebuilt, false, rebuilt, stored) AS (is_stored, fact, other)")
         .where("fact IS NOT NULL")
-        .groupBy(*exprs("fact.jurisdiction AS jurisdiction", "fact.offense_category AS offense_category"))
+        .groupBy("fact.jurisdiction", "fact.offense_category")
         .agg(
-            *exprs(
-                "count_if(is_stored) AS stored_rows",
-                "count_if(NOT is_stored) AS rebuilt_rows",
-                "min(fact.occurred_at) FILTER (WHERE is_stored) AS stored_first",
-                "max(fact.occurred_at) FILTER (WHERE is_stored) AS stored_last",
-                "min(fact.occurred_at) FILTER (WHERE NOT is_stored) AS rebuilt_first",
-                "max(fact.occurred_at) FILTER (WHERE NOT is_stored) AS rebuilt_last",
-                "count_if(is_stored AND other IS NULL) AS only_stored",
-                "count_if(NOT is_stored AND other IS NULL) AS only_rebuilt",
-                "count_if(is_stored AND other IS NOT NULL AND NOT fact <=> other) AS differing",
-            )
+            F.count_if(is_stored).alias("stored_rows"),
+            F.count_if(~is_stored).alias("rebuilt_rows"),
+            F.min(F.when(is_stored, time)).alias("stored_first"),
+            F.max(F.when(is_stored, time)).alias("stored_last"),
+            F.min(F.when(~is_stored, time)).alias("rebuilt_first"),
+            F.max(F.when(~is_stored, time)).alias("rebuilt_last"),
+            F.count_if(is_stored & is_alone).alias("only_stored"),
+            F.count_if(~is_stored & is_alone).alias("only_rebuilt"),
+            F.count_if(is_stored & ~is_alone & ~F.equal_null("fact", "other")).alias("differing"),
         )
     )

@@ -14,8 +14,8 @@ from blotter.snapshot import SNAPSHOT_TIME, Snapshot
 from blotter.sources.feeds import DC, MOCO
 from blotter.sources.raw_zone import RawZone
 from blotter.storage.scratch import scratch_folder
+from blotter.taxonomy.offense_map import seeded
 from blotter.warehouse.normalize import build_facts
-from blotter.warehouse.offense_map import seeded
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

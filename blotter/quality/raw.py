@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import any_of, exprs, listed, literal
+from blotter.functions.conditions import any_of, sum_if
 from blotter.functions.geometry import outside_region
 from blotter.functions.parsing import coordinate
 from blotter.functions.text import unpadded
-from blotter.operators.frames import constant_frame, union_all
+from blotter.operators.frames import local_frame, union_all
 from blotter.operators.joins import attach
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, Feed
 from blotter.storage.scratch import checkpoint
-from blotter.warehouse.constraints import odd_time
-from blotter.warehouse.normalize import MAPPINGS
+from blotter.warehouse.constraints import is_odd_time
+from blotter.warehouse.mappings import MAPPINGS
 
 FLAGS = ("no_id", "no_time", "odd_time", "no_location", "outside_region")
 
@@ -29,59 +30,46 @@ CANDIDATE_OVERLAP_DAYS = (1, 3, 7, 14, 30)
 def compacted(raw: DataFrame, feed: Feed) -> DataFrame:
     """One copy of each distinct version. The latest is kept, because a newer batch wins ties between versions."""
     return (
-        raw.groupBy(*exprs(*feed.columns))
-        .agg(*exprs("max(struct(extracted_at, extract_date)) AS batch"))
-        .selectExpr(*feed.columns, "batch.extract_date", "batch.extracted_at")
+        raw.groupBy(*feed.columns)
+        .agg(F.max(F.struct("extracted_at", "extract_date")).alias("batch"))
+        .select(*feed.columns, "batch.extract_date", "batch.extracted_at")
     )
 
 
 def flagged_rows(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """The raw rows whose id, time or point will not survive typing, whole, with their `source_id` and `FLAGS`."""
-    source_id = f"coalesce({listed(MAPPINGS[feed].id_columns)})"
-    located = "typed_latitude IS NOT NULL AND typed_longitude IS NOT NULL"
+    source_id, started_at = F.coalesce(*MAPPINGS[feed].id_columns), feed.time(F.col(START_COLUMNS[feed]))
+    latitude, longitude = coordinate(F.col("latitude")), coordinate(F.col("longitude"))
+    has_point = latitude.isNotNull() & longitude.isNotNull()
     flags = {
-        "no_id": f"coalesce({unpadded(source_id)}, '') = ''",
-        "no_time": "started_at IS NULL",
-        "odd_time": f"started_at IS NOT NULL AND {odd_time('started_at', as_of)}",
-        "no_location": f"NOT ({located})",
-        "outside_region": f"{located} AND {outside_region('typed_latitude', 'typed_longitude')}",
+        "no_id": source_id.isNull() | (unpadded(source_id) == ""),
+        "no_time": started_at.isNull(),
+        "odd_time": is_odd_time(started_at, as_of).eqNullSafe(True),
+        "no_location": ~has_point,
+        "outside_region": has_point & outside_region(latitude, longitude),
     }
-    return (
-        raw.selectExpr(
-            "*",
-            f"{feed.time(START_COLUMNS[feed])} AS started_at",
-            f"{coordinate('latitude')} AS typed_latitude",
-            f"{coordinate('longitude')} AS typed_longitude",
-        )
-        .selectExpr(*raw.columns, f"{source_id} AS source_id", *(f"{flags[name]} AS {name}" for name in FLAGS))
-        .where(any_of(FLAGS))
-    )
+    return raw.withColumns({"source_id": source_id, **flags}).where(any_of(map(F.col, FLAGS)))
 
 
 def schema_drift(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per column that has values in a batch but not in the feed's preceding batch, or the reverse."""
 
     def filled_per_batch(feed: Feed, raw: DataFrame) -> DataFrame:
-        filled = listed(f"{literal(column)}, count({column})" for column in feed.columns)
-        return raw.groupBy("extracted_at").agg(
-            *exprs(f"{literal(feed.name)} AS source", "count(*) AS batch_rows", f"map({filled}) AS filled")
+        return (
+            raw.groupBy(F.lit(feed.name).alias("source"), "extracted_at")
+            .agg(F.count("*").alias("batch_rows"), *(F.count(column).alias(column) for column in feed.columns))
+            .unpivot(["source", "extracted_at", "batch_rows"], feed.columns, "column_name", "filled_rows")
         )
 
-    by_batch = "OVER (PARTITION BY source, column_name ORDER BY extracted_at)"
+    by_batch = Window.partitionBy("source", "column_name").orderBy("extracted_at")
+    is_present = F.col("filled_rows") > 0
     return (
         union_all(filled_per_batch(feed, raw) for feed, raw in raw_tables.items())
-        .selectExpr("* EXCEPT (filled)", "explode(filled) AS (column_name, filled_rows)")
-        .selectExpr("*", f"lag(extracted_at) {by_batch} AS previous", f"lag(filled_rows) {by_batch} AS filled_before")
-        .where("(filled_rows > 0) <> (filled_before > 0)")
-        .selectExpr(
-            "source",
-            "extracted_at",
-            "column_name",
-            "if(filled_rows > 0, 'appeared', 'vanished') AS drift",
-            "previous AS previous_extracted_at",
-            "batch_rows",
-            "filled_rows",
-        )
+        .withColumn("previous_extracted_at", F.lag("extracted_at").over(by_batch))
+        .withColumn("was_present", F.lag(is_present).over(by_batch))
+        .where(is_present != F.col("was_present"))
+        .withColumn("drift", F.when(is_present, "appeared").otherwise("vanished"))
+        .select("source", "extracted_at", "column_name", "drift", "previous_extracted_at", "batch_rows", "filled_rows")
     )
 
 
@@ -96,24 +84,31 @@ def late_arrivals(
 
     def records(feed: Feed, raw: DataFrame) -> DataFrame:
         return (
-            raw.groupBy(*exprs(*feed.columns))
-            .agg(*exprs("min(extracted_at) AS arrival"))
-            .selectExpr(f"{literal(feed.name)} AS source", "arrival", f"{feed.cursor} AS cursor")
+            raw.groupBy(*feed.columns)
+            .agg(F.min("extracted_at").alias("arrival"))
+            .select(F.lit(feed.name).alias("source"), "arrival", feed.cursor.alias("cursor"))
         )
 
     batch = ["source", "arrival"]
     arrivals = union_all(records(feed, raw) for feed, raw in raw_tables.items()).groupBy(*batch, "cursor").count()
     arrivals = checkpoint(arrivals).where("cursor <= arrival")
-    earlier = "OVER (PARTITION BY source ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marks = arrivals.groupBy(*batch).agg(*exprs(f"max(max(cursor)) {earlier} AS mark"))
+    earlier_batches = Window.partitionBy("source").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        arrivals.groupBy(*batch)
+        .agg(F.max("cursor").alias("greatest"))
+        .select(*batch, F.max("greatest").over(earlier_batches).alias("mark"))
+    )
 
-    every_source = constant_frame(arrivals.sparkSession, ({"source": feed.name} for feed in raw_tables))
-    missed = listed(f"{days}, sum(if(cursor <= mark - INTERVAL {days} DAYS, count, 0))" for days in overlap_days)
+    every_source = local_frame(arrivals.sparkSession, "source string", [[feed.name] for feed in raw_tables])
+    missed = [sum_if(F.col("cursor") <= F.col("mark") - timedelta(days=days), "count") for days in overlap_days]
     return (
-        attach(arrivals, marks, batch, "cursor")
+        attach(arrivals, marks, batch, spread_by=["cursor"])
         .unionByName(every_source, allowMissingColumns=True)
         .groupBy("source")
-        .agg(*exprs("sum(if(mark IS NULL, 0, count)) AS records", f"map({missed}) AS missed"))
+        .agg(
+            sum_if(F.isnotnull("mark"), "count").alias("records"),
+            F.map_from_arrays(F.lit(list(overlap_days)), F.array(*missed)).alias("missed"),
+        )
         .selectExpr("source", "records", "explode(missed) AS (overlap_days, missed)")
         .selectExpr("source", "overlap_days", "records", "missed", "try_divide(missed, records) AS missed_share")
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, literal
 from blotter.sources.feeds import DC, MOCO
 
 
@@ -15,45 +15,42 @@ def revision_history(raw_dc: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per incident and batch, so no window is longer than the number of batches.
     """
-    by_batch = "OVER (PARTITION BY ccn ORDER BY valid_from)"
-    candidate = f"{DC.cursor} AS reported_at, extracted_at, {DC.time('start_date')} AS occurred_at, offense, block"
+    by_batch = Window.partitionBy("ccn").orderBy("valid_from")
     return (
         raw_dc.where("ccn IS NOT NULL")
-        .selectExpr("ccn", "extracted_at AS valid_from", f"struct({candidate}) AS candidate")
-        .groupBy("ccn", "valid_from")
-        .agg(*exprs(f"max(max(candidate)) {by_batch} AS best"))
-        .selectExpr("* EXCEPT (best)", "struct(best.reported_at, best.occurred_at, best.offense, best.block) AS state")
-        .selectExpr("*", f"lag(state) {by_batch} AS state_before")
+        .withColumns({"reported_at": DC.cursor, "occurred_at": DC.time(F.col("start_date"))})
+        .groupBy("ccn", F.col("extracted_at").alias("valid_from"))
+        .agg(F.max(F.struct("reported_at", "extracted_at", "occurred_at", "offense", "block")).alias("best_in_batch"))
+        .withColumn("best", F.max("best_in_batch").over(by_batch))
+        .withColumn("state", F.col("best").dropFields("extracted_at"))
+        .withColumn("state_before", F.lag("state").over(by_batch))
         .where("NOT state <=> state_before")
-        .selectExpr(
+        .select(
             "ccn",
-            f"row_number() {by_batch} AS version_no",
+            F.row_number().over(by_batch).alias("version_no"),
             "state.*",
             "valid_from",
-            f"lead(valid_from) {by_batch} AS valid_to",
+            F.lead("valid_from").over(by_batch).alias("valid_to"),
         )
     )
 
 
 def count_revisions(raw_moco: DataFrame, published_on: date) -> DataFrame:
     """moco's daily counts as of the batches up to `published_on` and as of now, and what accounts for the change."""
-    moves = (
+    then, now, day = F.col("date_then"), F.col("date_now"), F.col("occurred_date")
+    return (
         raw_moco.where("incident_id IS NOT NULL")
-        .selectExpr("incident_id", "extract_date", f"date({MOCO.cursor}) AS day")
+        .withColumn("occurred_date", MOCO.cursor.cast("date"))
         .groupBy("incident_id")
-        .agg(*exprs("max(day) AS now", f"max(day) FILTER (WHERE extract_date <= {literal(published_on)}) AS before"))
-        .where("now IS NOT NULL")
-    )
-    return (
-        moves.selectExpr("*", "explode(if(before <> now, array(before, now), array(now))) AS occurred_date")
-        .groupBy("occurred_date")
+        .agg(F.max(F.when(F.col("extract_date") <= published_on, day)).alias("date_then"), F.max(day).alias("date_now"))
+        .where(now.isNotNull())
+        .withColumn("occurred_date", F.explode(F.when(then != now, F.array(then, now)).otherwise(F.array(now))))
+        .groupBy(day)
         .agg(
-            *exprs(
-                "count_if(before = occurred_date) AS count_then",
-                "count_if(now = occurred_date) AS count_now",
-                "count_if(before IS NULL) AS added",
-                "count_if(before <> occurred_date) AS moved_in",
-                "count_if(now <> occurred_date) AS moved_out",
-            )
+            F.count_if(then == day).alias("count_then"),
+            F.count_if(now == day).alias("count_now"),
+            F.count_if(then.isNull()).alias("added"),
+            F.count_if(then != day).alias("moved_in"),
+            F.count_if(now != day).alias("moved_out"),
         )
     )

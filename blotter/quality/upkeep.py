@@ -7,8 +7,8 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, literal
 from blotter.operators.frames import union_all
 from blotter.quality.raw import FLAGS, compacted, flagged_rows
 from blotter.session import run_together
@@ -28,7 +28,7 @@ def compact_into(raw_tables: Mapping[Feed, DataFrame], target: RawZone) -> DataF
     return (
         _for_all_feeds(target.folder.spark, raw_tables, compact)
         .groupBy("source", "extract_date")
-        .agg(*exprs("count_if(NOT kept) AS rows_before", "count_if(kept) AS rows_after"))
+        .agg(F.count_if(~F.col("kept")).alias("rows_before"), F.count_if("kept").alias("rows_after"))
     )
 
 
@@ -38,7 +38,7 @@ def quarantine(raw_tables: Mapping[Feed, DataFrame], folder: Folder, as_of: date
     def set_aside(feed: Feed, raw: DataFrame) -> DataFrame:
         flagged, path = flagged_rows(raw, feed, as_of), (folder / feed.name).path
         flagged.write.parquet(path)
-        return folder.spark.read.schema(flagged.schema).parquet(path).selectExpr("source_id", "extracted_at", *FLAGS)
+        return folder.spark.read.schema(flagged.schema).parquet(path).select("source_id", "extracted_at", *FLAGS)
 
     return _for_all_feeds(folder.spark, raw_tables, set_aside)
 
@@ -47,4 +47,4 @@ def _for_all_feeds(
     spark: SparkSession, raw_tables: Mapping[Feed, DataFrame], job: Callable[[Feed, DataFrame], DataFrame]
 ) -> DataFrame:
     results = run_together(spark, {feed.name: partial(job, feed, raw) for feed, raw in raw_tables.items()})
-    return union_all(rows.selectExpr(f"{literal(name)} AS source", "*") for name, rows in results.items())
+    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in results.items())

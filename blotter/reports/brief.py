@@ -5,16 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import DAY_AGAINST_FORTNIGHT, rounded_fraction
-from blotter.functions.calendar import dated, epoch_micros
-from blotter.functions.expressions import exprs, literal, lookup
-from blotter.functions.taxonomy import with_method
+from blotter.functions.calendar import dated, days_before, epoch_micros, wall_clock
+from blotter.functions.conditions import lookup, sum_if
 from blotter.operators.frames import numbered, side_by_side, sorted_list
 from blotter.operators.ranking import commonest
 from blotter.reports.signals import DEFAULT_RULE, SLICE, SignalRule
-from blotter.warehouse.taxonomy import with_titles
+from blotter.reports.windows import occurred_since
+from blotter.taxonomy.classify import with_method, with_titles
 
 FORTNIGHT_DAYS = 14
 MIN_DAYS_FOR_PEAK = 7
@@ -23,15 +24,26 @@ NOTABLE_COUNT = 6
 # How many leaders of each dimension fit on the share card.
 CARD_LEADERS = {"jurisdiction": 4, "category": 5}
 
-_NOTABLE_COLUMNS = (
-    "incident_key", "jurisdiction", "offense_category", "severity_weight", "occurred_at", "offense_raw", "method",
-    "block_address", "area_name",
+NOTABLE_COLUMNS = (
+    "incident_key",
+    "jurisdiction",
+    "offense_category",
+    "severity_weight",
+    "occurred_at",
+    "offense_raw",
+    "method",
+    "block_address",
+    "area_name",
 )
 
 
 def latest_data_day(facts: DataFrame, as_of: datetime) -> date | None:
-    """The date of the last incident that occurred up to `as_of`."""
-    return facts.where(f"occurred_at <= {literal(as_of)}").selectExpr("date(max(occurred_at))").first()[0]
+    """The date of the last incident that occurred up to `as_of`.
+
+    The last two weeks are searched first, so the whole history is read only if every feed has gone stale.
+    """
+    past, newest = facts.where(F.col("occurred_at") <= wall_clock(as_of)), F.max("occurred_at").cast("date")
+    return past.where(occurred_since(as_of, FORTNIGHT_DAYS)).agg(newest).first()[0] or past.agg(newest).first()[0]
 
 
 @dataclass(frozen=True)
@@ -52,89 +64,91 @@ class Brief:
 
     def breakdown(self) -> DataFrame:
         """The day's incidents ranked by jurisdiction and, separately, by category."""
-        codes = "stack(2, 'jurisdiction', jurisdiction, 'category', offense_category) AS (dimension, code)"
+        dimension, count = Window.partitionBy("dimension"), F.col("incident_count")
         return (
-            self._last_days(1)
-            .groupBy(*SLICE)
-            .count()
-            .selectExpr(codes, "count")
-            .groupBy("dimension", "code")
-            .agg(*exprs(f"{self._day} AS latest_day", "sum(count) AS incident_count"))
-            .selectExpr(
-                "*",
-                "row_number() OVER (PARTITION BY dimension ORDER BY incident_count DESC, code) AS position",
-                "incident_count / max(incident_count) OVER (PARTITION BY dimension) AS bar_length",
-            )
-            .selectExpr("*", f"position <= {lookup('dimension', CARD_LEADERS)} AS on_card")
+            self._counts_by_code()
+            .withColumn("position", F.row_number().over(dimension.orderBy(count.desc(), "code")))
+            .withColumn("bar_length", count / F.max(count).over(dimension))
+            .withColumn("on_card", F.col("position") <= lookup(F.col("dimension"), CARD_LEADERS))
         )
 
     def fortnight(self) -> DataFrame:
         """The totals of the fortnight's dates that have data, how the day compares, and the peak."""
-        return self._totals().selectExpr("*", "inline(last14)").selectExpr(
+        dates, fortnight_total = F.size("last14"), F.col("fortnight_total")
+        days = self._totals().select("*", F.inline("last14"))
+        return days.select(
             "occurred_date",
             "incident_count",
-            "fortnight_total / size(last14) AS mean_count",
-            f"{DAY_AGAINST_FORTNIGHT.of('total * size(last14)', 'fortnight_total')} AS latest_band",
-            "occurred_date <=> peak.occurred_date AS is_reported_peak",
+            (fortnight_total / dates).alias("mean_count"),
+            DAY_AGAINST_FORTNIGHT.of(F.col("total") * dates, fortnight_total).alias("latest_band"),
+            F.equal_null("occurred_date", "peak.occurred_date").alias("is_reported_peak"),
         )
 
     def baselines(self) -> DataFrame:
         """Each slice that has a baseline for the day, with its `baseline_total` and its `incident_count`."""
+        is_the_day = F.col("age") == 0
         return (
             self._last_days(self.rule.lookback_days + 1)
-            .where("same_weekday")
+            .where("age % 7 = 0")
             .groupBy(*SLICE)
-            .agg(*exprs("count_if(age = 0) AS incident_count", "count_if(age > 0) AS baseline_total"))
+            .agg(F.count_if(is_the_day).alias("incident_count"), F.count_if(~is_the_day).alias("baseline_total"))
             .where("baseline_total > 0")
         )
 
     def signals(self) -> DataFrame:
         """The day's spikes and lulls, strongest first. They are judged on exact ratios and ranked on rounded ones."""
-        weeks = self.rule.weeks
-        judged = self.baselines().selectExpr(
+        count, baseline_total, weeks = F.col("incident_count"), F.col("baseline_total"), F.lit(self.rule.weeks)
+        judged = self.baselines().select(
             *SLICE,
             "incident_count",
-            f"{rounded_fraction('baseline_total', str(weeks), 1)} AS baseline",
-            f"{rounded_fraction(f'incident_count * {weeks}', 'baseline_total', 2)} AS ratio",
-            f"{self.rule.direction()} AS direction",
+            rounded_fraction(baseline_total, weeks, 1).alias("baseline"),
+            rounded_fraction(count * weeks, baseline_total, 2).alias("ratio"),
+            self.rule.direction(count).alias("direction"),
         )
-        return numbered(judged.where("direction IS NOT NULL"), ["-abs(rint(100 * ratio) - 100)", *SLICE])
+        percent_off = F.abs(F.rint(100 * F.col("ratio")) - 100)
+        return numbered(judged.where("direction IS NOT NULL"), [-percent_off, *SLICE])
 
     def notable(self, count: int = NOTABLE_COUNT) -> DataFrame:
         """The day's most severe incidents, the later first, with titles that name the weapon."""
-        order = ["-int(severity_weight)", f"-{epoch_micros('occurred_at')}", "incident_key"]
-        worst = self._last_days(1).selectExpr(*_NOTABLE_COLUMNS).orderBy(*exprs(*order)).limit(count)
-        return with_titles(numbered(worst, order)).selectExpr(
-            "position", *_NOTABLE_COLUMNS, f"{with_method('title', 'method')} AS title"
-        )
+        order = [-F.col("severity_weight").cast("int"), -epoch_micros(F.col("occurred_at")), "incident_key"]
+        worst = self._last_days(1).select(*NOTABLE_COLUMNS).orderBy(*order).limit(count)
+        title = with_method(F.col("title"), F.col("method"))
+        return with_titles(numbered(worst, order)).select("position", *NOTABLE_COLUMNS, title.alias("title"))
 
     def digest(self) -> DataFrame:
         """Everything above as one nested row, from which the page, the email and the card are all written."""
-        counts = "struct(code, incident_count)"
+        entry, largest_first = F.struct("code", "incident_count"), [-F.col("incident_count"), "code"]
+        breakdowns = (
+            sorted_list(entry, largest_first, F.col("dimension") == dimension).alias(f"by_{dimension}")
+            for dimension in CARD_LEADERS
+        )
+        whole_report = sorted_list(F.struct("*"), ["position"])
         return side_by_side(
             self._totals(),
-            self.breakdown().selectExpr(
-                *(
-                    f"{sorted_list(counts, ['position'], f'dimension = {literal(dimension)}')} AS by_{dimension}"
-                    for dimension in CARD_LEADERS
-                )
-            ),
-            self.notable().selectExpr(f"{sorted_list('struct(*)', ['position'])} AS notable"),
-            self.signals().selectExpr(f"{sorted_list('struct(*)', ['position'])} AS signals"),
+            self._counts_by_code().agg(*breakdowns),
+            self.notable().agg(whole_report.alias("notable")),
+            self.signals().agg(whole_report.alias("signals")),
         )
 
     @property
-    def _day(self) -> str:
-        return f"date({literal(self.day)})"
+    def _latest_day(self) -> Column:
+        return F.lit(self.day).cast("date").alias("latest_day")
 
     def _last_days(self, count: int) -> DataFrame:
         """The incidents of the `count` dates that end with the day, with their `age` in days."""
-        in_range = dated("occurred_at", self.day - timedelta(days=count - 1), self.day) if self.day else "false"
-        return self.facts.where(in_range).selectExpr(
-            "*",
-            "date(occurred_at) AS occurred_date",
-            f"datediff({self._day}, date(occurred_at)) AS age",
-            f"dayofweek(occurred_at) = dayofweek({self._day}) AS same_weekday",
+        occurred_at = F.col("occurred_at")
+        in_range = dated(occurred_at, self.day - timedelta(days=count - 1), self.day) if self.day else F.lit(False)
+        return self.facts.where(in_range).withColumn("age", days_before(self.day, occurred_at))
+
+    def _counts_by_code(self) -> DataFrame:
+        """The day's `incident_count` for each `code` of each `dimension`."""
+        return (
+            self._last_days(1)
+            .groupBy("jurisdiction", F.col("offense_category").alias("category"))
+            .count()
+            .unpivot("count", list(CARD_LEADERS), "dimension", "code")
+            .groupBy("dimension", "code")
+            .agg(self._latest_day, F.sum("count").alias("incident_count"))
         )
 
     def _totals(self) -> DataFrame:
@@ -143,23 +157,28 @@ class Brief:
         Unlike a slice's baseline, the same-weekday average skips dates without any data, which are outages. The
         `peak` is null unless it is worth reporting: there are enough dates, and it is not the day itself.
         """
-        days = (
+        age, entry = F.col("age"), F.struct("occurred_date", "incident_count")
+        in_fortnight = age < FORTNIGHT_DAYS
+        is_earlier_same_weekday = (age % 7 == 0) & age.between(1, self.rule.lookback_days)
+        totals = (
             self._last_days(max(self.rule.lookback_days + 1, FORTNIGHT_DAYS))
-            .groupBy("occurred_date", "age", "same_weekday")
-            .agg(*exprs("count(*) AS incident_count"))
+            .groupBy(F.to_date("occurred_at").alias("occurred_date"), "age")
+            .agg(F.count("*").alias("incident_count"))
+            .agg(
+                self._latest_day,
+                sum_if(age == 0, "incident_count").alias("total"),
+                sum_if(age == 1, "incident_count").alias("prev_day_total"),
+                sum_if(is_earlier_same_weekday, "incident_count").alias("weekday_total"),
+                F.count_if(is_earlier_same_weekday).alias("weekday_dates"),
+                sum_if(in_fortnight, "incident_count").alias("fortnight_total"),
+                sorted_list(entry, ["occurred_date"], in_fortnight).alias("last14"),
+                commonest(entry, F.when(in_fortnight, F.col("incident_count"))).alias("peak"),
+            )
         )
-        entry, in_fortnight = "struct(occurred_date, incident_count)", f"age < {FORTNIGHT_DAYS}"
-        return days.selectExpr(
-            f"{self._day} AS latest_day",
-            "coalesce(sum(incident_count) FILTER (WHERE age = 0), 0) AS total",
-            "coalesce(sum(incident_count) FILTER (WHERE age = 1), 0) AS prev_day_total",
-            "sum(incident_count) FILTER (WHERE same_weekday AND age > 0) AS weekday_total",
-            "count_if(same_weekday AND age > 0) AS weekday_dates",
-            f"sum(incident_count) FILTER (WHERE {in_fortnight}) AS fortnight_total",
-            f"{sorted_list(entry, ['occurred_date'], in_fortnight)} AS last14",
-            f"{commonest(entry, f'if({in_fortnight}, incident_count, 0)')} AS busiest",
-        ).selectExpr(
-            "* EXCEPT (busiest)",
-            f"{rounded_fraction('weekday_total', 'weekday_dates', 1)} AS trailing_avg_same_weekday",
-            f"if(size(last14) >= {MIN_DAYS_FOR_PEAK} AND busiest.occurred_date < latest_day, busiest, NULL) AS peak",
+        is_worth_reporting = (F.size("last14") >= MIN_DAYS_FOR_PEAK) & (F.col("peak.occurred_date") < self.day)
+        return totals.withColumns(
+            {
+                "trailing_avg_same_weekday": rounded_fraction(F.col("weekday_total"), F.col("weekday_dates"), 1),
+                "peak": F.when(is_worth_reporting, F.col("peak")),
+            }
         )

@@ -6,28 +6,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import display_time, epoch_micros
-from blotter.functions.expressions import Value, all_of, any_of, exprs, listed, literal
+from blotter.functions.conditions import all_of, any_of
 from blotter.functions.labels import category_label, jurisdiction_label
 from blotter.functions.text import case_key, or_default, search_terms, typed_case_key
 from blotter.operators.ranking import ranked, top_per_group
 from blotter.reports.windows import RECENT_DAYS, is_recent
-from blotter.warehouse.taxonomy import with_titles
+from blotter.taxonomy.classify import with_titles
 
 PAGE_SIZE = 60
 SUGGESTION_COUNT = 8
 MIN_SUGGESTION_LENGTH = 3
 
-HAS_COORDINATES = "latitude IS NOT NULL AND longitude IS NOT NULL"
-
-# The two ascending keys of each sort order. The incident key settles what they leave tied.
-SORT_ORDERS = {
-    "newest": ("0", f"-{epoch_micros('occurred_at')}"),
-    "oldest": ("0", epoch_micros("occurred_at")),
-    "severity": ("-int(severity_weight)", f"-{epoch_micros('occurred_at')}"),
-}
+SEARCHED_COLUMNS = ("title", "offense_raw", "block_address", "area_name", "city", "case_number")
 
 
 @dataclass(frozen=True)
@@ -39,86 +34,100 @@ class IncidentFilter:
     jurisdiction: str | None = None
     category: str | None = None
 
-    def condition(self, as_of: datetime) -> str:
-        """The filter as an expression over the fact table."""
+    def condition(self, as_of: datetime) -> Column:
+        """Whether a fact row passes the filter."""
         codes = {"jurisdiction": self.jurisdiction, "offense_category": self.category}
-        chosen = [f"{column} = {literal(code)}" for column, code in codes.items() if code is not None]
-        return all_of([is_recent(as_of, self.days), f"severity_weight >= {literal(self.min_severity)}", *chosen])
+        chosen = [F.col(column) == code for column, code in codes.items() if code is not None]
+        return all_of([is_recent(as_of, self.days), F.col("severity_weight") >= self.min_severity, *chosen])
 
 
-def matches(incidents: DataFrame, conditions: Mapping[Value, str], name: str) -> DataFrame:
-    """Answer several requests in one scan: a row per incident and condition it meets, named in column `name`."""
-    hits = listed(f"if({condition}, {literal(request)}, NULL)" for request, condition in conditions.items())
-    return incidents.selectExpr(f"explode(array({hits or 'string(NULL)'})) AS {name}", "*").where(f"{name} IS NOT NULL")
+def mapped(incidents: DataFrame) -> DataFrame:
+    """The incidents that have both coordinates."""
+    return incidents.where("latitude IS NOT NULL AND longitude IS NOT NULL")
 
 
 def map_views(facts: DataFrame, views: Mapping[int, IncidentFilter], as_of: datetime) -> DataFrame:
     """The incidents that the map draws under each filter, with the filter's `view_no`."""
     conditions = {view_no: view.condition(as_of) for view_no, view in views.items()}
-    return matches(facts.where(f"{HAS_COORDINATES} AND {any_of(conditions.values())}"), conditions, "view_no")
+    return _matches(mapped(facts).where(any_of(conditions.values())), conditions, "view_no")
 
 
 def search(incidents: DataFrame, queries: Sequence[str]) -> DataFrame:
     """The incidents, with their `title`, in which every word of a `query` occurs in some displayed field."""
-    fields = ["title", "offense_raw", "block_address", "area_name", "city", "case_number"]
-    labels = [category_label("offense_category"), jurisdiction_label("jurisdiction")]
-    searchable = with_titles(incidents).selectExpr("*", f"lower(concat_ws(' ', {listed(fields + labels)})) AS words")
-    conditions = {
-        query: all_of(f"contains(words, {literal(term)})" for term in search_terms(query)) for query in queries
-    }
-    return matches(searchable, conditions, "query").drop("words")
+    labels = category_label(F.col("offense_category")), jurisdiction_label(F.col("jurisdiction"))
+    searchable = with_titles(incidents).withColumn("text", F.lower(F.concat_ws(" ", *SEARCHED_COLUMNS, *labels)))
+    conditions = {query: all_of(map(F.col("text").contains, search_terms(query))) for query in queries}
+    return _matches(searchable, conditions, "query").drop("text")
 
 
 def find_cases(incidents: DataFrame, queries: Sequence[str]) -> DataFrame:
     """The incidents whose case number contains a `query`, however either is punctuated."""
-    numbered = incidents.selectExpr("*", f"{case_key('case_number')} AS case_key")
-    conditions = {
-        query: f"case_key <> '' AND contains(case_key, {literal(typed_case_key(query))})" for query in queries
-    }
-    return matches(numbered, conditions, "query").drop("case_key")
+    keyed, key = incidents.withColumn("case_key", case_key(F.col("case_number"))), F.col("case_key")
+    conditions = {query: (key != "") & key.contains(typed_case_key(query)) for query in queries}
+    return _matches(keyed, conditions, "query").drop("case_key")
 
 
 def suggest_cases(incidents: DataFrame, queries: Sequence[str], count: int = SUGGESTION_COUNT) -> DataFrame:
     """The newest matches of each partly typed case number that is long enough to mean something."""
     usable = [query for query in queries if len(typed_case_key(query)) >= MIN_SUGGESTION_LENGTH]
-    newest = top_per_group(find_cases(incidents, usable), ["query"], "occurred_at DESC, incident_key", count)
-    return with_titles(newest).selectExpr(
+    newest = top_per_group(find_cases(incidents, usable), ["query"], [F.desc("occurred_at"), "incident_key"], count)
+    return with_titles(newest).select(
         "query",
         "position",
         "incident_key",
-        "'#' || case_number AS label",
-        f"concat(title, ' · ', {jurisdiction_label('jurisdiction')}) AS hint",
+        F.concat(F.lit("#"), "case_number").alias("label"),
+        F.concat_ws(" · ", "title", jurisdiction_label(F.col("jurisdiction"))).alias("hint"),
     )
 
 
 def cards(incidents: DataFrame) -> DataFrame:
     """Each incident's display text. The agency's own label is always shown beside the plain title."""
-    return with_titles(incidents).selectExpr(
+    return with_titles(incidents).select(
         "incident_key",
         "title",
-        f"{jurisdiction_label('jurisdiction')} AS jurisdiction_label",
-        f"{category_label('offense_category')} AS category_label",
-        f"{or_default('block_address', 'Location withheld')} AS place",
-        f"{or_default('offense_raw', 'n/a')} AS agency_label",
-        f"{display_time('occurred_at')} AS when_text",
+        jurisdiction_label(F.col("jurisdiction")).alias("jurisdiction_label"),
+        category_label(F.col("offense_category")).alias("category_label"),
+        or_default(F.col("block_address"), "Location withheld").alias("place"),
+        or_default(F.col("offense_raw"), "n/a").alias("agency_label"),
+        display_time(F.col("occurred_at")).alias("when_text"),
     )
 
 
 def one_page(incidents: DataFrame, sort_order: str, page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page, counted from 1. Meant for the first pages, which need no full sort; otherwise see `all_pages`."""
-    major, minor = SORT_ORDERS[sort_order]
-    ordered = incidents.orderBy(*exprs(f"int({major})", minor, "incident_key"))
+    """One page, counted from 1, under the `sort_order` 'newest', 'oldest' or 'severity'.
+
+    This is meant for the first pages, which need no full sort. For the whole log, see `all_pages`.
+    """
+    ordered = incidents.orderBy(_sort_keys()[sort_order], "incident_key")
     return ordered.offset((page_no - 1) * page_size).limit(page_size)
 
 
 def all_pages(incidents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The `page_no` and `position` of every incident under every `sort_order`."""
-    keys = listed(f"{literal(name)}, {major}, {minor}" for name, (major, minor) in SORT_ORDERS.items())
-    keyed = incidents.selectExpr(f"stack({len(SORT_ORDERS)}, {keys}) AS (sort_order, major, minor)", "incident_key")
-    return ranked(keyed, ["sort_order"], ["major", "minor", "incident_key"]).selectExpr(
+    keys = _sort_keys()
+    keyed = (
+        incidents.withColumns(keys)
+        .unpivot("incident_key", list(keys), "sort_order", "key")
+        .select("sort_order", "key.*", "incident_key")
+    )
+    rows_before = F.col("position") - 1
+    return ranked(keyed, ["sort_order"], ["major", "minor", "incident_key"]).select(
         "sort_order",
-        f"(position - 1) div {page_size} + 1 AS page_no",
-        f"int((position - 1) % {page_size} + 1) AS position",
+        (floor_div(rows_before, page_size) + 1).alias("page_no"),
+        (rows_before % page_size + 1).cast("int").alias("position"),
         "incident_key",
-        "group_rows AS match_count",
+        F.col("group_rows").alias("match_count"),
     )
+
+
+def _sort_keys() -> dict[str, Column]:
+    """Each sort order as an ascending key of the same type, so that one sort can serve them all."""
+    time, severity, level = epoch_micros(F.col("occurred_at")), F.col("severity_weight").cast("int"), F.lit(0)
+    keys = {"newest": (level, -time), "oldest": (level, time), "severity": (-severity, -time)}
+    return {order: F.struct(major.alias("major"), minor.alias("minor")) for order, (major, minor) in keys.items()}
+
+
+def _matches(incidents: DataFrame, conditions: Mapping[str, Column] | Mapping[int, Column], name: str) -> DataFrame:
+    """Answer several requests in one scan: a row per incident and condition it meets, named in column `name`."""
+    hits = [F.when(condition, request) for request, condition in conditions.items()] or [F.lit(None).cast("string")]
+    return incidents.select(F.explode(F.array(*hits)).alias(name), "*").where(F.isnotnull(name))

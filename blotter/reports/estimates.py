@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.calendar import seconds_between
-from blotter.functions.expressions import array_of, exprs, literal
-
-HAS_ADDRESS = "block_address <> ''"
+from blotter.functions.calendar import whole_units
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -24,28 +23,31 @@ MERGE_GROUPS = 256
 
 def distinct_blocks(incidents: DataFrame) -> DataFrame:
     """How many different blocks saw incidents, per jurisdiction and year; null stands for all of either."""
-    sketch = f"hll_sketch_agg(xxhash64(jurisdiction, block_address), {HLL_REGISTER_BITS})"
+    sketch = F.hll_sketch_agg(F.xxhash64("jurisdiction", "block_address"), HLL_REGISTER_BITS)
     return (
-        incidents.where(HAS_ADDRESS)
-        .groupBy(*exprs("jurisdiction", "year(occurred_at) AS occurred_year"))
-        .agg(*exprs("count(*) AS incidents", f"{sketch} AS blocks"))
+        incidents.where("block_address <> ''")
+        .groupBy("jurisdiction", F.year("occurred_at").alias("occurred_year"))
+        .agg(F.count("*").alias("incidents"), sketch.alias("blocks"))
         .cube("jurisdiction", "occurred_year")
         .agg(
-            *exprs("sum(incidents) AS incident_count", "hll_sketch_estimate(hll_union_agg(blocks)) AS distinct_blocks")
+            F.sum("incidents").alias("incident_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("blocks")).alias("distinct_blocks"),
         )
     )
 
 
 def report_lags(incidents: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the seconds from an offense to its report, per jurisdiction and category (null for all)."""
-    quantiles = f"percentile_approx(lag, {array_of(percent / 100 for percent in percents)}, {QUANTILE_ACCURACY})"
+    lag = whole_units(F.col("reported_at") - F.col("occurred_at"), timedelta(seconds=1))
+    quantiles = F.percentile_approx(lag, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         incidents.where("reported_at >= occurred_at")
-        .selectExpr("*", f"{seconds_between('occurred_at', 'reported_at')} AS lag")
-        .selectExpr("jurisdiction", "explode(array(offense_category, NULL)) AS offense_category", "lag")
+        .withColumn("offense_category", F.explode(F.array("offense_category", F.lit(None))))
         .groupBy("jurisdiction", "offense_category")
-        .agg(*exprs("count(*) AS incident_count", f"{quantiles} AS lags"))
-        .selectExpr("* EXCEPT (lags)", *(f"lags[{no}] AS p{percent}_seconds" for no, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("incident_count"),
+            *(quantiles[place].alias(f"p{percent}_seconds") for place, percent in enumerate(percents)),
+        )
     )
 
 
@@ -53,26 +55,27 @@ def frequent_addresses(facts: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every address with at least `min_share` of the incidents, and none with less than half of that.
 
     The sketch tracks enough addresses to keep its error below a quarter of `min_share`, and the cut lies at
-    three quarters.
+    three quarters. It takes one text per address, so the jurisdiction goes in front, in hexadecimal.
     """
-    candidates, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    item = "concat(length(jurisdiction), ':', jurisdiction, block_address)"
-    merged = (
-        facts.where(HAS_ADDRESS)
-        .selectExpr(f"{item} AS item", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
-        .groupBy("merge_group")
-        .agg(*exprs("count(*) AS incidents", f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
-        .selectExpr("sum(incidents) AS total_incidents", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    )
+    candidates, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    address = F.concat_ws(":", F.hex("jurisdiction"), "block_address")
+    code = F.substring_index("item", ":", 1)
     return (
-        merged.where("total_incidents > 0")
-        .selectExpr("total_incidents", f"inline(approx_top_k_estimate(sketch, {candidates}))")
-        .where(f"count >= {literal(0.75 * min_share)} * total_incidents")
-        .selectExpr("*", "int(substring_index(item, ':', 1)) AS code_length", "instr(item, ':') + 1 AS code_start")
-        .selectExpr(
-            "substring(item, code_start, code_length) AS jurisdiction",
-            "substring(item, code_start + code_length) AS block_address",
-            "count AS estimated_count",
+        facts.where("block_address <> ''")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("count"), F.call_function("approx_top_k_accumulate", address, tracked).alias("sketch"))
+        .agg(
+            F.sum("count").alias("total_incidents"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
+        .where("total_incidents > 0")
+        .select("total_incidents", F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)))
+        .where(F.col("count") >= 0.75 * min_share * F.col("total_incidents"))
+        .select(
+            F.unhex(code).cast("string").alias("jurisdiction"),
+            F.substr("item", F.length(code) + 2).alias("block_address"),
+            F.col("count").alias("estimated_count"),
             "total_incidents",
         )
     )

@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import DAYPARTS, daypart, weekday
-from blotter.functions.expressions import array_of, exprs, listed, literal
-from blotter.reports.windows import RECENT_DAYS
+from blotter.reports.signals import SLICE
+from blotter.reports.windows import RECENT_DAYS, occurred_since
+
+MONDAY_FIRST = [1, 2, 3, 4, 5, 6, 0]
 
 
 def weekday_hour_counts(facts: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFrame:
     """Incidents per weekday (0 is Sunday), hour, jurisdiction and category since `days` ago, future ones included."""
     return (
-        facts.where(f"occurred_at >= {literal(as_of - timedelta(days=days))}")
-        .selectExpr(f"{weekday('occurred_at')} AS weekday", "hour(occurred_at) AS hour", "*")
-        .groupBy("weekday", "hour", "jurisdiction", "offense_category")
-        .agg(*exprs("count(*) AS incident_count"))
+        facts.where(occurred_since(as_of, days))
+        .groupBy(weekday(F.col("occurred_at")).alias("weekday"), F.hour("occurred_at").alias("hour"), *SLICE)
+        .agg(F.count("*").alias("incident_count"))
     )
 
 
 def daypart_grids(hourly: DataFrame) -> DataFrame:
     """Fold `weekday_hour_counts` into a full weekday by daypart grid for every choice of filters.
 
-    A null jurisdiction or category stands for all. The cells of a grid are held in one array, from Monday
-    morning to Sunday night, so the first of equally busy or quiet cells is the one marked.
+    A null jurisdiction or category stands for all. Of equally busy or quiet cells, the first from Monday
+    morning to Sunday night is the one marked.
     """
-    parts, names = len(DAYPARTS), array_of(DAYPARTS)
-    cell_no = f"pmod(weekday - 1, 7) * {parts} + array_position({names}, {daypart('hour')}) - 1"
-    cells = listed(f"sum(if(cell_no = {number}, incident_count, 0))" for number in range(7 * parts))
-    return (
-        hourly.selectExpr("*", f"{cell_no} AS cell_no")
-        .cube("jurisdiction", "offense_category")
-        .agg(*exprs(f"array({cells}) AS cells"))
-        .selectExpr("*", "posexplode(cells) AS (cell_no, incident_count)")
-        .selectExpr(
-            "jurisdiction",
-            "offense_category",
-            f"int((cell_no div {parts} + 1) % 7) AS weekday",
-            f"{names}[cell_no % {parts}] AS daypart",
-            "incident_count",
-            "incident_count / array_max(cells) AS intensity",
-            "cell_no + 1 = array_position(cells, array_max(cells)) AS is_busiest",
-            "cell_no + 1 = array_position(cells, array_min(cells)) AS is_quietest",
-        )
+    cell = F.struct("weekday", "daypart")
+    cells = (
+        hourly.withColumn("daypart", daypart(F.col("hour")))
+        .withColumn("jurisdiction", F.explode(F.array("jurisdiction", F.lit(None))))
+        .withColumn("offense_category", F.explode(F.array("offense_category", F.lit(None))))
+        .groupBy(*SLICE, cell.alias("cell"))
+        .agg(F.sum("incident_count").alias("incidents"))
+        .groupBy(*SLICE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "incidents"))).alias("occupied"))
+        .select("*", F.posexplode(F.lit(MONDAY_FIRST)).alias("weekday_place", "weekday"))
+        .select("*", F.posexplode(F.lit(list(DAYPARTS))).alias("daypart_place", "daypart"))
+        .withColumn("incident_count", F.zeroifnull(F.col("occupied")[cell]))
+    )
+    grid, count, in_order = Window.partitionBy(*SLICE), F.col("incident_count"), ("weekday_place", "daypart_place")
+    return cells.select(
+        *SLICE,
+        "weekday",
+        "daypart",
+        "incident_count",
+        (count / F.max(count).over(grid)).alias("intensity"),
+        (F.row_number().over(grid.orderBy(count.desc(), *in_order)) == 1).alias("is_busiest"),
+        (F.row_number().over(grid.orderBy(count, *in_order)) == 1).alias("is_quietest"),
     )

@@ -9,12 +9,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import dated
-from blotter.functions.expressions import exprs, first_match, for_each, listed, literal
+from blotter.functions.calendar import dated, days_before
+from blotter.functions.conditions import first_match, sum_if
 from blotter.functions.labels import CATEGORIES, category_description, category_label, category_order
-from blotter.operators.frames import constant_frame, numbered
-from blotter.reports.browse import HAS_COORDINATES
-from blotter.reports.windows import is_recent, recent
+from blotter.operators.frames import local_frame, numbered
+from blotter.reports.browse import mapped
+from blotter.reports.windows import occurred_since, recent
 
 # The choices of the map's date range and severity controls.
 RANGE_DAYS = (1, 7, 30, 90)
@@ -22,8 +22,6 @@ MIN_SEVERITIES = (1, 4, 7)
 
 PLAYBACK_FRAMES = 30
 
-_FRAME = {"south": "min", "north": "max", "west": "min", "east": "max"}
-
 
 def legends(
     facts: DataFrame, as_of: datetime, ranges: Sequence[int] = RANGE_DAYS, severities: Sequence[int] = MIN_SEVERITIES
@@ -32,52 +30,54 @@ def legends(
 
     The incidents are aggregated once, by the narrowest range that shows them; the views then add up those groups.
     """
-    views = [{"range_days": days, "min_severity": severity} for days, severity in product(ranges, severities)]
-    narrowest = first_match((is_recent(as_of, days), days) for days in sorted(ranges))
-    frame = exprs(*(f"{extreme}({side}) AS {side}" for side, extreme in _FRAME.items()))
+    view = ["range_days", "min_severity"]
+    sides = {"south": (F.min, "latitude"), "north": (F.max, "latitude")}
+    sides |= {"west": (F.min, "longitude"), "east": (F.max, "longitude")}
+    narrowest = first_match((occurred_since(as_of, days), days) for days in sorted(ranges))
     shown = (
         recent(facts, as_of, max(ranges))
-        .where(f"{HAS_COORDINATES} AND NOT isnan(latitude) AND NOT isnan(longitude)")
-        .selectExpr("*", "latitude AS south", "latitude AS north", "longitude AS west", "longitude AS east")
-        .groupBy(*exprs(f"{narrowest} AS narrowest", "severity_weight", "offense_category"))
-        .agg(*exprs("count(*) AS incidents"), *frame)
-        .selectExpr("*", for_each(views))
+        .dropna(subset=["latitude", "longitude"])
+        .groupBy(narrowest.alias("narrowest"), "severity_weight", "offense_category")
+        .agg(F.count("*").alias("incidents"), *(extreme(axis).alias(side) for side, (extreme, axis) in sides.items()))
+        .withColumn("range_days", F.explode(F.lit(list(ranges))))
+        .withColumn("min_severity", F.explode(F.lit(list(severities))))
         .where("narrowest <= range_days AND severity_weight >= min_severity")
     )
-    counts = listed(f"{code}, sum(if(offense_category = {code}, incidents, 0))" for code in map(literal, CATEGORIES))
+    every_view = local_frame(facts.sparkSession, "range_days int, min_severity int", product(ranges, severities))
     return (
-        shown.unionByName(constant_frame(facts.sparkSession, views), allowMissingColumns=True)
-        .groupBy("range_days", "min_severity")
-        .agg(*exprs(f"map({counts}) AS counts", "coalesce(sum(incidents), 0) AS shown_total"), *frame)
-        .selectExpr(
-            "range_days", "min_severity", "explode(counts) AS (offense_category, incident_count)", "shown_total", *_FRAME
+        shown.unionByName(every_view, allowMissingColumns=True)
+        .groupBy(*view)
+        .agg(
+            *(sum_if(F.col("offense_category") == code, "incidents").alias(code) for code in CATEGORIES),
+            F.zeroifnull(F.sum("incidents")).alias("shown_total"),
+            *(extreme(side).alias(side) for side, (extreme, _) in sides.items()),
         )
+        .unpivot([*view, "shown_total", *sides], list(CATEGORIES), "offense_category", "incident_count")
+        .select(*view, "offense_category", "incident_count", "shown_total", *sides)
     )
 
 
 def category_guide(incidents: DataFrame) -> DataFrame:
     """Each category among the incidents, in display order, with its label, description and count."""
-    described = (
-        incidents.groupBy("offense_category")
-        .count()
-        .selectExpr(
-            "offense_category",
-            f"{category_label('offense_category')} AS label",
-            f"{category_description('offense_category')} AS description",
-            "count AS incident_count",
-        )
+    category = F.col("offense_category")
+    described = incidents.groupBy(category).agg(
+        category_label(category).alias("label"),
+        category_description(category).alias("description"),
+        F.count("*").alias("incident_count"),
     )
-    return numbered(described, [category_order("offense_category"), "offense_category"])
+    return numbered(described, [category_order(category), category])
 
 
 def playback(incidents: DataFrame, frames: int = PLAYBACK_FRAMES) -> DataFrame:
     """Assign mapped incidents to daily frames, the last of which shows the date of the newest incident."""
-    end = incidents.selectExpr("date(max(occurred_at))").first()[0]
-    start = end and end - timedelta(days=frames - 1)
-    shown = incidents.where(f"{HAS_COORDINATES} AND {dated('occurred_at', start, end)}" if end else "false").selectExpr(
-        "*", "date(occurred_at) AS frame_date", f"datediff(date(occurred_at), {literal(start)}) AS frame_no"
+    occurred_at = F.col("occurred_at")
+    end = incidents.agg(F.max(occurred_at).cast("date")).first()[0]
+    shown = (
+        mapped(incidents)
+        .where(dated(occurred_at, end - timedelta(days=frames - 1), end) if end else F.lit(False))
+        .withColumns({"frame_no": frames - 1 - days_before(end, occurred_at), "frame_date": F.to_date(occurred_at)})
     )
-    one_row_per_frame = shown.groupBy("frame_no").agg(*exprs("count(*) AS frame_total"))
-    return shown.join(F.broadcast(one_row_per_frame), "frame_no").selectExpr(
+    one_row_per_frame = shown.groupBy("frame_no").agg(F.count("*").alias("frame_total"))
+    return shown.join(F.broadcast(one_row_per_frame), "frame_no").select(
         "incident_key", "frame_no", "frame_date", "frame_total", "offense_category", "latitude", "longitude"
     )

@@ -1,14 +1,16 @@
-"""The daily brief in words. Every function takes the row of `Brief.digest`, so no two texts can disagree."""
+"""The daily brief in words. Everything here reads the row of `Brief.digest`, so no two texts can disagree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import DAY_AGAINST_WEEKDAY
 from blotter.functions.calendar import spoken_date, weekday_name
-from blotter.functions.expressions import first_match, listed, literal, lookup
-from blotter.functions.labels import JURISDICTIONS, category_label, jurisdiction_label
+from blotter.functions.conditions import Value, lookup
+from blotter.functions.labels import CATEGORIES, JURISDICTIONS, category_label, jurisdiction_label
 from blotter.functions.text import counted, fill, grouped_digits
+from blotter.reports.summary import NO_DATA
 from blotter.sources.feeds import PGC
 
 SIGNALS_DESCRIBED = 3
@@ -19,184 +21,193 @@ WEEKLY_FEED = PGC.name
 # A day is lopsided when one jurisdiction has at least this many times the incidents of another.
 LOPSIDED_RATIO = 2
 
-_DATE = spoken_date("latest_day")
-_WEEKDAY = weekday_name("latest_day")
-_BAND = f"if(weekday_dates > 0, {DAY_AGAINST_WEEKDAY.of('total * weekday_dates', 'weekday_total')}, NULL)"
-_TOP_SIGNALS = f"slice(signals, 1, {SIGNALS_DESCRIBED})"
-_HOMICIDES = "coalesce(try_element_at(map_from_entries(by_category), 'homicide'), 0)"
-_WEEKLY_FEED_ABSENT = f"NOT array_contains(by_jurisdiction.code, {literal(WEEKLY_FEED)})"
-_LEADER, _RUNNER_UP = "get(by_category, 0)", "get(by_category, 1)"
-_LEADER_PERCENT = f"try_divide(100 * {_LEADER}.incident_count, total)"
-_PLACE_COUNTS = "by_jurisdiction.incident_count"
-_GEOGRAPHY = first_match(
-    [
-        ("size(by_jurisdiction) = 1", "single"),
-        (f"array_max({_PLACE_COUNTS}) >= {LOPSIDED_RATIO} * array_min({_PLACE_COUNTS})", "lopsided"),
-    ],
-    "'even'",
-)
+_BULLET = """struct<topic: string, jurisdiction: string, offense_category: string, incident_count: bigint,
+                    band: string, sentence: string>"""
+_PARAGRAPH = "struct<topic: string, figure: bigint, paragraph: string>"
+
+_BAND_WORDS = {"higher": "higher than", "quieter": "quieter than", "typical": "typical of"}
+_GEOGRAPHY_WORDS = {
+    "single": "A single jurisdiction reported",
+    "lopsided": "The counts differ widely between jurisdictions",
+    "even": "The counts are similar across jurisdictions",
+}
 
 
 def brief_facts(digest: DataFrame) -> DataFrame:
     """The facts that the narrative rests on: one row, or none without data."""
-    return digest.selectExpr(
-        "latest_day",
-        "total",
-        f"{_LEADER}.code AS top_category",
-        f"{_LEADER}.incident_count AS top_count",
-        f"{_LEADER_PERCENT} AS top_pct",
-        f"{_RUNNER_UP}.code AS second_category",
-        f"{_RUNNER_UP}.incident_count AS second_count",
-        f"{_HOMICIDES} AS homicides",
-        f"{_GEOGRAPHY} AS geography",
-        f"{_WEEKLY_FEED_ABSENT} AS weekly_feed_absent",
-    ).where("total > 0")
+    facts = _facts()
+    return digest.withColumns(facts).select("latest_day", "total", *facts).where("total > 0")
 
 
 def bullets(digest: DataFrame) -> DataFrame:
     """One row per bullet, with its `position`, what it is about and its `sentence`."""
-    return _one_row_each(digest, bullet_list())
+    return _one_row_each(with_bullets(digest), "bullets")
 
 
 def narrative(digest: DataFrame) -> DataFrame:
     """One row per paragraph, with its `position`, `topic` and leading `figure`."""
-    return _one_row_each(digest, paragraph_list())
+    return _one_row_each(with_paragraphs(digest), "paragraphs")
 
 
-def bullet_list() -> str:
-    """The bullets as an array expression over a digest."""
+def with_bullets(digest: DataFrame) -> DataFrame:
+    """Add the list of `bullets`."""
+    total, top_count, homicides = F.col("total"), F.col("top_count"), F.col("homicides")
     leader = fill(
         "{category} led the day with {incidents}.",
-        category=category_label(f"{_LEADER}.code"),
-        incidents=counted(f"{_LEADER}.incident_count", "incident"),
-    )
-    place = fill(
-        "{place} recorded {incidents}.",
-        place=jurisdiction_label("place.code"),
-        incidents=counted("place.incident_count", "incident"),
+        category=category_label(F.col("top_category")),
+        incidents=counted(top_count, "incident"),
     )
-    place_bullet = _bullet("jurisdiction", place, "place.incident_count", jurisdiction="place.code")
-    signal_bullet = _bullet(
-        "signal",
-        signal_sentence("signal"),
-        "signal.incident_count",
-        jurisdiction="signal.jurisdiction",
-        category="signal.offense_category",
-        band="signal.direction",
+    in_order = F.concat(
+        F.array(
+            _bullet("total", _total_sentence(), total, band=_band()),
+            _bullet("top_category", leader, top_count, category=F.col("top_category")),
+        ),
+        F.transform("by_jurisdiction", _place_bullet),
+        F.array(F.when(homicides > 0, _bullet("homicides", _homicide_sentence(), homicides, category="homicide"))),
+        F.transform(F.slice("signals", 1, SIGNALS_DESCRIBED), _signal_bullet),
     )
-    sections = [
-        f"array({_bullet('total', _total_sentence(), 'total', band=_BAND)})",
-        f"array({_bullet('top_category', leader, f'{_LEADER}.incident_count', category=f'{_LEADER}.code')})",
-        f"transform(by_jurisdiction, place -> {place_bullet})",
-        _only_if(f"{_HOMICIDES} > 0", _bullet("homicides", _homicide_sentence(), _HOMICIDES, category="'homicide'")),
-        f"transform({_TOP_SIGNALS}, signal -> {signal_bullet})",
-    ]
-    no_data = _bullet("no_data", literal("No incidents are on record yet."), "NULL")
-    return f"if(total = 0, array({no_data}), concat({listed(sections)}))"
+    listed = F.when(total > 0, F.array_compact(in_order)).otherwise(F.array(_bullet("no_data", F.lit(NO_DATA))))
+    return digest.withColumns(_facts()).withColumn("bullets", listed)
 
 
-def paragraph_list() -> str:
-    """The paragraphs as an array expression over a digest."""
+def with_paragraphs(digest: DataFrame) -> DataFrame:
+    """Add the list of `paragraphs`, each present only when the day's figures call for it."""
+    has_data, signals = F.col("total") > 0, F.slice("signals", 1, SIGNALS_DESCRIBED)
     late_feed = f"{JURISDICTIONS[WEEKLY_FEED]} publishes once a week, and its reports for this day are not in yet."
-    signals = f"array_join(transform({_TOP_SIGNALS}, signal -> {signal_sentence('signal')}), ' ')"
-    peak = fill(
-        "The busiest day of the last two weeks was {date}, with {incidents}.",
-        date=spoken_date("peak.occurred_date"),
-        incidents=counted("peak.incident_count", "incident"),
-    )
     topics = [
-        ("total", "true", "total", _total_sentence()),
-        ("categories", "true", f"{_LEADER}.incident_count", _categories_paragraph()),
-        ("geography", "true", "size(by_jurisdiction)", _geography_paragraph()),
-        ("late_feed", _WEEKLY_FEED_ABSENT, "NULL", literal(late_feed)),
-        ("signals", "size(signals) > 0", f"size({_TOP_SIGNALS})", signals),
-        ("homicides", f"{_HOMICIDES} > 0", _HOMICIDES, _homicide_sentence()),
-        ("peak", "peak IS NOT NULL", "peak.incident_count", peak),
+        ("total", has_data, F.col("total"), _total_sentence()),
+        ("categories", has_data, F.col("top_count"), _categories_paragraph()),
+        ("geography", has_data, F.size("by_jurisdiction"), _geography_paragraph()),
+        ("late_feed", has_data & F.col("weekly_feed_absent"), F.lit(None), F.lit(late_feed)),
+        ("signals", F.size(signals) > 0, F.size(signals), F.array_join(F.transform(signals, signal_sentence), " ")),
+        ("homicides", F.col("homicides") > 0, F.col("homicides"), _homicide_sentence()),
+        ("peak", F.isnotnull("peak"), F.col("peak.incident_count"), _peak_sentence()),
     ]
     paragraphs = (
-        _only_if(
-            f"total > 0 AND {condition}",
-            f"named_struct('topic', {literal(topic)}, 'figure', bigint({figure}), 'paragraph', {text})",
-        )
-        for topic, condition, figure, text in topics
+        F.when(is_due, F.struct(F.lit(topic), figure, text).cast(_PARAGRAPH)) for topic, is_due, figure, text in topics
     )
-    return f"concat({listed(paragraphs)})"
+    return digest.withColumns(_facts()).withColumn("paragraphs", F.array_compact(F.array(*paragraphs)))
 
 
-def signal_sentence(signal: str) -> str:
+def signal_sentence(signal: Column) -> Column:
     """One element of a digest's signals in words."""
     return fill(
         "{place} had a {direction} in {category}: {incidents} against a {weekday} average of {baseline}.",
-        place=jurisdiction_label(f"{signal}.jurisdiction"),
-        direction=f"{signal}.direction",
-        category=category_label(f"{signal}.offense_category"),
-        incidents=counted(f"{signal}.incident_count", "incident"),
-        weekday=_WEEKDAY,
-        baseline=f"format_number({signal}.baseline, 1)",
+        place=jurisdiction_label(signal["jurisdiction"]),
+        direction=signal["direction"],
+        category=category_label(signal["offense_category"]),
+        incidents=counted(signal["incident_count"], "incident"),
+        weekday=weekday_name(F.col("latest_day")),
+        baseline=F.format_number(signal["baseline"], 1),
     )
 
 
-def _total_sentence() -> str:
-    count = fill("Agencies recorded {incidents} on {date}.", incidents=counted("total", "incident"), date=_DATE)
+def _facts() -> dict[str, Column]:
+    leader, runner_up = F.get("by_category", 0), F.get("by_category", 1)
+    place_counts = F.col("by_jurisdiction.incident_count")
+    is_lopsided = F.array_max(place_counts) >= LOPSIDED_RATIO * F.array_min(place_counts)
+    return {
+        "top_category": leader["code"],
+        "top_count": leader["incident_count"],
+        "top_pct": F.try_divide(100 * leader["incident_count"], "total"),
+        "second_category": runner_up["code"],
+        "second_count": runner_up["incident_count"],
+        "homicides": F.zeroifnull(F.map_from_entries("by_category")["homicide"]),
+        "geography": F.when(F.size(place_counts) == 1, "single").when(is_lopsided, "lopsided").otherwise("even"),
+        "weekly_feed_absent": ~F.array_contains("by_jurisdiction.code", WEEKLY_FEED),
+    }
+
+
+def _band() -> Column:
+    """How the day compares with its weekday's exact average; null without one."""
+    dates = F.col("weekday_dates")
+    return F.when(dates > 0, DAY_AGAINST_WEEKDAY.of(F.col("total") * dates, F.col("weekday_total")))
+
+
+def _total_sentence() -> Column:
+    day = F.col("latest_day")
+    count = fill(
+        "Agencies recorded {incidents} on {date}.", incidents=counted(F.col("total"), "incident"), date=spoken_date(day)
+    )
     comparison = fill(
         "That is {band} recent {weekday}s, which averaged {average}.",
-        band=f"concat({_BAND}, if({_BAND} = 'typical', ' of', ' than'))",
-        weekday=_WEEKDAY,
-        average="format_number(trailing_avg_same_weekday, 1)",
+        band=lookup(_band(), _BAND_WORDS),
+        weekday=weekday_name(day),
+        average=F.format_number("trailing_avg_same_weekday", 1),
     )
-    return f"concat_ws(' ', {count}, {comparison})"
+    return F.concat_ws(" ", count, comparison)
 
 
-def _homicide_sentence() -> str:
+def _homicide_sentence() -> Column:
     return fill(
         "The day's reports include {homicides}, counted under {category}.",
-        homicides=counted(_HOMICIDES, "homicide"),
-        category=category_label("'homicide'"),
+        homicides=counted(F.col("homicides"), "homicide"),
+        category=F.lit(CATEGORIES["homicide"]),
     )
 
 
-def _categories_paragraph() -> str:
+def _peak_sentence() -> Column:
+    return fill(
+        "The busiest day of the last two weeks was {date}, with {incidents}.",
+        date=spoken_date(F.col("peak.occurred_date")),
+        incidents=counted(F.col("peak.incident_count"), "incident"),
+    )
+
+
+def _categories_paragraph() -> Column:
     first = fill(
         "The largest category was {category}, with {incidents} or {percent}% of the day.",
-        category=category_label(f"{_LEADER}.code"),
-        incidents=counted(f"{_LEADER}.incident_count", "incident"),
-        percent=f"format_number({_LEADER_PERCENT}, 1)",
+        category=category_label(F.col("top_category")),
+        incidents=counted(F.col("top_count"), "incident"),
+        percent=F.format_number("top_pct", 1),
     )
     second = fill(
         "{category} came next, with {count}.",
-        category=category_label(f"{_RUNNER_UP}.code"),
-        count=f"format_number({_RUNNER_UP}.incident_count, 0)",
+        category=category_label(F.col("second_category")),
+        count=F.format_number("second_count", 0),
     )
-    return f"concat_ws(' ', {first}, {second})"
+    return F.concat_ws(" ", first, second)
 
 
-def _geography_paragraph() -> str:
-    openings = {
-        "single": "A single jurisdiction reported",
-        "lopsided": "The counts differ widely between jurisdictions",
-        "even": "The counts are similar across jurisdictions",
-    }
-    place = fill("{name} {count}", name=jurisdiction_label("place.code"), count=grouped_digits("place.incident_count"))
+def _geography_paragraph() -> Column:
+    def told(place: Column) -> Column:
+        return F.concat_ws(" ", jurisdiction_label(place["code"]), grouped_digits(place["incident_count"]))
+
     return fill(
         "{opening}: {places}.",
-        opening=lookup(_GEOGRAPHY, openings),
-        places=f"array_join(transform(by_jurisdiction, place -> {place}), '; ')",
+        opening=lookup(F.col("geography"), _GEOGRAPHY_WORDS),
+        places=F.array_join(F.transform("by_jurisdiction", told), "; "),
     )
 
 
-def _bullet(
-    topic: str, sentence: str, count: str, jurisdiction: str = "NULL", category: str = "NULL", band: str = "NULL"
-) -> str:
-    return (
-        f"struct({literal(topic)} AS topic, string({jurisdiction}) AS jurisdiction, "
-        f"string({category}) AS offense_category, bigint({count}) AS incident_count, string({band}) AS band, "
-        f"{sentence} AS sentence)"
+def _place_bullet(place: Column) -> Column:
+    code, count = place["code"], place["incident_count"]
+    sentence = fill("{name} recorded {incidents}.", name=jurisdiction_label(code), incidents=counted(count, "incident"))
+    return _bullet("jurisdiction", sentence, count, jurisdiction=code)
+
+
+def _signal_bullet(signal: Column) -> Column:
+    return _bullet(
+        "signal",
+        signal_sentence(signal),
+        signal["incident_count"],
+        jurisdiction=signal["jurisdiction"],
+        category=signal["offense_category"],
+        band=signal["direction"],
     )
 
 
-def _only_if(condition: str, element: str) -> str:
-    return f"if({condition}, array({element}), array())"
+def _bullet(
+    topic: str,
+    sentence: Column,
+    count: Value = None,
+    *,
+    jurisdiction: Value = None,
+    category: Value = None,
+    band: Value = None,
+) -> Column:
+    return F.struct(*map(F.lit, [topic, jurisdiction, category, count, band, sentence])).cast(_BULLET)
 
 
 def _one_row_each(digest: DataFrame, items: str) -> DataFrame:
-    return digest.selectExpr(f"posexplode({items}) AS (place, item)").selectExpr("place + 1 AS position", "item.*")
+    return digest.select(F.posexplode(items).alias("place", "item")).selectExpr("place + 1 AS position", "item.*")

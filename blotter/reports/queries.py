@@ -124,7 +124,7 @@ def fortnight_series(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
 def slice_baselines(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every slice's same-weekday baseline beside its count on the latest data day, whether or not it signals."""
     brief = _brief(spark, data_dir, as_of)
-    return brief.baselines().selectExpr(*signals.SLICE, "incident_count", f"{brief.rule.baseline} AS baseline")
+    return brief.baselines().select(*signals.SLICE, "incident_count", brief.rule.baseline.alias("baseline"))
 
 
 def anomaly_signals(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -156,9 +156,9 @@ def filter_map_incidents(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, views: Sequence[IncidentFilter] = MAP_VIEWS
 ) -> DataFrame:
     """The incidents that the map shows under each of several filters, numbered from 1."""
-    return browse.map_views(_facts(spark, data_dir), dict(enumerate(views, 1)), as_of).selectExpr(
-        "view_no", "incident_key", "jurisdiction", "offense_category", "severity_weight", "occurred_at",
-        "latitude", "longitude",
+    shown = browse.map_views(_facts(spark, data_dir), dict(enumerate(views, 1)), as_of)
+    return shown.select(
+        "view_no", "incident_key", *signals.SLICE, "severity_weight", "occurred_at", "latitude", "longitude"
     )
 
 
@@ -181,7 +181,7 @@ def case_lookup(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, queries: Sequence[str] = CASE_FRAGMENTS
 ) -> DataFrame:
     """The recent mapped incidents whose case number contains a typed fragment."""
-    return browse.find_cases(_recent(spark, data_dir, as_of).where(browse.HAS_COORDINATES), queries).selectExpr(
+    return browse.find_cases(browse.mapped(_recent(spark, data_dir, as_of)), queries).select(
         "query", "incident_key", "case_number", "jurisdiction", "occurred_at", "latitude", "longitude"
     )
 
@@ -198,7 +198,7 @@ def search_incidents(
 ) -> DataFrame:
     """The recent incidents that match every word of a free-text search."""
     found = browse.search(_recent(spark, data_dir, as_of), queries)
-    return found.selectExpr("query", "incident_key", "occurred_at", "title")
+    return found.select("query", "incident_key", "occurred_at", "title")
 
 
 def event_log_pages(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

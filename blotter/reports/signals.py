@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.arithmetic import ratio_is
-from blotter.functions.expressions import array_of, between, exprs, first_match, listed
+from blotter.functions.arithmetic import excess, floor_div
+from blotter.functions.conditions import sum_if
 from blotter.reports.trends import History
 
 SLICE = ("jurisdiction", "offense_category")
@@ -21,7 +22,7 @@ SLICE = ("jurisdiction", "offense_category")
 
 @dataclass(frozen=True)
 class SignalRule:
-    """When a slice signals. Its expressions read `incident_count` and `baseline_total`, the sum over the weeks."""
+    """When a slice signals. Its expressions read the column `baseline_total`, the sum over the weeks."""
 
     weeks: int = 8
     min_baseline: int = 3
@@ -34,24 +35,28 @@ class SignalRule:
         return 7 * self.weeks
 
     @property
-    def baseline(self) -> str:
-        """The mean count, as an expression."""
-        return f"(baseline_total / {self.weeks})"
+    def baseline(self) -> Column:
+        """The mean count."""
+        return F.col("baseline_total") / self.weeks
 
     @property
-    def is_thin(self) -> str:
-        """Whether the baseline is too small to compare with, as an expression."""
-        return f"(baseline_total < {self.min_baseline * self.weeks})"
+    def is_thin(self) -> Column:
+        """Whether the baseline is too small to compare with."""
+        return F.col("baseline_total") < self.min_baseline * self.weeks
 
-    def direction(self, count: str = "incident_count") -> str:
+    @property
+    def spike_count(self) -> Column:
+        """The lowest count that reaches the spike ratio."""
+        ratio = self.spike_ratio
+        return -floor_div(-F.col("baseline_total") * ratio.numerator, ratio.denominator * self.weeks)
+
+    def direction(self, count: Column) -> Column:
         """'spike', 'lull' or null for a count."""
-        scaled = f"{count} * {self.weeks}"
-        return first_match(
-            [
-                (self.is_thin, None),
-                (ratio_is(scaled, "baseline_total", ">=", self.spike_ratio), "spike"),
-                (ratio_is(scaled, "baseline_total", "<=", self.lull_ratio), "lull"),
-            ]
+        scaled, total = count * self.weeks, F.col("baseline_total")
+        return (
+            F.when(self.is_thin, None)
+            .when(excess(scaled, total, self.spike_ratio) >= 0, "spike")
+            .when(excess(scaled, total, self.lull_ratio) <= 0, "lull")
         )
 
 
@@ -63,36 +68,38 @@ def with_baselines(daily: DataFrame, rule: SignalRule = DEFAULT_RULE) -> DataFra
 
     A day's count is sent forward to the dates whose baseline it belongs to, so dates without incidents appear.
     """
+    is_own_date = F.col("ahead") == 0
     return (
-        daily.selectExpr("*", f"explode({array_of(range(0, rule.lookback_days + 1, 7))}) AS ahead")
-        .groupBy(*exprs(*SLICE, "date_add(occurred_date, ahead) AS occurred_date"))
+        daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(rule.lookback_days), F.lit(7))))
+        .groupBy(*SLICE, F.date_add("occurred_date", "ahead").alias("occurred_date"))
         .agg(
-            *exprs(
-                "sum(if(ahead = 0, incident_count, 0)) AS incident_count",
-                "sum(if(ahead > 0, incident_count, 0)) AS baseline_total",
-            )
+            sum_if(is_own_date, "incident_count").alias("incident_count"),
+            sum_if(~is_own_date, "incident_count").alias("baseline_total"),
         )
     )
 
 
 def signal_history(history: History, rule: SignalRule = DEFAULT_RULE) -> DataFrame:
     """Every signal on every date with a full baseline, and for how many days in a row it has been on."""
-    first_date = history.extent.first + timedelta(days=rule.lookback_days)
+    first_date, count = history.extent.first + timedelta(days=rule.lookback_days), F.col("incident_count")
     signals = (
         with_baselines(history.daily, rule)
-        .where(between("occurred_date", first_date, history.extent.last))
-        .selectExpr(
+        .where(F.col("occurred_date").between(first_date, history.extent.last))
+        .select(
             *SLICE,
-            "occurred_date AS signal_date",
+            F.col("occurred_date").alias("signal_date"),
             "incident_count",
-            f"{rule.baseline} AS baseline",
-            f"try_divide(incident_count, {rule.baseline}) AS ratio",
-            f"{rule.direction()} AS direction",
+            rule.baseline.alias("baseline"),
+            F.try_divide(count, rule.baseline).alias("ratio"),
+            rule.direction(count).alias("direction"),
         )
         .where("direction IS NOT NULL")
     )
-    alike = f"PARTITION BY {listed(SLICE)}, direction"
-    streaks = signals.selectExpr("*", f"signal_date - row_number() OVER ({alike} ORDER BY signal_date) AS streak")
-    return streaks.selectExpr(
-        "* EXCEPT (streak)", f"row_number() OVER ({alike}, streak ORDER BY signal_date) AS streak_days"
+    alike = Window.partitionBy(*SLICE, "direction").orderBy("signal_date")
+    within_streak = Window.partitionBy(*SLICE, "direction", "streak").orderBy("signal_date")
+    return (
+        # Along consecutive dates, the date minus its number stays the same.
+        signals.withColumn("streak", F.date_sub("signal_date", F.row_number().over(alike)))
+        .withColumn("streak_days", F.row_number().over(within_streak))
+        .drop("streak")
     )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import WEEK_OVER_WEEK, rounded_fraction
 from blotter.functions.calendar import dated
-from blotter.functions.expressions import exprs, literal
+from blotter.functions.conditions import lookup, sum_if
 from blotter.functions.labels import category_label, jurisdiction_label
 from blotter.functions.text import counted, fill, signed_percent
+from blotter.operators.frames import sorted_list
 from blotter.operators.ranking import commonest
+from blotter.reports.windows import occurred_since
+
+NO_DATA = "No incidents are on record yet."
 
 
 def summary(facts: DataFrame, as_of: datetime) -> DataFrame:
@@ -19,48 +24,46 @@ def summary(facts: DataFrame, as_of: datetime) -> DataFrame:
 
     The trailing counts have no upper bound, so incidents dated in the future count as new.
     """
-
-    def ago(days: int) -> str:
-        return literal(as_of - timedelta(days=days))
-
-    conditions = {
-        "total_records": "true",
-        "new_incidents_24h": f"occurred_at >= {ago(1)}",
-        "new_incidents_48h": f"occurred_at >= {ago(2)}",
-        "today_count": dated("occurred_at", as_of.date(), as_of.date()),
-        "last_7d_count": f"occurred_at >= {ago(7)}",
-        "prev_7d_count": f"occurred_at >= {ago(14)} AND occurred_at < {ago(7)}",
-        "unlocated": "latitude IS NULL",
+    counts = {
+        "total_records": F.lit(True),
+        "new_incidents_24h": occurred_since(as_of, 1),
+        "new_incidents_48h": occurred_since(as_of, 2),
+        "today_count": dated(F.col("occurred_at"), as_of.date(), as_of.date()),
+        "last_7d_count": occurred_since(as_of, 7),
+        "prev_7d_count": occurred_since(as_of, 14) & ~occurred_since(as_of, 7),
+        "unlocated": F.isnull("latitude"),
     }
-    slices = facts.groupBy("jurisdiction", "offense_category").agg(
-        *exprs("min(occurred_at) AS earliest", *(f"count_if({test}) AS {name}" for name, test in conditions.items()))
-    )
     margins = (
-        slices.selectExpr("*", "stack(2, true, jurisdiction, false, offense_category) AS (is_source, code)")
-        .groupBy("is_source", "code")
-        .agg(*exprs("min(earliest) AS earliest", *(f"sum({name}) AS {name}" for name in conditions)))
+        facts.groupBy("jurisdiction", "offense_category")
+        .agg(F.min("occurred_at").alias("earliest"), *(F.count_if(test).alias(name) for name, test in counts.items()))
+        .unpivot(["earliest", *counts], ["jurisdiction", "offense_category"], "dimension", "code")
+        .groupBy("dimension", "code")
+        .agg(F.min("earliest").alias("earliest"), *(F.sum(name).alias(name) for name in counts))
     )
-    totals = margins.selectExpr(
-        *(f"coalesce(sum({name}) FILTER (WHERE is_source), 0) AS {name}" for name in conditions),
-        "sort_array(collect_list(struct(code, total_records)) FILTER (WHERE is_source)) AS sources",
-        "date(min(earliest)) AS data_start_date",
-        f"{commonest('code', 'if(is_source, 0, last_7d_count)')} AS top_category",
+    is_source = F.col("dimension") == "jurisdiction"
+    last_week, week_before = F.col("last_7d_count"), F.col("prev_7d_count")
+    totals = margins.agg(
+        *(sum_if(is_source, name).alias(name) for name in counts),
+        sorted_list(F.struct("code", "total_records"), ["code"], is_source).alias("sources"),
+        F.min("earliest").cast("date").alias("data_start_date"),
+        commonest(F.col("code"), F.when(~is_source, last_week)).alias("top_category_7d"),
     )
-    change = rounded_fraction("100 * (last_7d_count - prev_7d_count)", "prev_7d_count", 1)
-    return totals.selectExpr(
+    change = rounded_fraction(100 * (last_week - week_before), week_before, 1)
+    missing = rounded_fraction(100 * F.col("unlocated"), F.col("total_records"), 1)
+    return totals.select(
         "total_records",
-        "sources.code AS sources_active",
-        "sources.total_records AS source_records",
+        F.col("sources.code").alias("sources_active"),
+        F.col("sources.total_records").alias("source_records"),
         "data_start_date",
         "new_incidents_24h",
         "new_incidents_48h",
         "today_count",
         "last_7d_count",
         "prev_7d_count",
-        f"{change} AS pct_change_7d",
-        f"{WEEK_OVER_WEEK.of(f'100 + {change}', '100')} AS direction",
-        "if(last_7d_count > 0, top_category, NULL) AS top_category_7d",
-        f"coalesce({rounded_fraction('100 * unlocated', 'total_records', 1)}, 0D) AS pct_missing_coords",
+        change.alias("pct_change_7d"),
+        WEEK_OVER_WEEK.of(100 + change, F.lit(100)).alias("direction"),
+        "top_category_7d",
+        F.zeroifnull(missing).alias("pct_missing_coords"),
     )
 
 
@@ -68,20 +71,17 @@ def weekly_headline(figures: DataFrame) -> DataFrame:
     """The week's figures from `summary`, with the `sentence` that tells them."""
     volume = fill(
         "The last seven days brought {incidents} in {places}.",
-        incidents=counted("last_7d_count", "incident"),
-        places=f"array_join(transform(sources_active, code -> {jurisdiction_label('code')}), ', ')",
+        incidents=counted(F.col("last_7d_count"), "incident"),
+        places=F.array_join(F.transform("sources_active", jurisdiction_label), ", "),
     )
     trend = fill(
         "That is {direction} the week before ({change}).",
-        direction="if(direction = 'same', 'level with', direction || ' on')",
-        change=f"if(pct_change_7d IS NULL, NULL, {signed_percent('pct_change_7d')})",
+        direction=lookup(F.col("direction"), {"up": "up on", "down": "down on"}, "level with"),
+        change=signed_percent(F.col("pct_change_7d")),
     )
-    leader = fill("{category} led.", category=f"if(last_7d_count > 0, {category_label('top_category_7d')}, NULL)")
-    return figures.selectExpr(
-        "last_7d_count",
-        "pct_change_7d",
-        "direction",
-        "top_category_7d",
-        f"if(total_records = 0, 'No incidents are on record yet.', concat_ws(' ', {volume}, {trend}, {leader}))"
-        " AS sentence",
+    leader = fill("{category} led.", category=category_label(F.col("top_category_7d")))
+    told = F.concat_ws(
+        " ", volume, F.when(F.isnotnull("pct_change_7d"), trend), F.when(F.isnotnull("top_category_7d"), leader)
     )
+    sentence = F.when(F.col("total_records") == 0, NO_DATA).otherwise(told)
+    return figures.select("last_7d_count", "pct_change_7d", "direction", "top_category_7d", sentence.alias("sentence"))

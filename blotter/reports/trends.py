@@ -10,40 +10,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import WEEK_OVER_WEEK, per_100k, percent_change
 from blotter.functions.calendar import bucket_label, bucket_start, bucket_starts
-from blotter.functions.expressions import exprs, for_each, listed, literal, one_of
+from blotter.functions.conditions import constant_structs, sum_if
 from blotter.functions.labels import JURISDICTIONS, POPULATIONS, category_order, population
 from blotter.operators.ranking import top_per_group
 from blotter.reports.periods import Extent, Period
 from blotter.reports.windows import credible_history
-from blotter.storage.scratch import checkpoint
-
-_IN_PERIOD = "occurred_date BETWEEN period_start AND period_end"
-_IN_CATEGORY = "coalesce(offense_category = only_category, true)"
-
-# Counts a row for its own jurisdiction and again for all jurisdictions together, shown as null.
-_BOTH_SCOPES = ["* EXCEPT (jurisdiction)", "explode(array(jurisdiction, NULL)) AS jurisdiction"]
-_SCOPE_POPULATION = f"if(jurisdiction IS NULL, combined_population, {population('jurisdiction')})"
+from blotter.storage.scratch import checkpoint_measured
 
 
 def trend_counts(facts: DataFrame, as_of: datetime) -> DataFrame:
     """`incident_count` per `occurred_date`, jurisdiction and category, without zero rows or typo dates."""
     return (
         credible_history(facts, as_of)
-        .groupBy(*exprs("date(occurred_at) AS occurred_date", "jurisdiction", "offense_category"))
-        .agg(*exprs("count(*) AS incident_count"))
+        .groupBy(F.to_date("occurred_at").alias("occurred_date"), "jurisdiction", "offense_category")
+        .agg(F.count("*").alias("incident_count"))
     )
 
 
 def data_extent(daily: DataFrame) -> DataFrame:
     """One row: the first and last date of `trend_counts` and its jurisdictions, the "active" ones."""
-    return daily.selectExpr(
-        "min(occurred_date) AS first_date",
-        "max(occurred_date) AS last_date",
-        "sort_array(collect_set(jurisdiction)) AS active_jurisdictions",
+    return daily.agg(
+        F.min("occurred_date").alias("first_date"),
+        F.max("occurred_date").alias("last_date"),
+        F.sort_array(F.collect_set("jurisdiction")).alias("active_jurisdictions"),
     )
 
 
@@ -58,35 +52,26 @@ class History:
     @classmethod
     def of(cls, facts: DataFrame, as_of: datetime) -> History:
         """Scan the facts. Without incidents, every report of the history is empty."""
-        daily = checkpoint(trend_counts(facts, as_of))
-        populated = f"filter(active_jurisdictions, code -> {one_of('code', POPULATIONS)})"
-        first, last, codes = data_extent(daily).selectExpr("first_date", "last_date", populated).first()
-        return cls(daily, Extent(first or as_of.date(), last or as_of.date()), sum(map(POPULATIONS.get, codes)))
+        jurisdiction, today = F.col("jurisdiction"), as_of.date()
+        daily, seen = checkpoint_measured(
+            trend_counts(facts, as_of),
+            first=F.min("occurred_date"),
+            last=F.max("occurred_date"),
+            populated=F.collect_set(F.when(jurisdiction.isin(*POPULATIONS), jurisdiction)),
+        )
+        extent = Extent(seen["first"] or today, seen["last"] or today)
+        return cls(daily, extent, sum(POPULATIONS[code] for code in seen["populated"]))
 
     def volume_series(self, periods: Sequence[Period]) -> DataFrame:
-        """Incidents per period, bucket and jurisdiction, with a zero for every empty bucket.
+        """Incidents per period, bucket and jurisdiction, with a zero for every empty bucket, a rate and a label.
 
         A week or month may start before its period; only dates inside the period count.
         """
-        bucket = ["period", "granularity", "bucket_start", "jurisdiction"]
-        zeros = (
-            self.daily.select("jurisdiction")
-            .distinct()
-            .selectExpr("jurisdiction", self._each_period(periods))
-            .where("period_days > 0")
-            .selectExpr(
-                "period",
-                "granularity",
-                f"explode({bucket_starts('period_start', 'period_end', 'granularity')}) AS bucket_start",
-                "coalesce(only_jurisdiction, jurisdiction) AS jurisdiction",
-                "0L AS incident_count",
-            )
-        )
-        counts = self._bucketed(periods).selectExpr(*bucket, "incident_count")
-        return _summed(counts.union(zeros), bucket).selectExpr(
-            "*",
-            f"{per_100k('incident_count', population('jurisdiction'))} AS per_100k",
-            f"{bucket_label('bucket_start', 'granularity')} AS bucket_label",
+        return self._volumes(periods).withColumns(
+            {
+                "per_100k": per_100k(F.col("incident_count"), population(F.col("jurisdiction"))),
+                "bucket_label": bucket_label(F.col("bucket_start"), F.col("granularity")),
+            }
         )
 
     def volume_table(self, period: Period) -> DataFrame:
@@ -95,25 +80,34 @@ class History:
         The total rate divides by the combined population; rates are never added.
         """
         populations = {**POPULATIONS, "total": self._combined_population(period)}
-        counts = listed(f"double({column})" for column in populations)
-        rates = listed(per_100k(column, str(residents)) for column, residents in populations.items())
-        return _by_jurisdiction(self.volume_series([period]), ["bucket_start"]).selectExpr(
-            "bucket_start", f"stack(2, 'count', {counts}, 'per_100k', {rates}) AS (measure, {listed(populations)})"
+        is_count = F.col("measure") == "count"
+        values = (
+            F.when(is_count, F.col(name)).otherwise(per_100k(F.col(name), F.lit(residents))).alias(name)
+            for name, residents in populations.items()
+        )
+        return (
+            _by_jurisdiction(self._volumes([period]), ["bucket_start"])
+            .withColumn("measure", F.explode(F.lit(["count", "per_100k"])))
+            .select("bucket_start", "measure", *values)
         )
 
     def period_totals(self, periods: Sequence[Period]) -> DataFrame:
         """The total, share, daily mean and rates of each period, per active jurisdiction and combined."""
-        counted = self._per_period(periods).selectExpr(
-            "* EXCEPT (incident_count)", f"if({_IN_PERIOD} AND {_IN_CATEGORY}, incident_count, 0) AS incident_count"
-        )
         scope = ["period", "jurisdiction", "period_start", "period_end"]
-        return _summed(counted.selectExpr(*_BOTH_SCOPES), [*scope, "period_days", "combined_population"]).selectExpr(
-            *scope,
-            "incident_count",
-            "try_divide(incident_count, max(incident_count) OVER (PARTITION BY period)) AS share",
-            "incident_count / period_days AS daily_mean",
-            f"{per_100k('incident_count', _SCOPE_POPULATION)} AS per_100k",
-            f"{per_100k('incident_count / period_days', _SCOPE_POPULATION)} AS daily_per_100k",
+        count, residents = F.col("incident_count"), _scope_population()
+        daily_mean = count / F.col("period_days")
+        return (
+            _also_combined(self._per_period(periods))
+            .groupBy(*scope, "period_days", "combined_population")
+            .agg(sum_if(F.col("in_period") & F.col("in_category"), "incident_count").alias("incident_count"))
+            .select(
+                *scope,
+                "incident_count",
+                F.try_divide(count, F.max(count).over(Window.partitionBy("period"))).alias("share"),
+                daily_mean.alias("daily_mean"),
+                per_100k(count, residents).alias("per_100k"),
+                per_100k(daily_mean, residents).alias("daily_per_100k"),
+            )
         )
 
     def category_deltas(self, periods: Sequence[Period]) -> DataFrame:
@@ -121,65 +115,57 @@ class History:
 
         There is no comparison if that period starts before the data: it would only show the data's edge.
         """
-        prior_start = "date_sub(period_start, period_days)"
-        covered = f"every({prior_start} >= {literal(self.extent.first)})"
+        prior_start, in_period = F.date_sub("period_start", "period_days"), F.col("in_period")
+        in_either = F.col("occurred_date").between(prior_start, F.col("period_end"))
+        is_covered = F.every(prior_start >= self.extent.first)
         return (
-            self._per_period(periods)
-            .where(f"occurred_date BETWEEN {prior_start} AND period_end AND {_IN_CATEGORY}")
-            .selectExpr(*_BOTH_SCOPES)
+            _also_combined(self._per_period(periods).where(in_either & F.col("in_category")))
             .groupBy("period", "jurisdiction", "offense_category")
             .agg(
-                *exprs(
-                    f"sum(if({_IN_PERIOD}, incident_count, 0)) AS incident_count",
-                    f"if({covered}, sum(if({_IN_PERIOD}, 0, incident_count)), NULL) AS prior_count",
-                )
+                sum_if(in_period, "incident_count").alias("incident_count"),
+                F.when(is_covered, sum_if(~in_period, "incident_count")).alias("prior_count"),
             )
             .where("incident_count > 0")
-            .selectExpr(
-                "*",
-                f"{percent_change('incident_count', 'prior_count')} AS pct_change",
-                f"{_category_position('period, jurisdiction', 'incident_count')} AS position",
-            )
+            .withColumn("pct_change", percent_change(F.col("incident_count"), F.col("prior_count")))
+            .withColumn("position", _category_position(["period", "jurisdiction"], "incident_count"))
         )
 
     def category_crosstab(self, periods: Sequence[Period]) -> DataFrame:
         """One row per period and category, with a column per jurisdiction and a total, largest first."""
         table = _by_jurisdiction(self._bucketed(periods), ["period", "offense_category"])
-        return table.selectExpr("*", f"{_category_position('period', 'total')} AS position")
+        return table.withColumn("position", _category_position(["period"], "total"))
 
     def peak_buckets(self, periods: Sequence[Period]) -> DataFrame:
         """The busiest bucket of each period, the earliest on ties, per jurisdiction and combined."""
         scope = ["period", "jurisdiction"]
-        scoped = self._bucketed(periods).selectExpr(*_BOTH_SCOPES)
-        buckets = _summed(scoped, [*scope, "bucket_start", "combined_population"])
-        return top_per_group(buckets, scope, "incident_count DESC, bucket_start", 1).selectExpr(
-            *scope, "bucket_start", "incident_count", f"{per_100k('incident_count', _SCOPE_POPULATION)} AS per_100k"
+        buckets = _summed(_also_combined(self._bucketed(periods)), [*scope, "bucket_start", "combined_population"])
+        rate = per_100k(F.col("incident_count"), _scope_population())
+        return top_per_group(buckets, scope, [F.desc("incident_count"), "bucket_start"], 1).select(
+            *scope, "bucket_start", "incident_count", rate.alias("per_100k")
         )
 
     def weekly_changes(self) -> DataFrame:
         """For every jurisdiction and date with two weeks of history, the last seven days against the seven before."""
-        days = self.volume_series([Period("all", self.extent.first, self.extent.last, "day")])
-        by_date = "PARTITION BY jurisdiction ORDER BY bucket_start"
+        by_date = Window.partitionBy("jurisdiction").orderBy("bucket_start")
+        weeks = F.col("last_7d_count"), F.col("prev_7d_count")
         return (
-            days.selectExpr(
+            self._volumes([Period("all", self.extent.first, self.extent.last, "day")])
+            .select(
                 "jurisdiction",
-                "bucket_start AS end_date",
-                f"sum(incident_count) OVER ({by_date} ROWS 6 PRECEDING) AS last_7d_count",
-                f"sum(incident_count) OVER ({by_date} ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) AS prev_7d_count",
-            )
-            .where(f"end_date >= {literal(self.extent.first + timedelta(days=13))}")
-            .selectExpr(
-                "*",
-                f"{percent_change('last_7d_count', 'prev_7d_count')} AS pct_change",
-                f"{WEEK_OVER_WEEK.of('last_7d_count', 'prev_7d_count')} AS direction",
+                F.col("bucket_start").alias("end_date"),
+                F.sum("incident_count").over(by_date.rowsBetween(-6, 0)).alias("last_7d_count"),
+                F.sum("incident_count").over(by_date.rowsBetween(-13, -7)).alias("prev_7d_count"),
             )
+            .where(F.col("end_date") >= self.extent.first + timedelta(days=13))
+            .withColumns({"pct_change": percent_change(*weeks), "direction": WEEK_OVER_WEEK.of(*weeks)})
         )
 
     def _combined_population(self, period: Period) -> int:
         return self.active_population if period.jurisdiction is None else POPULATIONS.get(period.jurisdiction, 0)
 
-    def _each_period(self, periods: Sequence[Period]) -> str:
-        return for_each(
+    def _each_period(self, periods: Sequence[Period]) -> Column:
+        """A generator that repeats a row once per period, with the period's settings as columns."""
+        settings = (
             {
                 "period": period.name,
                 "period_start": period.first,
@@ -192,28 +178,60 @@ class History:
             }
             for period in periods
         )
+        return F.inline(constant_structs(settings))
 
     def _per_period(self, periods: Sequence[Period]) -> DataFrame:
         """The daily counts of all dates, once for each period whose jurisdiction they match."""
-        rows = self.daily.selectExpr("*", self._each_period(periods))
-        return rows.where("period_days > 0 AND coalesce(jurisdiction = only_jurisdiction, true)")
+        return (
+            self.daily.select("*", self._each_period(periods))
+            .where("period_days > 0 AND coalesce(jurisdiction = only_jurisdiction, true)")
+            .selectExpr(
+                "*",
+                "occurred_date BETWEEN period_start AND period_end AS in_period",
+                "coalesce(offense_category = only_category, true) AS in_category",
+            )
+        )
 
     def _bucketed(self, periods: Sequence[Period]) -> DataFrame:
         """The daily counts that each period includes, with their bucket."""
-        included = self._per_period(periods).where(f"{_IN_PERIOD} AND {_IN_CATEGORY}")
-        return included.selectExpr("*", f"{bucket_start('occurred_date', 'granularity')} AS bucket_start")
+        included = self._per_period(periods).where("in_period AND in_category")
+        return included.withColumn("bucket_start", bucket_start(F.col("occurred_date"), F.col("granularity")))
+
+    def _volumes(self, periods: Sequence[Period]) -> DataFrame:
+        """The count of every bucket. Adding a zero row for each fills the gaps without a join."""
+        bucket = ["period", "granularity", "bucket_start", "jurisdiction"]
+        starts = bucket_starts(F.col("period_start"), F.col("period_end"), F.col("granularity"))
+        zeros = (
+            self.daily.select("jurisdiction")
+            .distinct()
+            .select("jurisdiction", self._each_period(periods))
+            .where("period_days > 0")
+            .withColumns({"jurisdiction": F.coalesce("only_jurisdiction", "jurisdiction"), "incident_count": F.lit(0)})
+            .withColumn("bucket_start", F.explode(starts))
+        )
+        return _summed(self._bucketed(periods).unionByName(zeros, allowMissingColumns=True), bucket)
+
+
+def _also_combined(counts: DataFrame) -> DataFrame:
+    """Each row for its own jurisdiction, and again for all jurisdictions together, shown as null."""
+    return counts.withColumn("jurisdiction", F.explode(F.array("jurisdiction", F.lit(None))))
+
+
+def _scope_population() -> Column:
+    jurisdiction = F.col("jurisdiction")
+    return F.when(jurisdiction.isNull(), F.col("combined_population")).otherwise(population(jurisdiction))
 
 
 def _summed(counts: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*group_by).agg(*exprs("sum(incident_count) AS incident_count"))
+    return counts.groupBy(*group_by).agg(F.sum("incident_count").alias("incident_count"))
 
 
 def _by_jurisdiction(counts: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Pivot the known jurisdictions into columns. The total includes unknown ones."""
-    columns = [f"sum(if(jurisdiction = {literal(code)}, incident_count, 0)) AS {code}" for code in JURISDICTIONS]
-    return counts.groupBy(*group_by).agg(*exprs(*columns, "sum(incident_count) AS total"))
+    columns = (sum_if(F.col("jurisdiction") == code, "incident_count").alias(code) for code in JURISDICTIONS)
+    return counts.groupBy(*group_by).agg(*columns, F.sum("incident_count").alias("total"))
 
 
-def _category_position(within: str, count: str) -> str:
-    order = f"{count} DESC, {category_order('offense_category')}, offense_category"
-    return f"row_number() OVER (PARTITION BY {within} ORDER BY {order})"
+def _category_position(within: Sequence[str], count: str) -> Column:
+    order = F.desc(count), category_order(F.col("offense_category")), "offense_category"
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.calendar import dated
-from blotter.functions.expressions import between
+from blotter.functions.calendar import dated, wall_clock
 from blotter.schema import HISTORY_START
 
 RECENT_DAYS = 90
@@ -16,9 +16,14 @@ RECENT_DAYS = 90
 CLOCK_ALLOWANCE = timedelta(days=1)
 
 
-def is_recent(as_of: datetime, days: int = RECENT_DAYS) -> str:
+def occurred_since(as_of: datetime, days: int) -> Column:
+    """Whether an incident occurred `days` before `as_of` or later, however far in the future."""
+    return F.col("occurred_at") >= wall_clock(as_of - timedelta(days=days))
+
+
+def is_recent(as_of: datetime, days: int = RECENT_DAYS) -> Column:
     """Whether an incident occurred within the last `days`."""
-    return between("occurred_at", as_of - timedelta(days=days), as_of + CLOCK_ALLOWANCE)
+    return occurred_since(as_of, days) & (F.col("occurred_at") <= wall_clock(as_of + CLOCK_ALLOWANCE))
 
 
 def recent(facts: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFrame:
@@ -28,4 +33,4 @@ def recent(facts: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFr
 
 def credible_history(facts: DataFrame, as_of: datetime) -> DataFrame:
     """The incidents from the start of the history through today, which leaves out typo years."""
-    return facts.where(dated("occurred_at", HISTORY_START, as_of.date()))
+    return facts.where(dated(F.col("occurred_at"), HISTORY_START, as_of.date()))

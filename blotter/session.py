@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 # These settings only affect speed. No result depends on them, nor on the session's time zone.
@@ -29,11 +30,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent jobs at once, so that one job's stragglers do not leave the cluster idle.
 
     Every job runs to its end; the first failure, in the order given, is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-    return {name: job.result() for name, job in running.items()}
+        running = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
+    return {key: job.result() for key, job in running.items()}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import array_of, exprs, first_match, listed, literal, struct_of
+from blotter.functions.conditions import constant_structs, first_match
 from blotter.functions.text import WHITE_SPACE
 from blotter.sources.feeds import DC, DC_PINNED_LAYERS, Feed
-from blotter.sources.responses import final_responses, parse_fields, parse_layers
+from blotter.sources.responses import final_responses, parse_fields, parse_layers, responses_of
 
 # How dc names its yearly layers, for example "Crime Incidents - 2026" or "Crime Incidents in 2026".
 YEAR_LAYER_NAME = rf"(?i)Crime Incidents[{WHITE_SPACE}]*(?:-|in)?[{WHITE_SPACE}]*(\d{{4}})"
@@ -21,25 +22,24 @@ def year_layers(responses: DataFrame) -> DataFrame:
     Where several layers name one year, the last listed wins. A run whose listing is missing, broken or names no
     year gets the pinned layers.
     """
-    responses = responses.where(f"source = {literal(DC.name)}")
+    responses = responses_of(responses, DC)
     discovered = (
         parse_layers(final_responses(responses.where("kind = 'layers'"), ["run_id"]))
-        .selectExpr("run_id", "posexplode(layers) AS (place, layer)")
-        .selectExpr("*", f"try_cast(regexp_extract(layer.name, {literal(YEAR_LAYER_NAME)}) AS INT) AS layer_year")
+        .select("run_id", F.posexplode("layers").alias("place", "layer"))
+        .withColumn("layer_year", F.regexp_extract("layer.name", YEAR_LAYER_NAME, 1).try_cast("int"))
         .where("layer_year IS NOT NULL")
         .groupBy("run_id", "layer_year")
-        .agg(*exprs("max_by(layer.id, place) AS layer_no"))
+        .agg(F.max_by("layer.id", "place").alias("layer_no"))
         .groupBy("run_id")
-        .agg(*exprs("collect_list(struct(layer_year, layer_no)) AS years"))
+        .agg(F.collect_list(F.struct("layer_year", "layer_no")).alias("years"))
     )
-    pinned = listed(struct_of({"layer_year": year, "layer_no": layer}) for year, layer in DC_PINNED_LAYERS.items())
+    pinned = constant_structs({"layer_year": year, "layer_no": layer} for year, layer in DC_PINNED_LAYERS.items())
+    origin = F.when(F.isnull("years"), "pinned").otherwise("listing")
     return (
         responses.select("run_id")
         .distinct()
         .join(discovered, "run_id", "left")
-        .selectExpr(
-            "run_id", f"inline(coalesce(years, array({pinned})))", "if(years IS NULL, 'pinned', 'listing') AS origin"
-        )
+        .select("run_id", F.inline(F.coalesce("years", pinned)), origin.alias("origin"))
     )
 
 
@@ -47,7 +47,7 @@ def first_layers(responses: DataFrame) -> DataFrame:
     """The `layer_no` that each run and endpoint of one feed lists first. Services that list none are left out."""
     return (
         parse_layers(final_responses(responses.where("kind = 'layers'"), SERVICE))
-        .selectExpr(*SERVICE, "get(layers, 0).id AS layer_no")
+        .select(*SERVICE, F.get("layers", 0)["id"].alias("layer_no"))
         .where("layer_no IS NOT NULL")
     )
 
@@ -59,14 +59,11 @@ def usable_services(responses: DataFrame, feed: Feed) -> DataFrame:
     layer has.
     """
     layer = [*SERVICE, "layer_no"]
-    cursor = first_match((f"array_contains(fields.name, {literal(field)})", field) for field in feed.cursor_fields)
+    cursor_field = first_match((F.array_contains("fields.name", field), field) for field in feed.cursor_fields)
+    listed_fields = F.array_intersect(F.lit(list(feed.fields)), "fields.name")
     return (
         parse_fields(final_responses(responses.where("kind = 'fields'"), layer))
-        .selectExpr(
-            *layer,
-            f"{cursor} AS cursor_field",
-            f"array_intersect({array_of(feed.fields)}, fields.name) AS listed_fields",
-        )
+        .select(*layer, cursor_field.alias("cursor_field"), listed_fields.alias("listed_fields"))
         .where("cursor_field IS NOT NULL")
         .join(first_layers(responses), layer, "left_semi")
     )

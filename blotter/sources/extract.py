@@ -9,16 +9,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import between, exprs, literal, one_of
+from blotter.functions.calendar import wall_clock
+from blotter.functions.conditions import lookup, sum_if
 from blotter.operators.joins import broadcast_if_small
 from blotter.sources.discovery import SERVICE, usable_services, year_layers
 from blotter.sources.feeds import DC, FAIRFAX, PGC, PGC_HISTORY_END, PWC, PWC_LAYER, Feed
 from blotter.sources.raw_zone import landed_columns
-from blotter.sources.responses import final_responses, flatten_records, parse_pages
-from blotter.storage.scratch import checkpoint, stage
+from blotter.sources.responses import final_responses, flatten_records, parse_pages, responses_of
+from blotter.storage.scratch import checkpoint_measured, stage
 
 MAX_BROADCAST_FAILURES = 500_000
 
@@ -36,30 +37,28 @@ class Extraction:
 
 def extract(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> Extraction:
     """Parse the feed's pages once and keep the records whose cursor lies strictly after `since`."""
-    responses = responses.where(f"source = {literal(feed.name)}")
+    responses = responses_of(responses, feed)
     if feed is FAIRFAX:
         unit, rows = SERVICE, _service_rows(responses, feed)
     else:
         unit, rows = ["run_id"], _rows(_wanted_pages(responses, feed, since, as_of), feed, feed.cursor)
-    rows = stage(
-        rows.where(f"broken OR cursor > {literal(since)}").selectExpr(*landed_columns(feed), "cursor", "broken")
+    is_new = F.col("cursor") > wall_clock(since)
+    rows = stage(rows.where(F.col("broken") | is_new).select(*landed_columns(feed), "cursor", "broken"))
+
+    succeeded = ~F.col("failed")
+    outcomes, totals = checkpoint_measured(
+        rows.groupBy(*unit).agg(
+            F.bool_or("broken").alias("failed"), F.count("*").alias("records"), F.max("cursor").alias("cursor")
+        ),
+        record_count=sum_if(succeeded, "records"),
+        greatest_cursor=F.max(F.when(succeeded, F.col("cursor"))),
+        failure_count=F.count_if("failed"),
     )
-
-    totals = (
-        rows.groupBy(*unit)
-        .agg(*exprs("any(broken) AS failed", "count(*) AS records", "max(cursor) AS cursor"))
-        .selectExpr(
-            "coalesce(sum(records) FILTER (WHERE NOT failed), 0) AS record_count",
-            "max(cursor) FILTER (WHERE NOT failed) AS greatest_cursor",
-            "count_if(failed) AS failure_count",
-        )
-        .first()
-    )
-    failures = rows.where("broken").selectExpr(*unit).distinct()
-    if totals.failure_count:
-        few = totals.failure_count <= MAX_BROADCAST_FAILURES
-        rows = rows.join(F.broadcast(failures) if few else failures, unit, "left_anti")
-    return Extraction(records=rows.drop("cursor", "broken"), failures=failures, **totals.asDict())
+    failures = outcomes.where("failed").select(*unit)
+    if totals["failure_count"]:
+        are_few = totals["failure_count"] <= MAX_BROADCAST_FAILURES
+        rows = rows.join(F.broadcast(failures) if are_few else failures, unit, "left_anti")
+    return Extraction(records=rows.drop("cursor", "broken"), failures=failures, **totals)
 
 
 def pgc_endpoints(since: datetime) -> list[str]:
@@ -69,33 +68,31 @@ def pgc_endpoints(since: datetime) -> list[str]:
 
 def wanted_year_layers(responses: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
     """The `run_id` and `layer_no` of the dc layers that can hold records after `since`."""
-    years = between("layer_year", since.year, as_of.year)
-    return year_layers(responses).where(years).select("run_id", "layer_no").distinct()
+    layers = year_layers(responses).where(F.col("layer_year").between(since.year, as_of.year))
+    return layers.select("run_id", "layer_no").distinct()
 
 
 def _wanted_pages(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> DataFrame:
     pages = responses.where("kind = 'page'")
     if feed is PGC:
-        return pages.where(one_of("endpoint", pgc_endpoints(since)))
+        return pages.where(F.col("endpoint").isin(pgc_endpoints(since)))
     if feed is PWC:
-        return pages.where(f"layer_no = {PWC_LAYER}")
+        return pages.where(F.col("layer_no") == PWC_LAYER)
     if feed is DC:
-        layers = checkpoint(wanted_year_layers(responses, since, as_of))
-        return pages.join(broadcast_if_small(layers), ["run_id", "layer_no"], "left_semi")
+        layers = broadcast_if_small(wanted_year_layers(responses, since, as_of))
+        return pages.join(layers, ["run_id", "layer_no"], "left_semi")
     return pages
 
 
 def _service_rows(responses: DataFrame, feed: Feed) -> DataFrame:
     """The rows of a feed whose services each have their own layer, fields and cursor."""
-    services = checkpoint(usable_services(responses, feed))
-    pages = responses.where("kind = 'page'").join(broadcast_if_small(services), [*SERVICE, "layer_no"])
-    choices = " ".join(f"WHEN {literal(field)} THEN {field.lower()}" for field in feed.cursor_fields)
-    unusable = responses.selectExpr(*SERVICE, "true AS broken").distinct().join(services, SERVICE, "left_anti")
-    rows = _rows(pages, feed, feed.time(f"CASE cursor_field {choices} END"))
-    return rows.unionByName(unusable, allowMissingColumns=True)
+    services = broadcast_if_small(usable_services(responses, feed))
+    pages = responses.where("kind = 'page'").join(services, [*SERVICE, "layer_no"])
+    cursor = lookup(F.col("cursor_field"), {field: F.col(field.lower()) for field in feed.cursor_fields})
+    unusable = responses.select(*SERVICE, F.lit(True).alias("broken")).distinct().join(services, SERVICE, "left_anti")
+    return _rows(pages, feed, feed.time(cursor)).unionByName(unusable, allowMissingColumns=True)
 
 
-def _rows(pages: DataFrame, feed: Feed, cursor: str) -> DataFrame:
+def _rows(pages: DataFrame, feed: Feed, cursor: Column) -> DataFrame:
     """Choosing the final attempts shuffles by request, which spreads even one huge run over all tasks."""
-    parsed = parse_pages(final_responses(pages), feed.protocol)
-    return flatten_records(parsed, feed).selectExpr("*", f"{cursor} AS cursor")
+    return flatten_records(parse_pages(final_responses(pages), feed.protocol), feed).withColumn("cursor", cursor)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum
 
-from blotter.functions.expressions import listed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from blotter.functions.parsing import epoch_time, iso_time
 from blotter.schema import BATCH_COLUMNS
 
@@ -51,11 +53,11 @@ class Feed:
         return {**dict.fromkeys(self.columns, "string"), **BATCH_COLUMNS}
 
     @property
-    def cursor(self) -> str:
-        """The time by which a raw row was pulled, as an expression."""
-        return self.time(f"coalesce({listed(field.lower() for field in self.cursor_fields)})")
+    def cursor(self) -> Column:
+        """The time by which a raw row was pulled."""
+        return self.time(F.coalesce(*(field.lower() for field in self.cursor_fields)))
 
-    def time(self, text: str) -> str:
+    def time(self, text: Column) -> Column:
         """Read a time in this feed's format."""
         return iso_time(text) if self.protocol is Protocol.SOCRATA else epoch_time(text)
 

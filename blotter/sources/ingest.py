@@ -7,12 +7,13 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import literal
 from blotter.session import run_together
 from blotter.sources.extract import Extraction, extract
 from blotter.sources.feeds import FAIRFAX, Feed
 from blotter.sources.raw_zone import RawZone
+from blotter.sources.responses import responses_of
 from blotter.sources.watermarks import Watermarks
 from blotter.storage.files import Document
 
@@ -42,8 +43,9 @@ def ingest(responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermar
 
 
 def _label(responses: DataFrame, feed: Feed) -> str:
-    own = responses.where(f"source = {literal(feed.name)}")
-    return own.selectExpr("concat_ws('', 'pull', hex(bit_xor(xxhash64(response_id, run_id, fetched_at))))").first()[0]
+    """A name that depends on which responses there are, but not on their order."""
+    fingerprint = F.hex(F.bit_xor(F.xxhash64("response_id", "run_id", "fetched_at")))
+    return f"pull{responses_of(responses, feed).agg(fingerprint).first()[0] or ''}"
 
 
 def _land(extraction: Extraction, feed: Feed, zone: RawZone, label: str) -> Document:

@@ -6,21 +6,24 @@ whatever happened on the network can be replayed and audited.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.functions.expressions import array_of, exprs, listed, literal, lookup
-from blotter.operators.frames import constant_frame, union_all
+from blotter.functions.conditions import lookup
+from blotter.operators.frames import local_frame, union_all
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import RESPONSE_COLUMNS
 from blotter.sources.discovery import first_layers, usable_services
 from blotter.sources.extract import pgc_endpoints, wanted_year_layers
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, PWC_LAYER, Feed, Protocol
 from blotter.sources.fetching import ATTEMPT_SCHEMA, Client
+from blotter.sources.responses import responses_of
 from blotter.sources.watermarks import Watermarks
-from blotter.storage.scratch import checkpoint, stage
+from blotter.storage.scratch import stage
 
 _FAIRFAX_SERVICES = "https://services9.arcgis.com/kYvfX7YK8OobHItA/arcgis/rest/services"
 _PWC_SERVICES = "https://services2.arcgis.com/0Q7l03Ls62VG0fy4/arcgis/rest/services"
@@ -41,7 +44,7 @@ URLS = {
     PWC: {"reports": f"{_PWC_SERVICES}/Public_Crime_Reports/FeatureServer"},
 }
 
-# The spatial reference of plain latitude and longitude.
+# The code of the coordinate system of plain latitude and longitude.
 WGS84 = 4326
 
 # The kinds of request, in the order in which each needs the answers to the one before.
@@ -53,92 +56,96 @@ def pull(spark: SparkSession, watermarks: Watermarks, as_of: datetime, client: C
     since = {feed: watermarks.since(feed) for feed in URLS}
     run_id = int(as_of.replace(tzinfo=UTC).timestamp())
 
-    def endpoints(feed: Feed, names: list[str] | None = None) -> DataFrame:
-        layer = PWC_LAYER if feed is PWC else None
-        return constant_frame(spark, ({"endpoint": name, "layer_no": layer} for name in names or URLS[feed]))
+    def endpoints(names: Iterable[str], layer_no: int | None = None) -> DataFrame:
+        return local_frame(spark, "endpoint string, layer_no int", [(name, layer_no) for name in names])
 
     def fetch(kind: str, *requests: DataFrame) -> DataFrame:
         return _fetch(union_all(requests), kind, run_id, client)
 
-    layers = fetch("layers", *(_listing_requests(endpoints(feed), feed) for feed in (DC, FAIRFAX)))
-    fairfax_layers = layers.where(f"source = {literal(FAIRFAX.name)}")
+    layers = fetch("layers", *(_listing_requests(endpoints(URLS[feed]), feed) for feed in (DC, FAIRFAX)))
+    fairfax_layers = responses_of(layers, FAIRFAX)
     fields = fetch("fields", _listing_requests(first_layers(fairfax_layers), FAIRFAX))
 
     (dc_endpoint,) = URLS[DC]
     pulls = {
-        MOCO: endpoints(MOCO),
-        DC: wanted_year_layers(layers, since[DC], as_of).selectExpr("layer_no", f"{literal(dc_endpoint)} AS endpoint"),
-        PGC: endpoints(PGC, pgc_endpoints(since[PGC])),
+        MOCO: endpoints(URLS[MOCO]),
+        DC: wanted_year_layers(layers, since[DC], as_of).withColumn("endpoint", F.lit(dc_endpoint)),
+        PGC: endpoints(pgc_endpoints(since[PGC])),
         FAIRFAX: usable_services(fairfax_layers.union(fields), FAIRFAX),
-        PWC: endpoints(PWC),
+        PWC: endpoints(URLS[PWC], PWC_LAYER),
     }
     pages = fetch("page", *(_page_requests(pulls[feed], feed, since[feed], client.lanes) for feed in pulls))
-    return union_all([layers, fields, _up_to_short_page(pages)]).selectExpr(*RESPONSE_COLUMNS)
+    return union_all([layers, fields, _up_to_short_page(pages)]).select(*RESPONSE_COLUMNS)
 
 
 def _listing_requests(targets: DataFrame, feed: Feed) -> DataFrame:
     """Ask a service for its layers, or, given a `layer_no`, that layer for its fields."""
-    return targets.selectExpr(*_addressed(feed, "layer_no"), "map('f', 'json') AS parameters")
+    return _requests(targets, feed, [F.col("layer_no")], {"f": "json"})
 
 
 def _page_requests(pulls: DataFrame, feed: Feed, since: datetime, lanes: int) -> DataFrame:
     """One request per pull and lane. The service applies the time filter and the field list."""
     if feed.protocol is Protocol.SOCRATA:
-        (cursor,) = feed.cursor_fields
-        path, offset_parameter = "NULL", "$offset"
-        parameters = {
-            "$where": literal(f"{cursor} > '{since:%Y-%m-%dT%H:%M:%S}'"),
-            "$order": literal(f"{cursor} ASC, :id"),
-            "$limit": literal(str(feed.page_size)),
-        }
+        requests, offset_parameter = _socrata_requests(pulls, feed, since), "$offset"
     else:
-        discovered = "cursor_field" in pulls.columns
-        cursor = "cursor_field" if discovered else literal(feed.cursor_fields[0])
-        allowed = "listed_fields" if discovered else array_of(feed.fields)
-        path, offset_parameter = "layer_no || '/query'", "resultOffset"
-        parameters = {
-            "where": f"""{cursor} || {literal(f" > TIMESTAMP '{since:%Y-%m-%d %H:%M:%S}'")}""",
-            "orderByFields": f"{cursor} || ' ASC'",
-            "outFields": f"array_join({allowed}, ',')" if feed.has_private_fields else "'*'",
-            "returnGeometry": literal(str(feed.has_geometry).lower()),
-            "outSR": literal(str(WGS84)),
-            "resultRecordCount": literal(str(feed.page_size)),
-            "f": "'json'",
-        }
-    return pulls.selectExpr(
-        *_addressed(feed, path),
-        f"map({listed(f'{literal(name)}, {value}' for name, value in parameters.items())}) AS parameters",
-        f"{literal(offset_parameter)} AS offset_parameter",
-        f"{feed.page_size} AS page_size",
-        f"explode({array_of(range(lanes))}) AS lane",
-    )
+        requests, offset_parameter = _arcgis_requests(pulls, feed, since), "resultOffset"
+    paging = {"offset_parameter": F.lit(offset_parameter), "page_size": F.lit(feed.page_size)}
+    return requests.withColumns(paging).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+
+
+def _socrata_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame:
+    """Ordering by the row id as well keeps records with equal times from slipping between pages."""
+    (cursor,) = feed.cursor_fields
+    parameters = {
+        "$where": f"{cursor} > '{since:%Y-%m-%dT%H:%M:%S}'",
+        "$order": f"{cursor} ASC, :id",
+        "$limit": str(feed.page_size),
+    }
+    return _requests(pulls, feed, [], parameters)
+
+
+def _arcgis_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame:
+    """A discovered service is asked by its own cursor and for its own fields."""
+    is_discovered = "cursor_field" in pulls.columns
+    cursor = F.col("cursor_field") if is_discovered else F.lit(feed.cursor_fields[0])
+    allowed = F.array_join("listed_fields", ",") if is_discovered else ",".join(feed.fields)
+    parameters = {
+        "where": F.concat(cursor, F.lit(f" > TIMESTAMP '{since:%Y-%m-%d %H:%M:%S}'")),
+        "orderByFields": F.concat(cursor, F.lit(" ASC")),
+        "outFields": allowed if feed.has_private_fields else "*",
+        "returnGeometry": str(feed.has_geometry).lower(),
+        "outSR": str(WGS84),
+        "resultRecordCount": str(feed.page_size),
+        "f": "json",
+    }
+    return _requests(pulls, feed, [F.col("layer_no"), F.lit("query")], parameters)
 
 
-def _addressed(feed: Feed, path: str) -> list[str]:
-    return [
-        f"{literal(feed.name)} AS source",
+def _requests(targets: DataFrame, feed: Feed, path: list[Column], parameters: dict[str, Column | str]) -> DataFrame:
+    return targets.select(
+        F.lit(feed.name).alias("source"),
         "endpoint",
-        "int(layer_no) AS layer_no",
-        f"concat_ws('/', {lookup('endpoint', URLS[feed])}, string({path})) AS url",
-        f"{literal(feed.protocol is Protocol.SOCRATA)} AS takes_token",
-    ]
+        "layer_no",
+        F.concat_ws("/", lookup(F.col("endpoint"), URLS[feed]), *(part.cast("string") for part in path)).alias("url"),
+        F.create_map(*(F.lit(part) for parameter in parameters.items() for part in parameter)).alias("parameters"),
+        F.lit(feed.protocol is Protocol.SOCRATA).alias("takes_token"),
+    )
 
 
 def _fetch(requests: DataFrame, kind: str, run_id: int, client: Client) -> DataFrame:
     """Make the requests once and store the answers, so that no later step asks the services again."""
-    spread = requests.selectExpr("*", f"{literal(kind)} AS kind").repartition(len(URLS) * client.lanes)
+    response_id = F.monotonically_increasing_id() * len(_KINDS) + _KINDS.index(kind)
     return stage(
-        spread.mapInArrow(client.fetch, from_arrow_schema(ATTEMPT_SCHEMA, prefer_timestamp_ntz=True)).selectExpr(
-            f"monotonically_increasing_id() * {len(_KINDS)} + {_KINDS.index(kind)} AS response_id",
-            f"{run_id}L AS run_id",
-            "*",
-        )
+        requests.withColumn("kind", F.lit(kind))
+        .repartition(len(URLS) * client.lanes if kind == "page" else client.lanes)
+        .mapInArrow(client.fetch, from_arrow_schema(ATTEMPT_SCHEMA, prefer_timestamp_ntz=True))
+        .withColumns({"response_id": response_id, "run_id": F.lit(run_id).cast("bigint")})
     )
 
 
 def _up_to_short_page(pages: DataFrame) -> DataFrame:
     """Drop what the other lanes fetched beyond the end of a pull."""
-    pages = pages.selectExpr("*", "concat_ws('/', source, endpoint, layer_no) AS pull")
-    ends = checkpoint(pages.where("is_short").groupBy("pull").agg(*exprs("min(page_offset) AS last_offset")))
+    pages = pages.withColumn("pull", F.struct("source", "endpoint", "layer_no"))
+    ends = pages.where("is_short").groupBy("pull").agg(F.min("page_offset").alias("last_offset"))
     with_ends = pages.join(broadcast_if_small(ends), "pull", "left")
     return with_ends.where("last_offset IS NULL OR page_offset <= last_offset").drop("pull", "last_offset")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, one_of
 from blotter.sources.feeds import FEEDS, Protocol
 from blotter.sources.responses import parse_pages
 
@@ -21,31 +21,30 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     follow it. The chain is whole when every offset but 0 is announced exactly once and every announced offset
     was fetched.
     """
-    announced_offset = "if(records >= page_size AND page_size > 0, bigint(page_offset) + page_size, NULL)"
+    offset, size = F.col("offset"), F.col("page_size")
+    next_offset = F.when((F.col("records") >= size) & (size > 0), F.col("page_offset").cast("bigint") + size)
+    is_fetched = F.col("announced") == 0
     offsets = (
         _final_pages(responses)
-        .selectExpr("*", f"posexplode(array(page_offset, {announced_offset})) AS (announced, offset)")
-        .where("announced = 0 OR offset IS NOT NULL")
+        .select("*", F.posexplode(F.array("page_offset", next_offset)).alias("announced", "offset"))
+        .where(is_fetched | offset.isNotNull())
         .groupBy(*PULL, "offset")
         .agg(
-            *exprs(
-                "sum(announced) AS announcements",
-                "sum(attempts) FILTER (WHERE announced = 0) AS attempts",
-                "sum(records) FILTER (WHERE announced = 0) AS records",
-                "max(page_size) FILTER (WHERE announced = 0) AS page_size",
-            )
+            F.sum("announced").alias("announcements"),
+            *(F.sum(F.when(is_fetched, F.col(name))).alias(name) for name in ("attempts", "records", "page_size")),
         )
     )
-    linked = "coalesce(offset >= 0 AND page_size > 0 AND announcements = if(offset = 0, 0, 1), false)"
+    is_linked = (offset >= 0) & (size > 0) & (F.col("announcements") == F.when(offset == 0, 0).otherwise(1))
+    status = (
+        F.when(F.count("records") < F.count("attempts"), "broken")
+        .when(F.count_if(is_linked) == F.count("*"), "complete")
+        .otherwise("unfinished")
+    )
     return offsets.groupBy(*PULL).agg(
-        *exprs(
-            "sum(attempts) AS attempts",
-            "count(attempts) AS pages",
-            "coalesce(sum(records), 0) AS records",
-            f"""CASE WHEN count(records) < count(attempts) THEN 'broken'
-                     WHEN every({linked}) THEN 'complete'
-                     ELSE 'unfinished' END AS status""",
-        )
+        F.sum("attempts").alias("attempts"),
+        F.count("attempts").alias("pages"),
+        F.zeroifnull(F.sum("records")).alias("records"),
+        status.alias("status"),
     )
 
 
@@ -55,21 +54,17 @@ def _final_pages(responses: DataFrame) -> DataFrame:
     Bodies are reduced to counts where they are read, so none is shuffled.
     """
     pages = responses.where("kind = 'page'")
-    is_socrata = one_of("source", (feed.name for feed in FEEDS if feed.protocol is Protocol.SOCRATA))
+    is_socrata = F.col("source").isin([feed.name for feed in FEEDS if feed.protocol is Protocol.SOCRATA])
     socrata, arcgis = (
-        parse_pages(pages.where(source), protocol, "body").selectExpr(
-            *PULL, "page_offset", "page_size", "response_id", "array_size(records) AS records"
-        )
-        for source, protocol in [(is_socrata, Protocol.SOCRATA), (f"NOT {is_socrata}", Protocol.ARCGIS)]
+        parse_pages(pages.where(speaks), protocol, exact_numbers=False).withColumn("records", F.array_size("records"))
+        for speaks, protocol in [(is_socrata, Protocol.SOCRATA), (~is_socrata, Protocol.ARCGIS)]
     )
     return (
-        socrata.union(arcgis)
+        socrata.unionByName(arcgis)
         .groupBy(*PULL, "page_offset")
         .agg(
-            *exprs(
-                "count(*) AS attempts",
-                "max_by(page_size, response_id) AS page_size",
-                "max_by(records, response_id) AS records",
-            )
+            F.count("*").alias("attempts"),
+            F.max_by("page_size", "response_id").alias("page_size"),
+            F.max_by("records", "response_id").alias("records"),
         )
     )

@@ -77,4 +77,4 @@ def _ingested(snapshot: Snapshot, feed: Feed, as_of: datetime) -> DataFrame:
     zone = RawZone(scratch_folder(snapshot.spark, "raw"))
     ingest(snapshot.responses(), feed, zone, _watermarks(snapshot), as_of)
     records = zone.read(feed, columns=landed_columns(feed))
-    return records.selectExpr("response_id", "position", "extract_date", "endpoint", *feed.columns)
+    return records.select("response_id", "position", "extract_date", "endpoint", *feed.columns)

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import between, exprs, listed, literal, one_of
-from blotter.operators.frames import empty_frame
+from blotter.functions.calendar import wall_clock
+from blotter.operators.frames import local_frame
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import BATCH_COLUMNS, ddl
 from blotter.sources.feeds import Feed
 from blotter.storage.files import Document, Folder, Journal, unique_name
-from blotter.storage.scratch import checkpoint
 
 # Where a pulled record came from, and its unexpected fields as JSON.
 PROVENANCE_COLUMNS = {
@@ -46,24 +46,26 @@ class RawZone:
         """Append records as one landing. Rebalancing splits a large date over many files and merges small ones."""
         journal = self._journal(feed)
         name = unique_name(f"{len(journal.names()) + 1:08d}-{label}")
-        batch = "regexp_replace(string(extracted_at), '[^0-9]', '')"
-        landing = f"concat({literal(name)}, '.', {batch})" if files_per_batch else literal(name)
+        landing = F.lit(name)
+        if files_per_batch:
+            landing = F.concat_ws(".", landing, F.regexp_replace(F.col("extracted_at").cast("string"), r"\D", ""))
         (
             records.hint("rebalance", "extract_date")
-            .selectExpr("*", f"{landing} AS landing")
+            .withColumn("landing", landing)
             .write.parquet((self.folder / feed.name).path, mode="append", partitionBy=["extract_date", "landing"])
         )
         journal.add(name, notes or {})
 
     def restore(self, feed: Feed, raw: DataFrame) -> None:
         """Land a flat table of past batches as they were delivered: each with only the columns it has values in."""
-        filled = listed(f"if(count({column}) > 0, {literal(column)}, NULL)" for column in feed.columns)
-        batches = checkpoint(raw.groupBy("extracted_at").agg(*exprs(f"concat_ws(' ', {filled}) AS layout")))
-        layouts = batches.groupBy("layout").agg(*exprs("min(extracted_at)", "max(extracted_at)"))
-        described = raw.join(broadcast_if_small(batches), "extracted_at")
+        filled = F.concat_ws(" ", *(F.when(F.count(column) > 0, column) for column in feed.columns))
+        batches = broadcast_if_small(raw.groupBy("extracted_at").agg(filled.alias("layout")))
+        described = raw.join(batches, "extracted_at")
+        layouts = batches.groupBy("layout").agg(F.min("extracted_at"), F.max("extracted_at"))
         for layout, first, last in layouts.collect():
-            rows = described.where(f"{between('extracted_at', first, last)} AND layout = {literal(layout)}")
-            self.land(feed, rows.selectExpr(*layout.split(), *BATCH_COLUMNS), "restore", files_per_batch=True)
+            in_use = F.col("extracted_at").between(wall_clock(first), wall_clock(last))
+            rows = described.where(in_use & (F.col("layout") == layout)).select(*layout.split(), *BATCH_COLUMNS)
+            self.land(feed, rows, "restore", files_per_batch=True)
 
     def landings(self, feed: Feed) -> list[str]:
         """The names of the feed's complete landings, oldest first."""
@@ -87,12 +89,12 @@ class RawZone:
         spark, schema = self.folder.spark, ddl(columns or feed.raw_columns)
         landings = self.landings(feed) if landings is None else landings
         if not landings:
-            return empty_frame(spark, schema)
+            return local_frame(spark, schema)
         return (
             spark.read.schema(f"{schema}, landing string")
             .parquet((self.folder / feed.name).path)
-            .where(one_of("substring_index(landing, '.', 1)", landings))
-            .selectExpr(*(columns or feed.raw_columns))
+            .where(F.substring_index("landing", ".", 1).isin(*landings))
+            .select(*(columns or feed.raw_columns))
         )
 
     def _journal(self, feed: Feed) -> Journal:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import literal, one_of
 from blotter.operators.documents import numbers_as_written, with_parsed
 from blotter.operators.ranking import top_per_group
 from blotter.sources.feeds import Feed, Protocol
@@ -18,28 +18,36 @@ _RECORD = "map<string, string>"
 _FEATURE = f"struct<attributes: {_RECORD}, geometry: struct<x: string, y: string>>"
 
 
+def responses_of(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The responses of one feed."""
+    return responses.where(F.col("source") == feed.name)
+
+
 def final_responses(responses: DataFrame, request: Sequence[str] = REQUEST) -> DataFrame:
     """The last attempt at each request."""
-    return top_per_group(responses, request, "response_id DESC", 1).drop("position")
+    return top_per_group(responses, request, [F.desc("response_id")], 1).drop("position")
+
 
+def parse_pages(pages: DataFrame, protocol: Protocol, *, exact_numbers: bool = True) -> DataFrame:
+    """Replace each page's body by the list of its `records`, which is null if the page is broken.
 
-def parse_pages(pages: DataFrame, protocol: Protocol, body: str = numbers_as_written("body")) -> DataFrame:
-    """Replace each page's body by the list of its `records`, which is null if the page is broken."""
+    Without `exact_numbers`, parsing is faster but may respell numbers; that is enough for counting records.
+    """
+    body = numbers_as_written(F.col("body")) if exact_numbers else F.col("body")
     if protocol is Protocol.ARCGIS:
         return _parse_listing(pages, body, "features", _FEATURE, "attributes").withColumnRenamed("features", "records")
-    return with_parsed(pages, body, f"array<{_RECORD}>").selectExpr(
-        "* EXCEPT (body, content)", "if(forall(content, record -> record IS NOT NULL), content, NULL) AS records"
-    )
+    records = F.when(F.forall("content", lambda record: record.isNotNull()), F.col("content"))
+    return with_parsed(pages, body, f"array<{_RECORD}>").withColumn("records", records).drop("body", "content")
 
 
 def parse_layers(listings: DataFrame) -> DataFrame:
     """Replace each body by the service's `layers`, which is null if the response is broken."""
-    return _parse_listing(listings, "body", "layers", "struct<id: int, name: string>", "id")
+    return _parse_listing(listings, F.col("body"), "layers", "struct<id: int, name: string>", "id")
 
 
 def parse_fields(listings: DataFrame) -> DataFrame:
     """Replace each body by the layer's `fields`, which is null if the response is broken."""
-    return _parse_listing(listings, "body", "fields", "struct<name: string>", "name")
+    return _parse_listing(listings, F.col("body"), "fields", "struct<name: string>", "name")
 
 
 def flatten_records(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -48,32 +56,34 @@ def flatten_records(pages: DataFrame, feed: Feed) -> DataFrame:
     Values stay the text they were. Unexpected fields go to `other_fields` as JSON, unless the feed has private
     fields. If the pages have a `listed_fields` column, fields that it does not name are null.
     """
-    attributes = "record.attributes" if feed.protocol is Protocol.ARCGIS else "record"
-    values = {field: f"{attributes}[{literal(field)}]" for field in feed.fields}
+    attributes = F.col("record.attributes" if feed.protocol is Protocol.ARCGIS else "record")
+    values = {field: attributes[field] for field in feed.fields}
     if "listed_fields" in pages.columns:
-        values = {f: f"if(array_contains(listed_fields, {literal(f)}), {value}, NULL)" for f, value in values.items()}
+        values = {field: F.when(F.array_contains("listed_fields", field), value) for field, value in values.items()}
     if feed.has_geometry:
-        values |= {"latitude": "record.geometry.y", "longitude": "record.geometry.x"}
-    unexpected = f"to_json(map_filter({attributes}, (field, value) -> NOT {one_of('field', feed.fields)}))"
+        values |= {"latitude": F.col("record.geometry.y"), "longitude": F.col("record.geometry.x")}
+    if feed.has_private_fields:
+        values["other_fields"] = F.lit(None).cast("string")
+    else:
+        values["other_fields"] = F.to_json(F.map_filter(attributes, lambda field, _: ~field.isin(*feed.fields)))
+    values |= {"extracted_at": F.col("fetched_at"), "extract_date": F.to_date("fetched_at")}
     return (
         # Two steps: read beside the generator, the whole list would be copied into every record's row.
-        pages.selectExpr("*", "records IS NULL AS broken")
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
+        pages.withColumn("broken", F.isnull("records"))
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .drop("records")
         .where("broken OR position IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (record, fetched_at)",
-            "fetched_at AS extracted_at",
-            "date(fetched_at) AS extract_date",
-            *(f"{value} AS {field.lower()}" for field, value in values.items()),
-            f"{'string(NULL)' if feed.has_private_fields else unexpected} AS other_fields",
-        )
+        .withColumns({field.lower(): value for field, value in values.items()})
+        .drop("record", "fetched_at")
     )
 
 
-def _parse_listing(responses: DataFrame, body: str, name: str, item_type: str, required: str) -> DataFrame:
+def _parse_listing(responses: DataFrame, body: Column, name: str, item_type: str, required: str) -> DataFrame:
     """Read the one list of an ArcGIS response. A missing list is empty; an `error` key breaks the response."""
-    items = f"coalesce(content.{name}, array())"
-    sound = f"content IS NOT NULL AND content.error IS NULL AND forall({items}, item -> item.{required} IS NOT NULL)"
-    return with_parsed(responses, body, f"struct<error: variant, {name}: array<{item_type}>>").selectExpr(
-        "* EXCEPT (body, content)", f"if({sound}, {items}, NULL) AS {name}"
+    items = F.coalesce(f"content.{name}", F.array())
+    is_whole = F.forall(items, lambda item: item[required].isNotNull())
+    return (
+        with_parsed(responses, body, f"struct<error: variant, {name}: array<{item_type}>>")
+        .withColumn(name, F.when(F.isnotnull("content") & F.isnull("content.error") & is_whole, items))
+        .drop("body", "content")
     )

@@ -7,8 +7,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, literal, one_of
+from blotter.functions.calendar import wall_clock
 from blotter.functions.parsing import iso_time
 from blotter.operators.frames import union_all
 from blotter.sources.feeds import BACKFILL_START, FEEDS, Feed
@@ -29,7 +30,7 @@ class Watermarks:
 
     def since(self, feed: Feed) -> datetime:
         """Where the feed's next pull starts."""
-        return self.of(feed) - feed.overlap
+        return max(self.of(feed), datetime.min + feed.overlap) - feed.overlap
 
     def advance(self, feed: Feed, cursor: datetime) -> None:
         """Save the cursor of landed records as the watermark, unless that would move it back."""
@@ -38,13 +39,9 @@ class Watermarks:
 
 
 def parse_watermarks(table: DataFrame) -> dict[str, datetime]:
-    """The readable watermarks of the known feeds in a table of `source` and `watermark_at`."""
-    marks = (
-        table.where(one_of("source", (feed.name for feed in FEEDS)))
-        .groupBy("source")
-        .agg(*exprs(f"max({iso_time('watermark_at')})"))
-    )
-    return {source: mark for source, mark in marks.collect() if mark is not None}
+    """The readable watermarks of the known feeds, from a table with one `watermark_at` per `source`."""
+    known = table.where(F.col("source").isin([feed.name for feed in FEEDS]))
+    return dict(known.select("source", iso_time(F.col("watermark_at")).alias("mark")).dropna().collect())
 
 
 def next_watermarks(raw_tables: Mapping[Feed, DataFrame], watermarks: Watermarks, as_of: datetime) -> DataFrame:
@@ -54,16 +51,17 @@ def next_watermarks(raw_tables: Mapping[Feed, DataFrame], watermarks: Watermarks
     """
 
     def next_watermark(feed: Feed, raw: DataFrame) -> DataFrame:
-        old, since = literal(watermarks.of(feed)), literal(watermarks.since(feed))
-        new = f"greatest({old}, max(cursor))"
-        return raw.selectExpr(f"{feed.cursor} AS cursor").selectExpr(
-            f"{literal(feed.name)} AS source",
-            f"{old} AS old_watermark",
-            f"count_if(cursor > {since}) AS pulled_rows",
-            f"count_if(cursor > {since} AND cursor <= {old}) AS overlap_rows",
-            f"{new} AS new_watermark",
-            f"{new} - {literal(feed.overlap)} AS next_since",
-            f"{new} > {literal(as_of)} AS in_future",
+        cursor, old = F.col("cursor"), wall_clock(watermarks.of(feed))
+        is_pulled = cursor > old - feed.overlap
+        new = F.greatest(old, F.max(cursor))
+        return raw.select(feed.cursor.alias("cursor")).agg(
+            F.lit(feed.name).alias("source"),
+            old.alias("old_watermark"),
+            F.count_if(is_pulled).alias("pulled_rows"),
+            F.count_if(is_pulled & (cursor <= old)).alias("overlap_rows"),
+            new.alias("new_watermark"),
+            (new - feed.overlap).alias("next_since"),
+            (new > wall_clock(as_of)).alias("in_future"),
         )
 
     return union_all(next_watermark(feed, raw) for feed, raw in raw_tables.items())

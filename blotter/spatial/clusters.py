@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import array_of, exprs
-from blotter.functions.geometry import HEX_STEPS, IS_LOCATED, east_km, north_km
+from blotter.functions.geometry import HEX_STEPS, is_located, map_km
 from blotter.operators.components import connected_components
 from blotter.operators.joins import attach
 from blotter.operators.proximity import POINT, nearby_pairs
@@ -17,8 +17,8 @@ MIN_HOT_COUNT = 2
 CLUSTER_RADIUS_KM = 0.25
 MIN_CORE_NEIGHBORS = 5
 
-# Two grid coordinates are packed into one node id; no grid on Earth has this many rows.
-_ROWS = 2**32
+# A tile's side as a share of the radius. Its diagonal is then shorter than the radius.
+_TILE_SIDE = 0.7
 
 
 def hot_regions(incidents: DataFrame) -> DataFrame:
@@ -26,26 +26,23 @@ def hot_regions(incidents: DataFrame) -> DataFrame:
 
     A cell is hot with at least `MIN_HOT_COUNT` incidents and at least the median of the occupied cells.
     """
-    cells = checkpoint(FLAT_GRID.with_cells(incidents).groupBy(*CELL).agg(*exprs("count(*) AS incident_count")))
-    threshold = cells.selectExpr(f"greatest(ceil(median(incident_count)), {MIN_HOT_COUNT})").first()[0]
-    hot = cells.where(f"incident_count >= {threshold}").selectExpr("*", f"q * {_ROWS} + r AS node")
-
-    steps = array_of(dq * _ROWS + dr for dq, dr in [(0, 0), *HEX_STEPS])
-    touching = (
-        hot.selectExpr("node", f"explode({steps}) AS step")
-        .selectExpr("node", "node + step AS neighbor")
-        .join(hot.selectExpr("node AS neighbor"), "neighbor", "left_semi")
+    cells = checkpoint(FLAT_GRID.with_cells(incidents).groupBy(*CELL).agg(F.count("*").alias("incident_count")))
+    threshold = max(cells.agg(F.median("incident_count")).first()[0] or 0, MIN_HOT_COUNT)
+    q, r = map(F.col, CELL)
+    hot = cells.where(F.col("incident_count") >= threshold).withColumn("node", _node_id(q, r))
+
+    itself_and_next = F.array(*(_node_id(q + dq, r + dr) for dq, dr in [(0, 0), *HEX_STEPS]))
+    touching = hot.withColumn("neighbor", F.explode(itself_and_next)).join(
+        hot.select(F.col("node").alias("neighbor")), "neighbor", "left_semi"
     )
     members = hot.join(connected_components(touching), "node")
     regions = members.groupBy("component").agg(
-        *exprs(
-            "min_by(q, node) AS region_q",
-            "min_by(r, node) AS region_r",
-            "count(*) AS region_cells",
-            "sum(incident_count) AS region_incidents",
-        )
+        F.min_by("q", "node").alias("region_q"),
+        F.min_by("r", "node").alias("region_r"),
+        F.count("*").alias("region_cells"),
+        F.sum("incident_count").alias("region_incidents"),
     )
-    return attach(members, regions, ["component"], "node").drop("component", "node")
+    return attach(members, regions, ["component"], spread_by=["node"]).drop("component", "node")
 
 
 def density_clusters(
@@ -57,41 +54,47 @@ def density_clusters(
     cluster it touches. The work is done on distinct points. Core points are further merged into tiles so small
     that a tile's points are all neighbors, which leaves a graph of bounded degree however dense the map is.
     """
-    point = list(POINT)
-    located = incidents.where(IS_LOCATED).selectExpr("incident_key", *point)
-    points = checkpoint(located.groupBy(*point).agg(*exprs("count(*) AS count", "min(incident_key) AS lowest_key")))
-
-    tile_km = 0.7 * radius_km
-    tile = f"floor({east_km('longitude')} / {tile_km}D) * {_ROWS} + floor({north_km('latitude')} / {tile_km}D)"
+    located = incidents.where(is_located()).select("incident_key", *POINT)
+    points = checkpoint(
+        located.groupBy(*POINT).agg(F.count("*").alias("count"), F.min("incident_key").alias("lowest_key"))
+    )
+    tile = _node_id(*(F.floor(km / (_TILE_SIDE * radius_km)) for km in map_km()))
     counted = checkpoint(
-        nearby_pairs(points.drop("lowest_key"), points.drop("lowest_key"), radius_km)
-        .groupBy(*point)
-        .agg(*exprs("sum(their_count) AS neighbor_count"))
-        .join(points, point)
-        .selectExpr("* EXCEPT (count)", f"if(neighbor_count >= {min_neighbors}, {tile}, NULL) AS core_tile")
+        nearby_pairs(points, points.select(*POINT, "count"), radius_km)
+        .groupBy(*POINT, "lowest_key")
+        .agg(F.sum("their_count").alias("neighbor_count"))
+        .withColumn("core_tile", F.when(F.col("neighbor_count") >= min_neighbors, tile))
     )
     cores = counted.where("core_tile IS NOT NULL")
     reached = checkpoint(
-        nearby_pairs(counted, cores, radius_km).selectExpr(*point, "core_tile", "their_core_tile AS node").distinct()
+        nearby_pairs(counted, cores, radius_km)
+        .select(*POINT, "core_tile", F.col("their_core_tile").alias("node"))
+        .distinct()
     )
+    clustered = (
+        attach(reached, _tile_clusters(cores, reached), ["node"], spread_by=POINT)
+        .groupBy(*POINT)
+        .agg(F.min("cluster_key").alias("cluster_key"))
+    )
+    role = F.when(F.isnotnull("core_tile"), "core").when(F.isnotnull("cluster_key"), "border").otherwise("noise")
+    roles = counted.join(clustered, POINT, "left").select(*POINT, "neighbor_count", role.alias("role"), "cluster_key")
+    return attach(located, roles, POINT, spread_by=["incident_key"]).drop(*POINT)
+
 
-    tiles = connected_components(reached.where("core_tile <= node").selectExpr("node", "core_tile AS neighbor").distinct())
+def _tile_clusters(cores: DataFrame, reached: DataFrame) -> DataFrame:
+    """The `cluster_key` of each tile (`node`), given which tiles each point reaches."""
+    links = reached.where("core_tile <= node").select("node", F.col("core_tile").alias("neighbor")).distinct()
+    tiles = connected_components(links)
     keys = (
-        cores.groupBy(*exprs("core_tile AS node"))
-        .agg(*exprs("min(lowest_key) AS lowest_key"))
+        cores.groupBy(F.col("core_tile").alias("node"))
+        .agg(F.min("lowest_key").alias("lowest_key"))
         .join(tiles, "node")
         .groupBy("component")
-        .agg(*exprs("min(lowest_key) AS cluster_key"))
+        .agg(F.min("lowest_key").alias("cluster_key"))
     )
-    clustered = (
-        attach(reached, attach(tiles, keys, ["component"], "node"), ["node"], "latitude, longitude")
-        .groupBy(*point)
-        .agg(*exprs("min(cluster_key) AS cluster_key"))
-    )
-    labelled = counted.join(clustered, point, "left").selectExpr(
-        *point,
-        "neighbor_count",
-        "CASE WHEN core_tile IS NOT NULL THEN 'core' WHEN cluster_key IS NULL THEN 'noise' ELSE 'border' END AS role",
-        "cluster_key",
-    )
-    return attach(located, labelled, point, "incident_key").drop(*point)
+    return attach(tiles, keys, ["component"], spread_by=["node"]).drop("component")
+
+
+def _node_id(column: Column, row: Column) -> Column:
+    """Two grid coordinates as one number that sorts like the pair. No grid on Earth has 2^31 rows."""
+    return column * 2**32 + row

@@ -14,24 +14,23 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import Value, array_of, listed, literal
-from blotter.functions.geometry import IS_LOCATED, VERTEX_PLACES, nearest_hexagon
+from blotter.functions.geometry import VERTEX_PLACES, is_located, nearest_hexagon
 from blotter.spatial import icosahedron
 from blotter.spatial.icosahedron import DIGITS, SIXTH, placements, to_sphere
 
 # An id holds, from the top: the mode 1, the resolution, the base cell, and 15 octal digits padded with sevens.
 _CELL_MODE, _RESOLUTION_SHIFT, _BASE_CELL_SHIFT, _DIGIT_SLOTS = 1 << 59, 52, 45, 15
 
-# From a cell's centre to each of its children, by digit.
+# From a cell's center to each of its children, by digit.
 _STEPS = np.array([0, *(SIXTH ** DIGITS.index(str(digit)) for digit in range(1, 7))])
 
 # Two resolutions down, the lattice is seven times finer. A step of the first of them has this length and angle.
 _COARSE_STEP = 2 + SIXTH
 
-# Base cells lie at most this many lattice steps from the centre of a face that they reach onto.
+# Base cells lie at most this many lattice steps from the center of a face that they reach onto.
 _REACH = 2
 
 # Executors receive this module's task function with the job and need not have the package installed.
@@ -45,96 +44,98 @@ class GlobalGrid:
     resolution: int = 8
 
     cell_columns = ("h3",)
-    cell_id = "lower(hex(h3))"
 
     def __post_init__(self) -> None:
         if self.resolution not in range(2, _DIGIT_SLOTS, 2):
             raise ValueError("the resolution must be even, from 2 to 14")
 
     @property
-    def description(self) -> dict[str, Value]:
+    def description(self) -> dict[str, str | int]:
         """What a served file says about its grid."""
         return {"grid": "h3", "resolution": self.resolution}
 
     def with_cells(self, incidents: DataFrame) -> DataFrame:
         """The located incidents with their cell's index as `h3`."""
-        kept = incidents.columns
-        rows = self._on_lattice(incidents.where(IS_LOCATED)).selectExpr("*", "'' AS digits")
-
-        # A cell's position modulo 7 tells which grandchild it is; taking that offset away leads to the grandparent.
-        grandchildren = {}
-        for first, second in product(range(7), repeat=2):
-            q, r = _axial(_STEPS[first] * _COARSE_STEP + _STEPS[second])
-            grandchildren[q % 7, r % 7] = (q, r, f"{first}{second}")
-        dq, dr, digits = (
-            f"{array_of(column)}[pmod(cell_q, 7) * 7 + pmod(cell_r, 7)]"
-            for column in zip(*(grandchildren[residue] for residue in sorted(grandchildren)), strict=True)
-        )
+        rows = self._on_lattice(incidents.where(is_located())).withColumn("digits", F.lit(""))
+        to_grandparent = _to_grandparent()
         for _ in range(self.resolution // 2):
-            rows = rows.selectExpr(
-                *kept, f"(cell_q - {dq}) div 7 AS cell_q", f"(cell_r - {dr}) div 7 AS cell_r", "face",
-                f"{digits} || digits AS digits",
-            )
-        return self._indexed(rows).selectExpr(*kept, "h3")
-
-    def with_outlines(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's corners, counterclockwise, as `outline`."""
-        origins, resolution = _origins(), self.resolution
+            rows = rows.withColumns(to_grandparent)
+        return rows.select(*incidents.columns, self._index().alias("h3"))
 
-        def outlines(indexes: pa.Array) -> pa.Array:
-            corners = _corners(indexes.fill_null(0).to_numpy(), resolution, origins)
-            return pa.array(corners.tolist(), mask=indexes.is_null())
+    def cell_id(self) -> Column:
+        """The index in H3's usual hexadecimal form."""
+        return F.lower(F.hex("h3"))
 
-        return cells.withColumn("outline", F.array_distinct(F.arrow_udf(outlines, "array<array<double>>")("h3")))
+    def outline(self) -> Column:
+        """The cell's corners, counterclockwise."""
+        origins, resolution = _origins(), self.resolution
 
-    def _on_lattice(self, points: DataFrame) -> DataFrame:
-        """Project each point from the Earth's centre onto the nearest `face`, and find its hexagon there."""
-        axes = ("unit_x", "unit_y", "unit_z")
+        def corners(indexes: pa.Array) -> pa.Array:
+            return pa.array(_corners(indexes.to_numpy(), resolution, origins).tolist())
 
-        def along(vectors: np.ndarray) -> str:
-            terms = (f"{axis} * {array_of(values)}[face]" for axis, values in zip(axes, vectors.T.tolist(), strict=True))
-            return f"({' + '.join(terms)})"
+        return F.array_distinct(F.arrow_udf(corners, "array<array<double>>")("h3"))
 
-        closeness = listed(
-            " + ".join(f"{axis} * {literal(value)}" for axis, value in zip(axes, centre, strict=True))
-            for centre in icosahedron.CENTRES.tolist()
-        )
-        scale = f"{literal(7 ** (self.resolution // 2) / icosahedron.SPACING)} / closeness[face]"
-        q, r = nearest_hexagon("face_x", "face_y")
+    def _on_lattice(self, points: DataFrame) -> DataFrame:
+        """Project each point from the Earth's center onto the nearest `face`, and find its hexagon there."""
+        latitude, longitude = F.radians("latitude"), F.radians("longitude")
+        unit_vector = {
+            "unit_x": F.cos(latitude) * F.cos(longitude),
+            "unit_y": F.cos(latitude) * F.sin(longitude),
+            "unit_z": F.sin(latitude),
+        }
+        x, y, z, face, closeness = map(F.col, [*unit_vector, "face", "closeness"])
+
+        def along(axes: np.ndarray) -> Column:
+            dx, dy, dz = (F.lit(values)[face] for values in axes.T)
+            return (x * dx + y * dy + z * dz) * (7 ** (self.resolution // 2) / icosahedron.SPACING) / closeness[face]
+
+        q, r = nearest_hexagon(F.col("face_x"), F.col("face_y"))
         return (
-            points.selectExpr(
-                "*",
-                "cos(radians(latitude)) * cos(radians(longitude)) AS unit_x",
-                "cos(radians(latitude)) * sin(radians(longitude)) AS unit_y",
-                "sin(radians(latitude)) AS unit_z",
-            )
-            .selectExpr("*", f"array({closeness}) AS closeness")
-            .selectExpr("*", "int(array_position(closeness, array_max(closeness))) - 1 AS face")
-            .selectExpr(
-                "*",
-                f"{along(icosahedron.REAL_AXES)} * {scale} AS face_x",
-                f"{along(icosahedron.IMAGINARY_AXES)} * {scale} AS face_y",
-            )
-            .selectExpr("*", f"{q} AS cell_q", f"{r} AS cell_r")
+            points.withColumns(unit_vector)
+            .withColumn("closeness", F.array(*(x * a + y * b + z * c for a, b, c in icosahedron.CENTERS.tolist())))
+            .withColumn("face", F.array_position(closeness, F.array_max(closeness)) - 1)
+            .withColumns({"face_x": along(icosahedron.REAL_AXES), "face_y": along(icosahedron.IMAGINARY_AXES)})
+            .withColumns({"cell_q": q, "cell_r": r})
         )
 
-    def _indexed(self, rows: DataFrame) -> DataFrame:
-        """Assemble `h3` from a base cell's position on a face and the digits as read on that face."""
-        known = {(placement.face, *_axial(placement.place)): placement for placement in placements()}
-        span = range(-_REACH, _REACH + 1)
-        table = [known.get(position) for position in product(range(len(icosahedron.FACES)), span, span)]
-        entry = f"(face * {len(span)} + cell_q + {_REACH}) * {len(span)} + cell_r + {_REACH}"
-        base_cell = f"{array_of(found and found.base_cell for found in table)}[{entry}]"
-        turns = f"{array_of(found and ''.join(map(str, found.turns)) for found in table)}[{entry}]"
-        first_digit = "int(left(trim(LEADING '0' FROM digits) || '0', 1))"
-        turned = f"substring('{DIGITS * 2}', int(substring({turns}, {first_digit} + 1, 1)) + 1, 6)"
-        octal = f"rpad(translate(digits, '{DIGITS}', {turned}), {_DIGIT_SLOTS}, '7')"
-        header = _CELL_MODE | self.resolution << _RESOLUTION_SHIFT
-        return rows.selectExpr(
-            "*", f"{header} + shiftleft(bigint({base_cell}), {_BASE_CELL_SHIFT}) + bigint(conv({octal}, 8, 10)) AS h3"
+    def _index(self) -> Column:
+        """Assemble the index from a base cell's position on a face and the digits as read on that face."""
+        side = 2 * _REACH + 1
+        base_cells = np.zeros((len(icosahedron.FACES), side, side), dtype=np.int64)
+        turns = np.zeros(base_cells.shape, dtype="U7")
+        for placement in placements():
+            q, r = _axial(placement.place)
+            base_cells[placement.face, q + _REACH, r + _REACH] = placement.base_cell
+            turns[placement.face, q + _REACH, r + _REACH] = "".join(map(str, placement.turns))
+
+        entry = (F.col("face") * side + F.col("cell_q") + _REACH) * side + F.col("cell_r") + _REACH
+        first_digit = F.rpad(F.ltrim("digits", F.lit("0")), 1, "0").cast("int")
+        sixths = F.substring(F.lit(turns.ravel())[entry], first_digit + 1, 1).cast("int")
+        turned = F.call_function("translate", "digits", F.lit(DIGITS), F.substring(F.lit(DIGITS * 2), sixths + 1, 6))
+        return (
+            (_CELL_MODE | self.resolution << _RESOLUTION_SHIFT)
+            + F.shiftleft(F.lit(base_cells.ravel())[entry], _BASE_CELL_SHIFT)
+            + F.conv(F.rpad(turned, _DIGIT_SLOTS, "7"), 8, 10).cast("bigint")
         )
 
 
+def _to_grandparent() -> dict[str, Column]:
+    """The columns that move a cell up two resolutions, putting the two digits of that step in front.
+
+    A cell's position modulo 7 tells which grandchild it is; taking that offset away leads to the grandparent.
+    """
+    offsets, digits = np.zeros((2, 7, 7), dtype=np.int64), np.zeros((7, 7), dtype="U2")
+    for first, second in product(range(7), repeat=2):
+        q, r = _axial(_STEPS[first] * _COARSE_STEP + _STEPS[second])
+        offsets[:, q % 7, r % 7], digits[q % 7, r % 7] = (q, r), f"{first}{second}"
+    grandchild = F.pmod("cell_q", 7) * 7 + F.pmod("cell_r", 7)
+    moved = {
+        axis: ((F.col(axis) - F.lit(offset.ravel())[grandchild]) / 7).cast("bigint")
+        for axis, offset in zip(("cell_q", "cell_r"), offsets, strict=True)
+    }
+    return {**moved, "digits": F.concat(F.lit(digits.ravel())[grandchild], "digits")}
+
+
 def _axial(place: complex) -> tuple[int, int]:
     """The q and r for which a lattice point is ``q + r * SIXTH``."""
     r = round(place.imag / SIXTH.imag)
@@ -143,14 +144,14 @@ def _axial(place: complex) -> tuple[int, int]:
 
 def _origins() -> np.ndarray:
     """By base cell and first non-zero digit: the face on which that branch mostly lies, and how it lies there."""
-    origins = np.zeros((122, 7), dtype=[("face", int), ("place", complex), ("rotation", complex), ("off_centre", float)])
-    origins["off_centre"] = np.inf
+    origins = np.zeros((122, 7), dtype=[("face", int), ("place", complex), ("rotation", complex), ("off_center", float)])
+    origins["off_center"] = np.inf
     for placement in placements():
         for digit, turns in enumerate(placement.turns):
             turned = int(DIGITS[(DIGITS.index(str(digit)) + turns) % 6]) if digit else 0
-            off_centre = abs(placement.place + 0.1 * _STEPS[digit])
-            if off_centre < origins[placement.base_cell, turned]["off_centre"]:
-                origins[placement.base_cell, turned] = (placement.face, placement.place, SIXTH**-turns, off_centre)
+            off_center = abs(placement.place + 0.1 * _STEPS[digit])
+            if off_center < origins[placement.base_cell, turned]["off_center"]:
+                origins[placement.base_cell, turned] = (placement.face, placement.place, SIXTH**-turns, off_center)
     return origins
 
 

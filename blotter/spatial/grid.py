@@ -5,41 +5,46 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import Value
-from blotter.functions.geometry import HEX_AREA_KM2, IS_LOCATED, hex_cell, hex_outline
+from blotter.functions.geometry import HEX_AREA_KM2, hex_cell, hex_outline, is_located
 
 
 class Grid(Protocol):
-    """A way of dividing the map into cells."""
+    """A way of dividing the map into cells. `description` is what a served file says about it."""
 
     cell_columns: Sequence[str]
-    cell_id: str
-    description: Mapping[str, Value]
+    description: Mapping[str, str | int | float]
 
     def with_cells(self, incidents: DataFrame) -> DataFrame:
-        """The located incidents, with `cell_columns` added. The expression `cell_id` makes one text of those."""
+        """The located incidents, with `cell_columns` added."""
 
-    def with_outlines(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's `outline`, a list of [latitude, longitude] corners."""
+    def cell_id(self) -> Column:
+        """A row's `cell_columns` as one text."""
+
+    def outline(self) -> Column:
+        """The corners of a row's cell, as a list of [latitude, longitude]."""
 
 
 class FlatGrid:
     """Hexagons on the flat regional map, addressed by `q` and `r`. A few multiplications per incident."""
 
     cell_columns = ("q", "r")
-    cell_id = "concat(q, ':', r)"
     description = {"grid": "flat", "cell_km2": HEX_AREA_KM2}
 
     def with_cells(self, incidents: DataFrame) -> DataFrame:
         """The located incidents with their `q` and `r`."""
-        q, r = hex_cell("latitude", "longitude")
-        return incidents.where(IS_LOCATED).selectExpr("*", f"{q} AS q", f"{r} AS r")
+        q, r = hex_cell()
+        return incidents.where(is_located()).withColumns({"q": q, "r": r})
+
+    def cell_id(self) -> Column:
+        """A text like ``-9911:5402``."""
+        return F.concat_ws(":", "q", "r")
 
-    def with_outlines(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's six corners as `outline`."""
-        return cells.selectExpr("*", f"{hex_outline('q', 'r')} AS outline")
+    def outline(self) -> Column:
+        """The cell's six corners."""
+        return hex_outline(F.col("q"), F.col("r"))
 
 
 FLAT_GRID = FlatGrid()

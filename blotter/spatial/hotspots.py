@@ -8,18 +8,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import dated
-from blotter.functions.expressions import between, exprs, listed, literal, lookup
-from blotter.functions.geometry import IS_LOCATED, hex_cell
+from blotter.functions.calendar import dated, days_before, wall_clock
+from blotter.functions.conditions import first_match, lookup
+from blotter.functions.geometry import hex_cell, is_located
 from blotter.operators.joins import attach
 from blotter.operators.ranking import commonest, top_per_group
 from blotter.reports.signals import DEFAULT_RULE, SignalRule
-from blotter.reports.windows import recent
+from blotter.reports.windows import occurred_since, recent
 from blotter.spatial.grid import CELL, FLAT_GRID, Grid
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import checkpoint_measured
 
 HOTSPOT_WINDOWS = (7, 30)
 
+# Below 1, this keeps ordinary cells visible beside the busiest one.
+INTENSITY_EXPONENT = 0.6
+
 # A cell without a usable baseline is a new hotspot from this many incidents in a week.
 NEW_HOTSPOT_COUNT = 5
 
@@ -37,53 +40,55 @@ def hotspots(
 ) -> DataFrame:
     """Per `window_days` and cell: the count, the leading category and an `intensity` for shading.
 
-    A window holds the incidents whose date is at most that many days before today's. The exponent keeps
-    ordinary cells visible beside the busiest one.
+    A window holds the incidents whose date is at most that many days before today's.
     """
-    cell = grid.cell_columns
-    age = f"datediff({literal(as_of.date())}, date(occurred_at))"
-    counts = listed(f"{days}, count_if({age} <= {days})" for days in windows)
-    cells = checkpoint(
+    window, count = F.col("window_days"), F.col("incident_count")
+    cells, largest = checkpoint_measured(
         grid.with_cells(recent(facts, as_of, max(windows)))
-        .groupBy(*cell, "offense_category")
-        .agg(*exprs(f"map({counts}) AS counts"))
-        .selectExpr("*", "explode(counts) AS (window_days, incidents)")
-        .where("incidents > 0")
-        .groupBy("window_days", *cell)
-        .agg(*exprs("sum(incidents) AS incident_count", f"{commonest('offense_category', 'incidents')} AS top_category"))
-    )
-    one_row_per_window = cells.groupBy("window_days").agg(*exprs("max(incident_count) AS largest"))
-    return cells.join(F.broadcast(one_row_per_window), "window_days").selectExpr(
-        "* EXCEPT (largest)", "pow(incident_count / largest, 0.6) AS intensity"
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
+        .where(days_before(as_of.date(), F.col("occurred_at")) <= window)
+        .groupBy(window, *grid.cell_columns, "offense_category")
+        .count()
+        .groupBy(window, *grid.cell_columns)
+        .agg(
+            F.sum("count").alias("incident_count"),
+            commonest(F.col("offense_category"), F.col("count")).alias("top_category"),
+        ),
+        **{f"in_{days}_days": F.max(F.when(window == days, count)) for days in windows},
     )
+    largest_count = first_match((window == days, largest[f"in_{days}_days"] or 1) for days in windows)
+    return cells.withColumn("intensity", F.pow(count / largest_count, INTENSITY_EXPONENT))
 
 
 def hotspot_vertices(facts: DataFrame, as_of: datetime, grid: Grid = FLAT_GRID) -> DataFrame:
     """One row per corner of every cell that is a hotspot in some window."""
-    cells = grid.with_cells(recent(facts, as_of, max(HOTSPOT_WINDOWS))).select(*grid.cell_columns).distinct()
     return (
-        grid.with_outlines(cells)
-        .selectExpr(*grid.cell_columns, "posexplode(outline) AS (vertex_no, vertex)")
-        .selectExpr("* EXCEPT (vertex)", "vertex[0] AS latitude", "vertex[1] AS longitude")
+        grid.with_cells(recent(facts, as_of, max(HOTSPOT_WINDOWS)))
+        .select(*grid.cell_columns)
+        .distinct()
+        .withColumn("outline", grid.outline())
+        .select(*grid.cell_columns, F.posexplode("outline").alias("vertex_no", "vertex"))
+        .withColumns({"latitude": F.col("vertex")[0], "longitude": F.col("vertex")[1]})
+        .drop("vertex")
     )
 
 
 def emerging(facts: DataFrame, as_of: datetime, rule: SignalRule = DEFAULT_RULE) -> DataFrame:
     """Each cell's last seven dates against its own weekly mean over the weeks before."""
-    today = as_of.date()
-    this_week = dated("occurred_at", today - timedelta(days=6), today)
-    trend = lookup(rule.direction("week_count"), {"spike": "rising", "lull": "fading"}, "'steady'")
+    today, occurred_at, count = as_of.date(), F.col("occurred_at"), F.col("week_count")
+    week_start = today - timedelta(days=6)
+    is_this_week = occurred_at >= wall_clock(week_start)
+    status = (
+        F.when(~rule.is_thin, lookup(rule.direction(count), {"spike": "rising", "lull": "fading"}, "steady"))
+        .when(count >= NEW_HOTSPOT_COUNT, "new")
+        .otherwise("thin")
+    )
     return (
-        FLAT_GRID.with_cells(facts.where(dated("occurred_at", today - timedelta(days=6 + rule.lookback_days), today)))
+        FLAT_GRID.with_cells(facts.where(dated(occurred_at, week_start - timedelta(days=rule.lookback_days), today)))
         .groupBy(*CELL)
-        .agg(*exprs(f"count_if({this_week}) AS week_count", f"count_if(NOT {this_week}) AS baseline_total"))
-        .selectExpr(
-            *CELL,
-            "week_count",
-            f"{rule.baseline} AS baseline",
-            f"try_divide(week_count, {rule.baseline}) AS ratio",
-            f"if({rule.is_thin}, if(week_count >= {NEW_HOTSPOT_COUNT}, 'new', 'thin'), {trend}) AS status",
-        )
+        .agg(F.count_if(is_this_week).alias("week_count"), F.count_if(~is_this_week).alias("baseline_total"))
+        .withColumns({"baseline": rule.baseline, "ratio": F.try_divide(count, rule.baseline), "status": status})
+        .drop("baseline_total")
     )
 
 
@@ -92,21 +97,20 @@ def priority_scores(facts: DataFrame, as_of: datetime) -> DataFrame:
 
     The bonus grows with the logarithm of the cell's count, so thefts at a mall do not outrank a homicide.
     """
-    q, r = hex_cell("latitude", "longitude")
-    incidents = facts.where(between("occurred_at", as_of - timedelta(days=PRIORITY_DAYS), as_of)).selectExpr(
+    occurred_at, located = F.col("occurred_at"), is_located()
+    incidents = facts.where(occurred_since(as_of, PRIORITY_DAYS) & (occurred_at <= wall_clock(as_of))).select(
         "incident_key",
         "severity_weight",
-        f"datediff({literal(as_of.date())}, date(occurred_at)) AS age_days",
-        f"if({IS_LOCATED}, {q}, NULL) AS q",
-        f"if({IS_LOCATED}, {r}, NULL) AS r",
+        days_before(as_of.date(), occurred_at).alias("age_days"),
+        *(F.when(located, axis).alias(name) for name, axis in zip(CELL, hex_cell(), strict=True)),
     )
-    others = incidents.groupBy(*CELL).agg(*exprs("count(*) - 1 AS others"))
-    recency = f"pow(0.5, age_days / {PRIORITY_HALF_LIFE_DAYS})"
-    bonus = f"(1 + {BONUS_PER_DOUBLING} * log2(1 + cell_incidents))"
+    others = incidents.groupBy(*CELL).agg((F.count("*") - 1).alias("others"))
+    recency = F.pow(0.5, F.col("age_days") / PRIORITY_HALF_LIFE_DAYS)
+    bonus = 1 + BONUS_PER_DOUBLING * F.log2(1 + F.col("cell_incidents"))
     return (
-        attach(incidents, others, CELL, "incident_key")
-        .selectExpr("incident_key", "severity_weight", "age_days", "coalesce(others, 0) AS cell_incidents")
-        .selectExpr("*", f"severity_weight * {recency} * {bonus} AS score")
+        attach(incidents, others, CELL, spread_by=["incident_key"])
+        .select("incident_key", "severity_weight", "age_days", F.zeroifnull("others").alias("cell_incidents"))
+        .withColumn("score", F.col("severity_weight") * recency * bonus)
     )
 
 
@@ -115,13 +119,10 @@ def sample_points(incidents: DataFrame, per_cell: int = POINTS_PER_CELL, seed: i
 
     The draw is ordered by a hash of the key, so reruns and retried tasks pick the same incidents.
     """
-    located = FLAT_GRID.with_cells(incidents).selectExpr(*CELL, "incident_key")
-    sizes = located.groupBy(*CELL).agg(*exprs("count(*) AS cell_incidents"))
-    drawn = top_per_group(located, CELL, f"xxhash64({seed}, incident_key), incident_key", per_cell)
-    return drawn.join(sizes, CELL).selectExpr(
-        *CELL,
-        "position AS slot",
-        "incident_key",
-        "cell_incidents",
-        f"cell_incidents / least(cell_incidents, {per_cell}) AS weight",
+    located = FLAT_GRID.with_cells(incidents).select(*CELL, "incident_key")
+    sizes = located.groupBy(*CELL).agg(F.count("*").alias("cell_incidents"))
+    drawn = top_per_group(located, CELL, [F.xxhash64(F.lit(seed), "incident_key"), "incident_key"], per_cell)
+    weight = F.col("cell_incidents") / F.least("cell_incidents", F.lit(per_cell))
+    return drawn.join(sizes, CELL).select(
+        *CELL, F.col("position").alias("slot"), "incident_key", "cell_incidents", weight.alias("weight")
     )

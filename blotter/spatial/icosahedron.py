@@ -1,6 +1,6 @@
 """The geometry under the H3 global grid: twenty faces, each with a hexagonal lattice, and 122 base cells.
 
-A place on a face is a complex number whose real axis points from the face's centre to one of its corners, in
+A place on a face is a complex number whose real axis points from the face's center to one of its corners, in
 units of the distance between base cells. Only the constants are stated; the lookup tables follow from them.
 """
 
@@ -39,7 +39,7 @@ FACES = np.array([
     (-1.054751253523952054, 1.794075294689396615, 2.361378999196363184),
 ])
 
-# The distance between base cells on a face that touches the unit sphere; also from its centre to an edge.
+# The distance between base cells on a face that touches the unit sphere; also from its center to an edge.
 SPACING = (3 - math.sqrt(5)) / 2
 
 # Multiplying a place by this turns it 60 degrees counterclockwise.
@@ -62,15 +62,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _frames() -> np.ndarray:
     latitude, longitude, azimuth = FACES.T
-    centre = np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
+    center = np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
     east = np.stack([-np.sin(longitude), np.cos(longitude), np.zeros(len(FACES))], 1)
-    real = np.cos(azimuth)[:, None] * np.cross(centre, east) + np.sin(azimuth)[:, None] * east
-    return np.stack([centre, real, np.cross(centre, real)])
+    real = np.cos(azimuth)[:, None] * np.cross(center, east) + np.sin(azimuth)[:, None] * east
+    return np.stack([center, real, np.cross(center, real)])
 
 
-# Unit vectors per face: its centre, and its real and imaginary axes.
-CENTRES, REAL_AXES, IMAGINARY_AXES = _frames()
-_ADJACENT = np.argsort(-CENTRES @ CENTRES.T)[:, 1:4]
+# Unit vectors per face: its center, and its real and imaginary axes.
+CENTERS, REAL_AXES, IMAGINARY_AXES = _frames()
+_ADJACENT = np.argsort(-CENTERS @ CENTERS.T)[:, 1:4]
 
 
 @dataclass(frozen=True)
@@ -88,13 +88,13 @@ class Placement:
 
 def to_sphere(faces: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Unit vectors for places on faces. A place beyond an edge is folded over it onto the next face."""
-    points = CENTRES[faces] + SPACING * (
+    points = CENTERS[faces] + SPACING * (
         places.real[:, None] * REAL_AXES[faces] + places.imag[:, None] * IMAGINARY_AXES[faces]
     )
     while True:
-        nearest = np.einsum("pak,pk->pa", CENTRES[_ADJACENT[faces]], points).argmax(1)
+        nearest = np.einsum("pak,pk->pa", CENTERS[_ADJACENT[faces]], points).argmax(1)
         beyond = _ADJACENT[faces, nearest]
-        here, there = CENTRES[faces], CENTRES[beyond]
+        here, there = CENTERS[faces], CENTERS[beyond]
         outward, mirror = _unit(there - _dot(there, here) * here), _unit(here - there)
         excess = _dot(points, outward) - SPACING
         over = excess > 1e-12
@@ -119,21 +119,21 @@ def placements() -> list[Placement]:
     found = []
     for face in range(len(FACES)):
         for place in hexagons + corners:
-            centre, *ring = _around(face, place)
-            base_cell = int((at_home[:, 0] @ centre).argmax())
+            center, *ring = _around(face, place)
+            base_cell = int((at_home[:, 0] @ center).argmax())
             home_ring = at_home[base_cell, 1:]
             if place in corners:
-                turns = _pentagon_turns(face, place, home_ring[3], centre)
+                turns = _pentagon_turns(face, place, home_ring[3], center)
             else:
                 turns = (int((home_ring @ ring[0]).argmax()),) * 7
             found.append(Placement(face, complex(place), base_cell, turns))
     return found
 
 
-def _pentagon_turns(face: int, corner: complex, on_home_face: np.ndarray, centre: np.ndarray) -> tuple[int, ...]:
+def _pentagon_turns(face: int, corner: complex, on_home_face: np.ndarray, center: np.ndarray) -> tuple[int, ...]:
     """Five faces meet in a pentagon, each holding one of its children and parts of the two beside it."""
-    start, end = np.cross(centre, on_home_face), np.cross(centre, CENTRES[face])
-    fifths = round(math.atan2(np.cross(start, end) @ centre, start @ end) / math.radians(72))
+    start, end = np.cross(center, on_home_face), np.cross(center, CENTERS[face])
+    fifths = round(math.atan2(np.cross(start, end) @ center, start @ end) / math.radians(72))
     inward = round(cmath.phase(-corner) / math.radians(60))
     turns = [0] * 7
     for aside in (-1, 0, 1):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.calendar import dated, from_epoch_micros
-from blotter.functions.expressions import exprs, listed
+from blotter.functions.calendar import MICROSECOND, dated, from_epoch_micros
+from blotter.functions.conditions import sum_if
 from blotter.functions.text import address_key
-from blotter.operators.proximity import POINT, Timeline, micros
+from blotter.operators.frames import union_all
+from blotter.operators.proximity import POINT, Timeline
 from blotter.operators.ranking import commonest, ranked
 from blotter.storage.scratch import checkpoint
 
@@ -23,35 +25,31 @@ def repeated_addresses(facts: DataFrame, as_of: datetime, days: int = REPEAT_DAY
     """Rank each jurisdiction's addresses with more than one incident.
 
     `cumulative_share` is the part of the jurisdiction's incidents that the addresses down to this one hold.
+    Incidents are counted per spelling first, so that each spelling is cleaned only once.
     """
     today = as_of.date()
+    totals = F.sum("incident_count").alias("incident_count"), F.sum("severity_sum").alias("severity_sum")
     addresses = (
-        facts.where(dated("occurred_at", today - timedelta(days=days - 1), today))
-        .groupBy("jurisdiction", "block_address", "offense_category")
-        .agg(*exprs("count(*) AS incidents", "sum(severity_weight) AS severity"))
-        .groupBy(*exprs(f"{address_key('block_address')} AS address", "jurisdiction", "offense_category"))
-        .agg(*exprs("sum(incidents) AS incidents", "sum(severity) AS severity"))
+        facts.where(dated(F.col("occurred_at"), today - timedelta(days=days - 1), today))
+        .where(F.col("block_address").rlike(r"[^ \t\r\n]"))
+        .groupBy("block_address", "jurisdiction", "offense_category")
+        .agg(F.count("*").alias("incident_count"), F.sum("severity_weight").alias("severity_sum"))
+        .groupBy(address_key(F.col("block_address")).alias("address"), "jurisdiction", "offense_category")
+        .agg(*totals)
         .groupBy("address", "jurisdiction")
-        .agg(
-            *exprs(
-                "sum(incidents) FILTER (WHERE address <> '') AS incident_count",
-                "sum(severity) AS severity_sum",
-                f"{commonest('offense_category', 'incidents')} AS top_category",
-            )
-        )
-        .where("incident_count > 0")
+        .agg(*totals, commonest(F.col("offense_category"), F.col("incident_count")).alias("top_category"))
     )
     return (
-        ranked(addresses, ["jurisdiction"], ["-incident_count", "address"], weight="incident_count")
+        ranked(addresses, ["jurisdiction"], [F.desc("incident_count"), "address"], weight="incident_count")
         .where("incident_count > 1")
-        .selectExpr(
+        .select(
             "jurisdiction",
             "address",
             "incident_count",
             "severity_sum",
             "top_category",
             "position",
-            "running_weight / group_weight AS cumulative_share",
+            (F.col("running_weight") / F.col("group_weight")).alias("cumulative_share"),
         )
     )
 
@@ -64,61 +62,65 @@ def near_repeats(
 ) -> DataFrame:
     """For each located incident, count those of its category nearby and strictly earlier within the window.
 
-    A neighboring spot that precedes every instant of a spot adds its total at once. The instants of any other
-    neighbor add their count just after they happen and take it back when they leave the window; a running sum
-    over these changes then gives the count at each instant. A shorter `slot` splits a crowded point further.
+    Neighbors become changes of a spot's count over time, and a running sum over those changes gives the count
+    at each of its instants. A shorter `slot` splits a crowded point further.
     """
     timeline = Timeline.of(facts, ["offense_category"], slot)
-    spot, reach = timeline.spot, micros(window)
-    whole = f"their_latest < earliest AND their_earliest >= latest - {reach}"
-    links = checkpoint(
-        timeline.spot_pairs(radius_km, window, timedelta(microseconds=-1), ["offense_category"])
-        .groupBy(
-            *exprs(
-                *spot,
-                "earliest",
-                "latest",
-                "latitude = their_latitude AND longitude = their_longitude AS same_point",
-                *(f"if({whole}, NULL, their_{name}) AS their_{name}" for name in (*POINT, "slot")),
-            )
+    probes = timeline.instants.select(*timeline.spot, "instant", F.lit(True).alias("is_probe"))
+    so_far = Window.partitionBy(*timeline.spot).orderBy("instant")
+    counts = (
+        union_all([_count_changes(timeline, radius_km, window), probes], pad=True)
+        .groupBy(*timeline.spot, "instant")
+        .agg(
+            F.bool_or("is_probe").alias("is_probe"),
+            F.sum("change").alias("change"),
+            sum_if(F.col("same_point"), "change").alias("same_point_change"),
+            F.max("prior").alias("prior"),
+        )
+        .select(
+            "instant",
+            *POINT,
+            *timeline.kind,
+            "is_probe",
+            F.sum("change").over(so_far).alias("prior_count"),
+            F.sum("same_point_change").over(so_far).alias("same_point_count"),
+            F.max("prior").over(so_far).alias("latest_prior"),
         )
-        .agg(*exprs("sum(their_count) AS their_count", "max(their_latest) AS their_latest"))
+        .where("is_probe AND prior_count > 0")
+        .drop("is_probe")
+    )
+    return timeline.per_incident(counts).select(
+        "incident_key",
+        F.zeroifnull("prior_count").alias("prior_count"),
+        F.zeroifnull("same_point_count").alias("same_point_count"),
+        from_epoch_micros(F.col("latest_prior")).alias("latest_prior_at"),
     )
 
+
+def _count_changes(timeline: Timeline, radius_km: float, window: timedelta) -> DataFrame:
+    """Per spot: the `change` of its count at an `instant`, and the time of the `prior` incident that causes it.
+
+    A neighboring spot that precedes every instant of the spot adds its total from the start. The instants of any
+    other neighbor add their count just after they happen and take it back when they leave the window.
+    """
+    reach = window // MICROSECOND
+    precedes_all = (F.col("their_latest") < F.col("earliest")) & (F.col("their_earliest") >= F.col("latest") - reach)
+    links = checkpoint(
+        timeline.spot_pairs(radius_km, window, -MICROSECOND, timeline.kind)
+        .withColumn("same_point", F.expr("latitude = their_latitude AND longitude = their_longitude"))
+        .withColumns({f"their_{name}": F.when(~precedes_all, F.col(f"their_{name}")) for name in (*POINT, "slot")})
+        .groupBy(*timeline.spot, "earliest", "latest", "same_point", "their_latitude", "their_longitude", "their_slot")
+        .agg(F.sum("their_count").alias("their_count"), F.max("their_latest").alias("their_latest"))
+    )
     totals = links.where("their_slot IS NULL").selectExpr(
-        *spot, "same_point", "earliest AS instant", "their_count AS change", "their_latest AS prior"
+        *timeline.spot, "same_point", "earliest AS instant", "their_count AS change", "their_latest AS prior"
     )
-    changes = (
+    happened, count = F.col("their_instant"), F.col("their_count")
+    entering = F.greatest(happened + 1, "earliest"), count, happened
+    leaving = happened + reach + 1, -count, F.lit(None)
+    single = (
         timeline.with_their_instants(links.where("their_slot IS NOT NULL"))
-        .selectExpr(
-            "*",
-            f"""stack(2, greatest(their_instant + 1, earliest), their_count, their_instant,
-                         their_instant + {reach + 1}, -their_count, NULL) AS (instant, change, prior)""",
-        )
+        .select("*", F.stack(F.lit(2), *entering, *leaving).alias("instant", "change", "prior"))
         .where("instant <= latest")
-        .selectExpr(*totals.columns)
-    )
-    probes = timeline.instants.selectExpr(*spot, "instant", "true AS is_probe")
-
-    so_far = f"OVER (PARTITION BY {listed(spot)} ORDER BY instant)"
-    counts = (
-        totals.union(changes)
-        .unionByName(probes, allowMissingColumns=True)
-        .groupBy(*exprs(*spot, "instant"))
-        .agg(
-            *exprs(
-                "any(is_probe) AS is_probe",
-                f"sum(sum(change)) {so_far} AS prior_count",
-                f"sum(sum(if(same_point, change, 0))) {so_far} AS same_point_count",
-                f"max(max(prior)) {so_far} AS prior",
-            )
-        )
-        .where("is_probe AND prior_count > 0")
-        .drop("is_probe", "slot")
-    )
-    return timeline.per_incident(counts).selectExpr(
-        "incident_key",
-        "coalesce(prior_count, 0) AS prior_count",
-        "coalesce(same_point_count, 0) AS same_point_count",
-        f"{from_epoch_micros('prior')} AS latest_prior_at",
     )
+    return totals.union(single.select(*totals.columns))

@@ -56,7 +56,7 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def move_to(self, target: Folder) -> None:
-        """Rename this folder. The target's parent must exist."""
+        """Rename whatever lies at this path. The target's parent must exist."""
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from blotter.storage.files import Folder, unique_name
 
@@ -44,6 +45,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, which also evaluates aggregates over the rows as they pass, and so saves a second job."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, observation.get
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute wide rows once into Parquet, from which later steps read only the columns they need."""
     path = scratch_folder(rows.sparkSession, "stage").path

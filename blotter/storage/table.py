@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import listed
-from blotter.operators.frames import empty_frame, union_all
+from blotter.operators.frames import local_frame, union_all
 from blotter.operators.joins import broadcast_if_small, matching, not_matching
 from blotter.storage.files import Document, Folder, Journal, unique_name
 
 Audit = Callable[[DataFrame], None]
 
+# Beyond this many parts, an update merges the earlier ones.
 MAX_PARTS = 16
 
 
@@ -26,11 +27,13 @@ class Table:
     how far it has come in the same step that publishes its rows.
 
     `key` names the columns by which `upsert` replaces rows, null being a value. Without a key it only adds rows.
+    Each file is sorted by `sort_by`, so that a filter on those columns skips most of its pages.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -49,11 +52,11 @@ class Table:
         return not_matching(self._scan(base), self._scan(updates), self.key).unionByName(self._newest(updates))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `keys`. For few keys the table is scanned but not shuffled."""
+        """The current rows for distinct `keys`. Unless there are many, the table is scanned but not shuffled."""
         parts = self._version()["parts"]
         if not parts:
             return self._scan(parts)
-        return self._newest(parts, broadcast_if_small(keys.selectExpr(*self.key).distinct()))
+        return self._newest(parts, broadcast_if_small(keys.select(*self.key)))
 
     def replace(self, rows: DataFrame, *, audit: Audit | None = None, notes: Document | None = None) -> None:
         """Publish `rows` as the whole table, unless `audit` raises an error over the written rows."""
@@ -75,23 +78,23 @@ class Table:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return empty_frame(self.folder.spark, self.schema)
+            return local_frame(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / part).path for part in parts))
 
     def _newest(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """Per key, the rows of the last part that has it."""
-        numbered = (self._scan([part]).selectExpr("*", f"{number} AS part_no") for number, part in enumerate(parts))
-        rows = union_all(numbered)
+        rows = union_all(self._scan([part]).withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
         if keys is not None:
             rows = matching(rows, keys, self.key)
         if self.key and len(parts) > 1:
-            age = f"rank() OVER (PARTITION BY {listed(self.key)} ORDER BY part_no DESC)"
-            rows = rows.selectExpr("*", f"{age} AS age").where("age = 1")
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("part_no"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.drop("part_no", "age")
 
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> str:
         part = unique_name("part")
-        rows.write.parquet((self.folder / part).path)
+        in_order = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        in_order.write.parquet((self.folder / part).path)
         if audit:
             audit(self._scan([part]))
         return part

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.arithmetic import floor_div
-from blotter.functions.calendar import epoch_micros
-from blotter.functions.expressions import exprs, listed, literal
+from blotter.functions.calendar import MICROSECOND, epoch_micros
 from blotter.operators.joins import broadcast_if_small
-from blotter.operators.proximity import micros
 from blotter.reports.signals import DEFAULT_RULE, SLICE, SignalRule
 from blotter.storage.files import Folder
 from blotter.storage.scratch import checkpoint
@@ -41,59 +40,51 @@ class SpikeAlerts(StreamJob):
         self._alerts = Table(folder / "alerts", f"{counted}, baseline_total bigint, crossed_at timestamp_ntz")
 
     def writer(self, streams: Streams) -> DataStreamWriter:
-        incidents = streams["incidents"].selectExpr(*SLICE, "date(occurred_at) AS alert_date", "occurred_at")
+        incidents = streams["incidents"].select(*SLICE, F.to_date("occurred_at").alias("alert_date"), "occurred_at")
         return incidents.writeStream.foreachBatch(self.apply)
 
     def apply(self, incidents: DataFrame, batch_id: int) -> None:
         """Bring each of the three tables up to the batch, unless it is there already."""
-        notes, count = batch_notes(batch_id), exprs("count(*) AS incident_count")
+        notes, count = batch_notes(batch_id), F.count("*").alias("incident_count")
         if not has_batch(self._instants, batch_id):
-            self._instants.upsert(incidents.groupBy(*_SLICE_DAY, "occurred_at").agg(*count), notes=notes)
+            self._instants.upsert(incidents.groupBy(*_SLICE_DAY, "occurred_at").agg(count), notes=notes)
         if not has_batch(self._days, batch_id):
             self._days.replace(self._days_after(incidents), notes=notes)
         if not has_batch(self._alerts, batch_id):
             self._alerts.replace(self._current_alerts(), notes=notes)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().selectExpr(
-            *_SLICE_DAY, "incident_count", f"{self._rule.baseline} AS baseline", "crossed_at"
-        )
+        baseline = self._rule.baseline.alias("baseline")
+        return self._alerts.read().select(*_SLICE_DAY, "incident_count", baseline, "crossed_at")
 
     def _days_after(self, incidents: DataFrame) -> DataFrame:
-        same_weekday = (
-            f"OVER (PARTITION BY {listed(SLICE)}, dayofweek(alert_date) ORDER BY unix_date(alert_date) "
-            f"RANGE BETWEEN {self._rule.lookback_days} PRECEDING AND 1 PRECEDING)"
+        """The daily counts with the batch added. This table grows with the calendar, not with the incidents."""
+        earlier_same_weekdays = (
+            Window.partitionBy(*SLICE, F.dayofweek("alert_date"))
+            .orderBy(F.unix_date("alert_date"))
+            .rangeBetween(-self._rule.lookback_days, -1)
         )
         return (
-            incidents.selectExpr(*_SLICE_DAY, "1L AS incidents")
-            .union(self._days.read().drop("baseline_total"))
+            incidents.select(*_SLICE_DAY, F.lit(1).alias("incident_count"))
+            .unionByName(self._days.read().drop("baseline_total"))
             .groupBy(*_SLICE_DAY)
-            .agg(
-                *exprs(
-                    "sum(incidents) AS incident_count",
-                    f"coalesce(sum(sum(incidents)) {same_weekday}, 0) AS baseline_total",
-                )
-            )
+            .agg(F.sum("incident_count").alias("incident_count"))
+            .withColumn("baseline_total", F.zeroifnull(F.sum("incident_count").over(earlier_same_weekdays)))
         )
 
     def _current_alerts(self) -> DataFrame:
-        spikes = self._days.read().where(f"{self._rule.direction()} = 'spike'")
+        spikes = self._days.read().where(self._rule.direction(F.col("incident_count")) == "spike")
         alerts = checkpoint(spikes.join(self._alerts.read(), spikes.columns, "left"))
         changed = alerts.where("crossed_at IS NULL").drop("crossed_at")
         return alerts.where("crossed_at IS NOT NULL").unionByName(changed.join(self._crossings(changed), _SLICE_DAY))
 
     def _crossings(self, alerts: DataFrame) -> DataFrame:
         """When each alert's count reached its threshold: first the minute is found, then the time within it."""
-        ratio, weeks = self._rule.spike_ratio, self._rule.weeks
-        needed = f"-{floor_div(f'-baseline_total * {ratio.numerator}', ratio.denominator * weeks)} AS needed"
-        instants = (
-            self._instants.read()
-            .join(broadcast_if_small(alerts.selectExpr(*_SLICE_DAY, needed)), _SLICE_DAY)
-            .selectExpr("*", "hour(occurred_at) * 60 + minute(occurred_at) AS minute")
-        )
-        minutes = _reaching(instants, "minute")
-        within = instants.drop("needed").join(minutes, [*_SLICE_DAY, "minute"])
-        return _reaching(within, "occurred_at").selectExpr(*_SLICE_DAY, "occurred_at AS crossed_at")
+        thresholds = broadcast_if_small(alerts.select(*_SLICE_DAY, self._rule.spike_count.alias("needed")))
+        minute = F.hour("occurred_at") * 60 + F.minute("occurred_at")
+        instants = self._instants.read().join(thresholds, _SLICE_DAY).withColumn("minute", minute)
+        within = instants.drop("needed").join(_reaching(instants, "minute"), [*_SLICE_DAY, "minute"])
+        return _reaching(within, "occurred_at").select(*_SLICE_DAY, F.col("occurred_at").alias("crossed_at"))
 
 
 class AddressBursts(StreamJob):
@@ -111,7 +102,8 @@ class AddressBursts(StreamJob):
         self._runs = Table(folder / "runs", schema, _ADDRESS)
 
     def writer(self, streams: Streams) -> DataStreamWriter:
-        runs_of_one = streams["incidents"].where("block_address <> ''").selectExpr(
+        addressed = streams["incidents"].where("block_address <> ''")
+        runs_of_one = addressed.selectExpr(
             *_ADDRESS,
             "occurred_at AS first_at",
             "occurred_at AS last_at",
@@ -123,7 +115,7 @@ class AddressBursts(StreamJob):
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Merge a batch with the stored runs of its addresses, unless it has been merged."""
         if not has_batch(self._runs, batch_id):
-            runs = arrivals.unionByName(self._runs.rows_for(arrivals))
+            runs = arrivals.unionByName(self._runs.rows_for(arrivals.select(*_ADDRESS).distinct()))
             self._runs.upsert(self._joined_up(runs), notes=batch_notes(batch_id))
 
     def read(self) -> DataFrame:
@@ -135,32 +127,34 @@ class AddressBursts(StreamJob):
         Runs that start within the same gap-long slot always merge. Doing that first, as an aggregate, leaves
         even the busiest address with one row per slot for the window.
         """
-        in_order = f"PARTITION BY {listed(_ADDRESS)} ORDER BY first_at"
-        reach = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {literal(self._gap)}"
-        slots = _merged(runs, floor_div(epoch_micros("first_at"), micros(self._gap)))
-        numbered = slots.selectExpr("*", f"first_at > {reach} AS after_gap").selectExpr(
-            "*", f"count_if(after_gap) OVER ({in_order}) AS run_no"
-        )
-        return _merged(numbered, "run_no")
+        first_at, in_order = F.col("first_at"), Window.partitionBy(*_ADDRESS).orderBy("first_at")
+        reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._gap
+        slots = _merged(runs.withColumn("slot", floor_div(epoch_micros(first_at), self._gap // MICROSECOND)), "slot")
+        marked = slots.withColumn("after_gap", first_at > reach)
+        return _merged(marked.withColumn("run_no", F.count_if("after_gap").over(in_order)), "run_no")
 
 
 def _reaching(counts: DataFrame, step: str) -> DataFrame:
     """Per slice and date, the `step` at which the running count reaches `needed`, and how many it took of that step."""
-    before = f"sum(incidents) OVER (PARTITION BY {listed(_SLICE_DAY)} ORDER BY {step}) - incidents"
+    count_before = F.sum("incidents").over(Window.partitionBy(*_SLICE_DAY).orderBy(step)) - F.col("incidents")
     return (
         counts.groupBy(*_SLICE_DAY, "needed", step)
-        .agg(*exprs("sum(incident_count) AS incidents"))
-        .selectExpr(*_SLICE_DAY, step, "incidents", f"needed - ({before}) AS needed")
+        .agg(F.sum("incident_count").alias("incidents"))
+        .withColumn("needed", F.col("needed") - count_before)
         .where("needed BETWEEN 1 AND incidents")
         .drop("incidents")
     )
 
 
 def _merged(runs: DataFrame, by: str) -> DataFrame:
-    totals = exprs(
-        "min(first_at) AS first_at",
-        "max(last_at) AS last_at",
-        "sum(incident_count) AS incident_count",
-        "max(max_severity) AS max_severity",
+    """One run for all runs of an address that agree in the column `by`."""
+    return (
+        runs.groupBy(*_ADDRESS, by)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("incident_count").alias("incident_count"),
+            F.max("max_severity").alias("max_severity"),
+        )
+        .drop(by)
     )
-    return runs.groupBy(*exprs(*_ADDRESS, f"{by} AS merged_by")).agg(*totals).drop("merged_by")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.expressions import array_of, exprs
 from blotter.sources.feeds import MOCO
 from blotter.spatial.grid import CELL, FLAT_GRID
 from blotter.storage.files import Folder
@@ -29,19 +29,20 @@ class CorrectedDailyCounts(StreamJob):
         super().__init__(folder)
         version = "struct<started_at: timestamp_ntz, extracted_at: timestamp_ntz, district: string>"
         self._incidents = Table(folder / "incidents", f"incident_id string, version {version}", ["incident_id"])
-        self._counts = Table(folder / "counts", "occurred_date date, district string, incident_count bigint", self._GROUP)
+        counts = "occurred_date date, district string, incident_count bigint"
+        self._counts = Table(folder / "counts", counts, self._GROUP)
 
     def writer(self, streams: Streams) -> DataStreamWriter:
-        rows = streams[MOCO.name].where("incident_id IS NOT NULL")
-        versions = rows.selectExpr("incident_id", f"struct({MOCO.cursor} AS started_at, extracted_at, district) AS new")
+        version = F.struct(MOCO.cursor.alias("started_at"), "extracted_at", "district")
+        versions = streams[MOCO.name].where("incident_id IS NOT NULL").select("incident_id", version.alias("new"))
         return versions.writeStream.foreachBatch(self.apply)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Apply one batch. The incidents are published last, so a restart derives the same moves again."""
         if has_batch(self._incidents, batch_id):
             return
-        arrivals = versions.groupBy("incident_id").agg(*exprs("max(new) AS new"))
-        known = self._incidents.rows_for(versions)
+        arrivals = versions.groupBy("incident_id").agg(F.max("new").alias("new"))
+        known = self._incidents.rows_for(arrivals)
         moves = checkpoint(arrivals.join(known, "incident_id", "left").where("version IS NULL OR new > version"))
         if not has_batch(self._counts, batch_id):
             self._counts.upsert(self._counts_after(moves), notes=batch_notes(batch_id))
@@ -51,14 +52,14 @@ class CorrectedDailyCounts(StreamJob):
         return self._counts.read().where("incident_count > 0")
 
     def _counts_after(self, moves: DataFrame) -> DataFrame:
-        total = exprs("sum(incident_count) AS incident_count")
+        total = F.sum("incident_count").alias("incident_count")
         changes = (
             moves.selectExpr("stack(2, new, 1L, version, -1L) AS (state, incident_count)")
             .where("state.started_at IS NOT NULL")
-            .groupBy(*exprs("date(state.started_at) AS occurred_date", "state.district AS district"))
-            .agg(*total)
+            .groupBy(F.to_date("state.started_at").alias("occurred_date"), "state.district")
+            .agg(total)
         )
-        return changes.union(self._counts.rows_for(changes)).groupBy(*self._GROUP).agg(*total)
+        return changes.union(self._counts.rows_for(changes)).groupBy(*self._GROUP).agg(total)
 
 
 class SlidingHotspots(StreamJob):
@@ -75,10 +76,10 @@ class SlidingHotspots(StreamJob):
     def writer(self, streams: Streams) -> DataStreamWriter:
         windows = (
             FLAT_GRID.with_cells(streams["incidents"])
-            .selectExpr("*", f"explode({array_of(range(WINDOW_DAYS))}) AS ahead")
-            .groupBy(*exprs("date(occurred_at) + ahead AS window_end", *CELL))
-            .agg(*exprs("count(*) AS incident_count", "sum(severity_weight) AS severity_sum"))
-            .where(f"incident_count >= {MIN_WINDOW_COUNT}")
+            .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
+            .groupBy(F.date_add(F.to_date("occurred_at"), "ahead").alias("window_end"), *CELL)
+            .agg(F.count("*").alias("incident_count"), F.sum("severity_weight").alias("severity_sum"))
+            .where(F.col("incident_count") >= MIN_WINDOW_COUNT)
         )
         return windows.writeStream.outputMode("update").foreachBatch(self.apply)
 

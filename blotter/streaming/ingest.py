@@ -5,21 +5,21 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.functions.expressions import literal
 from blotter.functions.parsing import number
 from blotter.operators.frames import union_all
 from blotter.schema import ddl
 from blotter.session import run_together
 from blotter.sources.feeds import DC, FAIRFAX, FEEDS, MOCO, PGC, PWC, Feed
 from blotter.sources.raw_zone import RawZone, landed_columns
-from blotter.sources.responses import flatten_records, parse_pages
+from blotter.sources.responses import flatten_records, parse_pages, responses_of
 from blotter.storage.files import Folder
 from blotter.storage.scratch import stage
 from blotter.storage.table import Table
@@ -27,9 +27,13 @@ from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch
 from blotter.warehouse.fact_table import FactTable
 from blotter.warehouse.normalize import all_versions
 
-# The id under which each agency lists a record.
+# The columns that hold the id under which each agency lists a record; the first that is filled counts.
 _PUBLIC_IDS = {
-    MOCO: "incident_id", DC: "ccn", PGC: "coalesce(incident_case_id, id)", FAIRFAX: "incidentnumber", PWC: "caseno"
+    MOCO: ["incident_id"],
+    DC: ["ccn"],
+    PGC: ["incident_case_id", "id"],
+    FAIRFAX: ["incidentnumber"],
+    PWC: ["caseno"],
 }
 
 # Executors receive this module's task function with the job and need not have the package installed.
@@ -46,12 +50,10 @@ class LandPages(StreamJob):
 
     def writer(self, streams: Streams) -> DataStreamWriter:
         def records(feed: Feed) -> DataFrame:
-            pages = streams["responses"].where(f"kind = 'page' AND source = {literal(feed.name)}")
-            rows = flatten_records(parse_pages(pages, feed.protocol), feed)
-            return rows.selectExpr("source", "broken", *landed_columns(feed))
+            pages = parse_pages(responses_of(streams["responses"], feed).where("kind = 'page'"), feed.protocol)
+            return flatten_records(pages, feed).select("source", "broken", *landed_columns(feed))
 
-        all_records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(records, FEEDS))
-        return all_records.writeStream.foreachBatch(self.apply)
+        return union_all(map(records, FEEDS), pad=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Do those of a batch's writes that are not done yet."""
@@ -59,8 +61,8 @@ class LandPages(StreamJob):
 
         def land(feed: Feed) -> None:
             if self.raw_zone.notes(feed, label) is None:
-                rows = records.where(f"source = {literal(feed.name)} AND NOT broken")
-                self.raw_zone.land(feed, rows.selectExpr(*landed_columns(feed)), label)
+                rows = records.where((F.col("source") == feed.name) & ~F.col("broken"))
+                self.raw_zone.land(feed, rows.select(*landed_columns(feed)), label)
 
         def set_aside() -> None:
             if not has_batch(self.broken_pages, batch_id):
@@ -73,14 +75,14 @@ class LandPages(StreamJob):
         """An index of the landed records: where each came from, its id and its point."""
 
         def index(feed: Feed) -> DataFrame:
-            return self.raw_zone.read(feed, columns=landed_columns(feed)).selectExpr(
+            return self.raw_zone.read(feed, columns=landed_columns(feed)).select(
                 "response_id",
                 "position",
-                f"{literal(feed.name)} AS source",
+                F.lit(feed.name).alias("source"),
                 "extract_date",
-                f"{_PUBLIC_IDS[feed]} AS source_id",
-                f"{number('latitude')} AS latitude",
-                f"{number('longitude')} AS longitude",
+                F.coalesce(*_PUBLIC_IDS[feed]).alias("source_id"),
+                number(F.col("latitude")).alias("latitude"),
+                number(F.col("longitude")).alias("longitude"),
             )
 
         return union_all(run_together(self.folder.spark, {feed.name: partial(index, feed) for feed in FEEDS}).values())
@@ -117,7 +119,7 @@ class DropRepeats(StreamJob):
 
     def writer(self, streams: Streams) -> DataStreamWriter:
         # Streaming deduplication has no map-side step, so all copies of a record would meet in one task.
-        records = streams[self._feed.name].selectExpr(*self._feed.columns)
+        records = streams[self._feed.name].select(*self._feed.columns)
         first_seen = records.mapInArrow(_drop_local_repeats, records.schema).dropDuplicates()
         return first_seen.writeStream.format("parquet").option("path", self._output.path)
 

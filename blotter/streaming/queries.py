@@ -16,7 +16,7 @@ from blotter.streaming.counts import CorrectedDailyCounts, SlidingHotspots
 from blotter.streaming.ingest import DropRepeats, LandPages, UpsertFacts
 from blotter.streaming.job import StreamJob
 from blotter.streaming.replay import replay
-from blotter.warehouse.offense_map import seeded
+from blotter.taxonomy.offense_map import seeded
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import date_ranges
-from blotter.functions.expressions import first_match
+from blotter.functions.conditions import first_match
 from blotter.session import run_together
 from blotter.streaming.job import StreamJob, file_stream
 
@@ -20,12 +21,12 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrived_at: str, cut
     After each delivery the job is started from its saved progress and stops again, as under a scheduler.
     Returns the job's result.
     """
-    deliveries = date_ranges(f"date({arrived_at})", cuts)
+    deliveries = date_ranges(F.to_date(arrived_at), cuts)
     delivery = first_match((condition, name) for name, condition in deliveries.items())
     waiting, inbox = job.folder / "waiting", job.folder / "inbox"
 
     def prepare(name: str, table: DataFrame) -> DataFrame:
-        table.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet((waiting / name).path)
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
         (inbox / name).create()
         return file_stream(inbox / name, table.schema)
 

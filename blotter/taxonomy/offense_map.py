@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.expressions import literal, one_of
-from blotter.functions.taxonomy import DEFAULT_CATEGORY, DEFAULT_SEVERITY
-from blotter.operators.frames import constant_frame
+from blotter.operators.frames import local_frame
+from blotter.schema import OFFENSE_MAP_COLUMNS, ddl
 from blotter.sources.feeds import DC
+from blotter.taxonomy.rules import DEFAULT_CATEGORY, DEFAULT_SEVERITY
 
 # The nine offense codes that dc publishes, with their category and severity.
 DC_OFFENSES = {
@@ -26,19 +26,14 @@ DC_OFFENSES = {
 
 def built_in_offenses(spark: SparkSession) -> DataFrame:
     """The offense map of a warehouse without local additions."""
-    codes = [{"code": code, "category": category, "weight": weight} for code, (category, weight) in DC_OFFENSES.items()]
-    return constant_frame(spark, codes).selectExpr(
-        f"{literal(DC.name)} AS jurisdiction",
-        "code AS source_offense",
-        "category AS unified_category",
-        "tinyint(weight) AS severity_weight",
-    )
+    entries = [(DC.name, code, category, severity) for code, (category, severity) in DC_OFFENSES.items()]
+    return local_frame(spark, ddl(OFFENSE_MAP_COLUMNS), entries).coalesce(1)
 
 
 def seeded(stored: DataFrame) -> DataFrame:
     """A stored offense map with the built-in codes brought up to date and its local additions kept."""
-    is_built_in = f"jurisdiction = {literal(DC.name)} AND {one_of('source_offense', DC_OFFENSES)}"
-    return built_in_offenses(stored.sparkSession).unionByName(stored.where(f"({is_built_in}) IS NOT TRUE"))
+    is_built_in = (F.col("jurisdiction") == DC.name) & F.col("source_offense").isin(*DC_OFFENSES)
+    return built_in_offenses(stored.sparkSession).unionByName(stored.where(~is_built_in.eqNullSafe(True)))
 
 
 def classify_by_lookup(rows: DataFrame, offense_map: DataFrame, jurisdiction: str) -> DataFrame:
@@ -46,11 +41,8 @@ def classify_by_lookup(rows: DataFrame, offense_map: DataFrame, jurisdiction: st
 
     There is no broadcast hint: the planner broadcasts the map as long as its files are small.
     """
-    entries = offense_map.where(f"jurisdiction = {literal(jurisdiction)}").selectExpr(
-        "source_offense", "unified_category", "severity_weight AS mapped_severity"
-    )
-    return rows.join(entries, F.expr("offense_raw = source_offense"), "left").selectExpr(
-        "* EXCEPT (source_offense, unified_category, mapped_severity)",
-        f"coalesce(unified_category, {literal(DEFAULT_CATEGORY)}) AS offense_category",
-        f"coalesce(mapped_severity, tinyint({DEFAULT_SEVERITY})) AS severity_weight",
+    entries = offense_map.where(F.col("jurisdiction") == jurisdiction).selectExpr(
+        "source_offense AS offense_raw", "unified_category AS offense_category", "severity_weight"
     )
+    defaults = {"offense_category": DEFAULT_CATEGORY, "severity_weight": DEFAULT_SEVERITY}
+    return rows.join(entries, "offense_raw", "left").fillna(defaults)

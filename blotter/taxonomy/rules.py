@@ -9,44 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from blotter.functions.expressions import any_of, first_match, literal
-from blotter.functions.text import sentence_case
-
 Rules = Sequence[tuple[str | int, Sequence[str]]]
 
 DEFAULT_CATEGORY = "other"
 DEFAULT_SEVERITY = 1
 
 
-def rule_text(label: str) -> str:
-    """A label as the rules read it. Select it as a column first, so that it is computed once per row."""
-    return f"coalesce(upper({label}), '')"
-
-
-def apply_rules(text: str, rules: Rules, otherwise: str) -> str:
-    """The outcome of the first rule that has a keyword in `text`, a column made by `rule_text`."""
-    branches = [
-        (any_of(f"contains({text}, {literal(keyword)})" for keyword in keywords), outcome)
-        for outcome, keywords in rules
-    ]
-    return first_match(branches, otherwise)
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Taxonomy:
     """The category and severity rules for one vocabulary of offense labels."""
 
     categories: Rules
     severities: Rules
 
-    def category(self, text: str) -> str:
-        """The shared category for a column made by `rule_text`."""
-        return apply_rules(text, self.categories, literal(DEFAULT_CATEGORY))
-
-    def severity(self, text: str) -> str:
-        """The severity, from 1 to 10, for a column made by `rule_text`."""
-        return f"tinyint({apply_rules(text, self.severities, literal(DEFAULT_SEVERITY))})"
-
 
 # Keywords of Montgomery County's labels.
 MOCO_TAXONOMY = Taxonomy(
@@ -120,7 +95,7 @@ VIRGINIA_TAXONOMY = Taxonomy(
     ],
 )
 
-# DC is absent: its labels are a closed list of codes, which the warehouse's offense map classifies.
+# DC is absent: its labels are a closed list of codes, which the offense map classifies.
 TAXONOMIES = {"moco": MOCO_TAXONOMY, "pgc": PGC_TAXONOMY, "fairfax": VIRGINIA_TAXONOMY, "pwc": VIRGINIA_TAXONOMY}
 
 # Plain-language titles and their keywords, for the labels of every agency.
@@ -150,14 +125,3 @@ TITLE_RULES: Rules = [
     ("Gambling offense", ["GAMBLING"]),
     ("Traffic accident", ["ACCIDENT"]),
 ]
-
-
-def offense_title(label: str, text: str) -> str:
-    """The plain title of a label, given also as `rule_text`. A label that no rule knows is shown as it is."""
-    return apply_rules(text, TITLE_RULES, f"if({label} <> '', {sentence_case(label)}, 'Unknown offense')")
-
-
-def with_method(title: str, method: str) -> str:
-    """A title followed by the weapon, as in ``Robbery (gun)``, unless the method says nothing."""
-    telling = f"{method} <> '' AND NOT contains(lower({method}), 'other')"
-    return f"concat({title}, if({telling}, concat(' (', lower({method}), ')'), ''))"

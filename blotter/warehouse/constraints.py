@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import dated
-from blotter.functions.expressions import all_of, any_of, between, listed, literal, one_of
+from blotter.functions.conditions import all_of, any_of
 from blotter.functions.geometry import outside_region
 from blotter.functions.labels import CATEGORIES, JURISDICTIONS
 from blotter.operators.frames import union_all
 from blotter.schema import HISTORY_START, OFFENSE_MAP_COLUMNS
 
 REQUIRED_FACT_COLUMNS = (
-    "incident_key", "jurisdiction", "source_incident_id", "offense_category", "severity_weight", "loaded_at"
+    "incident_key",
+    "jurisdiction",
+    "source_incident_id",
+    "offense_category",
+    "severity_weight",
+    "loaded_at",
 )
 
 
@@ -25,8 +31,7 @@ class ConstraintViolation(RuntimeError):
 
 def fact_violations(facts: DataFrame) -> DataFrame:
     """The blocking rules of a fact table: `rule`, `blocking` and the number of `violations`."""
-    present = facts.columns
-    return _integrity(facts, "fact", ["incident_key"], [name for name in REQUIRED_FACT_COLUMNS if name in present])
+    return _integrity(facts, "fact", ["incident_key"], REQUIRED_FACT_COLUMNS)
 
 
 def offense_map_violations(offense_map: DataFrame) -> DataFrame:
@@ -36,22 +41,23 @@ def offense_map_violations(offense_map: DataFrame) -> DataFrame:
 
 def implausible_facts(facts: DataFrame, as_of: datetime) -> DataFrame:
     """The rules that do not block: agencies publish such rows, and the warehouse keeps them."""
+    occurred_at, latitude, longitude = F.col("occurred_at"), F.col("latitude"), F.col("longitude")
     rules = {
-        "jurisdiction": f"NOT {one_of('jurisdiction', JURISDICTIONS)}",
-        "category": f"NOT {one_of('offense_category', CATEGORIES)}",
-        "severity": f"NOT {between('severity_weight', 1, 10)}",
-        "no_time": "occurred_at IS NULL",
-        "odd_time": odd_time("occurred_at", as_of),
-        "time_order": "occurred_end_at < occurred_at OR reported_at < occurred_at",
-        "half_location": "(latitude IS NULL) <> (longitude IS NULL)",
-        "outside_region": outside_region("latitude", "longitude"),
+        "jurisdiction": ~F.col("jurisdiction").isin(*JURISDICTIONS),
+        "category": ~F.col("offense_category").isin(*CATEGORIES),
+        "severity": ~F.col("severity_weight").between(1, 10),
+        "no_time": occurred_at.isNull(),
+        "odd_time": is_odd_time(occurred_at, as_of),
+        "time_order": F.least("occurred_end_at", "reported_at") < occurred_at,
+        "half_location": latitude.isNull() != longitude.isNull(),
+        "outside_region": outside_region(latitude, longitude),
     }
-    return _report(facts, {rule: f"count_if({condition})" for rule, condition in rules.items()}, blocking=False)
+    return _report(facts, {rule: F.count_if(condition) for rule, condition in rules.items()}, blocking=False)
 
 
-def odd_time(timestamp: str, as_of: datetime) -> str:
+def is_odd_time(timestamp: Column, as_of: datetime) -> Column:
     """Whether a time is dated before the history begins or after tomorrow."""
-    return f"NOT {dated(timestamp, HISTORY_START, as_of.date() + timedelta(days=1))}"
+    return ~dated(timestamp, HISTORY_START, as_of.date() + timedelta(days=1))
 
 
 def check_constraints(facts: DataFrame, offense_map: DataFrame, as_of: datetime) -> DataFrame:
@@ -67,18 +73,13 @@ def gate(violations: DataFrame) -> None:
 
 
 def _integrity(table: DataFrame, name: str, key: Sequence[str], required: Sequence[str]) -> DataFrame:
-    keyed = all_of(f"{column} IS NOT NULL" for column in key)
     counts = {
-        f"{name}_key": f"count_if({keyed}) - count(DISTINCT {listed(key)})",
-        f"{name}_required": f"count_if({any_of(f'{column} IS NULL' for column in required)})",
+        f"{name}_key": F.count_if(all_of(map(F.isnotnull, key))) - F.count_distinct(*key),
+        f"{name}_required": F.count_if(any_of(map(F.isnull, required))),
     }
     return _report(table, counts, blocking=True)
 
 
-def _report(table: DataFrame, counts: Mapping[str, str], *, blocking: bool) -> DataFrame:
-    by_rule = listed(f"{literal(rule)}, {count}" for rule, count in counts.items())
-    return (
-        table.selectExpr(f"map({by_rule}) AS counts")
-        .selectExpr("explode(counts) AS (rule, violations)")
-        .selectExpr("rule", f"{literal(blocking)} AS blocking", "violations")
-    )
+def _report(table: DataFrame, counts: Mapping[str, Column], *, blocking: bool) -> DataFrame:
+    totals = table.agg(F.lit(blocking).alias("blocking"), *(count.alias(rule) for rule, count in counts.items()))
+    return totals.unpivot("blocking", list(counts), "rule", "violations").select("rule", "blocking", "violations")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import all_of, literal
-from blotter.schema import FACT_COLUMNS, ddl
+from blotter.functions.calendar import wall_clock
+from blotter.functions.conditions import all_of
+from blotter.schema import STORED_FACT_COLUMNS, ddl
 from blotter.storage.files import Document, Folder
 from blotter.storage.scratch import stage
 from blotter.storage.table import Table
@@ -21,27 +23,24 @@ LINEAGE_COLUMNS = {"loaded_at": "timestamp_ntz", "first_load": "int", "last_chan
 # A difference in these columns counts as a change of the incident.
 TRACKED_COLUMNS = ("occurred_at", "offense_raw", "offense_category", "severity_weight")
 
-# What the loads have done to a row, compared with the adopted table.
-LOAD_ACTION = "CASE WHEN extracted_at IS NULL THEN 'kept' WHEN first_load = 0 THEN 'replaced' ELSE 'inserted' END"
-
 
 class FactTable:
-    """One row per incident. An `adopted` table, built elsewhere, is the content until the first load."""
+    """One row per incident. An `adopted` table, built elsewhere, is the content until the first load.
+
+    Files are sorted by time, so a report on recent weeks skips the pages of all earlier years.
+    """
 
     def __init__(self, folder: Folder, adopted: DataFrame | None = None) -> None:
-        self._table = Table(folder, ddl({**VERSION_COLUMNS, **LINEAGE_COLUMNS}), ["incident_key"])
+        schema = ddl({**VERSION_COLUMNS, **LINEAGE_COLUMNS})
+        self._table = Table(folder, schema, key=["incident_key"], sort_by=["occurred_at"])
         self._adopted = adopted
 
     def read(self) -> DataFrame:
         """The current facts with their lineage."""
         if self._adopted is None or self._table.exists():
             return self._table.read()
-        return self._adopted.selectExpr(
-            *FACT_COLUMNS,
-            "CAST(NULL AS TIMESTAMP_NTZ) AS extracted_at",
-            "loaded_at",
-            "0 AS first_load",
-            "0 AS last_changed_load",
+        return self._adopted.select(*STORED_FACT_COLUMNS).withColumns(
+            {"extracted_at": F.lit(None).cast("timestamp_ntz"), "first_load": F.lit(0), "last_changed_load": F.lit(0)}
         )
 
     def load_count(self) -> int:
@@ -55,9 +54,9 @@ class FactTable:
     def rebuild(self, versions: DataFrame, loaded_at: datetime, batches: Collection[str] = ()) -> None:
         """Replace the whole table by the best of the given versions."""
         notes = self._next_notes(batches)
-        load = notes["loads"]
-        facts = best_versions(versions).selectExpr(
-            "*", f"{literal(loaded_at)} AS loaded_at", f"{load} AS first_load", f"{load} AS last_changed_load"
+        load = F.lit(notes["loads"])
+        facts = best_versions(versions).withColumns(
+            {"loaded_at": wall_clock(loaded_at), "first_load": load, "last_changed_load": load}
         )
         self._table.replace(facts, audit=_audit, notes=notes)
 
@@ -86,7 +85,7 @@ class FactTable:
         notes = self._next_notes({*loaded, *batches})
         arrivals = stage(best_versions(versions))
         winners = _paired(arrivals, self._table.rows_for(arrivals), "left").where(
-            f"old.extracted_at IS NULL OR {precedence('new.')} > {precedence('old.')}"
+            F.col("old.extracted_at").isNull() | (precedence("new.") > precedence("old."))
         )
         self._table.upsert(_resolved(winners, notes["loads"], loaded_at), audit=_audit, notes=notes)
 
@@ -94,21 +93,27 @@ class FactTable:
         return {"loads": self.load_count() + 1, "batches": sorted(batches)}
 
 
+def load_action() -> Column:
+    """What the loads have done to a row of `FactTable.read`, compared with the adopted table."""
+    return F.when(F.isnull("extracted_at"), "kept").when(F.col("first_load") == 0, "replaced").otherwise("inserted")
+
+
 def _paired(new: DataFrame, old: DataFrame, how: str) -> DataFrame:
-    return new.selectExpr("incident_key", "struct(*) AS new").join(
-        old.selectExpr("incident_key", "struct(*) AS old"), "incident_key", how
+    return new.select("incident_key", F.struct("*").alias("new")).join(
+        old.select("incident_key", F.struct("*").alias("old")), "incident_key", how
     )
 
 
 def _resolved(pairs: DataFrame, load: int, loaded_at: datetime) -> DataFrame:
     """The new version where there is one, else the old, with the lineage carried forward."""
-    unchanged = all_of(f"new.{name} <=> old.{name}" for name in TRACKED_COLUMNS)
-    return pairs.selectExpr(
-        *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in VERSION_COLUMNS),
-        f"coalesce(old.loaded_at, {literal(loaded_at)}) AS loaded_at",
-        f"coalesce(old.first_load, {load}) AS first_load",
-        f"if(new IS NULL OR (old IS NOT NULL AND {unchanged}), old.last_changed_load, {load}) AS last_changed_load",
-    )
+    is_same = F.isnotnull("old") & all_of(F.equal_null(f"new.{name}", f"old.{name}") for name in TRACKED_COLUMNS)
+    last_changed = F.when(F.isnull("new") | is_same, F.col("old.last_changed_load")).otherwise(load)
+    return pairs.select(
+        F.coalesce("new", F.struct(*(f"old.{name}" for name in VERSION_COLUMNS))).alias("version"),
+        F.coalesce("old.loaded_at", wall_clock(loaded_at)).alias("loaded_at"),
+        F.coalesce("old.first_load", F.lit(load)).alias("first_load"),
+        last_changed.alias("last_changed_load"),
+    ).select("version.*", *LINEAGE_COLUMNS)
 
 
 def _audit(written: DataFrame) -> None:

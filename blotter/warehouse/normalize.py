@@ -7,158 +7,38 @@ batch. `best_versions` then keeps one whole version per incident.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from blotter.functions.expressions import exprs, listed, literal, one_of
-from blotter.functions.parsing import coordinate, epoch_time, iso_time, rounded_count
-from blotter.functions.taxonomy import TAXONOMIES, Taxonomy, rule_text
-from blotter.functions.text import sentence_case, unpadded
 from blotter.operators.frames import union_all
 from blotter.schema import FACT_COLUMNS
-from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, Feed
-from blotter.warehouse.offense_map import built_in_offenses, classify_by_lookup
+from blotter.sources.feeds import Feed
+from blotter.taxonomy.classify import classify_by_keywords
+from blotter.taxonomy.offense_map import built_in_offenses, classify_by_lookup
+from blotter.taxonomy.rules import TAXONOMIES
+from blotter.warehouse.mappings import MAPPINGS
 
 VERSION_COLUMNS = {**FACT_COLUMNS, "extracted_at": "timestamp_ntz"}
 
 
-@dataclass(frozen=True)
-class FactMapping:
-    """How one feed's raw columns fill the fact columns, and which of an incident's rows counts.
-
-    The id is the first of `id_columns` that is not null. `columns` holds an expression per fact column; the
-    case number defaults to the id and others to null. The row with the latest `newest_by` wins, but in a feed
-    with a `row_per_offense` the most severe wins first.
-    """
-
-    id_columns: tuple[str, ...]
-    columns: Mapping[str, str]
-    newest_by: str
-    row_per_offense: bool = False
-    pads_ids: bool = False
-    classified_on: str = "offense_raw"
-
-    @property
-    def incident_id(self) -> str:
-        """The id as an expression. Unless the agency `pads_ids`, spaces are part of it."""
-        main, *fallbacks = self.id_columns
-        return f"coalesce({listed([unpadded(main) if self.pads_ids else main, *fallbacks])})"
-
-    @property
-    def has_id(self) -> str:
-        """Whether a raw row belongs to an incident, as an expression. Padding alone is no id."""
-        return f"{self.incident_id} <> ''" if self.pads_ids else f"{self.incident_id} IS NOT NULL"
-
-
-MAPPINGS = {
-    MOCO: FactMapping(
-        id_columns=("incident_id",),
-        columns={
-            "case_number": "case_number",
-            "occurred_at": iso_time("start_date"),
-            "occurred_end_at": iso_time("end_date"),
-            "offense_raw": "coalesce(crimename2, crimename3)",
-            "block_address": "location",
-            "city": "city",
-            "zip_code": "zip_code",
-            "area_name": "district",
-            "victims": rounded_count("victims"),
-        },
-        newest_by="occurred_at",
-        classified_on="crimename2",
-    ),
-    DC: FactMapping(
-        id_columns=("ccn",),
-        columns={
-            "occurred_at": epoch_time("start_date"),
-            "occurred_end_at": epoch_time("end_date"),
-            "reported_at": epoch_time("report_dat"),
-            "offense_raw": "offense",
-            "block_address": "block",
-            "city": "'WASHINGTON'",
-            "area_name": "'Ward ' || ward",
-            "method": "method",
-        },
-        newest_by="reported_at",
-    ),
-    PGC: FactMapping(
-        id_columns=("incident_case_id", "id"),
-        columns={
-            "occurred_at": iso_time("date"),
-            "offense_raw": "upper(coalesce(clearance_code_inc_type, offense, inc_type))",
-            "block_address": "coalesce(street_address, location, address)",
-            "city": "city",
-            "zip_code": "zip_code",
-            "area_name": "coalesce(pgpd_sector, sector, pgpd_beat)",
-        },
-        newest_by="occurred_at",
-    ),
-    FAIRFAX: FactMapping(
-        id_columns=("incidentnumber",),
-        columns={
-            "occurred_at": f"coalesce({epoch_time('begindate')}, {FAIRFAX.cursor})",
-            "reported_at": FAIRFAX.cursor,
-            "offense_raw": unpadded(
-                "upper(coalesce(violationcodereference_descript, ibrdescription, eventdescription, category))"
-            ),
-            "area_name": f"{sentence_case('district')} || ' District'",
-        },
-        newest_by="reported_at",
-        row_per_offense=True,
-        pads_ids=True,
-    ),
-    PWC: FactMapping(
-        id_columns=("caseno", "instanceid"),
-        columns={
-            "occurred_at": epoch_time("occurredon"),
-            "occurred_end_at": epoch_time("occurredbetween"),
-            "offense_raw": unpadded("upper(coalesce(ibrcode, crimecategory))"),
-            "block_address": "blockaddress",
-            "city": "city",
-            "zip_code": "zipcode",
-            "area_name": "city",
-        },
-        newest_by="occurred_at",
-        row_per_offense=True,
-        pads_ids=True,
-    ),
-}
-
-
-def classify_by_keywords(rows: DataFrame, taxonomy: Taxonomy, label: str) -> DataFrame:
-    """Add `offense_category` and `severity_weight` for the expression `label`."""
-    return rows.selectExpr("*", f"{rule_text(label)} AS rule_text").selectExpr(
-        "* EXCEPT (rule_text)",
-        f"{taxonomy.category('rule_text')} AS offense_category",
-        f"{taxonomy.severity('rule_text')} AS severity_weight",
-    )
-
-
 def versions(raw: DataFrame, feed: Feed, offense_map: DataFrame | None = None) -> DataFrame:
     """One version per raw row that has an id. Needs no shuffle, and works on streams too."""
     mapping = MAPPINGS[feed]
-    values = {
-        "incident_key": f"concat({literal(feed.name + '-')}, {mapping.incident_id})",
-        "jurisdiction": literal(feed.name),
-        "source_incident_id": mapping.incident_id,
-        "case_number": mapping.incident_id,
-        "latitude": coordinate("latitude"),
-        "longitude": coordinate("longitude"),
-        "extracted_at": "extracted_at",
-        mapping.classified_on: mapping.classified_on,
+    filled = {
+        "incident_key": F.concat(F.lit(f"{feed.name}-"), mapping.incident_id),
+        "jurisdiction": F.lit(feed.name),
         **mapping.columns,
     }
-    typed = raw.where(mapping.has_id).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    absent = FACT_COLUMNS.keys() - {*filled, "offense_category", "severity_weight"}
+    nulls = {name: F.lit(None).cast(FACT_COLUMNS[name]) for name in sorted(absent)}
+    typed = raw.where(mapping.has_id).withColumns(filled | nulls)
     if feed.name in TAXONOMIES:
         classified = classify_by_keywords(typed, TAXONOMIES[feed.name], mapping.classified_on)
     else:
         codes = built_in_offenses(raw.sparkSession) if offense_map is None else offense_map
         classified = classify_by_lookup(typed, codes, feed.name)
-    filled = {*values, "offense_category", "severity_weight"}
-    return classified.selectExpr(
-        *(name if name in filled else f"CAST(NULL AS {type_}) AS {name}" for name, type_ in VERSION_COLUMNS.items())
-    )
+    return classified.select(*VERSION_COLUMNS)
 
 
 def all_versions(raw_tables: Mapping[Feed, DataFrame], offense_map: DataFrame | None = None) -> DataFrame:
@@ -166,18 +46,20 @@ def all_versions(raw_tables: Mapping[Feed, DataFrame], offense_map: DataFrame |
     return union_all(versions(raw, feed, offense_map) for feed, raw in raw_tables.items())
 
 
-def precedence(prefix: str = "") -> str:
+def precedence(prefix: str = "") -> Column:
     """A struct that is greater for the better of two versions of an incident; nulls lose.
 
     After the feed's own order come the newer batch and then the row's content. The order is thus total, and
     the winner does not depend on row order or on how rows were split into loads. `prefix`, such as ``old.``,
     reads the version from a struct column.
     """
+    jurisdiction = F.col(f"{prefix}jurisdiction")
     by_offense = [feed.name for feed, mapping in MAPPINGS.items() if mapping.row_per_offense]
     by_report = [feed.name for feed, mapping in MAPPINGS.items() if mapping.newest_by == "reported_at"]
-    severity = f"if({one_of(prefix + 'jurisdiction', by_offense)}, {prefix}severity_weight, NULL) AS first_by"
-    recency = f"if({one_of(prefix + 'jurisdiction', by_report)}, {prefix}reported_at, {prefix}occurred_at) AS then_by"
-    return f"struct({severity}, {recency}, {listed(prefix + name for name in ['extracted_at', *FACT_COLUMNS])})"
+    severity = F.when(jurisdiction.isin(by_offense), F.col(f"{prefix}severity_weight"))
+    time = F.when(jurisdiction.isin(by_report), F.col(f"{prefix}reported_at")).otherwise(F.col(f"{prefix}occurred_at"))
+    content = [prefix + name for name in FACT_COLUMNS if name != "incident_key"]
+    return F.struct(severity.alias("first_by"), time.alias("then_by"), f"{prefix}extracted_at", *content)
 
 
 def best_versions(rows: DataFrame) -> DataFrame:
@@ -185,11 +67,8 @@ def best_versions(rows: DataFrame) -> DataFrame:
 
     It is an aggregate, so each task sends one row per incident to the shuffle, even for a mass incident.
     """
-    return (
-        rows.groupBy("incident_key")
-        .agg(*exprs(f"max({precedence()}) AS best"))
-        .selectExpr(*(name if name == "incident_key" else f"best.{name}" for name in VERSION_COLUMNS))
-    )
+    best = rows.groupBy("incident_key").agg(F.max(precedence()).alias("best"))
+    return best.select("incident_key", "best.*").select(*VERSION_COLUMNS)
 
 
 def build_facts(raw_tables: Mapping[Feed, DataFrame], offense_map: DataFrame | None = None) -> DataFrame:

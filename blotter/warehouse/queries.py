@@ -6,22 +6,25 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.calendar import date_ranges
-from blotter.functions.expressions import literal
 from blotter.operators.frames import union_all
 from blotter.schema import FACT_COLUMNS, STORED_FACT_COLUMNS, ddl
 from blotter.snapshot import LOAD_DATES, SNAPSHOT_TIME, Snapshot
-from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC
+from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, Feed
 from blotter.storage.scratch import scratch_folder
 from blotter.storage.table import Table
+from blotter.taxonomy.classify import with_titles
+from blotter.taxonomy.offense_map import seeded
+from blotter.taxonomy.review import classified_labels, moved_incidents, reclassify, unmapped_labels
+from blotter.taxonomy.rules import TAXONOMIES
 from blotter.warehouse import rollups
 from blotter.warehouse.constraints import check_constraints
-from blotter.warehouse.fact_table import LOAD_ACTION, FactTable
+from blotter.warehouse.fact_table import FactTable, load_action
+from blotter.warehouse.mappings import MAPPINGS
 from blotter.warehouse.normalize import all_versions, build_facts
-from blotter.warehouse.offense_map import seeded
 from blotter.warehouse.store import StartingState, Warehouse
-from blotter.warehouse.taxonomy import classified_labels, moved_incidents, reclassify, unmapped_labels, with_titles
 
 
 def normalize_moco(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     start = StartingState(snapshot.raw_tables(), offense_map=snapshot.offense_map(), facts=snapshot.facts())
     warehouse = Warehouse(scratch_folder(spark, "warehouse"), start)
     warehouse.load(as_of)
-    return warehouse.facts.read().selectExpr(*STORED_FACT_COLUMNS, f"{LOAD_ACTION} AS load_action")
+    return warehouse.facts.read().select(*STORED_FACT_COLUMNS, load_action().alias("load_action"))
 
 
 def rebuild_fact_table(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -70,7 +73,7 @@ def rebuild_fact_table(spark: SparkSession, data_dir: str, as_of: datetime = SNA
     snapshot = Snapshot(spark, data_dir)
     table = FactTable(scratch_folder(spark, "facts"))
     table.rebuild(all_versions(snapshot.raw_tables(), seeded(snapshot.offense_map())), as_of)
-    return table.read().selectExpr(*FACT_COLUMNS)
+    return table.read().select(*FACT_COLUMNS)
 
 
 def merge_new_batches(
@@ -80,10 +83,10 @@ def merge_new_batches(
     snapshot = Snapshot(spark, data_dir)
     raw_tables, offense_map = snapshot.raw_tables(), seeded(snapshot.offense_map())
     table = FactTable(scratch_folder(spark, "facts"))
-    for name, in_load in date_ranges("extract_date", load_dates).items():
+    for name, in_load in date_ranges(F.col("extract_date"), load_dates).items():
         batches = {feed: raw.where(in_load) for feed, raw in raw_tables.items()}
         table.merge(all_versions(batches, offense_map), as_of, [name])
-    return table.read().selectExpr(*FACT_COLUMNS, "first_load", "last_changed_load")
+    return table.read().select(*FACT_COLUMNS, "first_load", "last_changed_load")
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,20 +114,19 @@ def check_fact_constraints(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def classify_moco_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and severity of each moco label."""
-    return classified_labels(Snapshot(spark, data_dir).raw(MOCO), MOCO)
+    return _label_classes(Snapshot(spark, data_dir), MOCO)
 
 
 def classify_pgc_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and severity of each pgc label, under any of its column names."""
-    return classified_labels(Snapshot(spark, data_dir).raw(PGC), PGC)
+    return _label_classes(Snapshot(spark, data_dir), PGC)
 
 
 def classify_fairfax_pwc_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and severity of each fairfax and pwc label, by the rules the two share."""
     snapshot = Snapshot(spark, data_dir)
     return union_all(
-        classified_labels(snapshot.raw(feed), feed).selectExpr(f"{literal(feed.name)} AS source", "*")
-        for feed in (FAIRFAX, PWC)
+        _label_classes(snapshot, feed).select(F.lit(feed.name).alias("source"), "*") for feed in (FAIRFAX, PWC)
     )
 
 
@@ -138,10 +140,16 @@ def reclassify_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     reclassified = reclassify(snapshot.facts(), seeded(snapshot.offense_map()))
     corrected = Table(scratch_folder(spark, "facts"), ddl(STORED_FACT_COLUMNS))
-    corrected.replace(reclassified.selectExpr(*STORED_FACT_COLUMNS))
+    corrected.replace(reclassified.select(*STORED_FACT_COLUMNS))
     return moved_incidents(reclassified)
 
 
 def unmapped_offense_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels in the catch-all category by volume, which shows where the taxonomy needs rules."""
     return unmapped_labels(Snapshot(spark, data_dir).facts())
+
+
+def _label_classes(snapshot: Snapshot, feed: Feed) -> DataFrame:
+    mapping = MAPPINGS[feed]
+    labelled = snapshot.raw(feed).withColumn("offense_raw", mapping.columns["offense_raw"])
+    return classified_labels(labelled, TAXONOMIES[feed.name], mapping.classified_on)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from blotter.functions.duckdb_sql import NOW, TITLE, by_rules, epoch, iso, num, quoted, trimmed
 from blotter.functions.labels import CATEGORIES, JURISDICTIONS
-from blotter.functions.taxonomy import TAXONOMIES
 from blotter.schema import FACT_COLUMNS
-from blotter.warehouse.offense_map import DC_OFFENSES
+from blotter.taxonomy.offense_map import DC_OFFENSES
+from blotter.taxonomy.rules import TAXONOMIES
 
 _FACTS = ", ".join(FACT_COLUMNS)
 _TRACKED = "(occurred_at, offense_raw, offense_category, severity_weight)"

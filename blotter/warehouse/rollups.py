@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from blotter.functions.expressions import exprs
+from pyspark.sql import functions as F
 
 FACT_VIEW = "incidents"
 DAILY_COUNTS_VIEW = "daily_counts"
@@ -36,4 +35,4 @@ def register_views(facts: DataFrame) -> None:
 def source_counts(facts: DataFrame) -> DataFrame:
     """`fact_rows` per jurisdiction, and in total under a null jurisdiction."""
     counts = facts.groupBy("jurisdiction").count()
-    return counts.rollup("jurisdiction").agg(*exprs("sum(count) AS fact_rows"))
+    return counts.rollup("jurisdiction").agg(F.sum("count").alias("fact_rows"))

@@ -6,23 +6,20 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from blotter.operators.frames import union_all
 from blotter.schema import OFFENSE_MAP_COLUMNS, ddl
-from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
 from blotter.sources.raw_zone import RawZone
 from blotter.sources.watermarks import Watermarks, parse_watermarks
-from blotter.storage.files import Folder
+from blotter.storage.files import Folder, Journal
 from blotter.storage.table import Table
+from blotter.taxonomy.offense_map import seeded
 from blotter.warehouse.constraints import gate, offense_map_violations
 from blotter.warehouse.fact_table import FactTable
 from blotter.warehouse.normalize import all_versions
-from blotter.warehouse.offense_map import seeded
 from blotter.warehouse.rollups import source_counts
 
 log = logging.getLogger(__name__)
@@ -60,11 +57,13 @@ class Warehouse:
         self.watermarks = Watermarks(folder / "watermarks", self._start.watermarks)
         self.facts = FactTable(folder / "facts", self._start.facts)
         self.offense_map = Table(folder / "offense_map", ddl(OFFENSE_MAP_COLUMNS))
+        self.runs = Journal(folder / "runs")
 
-    def raw(self, feed: Feed) -> DataFrame:
-        """All raw rows of a feed: the adopted ones and those landed since."""
-        landed = self.raw_zone.read(feed)
-        return landed.unionByName(self._start.raw_tables[feed]) if feed in self._start.raw_tables else landed
+    def raw(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
+        """A feed's raw rows, adopted or landed since: those of the named batches, or all."""
+        batches = self._batches(feed) if batches is None else batches
+        landed = self.raw_zone.read(feed, [name for name in batches if name != _ADOPTED])
+        return landed.unionByName(self._start.raw_tables[feed]) if _ADOPTED in batches else landed
 
     def seed_offense_map(self) -> DataFrame:
         """Upsert the built-in offense codes into the stored map, creating it if absent, and return the map."""
@@ -73,31 +72,28 @@ class Warehouse:
         self.offense_map.replace(seeded(stored), audit=lambda written: gate(offense_map_violations(written)))
         return self.offense_map.read()
 
-    def load(self, as_of: datetime, *, full: bool = False) -> None:
-        """Bring the fact table up to date with the raw zone. Feeds without data are skipped.
+    def load(self, as_of: datetime, *, full: bool = False) -> dict[str, int]:
+        """Bring the fact table up to date with the raw zone, and report its rows per jurisdiction and in total.
 
         Normally only batches that are not loaded yet are read. A `full` load reads the whole raw history again,
-        which applies changed rules and offense codes to old incidents as well.
+        which applies changed rules and offense codes to old incidents as well. Feeds without data are skipped.
         """
+        offense_map = self.seed_offense_map()
         loaded = set() if full else self.facts.loaded_batches()
-        jobs = {feed.name: partial(self._pending_batches, feed, loaded) for feed in FEEDS}
-        found = run_together(self.spark, {**jobs, "offense_map": self.seed_offense_map})
-        pending = {feed: found[feed.name] for feed in FEEDS if found[feed.name]}
-        if not pending:
-            log.info("no new batches to load")
-            return
-        versions = all_versions({feed: rows for feed, (_, rows) in pending.items()}, found["offense_map"])
-        upsert = self.facts.reload if full else self.facts.merge
-        upsert(versions, as_of, [name for names, _ in pending.values() for name in names])
-        if log.isEnabledFor(logging.INFO):
-            for jurisdiction, rows in source_counts(self.facts.read()).collect():
-                log.info("%s: %d fact rows", jurisdiction or "total", rows)
-
-    def _pending_batches(self, feed: Feed, loaded: Collection[str]) -> tuple[list[str], DataFrame] | None:
-        """The names and rows of the feed's batches that are not loaded. An adopted raw table is one batch."""
-        landings = [name for name in self.raw_zone.landings(feed) if f"{feed.name}/{name}" not in loaded]
-        tables = [self.raw_zone.read(feed, landings)] if landings else []
-        if feed in self._start.raw_tables and f"{feed.name}/{_ADOPTED}" not in loaded:
-            landings.append(_ADOPTED)
-            tables.append(self._start.raw_tables[feed])
-        return ([f"{feed.name}/{name}" for name in landings], union_all(tables)) if tables else None
+        batches, raw_tables = [], {}
+        for feed in FEEDS:
+            pending = [name for name in self._batches(feed) if f"{feed.name}/{name}" not in loaded]
+            if pending:
+                batches += [f"{feed.name}/{name}" for name in pending]
+                raw_tables[feed] = self.raw(feed, pending)
+        if batches:
+            upsert = self.facts.reload if full else self.facts.merge
+            upsert(all_versions(raw_tables, offense_map), as_of, batches)
+
+        counts = {code or "total": rows for code, rows in source_counts(self.facts.read()).collect()}
+        log.info("loaded %d batches; fact rows: %s", len(batches), counts)
+        return counts
+
+    def _batches(self, feed: Feed) -> list[str]:
+        """The names of the feed's raw batches. An adopted raw table counts as one."""
+        return self.raw_zone.landings(feed) + ([_ADOPTED] if feed in self._start.raw_tables else [])
