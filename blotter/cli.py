@@ -1,0 +1,153 @@
+"""The command line. Every command returns an exit code that a scheduler can act on."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.plans.refresh import refresh, refresh_live
+from blotter.publish.email import Outbox
+from blotter.publish.share_card import write_share_card
+from blotter.publish.site import export_site
+from blotter.session import create_session
+from blotter.sources.fetching import Client
+from blotter.spatial.global_grid import GlobalGrid
+from blotter.spatial.grid import FLAT_GRID
+from blotter.storage.files import Folder
+from blotter.storage.scratch import checkpoint
+from blotter.warehouse.constraints import ConstraintViolation, check_constraints, gate
+from blotter.warehouse.store import Warehouse
+
+log = logging.getLogger(__name__)
+
+GRIDS = {"flat": FLAT_GRID, "h3": GlobalGrid()}
+
+# The environment variable with the optional token that raises Socrata's rate limit.
+APP_TOKEN_VARIABLE = "SOCRATA_APP_TOKEN"
+
+Command = Callable[[SparkSession, argparse.Namespace], int]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("blotter").setLevel(logging.INFO)
+    try:
+        return options.command(create_session(options.master), options)
+    except ConstraintViolation as violation:
+        log.error("%s", violation)
+        return 1
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Extract recorded responses, load the warehouse and publish the site."""
+    return refresh(spark, options.input, options.state, options.output, options.as_of, GRIDS[options.grid])
+
+
+def _pull(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Pull the agencies' web services, load the warehouse and publish the site."""
+    client = Client(app_token=os.environ.get(APP_TOKEN_VARIABLE), lanes=options.lanes)
+    return refresh_live(_warehouse(spark, options), client, options.output, options.as_of, GRIDS[options.grid])
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring the fact table up to date with the raw zone."""
+    _warehouse(spark, options).load(options.as_of, full=options.full)
+    return 0
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Count the violations of the warehouse's rules, and fail on a blocking one."""
+    warehouse = _warehouse(spark, options)
+    report = checkpoint(check_constraints(warehouse.facts.read(), warehouse.offense_map(), options.as_of))
+    report.show(truncate=False)
+    gate(report)
+    return 0
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Publish the site's datasets from the current facts."""
+    export_site(_warehouse(spark, options).facts.read(), options.output, options.as_of, GRIDS[options.grid])
+    return 0
+
+
+def _card(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Draw the share card of the latest data day."""
+    write_share_card(_warehouse(spark, options).facts.read(), options.as_of, Folder(spark, options.output))
+    return 0
+
+
+def _email(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Queue the daily brief in an outbox, unless its day is there already."""
+    Outbox(Folder(spark, options.output)).queue(_warehouse(spark, options).facts.read(), options.as_of)
+    return 0
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run one query on a snapshot, and show its first rows or write all of them."""
+    result = options.name(spark, options.input)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=80)
+    return 0
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(spark, options.state, options.input)
+
+
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"blotter.{package}.queries"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
+def _wall_clock_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="blotter", description="Police incident feeds, warehouse and reports.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        return options
+
+    def add_warehouse_job(name: str, command: Command, output: str | None = None) -> argparse.ArgumentParser:
+        options, now = add(name, command), datetime.now(UTC).isoformat(timespec="seconds")
+        options.add_argument("--state", required=True, help="the warehouse's folder")
+        options.add_argument("--input", required=command is _refresh, help="the snapshot the warehouse starts from")
+        options.add_argument("--as-of", type=_wall_clock_time, default=now, help="the time of the run (default: now)")
+        if output:
+            options.add_argument("--output", required=True, help=output)
+        return options
+
+    publishers = {"refresh": _refresh, "pull": _pull, "export": _export}
+    publishing = {name: add_warehouse_job(name, command, "the site's folder") for name, command in publishers.items()}
+    for options in publishing.values():
+        options.add_argument("--grid", choices=GRIDS, default="flat", help="the grid of the hotspots")
+    publishing["pull"].add_argument("--lanes", type=int, default=Client.lanes, help="concurrent requests per pull")
+    add_warehouse_job("load", _load).add_argument("--full", action="store_true", help="read all raw history again")
+    add_warehouse_job("check", _check)
+    add_warehouse_job("card", _card, "the site's folder")
+    add_warehouse_job("email", _email, "the outbox's folder")
+
+    query = add("query", _query)
+    query.add_argument("name", type=_query_named, help="package and function, such as reports.anomaly_signals")
+    query.add_argument("--input", required=True, help="the snapshot's folder")
+    query.add_argument("--output", help="a new folder for the result as Parquet")
+    return parser

@@ -23,7 +23,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT
     """Extract, land, load and publish, and report per feed what happened."""
     state, site = scratch_folder(spark, "warehouse"), scratch_folder(spark, "site")
     refresh(spark, data_dir, state.path, site.path, as_of)
-    return last_run_report(Warehouse(state, StartingState.of(Snapshot(spark, data_dir))))
+    return last_run_report(Warehouse.open(spark, state.path, data_dir))
 
 
 def backfill_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

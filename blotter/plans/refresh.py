@@ -20,8 +20,7 @@ from blotter.sources.fetching import Client
 from blotter.sources.ingest import Ingested, ingest
 from blotter.sources.live import pull
 from blotter.spatial.grid import FLAT_GRID, Grid
-from blotter.storage.files import Folder
-from blotter.warehouse.store import StartingState, Warehouse
+from blotter.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +34,15 @@ def refresh(
 
     `input_dir` is a snapshot with the responses and, optionally, the tables that the warehouse starts from.
     """
-    snapshot = Snapshot(spark, input_dir)
-    warehouse = Warehouse(Folder(spark, state_dir), StartingState.of(snapshot))
-    exit_code = update_warehouse(warehouse, snapshot.responses(), as_of)
+    warehouse = Warehouse.open(spark, state_dir, input_dir)
+    exit_code = update_warehouse(warehouse, Snapshot(spark, input_dir).responses(), as_of)
     export_site(warehouse.facts.read(), output_dir, as_of, grid)
     return exit_code
 
 
-def refresh_live(
-    spark: SparkSession, client: Client, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
-) -> int:
+def refresh_live(warehouse: Warehouse, client: Client, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> int:
     """The whole daily run against the agencies' web services; returns the exit code."""
-    warehouse = Warehouse(Folder(spark, state_dir))
-    exit_code = update_warehouse(warehouse, pull(spark, warehouse.watermarks, as_of, client), as_of)
+    exit_code = update_warehouse(warehouse, pull(warehouse.spark, warehouse.watermarks, as_of, client), as_of)
     export_site(warehouse.facts.read(), output_dir, as_of, grid)
     return exit_code
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import spoken_date
 from blotter.functions.labels import category_label, jurisdiction_label
 from blotter.functions.text import counted, fill, grouped_digits, html_escaped
-from blotter.reports.brief import CARD_LEADERS
+from blotter.reports.brief import CARD_LEADERS, Brief
+from blotter.storage.files import Folder
+
+CARD_FILE = "share-card.svg"
 
 # 1200 by 630 is the size that Open Graph previews expect.
 CARD = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1200 630" font-family="sans-serif" font-size="22">
@@ -42,6 +46,11 @@ def share_card(digest: DataFrame) -> DataFrame:
     return digest.select("latest_day", "total", card.alias("svg"))
 
 
+def write_share_card(facts: DataFrame, as_of: datetime, site: Folder) -> None:
+    """Put the latest data day's card into the site's folder, under a name that pages can always link to."""
+    site.write_text(CARD_FILE, share_card(Brief.of(facts, as_of).digest()).first().svg, replace=True)
+
+
 def _bars(dimension: str, label: Callable[[Column], Column]) -> Column:
     leaders = F.slice(f"by_{dimension}", 1, CARD_LEADERS[dimension])
 

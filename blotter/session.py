@@ -23,10 +23,20 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, the default way of saving a stream's progress starts several processes for
+# every local file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without `master`, spark-submit chooses the cluster."""
-    builder = SparkSession.builder.appName("blotter").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local_settings = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    chosen = {**DEFAULT_SETTINGS, **local_settings, **(settings or {})}
+    builder = SparkSession.builder.appName("blotter").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -25,17 +25,21 @@ class Watermarks:
 
     def of(self, feed: Feed) -> datetime:
         """The feed's watermark."""
-        saved = Journal(self.folder / feed.name).latest()
-        return datetime.fromisoformat(saved["watermark_at"]) if saved else self.initial.get(feed.name, BACKFILL_START)
+        return self._saved(feed) or self.initial.get(feed.name, BACKFILL_START)
 
     def since(self, feed: Feed) -> datetime:
         """Where the feed's next pull starts."""
         return max(self.of(feed), datetime.min + feed.overlap) - feed.overlap
 
     def advance(self, feed: Feed, cursor: datetime) -> None:
-        """Save the cursor of landed records as the watermark, unless that would move it back."""
-        if cursor > self.of(feed):
-            Journal(self.folder / feed.name).append({"watermark_at": cursor.isoformat()})
+        """Save the greater of the watermark and the cursor of landed records, so that it never moves back."""
+        watermark = max(self.of(feed), cursor)
+        if watermark != self._saved(feed):
+            Journal(self.folder / feed.name).append({"watermark_at": watermark.isoformat()})
+
+    def _saved(self, feed: Feed) -> datetime | None:
+        entry = Journal(self.folder / feed.name).latest()
+        return datetime.fromisoformat(entry["watermark_at"]) if entry else None
 
 
 def parse_watermarks(table: DataFrame) -> dict[str, datetime]:

@@ -70,9 +70,13 @@ class Folder:
 
     def write_json(self, name: str, document: Document, *, replace: bool = False) -> None:
         """Write a small JSON file inside the folder."""
+        self.write_text(name, json.dumps(document, separators=(",", ":")), replace=replace)
+
+    def write_text(self, name: str, text: str, *, replace: bool = False) -> None:
+        """Write a small text file inside the folder."""
         stream = self._files.create(self._location.suffix(f"/{name}"), replace)
         try:
-            stream.write(json.dumps(document, separators=(",", ":")).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
 

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import OFFENSE_MAP_COLUMNS, ddl
 from blotter.snapshot import Snapshot
@@ -56,8 +56,14 @@ class Warehouse:
         self.raw_zone = RawZone(folder / "raw")
         self.watermarks = Watermarks(folder / "watermarks", self._start.watermarks)
         self.facts = FactTable(folder / "facts", self._start.facts)
-        self.offense_map = Table(folder / "offense_map", ddl(OFFENSE_MAP_COLUMNS))
         self.runs = Journal(folder / "runs")
+        self._offense_map = Table(folder / "offense_map", ddl(OFFENSE_MAP_COLUMNS))
+
+    @classmethod
+    def open(cls, spark: SparkSession, state_dir: str, snapshot_dir: str | None = None) -> Warehouse:
+        """The warehouse in a folder, which may be empty, starting from the tables of a snapshot if one is given."""
+        start = StartingState.of(Snapshot(spark, snapshot_dir)) if snapshot_dir else None
+        return cls(Folder(spark, state_dir), start)
 
     def raw(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
         """A feed's raw rows, adopted or landed since: those of the named batches, or all."""
@@ -65,12 +71,15 @@ class Warehouse:
         landed = self.raw_zone.read(feed, [name for name in batches if name != _ADOPTED])
         return landed.unionByName(self._start.raw_tables[feed]) if _ADOPTED in batches else landed
 
+    def offense_map(self) -> DataFrame:
+        """The stored offense map, or the adopted one until that is first seeded."""
+        adopted = self._start.offense_map
+        return self._offense_map.read() if adopted is None or self._offense_map.exists() else adopted
+
     def seed_offense_map(self) -> DataFrame:
         """Upsert the built-in offense codes into the stored map, creating it if absent, and return the map."""
-        adopted = self._start.offense_map
-        stored = self.offense_map.read() if adopted is None or self.offense_map.exists() else adopted
-        self.offense_map.replace(seeded(stored), audit=lambda written: gate(offense_map_violations(written)))
-        return self.offense_map.read()
+        self._offense_map.replace(seeded(self.offense_map()), audit=lambda rows: gate(offense_map_violations(rows)))
+        return self._offense_map.read()
 
     def load(self, as_of: datetime, *, full: bool = False) -> dict[str, int]:
         """Bring the fact table up to date with the raw zone, and report its rows per jurisdiction and in total.

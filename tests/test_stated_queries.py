@@ -1,4 +1,6 @@
-"""The queries whose result SQL can state, each with its statement."""
+"""Every query whose result SQL can state is compared with DuckDB's answer to that statement."""
+
+import pytest
 
 from blotter.linking import queries as linking
 from blotter.linking import queries_sql as linking_sql
@@ -18,6 +20,7 @@ from blotter.streaming import queries as streaming
 from blotter.streaming import queries_sql as streaming_sql
 from blotter.warehouse import queries as warehouse
 from blotter.warehouse import queries_sql as warehouse_sql
+from tests.comparison import assert_same_rows, run_sql
 
 STATED_QUERIES = {
     warehouse.normalize_moco: warehouse_sql.MOCO_FACTS,
@@ -108,3 +111,13 @@ STATED_QUERIES = {
     streaming.stream_spike_alerts: streaming_sql.SPIKE_ALERTS,
     streaming.stream_address_bursts: streaming_sql.ADDRESS_BURSTS,
 }
+
+
+@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
+def test_query_returns_what_its_statement_does(spark, data_dir, query):
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(STATED_QUERIES[query], data_dir))
+
+
+@pytest.mark.parametrize("query", [reports.anomaly_signals, publish.export_daily_digest])
+def test_signals_agree_where_many_slices_have_a_baseline(spark, large_data_dir, query):
+    assert_same_rows(query(spark, large_data_dir).toArrow(), run_sql(STATED_QUERIES[query], large_data_dir))
