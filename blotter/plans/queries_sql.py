@@ -26,7 +26,8 @@ def _after_refresh(feed: Feed) -> str:
         SELECT '{feed.name}' AS source, (SELECT count(*) FROM landed) AS landed_rows,
                (SELECT count(*) FROM raw_zone) AS raw_rows,
                greatest({watermark(feed)}, (SELECT max({CURSORS[feed.name]}) FROM landed)) AS watermark_at,
-               count(*) AS fact_rows, coalesce(sum(severity), 0)::BIGINT AS severity_sum, {failed}::BIGINT AS failed_runs
+               count(*) AS fact_rows, coalesce(sum(severity), 0)::BIGINT AS severity_sum,
+               {failed}::BIGINT AS failed_runs
         FROM fact)"""
 
 

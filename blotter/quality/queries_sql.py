@@ -16,7 +16,8 @@ _IDS_AND_TIMES = {
 }
 
 COMPACTION_COUNTS = " UNION ALL ".join(
-    f"""SELECT '{feed.name}' AS source, extract_date, count(*) AS rows_before, count(*) FILTER (copy_no = 1) AS rows_after
+    f"""SELECT '{feed.name}' AS source, extract_date, count(*) AS rows_before,
+               count(*) FILTER (copy_no = 1) AS rows_after
         FROM (SELECT extract_date, row_number() OVER (
                   PARTITION BY {', '.join(feed.columns)} ORDER BY extracted_at DESC, extract_date DESC) AS copy_no
               FROM raw_{feed.name})

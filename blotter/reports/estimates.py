@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import whole_units
+from blotter.storage.scratch import checkpoint_measured
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -17,8 +18,8 @@ HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
-# The frequent-items sketches of all tasks are merged in this many groups before the final merge.
-MERGE_GROUPS = 256
+# The frequent-items sketches of all tasks are merged in this many groups, so that no task merges them all.
+TASK_GROUPS = 256
 
 
 def distinct_blocks(incidents: DataFrame) -> DataFrame:
@@ -54,28 +55,29 @@ def report_lags(incidents: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 def frequent_addresses(facts: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every address with at least `min_share` of the incidents, and none with less than half of that.
 
-    The sketch tracks enough addresses to keep its error below a quarter of `min_share`, and the cut lies at
-    three quarters. It takes one text per address, so the jurisdiction goes in front, in hexadecimal.
+    Each group of tasks sketches its leading addresses, and the estimates are added up. Enough are tracked and
+    listed to keep the error below a quarter of `min_share`, and the cut lies at three quarters. A sketch takes
+    one text per address, so the jurisdiction goes in front, in hexadecimal.
     """
-    candidates, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    listed, tracked = F.lit(math.ceil(8 / min_share)), F.lit(math.ceil(24 / min_share))
     address = F.concat_ws(":", F.hex("jurisdiction"), "block_address")
+    sketches, totals = checkpoint_measured(
+        facts.where("block_address <> ''")
+        .withColumn("task_group", F.spark_partition_id() % TASK_GROUPS)
+        .groupBy("task_group")
+        .agg(F.count("*").alias("seen"), F.call_function("approx_top_k", address, listed, tracked).alias("leaders")),
+        incidents=F.zeroifnull(F.sum("seen")),
+    )
     code = F.substring_index("item", ":", 1)
     return (
-        facts.where("block_address <> ''")
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("count"), F.call_function("approx_top_k_accumulate", address, tracked).alias("sketch"))
-        .agg(
-            F.sum("count").alias("total_incidents"),
-            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-        )
-        .where("total_incidents > 0")
-        .select("total_incidents", F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)))
-        .where(F.col("count") >= 0.75 * min_share * F.col("total_incidents"))
+        sketches.select(F.inline("leaders"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_count"))
+        .where(F.col("estimated_count") >= 0.75 * min_share * totals["incidents"])
         .select(
             F.unhex(code).cast("string").alias("jurisdiction"),
             F.substr("item", F.length(code) + 2).alias("block_address"),
-            F.col("count").alias("estimated_count"),
-            "total_incidents",
+            "estimated_count",
+            F.lit(totals["incidents"]).cast("bigint").alias("total_incidents"),
         )
     )

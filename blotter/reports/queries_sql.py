@@ -56,7 +56,8 @@ CUSTOM_RANGE_VOLUMES = f"""
         SELECT request_no, greatest(first::DATE, f) AS start, least(last::DATE, l) AS stop, place, category,
                CASE WHEN stop - start <= 120 THEN 'day' WHEN stop - start <= 550 THEN 'week' ELSE 'month' END
                    AS granularity
-        FROM extent, (VALUES (1, '2017-01-01', '2020-12-31', NULL, NULL), (2, '2026-03-01', '2026-09-30', NULL, 'violent'),
+        FROM extent, (VALUES (1, '2017-01-01', '2020-12-31', NULL, NULL),
+                             (2, '2026-03-01', '2026-09-30', NULL, 'violent'),
                              (3, '2023-06-01', '2023-09-30', 'pgc', NULL), (4, '2015-06-01', '2016-12-31', NULL, NULL)
                      ) AS asked(request_no, first, last, place, category)),
     cell AS (
@@ -86,7 +87,8 @@ MONTHLY_VOLUME_TABLE = f"""
 PERIOD_TOTALS = f"""
     WITH {_TRENDS},
     counts AS (
-        SELECT preset, scope, residents, period_start, period_end, count(*) FILTER ({_IN_SCOPE}) AS n, count(*) AS of_all
+        SELECT preset, scope, residents, period_start, period_end,
+               count(*) FILTER ({_IN_SCOPE}) AS n, count(*) AS of_all
         FROM period_day JOIN incident USING (day), scope GROUP BY ALL)
     SELECT preset, scope AS jurisdiction, period_start, period_end, n AS incident_count, n / of_all AS share,
            n / (period_end - period_start + 1) AS daily_mean, {_rate('n')} AS per_100k,
@@ -189,7 +191,8 @@ DAY_BREAKDOWN = " UNION ALL ".join(
 
 FORTNIGHT = f"""
     WITH days AS (SELECT day, age, count(*) AS n FROM {AGED} WHERE age BETWEEN 0 AND 13 GROUP BY ALL),
-    whole AS (SELECT count(*) AS dates, sum(n) AS total, arg_min(n, age) AS latest, arg_max(age, (n, age)) AS peak FROM days)
+    whole AS (
+        SELECT count(*) AS dates, sum(n) AS total, arg_min(n, age) AS latest, arg_max(age, (n, age)) AS peak FROM days)
     SELECT day AS occurred_date, n AS incident_count, total / dates AS mean_count,
            CASE WHEN latest * dates > 1.1 * total THEN 'above' WHEN latest * dates < 0.9 * total THEN 'below'
                 ELSE 'near' END AS latest_band,
@@ -298,7 +301,9 @@ EVENT_LOG_PAGES = " UNION ALL ".join(
                count(*) OVER () AS match_count
         FROM (SELECT incident_key, row_number() OVER (ORDER BY {order}, incident_key) - 1 AS place FROM {RECENT})"""
     for name, order in [
-        ("newest", "occurred_at DESC"), ("oldest", "occurred_at"), ("severity", "severity_weight DESC, occurred_at DESC")
+        ("newest", "occurred_at DESC"),
+        ("oldest", "occurred_at"),
+        ("severity", "severity_weight DESC, occurred_at DESC"),
     ]
 )
 

@@ -68,7 +68,8 @@ def records(pages: str, feed: Feed) -> str:
     return f"""(
         SELECT *, fetched_at::DATE AS extract_date, fetched_at AS extracted_at,
                {', '.join(f'{value} AS {field.lower()}' for field, value in values.items())}
-        FROM (SELECT * EXCLUDE (body, items), unnest(items) AS item, (generate_subscripts(items, 1) - 1)::INT AS position
+        FROM (SELECT * EXCLUDE (body, items), unnest(items) AS item,
+                     (generate_subscripts(items, 1) - 1)::INT AS position
               FROM {pages}))"""
 
 
@@ -104,7 +105,8 @@ def extracted(feed: Feed, watermarks: str = "source_watermarks") -> str:
                                WHEN 'ReportDate' IN listed THEN record.reportdate END""")
         if_listed = [f"CASE WHEN '{name}' IN listed THEN {name.lower()} END AS {name.lower()}" for name in feed.fields]
         columns = [*if_listed, "latitude", "longitude"]
-    sound = f"(SELECT * FROM {pages_read(feed, watermarks)} QUALIFY bool_and(items IS NOT NULL) OVER (PARTITION BY {unit}))"
+    sound = f"""(
+        SELECT * FROM {pages_read(feed, watermarks)} QUALIFY bool_and(items IS NOT NULL) OVER (PARTITION BY {unit}))"""
     return f"""(
         SELECT response_id, position, extract_date, endpoint, {', '.join(columns)}, extracted_at
         FROM {records(sound, feed)} record WHERE {cursor} > {watermark(feed, watermarks)} - {overlap(feed)})"""

@@ -144,7 +144,8 @@ def _axial(place: complex) -> tuple[int, int]:
 
 def _origins() -> np.ndarray:
     """By base cell and first non-zero digit: the face on which that branch mostly lies, and how it lies there."""
-    origins = np.zeros((122, 7), dtype=[("face", int), ("place", complex), ("rotation", complex), ("off_center", float)])
+    fields = [("face", int), ("place", complex), ("rotation", complex), ("off_center", float)]
+    origins = np.zeros((icosahedron.BASE_CELL_COUNT, 7), dtype=fields)
     origins["off_center"] = np.inf
     for placement in placements():
         for digit, turns in enumerate(placement.turns):

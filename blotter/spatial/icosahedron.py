@@ -39,6 +39,8 @@ FACES = np.array([
     (-1.054751253523952054, 1.794075294689396615, 2.361378999196363184),
 ])
 
+BASE_CELL_COUNT = 122
+
 # The distance between base cells on a face that touches the unit sphere; also from its center to an edge.
 SPACING = (3 - math.sqrt(5)) / 2
 

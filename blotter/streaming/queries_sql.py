@@ -20,7 +20,8 @@ CORRECTED_DAILY_COUNTS = f"""
     WITH current AS (
         SELECT {iso('start_date')} AS started_at, district FROM raw_moco WHERE incident_id IS NOT NULL
         QUALIFY row_number() OVER (
-            PARTITION BY incident_id ORDER BY started_at DESC NULLS LAST, extracted_at DESC, district DESC NULLS LAST) = 1)
+            PARTITION BY incident_id
+            ORDER BY started_at DESC NULLS LAST, extracted_at DESC, district DESC NULLS LAST) = 1)
     SELECT started_at::DATE AS occurred_date, district, count(*) AS incident_count
     FROM current WHERE started_at IS NOT NULL GROUP BY ALL"""
 

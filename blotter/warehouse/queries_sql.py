@@ -126,7 +126,8 @@ FACTS_AFTER_THREE_LOADS = f"""
         UNION ALL SELECT 2, * FROM ({_rebuilt("extract_date <= DATE '2026-06-09'")})
         UNION ALL SELECT 3, * FROM ({REBUILT_FACTS})),
     compared AS (
-        SELECT *, {_TRACKED} IS DISTINCT FROM lag({_TRACKED}) OVER (PARTITION BY incident_key ORDER BY load_no) AS changed
+        SELECT *, {_TRACKED} IS DISTINCT FROM
+                  lag({_TRACKED}) OVER (PARTITION BY incident_key ORDER BY load_no) AS changed
         FROM after_load)
     SELECT {_FACTS}, min(load_no) OVER incident AS first_load,
            max(load_no) FILTER (changed) OVER incident AS last_changed_load
@@ -160,7 +161,8 @@ CONSTRAINT_VIOLATIONS = """
     UNION ALL SELECT 'map_required', true, count(*) FROM dim_offense_map
     WHERE jurisdiction || source_offense || unified_category || severity_weight IS NULL
 """ + " ".join(
-    f"UNION ALL SELECT '{rule}', false, count(*) FROM fct_incidents WHERE {test}" for rule, test in _PLAUSIBILITY.items()
+    f"UNION ALL SELECT '{rule}', false, count(*) FROM fct_incidents WHERE {test}"
+    for rule, test in _PLAUSIBILITY.items()
 )
 
 

@@ -20,8 +20,10 @@ def slice_rows(jurisdiction, category, last_week, today):
 @pytest.fixture(scope="module")
 def busy_day(spark):
     # The markup is made up for the test: agency text must never reach a reader unescaped.
-    homicide = {"offense_category": "homicide", "severity_weight": 10, "offense_raw": "MURDER <script>", "method": "GUN"}
-    return facts(spark, *slice_rows("dc", "property", 24, 9), *slice_rows("moco", "violent", 32, 1), homicide)
+    murder = {"offense_category": "homicide", "severity_weight": 10, "offense_raw": "MURDER <script>", "method": "GUN"}
+    days_between = [{"occurred_at": ago(days)} for days in range(1, 6)]
+    slices = [*slice_rows("dc", "property", 24, 9), *slice_rows("moco", "violent", 32, 1)]
+    return facts(spark, *slices, murder, *days_between)
 
 
 @pytest.fixture(scope="module")
@@ -63,13 +65,21 @@ def test_bullets(digest):
         (7, "signal", "moco", "violent", 1, "lull"),
     ]
     assert all(f" {count} " in sentence and (band or "") in sentence for *_, count, band, sentence in bullets)
-    assert bullets[5][-1] == "Washington DC had a spike in Property Crime: 9 incidents against a Tuesday average of 3.0."
+    spike = bullets[5][-1]
+    assert spike == "Washington DC had a spike in Property Crime: 9 incidents against a Tuesday average of 3.0."
 
 
 def test_narrative(digest):
     paragraphs = tuples(prose.narrative(digest))
-    figures = {"total": 11, "categories": 9, "geography": 2, "late_feed": None, "signals": 2, "homicides": 1, "peak": 56}
-    assert [(topic, figure) for _, topic, figure, _ in paragraphs] == list(figures.items())
+    assert [paragraph[:-1] for paragraph in paragraphs] == [
+        (1, "total", 11),
+        (2, "categories", 9),
+        (3, "geography", 2),
+        (4, "late_feed", None),
+        (5, "signals", 2),
+        (6, "homicides", 1),
+        (7, "peak", 56),
+    ]
     assert "9 incidents or 81.8% of the day" in paragraphs[1][-1]
     assert paragraphs[2][-1].endswith("widely between jurisdictions: Washington DC 10; Montgomery County 1.")
     assert "Tuesday, June 9, with 56 incidents" in paragraphs[6][-1]

@@ -32,7 +32,7 @@ def test_labels_of_an_unseen_agency_are_mostly_classified_right(spark, large_dat
 def test_a_saved_model_classifies_further_labels_in_any_case(spark, folder):
     assault = {"offense_raw": "Street Assault", "offense_category": "violent"}
     LabelClassifier(folder).fit(facts(spark, {}, {}, {}, assault, {"offense_raw": None}, {"offense_raw": "?"}))
-    expected = {"ASSAULT AT HOME": "violent", "assault at home": "violent", "bicycle theft": "property", "!": "property"}
+    expected = {"ASSAULT AT HOME": "violent", "assault at home": "violent", "bike theft": "property", "!": "property"}
     predicted = LabelClassifier(folder).predict(local_frame(spark, "offense_raw string", zip(expected)))
     assert dict(tuples(predicted, "offense_raw", "predicted_category")) == expected
 

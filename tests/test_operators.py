@@ -44,9 +44,9 @@ def test_attach_broadcasts_only_within_the_limit(spark, as_if_large, configure,
 def test_a_crowded_key_is_joined_by_several_tasks(spark, as_if_large):
     rows = list(enumerate(["hot"] * 40 + ["cold"] * 2))
     left, right = local_frame(spark, "one int, key string", rows), local_frame(spark, "other int, key string", rows)
-    joined = join_many_to_many(left, right, ["key"], ["one"], rows_per_salt=5).withColumn("task", F.spark_partition_id())
+    joined = join_many_to_many(left, right, ["key"], ["one"], rows_per_salt=5)
 
-    found = joined.collect()
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.one, row.other) for row in found) == [(a, b) for a, x in rows for b, y in rows if x == y]
     assert len({row.task for row in found if row.key == "hot"}) > 1
 
@@ -75,7 +75,7 @@ def test_only_whole_documents_of_the_right_shape_are_parsed(spark):
 
 
 def test_numbers_keep_their_spelling(spark):
-    numbers = ["1700000000000.0", "38.90", "-0", "-0.0", "1e3", "0.00001", "12345678901234567890123", "-77.123456789012"]
+    numbers = ["1700000000000.0", "38.90", "-0", "-0.0", "1e3", "0.00001", "123" * 9, "-77.123456789012"]
     body = local_frame(spark, "body string", [[f'[{", ".join(numbers)}, "say \\"1.50\\""]']])
     content = with_parsed(body, numbers_as_written(F.col("body")), "array<string>").first().content
     assert content == [*numbers, 'say "1.50"']

@@ -1,6 +1,7 @@
 """The served files, read as a browser reads them."""
 
 import json
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ def served(site_path):
 
 def test_the_site_holds_six_datasets(spark, tmp_path):
     address = 'CAFÉ "NOIR"\n<rear>'
-    located = {"block_address": address, "latitude": 38.9000004, "longitude": -77.0, "occurred_at": ago(10, seconds=0.5)}
+    point = {"latitude": 38.9000004, "longitude": -77.0}
+    located = point | {"block_address": address, "occurred_at": ago(10, seconds=0.5)}
     export_site(facts(spark, located, {}, {"occurred_at": ago(1000)}), str(tmp_path), NOW)
     site = served(tmp_path)
 
     incidents = [dict(zip(part["columns"], row, strict=True)) for part in site["incidents"] for row in part["rows"]]
-    assert [(row["occurred_at"], row["block_address"], row["latitude"], row["severity_weight"]) for row in incidents] == [
+    assert list(map(itemgetter("occurred_at", "block_address", "latitude", "severity_weight"), incidents)) == [
         ("2026-06-16T10:00:00", None, None, 3),
         ("2026-06-06T17:59:59", address, 38.9, 3),
     ]
@@ -84,5 +86,6 @@ def test_unpacking_follows_each_files_own_header(spark):
         '{"rows": [["no header"]]}',
         None,
     ]
-    unpacked = unpack(local_frame(spark, "file int, body string", enumerate(bodies)), {"key": "string", "weight": "tinyint"})
+    files = local_frame(spark, "file int, body string", enumerate(bodies))
+    unpacked = unpack(files, {"key": "string", "weight": "tinyint"})
     assert tuples(unpacked) == [(0, 0, "last", 7), (0, 1, None, None), (0, 2, None, None), (1, 0, "1.50", None)]

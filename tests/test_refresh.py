@@ -64,7 +64,8 @@ def test_every_stop_leaves_a_consistent_state(spark, folder):
 
     def state():
         warehouse = Warehouse(folder, start)
-        return warehouse.raw(MOCO).count(), warehouse.watermarks.of(MOCO), values(warehouse.facts.read(), "incident_key")
+        keys = values(warehouse.facts.read(), "incident_key")
+        return warehouse.raw(MOCO).count(), warehouse.watermarks.of(MOCO), keys
 
     drill.run_until("watermarks")
     assert state() == (1, BACKFILL_START, ["dc-1"])

@@ -14,7 +14,7 @@ from blotter.spatial.repeats import near_repeats
 from tests.builders import NOW, ago, facts, tuples
 
 MALL = {"latitude": 38.9, "longitude": -77.0}
-UNLOCATED = [{"latitude": 38.9}, {"latitude": float("nan"), "longitude": -77.0}, {"latitude": 389.0, "longitude": -77.0}]
+UNLOCATED = [{"latitude": 38.9}, MALL | {"latitude": float("nan")}, MALL | {"latitude": 389.0}]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def km(one, other):
 
 
 def alike_within(town, one, radius_km):
-    return [other for other in town if other["offense_category"] == one["offense_category"] and km(one, other) <= radius_km]
+    alike = (other for other in town if other["offense_category"] == one["offense_category"])
+    return [other for other in alike if km(one, other) <= radius_km]
 
 
 def test_near_repeats(spark, town, as_if_large):

@@ -80,7 +80,7 @@ def test_a_late_incident_completes_the_windows_it_falls_into(spark, folder, deli
     job, here = SlidingHotspots(folder / "job"), {"latitude": 38.9, "longitude": -77.0}
     assert deliver(job, "incidents", facts(spark, here, here, {})).isEmpty()
     windows = deliver(job, "incidents", facts(spark, here | {"occurred_at": ago(5)}), crash=True)
-    assert tuples(windows, "window_end", "incident_count", "severity_sum") == [(NOW.date(), 3, 9), (ago(-1).date(), 3, 9)]
+    assert tuples(windows.drop("q", "r")) == [(NOW.date(), 3, 9), (ago(-1).date(), 3, 9)]
 
 
 def test_late_incidents_move_and_withdraw_an_alert(spark, folder, deliver):

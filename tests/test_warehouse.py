@@ -1,7 +1,6 @@
 """Which row of an incident wins, and that every way of loading agrees on it."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.schema import FACT_COLUMNS
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC
@@ -68,17 +67,15 @@ def test_merging_batches_gives_what_a_rebuild_gives(spark, folder, as_if_large):
 
 
 def test_a_load_replaces_adopted_facts_and_can_be_repeated(spark, folder):
-    stored = facts(
-        spark,
-        {"incident_key": "dc-old", "loaded_at": ago(30)},
-        {"incident_key": "pwc-a", "jurisdiction": "pwc", "severity_weight": 10, "city": "ALDERBY", "loaded_at": ago(30)},
-    )
+    preliminary = {"incident_key": "pwc-a", "jurisdiction": "pwc", "severity_weight": 10, "city": "ALDERBY"}
+    stored = facts(spark, *(row | {"loaded_at": ago(30)} for row in ({"incident_key": "dc-old"}, preliminary)))
     arrived = raw(spark, PWC, pwc_offense("a", "DUI", 40), pwc_offense("b", "DUI", 2))
     warehouse = Warehouse(folder, StartingState({PWC: arrived}, facts=stored))
 
     for as_of, full in [(NOW, False), (ago(-1), False), (ago(-2), True)]:
         assert warehouse.load(as_of, full=full) == {"dc": 1, "pwc": 2, "total": 3}
-        assert tuples(warehouse.facts.read(), "incident_key", "severity_weight", "city", "loaded_at", load_action()) == [
+        loaded = warehouse.facts.read()
+        assert tuples(loaded, "incident_key", "severity_weight", "city", "loaded_at", load_action()) == [
             ("dc-old", 3, None, ago(30), "kept"),
             ("pwc-a", 2, None, ago(30), "replaced"),
             ("pwc-b", 2, None, NOW, "inserted"),
