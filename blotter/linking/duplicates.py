@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND
-from blotter.operators.proximity import POINT, Timeline
+from blotter.operators.proximity import POINT, Timeline, near_a_border
 from blotter.storage.scratch import checkpoint
 
 DUPLICATE_RADIUS_KM = 0.15
@@ -23,22 +23,27 @@ def probable_duplicates(
 
     Each gets its `match_count` and its best match: the closest in time, the lowest key on ties. Both come from
     sweeping a spot's neighboring instants in time order: a running sum counts those within the window, and a
-    running minimum in each direction finds the closest.
+    running minimum in each direction finds the closest. Incidents far from any other agency's are never shuffled.
     """
     kind = ["offense_category", "jurisdiction"]
-    timeline = Timeline.of(facts, kind, window, F.min("incident_key").alias("lowest_key"))
+    candidates = near_a_border(facts, "jurisdiction", radius_km, ["offense_category"])
+    timeline = Timeline.of(candidates, kind, window, F.min("incident_key").alias("lowest_key"))
     spot, reach = timeline.spot, window // MICROSECOND
     pairs = checkpoint(
         timeline.spot_pairs(radius_km, window, window, ["offense_category"])
         .where("jurisdiction <> their_jurisdiction")
-        .select(*spot, "their_latitude", "their_longitude", "their_slot", "their_jurisdiction", "distance_km")
+        .drop("era", "count", "their_earliest", "their_latest")
     )
     happened, count, nothing = F.col("their_instant"), F.col("their_count"), F.lit(None)
     entering = happened - reach, count, nothing
     occurring = happened, nothing, F.struct(F.col("their_lowest_key").alias("key"), "distance_km")
     leaving = happened + reach + 1, -count, nothing
-    neighbors = timeline.with_their_instants(pairs).select(
-        *spot, F.stack(F.lit(3), *entering, *occurring, *leaving).alias("instant", "change", "match")
+    neighbors = (
+        timeline.with_their_instants(pairs)
+        .where(happened.between(F.col("earliest") - reach, F.col("latest") + reach))
+        .select("*", F.stack(F.lit(3), *entering, *occurring, *leaving).alias("instant", "change", "match"))
+        .where("instant <= latest OR match IS NOT NULL")
+        .select(*spot, "instant", "change", "match")
     )
     probes = timeline.instants.join(pairs, spot, "left_semi").select(*spot, "instant", F.lit(True).alias("is_probe"))
 

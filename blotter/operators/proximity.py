@@ -15,33 +15,46 @@ from pyspark.sql import functions as F
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND, epoch_micros
 from blotter.functions.geometry import distance_km, is_located, map_km
-from blotter.operators.joins import attach, join_many_to_many
+from blotter.operators.joins import attach, broadcast_if_small, join_many_to_many
 from blotter.storage.scratch import checkpoint
 
 POINT = ["latitude", "longitude"]
+_SQUARE = ["square_x", "square_y"]
 
 
 def nearby_pairs(here: DataFrame, there: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair rows that agree in the columns `on` and whose points are at most `radius_km` apart.
 
-    The other columns of `there` get the prefix ``their_``, and `distance_km` is added. A square is slightly
-    wider than the circle, so the circle around a point always lies within the four squares nearest to it.
+    The other columns of `there` get the prefix ``their_``, and `distance_km` is added.
     """
-    x, y = (km / (2.000001 * radius_km) for km in map_km())
-    searching = here.withColumn("square_x", _two_from(F.floor(x - 0.5))).withColumn(
-        "square_y", _two_from(F.floor(y - 0.5))
-    )
-    found = there.withColumns({"square_x": F.floor(x), "square_y": F.floor(y)}).withColumnsRenamed(
+    found = _in_own_square(there, radius_km).withColumnsRenamed(
         {name: f"their_{name}" for name in there.columns if name not in on}
     )
     return (
-        join_many_to_many(searching, found, ["square_x", "square_y", *on], spread_by=POINT)
-        .drop("square_x", "square_y")
+        join_many_to_many(_in_nearest_squares(here, radius_km), found, [*_SQUARE, *on], spread_by=POINT)
+        .drop(*_SQUARE)
         .withColumn("distance_km", distance_km(map_km(), map_km("their_latitude", "their_longitude")))
         .where(F.col("distance_km") <= radius_km)
     )
 
 
+def near_a_border(rows: DataFrame, column: str, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
+    """The located rows in those squares that rows with different values of `column` reach into.
+
+    They include every row that has, within `radius_km`, a row with another value that agrees in the columns `on`.
+    No pairs are formed, so this is a cheap first step before a search for such neighbors.
+    """
+    located, square = rows.where(is_located()), [*_SQUARE, *on]
+    shared_squares = (
+        _in_nearest_squares(located.select(*POINT, column, *on).distinct(), radius_km)
+        .groupBy(*square)
+        .agg((F.min(column) != F.max(column)).alias("is_shared"))
+        .where("is_shared")
+    )
+    in_squares = _in_own_square(located, radius_km)
+    return in_squares.join(broadcast_if_small(shared_squares), square, "left_semi").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Incidents condensed for searches in space and time, so that pairs of incidents are never formed.
@@ -106,6 +119,23 @@ class Timeline:
         return attach(self.incidents, findings, ["instant", *POINT, *self.kind], spread_by=["incident_key"])
 
 
+def _in_square_widths(radius_km: float) -> tuple[Column, Column]:
+    """A square is slightly wider than the circle, so a point's circle lies within the four squares nearest to it."""
+    east, north = map_km()
+    width_km = 2.000001 * radius_km
+    return east / width_km, north / width_km
+
+
+def _in_own_square(rows: DataFrame, radius_km: float) -> DataFrame:
+    x, y = _in_square_widths(radius_km)
+    return rows.withColumns({"square_x": F.floor(x), "square_y": F.floor(y)})
+
+
+def _in_nearest_squares(rows: DataFrame, radius_km: float) -> DataFrame:
+    x, y = _in_square_widths(radius_km)
+    return rows.withColumn("square_x", _two_from(F.floor(x - 0.5))).withColumn("square_y", _two_from(F.floor(y - 0.5)))
+
+
 def _two_from(number: Column) -> Column:
     """A generator of the number and the next one."""
     return F.explode(F.array(number, number + 1))

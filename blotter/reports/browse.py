@@ -14,10 +14,12 @@ from blotter.functions.calendar import display_time, epoch_micros
 from blotter.functions.conditions import all_of, any_of
 from blotter.functions.labels import category_label, jurisdiction_label
 from blotter.functions.text import case_key, or_default, search_terms, typed_case_key
+from blotter.operators.frames import numbered
 from blotter.operators.ranking import ranked, top_per_group
 from blotter.reports.windows import RECENT_DAYS, is_recent
 from blotter.taxonomy.classify import with_titles
 
+SORT_ORDERS = ("newest", "oldest", "severity")
 PAGE_SIZE = 60
 SUGGESTION_COUNT = 8
 MIN_SUGGESTION_LENGTH = 3
@@ -80,9 +82,10 @@ def suggest_cases(incidents: DataFrame, queries: Sequence[str], count: int = SUG
     )
 
 
-def cards(incidents: DataFrame) -> DataFrame:
-    """Each incident's display text. The agency's own label is always shown beside the plain title."""
+def cards(incidents: DataFrame, *kept: str | Column) -> DataFrame:
+    """Each incident's display text, after the `kept` columns. The agency's own label stays beside the plain title."""
     return with_titles(incidents).select(
+        *kept,
         "incident_key",
         "title",
         jurisdiction_label(F.col("jurisdiction")).alias("jurisdiction_label"),
@@ -93,8 +96,17 @@ def cards(incidents: DataFrame) -> DataFrame:
     )
 
 
+def event_log(
+    incidents: DataFrame, query: str = "", sort_order: str = "newest", page_no: int = 1, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The `cards` on one page of a search's results, with their `position` on it and the search's `match_count`."""
+    found = search(incidents, [query]).select(*incidents.columns)
+    page = numbered(one_page(found, sort_order, page_no, page_size), [_sort_keys()[sort_order], "incident_key"])
+    return cards(page, "position", found.agg(F.count("*")).scalar().alias("match_count"), "case_number")
+
+
 def one_page(incidents: DataFrame, sort_order: str, page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page, counted from 1, under the `sort_order` 'newest', 'oldest' or 'severity'.
+    """One page, counted from 1, under one of the `SORT_ORDERS`.
 
     This is meant for the first pages, which need no full sort. For the whole log, see `all_pages`.
     """

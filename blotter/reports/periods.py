@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 PRESETS = ("90d", "1y", "ytd", "all")
+GRANULARITIES = ("day", "week", "month")
 
 # The longest spans, last date minus first, that a custom period shows by day and by week.
 MAX_DAILY_SPAN = 120

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# These settings only affect speed. No result depends on them, nor on the session's time zone.
+# These settings only affect speed and disk use. No result depends on them, nor on the session's time zone.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

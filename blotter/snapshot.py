@@ -33,6 +33,10 @@ class Snapshot:
         """Whether the snapshot holds a table of this name."""
         return self._folder(table).exists()
 
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Add a table that the snapshot does not hold yet."""
+        rows.write.parquet(self._folder(table).path)
+
     def facts(self) -> DataFrame:
         """The stored fact table, one row per incident."""
         return self._read("fct_incidents", schema.STORED_FACT_COLUMNS)

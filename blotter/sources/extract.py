@@ -6,6 +6,8 @@ the broken one, which would then never be pulled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,7 +21,7 @@ from blotter.sources.discovery import SERVICE, usable_services, year_layers
 from blotter.sources.feeds import DC, FAIRFAX, PGC, PGC_HISTORY_END, PWC, PWC_LAYER, Feed
 from blotter.sources.raw_zone import landed_columns
 from blotter.sources.responses import final_responses, flatten_records, parse_pages, responses_of
-from blotter.storage.scratch import checkpoint_measured, stage
+from blotter.storage.scratch import checkpoint_measured, staged
 
 MAX_BROADCAST_FAILURES = 500_000
 
@@ -35,16 +37,32 @@ class Extraction:
     failure_count: int
 
 
-def extract(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> Extraction:
-    """Parse the feed's pages once and keep the records whose cursor lies strictly after `since`."""
+@contextmanager
+def extracted(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> Iterator[Extraction]:
+    """Parse the feed's pages once, and hold the records whose cursor lies strictly after `since` for the block."""
     responses = responses_of(responses, feed)
     if feed is FAIRFAX:
         unit, rows = SERVICE, _service_rows(responses, feed)
     else:
         unit, rows = ["run_id"], _rows(_wanted_pages(responses, feed, since, as_of), feed, feed.cursor)
     is_new = F.col("cursor") > wall_clock(since)
-    rows = stage(rows.where(F.col("broken") | is_new).select(*landed_columns(feed), "cursor", "broken"))
+    with staged(rows.where(F.col("broken") | is_new).select(*landed_columns(feed), "cursor", "broken")) as parsed:
+        yield _without_failures(parsed, unit)
 
+
+def pgc_endpoints(since: datetime) -> list[str]:
+    """The pgc datasets that can hold records after `since`."""
+    return ["historical", "current"] if since < PGC_HISTORY_END else ["current"]
+
+
+def wanted_year_layers(responses: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
+    """The `run_id` and `layer_no` of the dc layers that can hold records after `since`."""
+    layers = year_layers(responses).where(F.col("layer_year").between(since.year, as_of.year))
+    return layers.select("run_id", "layer_no").distinct()
+
+
+def _without_failures(rows: DataFrame, unit: Sequence[str]) -> Extraction:
+    """Leave out all rows that agree in the columns `unit` with a broken one."""
     succeeded = ~F.col("failed")
     outcomes, totals = checkpoint_measured(
         rows.groupBy(*unit).agg(
@@ -57,21 +75,10 @@ def extract(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime)
     failures = outcomes.where("failed").select(*unit)
     if totals["failure_count"]:
         are_few = totals["failure_count"] <= MAX_BROADCAST_FAILURES
-        rows = rows.join(F.broadcast(failures) if are_few else failures, unit, "left_anti")
+        rows = rows.join(F.broadcast(failures) if are_few else failures, list(unit), "left_anti")
     return Extraction(records=rows.drop("cursor", "broken"), failures=failures, **totals)
 
 
-def pgc_endpoints(since: datetime) -> list[str]:
-    """The pgc datasets that can hold records after `since`."""
-    return ["historical", "current"] if since < PGC_HISTORY_END else ["current"]
-
-
-def wanted_year_layers(responses: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
-    """The `run_id` and `layer_no` of the dc layers that can hold records after `since`."""
-    layers = year_layers(responses).where(F.col("layer_year").between(since.year, as_of.year))
-    return layers.select("run_id", "layer_no").distinct()
-
-
 def _wanted_pages(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> DataFrame:
     pages = responses.where("kind = 'page'")
     if feed is PGC:

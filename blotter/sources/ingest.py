@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import run_together
-from blotter.sources.extract import Extraction, extract
+from blotter.sources.extract import Extraction, extracted
 from blotter.sources.feeds import FAIRFAX, Feed
 from blotter.sources.raw_zone import RawZone
 from blotter.sources.responses import responses_of
@@ -36,9 +36,14 @@ def ingest(responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermar
     from, so a restart finds it, lands nothing twice and only saves the watermark.
     """
     label = _label(responses, feed)
-    notes = zone.notes(feed, label) or _land(extract(responses, feed, watermarks.since(feed), as_of), feed, zone, label)
+    notes = zone.notes(feed, label)
+    if notes is None:
+        with extracted(responses, feed, watermarks.since(feed), as_of) as extraction:
+            notes = _land(extraction, feed, zone, label)
     if notes["greatest_cursor"]:
         watermarks.advance(feed, datetime.fromisoformat(notes["greatest_cursor"]))
+    if watermarks.since(feed) > as_of:
+        log.warning("%s: a typo put the watermark at %s; rewind it to pull again", feed.name, watermarks.of(feed))
     return Ingested(**notes["outcome"])
 
 

@@ -33,7 +33,13 @@ class Watermarks:
 
     def advance(self, feed: Feed, cursor: datetime) -> None:
         """Save the greater of the watermark and the cursor of landed records, so that it never moves back."""
-        watermark = max(self.of(feed), cursor)
+        self._save(feed, max(self.of(feed), cursor))
+
+    def rewind(self, feed: Feed, moment: datetime) -> None:
+        """Move the watermark back to a moment, unless it lies before it. No job does this; it is a repair by hand."""
+        self._save(feed, min(self.of(feed), moment))
+
+    def _save(self, feed: Feed, watermark: datetime) -> None:
         if watermark != self._saved(feed):
             Journal(self.folder / feed.name).append({"watermark_at": watermark.isoformat()})
 

@@ -1,5 +1,5 @@
 """Where jobs keep their tables, state and intermediate results.
 
-Jobs never delete or overwrite data. They write to a new folder and then record it in a journal, so a job that
-stops at any moment leaves the previous state readable.
+Jobs never delete or overwrite stored data. They write to a new folder and then record it in a journal, so a job
+that stops at any moment leaves the previous state readable. They remove only their own intermediate results.
 """

@@ -5,6 +5,8 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -55,6 +57,16 @@ class Folder:
         """Create the folder and its parents."""
         self._files.mkdirs(self._location)
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """Create a folder of a new name inside this one, and remove that folder again when the block ends."""
+        own = self / unique_name(purpose)
+        own.create()
+        try:
+            yield own
+        finally:
+            own._files.delete(own._location, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename whatever lies at this path. The target's parent must exist."""
         if not self._files.rename(self._location, target._location):

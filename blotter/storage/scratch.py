@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -54,9 +56,19 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute wide rows once into Parquet, from which later steps read only the columns they need."""
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a job which runs for months leaves no copy of each batch behind."""
+    with shared_folder(rows.sparkSession).temporary("stage") as folder:
+        yield _through_parquet(rows, folder / "rows")
+
+
+def _through_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @cache

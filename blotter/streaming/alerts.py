@@ -15,7 +15,7 @@ from blotter.reports.signals import DEFAULT_RULE, SLICE, SignalRule
 from blotter.storage.files import Folder
 from blotter.storage.scratch import checkpoint
 from blotter.storage.table import Table
-from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch
+from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch, incident_input
 
 BURST_GAP = timedelta(hours=72)
 MIN_BURST_SIZE = 3
@@ -31,6 +31,8 @@ class SpikeAlerts(StreamJob):
     have raised is withdrawn. Arrival times are consulted only for alerts that are new or have changed.
     """
 
+    inputs = incident_input(*SLICE)
+
     def __init__(self, folder: Folder, rule: SignalRule = DEFAULT_RULE) -> None:
         super().__init__(folder)
         counted = "jurisdiction string, offense_category string, alert_date date, incident_count bigint"
@@ -40,8 +42,8 @@ class SpikeAlerts(StreamJob):
         self._alerts = Table(folder / "alerts", f"{counted}, baseline_total bigint, crossed_at timestamp_ntz")
 
     def writer(self, streams: Streams) -> DataStreamWriter:
-        incidents = streams["incidents"].select(*SLICE, F.to_date("occurred_at").alias("alert_date"), "occurred_at")
-        return incidents.writeStream.foreachBatch(self.apply)
+        incidents = streams["incidents"].where("occurred_at IS NOT NULL")
+        return incidents.withColumn("alert_date", F.to_date("occurred_at")).writeStream.foreachBatch(self.apply)
 
     def apply(self, incidents: DataFrame, batch_id: int) -> None:
         """Bring each of the three tables up to the batch, unless it is there already."""
@@ -94,6 +96,8 @@ class AddressBursts(StreamJob):
     the addresses that it mentions.
     """
 
+    inputs = incident_input(*_ADDRESS, "severity_weight")
+
     def __init__(self, folder: Folder, gap: timedelta = BURST_GAP) -> None:
         super().__init__(folder)
         self._gap = gap
@@ -102,7 +106,7 @@ class AddressBursts(StreamJob):
         self._runs = Table(folder / "runs", schema, _ADDRESS)
 
     def writer(self, streams: Streams) -> DataStreamWriter:
-        addressed = streams["incidents"].where("block_address <> ''")
+        addressed = streams["incidents"].where("block_address <> '' AND occurred_at IS NOT NULL")
         runs_of_one = addressed.selectExpr(
             *_ADDRESS,
             "occurred_at AS first_at",

@@ -11,7 +11,7 @@ from blotter.spatial.grid import CELL, FLAT_GRID
 from blotter.storage.files import Folder
 from blotter.storage.scratch import checkpoint
 from blotter.storage.table import Table
-from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch
+from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch, incident_input
 
 WINDOW_DAYS = 7
 MIN_WINDOW_COUNT = 3
@@ -23,6 +23,10 @@ class CorrectedDailyCounts(StreamJob):
     A correction that wins takes one off its former group and adds one to its new group.
     """
 
+    inputs = {
+        MOCO.name: {name: MOCO.raw_columns[name] for name in ("incident_id", "start_date", "district", "extracted_at")}
+    }
+
     _GROUP = ("occurred_date", "district")
 
     def __init__(self, folder: Folder) -> None:
@@ -68,6 +72,8 @@ class SlidingHotspots(StreamJob):
     The totals live in Spark's state store; each batch writes only the windows that it changed.
     """
 
+    inputs = incident_input("latitude", "longitude", "severity_weight")
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         schema = "window_end date, q bigint, r bigint, incident_count bigint, severity_sum bigint"
@@ -75,7 +81,7 @@ class SlidingHotspots(StreamJob):
 
     def writer(self, streams: Streams) -> DataStreamWriter:
         windows = (
-            FLAT_GRID.with_cells(streams["incidents"])
+            FLAT_GRID.with_cells(streams["incidents"].where("occurred_at IS NOT NULL"))
             .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
             .groupBy(F.date_add(F.to_date("occurred_at"), "ahead").alias("window_end"), *CELL)
             .agg(F.count("*").alias("incident_count"), F.sum("severity_weight").alias("severity_sum"))

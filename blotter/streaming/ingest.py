@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.parsing import number
 from blotter.operators.frames import union_all
-from blotter.schema import ddl
+from blotter.schema import RESPONSE_COLUMNS, ddl
 from blotter.session import run_together
 from blotter.sources.feeds import DC, FAIRFAX, FEEDS, MOCO, PGC, PWC, Feed
 from blotter.sources.raw_zone import RawZone, landed_columns
 from blotter.sources.responses import flatten_records, parse_pages, responses_of
 from blotter.storage.files import Folder
-from blotter.storage.scratch import stage
+from blotter.storage.scratch import staged
 from blotter.storage.table import Table
 from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch
 from blotter.warehouse.fact_table import FactTable
@@ -43,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class LandPages(StreamJob):
     """Flattens the pages of the stream "responses" into a raw zone, and lists the broken ones beside it."""
 
+    inputs = {"responses": RESPONSE_COLUMNS}
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.raw_zone = RawZone(folder / "raw")
@@ -57,19 +59,9 @@ class LandPages(StreamJob):
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Do those of a batch's writes that are not done yet."""
-        records, label = stage(records), f"batch{batch_id}"
-
-        def land(feed: Feed) -> None:
-            if self.raw_zone.notes(feed, label) is None:
-                rows = records.where((F.col("source") == feed.name) & ~F.col("broken"))
-                self.raw_zone.land(feed, rows.select(*landed_columns(feed)), label)
-
-        def set_aside() -> None:
-            if not has_batch(self.broken_pages, batch_id):
-                broken = records.where("broken").select("response_id", "source")
-                self.broken_pages.upsert(broken, notes=batch_notes(batch_id))
-
-        run_together(self.folder.spark, {"broken": set_aside, **{feed.name: partial(land, feed) for feed in FEEDS}})
+        with staged(records) as parsed:
+            landings = {feed.name: partial(self._land, parsed, feed, f"batch{batch_id}") for feed in FEEDS}
+            run_together(self.folder.spark, {"broken": partial(self._set_aside, parsed, batch_id), **landings})
 
     def read(self) -> DataFrame:
         """An index of the landed records: where each came from, its id and its point."""
@@ -87,10 +79,22 @@ class LandPages(StreamJob):
 
         return union_all(run_together(self.folder.spark, {feed.name: partial(index, feed) for feed in FEEDS}).values())
 
+    def _land(self, records: DataFrame, feed: Feed, label: str) -> None:
+        if self.raw_zone.notes(feed, label) is None:
+            rows = records.where((F.col("source") == feed.name) & ~F.col("broken"))
+            self.raw_zone.land(feed, rows.select(*landed_columns(feed)), label)
+
+    def _set_aside(self, records: DataFrame, batch_id: int) -> None:
+        if not has_batch(self.broken_pages, batch_id):
+            broken = records.where("broken").select("response_id", "source")
+            self.broken_pages.upsert(broken, notes=batch_notes(batch_id))
+
 
 class UpsertFacts(StreamJob):
     """Merges raw streams, each named after its feed, into a fact table. That table is the only state."""
 
+    inputs = {feed.name: feed.raw_columns for feed in FEEDS}
+
     def __init__(self, folder: Folder, offense_map: DataFrame | None = None) -> None:
         super().__init__(folder)
         self.facts = FactTable(folder / "facts")
@@ -114,6 +118,7 @@ class DropRepeats(StreamJob):
 
     def __init__(self, folder: Folder, feed: Feed) -> None:
         super().__init__(folder)
+        self.inputs = {feed.name: dict.fromkeys(feed.columns, "string")}
         self._feed = feed
         self._output = folder / "records"
 
@@ -124,8 +129,7 @@ class DropRepeats(StreamJob):
         return first_seen.writeStream.format("parquet").option("path", self._output.path)
 
     def read(self) -> DataFrame:
-        schema = ddl(dict.fromkeys(self._feed.columns, "string"))
-        return self.folder.spark.read.schema(schema).parquet(self._output.path)
+        return self.folder.spark.read.schema(ddl(self.inputs[self._feed.name])).parquet(self._output.path)
 
 
 def _drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,25 +7,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
+from blotter.schema import STORED_FACT_COLUMNS, ddl
 from blotter.storage.files import Document, Folder
 from blotter.storage.table import Table
 
 Streams = Mapping[str, DataFrame]
 
 
-def file_stream(folder: Folder, schema: StructType | str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder.path)
-
-
 class StreamJob(ABC):
     """A job whose progress and tables lie in one folder. Starting it on that folder again resumes it."""
 
+    # The names of the job's input streams, and the names and types of the columns that it reads from each.
+    inputs: Mapping[str, Mapping[str, str]]
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
@@ -37,6 +32,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def file_streams(self, inbox: Folder, max_files_per_batch: int | None = None) -> Streams:
+        """The job's inputs, each read from the Parquet files that appear anywhere below ``<inbox>/<its name>``."""
+
+        def file_stream(name: str) -> DataFrame:
+            (inbox / name).create()
+            reader = inbox.spark.readStream.schema(ddl(self.inputs[name])).option("recursiveFileLookup", True)
+            if max_files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+            return reader.parquet((inbox / name).path)
+
+        return {name: file_stream(name) for name in self.inputs}
+
     def start(self, streams: Streams, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` so often, such as "1 minute"; by default, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -44,6 +51,11 @@ class StreamJob(ABC):
         return self.writer(streams).option("checkpointLocation", progress.path).trigger(**trigger).start()
 
 
+def incident_input(*columns: str) -> dict[str, dict[str, str]]:
+    """The `inputs` of a job that reads `occurred_at` and these columns of a stream of fact rows, "incidents"."""
+    return {"incidents": {name: STORED_FACT_COLUMNS[name] for name in ("occurred_at", *columns)}}
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table already reflects a batch. After a stop, Spark delivers the last batch again."""
     return table.notes().get("batch_id", -1) >= batch_id

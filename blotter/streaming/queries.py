@@ -44,26 +44,22 @@ def stream_drop_overlap_repeats(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_sliding_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Maintain seven-day counts per hexagonal cell, sliding daily."""
-    job = SlidingHotspots(scratch_folder(spark, "stream"))
-    return _replay_incidents(job, Snapshot(spark, data_dir), as_of, "latitude", "longitude", "severity_weight")
+    return _replay_incidents(SlidingHotspots(scratch_folder(spark, "stream")), Snapshot(spark, data_dir), as_of)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Raise an alert when a slice's day reaches its spike threshold, and revise it when late incidents arrive."""
-    job = SpikeAlerts(scratch_folder(spark, "stream"))
-    return _replay_incidents(job, Snapshot(spark, data_dir), as_of, "jurisdiction", "offense_category")
+    return _replay_incidents(SpikeAlerts(scratch_folder(spark, "stream")), Snapshot(spark, data_dir), as_of)
 
 
 def stream_address_bursts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Track bursts of incidents at one address, merging bursts when a late report bridges them."""
-    job = AddressBursts(scratch_folder(spark, "stream"))
-    return _replay_incidents(job, Snapshot(spark, data_dir), as_of, "jurisdiction", "block_address", "severity_weight")
+    return _replay_incidents(AddressBursts(scratch_folder(spark, "stream")), Snapshot(spark, data_dir), as_of)
 
 
 def _replay_raw(job: StreamJob, snapshot: Snapshot, *feeds: Feed) -> DataFrame:
     return replay(job, {feed.name: snapshot.raw(feed) for feed in feeds}, "extract_date", LOAD_DATES)
 
 
-def _replay_incidents(job: StreamJob, snapshot: Snapshot, as_of: datetime, *columns: str) -> DataFrame:
-    incidents = credible_history(snapshot.facts(), as_of).selectExpr(*columns, "occurred_at", "loaded_at")
-    return replay(job, {"incidents": incidents}, "loaded_at", LOAD_DATES)
+def _replay_incidents(job: StreamJob, snapshot: Snapshot, as_of: datetime) -> DataFrame:
+    return replay(job, {"incidents": credible_history(snapshot.facts(), as_of)}, "loaded_at", LOAD_DATES)

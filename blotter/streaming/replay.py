@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import date_ranges
 from blotter.functions.conditions import first_match
 from blotter.session import run_together
-from blotter.streaming.job import StreamJob, file_stream
+from blotter.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrived_at: str, cuts: Sequence[date]) -> DataFrame:
@@ -25,12 +25,12 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], arrived_at: str, cut
     delivery = first_match((condition, name) for name, condition in deliveries.items())
     waiting, inbox = job.folder / "waiting", job.folder / "inbox"
 
-    def prepare(name: str, table: DataFrame) -> DataFrame:
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
-        (inbox / name).create()
-        return file_stream(inbox / name, table.schema)
+    def prepare(name: str) -> None:
+        rows = tables[name].select(*job.inputs[name], delivery.alias("delivery"))
+        rows.write.partitionBy("delivery").parquet((waiting / name).path)
 
-    streams = run_together(job.folder.spark, {name: partial(prepare, name, table) for name, table in tables.items()})
+    run_together(job.folder.spark, {name: partial(prepare, name) for name in tables})
+    streams = job.file_streams(inbox)
     for delivered in deliveries:
         for name in tables:
             files = waiting / name / f"delivery={delivered}"

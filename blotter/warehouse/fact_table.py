@@ -12,7 +12,7 @@ from blotter.functions.calendar import wall_clock
 from blotter.functions.conditions import all_of
 from blotter.schema import STORED_FACT_COLUMNS, ddl
 from blotter.storage.files import Document, Folder
-from blotter.storage.scratch import stage
+from blotter.storage.scratch import staged
 from blotter.storage.table import Table
 from blotter.warehouse.constraints import fact_violations, gate
 from blotter.warehouse.normalize import VERSION_COLUMNS, best_versions, precedence
@@ -83,11 +83,10 @@ class FactTable:
             first_load(versions, loaded_at, batches)
             return
         notes = self._next_notes({*loaded, *batches})
-        arrivals = stage(best_versions(versions))
-        winners = _paired(arrivals, self._table.rows_for(arrivals), "left").where(
-            F.col("old.extracted_at").isNull() | (precedence("new.") > precedence("old."))
-        )
-        self._table.upsert(_resolved(winners, notes["loads"], loaded_at), audit=_audit, notes=notes)
+        wins = F.col("old.extracted_at").isNull() | (precedence("new.") > precedence("old."))
+        with staged(best_versions(versions)) as arrivals:
+            winners = _paired(arrivals, self._table.rows_for(arrivals), "left").where(wins)
+            self._table.upsert(_resolved(winners, notes["loads"], loaded_at), audit=_audit, notes=notes)
 
     def _next_notes(self, batches: Collection[str]) -> Document:
         return {"loads": self.load_count() + 1, "batches": sorted(batches)}

@@ -6,10 +6,13 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.schema import OFFENSE_MAP_COLUMNS, ddl
+from blotter.operators.frames import local_frame
+from blotter.schema import OFFENSE_MAP_COLUMNS, STORED_FACT_COLUMNS, WATERMARK_COLUMNS, ddl
+from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
 from blotter.sources.raw_zone import RawZone
@@ -103,6 +106,18 @@ class Warehouse:
         log.info("loaded %d batches; fact rows: %s", len(batches), counts)
         return counts
 
+    def write_snapshot(self, path: str) -> None:
+        """Copy the current tables to a new snapshot. Of the raw rows, it holds the expected columns."""
+        marks = [(feed.name, self.watermarks.of(feed).isoformat()) for feed in FEEDS]
+        tables = {
+            "fct_incidents": self.facts.read().select(*STORED_FACT_COLUMNS),
+            "dim_offense_map": self.offense_map(),
+            "source_watermarks": local_frame(self.spark, ddl(WATERMARK_COLUMNS), marks),
+            **{f"raw_{feed.name}": self.raw(feed) for feed in FEEDS},
+        }
+        snapshot = Snapshot(self.spark, path)
+        run_together(self.spark, {name: partial(snapshot.write, name, rows) for name, rows in tables.items()})
+
     def _batches(self, feed: Feed) -> list[str]:
         """The names of the feed's raw batches. An adopted raw table counts as one."""
         return self.raw_zone.landings(feed) + ([_ADOPTED] if feed in self._start.raw_tables else [])

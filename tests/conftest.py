@@ -16,7 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
     }
     session = create_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

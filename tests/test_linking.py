@@ -1,9 +1,11 @@
-"""Linking incidents by case number, and news items to incidents."""
+"""Linking incidents by case number and across agencies, and news items to incidents."""
 
 from blotter.linking.cases import case_groups
+from blotter.linking.duplicates import probable_duplicates
 from blotter.linking.news import match_news
 from blotter.operators.frames import local_frame
-from tests.builders import NOW, ago, facts, tuples
+from blotter.operators.proximity import near_a_border
+from tests.builders import NOW, ago, facts, tuples, values
 
 
 def test_corrected_case_numbers_chain_incidents_together(spark):
@@ -13,6 +15,21 @@ def test_corrected_case_numbers_chain_incidents_together(spark):
     assert tuples(groups) == linked + alone
 
 
+def test_duplicates_are_found_wherever_the_border_cuts_the_grid(spark, as_if_large):
+    # Each pair lies 149 metres apart, at another place within its square. The lone incidents lie far from all.
+    places = [(38.5 + 0.0101 * number, -77.0 - 0.0003 * number) for number in range(20)]
+    rows = [
+        {"incident_key": f"{name}-{number}", "jurisdiction": name, "latitude": north + dy, "longitude": east + dx}
+        for number, (north, east) in enumerate(places)
+        for name, dy, dx in [("dc", 0, 0), ("pgc", 0.00095, 0.00121), ("moco", 0, 0.5)]
+    ]
+    incidents = facts(spark, *rows, {"jurisdiction": "pwc"})
+    pairs = [(f"{one}-{n}", f"{other}-{n}") for n in range(20) for one, other in [("dc", "pgc"), ("pgc", "dc")]]
+
+    assert tuples(probable_duplicates(incidents), "incident_key", "best_match_key") == sorted(pairs)
+    assert set(values(near_a_border(incidents, "jurisdiction", 0.15), "jurisdiction")) == {"dc", "pgc"}
+
+
 def test_news_matches_on_place_offense_and_time(spark, as_if_large):
     robbery = {"offense_raw": "ROBBERY", "city": "ALDERBY", "occurred_at": ago(1)}
     incidents = facts(

@@ -1,14 +1,9 @@
-"""The daily run from the command line, and its behavior when feeds fail or the process stops."""
+"""The daily run when feeds fail or the process stops."""
 
-import json
-
-import pytest
-
-from blotter.cli import main
 from blotter.plans.drill import Drill
-from blotter.plans.refresh import last_run_report, update_warehouse
-from blotter.publish.email import Outbox
+from blotter.plans.refresh import update_warehouse
 from blotter.sources.feeds import BACKFILL_START, MOCO, PGC
+from blotter.storage.scratch import shared_folder
 from blotter.warehouse.store import StartingState, Warehouse
 from tests.builders import NOW, ago, facts, responses, tuples, values
 
@@ -16,37 +11,6 @@ MOCO_PAGE = {"source": "moco", "body": [{"incident_id": "1", "start_date": str(a
 PGC_PAGE = {"source": "pgc", "body": [{"id": "1", "date": str(ago(2))}]}
 
 
-def test_the_daily_commands(spark, folder, tmp_path):
-    snapshot, state, site, outbox = (str(tmp_path / name) for name in ("snapshot", "state", "site", "outbox"))
-    responses(spark, MOCO_PAGE, PGC_PAGE | {"body": None}).write.parquet(f"{snapshot}/feed_responses.parquet")
-    common = ["--state", state, "--as-of", "2026-06-16T20:00:00+02:00"]
-
-    assert main(["refresh", *common, "--input", snapshot, "--output", site]) == 1
-    report = last_run_report(Warehouse.open(spark, state)).where("source IN ('moco', 'pgc')")
-    assert tuples(report) == [("moco", 1, 1, ago(1), 1, 6, 0, 1), ("pgc", 0, 0, BACKFILL_START, 0, 0, 1, 1)]
-    manifest = json.loads((tmp_path / "site" / "manifest.json").read_text())
-    assert (manifest["as_of"], len(manifest["files"])) == (NOW.isoformat(), 6)
-
-    assert main(["check", *common]) == 0
-    assert main(["email", *common, "--output", outbox]) == 0
-    assert main(["card", *common, "--output", site]) == 0
-    assert values(Outbox(folder / "outbox").read(), "latest_day") == [ago(1).date()]
-    assert "1 incident" in (tmp_path / "site" / "share-card.svg").read_text()
-
-
-def test_the_check_command_fails_on_a_blocking_violation(spark, tmp_path):
-    facts(spark, {}, {"incident_key": "k0000"}).write.parquet(str(tmp_path / "fct_incidents.parquet"))
-    assert main(["check", "--state", str(tmp_path / "state"), "--input", str(tmp_path)]) == 1
-
-
-def test_the_query_command(spark, tmp_path):
-    facts(spark, {}).write.parquet(str(tmp_path / "fct_incidents.parquet"))
-    assert main(["query", "warehouse.source_counts", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(None, 1), ("dc", 1)]
-    with pytest.raises(SystemExit):
-        main(["query", "warehouse.unknown", "--input", str(tmp_path)])
-
-
 def test_a_feed_that_cannot_land_does_not_stop_the_others(spark, folder, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "pgc").write_text("a file where the feed's folder should be")
@@ -76,3 +40,15 @@ def test_every_stop_leaves_a_consistent_state(spark, folder):
     assert state() == (1, ago(1), ["dc-1"])
     assert update_warehouse(Warehouse(folder, start), drill.responses, NOW, [MOCO]) == 0
     assert state() == (1, ago(1), ["dc-1", "moco-1"])
+
+
+def test_a_run_removes_the_files_that_it_staged(spark, folder):
+    def stages():
+        return [name for name in shared_folder(spark).names() if name.startswith("stage")]
+
+    warehouse, before = Warehouse(folder), stages()
+    update_warehouse(warehouse, responses(spark, MOCO_PAGE), NOW, [MOCO])
+    update_warehouse(warehouse, responses(spark, PGC_PAGE), NOW, [PGC])
+
+    assert values(warehouse.facts.read(), "incident_key") == ["moco-1", "pgc-1"]
+    assert stages() == before

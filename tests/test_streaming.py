@@ -10,7 +10,6 @@ from blotter.storage.files import unique_name
 from blotter.streaming.alerts import AddressBursts, SpikeAlerts
 from blotter.streaming.counts import CorrectedDailyCounts, SlidingHotspots
 from blotter.streaming.ingest import DropRepeats, LandPages, UpsertFacts
-from blotter.streaming.job import file_stream
 from tests.builders import NOW, ago, facts, features, millis, raw, responses, tuples, values
 
 
@@ -20,8 +19,8 @@ def deliver(folder):
 
     def run(job, name, rows, crash=False):
         inbox = folder / "inbox"
-        rows.coalesce(1).write.parquet((inbox / unique_name("delivery")).path)
-        streams = {name: file_stream(inbox, rows.schema)}
+        rows.coalesce(1).write.parquet((inbox / name / unique_name("delivery")).path)
+        streams = job.file_streams(inbox)
         job.start(streams).awaitTermination()
         if crash:
             commits = Path(job.folder.path, "_progress", "commits")
