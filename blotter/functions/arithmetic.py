@@ -18,8 +18,8 @@ def floor_div(dividend: Column, divisor: int) -> Column:
 
 
 def rounded(value: Column, places: int) -> Column:
-    """A double rounded to decimal places, halves away from zero."""
-    return F.round(value * 10.0**places) / 10.0**places
+    """A double rounded to decimal places, halves away from zero. One too large to have a fraction stays as it is."""
+    return F.when(F.abs(value) < 2.0**52, F.round(value * 10.0**places) / 10.0**places).otherwise(value)
 
 
 def rounded_fraction(numerator: Column, denominator: Column, places: int) -> Column:

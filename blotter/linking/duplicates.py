@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND
 from blotter.operators.proximity import POINT, Timeline, near_a_border
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import stage
 
 DUPLICATE_RADIUS_KM = 0.15
 DUPLICATE_WINDOW = timedelta(minutes=60)
@@ -29,7 +29,7 @@ def probable_duplicates(
     candidates = near_a_border(facts, "jurisdiction", radius_km, ["offense_category"])
     timeline = Timeline.of(candidates, kind, window, F.min("incident_key").alias("lowest_key"))
     spot, reach = timeline.spot, window // MICROSECOND
-    pairs = checkpoint(
+    pairs = stage(
         timeline.spot_pairs(radius_km, window, window, ["offense_category"])
         .where("jurisdiction <> their_jurisdiction")
         .drop("era", "count", "their_earliest", "their_latest")
@@ -62,14 +62,10 @@ def probable_duplicates(
         .where("is_probe AND match_count > 0")
         .select("instant", *POINT, *kind, "match_count", "best")
     )
-    return (
-        timeline.per_incident(matched)
-        .where("match_count > 0")
-        .select(
-            "incident_key",
-            "match_count",
-            F.col("best.match.key").alias("best_match_key"),
-            floor_div(F.col("best.gap"), timedelta(seconds=1) // MICROSECOND).alias("gap_seconds"),
-            "best.match.distance_km",
-        )
+    return timeline.per_incident(matched, "inner").select(
+        "incident_key",
+        "match_count",
+        F.col("best.match.key").alias("best_match_key"),
+        floor_div(F.col("best.gap"), timedelta(seconds=1) // MICROSECOND).alias("gap_seconds"),
+        "best.match.distance_km",
     )

@@ -9,14 +9,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+from blotter.operators.frames import computed_once
+
+_STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*)++")'
 _ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Integers, and fractions short enough that a double prints them exactly as they were written.
 _STABLE_NUMBER = r"(?:-?(?:[1-9]\d{0,6}|0(?!\.000))\.(?:\d{0,7}[1-9]|0)|-?[1-9]\d*+|0)(?![\d.eE])"
 
 # From the end of the last match: everything that can stay (group 1), then the next other number (group 2).
-_NEXT_UNSTABLE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_ANY_NUMBER})(?!\s*:)'
+_NEXT_UNSTABLE_NUMBER = rf'\G((?:{_STRING}[:,]?|[^"\d-]+|{_STABLE_NUMBER})*+)({_ANY_NUMBER})(?!\s*:)'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
@@ -34,13 +36,12 @@ def with_parsed(rows: DataFrame, json_text: Column, sql_type: str) -> DataFrame:
     """Add `content`: the JSON text as the given type, or null unless all of it is valid and of that type.
 
     `from_json` alone would keep the parts that fit and ignore whatever follows the first value. The text is
-    therefore read inside an envelope that must close properly. Producing it with a generator keeps the
-    optimizer from copying the parse into later filters.
+    therefore read inside an envelope that must close properly.
     """
     enveloped = F.concat(F.lit('{"content":'), json_text, F.lit(',"closed":true}'))
     envelope = F.from_json(enveloped, f"content {sql_type}, closed boolean, rejected string", _STRICT)
     return (
-        rows.withColumn("envelope", F.explode(F.array(envelope)))
+        computed_once(rows, {"envelope": envelope})
         .withColumn("content", F.expr("if(envelope.closed AND envelope.rejected IS NULL, envelope.content, NULL)"))
         .drop("envelope")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -27,6 +27,15 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, which keeps them a step of their own.
+
+    After `withColumns`, the optimizer copies an expression into every filter that mentions it, and merges it with
+    its neighbors. The generated code then repeats the work, and can grow too long for the JVM to compile.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def sorted_list(element: Column, order_by: Sequence[Column | str], where: Column | None = None) -> Column:
     """An aggregate that lists `element` in ascending order of `order_by`. Only for groups of bounded size."""
     entry = F.struct(*order_by, element.alias("element"))

@@ -14,7 +14,7 @@ from blotter.storage.scratch import checkpoint_measured
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key of a many-to-many join is given one more task for every so many rows.
+# A key of a salted join is given one more task for every so many rows.
 ROWS_PER_SALT = 1_000
 
 _BYTES_PER_FIELD = 16
@@ -22,8 +22,8 @@ _BYTES_PER_FIELD = 16
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a frame once, and mark it for broadcast if it turns out small. Otherwise a join with it shuffles."""
-    saved, is_small = _sized(rows)
-    return F.broadcast(saved) if is_small else saved
+    saved, size = _measured(rows)
+    return F.broadcast(saved) if _is_small(saved, size) else saved
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -43,11 +43,10 @@ def attach(members: DataFrame, groups: DataFrame, on: Sequence[str], spread_by:
     copied only to the salts that its members use, so small groups are not multiplied.
     """
     on = list(on)
-    groups, is_small = _sized(groups)
-    if is_small:
+    groups, size = _measured(groups)
+    if _is_small(groups, size):
         return members.join(F.broadcast(groups), on, "left")
-    salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = members.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64(*spread_by), _max_salts(members)))
     copies = salted.select(*on, "salt").distinct().join(groups, on)
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
@@ -58,29 +57,54 @@ def join_many_to_many(
     """An inner join in which no task does all the work of a crowded key.
 
     Adaptive execution splits a key by its bytes, but here the work grows with the product of the two sides. So
-    the crowded keys of `right` are counted first. Their left rows are salted by the columns `spread_by`, and
-    their right rows are copied to every salt.
+    the crowded keys of `right` are counted first, and salted.
     """
-    on = list(on)
-    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    crowded = broadcast_if_small(sizes.where("salts > 1"))
-    if crowded.isEmpty():
-        return left.join(right, on)
+    return salted_join(left, right, right.groupBy(*on).count(), spread_by, rows_per_salt=rows_per_salt)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key_sizes: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner or left join on the keys of `key_sizes`, which has one row with a `count` per key.
+
+    The left rows of a crowded key are dealt to several salts by the columns `spread_by`, and its right rows are
+    copied to every salt. Other keys join as usual.
+    """
+    on = [name for name in key_sizes.columns if name != "count"]
+    salts_needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_max_salts(left))).alias("salts")
+    crowded, size = _measured(key_sizes.where(F.col("count") > rows_per_salt).select(*on, salts_needed))
+    if size == 0:
+        return left.join(right, on, how)
+    if _is_small(crowded, size):
+        crowded = F.broadcast(crowded)
     salts = F.coalesce("salts", F.lit(1))
     dealt = left.join(crowded, on, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = right.join(crowded, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(copied.drop("salts"), [*on, "salt"]).drop("salt")
+    return dealt.drop("salts").join(copied.drop("salts"), [*on, "salt"], how).drop("salt")
+
+
+def _max_salts(rows: DataFrame) -> int:
+    """More salts than a shuffle has tasks would spread a key no further."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a frame, and tell whether it is within the broadcast limit."""
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame, and tell about how many bytes it holds."""
     types = rows.dtypes
     unbounded = [name for name, sql_type in types if sql_type in ("string", "binary") or "<" in sql_type]
     lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(types)).cast("bigint"))
     saved, measures = checkpoint_measured(rows, bytes=F.sum(row_bytes))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return saved, (measures["bytes"] or 0) <= limit
+    return saved, measures["bytes"] or 0
+
+
+def _is_small(rows: DataFrame, size: int) -> bool:
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _filtering_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:

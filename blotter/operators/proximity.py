@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND, epoch_micros
 from blotter.functions.geometry import distance_km, is_located, map_km
-from blotter.operators.joins import attach, broadcast_if_small, join_many_to_many
-from blotter.storage.scratch import checkpoint
+from blotter.operators.joins import broadcast_if_small, join_many_to_many, salted_join
+from blotter.storage.scratch import stage
 
 POINT = ["latitude", "longitude"]
 _SQUARE = ["square_x", "square_y"]
@@ -81,7 +81,7 @@ class Timeline:
             .agg(F.count("*").alias("count"), *aggregates)
             .withColumn("slot", floor_div(F.col("instant"), slot // MICROSECOND))
         )
-        return cls(incidents, checkpoint(instants), kind, slot)
+        return cls(incidents, stage(instants), kind, slot)
 
     @property
     def spot(self) -> list[str]:
@@ -94,7 +94,7 @@ class Timeline:
         Both sides carry their `count` and their `earliest` and `latest` instant. Time is part of the join key,
         in eras so long that a spot's search ends at most one era after any spot it finds.
         """
-        spots = checkpoint(
+        spots = stage(
             self.instants.groupBy(*self.spot).agg(
                 F.sum("count").alias("count"), F.min("instant").alias("earliest"), F.max("instant").alias("latest")
             )
@@ -114,9 +114,10 @@ class Timeline:
         names = {name: name if name in shared else f"their_{name}" for name in self.instants.columns}
         return pairs.drop("their_count").join(self.instants.toDF(*names.values()), [names[name] for name in self.spot])
 
-    def per_incident(self, findings: DataFrame) -> DataFrame:
-        """Give each incident the row found for its instant, or nulls."""
-        return attach(self.incidents, findings, ["instant", *POINT, *self.kind], spread_by=["incident_key"])
+    def per_incident(self, findings: DataFrame, how: str) -> DataFrame:
+        """Join each incident with the row found for its instant, in an 'inner' or a 'left' join."""
+        sizes = self.instants.select("instant", *POINT, *self.kind, "count")
+        return salted_join(self.incidents, findings, sizes, ["incident_key"], how)
 
 
 def _in_square_widths(radius_km: float) -> tuple[Column, Column]:

@@ -12,7 +12,7 @@ from blotter.functions.conditions import any_of, sum_if
 from blotter.functions.geometry import outside_region
 from blotter.functions.parsing import coordinate
 from blotter.functions.text import unpadded
-from blotter.operators.frames import local_frame, union_all
+from blotter.operators.frames import computed_once, local_frame, union_all
 from blotter.operators.joins import attach
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, Feed
 from blotter.storage.scratch import checkpoint
@@ -38,8 +38,13 @@ def compacted(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def flagged_rows(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """The raw rows whose id, time or point will not survive typing, whole, with their `source_id` and `FLAGS`."""
-    source_id, started_at = F.coalesce(*MAPPINGS[feed].id_columns), feed.time(F.col(START_COLUMNS[feed]))
-    latitude, longitude = coordinate(F.col("latitude")), coordinate(F.col("longitude"))
+    typed = {
+        "source_id": F.coalesce(*MAPPINGS[feed].id_columns),
+        "started_at": feed.time(F.col(START_COLUMNS[feed])),
+        "north": coordinate(F.col("latitude")),
+        "east": coordinate(F.col("longitude")),
+    }
+    source_id, started_at, latitude, longitude = map(F.col, typed)
     has_point = latitude.isNotNull() & longitude.isNotNull()
     flags = {
         "no_id": source_id.isNull() | (unpadded(source_id) == ""),
@@ -48,7 +53,8 @@ def flagged_rows(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
         "no_location": ~has_point,
         "outside_region": has_point & outside_region(latitude, longitude),
     }
-    return raw.withColumns({"source_id": source_id, **flags}).where(any_of(map(F.col, FLAGS)))
+    flagged = computed_once(raw, typed).withColumns(flags).where(any_of(map(F.col, FLAGS)))
+    return flagged.select(*raw.columns, "source_id", *FLAGS)
 
 
 def schema_drift(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import wall_clock
 from blotter.functions.conditions import lookup, sum_if
+from blotter.operators.frames import computed_once
 from blotter.operators.joins import broadcast_if_small
 from blotter.sources.discovery import SERVICE, usable_services, year_layers
 from blotter.sources.feeds import DC, FAIRFAX, PGC, PGC_HISTORY_END, PWC, PWC_LAYER, Feed
@@ -102,4 +103,4 @@ def _service_rows(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def _rows(pages: DataFrame, feed: Feed, cursor: Column) -> DataFrame:
     """Choosing the final attempts shuffles by request, which spreads even one huge run over all tasks."""
-    return flatten_records(parse_pages(final_responses(pages), feed.protocol), feed).withColumn("cursor", cursor)
+    return computed_once(flatten_records(parse_pages(final_responses(pages), feed.protocol), feed), {"cursor": cursor})

@@ -15,15 +15,17 @@ CURSORS = {
 
 # Every response with the list it holds as `items`, null if it is broken.
 PARSED_RESPONSES = """(
-    SELECT * EXCLUDE (doc),
-           CASE WHEN kind = 'page' AND source IN ('moco', 'pgc')
-                THEN CASE WHEN json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]') END
-                WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.error')
-                THEN CASE kind WHEN 'page' THEN json_extract(doc, '$.features[*]')
-                               WHEN 'layers' THEN json_extract(doc, '$.layers[*]')
-                               ELSE json_extract(doc, '$.fields[*]') END
-           END AS items
-    FROM (SELECT *, try_cast(body AS JSON) AS doc FROM feed_responses))"""
+    SELECT * EXCLUDE (doc, listed),
+           CASE WHEN json_type(listed) = 'ARRAY'
+                     AND len([1 FOR type IN json_type(listed, '$[*]') IF type <> 'OBJECT']) = 0
+                THEN json_extract(listed, '$[*]') END AS items
+    FROM (
+        SELECT *,
+               CASE WHEN kind = 'page' AND source IN ('moco', 'pgc') THEN doc
+                    WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.error')
+                    THEN coalesce(nullif(json_extract(doc, if(kind = 'page', 'features', kind)), 'null'), '[]')
+               END AS listed
+        FROM (SELECT *, try_cast(body AS JSON) AS doc FROM feed_responses)))"""
 
 FINAL_RESPONSES = f"""(
     SELECT *, count(*) OVER request AS attempts FROM {PARSED_RESPONSES}
@@ -121,7 +123,7 @@ NEW_PWC_RECORDS = f"SELECT * EXCLUDE (endpoint, extracted_at) FROM {extracted(PW
 PULL_AUDIT = f"""
     WITH page AS (
         SELECT *,
-               page_offset = lag(page_offset + page_size, 1, 0) OVER pull AS follows,
+               page_offset = lag(page_offset::BIGINT + page_size, 1, 0) OVER pull AS follows,
                (len(items) < page_size) = (lead(1) OVER pull IS NULL) AS short_iff_last
         FROM {FINAL_RESPONSES} WHERE kind = 'page'
         WINDOW pull AS (PARTITION BY run_id, source, endpoint, layer_no ORDER BY page_offset))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import VERTEX_PLACES, is_located, nearest_hexagon
+from blotter.operators.frames import computed_once
 from blotter.spatial import icosahedron
 from blotter.spatial.icosahedron import DIGITS, SIXTH, placements, to_sphere
 
@@ -60,7 +61,7 @@ class GlobalGrid:
         to_grandparent = _to_grandparent()
         for _ in range(self.resolution // 2):
             rows = rows.withColumns(to_grandparent)
-        return rows.select(*incidents.columns, self._index().alias("h3"))
+        return computed_once(rows, {"h3": self._index()}).select(*incidents.columns, "h3")
 
     def cell_id(self) -> Column:
         """The index in H3's usual hexadecimal form."""
@@ -95,7 +96,7 @@ class GlobalGrid:
             .withColumn("closeness", F.array(*(x * a + y * b + z * c for a, b, c in icosahedron.CENTERS.tolist())))
             .withColumn("face", F.array_position(closeness, F.array_max(closeness)) - 1)
             .withColumns({"face_x": along(icosahedron.REAL_AXES), "face_y": along(icosahedron.IMAGINARY_AXES)})
-            .withColumns({"cell_q": q, "cell_r": r})
+            .transform(computed_once, {"cell_q": q, "cell_r": r})
         )
 
     def _index(self) -> Column:

@@ -13,7 +13,7 @@ from blotter.functions.text import address_key
 from blotter.operators.frames import union_all
 from blotter.operators.proximity import POINT, Timeline
 from blotter.operators.ranking import commonest, ranked
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import stage
 
 REPEAT_DAYS = 365
 
@@ -89,7 +89,7 @@ def near_repeats(
         .where("is_probe AND prior_count > 0")
         .drop("is_probe")
     )
-    return timeline.per_incident(counts).select(
+    return timeline.per_incident(counts, "left").select(
         "incident_key",
         F.zeroifnull("prior_count").alias("prior_count"),
         F.zeroifnull("same_point_count").alias("same_point_count"),
@@ -105,7 +105,7 @@ def _count_changes(timeline: Timeline, radius_km: float, window: timedelta) -> D
     """
     reach = window // MICROSECOND
     precedes_all = (F.col("their_latest") < F.col("earliest")) & (F.col("their_earliest") >= F.col("latest") - reach)
-    links = checkpoint(
+    links = stage(
         timeline.spot_pairs(radius_km, window, -MICROSECOND, timeline.kind)
         .withColumn("same_point", F.expr("latitude = their_latitude AND longitude = their_longitude"))
         .withColumns({f"their_{name}": F.when(~precedes_all, F.col(f"their_{name}")) for name in (*POINT, "slot")})

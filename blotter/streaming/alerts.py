@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from blotter.functions.calendar import MICROSECOND, epoch_micros
 from blotter.operators.joins import broadcast_if_small
 from blotter.reports.signals import DEFAULT_RULE, SLICE, SignalRule
 from blotter.storage.files import Folder
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import checkpoint_measured
 from blotter.storage.table import Table
 from blotter.streaming.job import StreamJob, Streams, batch_notes, has_batch, incident_input
 
@@ -37,7 +37,7 @@ class SpikeAlerts(StreamJob):
         super().__init__(folder)
         counted = "jurisdiction string, offense_category string, alert_date date, incident_count bigint"
         self._rule = rule
-        self._instants = Table(folder / "instants", f"{counted}, occurred_at timestamp_ntz")
+        self._instants = Table(folder / "instants", f"{counted}, occurred_at timestamp_ntz", sort_by=["alert_date"])
         self._days = Table(folder / "days", f"{counted}, baseline_total bigint")
         self._alerts = Table(folder / "alerts", f"{counted}, baseline_total bigint, crossed_at timestamp_ntz")
 
@@ -76,15 +76,25 @@ class SpikeAlerts(StreamJob):
 
     def _current_alerts(self) -> DataFrame:
         spikes = self._days.read().where(self._rule.direction(F.col("incident_count")) == "spike")
-        alerts = checkpoint(spikes.join(self._alerts.read(), spikes.columns, "left"))
+        alerts, seen = checkpoint_measured(
+            spikes.join(self._alerts.read(), spikes.columns, "left"),
+            first_changed=F.min(F.when(F.isnull("crossed_at"), F.col("alert_date"))),
+        )
+        if seen["first_changed"] is None:
+            return alerts
         changed = alerts.where("crossed_at IS NULL").drop("crossed_at")
-        return alerts.where("crossed_at IS NOT NULL").unionByName(changed.join(self._crossings(changed), _SLICE_DAY))
+        crossings = self._crossings(changed, seen["first_changed"])
+        return alerts.where("crossed_at IS NOT NULL").unionByName(changed.join(crossings, _SLICE_DAY))
+
+    def _crossings(self, alerts: DataFrame, since: date) -> DataFrame:
+        """When each alert's count reached its threshold: first the minute is found, then the time within it.
 
-    def _crossings(self, alerts: DataFrame) -> DataFrame:
-        """When each alert's count reached its threshold: first the minute is found, then the time within it."""
+        No alert lies before the date `since`, so the scan skips all earlier history.
+        """
         thresholds = broadcast_if_small(alerts.select(*_SLICE_DAY, self._rule.spike_count.alias("needed")))
         minute = F.hour("occurred_at") * 60 + F.minute("occurred_at")
-        instants = self._instants.read().join(thresholds, _SLICE_DAY).withColumn("minute", minute)
+        since_then = self._instants.read().where(F.col("alert_date") >= since)
+        instants = since_then.join(thresholds, _SLICE_DAY).withColumn("minute", minute)
         within = instants.drop("needed").join(_reaching(instants, "minute"), [*_SLICE_DAY, "minute"])
         return _reaching(within, "occurred_at").select(*_SLICE_DAY, F.col("occurred_at").alias("crossed_at"))
 

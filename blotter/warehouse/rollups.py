@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.frames import local_frame
+
 FACT_VIEW = "incidents"
 DAILY_COUNTS_VIEW = "daily_counts"
 
@@ -33,6 +35,8 @@ def register_views(facts: DataFrame) -> None:
 
 
 def source_counts(facts: DataFrame) -> DataFrame:
-    """`fact_rows` per jurisdiction, and in total under a null jurisdiction."""
+    """`fact_rows` per jurisdiction, and in total under a null jurisdiction, which an empty table has too."""
     counts = facts.groupBy("jurisdiction").count()
-    return counts.rollup("jurisdiction").agg(F.sum("count").alias("fact_rows"))
+    scopes = counts.select(F.explode(F.array("jurisdiction", F.lit(None))).alias("jurisdiction"), "count")
+    no_rows = local_frame(facts.sparkSession, "jurisdiction string, count bigint", [(None, 0)])
+    return scopes.union(no_rows).groupBy("jurisdiction").agg(F.sum("count").alias("fact_rows"))

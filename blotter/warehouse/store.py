@@ -102,7 +102,7 @@ class Warehouse:
             upsert = self.facts.reload if full else self.facts.merge
             upsert(all_versions(raw_tables, offense_map), as_of, batches)
 
-        counts = {code or "total": rows for code, rows in source_counts(self.facts.read()).collect()}
+        counts = {"total" if code is None else code: rows for code, rows in source_counts(self.facts.read()).collect()}
         log.info("loaded %d batches; fact rows: %s", len(batches), counts)
         return counts
 

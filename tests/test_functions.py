@@ -118,3 +118,8 @@ def test_a_point_gets_the_cell_with_the_nearest_center(spark):
         centers = {(a, b): (0.534 * math.sqrt(3) * (a + b / 2), 0.801 * b) for a, b in around}
         distances = {cell: math.dist(center, (86.6 * longitude, 111.2 * latitude)) for cell, center in centers.items()}
         assert min(distances, key=distances.get) == (q, r)
+
+
+def test_rounding_leaves_absurd_values_as_they_are(spark):
+    expected = {38.1234565: 38.123457, -77.00000049: -77.0, 1e308: 1e308, -math.inf: -math.inf, None: None}
+    assert evaluate(spark, lambda value: arithmetic.rounded(value, 6), "double", expected) == expected

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.documents import json_row, numbers_as_written, with_parsed
 from blotter.operators.frames import local_frame
-from blotter.operators.joins import BROADCAST_LIMIT_SETTING, attach, join_many_to_many, matching, not_matching
+from blotter.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    attach,
+    join_many_to_many,
+    matching,
+    not_matching,
+    salted_join,
+)
 from blotter.operators.ranking import ranked
 from tests.builders import tuples, values
 
@@ -51,6 +58,14 @@ def test_a_crowded_key_is_joined_by_several_tasks(spark, as_if_large):
     assert len({row.task for row in found if row.key == "hot"}) > 1
 
 
+def test_a_salted_left_join_keeps_each_row_once(spark, as_if_large):
+    keys, names = ["hot"] * 30 + ["hot and absent"] * 30 + ["cold", "absent", None], {"hot": "H", "cold": "C"}
+    left = local_frame(spark, "id int, key string", enumerate(keys))
+    right = local_frame(spark, "key string, name string", names.items())
+    joined = salted_join(left, right, left.groupBy("key").count(), ["id"], "left", rows_per_salt=2)
+    assert tuples(joined, "id", "name") == [(number, names.get(key)) for number, key in enumerate(keys)]
+
+
 def test_null_keys_match_each_other(spark):
     rows, keys = local_frame(spark, "key int", [[1], [2], [None]]), local_frame(spark, "key int", [[None], [1]])
     assert values(matching(rows, keys, ["key"]), "key") == [None, 1]

@@ -4,9 +4,25 @@ import re
 
 import pytest
 
+from blotter.quality.raw import flagged_rows
 from blotter.reports import queries as reports
+from blotter.reports.browse import search
+from blotter.snapshot import SNAPSHOT_TIME, Snapshot
+from blotter.sources.feeds import FAIRFAX
 from blotter.spatial import queries as spatial
+from blotter.spatial.global_grid import GlobalGrid
 from blotter.warehouse import queries as warehouse
+from blotter.warehouse.normalize import all_versions
+
+# The JVM interprets a method of more bytes than this, which is many times slower than compiled code.
+LONGEST_COMPILED_METHOD = 8000
+
+PER_ROW_WORK = {
+    "typing": lambda snapshot: all_versions(snapshot.raw_tables()),
+    "validation": lambda snapshot: flagged_rows(snapshot.raw(FAIRFAX), FAIRFAX, SNAPSHOT_TIME),
+    "search": lambda snapshot: search(snapshot.facts(), reports.SEARCHES),
+    "global grid": lambda snapshot: GlobalGrid().with_cells(snapshot.facts()).groupBy("h3").count(),
+}
 
 
 @pytest.fixture
@@ -53,6 +69,14 @@ def test_leaders_of_a_group_are_chosen_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
 
 
+@pytest.mark.parametrize("name", PER_ROW_WORK)
+def test_per_row_work_is_short_enough_to_be_compiled(spark, data_dir, configure, capsys, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    PER_ROW_WORK[name](Snapshot(spark, data_dir)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_the_event_log_is_numbered_without_a_window(plan_of):
     plan = plan_of(reports.event_log_pages)
     assert "Window" not in plan

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with DuckDB's answer to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blotter.linking import queries as linking
@@ -113,11 +115,24 @@ STATED_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_does(spark, data_dir, query):
+def compare(spark, query, data_dir):
     assert_same_rows(query(spark, data_dir).toArrow(), run_sql(STATED_QUERIES[query], data_dir))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparisons that were selected, running a few at a time: on tables this small, one leaves most cores idle."""
+    queries = [test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {query: pool.submit(compare, spark, query, data_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
+def test_query_returns_what_its_statement_does(comparisons, query):
+    comparisons[query].result()
+
+
 @pytest.mark.parametrize("query", [reports.anomaly_signals, publish.export_daily_digest])
 def test_signals_agree_where_many_slices_have_a_baseline(spark, large_data_dir, query):
-    assert_same_rows(query(spark, large_data_dir).toArrow(), run_sql(STATED_QUERIES[query], large_data_dir))
+    compare(spark, query, large_data_dir)

@@ -7,7 +7,7 @@ from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC
 from blotter.warehouse.constraints import ConstraintViolation
 from blotter.warehouse.fact_table import FactTable, load_action
 from blotter.warehouse.normalize import build_facts, versions
-from blotter.warehouse.rollups import DAILY_COUNTS_VIEW, FACT_VIEW, register_views
+from blotter.warehouse.rollups import DAILY_COUNTS_VIEW, FACT_VIEW, register_views, source_counts
 from blotter.warehouse.store import StartingState, Warehouse
 from tests.builders import NOW, ago, facts, millis, raw, tuples, values
 
@@ -96,3 +96,8 @@ def test_the_rollup_view_follows_the_fact_view(spark):
     register_views(facts(spark, {}))
     facts(spark, {}, {}, {"area_name": ""}, {"occurred_at": None}).createOrReplaceTempView(FACT_VIEW)
     assert tuples(spark.table(DAILY_COUNTS_VIEW), "area_name", "incident_count") == [(None, 2), ("", 1)]
+
+
+def test_the_total_is_reported_even_without_facts(spark):
+    assert tuples(source_counts(facts(spark))) == [(None, 0)]
+    assert tuples(source_counts(facts(spark, {}, {"jurisdiction": ""}))) == [(None, 2), ("", 1), ("dc", 1)]
