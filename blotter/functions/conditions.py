@@ -34,6 +34,11 @@ def lookup(key: Column, table: Mapping[str, Value], otherwise: Value = None) ->
     return first_match(((key == code, value) for code, value in table.items()), otherwise)
 
 
+def constant_map(table: Mapping[str, Value]) -> Column:
+    """A small constant table as a map."""
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+
+
 def constant_structs(records: Iterable[Mapping[str, Value]]) -> Column:
     """A constant array of structs. With `inline`, it repeats every row once per record."""
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records))

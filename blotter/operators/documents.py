@@ -1,11 +1,7 @@
-"""Strict reading and compact writing of JSON."""
+"""Strict reading of JSON."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,29 +41,3 @@ def with_parsed(rows: DataFrame, json_text: Column, sql_type: str) -> DataFrame:
         .withColumn("content", F.expr("if(envelope.closed AND envelope.rejected IS NULL, envelope.content, NULL)"))
         .drop("envelope")
     )
-
-
-def json_row(columns: Sequence[str]) -> Column:
-    """The columns' values as the text of one JSON array, which unlike a Spark array may mix types.
-
-    They are written as an object with empty names, which are then cut out. No value can contain such a name,
-    because quotes inside values are escaped.
-    """
-    nameless = F.to_json(F.struct(*(F.col(name).alias("") for name in columns)), {"ignoreNullFields": "false"})
-    values = F.replace(F.substr(nameless, F.lit(len('{"":') + 1)), F.lit(',"":'), F.lit(","))
-    return F.concat(F.lit("["), F.rtrim(values, F.lit("}")), F.lit("]"))
-
-
-def json_list(texts: Column) -> Column:
-    """An array of JSON texts as the text of one JSON array."""
-    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
-
-
-def json_object(members: Mapping[str, Column | Any]) -> Column:
-    """The text of a JSON object. Each member is a column of JSON text, or a constant."""
-
-    def member(name: str, value: Column | Any) -> Column:
-        text = value if isinstance(value, Column) else F.lit(json.dumps(value, separators=(",", ":")))
-        return F.concat(F.lit(f"{json.dumps(name)}:"), text)
-
-    return F.concat(F.lit("{"), F.concat_ws(",", *(member(*item) for item in members.items())), F.lit("}"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import rounded
 from blotter.functions.calendar import iso_seconds
+from blotter.functions.conditions import constant_map
 from blotter.functions.labels import POPULATIONS
-from blotter.operators.documents import json_object
-from blotter.publish.packing import pack, row_arrays, sharded
+from blotter.publish.packing import documents_per_shard, pack, row_arrays, sharded
 from blotter.reports.brief import Brief
 from blotter.reports.heatmap import weekday_hour_counts
 from blotter.reports.prose import with_bullets
@@ -59,24 +59,17 @@ class Dataset(ABC):
 
     @abstractmethod
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        """One row per file: its `shard` and the text of its `document`."""
+        """One row per file: its `shard`, and the members of its document as columns."""
 
     @abstractmethod
     def rows(self, documents: DataFrame) -> DataFrame:
         """The table that parsed documents hold."""
 
     def write(self, facts: DataFrame, as_of: datetime, folder: Folder) -> list[str]:
-        """Write the dataset to a new folder, and return its files in order.
-
-        Spark ends the names of text files in ``.txt``, which a web server would serve under the wrong type.
-        """
+        """Write the dataset to a new folder, and return its files in order, relative to that folder."""
         documents = self.documents(facts, as_of).withColumn("shard", F.format_string("%012d", "shard"))
-        documents.write.partitionBy("shard").text(folder.path)
-        written = [name for name in folder.files() if name.endswith(".txt")]
-        served = [f"{name.partition('/')[0]}/{self.name}.json" for name in written]
-        for name, served_name in zip(written, served, strict=True):
-            (folder / name).move_to(folder / served_name)
-        return served
+        documents.write.partitionBy("shard").json(folder.path, ignoreNullFields=False)
+        return sorted(path[path.rindex("shard=") :] for path in self.read_documents(folder).inputFiles())
 
     def read(self, folder: Folder) -> DataFrame:
         """Read a written dataset back as a table."""
@@ -102,14 +95,15 @@ class Summary(Dataset):
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
         fields = summary(facts, as_of).select(
+            F.lit(0).alias("shard"),
             _stamp(as_of).alias("last_updated"),
             "*",
             F.map_from_arrays("sources_active", "source_records").alias("records_by_jurisdiction"),
             F.lit(RECENT_DAYS).alias("incident_window_days"),
-            F.map_from_arrays(F.lit(list(POPULATIONS)), F.lit(list(POPULATIONS.values()))).alias("populations"),
+            constant_map(POPULATIONS).alias("populations"),
             F.lit("ok").alias("pipeline_status"),
         )
-        return _one_document(fields.drop("source_records"))
+        return fields.drop("source_records")
 
     def rows(self, documents: DataFrame) -> DataFrame:
         renamed = documents.withColumnRenamed("records_by_jurisdiction", "source_records")
@@ -154,7 +148,7 @@ class Trends(PackedTable):
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
         key = ["date", "jurisdiction", "offense_category"]
-        return pack(trend_counts(facts, as_of).toDF(*key, "count"), key, {"populations": POPULATIONS})
+        return pack(trend_counts(facts, as_of).toDF(*key, "count"), key, {"populations": constant_map(POPULATIONS)})
 
 
 class Heatmap(PackedTable):
@@ -189,14 +183,13 @@ class Hexes(Dataset):
             .withColumn("hex", self.grid.cell_id())
             .withColumn("boundary", boundary)
         )
-        document = {
+        members = {
             **self.grid.description,
-            "columns": served,
-            "windows": json_object({str(days): row_arrays(served, window == days) for days in HOTSPOT_WINDOWS}),
-            "boundaries": F.to_json(F.map_from_entries(F.sort_array(F.collect_list("boundary")))),
+            "columns": F.lit(served),
+            "windows": F.struct(*(row_arrays(served, window == days).alias(str(days)) for days in HOTSPOT_WINDOWS)),
+            "boundaries": F.map_from_entries(F.sort_array(F.collect_list("boundary"))),
         }
-        in_order = sharded(cells, [window, F.desc("count"), "hex"])
-        return in_order.groupBy("shard").agg(json_object(document).alias("document"))
+        return documents_per_shard(sharded(cells, [window, F.desc("count"), "hex"]), members)
 
     def rows(self, documents: DataFrame) -> DataFrame:
         return (
@@ -232,7 +225,8 @@ class Digest(Dataset):
         def served_signal(signal: Column) -> Column:
             return signal.withField("count", signal["incident_count"]).dropFields("incident_count", "position")
 
-        fields = with_bullets(Brief.of(facts, as_of).digest()).select(
+        return with_bullets(Brief.of(facts, as_of).digest()).select(
+            F.lit(0).alias("shard"),
             _stamp(as_of).alias("generated_at"),
             *self._figures,
             _with_fields("by_jurisdiction", "jurisdiction: string, count: bigint"),
@@ -242,7 +236,6 @@ class Digest(Dataset):
             F.transform("signals", served_signal).alias("signals"),
             F.col("bullets.sentence").alias("bullets"),
         )
-        return _one_document(fields)
 
     def rows(self, documents: DataFrame) -> DataFrame:
         return documents.select(
@@ -266,11 +259,6 @@ def _stamp(as_of: datetime) -> Column:
     return F.lit(f"{as_of:%Y-%m-%dT%H:%M:%S}Z")
 
 
-def _one_document(fields: DataFrame) -> DataFrame:
-    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return fields.select(F.lit(0).alias("shard"), document.alias("document"))
-
-
 def _typed_values(columns: Mapping[str, str]) -> list[Column]:
     row = F.col("row")
     return [row[place].cast(sql_type).alias(name) for place, (name, sql_type) in enumerate(columns.items())]

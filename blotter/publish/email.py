@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,7 @@ INCIDENT_ITEM = "<li><b>{title}</b><br>{place}, {jurisdiction}<br><small>Agency
 
 def compose(digest: DataFrame) -> DataFrame:
     """The `subject` and `body_html` for a row of `Brief.digest`. All agency text is escaped."""
-    headline = {"total": grouped_digits(F.col("total")), "date": spoken_date(F.col("latest_day"))}
-    signals = _lines(F.transform(F.slice("signals", 1, SIGNALS_LISTED), _signal_item))
-    body = fill(
-        BODY,
-        **headline,
-        paragraphs=_lines(F.transform("paragraphs", _paragraph)),
-        categories=_lines(F.transform("by_category", _category_row)),
-        signals=F.when(F.size("signals") > 0, fill(SIGNAL_SECTION, items=signals)).otherwise(""),
-        incidents=_lines(F.transform("notable", _incident_item)),
-    )
-    subject = fill(SUBJECT, **headline)
-    return with_paragraphs(digest).select("latest_day", "total", subject.alias("subject"), body.alias("body_html"))
+    return with_paragraphs(digest).select("latest_day", "total", *_message())
 
 
 class Outbox:
@@ -81,6 +71,21 @@ class Outbox:
         return self._messages.read()
 
 
+@cache
+def _message() -> tuple[Column, Column]:
+    headline = {"total": grouped_digits(F.col("total")), "date": spoken_date(F.col("latest_day"))}
+    signals = _lines(F.transform(F.slice("signals", 1, SIGNALS_LISTED), _signal_item))
+    body = fill(
+        BODY,
+        **headline,
+        paragraphs=_lines(F.transform("paragraphs", _paragraph)),
+        categories=_lines(F.transform("by_category", _category_row)),
+        signals=F.when(F.size("signals") > 0, fill(SIGNAL_SECTION, items=signals)).otherwise(""),
+        incidents=_lines(F.transform("notable", _incident_item)),
+    )
+    return fill(SUBJECT, **headline).alias("subject"), body.alias("body_html")
+
+
 def _paragraph(entry: Column) -> Column:
     return fill("<p>{text}</p>", text=html_escaped(entry["paragraph"]))
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_div
+from blotter.functions.conditions import Value
 from blotter.functions.parsing import iso_time, number, whole_number
-from blotter.operators.documents import json_list, json_object, json_row, numbers_as_written, with_parsed
-from blotter.operators.frames import local_frame, sorted_list
+from blotter.operators.documents import numbers_as_written, with_parsed
+from blotter.operators.frames import local_frame
 
 ROWS_PER_FILE = 2**15
 
@@ -37,17 +37,23 @@ def sharded(rows: DataFrame, order_by: Sequence[str | Column], rows_per_file: in
 
 
 def row_arrays(columns: Sequence[str], where: Column) -> Column:
-    """An aggregate over one shard: the JSON text of its rows that meet a condition, in order."""
-    return json_list(sorted_list(json_row(columns), ["row_no"], where))
+    """An aggregate over one shard: its rows that meet a condition, in order. As variants, the values may mix types."""
+    values = F.array(*(F.col(name).cast("variant") for name in columns))
+    listed = F.collect_list(F.when(where, F.struct("row_no", values.alias("values"))))
+    return F.array_sort(listed, lambda one, other: (one["row_no"] - other["row_no"]).cast("int"))["values"]
+
+
+def documents_per_shard(shards: DataFrame, members: Mapping[str, Value]) -> DataFrame:
+    """One row per `shard` of `sharded` rows, with a column per member: a constant, or an aggregate over the shard."""
+    return shards.groupBy("shard").agg(*(F.lit(value).alias(name) for name, value in members.items()))
 
 
 def pack(
-    rows: DataFrame, order_by: Sequence[str | Column], header: Mapping[str, Any], rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, order_by: Sequence[str | Column], header: Mapping[str, Value], rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """One JSON `document` per `shard`, holding the constants of the `header`, the `columns` and the `rows`."""
-    columns = rows.columns
-    document = json_object({**header, "columns": columns, "rows": row_arrays(columns, F.isnotnull("row_no"))})
-    return sharded(rows, order_by, rows_per_file).groupBy("shard").agg(document.alias("document"))
+    """One document per `shard`, holding the constants of the `header`, the `columns` and the `rows`."""
+    members = {**header, "columns": F.lit(rows.columns), "rows": row_arrays(rows.columns, F.isnotnull("row_no"))}
+    return documents_per_shard(sharded(rows, order_by, rows_per_file), members)
 
 
 def unpack(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +14,16 @@ from blotter.functions.conditions import lookup, sum_if
 from blotter.operators.frames import numbered, side_by_side, sorted_list
 from blotter.operators.ranking import commonest
 from blotter.reports.signals import DEFAULT_RULE, SLICE, SignalRule
-from blotter.reports.windows import occurred_since
+from blotter.storage.scratch import checkpoint_measured
 from blotter.taxonomy.classify import with_method, with_titles
 
 FORTNIGHT_DAYS = 14
 MIN_DAYS_FOR_PEAK = 7
 NOTABLE_COUNT = 6
 
+# The latest data day normally lies at most this many days back.
+STALE_AFTER_DAYS = 14
+
 # How many leaders of each dimension fit on the share card.
 CARD_LEADERS = {"jurisdiction": 4, "category": 5}
 
@@ -37,30 +40,33 @@ NOTABLE_COLUMNS = (
 )
 
 
-def latest_data_day(facts: DataFrame, as_of: datetime) -> date | None:
-    """The date of the last incident that occurred up to `as_of`.
-
-    The last two weeks are searched first, so the whole history is read only if every feed has gone stale.
-    """
-    past, newest = facts.where(F.col("occurred_at") <= wall_clock(as_of)), F.max("occurred_at").cast("date")
-    return past.where(occurred_since(as_of, FORTNIGHT_DAYS)).agg(newest).first()[0] or past.agg(newest).first()[0]
-
-
 @dataclass(frozen=True)
 class Brief:
     """Reports about one whole `day`; a day of None stands for a warehouse without data.
 
-    The day is a constant in every plan, so each report reads only the dates it needs.
+    All but `notable` work on `daily`: the `incident_count` per `occurred_date` and slice of the weeks up to the day.
     """
 
     facts: DataFrame
     day: date | None
+    daily: DataFrame
     rule: SignalRule = DEFAULT_RULE
 
     @classmethod
-    def of(cls, facts: DataFrame, as_of: datetime) -> Brief:
-        """The brief for the latest data day."""
-        return cls(facts, latest_data_day(facts, as_of))
+    def of(cls, facts: DataFrame, as_of: datetime, rule: SignalRule = DEFAULT_RULE) -> Brief:
+        """The brief for the latest data day: the date of the last incident that occurred up to `as_of`.
+
+        One scan of the recent weeks finds the day and counts them. The whole history is searched only if every
+        feed has gone stale.
+        """
+        today, days = as_of.date(), max(rule.lookback_days + 1, FORTNIGHT_DAYS)
+        daily, day = _daily_counts(facts, as_of, today, days + STALE_AFTER_DAYS)
+        if day is None:
+            past = facts.where(F.col("occurred_at") <= wall_clock(as_of))
+            day = past.agg(F.max("occurred_at").cast("date")).first()[0]
+        if day is not None and (today - day).days > STALE_AFTER_DAYS:
+            daily, day = _daily_counts(facts, as_of, day, days)
+        return cls(facts, day, daily, rule)
 
     def breakdown(self) -> DataFrame:
         """The day's incidents ranked by jurisdiction and, separately, by category."""
@@ -91,7 +97,10 @@ class Brief:
             self._last_days(self.rule.lookback_days + 1)
             .where("age % 7 = 0")
             .groupBy(*SLICE)
-            .agg(F.count_if(is_the_day).alias("incident_count"), F.count_if(~is_the_day).alias("baseline_total"))
+            .agg(
+                sum_if(is_the_day, "incident_count").alias("incident_count"),
+                sum_if(~is_the_day, "incident_count").alias("baseline_total"),
+            )
             .where("baseline_total > 0")
         )
 
@@ -111,7 +120,8 @@ class Brief:
     def notable(self, count: int = NOTABLE_COUNT) -> DataFrame:
         """The day's most severe incidents, the later first, with titles that name the weapon."""
         order = [-F.col("severity_weight").cast("int"), -epoch_micros(F.col("occurred_at")), "incident_key"]
-        worst = self._last_days(1).select(*NOTABLE_COLUMNS).orderBy(*order).limit(count)
+        on_the_day = dated(F.col("occurred_at"), self.day, self.day) if self.day else F.lit(False)
+        worst = self.facts.where(on_the_day).select(*NOTABLE_COLUMNS).orderBy(*order).limit(count)
         title = with_method(F.col("title"), F.col("method"))
         return with_titles(numbered(worst, order)).select("position", *NOTABLE_COLUMNS, title.alias("title"))
 
@@ -135,20 +145,18 @@ class Brief:
         return F.lit(self.day).cast("date").alias("latest_day")
 
     def _last_days(self, count: int) -> DataFrame:
-        """The incidents of the `count` dates that end with the day, with their `age` in days."""
-        occurred_at = F.col("occurred_at")
-        in_range = dated(occurred_at, self.day - timedelta(days=count - 1), self.day) if self.day else F.lit(False)
-        return self.facts.where(in_range).withColumn("age", days_before(self.day, occurred_at))
+        """The counts of the `count` dates that end with the day, with their `age` in days."""
+        aged = self.daily.withColumn("age", days_before(self.day, F.col("occurred_date")))
+        return aged.where(F.col("age").between(0, count - 1))
 
     def _counts_by_code(self) -> DataFrame:
         """The day's `incident_count` for each `code` of each `dimension`."""
         return (
             self._last_days(1)
-            .groupBy("jurisdiction", F.col("offense_category").alias("category"))
-            .count()
-            .unpivot("count", list(CARD_LEADERS), "dimension", "code")
+            .withColumnRenamed("offense_category", "category")
+            .unpivot("incident_count", list(CARD_LEADERS), "dimension", "code")
             .groupBy("dimension", "code")
-            .agg(self._latest_day, F.sum("count").alias("incident_count"))
+            .agg(self._latest_day, F.sum("incident_count").alias("incident_count"))
         )
 
     def _totals(self) -> DataFrame:
@@ -162,8 +170,8 @@ class Brief:
         is_earlier_same_weekday = (age % 7 == 0) & age.between(1, self.rule.lookback_days)
         totals = (
             self._last_days(max(self.rule.lookback_days + 1, FORTNIGHT_DAYS))
-            .groupBy(F.to_date("occurred_at").alias("occurred_date"), "age")
-            .agg(F.count("*").alias("incident_count"))
+            .groupBy("occurred_date", "age")
+            .agg(F.sum("incident_count").alias("incident_count"))
             .agg(
                 self._latest_day,
                 sum_if(age == 0, "incident_count").alias("total"),
@@ -182,3 +190,15 @@ class Brief:
                 "peak": F.when(is_worth_reporting, F.col("peak")),
             }
         )
+
+
+def _daily_counts(facts: DataFrame, as_of: datetime, last: date, days: int) -> tuple[DataFrame, date | None]:
+    """The counts of the `days` dates that end with `last`, and the latest of them with an incident up to `as_of`."""
+    occurred_at, first = F.col("occurred_at"), date.fromordinal(max(last.toordinal() - days + 1, 1))
+    daily, seen = checkpoint_measured(
+        facts.where(dated(occurred_at, first, last))
+        .groupBy(F.to_date(occurred_at).alias("occurred_date"), *SLICE)
+        .agg(F.count("*").alias("incident_count"), F.min(occurred_at).alias("earliest")),
+        day=F.max(F.when(F.col("earliest") <= wall_clock(as_of), F.col("occurred_date"))),
+    )
+    return daily.drop("earliest"), seen["day"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,29 @@ def narrative(digest: DataFrame) -> DataFrame:
 
 def with_bullets(digest: DataFrame) -> DataFrame:
     """Add the list of `bullets`."""
+    return digest.withColumns(_facts()).withColumn("bullets", _bullets())
+
+
+def with_paragraphs(digest: DataFrame) -> DataFrame:
+    """Add the list of `paragraphs`, each present only when the day's figures call for it."""
+    return digest.withColumns(_facts()).withColumn("paragraphs", _paragraphs())
+
+
+def signal_sentence(signal: Column) -> Column:
+    """One element of a digest's signals in words."""
+    return fill(
+        "{place} had a {direction} in {category}: {incidents} against a {weekday} average of {baseline}.",
+        place=jurisdiction_label(signal["jurisdiction"]),
+        direction=signal["direction"],
+        category=category_label(signal["offense_category"]),
+        incidents=counted(signal["incident_count"], "incident"),
+        weekday=weekday_name(F.col("latest_day")),
+        baseline=F.format_number(signal["baseline"], 1),
+    )
+
+
+@cache
+def _bullets() -> Column:
     total, top_count, homicides = F.col("total"), F.col("top_count"), F.col("homicides")
     leader = fill(
         "{category} led the day with {incidents}.",
@@ -66,12 +91,11 @@ def with_bullets(digest: DataFrame) -> DataFrame:
         F.array(F.when(homicides > 0, _bullet("homicides", _homicide_sentence(), homicides, category="homicide"))),
         F.transform(F.slice("signals", 1, SIGNALS_DESCRIBED), _signal_bullet),
     )
-    listed = F.when(total > 0, F.array_compact(in_order)).otherwise(F.array(_bullet("no_data", F.lit(NO_DATA))))
-    return digest.withColumns(_facts()).withColumn("bullets", listed)
+    return F.when(total > 0, F.array_compact(in_order)).otherwise(F.array(_bullet("no_data", F.lit(NO_DATA))))
 
 
-def with_paragraphs(digest: DataFrame) -> DataFrame:
-    """Add the list of `paragraphs`, each present only when the day's figures call for it."""
+@cache
+def _paragraphs() -> Column:
     has_data, signals = F.col("total") > 0, F.slice("signals", 1, SIGNALS_DESCRIBED)
     late_feed = f"{JURISDICTIONS[WEEKLY_FEED]} publishes once a week, and its reports for this day are not in yet."
     topics = [
@@ -86,22 +110,10 @@ def with_paragraphs(digest: DataFrame) -> DataFrame:
     paragraphs = (
         F.when(is_due, F.struct(F.lit(topic), figure, text).cast(_PARAGRAPH)) for topic, is_due, figure, text in topics
     )
-    return digest.withColumns(_facts()).withColumn("paragraphs", F.array_compact(F.array(*paragraphs)))
-
-
-def signal_sentence(signal: Column) -> Column:
-    """One element of a digest's signals in words."""
-    return fill(
-        "{place} had a {direction} in {category}: {incidents} against a {weekday} average of {baseline}.",
-        place=jurisdiction_label(signal["jurisdiction"]),
-        direction=signal["direction"],
-        category=category_label(signal["offense_category"]),
-        incidents=counted(signal["incident_count"], "incident"),
-        weekday=weekday_name(F.col("latest_day")),
-        baseline=F.format_number(signal["baseline"], 1),
-    )
+    return F.array_compact(F.array(*paragraphs))
 
 
+@cache
 def _facts() -> dict[str, Column]:
     leader, runner_up = F.get("by_category", 0), F.get("by_category", 1)
     place_counts = F.col("by_jurisdiction.incident_count")

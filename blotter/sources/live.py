@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.functions.conditions import lookup
+from blotter.functions.conditions import constant_map, lookup
 from blotter.operators.frames import local_frame, union_all
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import RESPONSE_COLUMNS
@@ -127,7 +127,7 @@ def _requests(targets: DataFrame, feed: Feed, path: list[Column], parameters: di
         "endpoint",
         "layer_no",
         F.concat_ws("/", lookup(F.col("endpoint"), URLS[feed]), *(part.cast("string") for part in path)).alias("url"),
-        F.create_map(*(F.lit(part) for parameter in parameters.items() for part in parameter)).alias("parameters"),
+        constant_map(parameters).alias("parameters"),
         F.lit(feed.protocol is Protocol.SOCRATA).alias("takes_token"),
     )
 

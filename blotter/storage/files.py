@@ -41,14 +41,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
-    def files(self) -> list[str]:
-        """The sorted paths, relative to this folder, of all files below it."""
-        found = []
-        for status in self._files.listStatus(self._location):
-            name = status.getPath().getName()
-            found += [f"{name}/{below}" for below in (self / name).files()] if status.isDirectory() else [name]
-        return sorted(found)
-
     def byte_count(self) -> int:
         """The size of all files below this folder."""
         return self._files.getContentSummary(self._location).getLength()

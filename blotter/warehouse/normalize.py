@@ -7,6 +7,7 @@ batch. `best_versions` then keeps one whole version per incident.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ def all_versions(raw_tables: Mapping[Feed, DataFrame], offense_map: DataFrame |
     return union_all(versions(raw, feed, offense_map) for feed, raw in raw_tables.items())
 
 
+@cache
 def precedence(prefix: str = "") -> Column:
     """A struct that is greater for the better of two versions of an incident; nulls lose.
 

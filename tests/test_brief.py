@@ -7,7 +7,7 @@ import pytest
 from blotter.publish.email import Outbox
 from blotter.publish.share_card import share_card
 from blotter.reports import prose
-from blotter.reports.brief import Brief, latest_data_day
+from blotter.reports.brief import STALE_AFTER_DAYS, Brief
 from blotter.storage.scratch import checkpoint
 from tests.builders import NOW, ago, facts, tuples
 
@@ -33,7 +33,13 @@ def digest(busy_day):
 
 def test_the_latest_day_ignores_the_future_however_stale_the_feeds_are(spark):
     incidents = facts(spark, {"occurred_at": ago(400)}, {"occurred_at": ago(seconds=-1)}, {"occurred_at": None})
-    assert latest_data_day(incidents, NOW) == ago(400).date()
+    assert Brief.of(incidents, NOW).day == ago(400).date()
+
+
+@pytest.mark.parametrize("age", [0, STALE_AFTER_DAYS, STALE_AFTER_DAYS + 1, 400])
+def test_a_day_of_any_age_gets_its_whole_baseline(spark, age):
+    incidents = facts(spark, *({"occurred_at": ago(age + 7 * weeks)} for weeks in range(10)))
+    assert tuples(Brief.of(incidents, NOW).baselines(), "incident_count", "baseline_total") == [(1, 8)]
 
 
 def test_signals_are_judged_on_exact_values(spark):

@@ -1,6 +1,8 @@
 """The served files, read as a browser reads them."""
 
 import json
+import math
+from itertools import product
 from operator import itemgetter
 
 import pytest
@@ -20,6 +22,11 @@ def served(site_path):
     return {name: [json.loads((site_path / path).read_text()) for path in paths] for name, paths in files.items()}
 
 
+def as_files(packed):
+    """Packed documents as the JSON `body` of each `shard`."""
+    return packed.select("shard", F.to_json(F.struct("columns", "rows")).alias("body"))
+
+
 def test_the_site_holds_six_datasets(spark, tmp_path):
     address = 'CAFÉ "NOIR"\n<rear>'
     point = {"latitude": 38.9000004, "longitude": -77.0}
@@ -70,13 +77,27 @@ def test_a_large_table_is_packed_in_order_into_bounded_files_and_unpacks_exactly
     rows = [(number / 8, f'"{number}"' if number % 5 else None) for number in range(200)]
     packed = pack(local_frame(spark, "number double, text string", rows), [F.desc("number")], {}, rows_per_file=16)
 
-    documents = [json.loads(document) for _, document in tuples(packed)]
+    documents = [json.loads(body) for _, body in tuples(as_files(packed))]
     assert max(len(document["rows"]) for document in documents) == 16
     assert [tuple(row) for document in documents for row in document["rows"]] == rows[::-1]
-    unpacked = unpack(packed.withColumnRenamed("document", "body"), {"number": "double", "text": "string"})
+    unpacked = unpack(as_files(packed), {"number": "double", "text": "string"})
     assert tuples(unpacked, "number", "text") == rows
 
 
+def test_row_arrays_survive_text_that_looks_like_json(spark):
+    texts = [None, "", ",", '"', ',"":', '{"":1}', "}}", "\\", "two\nlines", "café"]
+    rows = [[place, *values] for place, values in enumerate(product(texts, (None, 1.5), texts))]
+    frame = local_frame(spark, "place int, first string, number double, last string", rows)
+    bodies = [body for _, body in tuples(as_files(pack(frame, ["place"], {})))]
+    assert [row for body in bodies for row in json.loads(body)["rows"]] == rows
+
+
+def test_numbers_that_json_lacks_are_served_as_text(spark):
+    frame = local_frame(spark, "number double", [[math.nan], [-math.inf]])
+    bodies = [body for _, body in tuples(as_files(pack(frame, ["number"], {})))]
+    assert [row for body in bodies for row in json.loads(body)["rows"]] == [["-Infinity"], ["NaN"]]
+
+
 def test_unpacking_follows_each_files_own_header(spark):
     # The last three bodies are deliberately corrupted for the test.
     bodies = [

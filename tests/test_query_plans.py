@@ -5,12 +5,14 @@ import re
 import pytest
 
 from blotter.quality.raw import flagged_rows
+from blotter.reports import brief
 from blotter.reports import queries as reports
 from blotter.reports.browse import search
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
 from blotter.sources.feeds import FAIRFAX
 from blotter.spatial import queries as spatial
 from blotter.spatial.global_grid import GlobalGrid
+from blotter.storage.scratch import checkpoint_measured
 from blotter.warehouse import queries as warehouse
 from blotter.warehouse.normalize import all_versions
 
@@ -38,16 +40,25 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [reports.anomaly_signals, reports.daypart_grid, reports.map_legend_counts, spatial.emerging_hotspots],
-)
+@pytest.mark.parametrize("query", [reports.daypart_grid, reports.map_legend_counts, spatial.emerging_hotspots])
 def test_time_filters_and_column_choices_reach_the_scan(plan_of, query):
     plan = plan_of(query)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(occurred_at", plan)
     assert not re.search(r"ReadSchema: .*(block_address|offense_raw|incident_key)", plan)
 
 
+def test_signals_come_from_one_scan_of_the_recent_weeks(plan_of, monkeypatch):
+    def explained_first(rows, **aggregates):
+        rows.explain("formatted")
+        return checkpoint_measured(rows, **aggregates)
+
+    monkeypatch.setattr(brief, "checkpoint_measured", explained_first)
+    plans = plan_of(reports.anomaly_signals)
+    assert plans.count("ReadSchema") == 1
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(occurred_at", plans)
+    assert not re.search(r"ReadSchema: .*(block_address|offense_raw|incident_key)", plans)
+
+
 @pytest.mark.parametrize(
     "query", [reports.search_incidents, reports.case_lookup, reports.incident_cards, reports.filter_map_incidents]
 )
