@@ -43,6 +43,7 @@ def add_commands(commands: Commands) -> None:
     add_warehouse_command(commands, card, output=_SITE)
     add_warehouse_command(commands, email, output="the outbox's folder")
     add_warehouse_command(commands, check)
+    add_warehouse_command(commands, compact)
     add_warehouse_command(commands, status)
     rewinding = add_warehouse_command(commands, rewind)
     rewinding.add_argument("feed", choices=_FEEDS)
@@ -94,6 +95,12 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def compact(spark: SparkSession, options: Namespace) -> int:
+    """Rewrite the fact table in one piece, which speeds up reports after many daily loads."""
+    open_warehouse(spark, options).facts.compact()
+    return 0
+
+
 def status(spark: SparkSession, options: Namespace) -> int:
     """Show per feed what the last run landed and where its watermark stands, and exit as that run did."""
     warehouse = open_warehouse(spark, options)

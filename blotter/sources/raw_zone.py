@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,7 @@ class RawZone:
         self, feed: Feed, records: DataFrame, label: str, notes: Document | None = None, files_per_batch: bool = False
     ) -> None:
         """Append records as one landing. Rebalancing splits a large date over many files and merges small ones."""
-        journal = self._journal(feed)
-        name = unique_name(f"{len(journal.names()) + 1:08d}-{label}")
+        name = unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{label}")
         landing = F.lit(name)
         if files_per_batch:
             landing = F.concat_ws(".", landing, F.regexp_replace(F.col("extracted_at").cast("string"), r"\D", ""))
@@ -54,7 +54,7 @@ class RawZone:
             .withColumn("landing", landing)
             .write.parquet((self.folder / feed.name).path, mode="append", partitionBy=["extract_date", "landing"])
         )
-        journal.add(name, notes or {})
+        self._journal(feed).add(name, notes or {})
 
     def restore(self, feed: Feed, raw: DataFrame) -> None:
         """Land a flat table of past batches as they were delivered: each with only the columns it has values in."""
@@ -73,7 +73,7 @@ class RawZone:
 
     def notes(self, feed: Feed, label: str) -> Document | None:
         """The notes of the complete landing with this label; None if there is no such landing."""
-        names = [name for name in self.landings(feed) if f"-{label}-" in name]
+        names = self._journal(feed).names(f"*-{label}-*")
         return self._journal(feed).read(names[-1]) if names else None
 
     def record_failures(self, feed: Feed, failures: DataFrame, label: str) -> Folder:

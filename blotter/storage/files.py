@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,11 +36,16 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the files and folders inside; none if the folder is absent."""
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies inside."""
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the files and folders inside that match a glob pattern; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        matches = self._files.listStatus(self._location, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def byte_count(self) -> int:
         """The size of all files below this folder."""
@@ -84,9 +90,12 @@ class Folder:
         finally:
             stream.close()
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     @cached_property
     def _location(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("Path")(self.path)
 
     @cached_property
     def _files(self) -> Any:
@@ -95,13 +104,16 @@ class Folder:
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of small JSON entries, each of which appears whole or not at all. It has one writer at a time."""
+    """A folder of small JSON entries, each of which appears whole or not at all. It has one writer at a time.
+
+    Its entries either have names of their own (`add`) or are numbered without gaps (`append`).
+    """
 
     folder: Folder
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries."""
-        return [name.removesuffix(".json") for name in self.folder.names() if name.endswith(".json")]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return [name.removesuffix(".json") for name in self.folder.names(f"{pattern}.json")]
 
     def read(self, name: str) -> Document:
         """The entry of the given name."""
@@ -109,8 +121,8 @@ class Journal:
 
     def latest(self) -> Document | None:
         """The entry appended last, if there is one."""
-        names = self.names()
-        return self.read(names[-1]) if names else None
+        last = self._last_number()
+        return self.read(_serial(last)) if last else None
 
     def add(self, name: str, entry: Document) -> None:
         """Record an entry under a name that is not taken."""
@@ -122,5 +134,19 @@ class Journal:
 
     def append(self, entry: Document) -> None:
         """Record an entry under the next serial number."""
-        names = self.names()
-        self.add(f"{int(names[-1]) + 1 if names else 1:010d}", entry)
+        self.add(_serial(self._last_number() + 1), entry)
+
+    def _last_number(self) -> int:
+        """Found by bisection, because a stream appends an entry per batch and a listing would take ever longer."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.holds(f"{_serial(number)}.json")
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, hi=beyond, key=is_free) - 1
+
+
+def _serial(number: int) -> str:
+    return f"{number:010d}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a version has been published."""
-        return bool(self._journal.names())
+        return self._journal.latest() is not None
 
     def notes(self) -> Document:
         """The notes published with the current version."""
@@ -45,11 +46,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current version. Later writes do not affect the returned rows."""
-        parts = self._version()["parts"]
-        if not self.key or len(parts) <= 1:
-            return self._scan(parts)
-        base, updates = parts[:1], parts[1:]
-        return not_matching(self._scan(base), self._scan(updates), self.key).unionByName(self._newest(updates))
+        return self._combined(self._version()["parts"])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows for distinct `keys`. Unless there are many, the table is scanned but not shuffled."""
@@ -69,7 +66,13 @@ class Table:
             parts = self._compacted(parts)
         self._journal.append({"parts": parts, "notes": notes or {}})
 
-    @property
+    def compact(self) -> None:
+        """Publish the same rows as a single part, so that readers no longer have to apply the updates."""
+        version = self._version()
+        if len(version["parts"]) > 1:
+            self.replace(self._combined(version["parts"]), notes=version["notes"])
+
+    @cached_property
     def _journal(self) -> Journal:
         return Journal(self.folder / "_versions")
 
@@ -81,6 +84,13 @@ class Table:
             return local_frame(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / part).path for part in parts))
 
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        """The first part with the later ones applied. While those are small, the first is not shuffled."""
+        if not self.key or len(parts) <= 1:
+            return self._scan(parts)
+        base, updates = parts[:1], parts[1:]
+        return not_matching(self._scan(base), self._scan(updates), self.key).unionByName(self._newest(updates))
+
     def _newest(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """Per key, the rows of the last part that has it."""
         rows = union_all(self._scan([part]).withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
@@ -103,4 +113,4 @@ class Table:
         """Merge the updates into one part, and into the base as well once they are a quarter of its size."""
         base_bytes, *update_bytes = ((self.folder / part).byte_count() for part in parts)
         kept = 1 if 4 * sum(update_bytes) < base_bytes else 0
-        return [*parts[:kept], self._write(self._newest(parts[kept:]))]
+        return [*parts[:kept], self._write(self._combined(parts[kept:]))]

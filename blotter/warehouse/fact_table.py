@@ -88,6 +88,10 @@ class FactTable:
             winners = _paired(arrivals, self._table.rows_for(arrivals), "left").where(wins)
             self._table.upsert(_resolved(winners, notes["loads"], loaded_at), audit=_audit, notes=notes)
 
+    def compact(self) -> None:
+        """Fold the rows that merges have written into the rest. No fact changes, but reports read faster."""
+        self._table.compact()
+
     def _next_notes(self, batches: Collection[str]) -> Document:
         return {"loads": self.load_count() + 1, "batches": sorted(batches)}
 

@@ -45,6 +45,7 @@ def test_the_daily_commands(spark, folder, tmp_path):
     assert (manifest["as_of"], len(manifest["files"])) == (NOW.isoformat(), 6)
 
     assert main(["status", *common]) == 1
+    assert main(["compact", *common]) == 0
     assert main(["check", *common]) == 0
     assert main(["email", *common, "--output", outbox]) == 0
     assert main(["card", *common, "--output", site]) == 0

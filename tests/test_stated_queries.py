@@ -133,6 +133,15 @@ def test_query_returns_what_its_statement_does(comparisons, query):
     comparisons[query].result()
 
 
+@pytest.mark.parametrize("query", [reports.event_log_pages, linking.linked_cases, spatial.near_repeat_counts])
+def test_results_survive_the_loss_of_all_shuffle_files(spark, data_dir, as_if_large, query):
+    result = query(spark, data_dir)
+    before = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), before)
+
+
 @pytest.mark.parametrize("query", [reports.anomaly_signals, publish.export_daily_digest])
 def test_signals_agree_where_many_slices_have_a_baseline(spark, large_data_dir, query):
     compare(spark, query, large_data_dir)

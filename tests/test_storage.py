@@ -43,6 +43,15 @@ def test_merging_parts_changes_no_row(folder, rows, monkeypatch):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
 
 
+def test_compacting_keeps_the_rows_and_the_notes(folder, rows):
+    table = Table(folder, SCHEMA, ["key"])
+    table.replace(rows([("a", 1), (None, 1)]))
+    table.upsert(rows([(None, 2), ("b", 2)]), notes={"step": 2})
+    table.compact()
+    assert (tuples(table.read()), table.notes()) == ([(None, 2), ("a", 1), ("b", 2)], {"step": 2})
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+
+
 def test_rows_that_fail_the_audit_are_never_read(folder, rows):
     table = Table(folder, SCHEMA)
     table.replace(rows([("a", 1)]))
@@ -60,6 +69,14 @@ def test_a_journal_ignores_drafts_and_refuses_a_taken_name(folder, tmp_path):
         journal.add(journal.names()[0], {"step": 2})
 
 
+def test_a_journal_finds_its_latest_entry_at_any_length(folder):
+    journal = Journal(folder / "with space")
+    assert (journal.latest(), journal.names()) == (None, [])
+    for step in range(1, 19):
+        journal.append({"step": step})
+        assert (journal.latest(), len(journal.names())) == ({"step": step}, step)
+
+
 def cluster_session(shared_path):
     session = Mock()
     session.sparkContext.master = "yarn"
