@@ -41,13 +41,24 @@ def refresh(
 
 
 def refresh_live(warehouse: Warehouse, client: Client, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> int:
-    """The whole daily run against the agencies' web services; returns the exit code."""
-    exit_code = update_warehouse(warehouse, pull(warehouse.spark, warehouse.watermarks, as_of, client), as_of)
+    """The whole daily run against the agencies' web services; returns the exit code.
+
+    Here the watermarks decide what tomorrow's run asks for, so they are moved cautiously (see `ingest`).
+    """
+    responses = pull(warehouse.spark, warehouse.watermarks, as_of, client)
+    exit_code = update_warehouse(warehouse, responses, as_of, cautious=True)
     export_site(warehouse.facts.read(), output_dir, as_of, grid)
     return exit_code
 
 
-def update_warehouse(warehouse: Warehouse, responses: DataFrame, as_of: datetime, feeds: Sequence[Feed] = FEEDS) -> int:
+def update_warehouse(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: datetime,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    cautious: bool = False,
+) -> int:
     """Ingest the feeds side by side, then load whatever landed. A feed that fails does not hold up the others.
 
     On an empty warehouse this is the backfill, and after a stop it is the restart. Returns the exit code: 1 if
@@ -56,7 +67,7 @@ def update_warehouse(warehouse: Warehouse, responses: DataFrame, as_of: datetime
 
     def ingest_alone(feed: Feed) -> Ingested:
         try:
-            return ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of)
+            return ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of, cautious=cautious)
         except Exception:
             log.exception("%s: the feed could not be ingested", feed.name)
             return Ingested(failed_runs=1)

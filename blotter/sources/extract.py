@@ -29,11 +29,15 @@ MAX_BROADCAST_FAILURES = 500_000
 
 @dataclass(frozen=True)
 class Extraction:
-    """The new records of one feed, and the runs (for fairfax: the services of a run) that gave nothing."""
+    """The new records of one feed, and the runs (for fairfax: the services of a run) that gave nothing.
+
+    `greatest_past_cursor` leaves out cursors after the time of the run, which are typos.
+    """
 
     records: DataFrame
     record_count: int
     greatest_cursor: datetime | None
+    greatest_past_cursor: datetime | None
     failures: DataFrame
     failure_count: int
 
@@ -48,7 +52,7 @@ def extracted(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime
         unit, rows = ["run_id"], _rows(_wanted_pages(responses, feed, since, as_of), feed, feed.cursor)
     is_new = F.col("cursor") > wall_clock(since)
     with staged(rows.where(F.col("broken") | is_new).select(*landed_columns(feed), "cursor", "broken")) as parsed:
-        yield _without_failures(parsed, unit)
+        yield _without_failures(parsed, unit, as_of)
 
 
 def pgc_endpoints(since: datetime) -> list[str]:
@@ -62,15 +66,19 @@ def wanted_year_layers(responses: DataFrame, since: datetime, as_of: datetime) -
     return layers.select("run_id", "layer_no").distinct()
 
 
-def _without_failures(rows: DataFrame, unit: Sequence[str]) -> Extraction:
+def _without_failures(rows: DataFrame, unit: Sequence[str], as_of: datetime) -> Extraction:
     """Leave out all rows that agree in the columns `unit` with a broken one."""
-    succeeded = ~F.col("failed")
+    succeeded, cursor = ~F.col("failed"), F.col("cursor")
     outcomes, totals = checkpoint_measured(
         rows.groupBy(*unit).agg(
-            F.bool_or("broken").alias("failed"), F.count("*").alias("records"), F.max("cursor").alias("cursor")
+            F.bool_or("broken").alias("failed"),
+            F.count("*").alias("records"),
+            F.max(cursor).alias("cursor"),
+            F.max(F.when(cursor <= wall_clock(as_of), cursor)).alias("past_cursor"),
         ),
         record_count=sum_if(succeeded, "records"),
-        greatest_cursor=F.max(F.when(succeeded, F.col("cursor"))),
+        greatest_cursor=F.max(F.when(succeeded, cursor)),
+        greatest_past_cursor=F.max(F.when(succeeded, F.col("past_cursor"))),
         failure_count=F.count_if("failed"),
     )
     failures = outcomes.where("failed").select(*unit)

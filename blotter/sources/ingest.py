@@ -29,19 +29,24 @@ class Ingested:
     skipped_services: int = 0
 
 
-def ingest(responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime) -> Ingested:
+def ingest(
+    responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime, *, cautious: bool = False
+) -> Ingested:
     """Land the feed's records past its watermark. Safe to repeat after a stop at any point.
 
     The watermark follows the landing and never precedes it. A landing is labelled by the responses it came
     from, so a restart finds it, lands nothing twice and only saves the watermark.
+
+    It moves to the greatest landed cursor. A `cautious` run never moves it past records that a later pull has yet
+    to fetch: it ignores cursors in the future, and holds the watermark if a run failed or a service was skipped.
     """
     label = _label(responses, feed)
     notes = zone.notes(feed, label)
     if notes is None:
         with extracted(responses, feed, watermarks.since(feed), as_of) as extraction:
             notes = _land(extraction, feed, zone, label)
-    if notes["greatest_cursor"]:
-        watermarks.advance(feed, datetime.fromisoformat(notes["greatest_cursor"]))
+    if cursor := notes["safe_cursor" if cautious else "greatest_cursor"]:
+        watermarks.advance(feed, datetime.fromisoformat(cursor))
     if watermarks.since(feed) > as_of:
         log.warning("%s: a typo put the watermark at %s; rewind it to pull again", feed.name, watermarks.of(feed))
     return Ingested(**notes["outcome"])
@@ -56,9 +61,11 @@ def _label(responses: DataFrame, feed: Feed) -> str:
 def _land(extraction: Extraction, feed: Feed, zone: RawZone, label: str) -> Document:
     """Write the records, if there are any, and report the failures; returns the landing's notes."""
     failure = "skipped_services" if feed is FAIRFAX else "failed_runs"
+    safe_cursor = None if extraction.failure_count else extraction.greatest_past_cursor
     notes = {
         "outcome": asdict(Ingested(extraction.record_count, **{failure: extraction.failure_count})),
         "greatest_cursor": extraction.greatest_cursor and extraction.greatest_cursor.isoformat(),
+        "safe_cursor": safe_cursor and safe_cursor.isoformat(),
     }
 
     def land_records() -> None:

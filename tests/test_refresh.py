@@ -1,11 +1,13 @@
 """The daily run when feeds fail or the process stops."""
 
+import pytest
+
 from blotter.plans.drill import Drill
 from blotter.plans.refresh import update_warehouse
-from blotter.sources.feeds import BACKFILL_START, MOCO, PGC
+from blotter.sources.feeds import BACKFILL_START, FAIRFAX, MOCO, PGC
 from blotter.storage.scratch import shared_folder
 from blotter.warehouse.store import StartingState, Warehouse
-from tests.builders import NOW, ago, facts, responses, tuples, values
+from tests.builders import NOW, ago, facts, features, millis, responses, tuples, values
 
 MOCO_PAGE = {"source": "moco", "body": [{"incident_id": "1", "start_date": str(ago(1)), "crimename2": "Arson"}]}
 PGC_PAGE = {"source": "pgc", "body": [{"id": "1", "date": str(ago(2))}]}
@@ -22,6 +24,26 @@ def test_a_feed_that_cannot_land_does_not_stop_the_others(spark, folder, tmp_pat
         assert warehouse.watermarks.of(PGC) == BACKFILL_START
 
 
+@pytest.mark.parametrize(("cautious", "expected"), [(True, (ago(1), BACKFILL_START)), (False, (ago(-9000), ago(2)))])
+def test_a_cautious_run_lands_everything_but_skips_no_later_record(spark, folder, cautious, expected):
+    typo = {"source": "moco", "page_offset": 10, "body": [{"incident_id": "2", "start_date": str(ago(-9000))}]}
+    person = {"source": "fairfax", "endpoint": "person", "layer_no": 0}
+    recorded = responses(
+        spark,
+        MOCO_PAGE,
+        typo,
+        person | {"kind": "layers", "body": {"layers": [{"id": 0}]}},
+        person | {"kind": "fields", "body": {"fields": [{"name": "IncidentNumber"}, {"name": "DateReported"}]}},
+        person | {"body": features({"IncidentNumber": "1", "DateReported": millis(ago(2))})},
+        {"source": "fairfax", "endpoint": "society", "kind": "layers", "body": None},
+    )
+    warehouse = Warehouse(folder)
+    update_warehouse(warehouse, recorded, NOW, [MOCO, FAIRFAX], cautious=cautious)
+
+    assert values(warehouse.facts.read(), "incident_key") == ["fairfax-1", "moco-1", "moco-2"]
+    assert (warehouse.watermarks.of(MOCO), warehouse.watermarks.of(FAIRFAX)) == expected
+
+
 def test_every_stop_leaves_a_consistent_state(spark, folder):
     start = StartingState(facts=facts(spark, {"incident_key": "dc-1"}))
     drill = Drill(folder, start, responses(spark, MOCO_PAGE), MOCO, NOW)
