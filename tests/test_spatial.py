@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from blotter.linking.duplicates import probable_duplicates
+from blotter.operators.joins import ROWS_PER_SALT
 from blotter.spatial.clusters import density_clusters
 from blotter.spatial.hotspots import priority_scores, sample_points
 from blotter.spatial.repeats import near_repeats
@@ -104,3 +105,15 @@ def test_samples_are_uniform_repeatable_and_weighted_to_the_cell_counts(spark):
     draws = Counter(int(key[1:]) % per_cell for _, _, _, key, count, _ in sample if count == per_cell)
     standard_error = math.sqrt(cells * 2 / 9)
     assert all(abs(draws[place] - cells * 2 / 3) < 4 * standard_error for place in range(per_cell))
+
+
+def test_a_crowd_at_one_instant_counts_in_full(spark, as_if_large):
+    crowd = 3 * ROWS_PER_SALT
+    before = MALL | {"incident_key": "before", "occurred_at": ago(2)}
+    after = MALL | {"incident_key": "after", "jurisdiction": "pgc", "occurred_at": ago(1, minutes=-1)}
+    incidents = facts(spark, *[MALL | {"occurred_at": ago(1)}] * crowd, before, after)
+
+    priors = Counter(row.prior_count for row in near_repeats(incidents).collect())
+    assert priors == {0: 1, 1: crowd, crowd + 1: 1}
+    matches = Counter((row.match_count, row.best_match_key) for row in probable_duplicates(incidents).collect())
+    assert matches == {(1, "after"): crowd, (crowd, "k0000"): 1}
