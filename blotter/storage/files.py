@@ -32,6 +32,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return dataclasses.replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for programs that do not know the session's default file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
