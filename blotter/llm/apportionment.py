@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 
 # Enough halvings to narrow any interval of practical width down to neighboring doubles.
 _BISECTIONS = 128
+_ROUNDING_MARGIN = 1e-12
 
 
 def capped_shares(budget: float, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
@@ -27,22 +30,30 @@ def capped_shares(budget: float, weights: Sequence[float], caps: Sequence[int])
 def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
     """Give `seats` to the highest quotients votes / 1, votes / 3, votes / 5, ..., at most `caps` to a party.
 
-    A tie goes to the earlier party. The last winning quotient is found by bisection, so the time does not depend on
-    the number of seats. With more seats, no party gets fewer.
+    A tie goes to the earlier party. Bisection finds a quotient just above the last winning one, so that only the last
+    few seats are given one by one. With more seats, no party gets fewer.
     """
     if not votes.any():
         return np.zeros(len(votes), np.int64)
 
-    def won(seats_per_vote: float) -> np.ndarray:
+    def won_at(seats_per_vote: float) -> np.ndarray:
         return np.minimum(np.floor(votes * seats_per_vote + 0.5), caps).astype(np.int64)
 
     too_few, too_many = 0.0, (seats + 1) / votes[votes > 0].min()
     for _ in range(_BISECTIONS):
         middle = (too_few + too_many) / 2
-        if won(middle).sum() <= seats:
+        if won_at(middle).sum() <= seats:
             too_few = middle
         else:
             too_many = middle
-    certain = won(too_few)
-    tied = won(too_many) - certain
-    return certain + np.clip(seats - certain.sum() - (np.cumsum(tied) - tied), 0, tied)
+    won = won_at(too_few * (1 - _ROUNDING_MARGIN))
+    bidders = np.flatnonzero(votes).tolist()
+    bids = heapq.merge(*(_bids(party, votes[party], range(won[party], caps[party])) for party in bidders))
+    for _, party in islice(bids, seats - won.sum()):
+        won[party] += 1
+    return won
+
+
+def _bids(party: int, votes: float, seats: range) -> Iterator[tuple[float, int]]:
+    """The inverse quotients of a party's further seats, ascending."""
+    return (((2 * seat + 1) / votes, party) for seat in seats)
