@@ -32,8 +32,9 @@ ENCODINGS = {
 # text reach about 1.7, and identifiers in mixed case, the closest kind, about 1.
 ORDINARY_DEPARTURE = 0.9
 
-# A combined score above this rejects randomness at any length. One key in 30,000 is lost to it.
-MAX_DEPARTURE = 4.0
+# A score beyond this, in either direction, rejects randomness at any length: an alphabet written out in order is
+# too uniform to be random.
+MAX_DEPARTURE = 4.5
 
 _ALPHABETS = {name: frozenset("".join(classes)) for name, classes in ENCODINGS.items()}
 
@@ -71,7 +72,7 @@ class Battery:
     @property
     def p_ordinary(self) -> float:
         """The chance that an ordinary string of this length looks this random. Short strings cannot prove much."""
-        if self.departure > MAX_DEPARTURE:
+        if max(map(abs, (self.uniformity, self.runs, self.correlation, self.departure))) > MAX_DEPARTURE:
             return 1.0
         return NormalDist().cdf(self.departure - ORDINARY_DEPARTURE * math.sqrt(self.length))
 
