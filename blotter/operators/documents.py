@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,26 +20,48 @@ _NEXT_UNSTABLE_NUMBER = rf'\G((?:{_STRING}[:,]?|[^"\d-]+|{_STABLE_NUMBER})*+)({_
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
+# Text that no document can know in advance, and so cannot imitate.
+_MARK = f"x{uuid.uuid4().hex[:12]}"
+
 
-def numbers_as_written(json_text: Column) -> Column:
-    """JSON text whose numbers keep their spelling when they are read as strings.
+def numbers_protected(json_text: Column) -> Column:
+    """JSON text whose numbers keep their spelling when they are read as strings and passed through `as_written`.
 
     Spark passes a fractional number through a double, so the epoch time ``1700000000000.0`` would come out as
-    the unreadable ``1.7E12``. Numbers that would change in this way are put in quotes.
+    the unreadable ``1.7E12``. Numbers that would change in this way are marked and put in quotes.
     """
-    return F.regexp_replace(json_text, _NEXT_UNSTABLE_NUMBER, '$1"$2"')
+    return F.regexp_replace(json_text, _NEXT_UNSTABLE_NUMBER, f'$1"{_MARK}$2"')
 
 
-def with_parsed(rows: DataFrame, json_text: Column, sql_type: str) -> DataFrame:
-    """Add `content`: the JSON text as the given type, or null unless all of it is valid and of that type.
+def as_written(value: Column) -> Column:
+    """Undo `numbers_protected` in a value read as a string: a number itself, or the JSON text of a nested value."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]+)"?', "$1")).otherwise(value)
 
-    `from_json` alone would keep the parts that fit and ignore whatever follows the first value. The text is
-    therefore read inside an envelope that must close properly.
-    """
-    enveloped = F.concat(F.lit('{"content":'), json_text, F.lit(',"closed":true}'))
-    envelope = F.from_json(enveloped, f"content {sql_type}, closed boolean, rejected string", _STRICT)
+
+def with_parsed(rows: DataFrame, json_text: Column, sql_type: str) -> DataFrame:
+    """Add `content`: the JSON text as the given type, or null unless it is exactly one valid value of that type."""
+    envelope = F.col("envelope")
     return (
-        computed_once(rows, {"envelope": envelope})
-        .withColumn("content", F.expr("if(envelope.closed AND envelope.rejected IS NULL, envelope.content, NULL)"))
+        computed_once(rows, {"envelope": _enveloped(json_text, sql_type)})
+        .withColumn("content", F.when(_is_intact(envelope), envelope[_MARK]["content"]))
         .drop("envelope")
     )
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing but white space around it."""
+    return F.coalesce(_is_intact(_enveloped(text, "string")), F.lit(False))
+
+
+def _enveloped(json_text: Column, sql_type: str) -> Column:
+    """Read the text as the first of two members of an object.
+
+    `from_json` alone would keep the parts that fit and ignore whatever follows the first value. Here, whatever
+    follows breaks the object, adds a member to it or cuts off the second one.
+    """
+    text = F.concat(F.lit(f'{{"{_MARK}":{{"content":'), json_text, F.lit(f',"{_MARK}":null}}}}'))
+    return F.from_json(text, f"{_MARK} map<string, {sql_type}>, rejected string", _STRICT)
+
+
+def _is_intact(envelope: Column) -> Column:
+    return envelope["rejected"].isNull() & (F.map_keys(envelope[_MARK]) == F.lit(["content", _MARK]))

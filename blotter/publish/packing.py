@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.conditions import Value
 from blotter.functions.parsing import iso_time, number, whole_number
-from blotter.operators.documents import numbers_as_written, with_parsed
+from blotter.operators.documents import as_written, numbers_protected, with_parsed
 from blotter.operators.frames import local_frame
 
 ROWS_PER_FILE = 2**15
@@ -65,13 +65,13 @@ def unpack(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     kept = [name for name in files.columns if name != "body"]
     header = F.col("content.columns")
     last_places = (F.size(header) - F.nullifzero(F.array_position(F.reverse(header), name)) for name in columns)
-    texts = {name: F.get("row", F.col("places")[index]) for index, name in enumerate(columns)}
+    texts = {name: as_written(F.get("row", F.col("places")[index])) for index, name in enumerate(columns)}
     return (
-        with_parsed(files, numbers_as_written(F.col("body")), "struct<columns: array<string>, rows: array<variant>>")
+        with_parsed(files, numbers_protected(F.col("body")), "struct<columns: array<string>, rows: array<string>>")
         .where(header.isNotNull())
         .select(*kept, F.array(*last_places).cast("array<int>").alias("places"), "content.rows")
         .select(*kept, "places", F.posexplode("rows").alias("position", "row"))
-        .withColumn("row", F.col("row").try_cast("array<string>"))
+        .withColumn("row", F.from_json("row", "array<string>"))
         .withColumns(texts)
         .select(*kept, "position", *(_READERS[type_](F.col(name)).alias(name) for name, type_ in columns.items()))
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from blotter.operators.documents import numbers_as_written, with_parsed
+from blotter.operators.documents import as_written, numbers_protected, with_parsed
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import top_per_group
-from blotter.sources.feeds import Feed, Protocol
+from blotter.sources.feeds import FEEDS, Feed, Protocol
 
 # Responses that agree in these columns are attempts at the same request.
 REQUEST = ("run_id", "source", "endpoint", "kind", "layer_no", "page_offset")
@@ -23,17 +25,51 @@ def responses_of(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(F.col("source") == feed.name)
 
 
+def speaks(protocol: Protocol) -> Column:
+    """Whether a response's service uses a protocol. One of an unknown source is taken to be ArcGIS."""
+    names = [feed.name for feed in FEEDS if feed.protocol is Protocol.SOCRATA]
+    return F.equal_null(F.col("source").isin(names), F.lit(True)) == (protocol is Protocol.SOCRATA)
+
+
 def final_responses(responses: DataFrame, request: Sequence[str] = REQUEST) -> DataFrame:
-    """The last attempt at each request."""
+    """The last attempt at each request. This shuffles the bodies, so it is meant for listings."""
     return top_per_group(responses, request, [F.desc("response_id")], 1).drop("position")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Responses to ingest, after one look at their narrow columns that serves all feeds.
+
+    `final_pages` are the last attempts at the page requests. `labels` names each feed's set of responses, whatever
+    their order.
+    """
+
+    responses: DataFrame
+    final_pages: DataFrame
+    labels: Mapping[str, str]
+
+    @classmethod
+    def of(cls, responses: DataFrame) -> Delivery:
+        """Only the requests that were tried again are joined back, so that no body is shuffled while those are few."""
+        requests = responses.groupBy(F.struct(*REQUEST).alias("request")).agg(
+            F.count("*").alias("attempts"),
+            F.max("response_id").alias("last_id"),
+            F.bit_xor(F.xxhash64("response_id", "run_id", "fetched_at")).alias("fingerprint"),
+        )
+        seen, source = Observation(), F.col("request.source")
+        per_feed = (F.bit_xor(F.when(source == feed.name, F.col("fingerprint"))).alias(feed.name) for feed in FEEDS)
+        retried = requests.observe(seen, *per_feed).where("attempts > 1").select("request", "last_id")
+        is_superseded = (F.struct(*REQUEST) == F.col("request")) & (F.col("response_id") < F.col("last_id"))
+        pages = responses.where("kind = 'page'").join(broadcast_if_small(retried), is_superseded, "left_anti")
+        return cls(responses, pages, {name: f"pull{(value or 0) % 2**64:X}" for name, value in seen.get.items()})
+
+
 def parse_pages(pages: DataFrame, protocol: Protocol, *, exact_numbers: bool = True) -> DataFrame:
     """Replace each page's body by the list of its `records`, which is null if the page is broken.
 
     Without `exact_numbers`, parsing is faster but may respell numbers; that is enough for counting records.
     """
-    body = numbers_as_written(F.col("body")) if exact_numbers else F.col("body")
+    body = numbers_protected(F.col("body")) if exact_numbers else F.col("body")
     if protocol is Protocol.ARCGIS:
         return _parse_listing(pages, body, "features", _FEATURE, "attributes").withColumnRenamed("features", "records")
     records = F.when(F.forall("content", lambda record: record.isNotNull()), F.col("content"))
@@ -62,10 +98,12 @@ def flatten_records(pages: DataFrame, feed: Feed) -> DataFrame:
         values = {field: F.when(F.array_contains("listed_fields", field), value) for field, value in values.items()}
     if feed.has_geometry:
         values |= {"latitude": F.col("record.geometry.y"), "longitude": F.col("record.geometry.x")}
+    values = {field: as_written(value) for field, value in values.items()}
     if feed.has_private_fields:
         values["other_fields"] = F.lit(None).cast("string")
     else:
-        values["other_fields"] = F.to_json(F.map_filter(attributes, lambda field, _: ~field.isin(*feed.fields)))
+        unexpected = F.map_filter(attributes, lambda field, _: ~field.isin(*feed.fields))
+        values["other_fields"] = F.to_json(F.transform_values(unexpected, lambda _, value: as_written(value)))
     values |= {"extracted_at": F.col("fetched_at"), "extract_date": F.to_date("fetched_at")}
     return (
         # Two steps: read beside the generator, the whole list would be copied into every record's row.

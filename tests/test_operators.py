@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
-from blotter.operators.documents import numbers_as_written, with_parsed
+from blotter.operators.documents import as_written, is_json, numbers_protected, with_parsed
 from blotter.operators.frames import local_frame
 from blotter.operators.joins import (
     BROADCAST_LIMIT_SETTING,
@@ -19,7 +19,7 @@ from blotter.operators.joins import (
     salted_join,
 )
 from blotter.operators.ranking import ranked
-from tests.builders import tuples, values
+from tests.builders import evaluate, tuples, values
 
 
 def test_ranked_numbers_a_group_that_spans_tasks(spark, as_if_large):
@@ -91,5 +91,13 @@ def test_only_whole_documents_of_the_right_shape_are_parsed(spark):
 def test_numbers_keep_their_spelling(spark):
     numbers = ["1700000000000.0", "38.90", "-0", "-0.0", "1e3", "0.00001", "123" * 9, "-77.123456789012"]
     body = local_frame(spark, "body string", [[f'[{", ".join(numbers)}, "say \\"1.50\\""]']])
-    content = with_parsed(body, numbers_as_written(F.col("body")), "array<string>").first().content
+    parsed = with_parsed(body, numbers_protected(F.col("body")), "array<string>")
+    (content,) = parsed.select(F.transform("content", as_written)).first()
     assert content == [*numbers, 'say "1.50"']
+
+
+def test_nothing_but_white_space_may_follow_a_json_value(spark):
+    # These texts are deliberately corrupted for the test.
+    broken = [None, "", '[1],"x":1', '[1],"content":[2]', '[1]},"x":{"y":1', "[1]}}", "[1] [2]", "[1],", "nul", "'a'"]
+    valid = ["null", " 1.50\n", '"text"', '{"a": 1, "a": [2]}']
+    assert evaluate(spark, is_json, "string", broken + valid) == {text: text in valid for text in broken + valid}
