@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.conditions import all_of
@@ -22,8 +23,13 @@ _BYTES_PER_FIELD = 16
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a frame once, and mark it for broadcast if it turns out small. Otherwise a join with it shuffles."""
-    saved, size = _measured(rows)
-    return F.broadcast(saved) if _is_small(saved, size) else saved
+    return broadcast_measured(rows)[0]
+
+
+def broadcast_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`broadcast_if_small`, which also evaluates aggregates over the rows in the same job."""
+    saved, measures = checkpoint_measured(rows, bytes=_byte_count(rows), **aggregates)
+    return F.broadcast(saved) if _is_small(saved, measures["bytes"] or 0) else saved, measures
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -95,12 +101,15 @@ def _max_salts(rows: DataFrame) -> int:
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a frame, and tell about how many bytes it holds."""
+    saved, measures = checkpoint_measured(rows, bytes=_byte_count(rows))
+    return saved, measures["bytes"] or 0
+
+
+def _byte_count(rows: DataFrame) -> Column:
     types = rows.dtypes
     unbounded = [name for name, sql_type in types if sql_type in ("string", "binary") or "<" in sql_type]
     lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(types)).cast("bigint"))
-    saved, measures = checkpoint_measured(rows, bytes=F.sum(row_bytes))
-    return saved, measures["bytes"] or 0
+    return F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(types)).cast("bigint")))
 
 
 def _is_small(rows: DataFrame, size: int) -> bool:

@@ -11,7 +11,7 @@ from blotter.quality.raw import late_arrivals, schema_drift
 from blotter.quality.revisions import count_revisions, revision_history
 from blotter.quality.upkeep import compact_into, quarantine
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
-from blotter.sources.feeds import DC, MOCO
+from blotter.sources.feeds import DC, FEEDS, MOCO
 from blotter.sources.raw_zone import RawZone
 from blotter.storage.scratch import scratch_folder
 from blotter.taxonomy.offense_map import seeded
@@ -20,7 +20,8 @@ from blotter.warehouse.normalize import build_facts
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw tables without the copies that overlapping pulls leave, and count the rows saved."""
-    return compact_into(Snapshot(spark, data_dir).raw_tables(), RawZone(scratch_folder(spark, "compacted")))
+    received = {feed: Snapshot(spark, data_dir).received(feed) for feed in FEEDS}
+    return compact_into(received, RawZone(scratch_folder(spark, "compacted")))
 
 
 def validate_raw_rows(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -28,11 +28,15 @@ CANDIDATE_OVERLAP_DAYS = (1, 3, 7, 14, 30)
 
 
 def compacted(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One copy of each distinct version. The latest is kept, because a newer batch wins ties between versions."""
+    """One copy of each distinct version. The latest is kept, because a newer batch wins ties between versions.
+
+    Where the rows have `other_fields`, these are part of the version: they hold the data of renamed fields.
+    """
+    version = [*feed.columns, *({"other_fields"} & set(raw.columns))]
     return (
-        raw.groupBy(*feed.columns)
+        raw.groupBy(*version)
         .agg(F.max(F.struct("extracted_at", "extract_date")).alias("batch"))
-        .select(*feed.columns, "batch.extract_date", "batch.extracted_at")
+        .select(*version, "batch.extract_date", "batch.extracted_at")
     )
 
 

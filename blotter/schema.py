@@ -57,6 +57,8 @@ RESPONSE_COLUMNS = {
 
 PUBLISHED_FILE_COLUMNS = {"file_id": "bigint", "published_at": "timestamp_ntz", "body": "string"}
 
+NEWS_COLUMNS = {"item_id": "bigint", "published_at": "timestamp_ntz", "headline": "string", "body": "string"}
+
 WATERMARK_COLUMNS = {"source": "string", "watermark_at": "string"}
 
 

@@ -45,6 +45,10 @@ class Snapshot:
         """Every batch landed so far for one feed."""
         return self._read(f"raw_{feed.name}", feed.raw_columns)
 
+    def received(self, feed: Feed) -> DataFrame:
+        """`raw` with `other_fields`, which is null if the snapshot lacks that column."""
+        return self._read(f"raw_{feed.name}", feed.received_columns)
+
     def raw_tables(self) -> dict[Feed, DataFrame]:
         """The raw rows of all feeds."""
         return {feed: self.raw(feed) for feed in FEEDS}
@@ -57,6 +61,10 @@ class Snapshot:
         """Incident files that were served to the web pages."""
         return self._read("published_files", schema.PUBLISHED_FILE_COLUMNS)
 
+    def news(self) -> DataFrame:
+        """Items of local news feeds."""
+        return self._read("news_items", schema.NEWS_COLUMNS)
+
     def offense_map(self) -> DataFrame:
         """The stored offense lookup."""
         return self._read("dim_offense_map", schema.OFFENSE_MAP_COLUMNS)

@@ -52,6 +52,11 @@ class Feed:
         """Names and types of a raw row."""
         return {**dict.fromkeys(self.columns, "string"), **BATCH_COLUMNS}
 
+    @property
+    def received_columns(self) -> dict[str, str]:
+        """`raw_columns` and `other_fields`, the JSON text of what was received under other names."""
+        return {**self.raw_columns, "other_fields": "string"}
+
     @property
     def cursor(self) -> Column:
         """The time by which a raw row was pulled."""

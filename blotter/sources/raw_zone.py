@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import wall_clock
 from blotter.operators.frames import local_frame
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import BATCH_COLUMNS, ddl
 from blotter.sources.feeds import Feed
 from blotter.storage.files import Document, Folder, Journal, unique_name
 
+# `restore` runs a job for at most this many different sets of columns, and one more for all others.
+MAX_LAYOUTS = 8
+
 # Where a pulled record came from, and its unexpected fields as JSON.
 PROVENANCE_COLUMNS = {
     "run_id": "bigint",
@@ -33,10 +34,10 @@ def landed_columns(feed: Feed) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class RawZone:
-    """Append-only Parquet under ``<source>/extract_date=<date>/landing=<name>/``.
+    """Append-only Parquet under ``<source>/extract_date=<date>/landing=<number>/``.
 
-    A landing counts only once the source's journal lists it, so the files of a write that stopped halfway are
-    never read.
+    A feed's landings are numbered from 1, so "everything up to here" is one number. The feed's journal records a
+    landing before and after it is written. One that never finished is abandoned, and its files are never read.
     """
 
     folder: Folder
@@ -45,8 +46,10 @@ class RawZone:
         self, feed: Feed, records: DataFrame, label: str, notes: Document | None = None, files_per_batch: bool = False
     ) -> None:
         """Append records as one landing. Rebalancing splits a large date over many files and merges small ones."""
-        name = unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{label}")
-        landing = F.lit(name)
+        state = self._state(feed)
+        number = state["started"] + 1
+        self._journal(feed).append(state | {"started": number})
+        landing = F.lit(str(number))
         if files_per_batch:
             landing = F.concat_ws(".", landing, F.regexp_replace(F.col("extracted_at").cast("string"), r"\D", ""))
         (
@@ -54,27 +57,35 @@ class RawZone:
             .withColumn("landing", landing)
             .write.parquet((self.folder / feed.name).path, mode="append", partitionBy=["extract_date", "landing"])
         )
-        self._journal(feed).add(name, notes or {})
+        abandoned = [*state["abandoned"], *range(state["finished"] + 1, number)]
+        self._journal(feed).append(
+            {"started": number, "finished": number, "abandoned": abandoned, "label": label, "notes": notes or {}}
+        )
 
     def restore(self, feed: Feed, raw: DataFrame) -> None:
-        """Land a flat table of past batches as they were delivered: each with only the columns it has values in."""
+        """Land a flat table of past batches as they were delivered: each with only the columns it has values in.
+
+        Batches whose set of columns is not among the `MAX_LAYOUTS` commonest land together, with all columns.
+        """
         filled = F.concat_ws(" ", *(F.when(F.count(column) > 0, column) for column in feed.columns))
         batches = broadcast_if_small(raw.groupBy("extracted_at").agg(filled.alias("layout")))
-        described = raw.join(batches, "extracted_at")
-        layouts = batches.groupBy("layout").agg(F.min("extracted_at"), F.max("extracted_at"))
-        for layout, first, last in layouts.collect():
-            in_use = F.col("extracted_at").between(wall_clock(first), wall_clock(last))
-            rows = described.where(in_use & (F.col("layout") == layout)).select(*layout.split(), *BATCH_COLUMNS)
-            self.land(feed, rows, "restore", files_per_batch=True)
-
-    def landings(self, feed: Feed) -> list[str]:
-        """The names of the feed's complete landings, oldest first."""
-        return self._journal(feed).names()
+        described, layout = raw.join(batches, "extracted_at"), F.col("layout")
+        commonest = batches.groupBy(layout).count().orderBy(F.desc("count"), layout).take(MAX_LAYOUTS + 1)
+        own = [row.layout for row in commonest[:MAX_LAYOUTS]]
+        groups = [(layout == names, names.split()) for names in own]
+        if len(commonest) > MAX_LAYOUTS:
+            groups.append((~layout.isin(own), feed.columns))
+        for belongs, columns in groups:
+            self.land(feed, described.where(belongs).select(*columns, *BATCH_COLUMNS), "restore", files_per_batch=True)
+
+    def last_landing(self, feed: Feed) -> int:
+        """The number of the feed's newest complete landing; 0 if there is none."""
+        return self._state(feed)["finished"]
 
     def notes(self, feed: Feed, label: str) -> Document | None:
-        """The notes of the complete landing with this label; None if there is no such landing."""
-        names = self._journal(feed).names(f"*-{label}-*")
-        return self._journal(feed).read(names[-1]) if names else None
+        """The notes of the newest complete landing, if it has this label. A job that is restarted finds it so."""
+        state = self._state(feed)
+        return state["notes"] if state.get("label") == label else None
 
     def record_failures(self, feed: Feed, failures: DataFrame, label: str) -> Folder:
         """Keep, beside the landings, the list of runs that could not be landed; returns where."""
@@ -82,20 +93,21 @@ class RawZone:
         failures.write.json(folder.path)
         return folder
 
-    def read(
-        self, feed: Feed, landings: Sequence[str] | None = None, columns: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """The rows of the named landings, or of all. Columns match by name; one that a file lacks is null."""
-        spark, schema = self.folder.spark, ddl(columns or feed.raw_columns)
-        landings = self.landings(feed) if landings is None else landings
-        if not landings:
+    def read(self, feed: Feed, after: int = 0, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The rows of the landings `after` a number. Columns match by name; one that a file lacks is null."""
+        spark, schema, state = self.folder.spark, ddl(columns or feed.raw_columns), self._state(feed)
+        if state["finished"] <= after:
             return local_frame(spark, schema)
+        number = F.substring_index("landing", ".", 1).try_cast("int")
         return (
             spark.read.schema(f"{schema}, landing string")
             .parquet((self.folder / feed.name).path)
-            .where(F.substring_index("landing", ".", 1).isin(*landings))
+            .where(number.between(after + 1, state["finished"]) & ~number.isin(state["abandoned"]))
             .select(*(columns or feed.raw_columns))
         )
 
+    def _state(self, feed: Feed) -> Document:
+        return self._journal(feed).latest() or {"started": 0, "finished": 0, "abandoned": []}
+
     def _journal(self, feed: Feed) -> Journal:
         return Journal(self.folder / feed.name / "_landings")

@@ -76,9 +76,13 @@ class Folder:
 
     def read_json(self, name: str) -> Document:
         """The content of a small JSON file inside the folder."""
-        stream = self._files.open(self._location.suffix(f"/{name}"))
+        return json.loads(self.read_text(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file inside the folder."""
+        stream = self._plain_files.open(self._location.suffix(f"/{name}"))
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
@@ -87,12 +91,24 @@ class Folder:
         self.write_text(name, json.dumps(document, separators=(",", ":")), replace=replace)
 
     def write_text(self, name: str, text: str, *, replace: bool = False) -> None:
-        """Write a small text file inside the folder."""
-        stream = self._files.create(self._location.suffix(f"/{name}"), replace)
+        """Write a small text file inside the folder. It gets its name only once it is whole."""
+        if not replace and self.holds(name):
+            raise FileExistsError(f"{(self / name).path} was written by another run")
+        draft = self._location.suffix(f"/{unique_name('draft')}")
+        stream = self._plain_files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._rename_over(draft, self._location.suffix(f"/{name}"))
+
+    def _rename_over(self, source: Any, target: Any) -> None:
+        """A local rename replaces its target in one step. HDFS does so only when asked through a file context."""
+        if not self._plain_files.rename(source, target):
+            overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
+            overwrite[0] = self._hadoop("Options$Rename").OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, overwrite)
 
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -105,6 +121,11 @@ class Folder:
     def _files(self) -> Any:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _plain_files(self) -> Any:
+        """On a local disk Hadoop keeps checksums in a second file, which could not be renamed in the same step."""
+        return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -130,11 +151,7 @@ class Journal:
 
     def add(self, name: str, entry: Document) -> None:
         """Record an entry under a name that is not taken."""
-        draft, final = unique_name("draft"), self.folder / f"{name}.json"
-        if final.exists():
-            raise FileExistsError(f"{final.path} was written by another run")
-        self.folder.write_json(draft, entry)
-        (self.folder / draft).move_to(final)
+        self.folder.write_json(f"{name}.json", entry)
 
     def append(self, entry: Document) -> None:
         """Record an entry under the next serial number."""

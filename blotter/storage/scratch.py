@@ -47,7 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, which also evaluates aggregates over the rows as they pass, and so saves a second job."""
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

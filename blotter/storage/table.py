@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.frames import local_frame, union_all
-from blotter.operators.joins import broadcast_if_small, matching, not_matching
+from blotter.operators.joins import broadcast_measured, matching, not_matching
 from blotter.storage.files import Document, Folder, Journal, unique_name
 
 Audit = Callable[[DataFrame], None]
@@ -18,6 +18,9 @@ Audit = Callable[[DataFrame], None]
 # Beyond this many parts, an update merges the earlier ones.
 MAX_PARTS = 16
 
+# The files of a table with a key are sorted by a hash of the key, with this many values.
+KEY_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -28,7 +31,8 @@ class Table:
     how far it has come in the same step that publishes its rows.
 
     `key` names the columns by which `upsert` replaces rows, null being a value. Without a key it only adds rows.
-    Each file is sorted by `sort_by`, so that a filter on those columns skips most of its pages.
+    Each file is sorted by the bucket of the key, or else by `sort_by`, so that a lookup of a few keys or a filter on
+    those columns skips most of its pages.
     """
 
     folder: Folder
@@ -49,11 +53,12 @@ class Table:
         return self._combined(self._version()["parts"])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows for distinct `keys`. Unless there are many, the table is scanned but not shuffled."""
+        """The current rows for distinct `keys`. Only their buckets are read, and shuffled only for many keys."""
         parts = self._version()["parts"]
         if not parts:
             return self._scan(parts)
-        return self._newest(parts, broadcast_if_small(keys.select(*self.key)))
+        wanted, seen = broadcast_measured(keys.select(*self.key), buckets=F.collect_set(self._key_bucket()))
+        return self._newest(parts, wanted, seen["buckets"])
 
     def replace(self, rows: DataFrame, *, audit: Audit | None = None, notes: Document | None = None) -> None:
         """Publish `rows` as the whole table, unless `audit` raises an error over the written rows."""
@@ -79,10 +84,17 @@ class Table:
     def _version(self) -> Document:
         return self._journal.latest() or {"parts": [], "notes": {}}
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return local_frame(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / part).path for part in parts))
+    def _key_bucket(self) -> Column:
+        return F.pmod(F.hash(*(F.col(name).cast("string") for name in self.key)), F.lit(KEY_BUCKETS))
+
+    def _scan(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / part).path for part in parts]
+        if not parts or buckets == []:
+            return local_frame(spark, self.schema)
+        if buckets is None or 2 * len(buckets) > KEY_BUCKETS:
+            return spark.read.schema(self.schema).parquet(*paths)
+        is_wanted = f"key_bucket IN ({', '.join(map(str, buckets))}) OR key_bucket IS NULL"
+        return spark.read.schema(f"{self.schema}, key_bucket int").parquet(*paths).where(is_wanted).drop("key_bucket")
 
     def _combined(self, parts: Sequence[str]) -> DataFrame:
         """The first part with the later ones applied. While those are small, the first is not shuffled."""
@@ -91,9 +103,11 @@ class Table:
         base, updates = parts[:1], parts[1:]
         return not_matching(self._scan(base), self._scan(updates), self.key).unionByName(self._newest(updates))
 
-    def _newest(self, parts: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, parts: Sequence[str], keys: DataFrame | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """Per key, the rows of the last part that has it."""
-        rows = union_all(self._scan([part]).withColumn("part_no", F.lit(number)) for number, part in enumerate(parts))
+        rows = union_all(self._scan([part], buckets).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts))
         if keys is not None:
             rows = matching(rows, keys, self.key)
         if self.key and len(parts) > 1:
@@ -103,8 +117,11 @@ class Table:
 
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> str:
         part = unique_name("part")
-        in_order = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        in_order.write.parquet((self.folder / part).path)
+        if self.key:
+            rows = rows.withColumn("key_bucket", self._key_bucket()).sortWithinPartitions("key_bucket")
+        elif self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        rows.write.parquet((self.folder / part).path)
         if audit:
             audit(self._scan([part]))
         return part

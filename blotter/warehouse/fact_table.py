@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import wall_clock
-from blotter.functions.conditions import all_of
+from blotter.functions.conditions import all_of, sum_if
+from blotter.functions.labels import JURISDICTIONS
+from blotter.operators.joins import broadcast_if_small, matching, not_matching
 from blotter.schema import STORED_FACT_COLUMNS, ddl
 from blotter.storage.files import Document, Folder
-from blotter.storage.scratch import staged
+from blotter.storage.monthly import MonthlyTable, month_of, months_from
+from blotter.storage.scratch import checkpoint_measured, staged
 from blotter.storage.table import Table
 from blotter.warehouse.constraints import fact_violations, gate
 from blotter.warehouse.normalize import VERSION_COLUMNS, best_versions, precedence
 
+# For each series of raw batches, such as a feed's landings, the number of the last one.
+Marks = Mapping[str, int]
+
 # Loads count from 1. Rows of an adopted table have load 0, and no `extracted_at` until a load replaces them.
 LINEAGE_COLUMNS = {"loaded_at": "timestamp_ntz", "first_load": "int", "last_changed_load": "int"}
 
@@ -27,18 +33,20 @@ TRACKED_COLUMNS = ("occurred_at", "offense_raw", "offense_category", "severity_w
 class FactTable:
     """One row per incident. An `adopted` table, built elsewhere, is the content until the first load.
 
-    Files are sorted by time, so a report on recent weeks skips the pages of all earlier years.
+    The facts lie in one folder per month of `occurred_at`. A merge rewrites only the months that it changes, and
+    finds them through a narrow index of each key's month. That index is derived: whenever it lags behind the facts,
+    after a full load or a stop, the next merge builds it anew.
     """
 
     def __init__(self, folder: Folder, adopted: DataFrame | None = None) -> None:
-        schema = ddl({**VERSION_COLUMNS, **LINEAGE_COLUMNS})
-        self._table = Table(folder, schema, key=["incident_key"], sort_by=["occurred_at"])
+        self._table = MonthlyTable(folder, ddl({**VERSION_COLUMNS, **LINEAGE_COLUMNS}), "occurred_at")
+        self._index = Table(folder / "key_index", "incident_key string, month int", ["incident_key"])
         self._adopted = adopted
 
-    def read(self) -> DataFrame:
-        """The current facts with their lineage."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The current facts with their lineage. With `since`, the files of earlier months may be left out."""
         if self._adopted is None or self._table.exists():
-            return self._table.read()
+            return self._table.read(since and months_from(since))
         return self._adopted.select(*STORED_FACT_COLUMNS).withColumns(
             {"extracted_at": F.lit(None).cast("timestamp_ntz"), "first_load": F.lit(0), "last_changed_load": F.lit(0)}
         )
@@ -47,53 +55,83 @@ class FactTable:
         """How many loads have been published."""
         return self._table.notes().get("loads", 0)
 
-    def loaded_batches(self) -> set[str]:
-        """The names of the raw batches that the table reflects."""
-        return set(self._table.notes().get("batches", ()))
+    def loaded_marks(self) -> Marks:
+        """Up to which raw batches the table is current."""
+        return self._table.notes().get("marks", {})
+
+    def totals(self) -> dict[str, int]:
+        """All `rows`, and ``<jurisdiction>_rows`` and ``<jurisdiction>_severity``. Loads count them as they write."""
+        if self._table.exists():
+            return self._table.notes()["totals"]
+        return self.read().agg(*(total.alias(name) for name, total in _totals().items())).first().asDict()
 
-    def rebuild(self, versions: DataFrame, loaded_at: datetime, batches: Collection[str] = ()) -> None:
+    def rebuild(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None = None) -> None:
         """Replace the whole table by the best of the given versions."""
-        notes = self._next_notes(batches)
-        load = F.lit(notes["loads"])
-        facts = best_versions(versions).withColumns(
-            {"loaded_at": wall_clock(loaded_at), "first_load": load, "last_changed_load": load}
-        )
-        self._table.replace(facts, audit=_audit, notes=notes)
+        load = F.lit(self.load_count() + 1)
+        lineage = {"loaded_at": wall_clock(loaded_at), "first_load": load, "last_changed_load": load}
+        self._replace(best_versions(versions).withColumns(lineage), dict(marks or {}))
 
-    def reload(self, versions: DataFrame, loaded_at: datetime, batches: Collection[str] = ()) -> None:
+    def reload(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None = None) -> None:
         """Upsert the versions of the whole raw history: the best one replaces the stored fact, whatever that is.
 
         Incidents that the raw history does not know are kept.
         """
-        notes = self._next_notes({*self.loaded_batches(), *batches})
         pairs = _paired(best_versions(versions), self.read(), "full")
-        self._table.replace(_resolved(pairs, notes["loads"], loaded_at), audit=_audit, notes=notes)
+        self._replace(_resolved(pairs, self.load_count() + 1, loaded_at), {**self.loaded_marks(), **(marks or {})})
 
-    def merge(self, versions: DataFrame, loaded_at: datetime, batches: Collection[str] = ()) -> None:
+    def merge(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None = None) -> None:
         """Upsert the versions of new batches only, with the same outcome as loading the whole history again.
 
         A new version competes with the stored one, so a lesser offense that arrives late displaces nothing.
-        Only the rows that change are written. Batches that are all loaded already are skipped.
+        Nothing happens if the table has reached all of the `marks` already.
         """
-        loaded = self.loaded_batches()
-        if batches and loaded.issuperset(batches):
+        loaded = self.loaded_marks()
+        pending = {series: last for series, last in (marks or {}).items() if last > loaded.get(series, -1)}
+        if marks and not pending:
             return
         if not self._table.exists():
             first_load = self.rebuild if self._adopted is None else self.reload
-            first_load(versions, loaded_at, batches)
+            first_load(versions, loaded_at, marks)
             return
-        notes = self._next_notes({*loaded, *batches})
         wins = F.col("old.extracted_at").isNull() | (precedence("new.") > precedence("old."))
         with staged(best_versions(versions)) as arrivals:
-            winners = _paired(arrivals, self._table.rows_for(arrivals), "left").where(wins)
-            self._table.upsert(_resolved(winners, notes["loads"], loaded_at), audit=_audit, notes=notes)
+            winners = _paired(arrivals, self._stored_for(arrivals), "left").where(wins)
+            self._apply(winners, loaded_at, {**loaded, **pending})
 
     def compact(self) -> None:
-        """Fold the rows that merges have written into the rest. No fact changes, but reports read faster."""
-        self._table.compact()
+        """Rewrite the key index in one piece. No fact changes, but the next merges look their keys up faster."""
+        self._index.compact()
+
+    def _stored_for(self, arrivals: DataFrame) -> DataFrame:
+        """The stored facts with the keys of `arrivals`, from only the months that have any."""
+        if self._index.notes().get("loads") != self.load_count():
+            self._index.replace(_index_rows(self.read()), notes={"loads": self.load_count()})
+        keys = broadcast_if_small(arrivals.select("incident_key"))
+        months = self._index.rows_for(keys).agg(F.collect_set("month")).first()[0]
+        return matching(self._table.read(months), keys, ["incident_key"])
+
+    def _apply(self, winners: DataFrame, loaded_at: datetime, marks: Document) -> None:
+        """Rewrite the months that the `new` facts enter and those that the `old` ones leave."""
+        entered, left = (F.when(F.isnotnull(side), month_of(f"{side}.occurred_at")) for side in ("new", "old"))
+        before = _totals("old.")
+        winners, changes = checkpoint_measured(
+            winners,
+            months=F.array_union(F.collect_set(entered), F.collect_set(left)),
+            **{name: after - before[name] for name, after in _totals("new.").items()},
+        )
+        load, months = self.load_count() + 1, changes["months"]
+        totals = {name: total + changes[name] for name, total in self.totals().items()}
+        changed = _resolved(winners, load, loaded_at)
+        gate(fact_violations(changed))
+        keys = broadcast_if_small(winners.select("incident_key"))
+        written, _ = self._table.write(not_matching(self._table.read(months), keys, keys.columns).unionByName(changed))
+        self._table.publish(written, {"loads": load, "marks": marks, "totals": totals}, replaced=months)
+        self._index.upsert(_index_rows(changed), notes={"loads": load})
 
-    def _next_notes(self, batches: Collection[str]) -> Document:
-        return {"loads": self.load_count() + 1, "batches": sorted(batches)}
+    def _replace(self, facts: DataFrame, marks: Document) -> None:
+        written, totals = self._table.write(facts, **_totals())
+        gate(fact_violations(self._table.scan(written)))
+        self._table.publish(written, {"loads": self.load_count() + 1, "marks": marks, "totals": totals})
 
 
 def load_action() -> Column:
@@ -119,5 +157,14 @@ def _resolved(pairs: DataFrame, load: int, loaded_at: datetime) -> DataFrame:
     ).select("version.*", *LINEAGE_COLUMNS)
 
 
-def _audit(written: DataFrame) -> None:
-    gate(fact_violations(written))
+def _index_rows(facts: DataFrame) -> DataFrame:
+    return facts.select("incident_key", month_of("occurred_at").alias("month"))
+
+
+def _totals(prefix: str = "") -> dict[str, Column]:
+    """The aggregates behind `FactTable.totals`. A `prefix` such as ``old.`` reads the facts from a struct column."""
+    totals = {"rows": F.count(f"{prefix}incident_key")}
+    for code in JURISDICTIONS:
+        is_own = F.col(f"{prefix}jurisdiction") == code
+        totals |= {f"{code}_rows": F.count_if(is_own), f"{code}_severity": sum_if(is_own, f"{prefix}severity_weight")}
+    return totals

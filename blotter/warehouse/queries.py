@@ -83,9 +83,9 @@ def merge_new_batches(
     snapshot = Snapshot(spark, data_dir)
     raw_tables, offense_map = snapshot.raw_tables(), seeded(snapshot.offense_map())
     table = FactTable(scratch_folder(spark, "facts"))
-    for name, in_load in date_ranges(F.col("extract_date"), load_dates).items():
+    for number, in_load in enumerate(date_ranges(F.col("extract_date"), load_dates).values()):
         batches = {feed: raw.where(in_load) for feed, raw in raw_tables.items()}
-        table.merge(all_versions(batches, offense_map), as_of, [name])
+        table.merge(all_versions(batches, offense_map), as_of, {"replay": number})
     return table.read().select(*FACT_COLUMNS, "first_load", "last_changed_load")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -23,11 +23,11 @@ from blotter.taxonomy.offense_map import seeded
 from blotter.warehouse.constraints import gate, offense_map_violations
 from blotter.warehouse.fact_table import FactTable
 from blotter.warehouse.normalize import all_versions
-from blotter.warehouse.rollups import source_counts
 
 log = logging.getLogger(__name__)
 
-_ADOPTED = "adopted"
+# An adopted raw table counts as a feed's landing 0. This is the mark of a feed of which nothing is loaded.
+_NOTHING = -1
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class StartingState:
     def of(cls, snapshot: Snapshot) -> StartingState:
         """Whichever of the tables a snapshot holds."""
         return cls(
-            raw_tables={feed: snapshot.raw(feed) for feed in FEEDS if snapshot.has(f"raw_{feed.name}")},
+            raw_tables={feed: snapshot.received(feed) for feed in FEEDS if snapshot.has(f"raw_{feed.name}")},
             watermarks=parse_watermarks(snapshot.watermarks()) if snapshot.has("source_watermarks") else {},
             offense_map=snapshot.offense_map() if snapshot.has("dim_offense_map") else None,
             facts=snapshot.facts() if snapshot.has("fct_incidents") else None,
@@ -68,11 +68,12 @@ class Warehouse:
         start = StartingState.of(Snapshot(spark, snapshot_dir)) if snapshot_dir else None
         return cls(Folder(spark, state_dir), start)
 
-    def raw(self, feed: Feed, batches: Collection[str] | None = None) -> DataFrame:
-        """A feed's raw rows, adopted or landed since: those of the named batches, or all."""
-        batches = self._batches(feed) if batches is None else batches
-        landed = self.raw_zone.read(feed, [name for name in batches if name != _ADOPTED])
-        return landed.unionByName(self._start.raw_tables[feed]) if _ADOPTED in batches else landed
+    def raw(self, feed: Feed, after: int = _NOTHING) -> DataFrame:
+        """A feed's raw rows with their `other_fields`, adopted or landed since: all, or those `after` a landing."""
+        landed, adopted = self.raw_zone.read(feed, max(after, 0), feed.received_columns), self._start.raw_tables
+        if after == _NOTHING and feed in adopted:
+            return landed.unionByName(adopted[feed], allowMissingColumns=True)
+        return landed
 
     def offense_map(self) -> DataFrame:
         """The stored offense map, or the adopted one until that is first seeded."""
@@ -91,23 +92,24 @@ class Warehouse:
         which applies changed rules and offense codes to old incidents as well. Feeds without data are skipped.
         """
         offense_map = self.seed_offense_map()
-        loaded = set() if full else self.facts.loaded_batches()
-        batches, raw_tables = [], {}
+        loaded = {} if full else self.facts.loaded_marks()
+        marks, raw_tables = {}, {}
         for feed in FEEDS:
-            pending = [name for name in self._batches(feed) if f"{feed.name}/{name}" not in loaded]
-            if pending:
-                batches += [f"{feed.name}/{name}" for name in pending]
-                raw_tables[feed] = self.raw(feed, pending)
-        if batches:
+            done, last = loaded.get(feed.name, _NOTHING), self._last_batch(feed)
+            if last > done:
+                marks[feed.name], raw_tables[feed] = last, self.raw(feed, after=done)
+        if marks:
             upsert = self.facts.reload if full else self.facts.merge
-            upsert(all_versions(raw_tables, offense_map), as_of, batches)
+            upsert(all_versions(raw_tables, offense_map), as_of, marks)
 
-        counts = {"total" if code is None else code: rows for code, rows in source_counts(self.facts.read()).collect()}
-        log.info("loaded %d batches; fact rows: %s", len(batches), counts)
+        totals = self.facts.totals()
+        counts = {feed.name: rows for feed in FEEDS if (rows := totals[f"{feed.name}_rows"])}
+        counts["total"] = totals["rows"]
+        log.info("loaded up to the landings %s; fact rows: %s", marks, counts)
         return counts
 
     def write_snapshot(self, path: str) -> None:
-        """Copy the current tables to a new snapshot. Of the raw rows, it holds the expected columns."""
+        """Copy the current tables to a new snapshot."""
         marks = [(feed.name, self.watermarks.of(feed).isoformat()) for feed in FEEDS]
         tables = {
             "fct_incidents": self.facts.read().select(*STORED_FACT_COLUMNS),
@@ -118,6 +120,5 @@ class Warehouse:
         snapshot = Snapshot(self.spark, path)
         run_together(self.spark, {name: partial(snapshot.write, name, rows) for name, rows in tables.items()})
 
-    def _batches(self, feed: Feed) -> list[str]:
-        """The names of the feed's raw batches. An adopted raw table counts as one."""
-        return self.raw_zone.landings(feed) + ([_ADOPTED] if feed in self._start.raw_tables else [])
+    def _last_batch(self, feed: Feed) -> int:
+        return self.raw_zone.last_landing(feed) or (0 if feed in self._start.raw_tables else _NOTHING)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from blotter.plans.drill import Stopped, StoppingFolder
 from blotter.schema import FACT_COLUMNS
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC
 from blotter.warehouse.constraints import ConstraintViolation
@@ -57,13 +58,42 @@ def test_merging_batches_gives_what_a_rebuild_gives(spark, folder, as_if_large):
     first = raw(spark, PWC, pwc_offense("a", "MURDER", 9), pwc_offense("b", "LARCENY", 9))
     second = raw(spark, PWC, pwc_offense("a", "LARCENY", 5), pwc_offense("b", "ARSON", 12), pwc_offense("c", "DUI", 5))
     table = FactTable(folder)
-    for name, batch, loaded_at in [("first", first, ago(1)), ("second", second, NOW), ("first", first, NOW)]:
-        table.merge(versions(batch, PWC), loaded_at, [name])
+    for landing, batch, loaded_at in [(1, first, ago(1)), (2, second, NOW), (1, first, NOW)]:
+        table.merge(versions(batch, PWC), loaded_at, {"pwc": landing})
 
     assert tuples(table.read(), *FACT_COLUMNS) == tuples(build_facts({PWC: first.union(second)}))
     lineage = tuples(table.read(), "incident_key", "offense_raw", "loaded_at", "first_load", "last_changed_load")
     assert lineage == [("pwc-a", "MURDER", ago(1), 1, 1), ("pwc-b", "ARSON", ago(1), 1, 2), ("pwc-c", "DUI", NOW, 2, 2)]
-    assert (table.load_count(), table.loaded_batches()) == (2, {"first", "second"})
+    assert (table.load_count(), table.loaded_marks()) == (2, {"pwc": 2})
+
+
+def test_a_merge_rewrites_only_the_months_it_changes_and_reports_need_no_join(spark, folder, capsys):
+    table = FactTable(folder)
+    history = [pwc_offense("untouched", "DUI", 900), pwc_offense("moved", "DUI", 400), {"caseno": "timeless"}]
+    table.merge(versions(raw(spark, PWC, *history), PWC), NOW)
+    untouched = {path for path in table.read().inputFiles() if "month=202505" not in path}
+    for days, label in [(200, "LARCENY"), (2, "ARSON"), (600, "DUI")]:
+        table.merge(versions(raw(spark, PWC, pwc_offense("moved", label, days)), PWC), NOW)
+
+    found = tuples(table.read(), "incident_key", "occurred_at")
+    assert found == [("pwc-moved", ago(2)), ("pwc-timeless", None), ("pwc-untouched", ago(900))]
+    assert (table.totals()["rows"], table.totals()["pwc_severity"]) == (3, 6 + 1 + 2)
+    (recent,) = table.read(since=ago(90)).inputFiles()
+    assert set(table.read().inputFiles()) == {*untouched, recent}
+    source_counts(table.read()).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_a_stop_between_the_facts_and_their_index_doubles_no_incident(spark, folder):
+    def merge(into, label, days):
+        FactTable(into).merge(versions(raw(spark, PWC, pwc_offense("a", label, days)), PWC), NOW)
+
+    merge(folder, "DUI", 400)
+    merge(folder, "LARCENY", 300)
+    with pytest.raises(Stopped):
+        merge(StoppingFolder(spark, folder.path, (folder / "key_index").path), "ARSON", 200)
+    merge(folder, "MURDER", 100)
+    assert tuples(FactTable(folder).read(), "occurred_at", "last_changed_load") == [(ago(100), 4)]
 
 
 def test_a_load_replaces_adopted_facts_and_can_be_repeated(spark, folder):
