@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import wall_clock
 from blotter.plans.drill import Drill
+from blotter.plans.recovery import recover
 from blotter.plans.refresh import last_run_report, refresh, update_warehouse
 from blotter.schema import FACT_COLUMNS
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
-from blotter.sources.feeds import MOCO
-from blotter.sources.watermarks import parse_watermarks
+from blotter.sources.feeds import FEEDS, MOCO
+from blotter.sources.watermarks import next_watermarks, parse_watermarks
 from blotter.storage.scratch import scratch_folder
 from blotter.warehouse.fact_table import TRACKED_COLUMNS
 from blotter.warehouse.store import StartingState, Warehouse
@@ -41,3 +42,14 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
     facts = warehouse.facts.read().where(F.col("jurisdiction") == MOCO.name)
     watermark = wall_clock(warehouse.watermarks.of(MOCO))
     return facts.select("incident_key", *TRACKED_COLUMNS, watermark.alias("watermark_at"))
+
+
+def recover_missed_records(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """From watermarks that follow the greatest raw cursors, land and load what they skipped, and repair them."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"), StartingState.of(snapshot))
+    ahead = next_watermarks(snapshot.raw_tables(), warehouse.watermarks, as_of)
+    marks = dict(ahead.select("source", "new_watermark").collect())
+    for feed in FEEDS:
+        warehouse.watermarks.advance(feed, marks[feed.name])
+    return recover(warehouse, snapshot.responses(), as_of)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from blotter.functions.duckdb_sql import NOW
 from blotter.sources.feeds import FAIRFAX, FEEDS, MOCO, Feed
 from blotter.sources.queries_sql import CURSORS, extracted, pages_read, watermark
 from blotter.warehouse.queries_sql import BUILT_IN_OFFENSES, normalized
@@ -42,3 +43,25 @@ MOCO_AFTER_REFRESH = f"""
     FROM (SELECT * FROM fresh UNION ALL BY NAME SELECT * FROM fct_incidents ANTI JOIN fresh USING (incident_key))
     WHERE jurisdiction = 'moco'
 """
+
+
+def _after_recovery(feed: Feed) -> str:
+    cursor, raw = CURSORS[feed.name], f"raw_{feed.name}"
+    is_known = " AND ".join(f"pulled.{name} IS NOT DISTINCT FROM known.{name}" for name in feed.columns)
+    return f"""(
+        WITH pulled AS {extracted(feed, _NO_WATERMARKS)},
+        missed AS (SELECT * FROM pulled ANTI JOIN {raw} known ON {is_known}),
+        raw_zone AS (SELECT * FROM {raw} UNION ALL BY NAME SELECT * FROM missed),
+        fresh AS ({normalized(feed.name, 'raw_zone')})
+        SELECT '{feed.name}' AS source, (SELECT count(*) FROM pulled) AS pulled_rows,
+               (SELECT count(*) FROM missed) AS missed_rows,
+               count(fresh.incident_key) - (SELECT count(*) FROM ({normalized(feed.name, raw)})) AS recovered_incidents,
+               count(*) AS fact_rows,
+               coalesce(sum(coalesce(fresh.severity_weight, stored.severity_weight)), 0)::BIGINT AS severity_sum,
+               greatest({watermark(feed)}, (SELECT max({cursor}) FROM {raw})) AS old_watermark,
+               (SELECT coalesce(max({cursor}), '2016-07-01') FROM raw_zone WHERE {cursor} <= {NOW}) AS watermark_at
+        FROM fresh FULL JOIN fct_incidents stored ON fresh.incident_key = stored.incident_key
+        WHERE coalesce(fresh.jurisdiction, stored.jurisdiction) = '{feed.name}')"""
+
+
+RECOVERY_REPORT = " UNION ALL ".join(map(_after_recovery, FEEDS))

@@ -5,27 +5,28 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import local_frame, union_all
+from blotter.functions.calendar import wall_clock
+from blotter.operators.frames import union_all
 from blotter.publish.site import export_site
+from blotter.reports.windows import RECENT_DAYS
 from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
 from blotter.sources.fetching import Client
 from blotter.sources.ingest import Ingested, ingest
 from blotter.sources.live import pull
+from blotter.sources.responses import Delivery
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REPORT_COLUMNS = ("source", "landed_rows", "raw_rows", "watermark_at", "fact_rows", "severity_sum", "failed_runs")
-
 
 def refresh(
     spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
@@ -36,7 +37,7 @@ def refresh(
     """
     warehouse = Warehouse.open(spark, state_dir, input_dir)
     exit_code = update_warehouse(warehouse, Snapshot(spark, input_dir).responses(), as_of)
-    export_site(warehouse.facts.read(), output_dir, as_of, grid)
+    publish(warehouse, output_dir, as_of, grid)
     return exit_code
 
 
@@ -47,7 +48,7 @@ def refresh_live(warehouse: Warehouse, client: Client, output_dir: str, as_of: d
     """
     responses = pull(warehouse.spark, warehouse.watermarks, as_of, client)
     exit_code = update_warehouse(warehouse, responses, as_of, cautious=True)
-    export_site(warehouse.facts.read(), output_dir, as_of, grid)
+    publish(warehouse, output_dir, as_of, grid)
     return exit_code
 
 
@@ -64,10 +65,11 @@ def update_warehouse(
     On an empty warehouse this is the backfill, and after a stop it is the restart. Returns the exit code: 1 if
     any run failed, so that a scheduler raises an alarm although everything else was done; else 0.
     """
+    delivery = Delivery.of(responses)
 
     def ingest_alone(feed: Feed) -> Ingested:
         try:
-            return ingest(responses, feed, warehouse.raw_zone, warehouse.watermarks, as_of, cautious=cautious)
+            return ingest(delivery, feed, warehouse.raw_zone, warehouse.watermarks, as_of, cautious=cautious)
         except Exception:
             log.exception("%s: the feed could not be ingested", feed.name)
             return Ingested(failed_runs=1)
@@ -80,31 +82,30 @@ def update_warehouse(
     return exit_code
 
 
+def publish(warehouse: Warehouse, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> None:
+    """Export the site from the current facts. The datasets about recent weeks open only those months' files."""
+    recent = warehouse.facts.read(since=as_of - timedelta(days=RECENT_DAYS))
+    export_site(warehouse.facts.read(), output_dir, as_of, grid, recent)
+
+
 def last_run_report(warehouse: Warehouse) -> DataFrame:
     """One row per feed of the warehouse's last finished run: what it landed, and the state it left behind."""
     run = warehouse.runs.latest()
     if run is None:
         raise LookupError("the warehouse has not finished a run yet")
     ingested = {feed: Ingested(**run["feeds"][feed.name]) for feed in FEEDS if feed.name in run["feeds"]}
-    outcomes = local_frame(
-        warehouse.spark,
-        "source string, landed_rows bigint, watermark_at timestamp_ntz, failed_runs bigint",
-        [
-            (feed.name, outcome.landed_rows, warehouse.watermarks.of(feed), outcome.failed_runs)
-            for feed, outcome in ingested.items()
-        ],
-    )
-    raw_counts = union_all(
-        warehouse.raw(feed).agg(F.lit(feed.name).alias("source"), F.count("*").alias("raw_rows")) for feed in ingested
-    )
-    fact_counts = (
-        warehouse.facts.read()
-        .groupBy(F.col("jurisdiction").alias("source"))
-        .agg(F.count("*").alias("fact_rows"), F.sum("severity_weight").alias("severity_sum"))
-    )
-    return (
-        outcomes.join(raw_counts, "source")
-        .join(fact_counts, "source", "left")
-        .fillna(0, ["fact_rows", "severity_sum"])
-        .select(*_REPORT_COLUMNS, F.lit(run["exit_code"]).alias("exit_code"))
-    )
+    totals = warehouse.facts.totals()
+
+    def report(feed: Feed, outcome: Ingested) -> DataFrame:
+        return warehouse.raw(feed).agg(
+            F.lit(feed.name).alias("source"),
+            F.lit(outcome.landed_rows).cast("bigint").alias("landed_rows"),
+            F.count("*").alias("raw_rows"),
+            wall_clock(warehouse.watermarks.of(feed)).alias("watermark_at"),
+            F.lit(totals[f"{feed.name}_rows"]).cast("bigint").alias("fact_rows"),
+            F.lit(totals[f"{feed.name}_severity"]).cast("bigint").alias("severity_sum"),
+            F.lit(outcome.failed_runs).cast("bigint").alias("failed_runs"),
+            F.lit(run["exit_code"]).alias("exit_code"),
+        )
+
+    return union_all(report(feed, outcome) for feed, outcome in ingested.items())

@@ -53,7 +53,7 @@ def first_layers(responses: DataFrame) -> DataFrame:
 
 
 def usable_services(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The services of one feed that can be pulled, with `layer_no`, `cursor_field` and `listed_fields`.
+    """The services of one feed that can be pulled, with `layer_no`, `cursor_field`, `id_field` and `listed_fields`.
 
     The services of a feed need not share a schema: `listed_fields` holds those of the feed's fields that the
     layer has.
@@ -61,9 +61,10 @@ def usable_services(responses: DataFrame, feed: Feed) -> DataFrame:
     layer = [*SERVICE, "layer_no"]
     cursor_field = first_match((F.array_contains("fields.name", field), field) for field in feed.cursor_fields)
     listed_fields = F.array_intersect(F.lit(list(feed.fields)), "fields.name")
+    listings = final_responses(responses.where("kind = 'fields'"), layer)
     return (
-        parse_fields(final_responses(responses.where("kind = 'fields'"), layer))
-        .select(*layer, cursor_field.alias("cursor_field"), listed_fields.alias("listed_fields"))
+        parse_fields(listings.withColumn("id_field", F.get_json_object("body", "$.objectIdField")))
+        .select(*layer, cursor_field.alias("cursor_field"), "id_field", listed_fields.alias("listed_fields"))
         .where("cursor_field IS NOT NULL")
         .join(first_layers(responses), layer, "left_semi")
     )

@@ -21,7 +21,7 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.sources.discovery import SERVICE, usable_services, year_layers
 from blotter.sources.feeds import DC, FAIRFAX, PGC, PGC_HISTORY_END, PWC, PWC_LAYER, Feed
 from blotter.sources.raw_zone import landed_columns
-from blotter.sources.responses import final_responses, flatten_records, parse_pages, responses_of
+from blotter.sources.responses import Delivery, flatten_records, parse_pages, responses_of
 from blotter.storage.scratch import checkpoint_measured, staged
 
 MAX_BROADCAST_FAILURES = 500_000
@@ -43,13 +43,13 @@ class Extraction:
 
 
 @contextmanager
-def extracted(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> Iterator[Extraction]:
+def extracted(delivery: Delivery, feed: Feed, since: datetime, as_of: datetime) -> Iterator[Extraction]:
     """Parse the feed's pages once, and hold the records whose cursor lies strictly after `since` for the block."""
-    responses = responses_of(responses, feed)
+    responses, pages = responses_of(delivery.responses, feed), responses_of(delivery.final_pages, feed)
     if feed is FAIRFAX:
-        unit, rows = SERVICE, _service_rows(responses, feed)
+        unit, rows = SERVICE, _service_rows(pages, responses, feed)
     else:
-        unit, rows = ["run_id"], _rows(_wanted_pages(responses, feed, since, as_of), feed, feed.cursor)
+        unit, rows = ["run_id"], _rows(_wanted_pages(pages, responses, feed, since, as_of), feed, feed.cursor)
     is_new = F.col("cursor") > wall_clock(since)
     with staged(rows.where(F.col("broken") | is_new).select(*landed_columns(feed), "cursor", "broken")) as parsed:
         yield _without_failures(parsed, unit, as_of)
@@ -88,8 +88,7 @@ def _without_failures(rows: DataFrame, unit: Sequence[str], as_of: datetime) ->
     return Extraction(records=rows.drop("cursor", "broken"), failures=failures, **totals)
 
 
-def _wanted_pages(responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> DataFrame:
-    pages = responses.where("kind = 'page'")
+def _wanted_pages(pages: DataFrame, responses: DataFrame, feed: Feed, since: datetime, as_of: datetime) -> DataFrame:
     if feed is PGC:
         return pages.where(F.col("endpoint").isin(pgc_endpoints(since)))
     if feed is PWC:
@@ -100,15 +99,14 @@ def _wanted_pages(responses: DataFrame, feed: Feed, since: datetime, as_of: date
     return pages
 
 
-def _service_rows(responses: DataFrame, feed: Feed) -> DataFrame:
+def _service_rows(pages: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
     """The rows of a feed whose services each have their own layer, fields and cursor."""
     services = broadcast_if_small(usable_services(responses, feed))
-    pages = responses.where("kind = 'page'").join(services, [*SERVICE, "layer_no"])
+    pages = pages.join(services, [*SERVICE, "layer_no"])
     cursor = lookup(F.col("cursor_field"), {field: F.col(field.lower()) for field in feed.cursor_fields})
     unusable = responses.select(*SERVICE, F.lit(True).alias("broken")).distinct().join(services, SERVICE, "left_anti")
     return _rows(pages, feed, feed.time(cursor)).unionByName(unusable, allowMissingColumns=True)
 
 
 def _rows(pages: DataFrame, feed: Feed, cursor: Column) -> DataFrame:
-    """Choosing the final attempts shuffles by request, which spreads even one huge run over all tasks."""
-    return computed_once(flatten_records(parse_pages(final_responses(pages), feed.protocol), feed), {"cursor": cursor})
+    return computed_once(flatten_records(parse_pages(pages, feed.protocol), feed), {"cursor": cursor})

@@ -22,9 +22,11 @@ Transport = Callable[[str, Mapping[str, str], Mapping[str, str]], str]
 
 TIMEOUT_SECONDS = 60
 
-# `is_short` marks a page with fewer records than were asked for, which ends its pull.
+# `is_short` marks a page with fewer records than were asked for, which ends its pull. `failure` says what
+# was wrong with an attempt, such as its HTTP status.
 ATTEMPT_SCHEMA = pa.schema(
     {
+        "run_id": pa.int64(),
         "source": pa.string(),
         "endpoint": pa.string(),
         "kind": pa.string(),
@@ -34,9 +36,13 @@ ATTEMPT_SCHEMA = pa.schema(
         "fetched_at": pa.timestamp("us"),
         "body": pa.string(),
         "is_short": pa.bool_(),
+        "failure": pa.string(),
     }
 )
 
+# For each kind of ArcGIS answer, the name of its list and the member that every item there must have.
+_ARCGIS_LISTS = {"page": ("features", "attributes"), "layers": ("layers", "id"), "fields": ("fields", "name")}
+
 # Executors receive this module with the job and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,39 +80,61 @@ class Client:
         if request["kind"] != "page":
             yield self._attempts(request, dict(request["parameters"]))
             return
-        for offset in count(request["lane"] * request["page_size"], self.lanes * request["page_size"]):
-            parameters = {**dict(request["parameters"]), request["offset_parameter"]: str(offset)}
-            attempts = self._attempts({**request, "page_offset": offset}, parameters)
-            records = attempts[-1]["records"]
-            attempts[-1]["is_short"] = records is not None and records < request["page_size"]
-            yield attempts
-            if records is None or attempts[-1]["is_short"]:
-                return
+        size = request["page_size"]
+        for start in count(request["lane"] * size, self.lanes * size):
+            offset = start
+            while offset < start + size:
+                attempts = self._page(request, offset, start + size - offset)
+                yield attempts
+                if attempts[-1]["failure"] or attempts[-1]["is_short"]:
+                    return
+                offset += attempts[-1]["page_size"]
+
+    def _page(self, request: dict[str, Any], offset: int, size: int) -> list[dict[str, Any]]:
+        """A page that the service cut to its own limit counts as a full page of that size, and the lane goes on."""
+        paging = {request["offset_parameter"]: str(offset), request["size_parameter"]: str(size)}
+        page = request | {"page_offset": offset, "page_size": size}
+        attempts = self._attempts(page, dict(request["parameters"]) | paging)
+        final = attempts[-1]
+        if not final["failure"]:
+            final["page_size"] = min(size, final["records"]) if final["has_more"] else size
+            final["is_short"] = final["records"] < final["page_size"]
+        return attempts
 
     def _attempts(self, request: dict[str, Any], parameters: Mapping[str, str]) -> list[dict[str, Any]]:
         """Ask until a usable answer comes, doubling the pause each time."""
-        headers = {"X-App-Token": self.app_token} if self.app_token and request["takes_token"] else {}
+        headers = {"X-App-Token": self.app_token} if self.app_token and request["is_socrata"] else {}
         attempts = []
         for number in range(self.attempts):
             if number:
                 time.sleep(self.first_pause_seconds * 2 ** (number - 1))
+            attempt = request | {"body": None, "failure": None}
             try:
-                body = self.transport(request["url"], parameters, headers)
-            except (OSError, HTTPException):
-                body = None
-            fetched_at = datetime.now(UTC).replace(tzinfo=None)
-            attempts.append({**request, "fetched_at": fetched_at, "body": body, "records": _record_count(body)})
-            if attempts[-1]["records"] is not None:
+                attempt["body"] = self.transport(request["url"], parameters, headers)
+                attempt |= _contents(attempt["body"], request)
+            except (OSError, HTTPException, ValueError) as error:
+                attempt["failure"] = f"{type(error).__name__}: {error}"
+            attempts.append(attempt | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)})
+            if not attempt["failure"]:
                 break
         return attempts
 
 
-def _record_count(body: str | None) -> int | None:
-    """How many records an answer holds; None if it is worth asking again."""
-    try:
-        content = json.loads(body or "")
-    except ValueError:
-        return None
-    if isinstance(content, dict) and "error" not in content:
-        content = content.get("features") or []
-    return len(content) if isinstance(content, list) else None
+def _contents(body: str, request: dict[str, Any]) -> dict[str, Any]:
+    """How many `records` an answer holds and whether the service `has_more`; a ValueError if it is of no use."""
+    content = json.loads(body)
+    if isinstance(content, dict) and "error" in content:
+        raise ValueError(f"the service reported {json.dumps(content['error'])}")
+    items, member, has_more = content, None, False
+    if not request["is_socrata"]:
+        if not isinstance(content, dict):
+            raise ValueError("the answer is not an object")
+        name, member = _ARCGIS_LISTS[request["kind"]]
+        items, has_more = [] if content.get(name) is None else content[name], bool(content.get("exceededTransferLimit"))
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        raise ValueError("the answer holds no list of objects")
+    if member and any(item.get(member) is None for item in items):
+        raise ValueError(f"an item lacks its {member}")
+    if has_more and not items:
+        raise ValueError("the service announced more records but sent none")
+    return {"records": len(items), "has_more": has_more}

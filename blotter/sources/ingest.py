@@ -6,14 +6,11 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from blotter.session import run_together
 from blotter.sources.extract import Extraction, extracted
 from blotter.sources.feeds import FAIRFAX, Feed
 from blotter.sources.raw_zone import RawZone
-from blotter.sources.responses import responses_of
+from blotter.sources.responses import Delivery
 from blotter.sources.watermarks import Watermarks
 from blotter.storage.files import Document
 
@@ -30,7 +27,7 @@ class Ingested:
 
 
 def ingest(
-    responses: DataFrame, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime, *, cautious: bool = False
+    delivery: Delivery, feed: Feed, zone: RawZone, watermarks: Watermarks, as_of: datetime, *, cautious: bool = False
 ) -> Ingested:
     """Land the feed's records past its watermark. Safe to repeat after a stop at any point.
 
@@ -39,30 +36,29 @@ def ingest(
 
     It moves to the greatest landed cursor. A `cautious` run never moves it past records that a later pull has yet
     to fetch: it ignores cursors in the future, and holds the watermark if a run failed or a service was skipped.
+
+    After a rewind, the same responses are extracted again if the pull now starts earlier, and they move the
+    watermark only cautiously, so that the typo which made the rewind necessary does not undo it.
     """
-    label = _label(responses, feed)
+    label, since, rewinds = delivery.labels[feed.name], watermarks.since(feed), watermarks.rewinds(feed)
     notes = zone.notes(feed, label)
-    if notes is None:
-        with extracted(responses, feed, watermarks.since(feed), as_of) as extraction:
-            notes = _land(extraction, feed, zone, label)
-    if cursor := notes["safe_cursor" if cautious else "greatest_cursor"]:
+    was_rewound = notes is not None and notes["rewinds"] != rewinds
+    if notes is None or since < datetime.fromisoformat(notes["since"]):
+        origin = {"since": since.isoformat(), "rewinds": notes["rewinds"] if notes else rewinds}
+        with extracted(delivery, feed, since, as_of) as extraction:
+            notes = land_extraction(extraction, feed, zone, label, origin)
+    if cursor := notes["safe_cursor" if cautious or was_rewound else "greatest_cursor"]:
         watermarks.advance(feed, datetime.fromisoformat(cursor))
     if watermarks.since(feed) > as_of:
         log.warning("%s: a typo put the watermark at %s; rewind it to pull again", feed.name, watermarks.of(feed))
     return Ingested(**notes["outcome"])
 
 
-def _label(responses: DataFrame, feed: Feed) -> str:
-    """A name that depends on which responses there are, but not on their order."""
-    fingerprint = F.hex(F.bit_xor(F.xxhash64("response_id", "run_id", "fetched_at")))
-    return f"pull{responses_of(responses, feed).agg(fingerprint).first()[0] or ''}"
-
-
-def _land(extraction: Extraction, feed: Feed, zone: RawZone, label: str) -> Document:
-    """Write the records, if there are any, and report the failures; returns the landing's notes."""
+def land_extraction(extraction: Extraction, feed: Feed, zone: RawZone, label: str, origin: Document) -> Document:
+    """Write the records, if there are any, and report the failures; returns the notes, which extend `origin`."""
     failure = "skipped_services" if feed is FAIRFAX else "failed_runs"
     safe_cursor = None if extraction.failure_count else extraction.greatest_past_cursor
-    notes = {
+    notes = origin | {
         "outcome": asdict(Ingested(extraction.record_count, **{failure: extraction.failure_count})),
         "greatest_cursor": extraction.greatest_cursor and extraction.greatest_cursor.isoformat(),
         "safe_cursor": safe_cursor and safe_cursor.isoformat(),

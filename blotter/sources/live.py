@@ -6,24 +6,32 @@ whatever happened on the network can be replayed and audited.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.functions.conditions import constant_map, lookup
 from blotter.operators.frames import local_frame, union_all
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, matching
 from blotter.schema import RESPONSE_COLUMNS
 from blotter.sources.discovery import first_layers, usable_services
 from blotter.sources.extract import pgc_endpoints, wanted_year_layers
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC, PWC_LAYER, Feed, Protocol
 from blotter.sources.fetching import ATTEMPT_SCHEMA, Client
-from blotter.sources.responses import responses_of
+from blotter.sources.pulls import PULL, audit_pulls, page_counts
+from blotter.sources.responses import REQUEST, responses_of
 from blotter.sources.watermarks import Watermarks
-from blotter.storage.scratch import stage
+from blotter.storage.scratch import checkpoint, stage
+
+log = logging.getLogger(__name__)
+
+# Takes requests of one kind and returns the attempts at them.
+Answerer = Callable[[DataFrame, str], DataFrame]
 
 _FAIRFAX_SERVICES = "https://services9.arcgis.com/kYvfX7YK8OobHItA/arcgis/rest/services"
 _PWC_SERVICES = "https://services2.arcgis.com/0Q7l03Ls62VG0fy4/arcgis/rest/services"
@@ -47,35 +55,70 @@ URLS = {
 # The code of the coordinate system of plain latitude and longitude.
 WGS84 = 4326
 
+# What an ArcGIS layer calls its row id unless its listing says otherwise.
+OBJECT_ID = "OBJECTID"
+
 # The kinds of request, in the order in which each needs the answers to the one before.
 _KINDS = ("layers", "fields", "page")
 
 
 def pull(spark: SparkSession, watermarks: Watermarks, as_of: datetime, client: Client) -> DataFrame:
-    """Fetch every feed's records past its watermark, and return all attempts as a table of responses."""
+    """Fetch every feed's records past its watermark. Returns all attempts as responses, each with its `failure`."""
+    run = local_frame(spark, "run_id bigint", [[int(as_of.replace(tzinfo=UTC).timestamp())]])
+    listings, pulls = _planned(dict.fromkeys(URLS, run), watermarks, as_of, partial(_fetch, client=client))
+    pages = _fetch(pulls.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(client.lanes - 1)))), "page", client)
+    attempts = listings.unionByName(_up_to_short_page(pages, pages.where("is_short")))
+    failures = attempts.where("failure IS NOT NULL").groupBy("source").agg(F.count("*"), F.mode("failure", True))
+    for source, count, commonest in failures.collect():
+        log.warning("%s: %d attempts failed, most often with %s", source, count, commonest)
+    return attempts.select(*RESPONSE_COLUMNS, "failure")
+
+
+def rehearse(recorded: DataFrame, watermarks: Watermarks, as_of: datetime) -> DataFrame:
+    """Plan the requests of `pull` for every recorded run, and take the answers from the recording, not the network.
+
+    Returns each planned pull's `url` and `parameters`, with the columns of `audit_pulls` over what a client would
+    have seen: the first attempts at each page, up to the first short page. A pull without any is 'unanswered'.
+    """
+    attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("response_id"))
+    too_late = recorded.withColumn("attempt", attempt).where(F.col("attempt") > Client.attempts).select("response_id")
+    in_time = recorded.join(broadcast_if_small(too_late), "response_id", "left_anti")
+
+    def answer(requests: DataFrame, kind: str) -> DataFrame:
+        return matching(in_time.where(F.col("kind") == kind), broadcast_if_small(requests.select(*PULL)), PULL)
+
+    runs = checkpoint(recorded.select("source", "run_id").distinct())
+    _, pulls = _planned({feed: responses_of(runs, feed) for feed in URLS}, watermarks, as_of, answer)
+    pages = answer(pulls := checkpoint(pulls), "page")
+    audit = audit_pulls(_up_to_short_page(pages, page_counts(pages).where("records < page_size")))
+    asked = pulls.select(*PULL, "url", F.to_json("parameters").alias("parameters"), F.struct(*PULL).alias("pull"))
+    report = asked.join(audit.withColumn("pull", F.struct(*PULL)).drop(*PULL), "pull", "left").drop("pull")
+    return report.fillna({"attempts": 0, "pages": 0, "records": 0, "status": "unanswered"})
+
+
+def _planned(
+    runs: Mapping[Feed, DataFrame], watermarks: Watermarks, as_of: datetime, answer: Answerer
+) -> tuple[DataFrame, DataFrame]:
+    """Ask for the listings that each `run_id` needs. Returns their answers, and one request per pull that follows."""
     since = {feed: watermarks.since(feed) for feed in URLS}
-    run_id = int(as_of.replace(tzinfo=UTC).timestamp())
-
-    def endpoints(names: Iterable[str], layer_no: int | None = None) -> DataFrame:
-        return local_frame(spark, "endpoint string, layer_no int", [(name, layer_no) for name in names])
 
-    def fetch(kind: str, *requests: DataFrame) -> DataFrame:
-        return _fetch(union_all(requests), kind, run_id, client)
+    def endpoints(feed: Feed, names: Iterable[str] = (), layer_no: int | None = None) -> DataFrame:
+        endpoint = F.explode(F.lit(list(names or URLS[feed])))
+        return runs[feed].select("run_id", endpoint.alias("endpoint"), F.lit(layer_no).cast("int").alias("layer_no"))
 
-    layers = fetch("layers", *(_listing_requests(endpoints(URLS[feed]), feed) for feed in (DC, FAIRFAX)))
+    layers = answer(union_all(_listing_requests(endpoints(feed), feed) for feed in (DC, FAIRFAX)), "layers")
     fairfax_layers = responses_of(layers, FAIRFAX)
-    fields = fetch("fields", _listing_requests(first_layers(fairfax_layers), FAIRFAX))
+    fields = answer(_listing_requests(first_layers(fairfax_layers), FAIRFAX), "fields")
 
     (dc_endpoint,) = URLS[DC]
     pulls = {
-        MOCO: endpoints(URLS[MOCO]),
+        MOCO: endpoints(MOCO),
         DC: wanted_year_layers(layers, since[DC], as_of).withColumn("endpoint", F.lit(dc_endpoint)),
-        PGC: endpoints(pgc_endpoints(since[PGC])),
+        PGC: endpoints(PGC, pgc_endpoints(since[PGC])),
         FAIRFAX: usable_services(fairfax_layers.union(fields), FAIRFAX),
-        PWC: endpoints(URLS[PWC], PWC_LAYER),
+        PWC: endpoints(PWC, layer_no=PWC_LAYER),
     }
-    pages = fetch("page", *(_page_requests(pulls[feed], feed, since[feed], client.lanes) for feed in pulls))
-    return union_all([layers, fields, _up_to_short_page(pages)]).select(*RESPONSE_COLUMNS)
+    return layers.union(fields), union_all(_page_requests(pulls[feed], feed, since[feed]) for feed in pulls)
 
 
 def _listing_requests(targets: DataFrame, feed: Feed) -> DataFrame:
@@ -83,39 +126,36 @@ def _listing_requests(targets: DataFrame, feed: Feed) -> DataFrame:
     return _requests(targets, feed, [F.col("layer_no")], {"f": "json"})
 
 
-def _page_requests(pulls: DataFrame, feed: Feed, since: datetime, lanes: int) -> DataFrame:
-    """One request per pull and lane. The service applies the time filter and the field list."""
+def _page_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame:
+    """One request per pull. The service applies the time filter and the field list."""
     if feed.protocol is Protocol.SOCRATA:
-        requests, offset_parameter = _socrata_requests(pulls, feed, since), "$offset"
+        requests, offset, size = _socrata_requests(pulls, feed, since), "$offset", "$limit"
     else:
-        requests, offset_parameter = _arcgis_requests(pulls, feed, since), "resultOffset"
-    paging = {"offset_parameter": F.lit(offset_parameter), "page_size": F.lit(feed.page_size)}
-    return requests.withColumns(paging).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        requests, offset, size = _arcgis_requests(pulls, feed, since), "resultOffset", "resultRecordCount"
+    return requests.withColumns(
+        {"offset_parameter": F.lit(offset), "size_parameter": F.lit(size), "page_size": F.lit(feed.page_size)}
+    )
 
 
 def _socrata_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame:
     """Ordering by the row id as well keeps records with equal times from slipping between pages."""
     (cursor,) = feed.cursor_fields
-    parameters = {
-        "$where": f"{cursor} > '{since:%Y-%m-%dT%H:%M:%S}'",
-        "$order": f"{cursor} ASC, :id",
-        "$limit": str(feed.page_size),
-    }
+    parameters = {"$where": f"{cursor} > '{since:%Y-%m-%dT%H:%M:%S}'", "$order": f"{cursor} ASC, :id"}
     return _requests(pulls, feed, [], parameters)
 
 
 def _arcgis_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame:
-    """A discovered service is asked by its own cursor and for its own fields."""
+    """A discovered service is asked by its own cursor and for its own fields. The row id breaks ties in time."""
     is_discovered = "cursor_field" in pulls.columns
     cursor = F.col("cursor_field") if is_discovered else F.lit(feed.cursor_fields[0])
+    row_id = F.coalesce("id_field", F.lit(OBJECT_ID)) if is_discovered else F.lit(OBJECT_ID)
     allowed = F.array_join("listed_fields", ",") if is_discovered else ",".join(feed.fields)
     parameters = {
         "where": F.concat(cursor, F.lit(f" > TIMESTAMP '{since:%Y-%m-%d %H:%M:%S}'")),
-        "orderByFields": F.concat(cursor, F.lit(" ASC")),
+        "orderByFields": F.format_string("%s ASC, %s ASC", cursor, row_id),
         "outFields": allowed if feed.has_private_fields else "*",
         "returnGeometry": str(feed.has_geometry).lower(),
         "outSR": str(WGS84),
-        "resultRecordCount": str(feed.page_size),
         "f": "json",
     }
     return _requests(pulls, feed, [F.col("layer_no"), F.lit("query")], parameters)
@@ -123,29 +163,30 @@ def _arcgis_requests(pulls: DataFrame, feed: Feed, since: datetime) -> DataFrame
 
 def _requests(targets: DataFrame, feed: Feed, path: list[Column], parameters: dict[str, Column | str]) -> DataFrame:
     return targets.select(
+        "run_id",
         F.lit(feed.name).alias("source"),
         "endpoint",
         "layer_no",
         F.concat_ws("/", lookup(F.col("endpoint"), URLS[feed]), *(part.cast("string") for part in path)).alias("url"),
         constant_map(parameters).alias("parameters"),
-        F.lit(feed.protocol is Protocol.SOCRATA).alias("takes_token"),
+        F.lit(feed.protocol is Protocol.SOCRATA).alias("is_socrata"),
     )
 
 
-def _fetch(requests: DataFrame, kind: str, run_id: int, client: Client) -> DataFrame:
+def _fetch(requests: DataFrame, kind: str, client: Client) -> DataFrame:
     """Make the requests once and store the answers, so that no later step asks the services again."""
     response_id = F.monotonically_increasing_id() * len(_KINDS) + _KINDS.index(kind)
     return stage(
         requests.withColumn("kind", F.lit(kind))
         .repartition(len(URLS) * client.lanes if kind == "page" else client.lanes)
         .mapInArrow(client.fetch, from_arrow_schema(ATTEMPT_SCHEMA, prefer_timestamp_ntz=True))
-        .withColumns({"response_id": response_id, "run_id": F.lit(run_id).cast("bigint")})
+        .withColumn("response_id", response_id)
     )
 
 
-def _up_to_short_page(pages: DataFrame) -> DataFrame:
-    """Drop what the other lanes fetched beyond the end of a pull."""
-    pages = pages.withColumn("pull", F.struct("source", "endpoint", "layer_no"))
-    ends = pages.where("is_short").groupBy("pull").agg(F.min("page_offset").alias("last_offset"))
-    with_ends = pages.join(broadcast_if_small(ends), "pull", "left")
+def _up_to_short_page(pages: DataFrame, short_pages: DataFrame) -> DataFrame:
+    """Drop what lies beyond the end of a pull: empty pages, or records published since, which the next pull gets."""
+    pull_id = F.struct(*PULL).alias("pull")
+    ends = short_pages.groupBy(pull_id).agg(F.min("page_offset").alias("last_offset"))
+    with_ends = pages.select("*", pull_id).join(broadcast_if_small(ends), "pull", "left")
     return with_ends.where("last_offset IS NULL OR page_offset <= last_offset").drop("pull", "last_offset")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.feeds import FEEDS, Protocol
-from blotter.sources.responses import parse_pages
+from blotter.sources.feeds import Protocol
+from blotter.sources.responses import parse_pages, speaks
 
 PULL = ("run_id", "source", "endpoint", "layer_no")
 
@@ -25,7 +25,7 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     next_offset = F.when((F.col("records") >= size) & (size > 0), F.col("page_offset").cast("bigint") + size)
     is_fetched = F.col("announced") == 0
     offsets = (
-        _final_pages(responses)
+        page_counts(responses)
         .select("*", F.posexplode(F.array("page_offset", next_offset)).alias("announced", "offset"))
         .where(is_fetched | offset.isNotNull())
         .groupBy(*PULL, "offset")
@@ -48,17 +48,14 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     )
 
 
-def _final_pages(responses: DataFrame) -> DataFrame:
+def page_counts(responses: DataFrame) -> DataFrame:
     """One row per request: its attempts, and the size and record count (null if broken) of the last one.
 
     Bodies are reduced to counts where they are read, so none is shuffled.
     """
     pages = responses.where("kind = 'page'")
-    is_socrata = F.col("source").isin([feed.name for feed in FEEDS if feed.protocol is Protocol.SOCRATA])
-    socrata, arcgis = (
-        parse_pages(pages.where(speaks), protocol, exact_numbers=False).withColumn("records", F.array_size("records"))
-        for speaks, protocol in [(is_socrata, Protocol.SOCRATA), (~is_socrata, Protocol.ARCGIS)]
-    )
+    parsed = (parse_pages(pages.where(speaks(protocol)), protocol, exact_numbers=False) for protocol in Protocol)
+    socrata, arcgis = (rows.withColumn("records", F.array_size("records")) for rows in parsed)
     return (
         socrata.unionByName(arcgis)
         .groupBy(*PULL, "page_offset")

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.snapshot import SNAPSHOT_TIME, Snapshot
 from blotter.sources.discovery import year_layers
+from blotter.sources.failures import failed_requests, write_failure_log
 from blotter.sources.feeds import DC, FAIRFAX, FEEDS, MOCO, PGC, PWC, Feed
 from blotter.sources.ingest import ingest
+from blotter.sources.live import rehearse
 from blotter.sources.pulls import audit_pulls
 from blotter.sources.raw_zone import RawZone, landed_columns
+from blotter.sources.responses import Delivery, responses_of
 from blotter.sources.watermarks import Watermarks, next_watermarks, parse_watermarks
 from blotter.storage.scratch import checkpoint, scratch_folder
 
@@ -41,6 +44,17 @@ def extract_pwc(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_T
     return _ingested(Snapshot(spark, data_dir), PWC, as_of).drop("endpoint")
 
 
+def pull_live_feeds(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Plan the live pulls from the saved watermarks, answer them from the recorded responses, and report on each."""
+    snapshot = Snapshot(spark, data_dir)
+    return rehearse(snapshot.responses(), _watermarks(snapshot), as_of)
+
+
+def failed_request_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log every broken attempt, and tell for each request that had one why it failed and whether a retry helped."""
+    return failed_requests(write_failure_log(Snapshot(spark, data_dir).responses(), scratch_folder(spark, "failures")))
+
+
 def audit_feed_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each recorded pull whether it ended on a short page, broke or stopped early."""
     return audit_pulls(Snapshot(spark, data_dir).responses())
@@ -75,6 +89,6 @@ def _watermarks(snapshot: Snapshot) -> Watermarks:
 
 def _ingested(snapshot: Snapshot, feed: Feed, as_of: datetime) -> DataFrame:
     zone = RawZone(scratch_folder(snapshot.spark, "raw"))
-    ingest(snapshot.responses(), feed, zone, _watermarks(snapshot), as_of)
+    ingest(Delivery.of(responses_of(snapshot.responses(), feed)), feed, zone, _watermarks(snapshot), as_of)
     records = zone.read(feed, columns=landed_columns(feed))
     return records.select("response_id", "position", "extract_date", "endpoint", *feed.columns)

@@ -134,6 +134,23 @@ PULL_AUDIT = f"""
                 ELSE 'unfinished' END AS status
     FROM page GROUP BY run_id, source, endpoint, layer_no"""
 
+FAILED_REQUESTS = f"""
+    WITH attempt AS (
+        SELECT *, try_cast(body AS JSON) AS doc,
+               CASE WHEN items IS NOT NULL THEN NULL WHEN body IS NULL THEN 'no_answer' WHEN doc IS NULL THEN 'not_json'
+                    WHEN json_exists(doc, '$.error') THEN 'service_error' ELSE 'wrong_shape' END AS cause
+        FROM {PARSED_RESPONSES}),
+    request AS (
+        SELECT max(response_id) AS response_id, run_id, source, endpoint, kind, layer_no, page_offset,
+               count(*) AS attempts, list(cause ORDER BY response_id) FILTER (cause IS NOT NULL) AS causes,
+               arg_max(cause IS NULL, response_id) AS recovered,
+               arg_max(doc -> 'error', response_id) FILTER (cause = 'service_error') AS error
+        FROM attempt GROUP BY ALL HAVING count(cause) > 0)
+    SELECT * EXCLUDE (error),
+           if(json_type(error, 'code') IN ('OBJECT', 'ARRAY'), NULL, error ->> 'code') AS error_code,
+           if(json_type(error, 'message') IN ('OBJECT', 'ARRAY'), NULL, error ->> 'message') AS error_message
+    FROM request"""
+
 RAW_PGC_ROWS = "SELECT * FROM raw_pgc"
 
 NEXT_WATERMARKS = " UNION ALL ".join(

@@ -13,7 +13,7 @@ from blotter.functions.calendar import wall_clock
 from blotter.functions.parsing import iso_time
 from blotter.operators.frames import union_all
 from blotter.sources.feeds import BACKFILL_START, FEEDS, Feed
-from blotter.storage.files import Folder, Journal
+from blotter.storage.files import Document, Folder, Journal
 
 
 @dataclass(frozen=True)
@@ -33,20 +33,29 @@ class Watermarks:
 
     def advance(self, feed: Feed, cursor: datetime) -> None:
         """Save the greater of the watermark and the cursor of landed records, so that it never moves back."""
-        self._save(feed, max(self.of(feed), cursor))
+        self.reset(feed, max(self.of(feed), cursor))
 
     def rewind(self, feed: Feed, moment: datetime) -> None:
-        """Move the watermark back to a moment, unless it lies before it. No job does this; it is a repair by hand."""
-        self._save(feed, min(self.of(feed), moment))
+        """Move the watermark back to a moment, unless it lies before it. This is a repair; no daily run does it."""
+        self.reset(feed, min(self.of(feed), moment))
 
-    def _save(self, feed: Feed, watermark: datetime) -> None:
+    def reset(self, feed: Feed, watermark: datetime) -> None:
+        """Save a watermark, whichever way it moves."""
         if watermark != self._saved(feed):
-            Journal(self.folder / feed.name).append({"watermark_at": watermark.isoformat()})
+            rewinds = self.rewinds(feed) + (watermark < self.of(feed))
+            Journal(self.folder / feed.name).append({"watermark_at": watermark.isoformat(), "rewinds": rewinds})
+
+    def rewinds(self, feed: Feed) -> int:
+        """How often the watermark has been moved back."""
+        return self._entry(feed).get("rewinds", 0)
 
     def _saved(self, feed: Feed) -> datetime | None:
-        entry = Journal(self.folder / feed.name).latest()
+        entry = self._entry(feed)
         return datetime.fromisoformat(entry["watermark_at"]) if entry else None
 
+    def _entry(self, feed: Feed) -> Document:
+        return Journal(self.folder / feed.name).latest() or {}
+
 
 def parse_watermarks(table: DataFrame) -> dict[str, datetime]:
     """The readable watermarks of the known feeds, from a table with one `watermark_at` per `source`."""

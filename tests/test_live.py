@@ -12,12 +12,12 @@ from blotter.plans.refresh import refresh_live
 from blotter.sources import fetching
 from blotter.sources.feeds import FEEDS, PWC
 from blotter.sources.fetching import Client
-from blotter.sources.live import pull
+from blotter.sources.live import pull, rehearse
 from blotter.sources.pulls import audit_pulls
 from blotter.sources.watermarks import Watermarks
 from blotter.storage.files import Folder
 from blotter.warehouse.store import Warehouse
-from tests.builders import NOW, ago, millis, tuples
+from tests.builders import NOW, ago, millis, responses, tuples
 
 # A credential made up for the test.
 TOKEN = "made-up-token"
@@ -66,6 +66,7 @@ def test_pulls_page_until_a_short_page_and_try_four_times(pulled):
     assert set(Counter(row.page_offset for row in attempts if row.source == "moco").values()) == {4}
     assert len({row.response_id for row in attempts}) == len(attempts)
     assert TOKEN not in str(attempts)
+    assert {row.failure.partition(":")[0] for row in attempts if row.failure} == {"ConnectionResetError"}
 
 
 def test_services_get_the_time_filter_and_the_field_list(pulled):
@@ -75,13 +76,14 @@ def test_services_get_the_time_filter_and_the_field_list(pulled):
     assert pwc["parameters"]["where"] == "OccurredOn > TIMESTAMP '2026-06-08 18:00:00'"
     assert fairfax["parameters"]["where"] == "ReportDate > TIMESTAMP '2026-06-14 18:00:00'"
     assert fairfax["parameters"]["outFields"] == "IncidentNumber,ReportDate"
+    assert pwc["parameters"]["orderByFields"] == "OccurredOn ASC, OBJECTID ASC"
     assert (pgc["has_token"], pwc["has_token"]) == (True, False)
 
 
 def test_the_pause_doubles_until_a_usable_answer_comes(monkeypatch):
     pauses, answers = [], iter(["<html>", '{"error": {"code": 503}}', "", '{"layers": []}'])
     monkeypatch.setattr(fetching.time, "sleep", pauses.append)
-    request = {"kind": "layers", "url": "", "parameters": [], "takes_token": False}
+    request = {"kind": "layers", "url": "", "parameters": [], "is_socrata": False}
     (attempts,) = Client(lambda *_: next(answers)).fetch(iter([pa.RecordBatch.from_pylist([request])]))
     assert (attempts.num_rows, pauses) == (4, [2, 4, 8])
 
@@ -91,3 +93,42 @@ def test_a_live_refresh_loads_what_it_could_pull(folder, client):
     assert refresh_live(warehouse, client, (folder / "site").path, NOW) == 1
     assert warehouse.facts.read().count() == len(PWC_REPORTS)
     assert warehouse.watermarks.of(PWC) == NOW
+
+
+def test_a_service_that_caps_its_pages_is_pulled_in_full(spark, folder):
+    def capping(url, parameters, headers):
+        if "Public_Crime" not in url:
+            return "[]" if url.endswith(".json") else "{}"
+        start = int(parameters["resultOffset"])
+        end = start + min(int(parameters["resultRecordCount"]), 750)
+        page = [{"attributes": report} for report in PWC_REPORTS[start:end]]
+        return json.dumps({"features": page, "exceededTransferLimit": end < len(PWC_REPORTS)})
+
+    pages = pull(spark, Watermarks(folder), NOW, Client(capping, lanes=2)).where("source = 'pwc'")
+    bodies = [json.loads(body) for _, body in tuples(pages, "page_offset", "body")]
+    assert [feature["attributes"] for body in bodies for feature in body["features"]] == PWC_REPORTS
+    assert tuples(audit_pulls(pages), "status") == [("complete",)]
+
+
+@pytest.mark.parametrize(("is_socrata", "body"), [(True, '{"message": "throttled"}'), (True, "[1]"), (False, "[]")])
+def test_a_wrongly_shaped_answer_is_tried_four_times(is_socrata, body):
+    paging = {"lane": 0, "page_size": 10, "offset_parameter": "offset", "size_parameter": "size"}
+    request = {"kind": "page", "url": "", "parameters": [], "is_socrata": is_socrata, **paging}
+    (attempts,) = Client(lambda *_: body, first_pause_seconds=0).fetch(iter([pa.RecordBatch.from_pylist([request])]))
+    assert ["the answer" in failure for failure in attempts["failure"].to_pylist()] == [True] * 4
+
+
+def test_a_rehearsal_sees_only_what_the_planned_requests_would(spark, folder):
+    moco = {"source": "moco", "page_size": 2}
+    recorded = responses(
+        spark,
+        *(moco | {"page_offset": offset, "body": [{}] * size} for offset, size in [(0, 2), (2, 1), (4, 2)]),
+        *(moco | {"run_id": 2, "body": body} for body in [None, None, None, None, []]),
+        {"source": "pgc", "run_id": 3, "endpoint": "historical", "body": []},
+    )
+    pulls = rehearse(recorded, Watermarks(folder, {"pgc": NOW}), NOW)
+    assert tuples(pulls, "run_id", "endpoint", "attempts", "records", "status") == [
+        (1, "current", 2, 3, "complete"),
+        (2, "current", 4, 0, "broken"),
+        (3, "current", 0, 0, "unanswered"),
+    ]

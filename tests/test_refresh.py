@@ -3,11 +3,12 @@
 import pytest
 
 from blotter.plans.drill import Drill
+from blotter.plans.recovery import recover
 from blotter.plans.refresh import update_warehouse
 from blotter.sources.feeds import BACKFILL_START, FAIRFAX, MOCO, PGC
 from blotter.storage.scratch import shared_folder
 from blotter.warehouse.store import StartingState, Warehouse
-from tests.builders import NOW, ago, facts, features, millis, responses, tuples, values
+from tests.builders import NOW, ago, facts, features, millis, raw, responses, tuples, values
 
 MOCO_PAGE = {"source": "moco", "body": [{"incident_id": "1", "start_date": str(ago(1)), "crimename2": "Arson"}]}
 PGC_PAGE = {"source": "pgc", "body": [{"id": "1", "date": str(ago(2))}]}
@@ -74,3 +75,14 @@ def test_a_run_removes_the_files_that_it_staged(spark, folder):
 
     assert values(warehouse.facts.read(), "incident_key") == ["moco-1", "pgc-1"]
     assert stages() == before
+
+
+def test_recovery_lands_only_what_is_missing_and_repairs_the_watermark(spark, folder):
+    typo, known = {"incident_id": "1", "start_date": str(ago(-9000))}, {"incident_id": "2", "start_date": str(ago(5))}
+    missed = [known | {"victims": "2.0"}, *[{"incident_id": "3", "start_date": str(ago(3))}] * 2]
+    recorded = responses(spark, {"source": "moco", "body": [typo, known, *missed]}, {"source": "pgc", "body": None})
+    warehouse = Warehouse(folder, StartingState({MOCO: raw(spark, MOCO, typo, known)}, {"moco": ago(-9000)}))
+
+    for expected in [(5, 3, 1, 3, 3, ago(-9000), ago(3)), (5, 0, 0, 3, 3, ago(3), ago(3))]:
+        assert tuples(recover(warehouse, recorded, NOW).where("source = 'moco'").drop("source")) == [expected]
+        assert (warehouse.raw(MOCO).count(), warehouse.facts.load_count()) == (5, 1)

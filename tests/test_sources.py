@@ -4,13 +4,18 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from blotter.quality.raw import compacted
+from blotter.sources import raw_zone
 from blotter.sources.discovery import year_layers
+from blotter.sources.failures import failed_requests, write_failure_log
 from blotter.sources.feeds import DC, DC_PINNED_LAYERS, FAIRFAX, MOCO, PGC, PWC
 from blotter.sources.ingest import Ingested, ingest
 from blotter.sources.pulls import audit_pulls
 from blotter.sources.raw_zone import RawZone, landed_columns
-from blotter.sources.watermarks import Watermarks
+from blotter.sources.responses import REQUEST, Delivery
+from blotter.sources.watermarks import Watermarks, next_watermarks
 from tests.builders import NOW, ago, features, millis, raw, responses, tuples, values
 
 WATERMARK = ago(10)
@@ -41,14 +46,14 @@ def test_only_final_attempts_of_unbroken_runs_land(spark, zone, watermarks):
         moco_page(run_id=2, page_offset=10, body={"error": True}),
     )
     for _ in range(2):
-        assert ingest(recorded, MOCO, zone, watermarks, NOW) == Ingested(landed_rows=2, failed_runs=1)
+        assert ingest(Delivery.of(recorded), MOCO, zone, watermarks, NOW) == Ingested(landed_rows=2, failed_runs=1)
         assert values(zone.read(MOCO), "incident_id") == ["in the overlap", "retried"]
         assert watermarks.of(MOCO) == ago(2)
 
 
 def test_unexpected_and_nested_fields_land_as_text(spark, zone, watermarks):
     record = {"start_date": str(ago(10, hours=1)), "victims": 2.0, "geolocation": {"type": "Point"}}
-    ingest(responses(spark, moco_page(body=[record])), MOCO, zone, watermarks, NOW)
+    ingest(Delivery.of(responses(spark, moco_page(body=[record]))), MOCO, zone, watermarks, NOW)
 
     landed = zone.read(MOCO, columns=landed_columns(MOCO)).first()
     assert (landed.incident_id, landed.victims) == (None, "2.0")
@@ -57,7 +62,7 @@ def test_unexpected_and_nested_fields_land_as_text(spark, zone, watermarks):
 
 
 def test_an_empty_batch_writes_nothing(spark, zone, watermarks, tmp_path):
-    assert ingest(responses(spark, moco_page()), MOCO, zone, watermarks, NOW) == Ingested()
+    assert ingest(Delivery.of(responses(spark, moco_page())), MOCO, zone, watermarks, NOW) == Ingested()
     assert list(tmp_path.iterdir()) == []
 
 
@@ -67,7 +72,7 @@ def test_the_frozen_dataset_is_not_read_once_the_watermark_has_passed_it(spark,
         {"source": "pgc", "body": [{"id": "1", "date": str(NOW)}]},
         {"source": "pgc", "endpoint": "historical", "body": None},
     )
-    assert ingest(recorded, PGC, zone, watermarks, NOW) == Ingested(landed_rows=1)
+    assert ingest(Delivery.of(recorded), PGC, zone, watermarks, NOW) == Ingested(landed_rows=1)
 
 
 def test_a_broken_service_is_skipped_and_private_fields_never_land(spark, zone, watermarks):
@@ -87,7 +92,7 @@ def test_a_broken_service_is_skipped_and_private_fields_never_land(spark, zone,
         *service("person", ["DateReported"], {"error": {"code": 500}}),
         *service("property", ["IncidentNumber"], features(record)),
     )
-    assert ingest(recorded, FAIRFAX, zone, watermarks, NOW) == Ingested(landed_rows=1, skipped_services=2)
+    assert ingest(Delivery.of(recorded), FAIRFAX, zone, watermarks, NOW) == Ingested(landed_rows=1, skipped_services=2)
 
     (landed,) = spark.read.parquet((zone.folder / "fairfax").path).collect()
     assert (landed.incidentnumber, landed.station, landed.latitude, landed.longitude) == ("1", None, None, "-77.5")
@@ -145,3 +150,87 @@ def test_watermarks_start_at_the_backfill_and_never_move_back(folder):
     assert Watermarks(folder).since(PWC) == datetime(2016, 6, 24)
     Watermarks(folder, {"pwc": NOW}).advance(PWC, ago(1))
     assert Watermarks(folder).of(PWC) == NOW
+
+
+def test_trailing_members_break_a_page(spark):
+    # These bodies are deliberately corrupted for the test.
+    recorded = responses(
+        spark,
+        moco_page(body='[{"incident_id":"1"}],"x":1'),
+        {"source": "dc", "body": '{"features":[{"attributes":{}}]},"exceededTransferLimit":true'},
+    )
+    assert tuples(audit_pulls(recorded), "records", "status") == [(0, "broken")] * 2
+
+
+def test_nested_numbers_land_unchanged_and_survive_compaction(spark, zone, watermarks):
+    nested = '{"coordinates":[-77.10,39.123456789,39.5,"1.50"]}'
+    record = f'{{"start_date":"{NOW}","latitude":39.10,"geolocation":{nested},"accuracy":1e3}}'
+    ingest(Delivery.of(responses(spark, moco_page(body=f"[{record},{record}]"))), MOCO, zone, watermarks, NOW)
+
+    (kept,) = compacted(zone.read(MOCO, columns=landed_columns(MOCO)), MOCO).collect()
+    assert (kept.latitude, json.loads(kept.other_fields)) == ("39.10", {"geolocation": nested, "accuracy": "1e3"})
+
+
+def test_after_a_rewind_the_same_responses_land_the_earlier_records(spark, zone, watermarks):
+    pages = moco_page("typo", start=datetime(2216, 6, 1)), moco_page("skipped", start=ago(40), page_offset=10)
+    delivery = Delivery.of(responses(spark, *pages))
+    ingest(delivery, MOCO, zone, watermarks, NOW)
+    assert (values(zone.read(MOCO), "incident_id"), watermarks.of(MOCO).year) == (["typo"], 2216)
+
+    watermarks.rewind(MOCO, ago(70))
+    for _ in range(2):
+        ingest(delivery, MOCO, zone, watermarks, NOW)
+        assert (values(zone.read(MOCO), "incident_id"), watermarks.of(MOCO)) == (["skipped", "typo", "typo"], ago(40))
+
+
+def test_landings_are_numbered_and_an_abandoned_number_is_never_read(spark, zone):
+    zone.land(MOCO, raw(spark, MOCO, {"incident_id": "first"}), "first")
+    with pytest.raises(AnalysisException):
+        zone.land(MOCO, spark.range(1), "stopped")
+    stray = zone.folder / "moco" / "extract_date=2026-06-15" / "landing=2"
+    raw(spark, MOCO, {"incident_id": "half written"}).drop("extract_date").write.parquet(stray.path)
+    assert (zone.last_landing(MOCO), values(zone.read(MOCO), "incident_id")) == (1, ["first"])
+
+    zone.land(MOCO, raw(spark, MOCO, {"incident_id": "third"}), "third")
+    assert (zone.last_landing(MOCO), values(zone.read(MOCO), "incident_id")) == (3, ["first", "third"])
+    assert values(zone.read(MOCO, after=1), "incident_id") == ["third"]
+
+
+def test_restoring_many_layouts_takes_a_bounded_number_of_landings(spark, zone, monkeypatch):
+    monkeypatch.setattr(raw_zone, "MAX_LAYOUTS", 1)
+    batches = raw(spark, PGC, *({name: "x", "extracted_at": ago(hours=n)} for n, name in enumerate(PGC.columns)))
+    zone.restore(PGC, batches)
+    assert (zone.last_landing(PGC), tuples(zone.read(PGC))) == (2, tuples(batches))
+
+
+def test_the_overlap_window_is_open_at_its_start_and_closed_at_the_watermark(spark, watermarks):
+    cursors = [ago(11), ago(11, seconds=-1), WATERMARK, WATERMARK, NOW, "unreadable", None]
+    raw_tables = {
+        MOCO: raw(spark, MOCO, *({"start_date": cursor and str(cursor)} for cursor in cursors)),
+        PGC: raw(spark, PGC, {"date": str(ago(seconds=-1))}),
+        PWC: raw(spark, PWC),
+    }
+    assert tuples(next_watermarks(raw_tables, watermarks, NOW)) == [
+        ("moco", WATERMARK, 4, 3, NOW, ago(1), False),
+        ("pgc", WATERMARK, 1, 0, ago(seconds=-1), ago(1, seconds=-1), True),
+        ("pwc", WATERMARK, 0, 0, WATERMARK, ago(17), False),
+    ]
+
+
+def test_each_broken_attempt_is_logged_with_its_cause(spark, folder):
+    # These bodies are deliberately corrupted for the test.
+    bodies = {
+        1: [None, "[] x", '{"error":{"code":5.0e2,"message":"busy"}}', '{"Error":1}', "null", "[]"],
+        2: ["[]", '{"error":{"code":1}}', '{"error":{"code":[429],"message":"[late]"}}', ""],
+        3: ['{"error":null}'],
+        4: ["[]"],
+    }
+    recorded = responses(spark, *(moco_page(run_id=run, body=body) for run in bodies for body in bodies[run]))
+    log = write_failure_log(recorded, folder / "log")
+
+    assert values(log.where("run_id = 2"), "attempt") == [2, 3, 4]
+    assert tuples(failed_requests(log).drop(*REQUEST)) == [
+        (6, 6, ["no_answer", "not_json", "service_error", "wrong_shape", "wrong_shape"], True, "5.0e2", "busy"),
+        (10, 4, ["service_error", "service_error", "not_json"], False, None, "[late]"),
+        (11, 1, ["service_error"], False, None, None),
+    ]

@@ -50,6 +50,7 @@ STATED_QUERIES = {
     sources.extract_fairfax: sources_sql.NEW_FAIRFAX_RECORDS,
     sources.extract_pwc: sources_sql.NEW_PWC_RECORDS,
     sources.audit_feed_pulls: sources_sql.PULL_AUDIT,
+    sources.failed_request_causes: sources_sql.FAILED_REQUESTS,
     sources.discover_year_layers: sources_sql.YEAR_LAYERS,
     sources.read_raw_zone: sources_sql.RAW_PGC_ROWS,
     sources.advance_watermarks: sources_sql.NEXT_WATERMARKS,
@@ -105,6 +106,7 @@ STATED_QUERIES = {
     plans.daily_refresh: plans_sql.REFRESH_REPORT,
     plans.backfill_history: plans_sql.BACKFILLED_FACTS,
     plans.resume_stopped_refresh: plans_sql.MOCO_AFTER_REFRESH,
+    plans.recover_missed_records: plans_sql.RECOVERY_REPORT,
     streaming.stream_land_pages: streaming_sql.LANDED_RECORDS,
     streaming.stream_fact_upsert: warehouse_sql.REBUILT_FACTS,
     streaming.stream_corrected_daily_counts: streaming_sql.CORRECTED_DAILY_COUNTS,
