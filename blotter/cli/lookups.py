@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,6 @@ from blotter.reports.periods import GRANULARITIES, PRESETS
 from blotter.reports.trends import History
 from blotter.reports.windows import RECENT_DAYS, recent
 
-# More than any of these reports has: the longest is one row for every date of the history.
-_ALL_ROWS = 100_000
-
 
 def add_commands(commands: Commands) -> None:
     """Offer this module's commands."""
@@ -44,14 +41,14 @@ def add_commands(commands: Commands) -> None:
 def search(spark: SparkSession, options: Namespace) -> int:
     """Show one page of the incident log under a search, filters and a sort order."""
     view = browse.IncidentFilter(options.days, options.min_severity, options.jurisdiction, options.category)
-    incidents = _facts(spark, options).where(view.condition(options.as_of))
+    incidents = _facts(spark, options, options.days).where(view.condition(options.as_of))
     _show("Incidents", browse.event_log(incidents, " ".join(options.words), options.sort, options.page), "position")
     return 0
 
 
 def cases(spark: SparkSession, options: Namespace) -> int:
     """Show the newest recent cases whose number contains a fragment."""
-    found = browse.suggest_cases(recent(_facts(spark, options), options.as_of), [options.number])
+    found = browse.suggest_cases(recent(_facts(spark, options, RECENT_DAYS), options.as_of), [options.number])
     _show("Cases", found.drop("query"), "position")
     return 0
 
@@ -83,8 +80,8 @@ def brief(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
-def _facts(spark: SparkSession, options: Namespace) -> DataFrame:
-    return open_warehouse(spark, options).facts.read()
+def _facts(spark: SparkSession, options: Namespace, days: int | None = None) -> DataFrame:
+    return open_warehouse(spark, options).facts.read(since=days and options.as_of - timedelta(days=days))
 
 
 def _with_filters(options: ArgumentParser) -> ArgumentParser:
@@ -98,5 +95,9 @@ def _month(text: str) -> str:
 
 
 def _show(heading: str, report: DataFrame, *order_by: str) -> None:
-    print(heading)
-    report.drop("period").orderBy(*order_by).show(_ALL_ROWS, truncate=False)
+    """Print all rows as a Markdown table, holding only one partition of them at a time."""
+    ordered = report.drop("period").orderBy(*order_by)
+    print(f"{heading}\n\n| {' | '.join(ordered.columns)} |\n{'|---' * len(ordered.columns)}|")
+    for row in ordered.select(*(ordered[name].cast("string") for name in ordered.columns)).toLocalIterator():
+        print(f"| {' | '.join(' '.join((value or '').split()) for value in row)} |")
+    print()

@@ -8,10 +8,11 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from blotter.cli.options import Commands, add_warehouse_command, open_warehouse, positive_number, wall_clock_time
+from blotter.plans import recovery
 from blotter.plans import refresh as daily_run
-from blotter.publish.email import Outbox
+from blotter.publish.email import SITE_PLACEHOLDER, Outbox
 from blotter.publish.share_card import write_share_card
-from blotter.publish.site import export_site
+from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS
 from blotter.sources.fetching import Client
 from blotter.spatial.global_grid import GlobalGrid
@@ -41,7 +42,9 @@ def add_commands(commands: Commands) -> None:
         publishing.add_argument("--grid", choices=GRIDS, default="flat", help="the grid of the hotspots")
 
     add_warehouse_command(commands, card, output=_SITE)
-    add_warehouse_command(commands, email, output="the outbox's folder")
+    mailing = add_warehouse_command(commands, email, output="the outbox's folder")
+    mailing.add_argument("--site-url", default=SITE_PLACEHOLDER, help="the page that the message links to")
+    add_warehouse_command(commands, recover, needs_input=True)
     add_warehouse_command(commands, check)
     add_warehouse_command(commands, compact)
     add_warehouse_command(commands, status)
@@ -62,6 +65,13 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
     return daily_run.refresh(spark, options.input, options.state, options.output, options.as_of, GRIDS[options.grid])
 
 
+def recover(spark: SparkSession, options: Namespace) -> int:
+    """Land and load the recorded records that the watermarks skipped, and repair the watermarks."""
+    responses = Snapshot(spark, options.input).responses()
+    recovery.recover(open_warehouse(spark, options), responses, options.as_of).show(truncate=False)
+    return 0
+
+
 def load(spark: SparkSession, options: Namespace) -> int:
     """Bring the fact table up to date with the raw zone."""
     open_warehouse(spark, options).load(options.as_of, full=options.full)
@@ -70,7 +80,7 @@ def load(spark: SparkSession, options: Namespace) -> int:
 
 def export(spark: SparkSession, options: Namespace) -> int:
     """Publish the site's datasets from the current facts."""
-    export_site(open_warehouse(spark, options).facts.read(), options.output, options.as_of, GRIDS[options.grid])
+    daily_run.publish(open_warehouse(spark, options), options.output, options.as_of, GRIDS[options.grid])
     return 0
 
 
@@ -82,7 +92,8 @@ def card(spark: SparkSession, options: Namespace) -> int:
 
 def email(spark: SparkSession, options: Namespace) -> int:
     """Queue the daily brief in an outbox, unless its day is there already."""
-    Outbox(Folder(spark, options.output)).queue(open_warehouse(spark, options).facts.read(), options.as_of)
+    outbox = Outbox(Folder(spark, options.output), options.site_url)
+    outbox.queue(open_warehouse(spark, options).facts.read(), options.as_of)
     return 0
 
 
@@ -96,7 +107,7 @@ def check(spark: SparkSession, options: Namespace) -> int:
 
 
 def compact(spark: SparkSession, options: Namespace) -> int:
-    """Rewrite the fact table in one piece, which speeds up reports after many daily loads."""
+    """Rewrite the fact table's key index in one piece, which speeds up the next loads."""
     open_warehouse(spark, options).facts.compact()
     return 0
 

@@ -57,6 +57,10 @@ class Dataset(ABC):
     # A SQL aggregate over the result of `rows`: how many incidents it accounts for.
     incident_total: str
 
+    # Whether the dataset is a single document at any size, and whether it looks back further than `RECENT_DAYS`.
+    is_one_document = False
+    needs_history = False
+
     @abstractmethod
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
         """One row per file: its `shard`, and the members of its document as columns."""
@@ -85,6 +89,7 @@ class Summary(Dataset):
     """The home page's headline figures."""
 
     name = "summary"
+    is_one_document = needs_history = True
     incident_total = "sum(total_records)"
     document_schema = """
         total_records bigint, sources_active array<string>, records_by_jurisdiction map<string, bigint>,
@@ -144,6 +149,7 @@ class Trends(PackedTable):
     """Daily counts over the full history, from which the trends page can serve any period."""
 
     name = "trends"
+    needs_history = True
     columns = {"occurred_date": "date", **_SLICE_COUNT}
 
     def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
@@ -207,6 +213,7 @@ class Digest(Dataset):
     """The daily brief."""
 
     name = "digest"
+    is_one_document = needs_history = True
     incident_total = "sum(total)"
     document_schema = """
         latest_day date, total bigint, prev_day_total bigint, trailing_avg_same_weekday double,

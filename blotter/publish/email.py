@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 
 SIGNALS_LISTED = 4
 
+# Placeholders that the mail service fills in: the first for each recipient, the second unless a site is given.
+UNSUBSCRIBE_PLACEHOLDER = "{{ unsubscribe_url }}"
+SITE_PLACEHOLDER = "{{ site_url }}"
+
 SUBJECT = "The day's record: {total} incidents on {date}"
 
 # Mail programs drop style sheets and scripts, so the little styling there is stays inline.
@@ -32,7 +36,9 @@ BODY = """<div style="max-width:40em;margin:auto;font-family:sans-serif;line-hei
 {signals}
 <h2>Most serious incidents</h2>
 <ol>{incidents}</ol>
-<p><small>Agencies may still revise these reports. Places are given to the block.</small></p>
+<p><a href="{site_url}">See the map and the trends</a></p>
+<p><small>Agencies may still revise these reports. Places are given to the block.
+<a href="{unsubscribe_url}">Unsubscribe</a></small></p>
 </div>"""
 CATEGORY_ROW = (
     '<tr><td>{label}</td><td align="right">{count}</td>'
@@ -42,15 +48,16 @@ SIGNAL_SECTION = "<h2>Signals</h2>\n<ul>{items}</ul>"
 INCIDENT_ITEM = "<li><b>{title}</b><br>{place}, {jurisdiction}<br><small>Agency label: {label}</small></li>"
 
 
-def compose(digest: DataFrame) -> DataFrame:
+def compose(digest: DataFrame, site_url: str = SITE_PLACEHOLDER) -> DataFrame:
     """The `subject` and `body_html` for a row of `Brief.digest`. All agency text is escaped."""
-    return with_paragraphs(digest).select("latest_day", "total", *_message())
+    return with_paragraphs(digest).select("latest_day", "total", *_message(site_url))
 
 
 class Outbox:
     """A folder of composed messages, at most one per data day. Nothing is sent from here."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, site_url: str = SITE_PLACEHOLDER) -> None:
+        self._site_url = site_url
         self._messages = Table(
             folder, "latest_day date, queued_at timestamp_ntz, total bigint, subject string, body_html string"
         )
@@ -62,7 +69,7 @@ class Outbox:
         if brief.day is None or brief.day.isoformat() in queued:
             log.info("no new data day to write about")
             return False
-        message = compose(brief.digest()).withColumn("queued_at", wall_clock(as_of))
+        message = compose(brief.digest(), self._site_url).withColumn("queued_at", wall_clock(as_of))
         self._messages.upsert(message, notes={"days": [*queued, brief.day.isoformat()]})
         return True
 
@@ -72,7 +79,7 @@ class Outbox:
 
 
 @cache
-def _message() -> tuple[Column, Column]:
+def _message(site_url: str) -> tuple[Column, Column]:
     headline = {"total": grouped_digits(F.col("total")), "date": spoken_date(F.col("latest_day"))}
     signals = _lines(F.transform(F.slice("signals", 1, SIGNALS_LISTED), _signal_item))
     body = fill(
@@ -82,6 +89,8 @@ def _message() -> tuple[Column, Column]:
         categories=_lines(F.transform("by_category", _category_row)),
         signals=F.when(F.size("signals") > 0, fill(SIGNAL_SECTION, items=signals)).otherwise(""),
         incidents=_lines(F.transform("notable", _incident_item)),
+        site_url=html_escaped(F.lit(site_url)),
+        unsubscribe_url=F.lit(UNSUBSCRIBE_PLACEHOLDER),
     )
     return fill(SUBJECT, **headline).alias("subject"), body.alias("body_html")
 

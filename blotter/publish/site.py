@@ -21,20 +21,33 @@ MANIFEST = "manifest.json"
 
 @dataclass(frozen=True)
 class Site:
-    """An output folder. Each export is a new release folder, and ``manifest.json`` names the current one's files."""
+    """An output folder. Each export is a new release folder, and ``manifest.json`` names the current one's files.
+
+    A dataset that is always one small document is also served as ``<name>.json``, for pages that need nothing else.
+    """
 
     folder: Folder
 
-    def publish(self, facts: DataFrame, as_of: datetime, datasets: Sequence[Dataset]) -> None:
-        """Write the datasets from one state of the facts. They replace the earlier export once all are complete."""
+    def publish(
+        self, facts: DataFrame, as_of: datetime, datasets: Sequence[Dataset], recent: DataFrame | None = None
+    ) -> None:
+        """Write the datasets from one state of the facts. They replace the earlier export once all are complete.
+
+        `recent` may be a cheaper read of the same facts that leaves out some of those older than `RECENT_DAYS`.
+        """
         release = unique_name(f"release-{as_of:%Y%m%dT%H%M%S}")
 
         def write(dataset: Dataset) -> list[str]:
-            names = dataset.write(facts, as_of, self.folder / release / dataset.name)
+            source = facts if dataset.needs_history or recent is None else recent
+            names = dataset.write(source, as_of, self.folder / release / dataset.name)
             return [f"{release}/{dataset.name}/{name}" for name in names]
 
         files = run_together(self.folder.spark, {dataset.name: partial(write, dataset) for dataset in datasets})
         self.folder.write_json(MANIFEST, {"release": release, "as_of": as_of.isoformat(), "files": files}, replace=True)
+        for dataset in datasets:
+            if dataset.is_one_document:
+                (file,) = files[dataset.name]
+                self.folder.write_text(f"{dataset.name}.json", self.folder.read_text(file), replace=True)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A dataset of the current release, as a table."""
@@ -58,8 +71,10 @@ class Site:
         return self.folder / self.folder.read_json(MANIFEST)["release"]
 
 
-def export_site(facts: DataFrame, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> Site:
+def export_site(
+    facts: DataFrame, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID, recent: DataFrame | None = None
+) -> Site:
     """Publish everything the web pages need from one state of the fact table, in place of any earlier export."""
     site = Site(Folder(facts.sparkSession, output_dir))
-    site.publish(facts, as_of, site_datasets(grid))
+    site.publish(facts, as_of, site_datasets(grid), recent)
     return site

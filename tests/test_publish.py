@@ -4,6 +4,7 @@ import json
 import math
 from itertools import product
 from operator import itemgetter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.labels import POPULATIONS
 from blotter.operators.frames import local_frame
 from blotter.publish.datasets import Summary, site_datasets
+from blotter.publish.email import Outbox
 from blotter.publish.packing import pack, unpack
 from blotter.publish.site import Site, export_site
 from tests.builders import NOW, ago, facts, tuples
@@ -71,6 +73,16 @@ def test_an_export_replaces_the_earlier_one_only_when_it_is_complete(spark, fold
     assert served(tmp_path)["summary"][0]["total_records"] == 1
     site.publish(facts(spark, {}, {}), NOW, [Summary()])
     assert served(tmp_path)["summary"][0]["total_records"] == 2
+    assert json.loads((tmp_path / "summary.json").read_text()) == served(tmp_path)["summary"][0]
+
+
+def test_a_stop_while_writing_the_manifest_leaves_the_earlier_release_readable(spark, folder, monkeypatch):
+    site = Site(folder)
+    site.publish(facts(spark, {}), NOW, [Summary()])
+    monkeypatch.setattr(type(folder), "_rename_over", Mock(side_effect=OSError("stopped")))
+    with pytest.raises(OSError, match="stopped"):
+        site.publish(facts(spark, {}, {}), NOW, [Summary()])
+    assert tuples(site.read(Summary()), "total_records") == [(1,)]
 
 
 def test_a_large_table_is_packed_in_order_into_bounded_files_and_unpacks_exactly(spark, as_if_large):
@@ -110,3 +122,17 @@ def test_unpacking_follows_each_files_own_header(spark):
     files = local_frame(spark, "file int, body string", enumerate(bodies))
     unpacked = unpack(files, {"key": "string", "weight": "tinyint"})
     assert tuples(unpacked) == [(0, 0, "last", 7), (0, 1, None, None), (0, 2, None, None), (1, 0, "1.50", None)]
+
+
+def test_an_odd_cell_costs_no_other_row_and_numbers_keep_their_spelling(spark):
+    body = '{"columns": ["key", "weight"], "rows": [[2.0, {"a": 1, "a": 2}], ["b", 4], 5]}'
+    unpacked = unpack(local_frame(spark, "body string", [[body]]), {"key": "string", "weight": "tinyint"})
+    assert tuples(unpacked) == [(0, "2.0", None), (1, "b", 4), (2, None, None)]
+
+
+def test_the_message_links_to_the_site_and_leaves_room_for_unsubscribing(spark, folder):
+    outbox = Outbox(folder, "https://example.org/daily?a&b")
+    outbox.queue(facts(spark, {}), NOW)
+    body = outbox.read().first().body_html
+    assert 'href="https://example.org/daily?a&amp;b"' in body
+    assert 'href="{{ unsubscribe_url }}"' in body
