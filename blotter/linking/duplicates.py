@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND
-from blotter.operators.proximity import POINT, Timeline, near_a_border
-from blotter.storage.scratch import stage
+from blotter.functions.geometry import distance_km, map_km
+from blotter.operators.proximity import SQUARE, Timeline, in_own_square, in_reached_squares, near_a_border, search
+from blotter.storage.scratch import checkpoint
 
 DUPLICATE_RADIUS_KM = 0.15
 DUPLICATE_WINDOW = timedelta(minutes=60)
@@ -21,51 +22,34 @@ def probable_duplicates(
 ) -> DataFrame:
     """The incidents that one of the same category in another jurisdiction matches in place and time.
 
-    Each gets its `match_count` and its best match: the closest in time, the lowest key on ties. Both come from
-    sweeping a spot's neighboring instants in time order: a running sum counts those within the window, and a
-    running minimum in each direction finds the closest. Incidents far from any other agency's are never shuffled.
+    Each gets its `match_count` and its best match: the closest in time, the lowest key on ties. That is the last
+    match up to its own time or the first one after it, so each instant searches both spans, among every other
+    jurisdiction that is present around it. Incidents far from any other agency's are never shuffled.
     """
-    kind = ["offense_category", "jurisdiction"]
     candidates = near_a_border(facts, "jurisdiction", radius_km, ["offense_category"])
-    timeline = Timeline.of(candidates, kind, window, F.min("incident_key").alias("lowest_key"))
-    spot, reach = timeline.spot, window // MICROSECOND
-    pairs = stage(
-        timeline.spot_pairs(radius_km, window, window, ["offense_category"])
-        .where("jurisdiction <> their_jurisdiction")
-        .drop("era", "count", "their_earliest", "their_latest")
-    )
-    happened, count, nothing = F.col("their_instant"), F.col("their_count"), F.lit(None)
-    entering = happened - reach, count, nothing
-    occurring = happened, nothing, F.struct(F.col("their_lowest_key").alias("key"), "distance_km")
-    leaving = happened + reach + 1, -count, nothing
-    neighbors = (
-        timeline.with_their_instants(pairs)
-        .where(happened.between(F.col("earliest") - reach, F.col("latest") + reach))
-        .select("*", F.stack(F.lit(3), *entering, *occurring, *leaving).alias("instant", "change", "match"))
-        .where("instant <= latest OR match IS NOT NULL")
-        .select(*spot, "instant", "change", "match")
-    )
-    probes = timeline.instants.join(pairs, spot, "left_semi").select(*spot, "instant", F.lit(True).alias("is_probe"))
-
-    in_spot, instant = Window.partitionBy(*spot), F.col("instant")
-
-    def closest(time: Column) -> Column:
-        """The match with the greatest `time` up to the row's own, and the `gap` to it."""
-        candidate = F.when(F.isnotnull("match"), F.struct((-time).alias("behind"), "match"))
-        found = F.min(candidate).over(in_spot.orderBy(time))
-        return F.when(found.isNotNull(), F.struct((time + found["behind"]).alias("gap"), found["match"].alias("match")))
+    timeline = Timeline.of(candidates, ["offense_category", "jurisdiction"], F.min("incident_key").alias("lowest_key"))
+    group = [*SQUARE, "era", "offense_category"]
+    sources = in_own_square(timeline.sources(window, "lowest_key"), radius_km)
+    sources = sources.withColumnRenamed("jurisdiction", "agency")
+    spans = timeline.probes(-window, timedelta(0), window).union(timeline.probes(MICROSECOND, window, window))
+    present = sources.select(*group, "agency").distinct()
+    probes = checkpoint(in_reached_squares(spans, radius_km).join(present, group).where("agency <> jurisdiction"))
+
+    def as_match(side: str) -> Column:
+        gap = F.abs(F.col(f"{side}.instant") - F.col("probe.instant"))
+        distance = distance_km(*(map_km(f"{row}.latitude", f"{row}.longitude") for row in ("probe", side)))
+        return F.struct(gap.alias("gap"), f"{side}.lowest_key", distance.alias("distance_km"))
 
     matched = (
-        neighbors.unionByName(probes, allowMissingColumns=True)
-        .withColumn("match_count", F.sum("change").over(in_spot.orderBy(instant)))
-        .withColumn("best", F.least(closest(instant), closest(-instant)))
-        .where("is_probe AND match_count > 0")
-        .select("instant", *POINT, *kind, "match_count", "best")
+        search(probes, sources, [*group, "agency"], radius_km)
+        .groupBy("probe")
+        .agg(F.sum("count").alias("match_count"), F.min(F.least(as_match("first"), as_match("last"))).alias("best"))
+        .select("probe.*", "match_count", "best")
     )
     return timeline.per_incident(matched, "inner").select(
         "incident_key",
         "match_count",
-        F.col("best.match.key").alias("best_match_key"),
+        F.col("best.lowest_key").alias("best_match_key"),
         floor_div(F.col("best.gap"), timedelta(seconds=1) // MICROSECOND).alias("gap_seconds"),
-        "best.match.distance_km",
+        "best.distance_km",
     )

@@ -1,6 +1,7 @@
-"""Joining points that lie close together, as an equi-join on the squares of a grid.
+"""Finding what lies close by in space and time, without ever forming pairs.
 
-Callers first reduce incidents to their distinct points, so that a mall with a million incidents joins as one row.
+Rows meet in groups, such as a square of the map in an era. A crowded group is cut into blocks of bounded size, and
+`range_tree` answers each block's probes. Callers add up what a probe found in its blocks.
 """
 
 from __future__ import annotations
@@ -11,132 +12,139 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND, epoch_micros
-from blotter.functions.geometry import distance_km, is_located, map_km
-from blotter.operators.joins import broadcast_if_small, join_many_to_many, salted_join
-from blotter.storage.scratch import stage
+from blotter.functions.geometry import is_located, map_km
+from blotter.operators.joins import attach, broadcast_if_small, salted_join
+from blotter.operators.range_tree import search_blocks
+from blotter.storage.scratch import checkpoint
 
 POINT = ["latitude", "longitude"]
-_SQUARE = ["square_x", "square_y"]
+SQUARE = ["square_x", "square_y"]
 
+# A task searches at most about this many sources with this many probes at once.
+ROWS_PER_BLOCK = 100_000
 
-def nearby_pairs(here: DataFrame, there: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
-    """Pair rows that agree in the columns `on` and whose points are at most `radius_km` apart.
+# The side of a square in radii, and the length of an era in time spans. Larger groups copy fewer probes.
+_SQUARE_RADII = 4
+_ERA_SPANS = 4
 
-    The other columns of `there` get the prefix ``their_``, and `distance_km` is added.
+
+def search(probes: DataFrame, sources: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
+    """For each probe, the sources that agree in the columns `on`, lie within `radius_km` and fall in its time span.
+
+    Both sides have a point. Probes have a struct `probe` that identifies them and an inclusive `start` and `end`;
+    sources have a struct `source`, an `instant` and a `count`. Returns `probe`, the summed `count`, and the `first`
+    and `last` source in time, the smaller struct on ties. A probe has one row for each block in which it found any.
     """
-    found = _in_own_square(there, radius_km).withColumnsRenamed(
-        {name: f"their_{name}" for name in there.columns if name not in on}
+    east, north = map_km()
+    located = [F.xxhash64(*on, *map(F.isnull, on)).alias("group"), east.alias("x"), north.alias("y")]
+    rows = probes.select(*located, "start", "end", "probe").unionByName(
+        sources.select(*located, F.col("instant").alias("start"), "count", "source"), allowMissingColumns=True
+    )
+    crowded = (
+        rows.groupBy("group")
+        .agg(*(F.ceil(F.count(side) / ROWS_PER_BLOCK).alias(f"{side}_blocks") for side in ("probe", "source")))
+        .where("probe_blocks > 1 OR source_blocks > 1")
     )
+    is_probe = F.isnotnull("probe")
+    probe_blocks, source_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in ("probe", "source"))
+    own = F.pmod(F.xxhash64("probe", "source"), F.when(is_probe, probe_blocks).otherwise(source_blocks))
+    others = F.when(is_probe, source_blocks).otherwise(probe_blocks)
+    block = F.when(is_probe, F.xxhash64("group", own, "other")).otherwise(F.xxhash64("group", "other", own))
+    probe_type, source_type = rows.schema["probe"].dataType, rows.schema["source"].dataType
+    result = StructType().add("probe", probe_type).add("count", "long")
+    result = result.add("first", source_type).add("last", source_type)
     return (
-        join_many_to_many(_in_nearest_squares(here, radius_km), found, [*_SQUARE, *on], spread_by=POINT)
-        .drop(*_SQUARE)
-        .withColumn("distance_km", distance_km(map_km(), map_km("their_latitude", "their_longitude")))
-        .where(F.col("distance_km") <= radius_km)
+        attach(rows, crowded, ["group"], spread_by=["probe", "source"])
+        .where(others > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .select(block.alias("block"), "x", "y", "start", "end", "count", "probe", "source")
+        .repartition("block")
+        .sortWithinPartitions("block", "start", "source")
+        .mapInArrow(lambda batches: search_blocks(batches, radius_km), result)
     )
 
 
+def in_own_square(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Add the `SQUARE` in which a row's point lies."""
+    x, y = _in_square_widths(radius_km)
+    return rows.withColumns({"square_x": F.floor(x), "square_y": F.floor(y)})
+
+
+def in_reached_squares(rows: DataFrame, radius_km: float) -> DataFrame:
+    """A row for each `SQUARE`, at most four, that the circle around a row's point can reach."""
+    reach = 1.000001 / _SQUARE_RADII
+    for name, position in zip(SQUARE, _in_square_widths(radius_km), strict=True):
+        rows = rows.withColumn(name, F.explode(F.sequence(F.floor(position - reach), F.floor(position + reach))))
+    return rows
+
+
 def near_a_border(rows: DataFrame, column: str, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """The located rows in those squares that rows with different values of `column` reach into.
 
     They include every row that has, within `radius_km`, a row with another value that agrees in the columns `on`.
     No pairs are formed, so this is a cheap first step before a search for such neighbors.
     """
-    located, square = rows.where(is_located()), [*_SQUARE, *on]
+    located, square = rows.where(is_located()), [*SQUARE, *on]
     shared_squares = (
-        _in_nearest_squares(located.select(*POINT, column, *on).distinct(), radius_km)
+        in_reached_squares(located.select(*POINT, column, *on).distinct(), radius_km)
         .groupBy(*square)
         .agg((F.min(column) != F.max(column)).alias("is_shared"))
         .where("is_shared")
     )
-    in_squares = _in_own_square(located, radius_km)
+    in_squares = in_own_square(located, radius_km)
     return in_squares.join(broadcast_if_small(shared_squares), square, "left_semi").select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Incidents condensed for searches in space and time, so that pairs of incidents are never formed.
+    """Incidents condensed for searches in space and time.
 
-    An *instant* is all incidents of one `kind` at one point and time, the time given in microseconds. A *spot*
-    is all instants of a kind and point within one slot of time, such as a day. Spots are paired with each other;
-    only where a pair needs a closer look are its instants swept through in time order. One slot of one point is
-    thus the most that any task sorts.
+    An *instant* is all incidents of one `kind` at one point and time, the time given in microseconds.
     """
 
     incidents: DataFrame
     instants: DataFrame
     kind: Sequence[str]
-    slot: timedelta
 
     @classmethod
-    def of(cls, facts: DataFrame, kind: Sequence[str], slot: timedelta, *aggregates: Column) -> Timeline:
+    def of(cls, facts: DataFrame, kind: Sequence[str], *aggregates: Column) -> Timeline:
         """Condense the located incidents that have a time. Each instant gets its `count` and the `aggregates`."""
         incidents = facts.where(is_located() & F.col("occurred_at").isNotNull()).select(
             "incident_key", *kind, *POINT, epoch_micros(F.col("occurred_at")).alias("instant")
         )
-        instants = (
-            incidents.groupBy("instant", *POINT, *kind)
-            .agg(F.count("*").alias("count"), *aggregates)
-            .withColumn("slot", floor_div(F.col("instant"), slot // MICROSECOND))
-        )
-        return cls(incidents, stage(instants), kind, slot)
+        counted = incidents.dropna(subset=kind).groupBy("instant", *POINT, *kind)
+        return cls(incidents, checkpoint(counted.agg(F.count("*").alias("count"), *aggregates)), kind)
 
     @property
-    def spot(self) -> list[str]:
-        """The columns that identify a spot."""
-        return [*POINT, "slot", *self.kind]
-
-    def spot_pairs(self, radius_km: float, before: timedelta, after: timedelta, on: Sequence[str]) -> DataFrame:
-        """Pair each spot with the nearby ones that reach into the time from `before` it until `after` it.
-
-        Both sides carry their `count` and their `earliest` and `latest` instant. Time is part of the join key,
-        in eras so long that a spot's search ends at most one era after any spot it finds.
-        """
-        spots = stage(
-            self.instants.groupBy(*self.spot).agg(
-                F.sum("count").alias("count"), F.min("instant").alias("earliest"), F.max("instant").alias("latest")
-            )
-        )
-        search_start, search_end = F.col("earliest") - before // MICROSECOND, F.col("latest") + after // MICROSECOND
-        era = (before + after + 2 * self.slot) // MICROSECOND
-        here = spots.withColumn("era", floor_div(search_end, era))
-        there = spots.withColumn("era", _two_from(floor_div(F.col("earliest"), era)))
-        return nearby_pairs(here, there, radius_km, ["era", *on]).where(
-            (F.col("their_earliest") <= search_end) & (F.col("their_latest") >= search_start)
-        )
+    def identity(self) -> list[str]:
+        """The columns that identify an instant."""
+        return ["instant", *POINT, *self.kind]
 
-    def with_their_instants(self, pairs: DataFrame) -> DataFrame:
-        """Expand the far side of spot pairs into its instants, again with the prefix ``their_``."""
-        present = pairs.columns
-        shared = [name for name in self.spot if f"their_{name}" not in present]
-        names = {name: name if name in shared else f"their_{name}" for name in self.instants.columns}
-        return pairs.drop("their_count").join(self.instants.toDF(*names.values()), [names[name] for name in self.spot])
+    def probes(self, start: timedelta, end: timedelta, window: timedelta) -> DataFrame:
+        """Each instant as a probe from `start` to `end` after it, once for each `era` that this span touches."""
+        span = {"start": F.col("instant") + start // MICROSECOND, "end": F.col("instant") + end // MICROSECOND}
+        eras = F.explode(F.sequence(_era("start", window), _era("end", window)))
+        return self.instants.withColumns({"probe": F.struct(*self.identity), **span}).withColumn("era", eras)
+
+    def sources(self, window: timedelta, *details: str) -> DataFrame:
+        """Each instant as a source in its `era`, described by its time, the `details` and its point."""
+        source = F.struct("instant", *details, *POINT)
+        return self.instants.withColumns({"source": source, "era": _era("instant", window)})
 
     def per_incident(self, findings: DataFrame, how: str) -> DataFrame:
         """Join each incident with the row found for its instant, in an 'inner' or a 'left' join."""
-        sizes = self.instants.select("instant", *POINT, *self.kind, "count")
+        sizes = self.instants.select(*self.identity, "count")
         return salted_join(self.incidents, findings, sizes, ["incident_key"], how)
 
 
-def _in_square_widths(radius_km: float) -> tuple[Column, Column]:
-    """A square is slightly wider than the circle, so a point's circle lies within the four squares nearest to it."""
-    east, north = map_km()
-    width_km = 2.000001 * radius_km
-    return east / width_km, north / width_km
-
-
-def _in_own_square(rows: DataFrame, radius_km: float) -> DataFrame:
-    x, y = _in_square_widths(radius_km)
-    return rows.withColumns({"square_x": F.floor(x), "square_y": F.floor(y)})
-
-
-def _in_nearest_squares(rows: DataFrame, radius_km: float) -> DataFrame:
-    x, y = _in_square_widths(radius_km)
-    return rows.withColumn("square_x", _two_from(F.floor(x - 0.5))).withColumn("square_y", _two_from(F.floor(y - 0.5)))
+def _era(instant: str, window: timedelta) -> Column:
+    return floor_div(F.col(instant), max(_ERA_SPANS * window // MICROSECOND, 1))
 
 
-def _two_from(number: Column) -> Column:
-    """A generator of the number and the next one."""
-    return F.explode(F.array(number, number + 1))
+def _in_square_widths(radius_km: float) -> tuple[Column, Column]:
+    east, north = map_km()
+    return east / (_SQUARE_RADII * radius_km), north / (_SQUARE_RADII * radius_km)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import HEX_STEPS, is_located, map_km
 from blotter.operators.components import connected_components
-from blotter.operators.joins import attach
-from blotter.operators.proximity import POINT, nearby_pairs
+from blotter.operators.joins import attach, broadcast_if_small
+from blotter.operators.proximity import POINT, SQUARE, in_own_square, in_reached_squares, search
 from blotter.spatial.grid import CELL, FLAT_GRID
 from blotter.storage.scratch import checkpoint
 
@@ -17,7 +19,8 @@ MIN_HOT_COUNT = 2
 CLUSTER_RADIUS_KM = 0.25
 MIN_CORE_NEIGHBORS = 5
 
-# A tile's side as a share of the radius. Its diagonal is then shorter than the radius.
+# A tile's side as a share of the radius. Its diagonal is then shorter than the radius, and a circle reaches at
+# most two tiles away.
 _TILE_SIDE = 0.7
 
 
@@ -58,19 +61,16 @@ def density_clusters(
     points = checkpoint(
         located.groupBy(*POINT).agg(F.count("*").alias("count"), F.min("incident_key").alias("lowest_key"))
     )
-    tile = _node_id(*(F.floor(km / (_TILE_SIDE * radius_km)) for km in map_km()))
+    probes, sources = _as_probes(points), _as_sources(points)
     counted = checkpoint(
-        nearby_pairs(points, points.select(*POINT, "count"), radius_km)
-        .groupBy(*POINT, "lowest_key")
-        .agg(F.sum("their_count").alias("neighbor_count"))
-        .withColumn("core_tile", F.when(F.col("neighbor_count") >= min_neighbors, tile))
+        search(in_reached_squares(probes, radius_km), in_own_square(sources, radius_km), SQUARE, radius_km)
+        .groupBy("probe")
+        .agg(F.sum("count").alias("neighbor_count"))
+        .select("probe.*", "neighbor_count")
+        .withColumn("core_tile", F.when(F.col("neighbor_count") >= min_neighbors, _tile(radius_km)))
     )
     cores = counted.where("core_tile IS NOT NULL")
-    reached = checkpoint(
-        nearby_pairs(counted, cores, radius_km)
-        .select(*POINT, "core_tile", F.col("their_core_tile").alias("node"))
-        .distinct()
-    )
+    reached = checkpoint(_reached_tiles(counted, cores, radius_km))
     clustered = (
         attach(reached, _tile_clusters(cores, reached), ["node"], spread_by=POINT)
         .groupBy(*POINT)
@@ -81,6 +81,33 @@ def density_clusters(
     return attach(located, roles, POINT, spread_by=["incident_key"]).drop(*POINT)
 
 
+def _tile(radius_km: float) -> Column:
+    return _node_id(*(F.floor(km / (_TILE_SIDE * radius_km)) for km in map_km()))
+
+
+def _as_probes(points: DataFrame) -> DataFrame:
+    """Time plays no part here, so everything happens at instant 0."""
+    return points.withColumns({"probe": F.struct("*"), "start": F.lit(0), "end": F.lit(0)})
+
+
+def _as_sources(points: DataFrame) -> DataFrame:
+    return points.withColumns({"source": F.struct(*POINT), "instant": F.lit(0)})
+
+
+def _reached_tiles(points: DataFrame, cores: DataFrame, radius_km: float) -> DataFrame:
+    """Each point with the tiles (`node`) that have a core point near it. A core point asks only for later tiles."""
+    steps = F.array(*(_node_id(F.lit(east), F.lit(north)) for east, north in product(range(-2, 3), repeat=2)))
+    sources = _as_sources(cores).withColumnRenamed("core_tile", "node")
+    asked = (
+        points.select(*POINT, "core_tile", F.explode(steps).alias("step"))
+        .select(*POINT, "core_tile", (_tile(radius_km) + F.col("step")).alias("node"))
+        .where("core_tile IS NULL OR node > core_tile")
+        .join(broadcast_if_small(sources.select("node").distinct()), "node", "left_semi")
+    )
+    found = search(_as_probes(asked), sources, ["node"], radius_km).select("probe.*")
+    return found.unionByName(cores.selectExpr(*POINT, "core_tile", "core_tile AS node"))
+
+
 def _tile_clusters(cores: DataFrame, reached: DataFrame) -> DataFrame:
     """The `cluster_key` of each tile (`node`), given which tiles each point reaches."""
     links = reached.where("core_tile <= node").select("node", F.col("core_tile").alias("neighbor")).distinct()

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import MICROSECOND, dated, from_epoch_micros
-from blotter.functions.conditions import sum_if
 from blotter.functions.text import address_key
 from blotter.operators.frames import union_all
-from blotter.operators.proximity import POINT, Timeline
+from blotter.operators.proximity import POINT, SQUARE, Timeline, in_own_square, in_reached_squares, search
 from blotter.operators.ranking import commonest, ranked
-from blotter.storage.scratch import stage
 
 REPEAT_DAYS = 365
 
@@ -55,72 +53,23 @@ def repeated_addresses(facts: DataFrame, as_of: datetime, days: int = REPEAT_DAY
 
 
 def near_repeats(
-    facts: DataFrame,
-    radius_km: float = NEAR_REPEAT_RADIUS_KM,
-    window: timedelta = NEAR_REPEAT_WINDOW,
-    slot: timedelta = timedelta(days=1),
+    facts: DataFrame, radius_km: float = NEAR_REPEAT_RADIUS_KM, window: timedelta = NEAR_REPEAT_WINDOW
 ) -> DataFrame:
-    """For each located incident, count those of its category nearby and strictly earlier within the window.
-
-    Neighbors become changes of a spot's count over time, and a running sum over those changes gives the count
-    at each of its instants. A shorter `slot` splits a crowded point further.
-    """
-    timeline = Timeline.of(facts, ["offense_category"], slot)
-    probes = timeline.instants.select(*timeline.spot, "instant", F.lit(True).alias("is_probe"))
-    so_far = Window.partitionBy(*timeline.spot).orderBy("instant")
+    """For each located incident, count those of its category nearby and strictly earlier within the window."""
+    timeline = Timeline.of(facts, ["offense_category"])
+    probes, sources = timeline.probes(-window, -MICROSECOND, window), timeline.sources(window)
+    alike = ["era", *timeline.kind]
+    nearby = search(in_reached_squares(probes, radius_km), in_own_square(sources, radius_km), SQUARE + alike, radius_km)
+    on_the_spot = search(probes, sources, POINT + alike, radius_km).selectExpr("probe", "count AS same_point")
     counts = (
-        union_all([_count_changes(timeline, radius_km, window), probes], pad=True)
-        .groupBy(*timeline.spot, "instant")
-        .agg(
-            F.bool_or("is_probe").alias("is_probe"),
-            F.sum("change").alias("change"),
-            sum_if(F.col("same_point"), "change").alias("same_point_change"),
-            F.max("prior").alias("prior"),
-        )
-        .select(
-            "instant",
-            *POINT,
-            *timeline.kind,
-            "is_probe",
-            F.sum("change").over(so_far).alias("prior_count"),
-            F.sum("same_point_change").over(so_far).alias("same_point_count"),
-            F.max("prior").over(so_far).alias("latest_prior"),
-        )
-        .where("is_probe AND prior_count > 0")
-        .drop("is_probe")
+        union_all([nearby.select("probe", "count", "last.instant"), on_the_spot], pad=True)
+        .groupBy("probe")
+        .agg(F.sum("count").alias("priors"), F.sum("same_point").alias("same_point"), F.max("instant").alias("latest"))
+        .select("probe.*", "priors", "same_point", "latest")
     )
     return timeline.per_incident(counts, "left").select(
         "incident_key",
-        F.zeroifnull("prior_count").alias("prior_count"),
-        F.zeroifnull("same_point_count").alias("same_point_count"),
-        from_epoch_micros(F.col("latest_prior")).alias("latest_prior_at"),
-    )
-
-
-def _count_changes(timeline: Timeline, radius_km: float, window: timedelta) -> DataFrame:
-    """Per spot: the `change` of its count at an `instant`, and the time of the `prior` incident that causes it.
-
-    A neighboring spot that precedes every instant of the spot adds its total from the start. The instants of any
-    other neighbor add their count just after they happen and take it back when they leave the window.
-    """
-    reach = window // MICROSECOND
-    precedes_all = (F.col("their_latest") < F.col("earliest")) & (F.col("their_earliest") >= F.col("latest") - reach)
-    links = stage(
-        timeline.spot_pairs(radius_km, window, -MICROSECOND, timeline.kind)
-        .withColumn("same_point", F.expr("latitude = their_latitude AND longitude = their_longitude"))
-        .withColumns({f"their_{name}": F.when(~precedes_all, F.col(f"their_{name}")) for name in (*POINT, "slot")})
-        .groupBy(*timeline.spot, "earliest", "latest", "same_point", "their_latitude", "their_longitude", "their_slot")
-        .agg(F.sum("their_count").alias("their_count"), F.max("their_latest").alias("their_latest"))
-    )
-    totals = links.where("their_slot IS NULL").selectExpr(
-        *timeline.spot, "same_point", "earliest AS instant", "their_count AS change", "their_latest AS prior"
-    )
-    happened, count = F.col("their_instant"), F.col("their_count")
-    entering = F.greatest(happened + 1, "earliest"), count, happened
-    leaving = happened + reach + 1, -count, F.lit(None)
-    single = (
-        timeline.with_their_instants(links.where("their_slot IS NOT NULL"))
-        .select("*", F.stack(F.lit(2), *entering, *leaving).alias("instant", "change", "prior"))
-        .where("instant <= latest")
+        F.zeroifnull("priors").alias("prior_count"),
+        F.zeroifnull("same_point").alias("same_point_count"),
+        from_epoch_micros(F.col("latest")).alias("latest_prior_at"),
     )
-    return totals.union(single.select(*totals.columns))

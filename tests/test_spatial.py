@@ -5,9 +5,13 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.linking.duplicates import probable_duplicates
+from blotter.operators import proximity, range_tree
+from blotter.operators.frames import local_frame
 from blotter.operators.joins import ROWS_PER_SALT
 from blotter.spatial.clusters import density_clusters
 from blotter.spatial.hotspots import priority_scores, sample_points
@@ -117,3 +121,27 @@ def test_a_crowd_at_one_instant_counts_in_full(spark, as_if_large):
     assert priors == {0: 1, 1: crowd, crowd + 1: 1}
     matches = Counter((row.match_count, row.best_match_key) for row in probable_duplicates(incidents).collect())
     assert matches == {(1, "after"): crowd, (crowd, "k0000"): 1}
+
+
+def test_a_dense_crowd_in_many_blocks_is_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "ROWS_PER_BLOCK", 900)
+    monkeypatch.setattr(range_tree, "ROWS_PER_CHUNK", 1)
+    draw = np.random.default_rng(3)
+    north, east = draw.normal(38.9, 0.002, 4000).round(4), draw.normal(-77, 0.002, 4000)
+    time = draw.integers(0, 90, 4000)
+    rows = zip(range(4000), north.tolist(), east.tolist(), time.tolist(), strict=True)
+    crowd = local_frame(spark, "id int, latitude double, longitude double, instant bigint", rows).selectExpr(
+        "*", "0 AS town", "struct(id) AS probe", "struct(instant, id) AS source", "2L AS count"
+    )
+    found = (
+        proximity.search(crowd.selectExpr("*", "instant - 30 AS start", "instant AS end"), crowd, ["town"], 0.25)
+        .groupBy("probe.id")
+        .agg(F.sum("count"), F.min("first")["id"], F.min(F.struct(-F.col("last.instant"), "last.id"))["id"])
+    )
+
+    def expected(one):
+        is_near = np.hypot(86.6 * (east - east[one]), 111.2 * (north - north[one])) <= 0.25
+        near = np.flatnonzero(is_near & (time >= time[one] - 30) & (time <= time[one]))
+        return one, 2 * len(near), near[time[near].argmin()], near[time[near].argmax()]
+
+    assert tuples(found) == list(map(expected, range(4000)))
