@@ -6,87 +6,141 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import weekday_name
-from blotter.functions.text import WORD, words
-from blotter.operators.joins import broadcast_if_small
+from blotter.functions.conditions import constant_map
+from blotter.functions.text import case_key, words
+from blotter.operators.frames import computed_once
+from blotter.operators.joins import broadcast_if_small, join_many_to_many
 from blotter.operators.ranking import top_per_group
 from blotter.storage.scratch import checkpoint
 from blotter.taxonomy.classify import with_titles
 
-# An item is taken to appear at most this many days after its incident.
-MAX_DELAY_DAYS = 3
+MAX_DELAY_DAYS = 4
 
-# The points that each detail earns an item which names the incident's place. They sum to 100.
-EVIDENCE = {"place": 30, "offense": 30, "block": 20, "weekday": 10, "town": 10}
+# The points that each detail earns an item which names the incident's place. A score ends at 100. An item that
+# states another block or hour loses those points instead.
+EVIDENCE = {"place": 30, "offense": 30, "block": 20, "hour": 20, "weekday": 10, "town": 10}
 MIN_SCORE = 60
 
-# Words that say nothing about which offense or which street is meant.
-FILLER_WORDS = ("a", "from", "in", "of", "or", "the", "under", "with")
-ADDRESS_WORDS = ("blk", "block", "district", "unit", "ward", "old", "new")
-COMPASS_WORDS = ("n", "s", "e", "w", "north", "south", "east", "west")
+# Words that say nothing about which offense or which place is meant.
+FILLER_WORDS = ("a", "at", "by", "from", "in", "of", "on", "or", "the", "to", "under", "with")
+ADDRESS_WORDS = ("blk", "block", "district", "unit")
+COMPASS_WORDS = ("n", "s", "e", "w", "ne", "nw", "se", "sw", "north", "south", "east", "west")
 
-_NO_NAME = "|".join([r"\d+", *FILLER_WORDS, *ADDRESS_WORDS, *COMPASS_WORDS])
-_NAME = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{_NO_NAME})(?!{WORD})){WORD}"
+# An item that does not name the offense as the agency does must at least be about police work.
+POLICE_WORDS = ("police", "officers", "detectives", "deputies", "witnesses", "suspect", "arrested")
 
+# Abbreviated street types and reporters' words for offenses, with the word that each stands for.
+SAME_WORDS = {
+    "av": "avenue", "ave": "avenue", "blvd": "boulevard", "cir": "circle", "ct": "court", "dr": "drive",
+    "hwy": "highway", "ln": "lane", "pkwy": "parkway", "pl": "place", "rd": "road", "st": "street", "ter": "terrace",
+    "attack": "assault", "auto": "vehicle", "car": "vehicle", "crash": "accident", "disturbance": "disorderly",
+    "drunk": "dui", "fight": "assault", "fire": "arson", "graffiti": "vandalism", "gun": "weapons",
+    "holdup": "robbery", "killing": "homicide", "mugging": "robbery", "scam": "fraud", "stabbing": "assault",
+}
 
-def match_news(news: DataFrame, facts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+_QUOTED_CASE = r"(?i)\bcase(?:\s+(?:no\.|number))?\s+(#?[a-z]{0,4}[\s-]?\d[\d\s-]*\d)"
+_BLOCK = r"(?i)\b\d+(?=\s+block\b)"
+_HOUR = r"(?i)\b(\d{1,2})(?::\d\d)?\s*([ap])\.?m\b"
+
+
+def match_news(
+    news: DataFrame, facts: DataFrame, min_score: float = MIN_SCORE, max_delay_days: int = MAX_DELAY_DAYS
+) -> DataFrame:
     """Find each news item's incident: `item_id`, `incident_key`, a `score` up to 100 and `look_alikes`.
 
-    `news` has `item_id`, `published_at`, `headline` and `body`. An item can match an incident of the last few
-    days if it names the street (or, where there is no address, the area) and some word of the offense. Items
-    without a good enough match are left out.
+    `news` has `item_id`, `published_at`, `headline` and `body`. An item that quotes a case number matches that case
+    with score 100, however late it appears. Any other can match an incident of the last `max_delay_days` if it names
+    the whole street (or, where there is no address, the area), and the offense or the police. Items without a good
+    enough match are left out.
 
-    Incidents that a reporter would describe in the same words are merged before the join, so a mall does not
-    pair all its incidents with all its news. Their most severe one is returned, and `look_alikes` counts them.
+    Incidents that agree in every scored detail would always tie, so they are scored once. The most severe of them
+    wins, and `look_alikes` counts them.
     """
+    text = F.regexp_replace(F.concat_ws(" . ", "headline", "body"), r"<[^<>]*>|\u00a0", " ")
+    items = news.select("item_id", "published_at", text.alias("text"))
+    candidates = _by_case_number(items, facts).unionByName(_by_details(items, facts, max_delay_days), True)
+    best_first = [F.desc("is_quoted"), F.desc("points"), F.desc("occurred_on"), "incident_key"]
+    best = top_per_group(candidates.where(F.col("points") >= min_score), ["item_id"], best_first, 1)
+    return best.select("item_id", "incident_key", F.least("points", F.lit(100.0)).alias("score"), "look_alikes")
+
+
+def _by_case_number(items: DataFrame, facts: DataFrame) -> DataFrame:
+    quotes = items.select("item_id", F.explode(F.regexp_extract_all("text", F.lit(_QUOTED_CASE))).alias("quote"))
+    cases = facts.groupBy(case_key(F.col("case_number")).alias("case")).agg(*_most_severe())
+    quoted = quotes.select("item_id", case_key(F.col("quote")).alias("case")).join(cases, "case")
+    return quoted.selectExpr("item_id", "incident_key", "look_alikes", "100D AS points", "true AS is_quoted")
+
+
+def _by_details(items: DataFrame, facts: DataFrame, max_delay_days: int) -> DataFrame:
+    """Items and incidents meet on a place's first word and a date. The whole name is checked once per mention."""
     descriptions = checkpoint(_descriptions(facts))
-    known_places = broadcast_if_small(descriptions.select("place").distinct())
+    places = descriptions.select("place").distinct().withColumn("word", F.substring_index("place", " ", 1))
+    stated = {
+        "stated_block": F.regexp_substr("text", F.lit(_BLOCK)),
+        "stated_hour": F.lower(F.regexp_replace(F.regexp_substr("text", F.lit(_HOUR)), _HOUR, "$1$2m")),
+    }
+    worded = computed_once(items, {"words": _plain_words(F.col("text")), "day": F.to_date("published_at"), **stated})
     mentions = (
-        news.withColumn("words", F.array_distinct(words(F.concat_ws(" ", "headline", "body"))))
-        .select("item_id", "words", F.to_date("published_at").alias("day"), F.explode_outer("words").alias("place"))
-        .join(known_places, "place", "left_semi")
+        computed_once(worded, {"names": _padded(_name(F.col("words")))})
+        .select("item_id", "names", F.array_distinct("words").alias("words"), "day", *stated)
+        .withColumn("word", F.explode("words"))
+        .join(broadcast_if_small(places), "word")
+        .where(F.col("names").contains(_padded(F.col("place"))))
     )
-    reportable = descriptions.withColumns(
-        {
-            "offense_words": F.array_except(words(F.col("title")), F.lit(list(FILLER_WORDS))),
-            "weekday": F.lower(weekday_name(F.col("occurred_on"))),
-        }
-    ).withColumn("day", F.explode(F.array(*(F.date_add("occurred_on", days) for days in range(MAX_DELAY_DAYS + 1)))))
-
-    details = ("block", "weekday", "town")
+    days = F.explode(F.sequence("occurred_on", F.date_add("occurred_on", max_delay_days)))
+    names_offense = F.arrays_overlap("words", "offense_words")
     evidence = {
-        "place": F.lit(1),
-        "offense": F.try_divide(F.size(F.array_intersect("words", "offense_words")), F.size("offense_words")),
-        **{name: F.zeroifnull(F.array_contains("words", F.col(name)).cast("int")) for name in details},
+        "place": F.lit(True),
+        "offense": names_offense,
+        "town": F.col("names").contains(_padded(F.col("town"))),
+        "weekday": F.array_contains("words", F.col("weekday")),
     }
-    candidates = (
-        mentions.join(reportable, ["place", "day"])
-        .where(F.arrays_overlap("words", "offense_words"))
-        .withColumn("score", sum(EVIDENCE[name] * found for name, found in evidence.items()))
-        .withColumn("detail", F.size("offense_words"))
+    points = sum(F.when(found, float(EVIDENCE[name])).otherwise(0) for name, found in evidence.items())
+    for name in ("block", "hour"):
+        agrees = F.col(f"stated_{name}") == F.col(name)
+        points += F.when(agrees, EVIDENCE[name]).when(~agrees, -EVIDENCE[name]).otherwise(0)
+    return (
+        join_many_to_many(mentions, descriptions.withColumn("day", days), ["place", "day"], spread_by=["item_id"])
+        .where(names_offense | F.arrays_overlap("words", F.lit(list(POLICE_WORDS))))
+        .select("item_id", "incident_key", "look_alikes", "occurred_on", points.alias("points"))
     )
-    best_first = [F.desc("score"), F.desc("detail"), F.desc("occurred_on"), "incident_key"]
-    best = top_per_group(candidates, ["item_id"], best_first, 1).where(F.col("score") >= min_score)
-    return best.select("item_id", "incident_key", "score", "look_alikes")
 
 
 def _descriptions(facts: DataFrame) -> DataFrame:
     """The distinct ways in which the dated incidents can be told apart in a news item."""
+    street, area, town = (_name(_plain_words(F.col(name))) for name in ("block_address", "area_name", "city"))
+    offense_words = F.array_except(_plain_words(F.concat_ws(" ", "title", "offense_raw")), F.lit(list(FILLER_WORDS)))
     return (
         with_titles(facts.where("occurred_at IS NOT NULL"))
         .groupBy(
-            F.coalesce(_first_name("block_address"), _first_name("area_name")).alias("place"),
+            F.coalesce(street, area).alias("place"),
             F.to_date("occurred_at").alias("occurred_on"),
+            F.expr("concat((hour(occurred_at) + 11) % 12 + 1, if(hour(occurred_at) < 12, 'am', 'pm'))").alias("hour"),
             F.regexp_substr("block_address", F.lit(r"\b\d+\b")).alias("block"),
-            _first_name("city").alias("town"),
-            "title",
-        )
-        .agg(
-            F.max(F.struct("severity_weight", "incident_key"))["incident_key"].alias("incident_key"),
-            F.count("*").alias("look_alikes"),
+            town.alias("town"),
+            offense_words.alias("offense_words"),
         )
+        .agg(*_most_severe())
+        .withColumn("weekday", F.lower(weekday_name(F.col("occurred_on"))))
     )
 
 
-def _first_name(column: str) -> Column:
-    """The first word of a place that is neither a number nor a word common to many places."""
-    return F.regexp_substr(F.lower(column), F.lit(_NAME))
+def _most_severe() -> list[Column]:
+    winner = F.max(F.struct("severity_weight", "incident_key"))["incident_key"]
+    return [winner.alias("incident_key"), F.count("*").alias("look_alikes")]
+
+
+def _plain_words(text: Column) -> Column:
+    same_words = constant_map(SAME_WORDS)
+    return F.transform(words(text), lambda word: F.coalesce(same_words[word], word))
+
+
+def _name(plain_words: Column) -> Column:
+    """The words that name a place, without numbers and words common to many places; null if none is left."""
+    common = [*FILLER_WORDS, *ADDRESS_WORDS, *COMPASS_WORDS]
+    kept = F.filter(plain_words, lambda word: ~word.isin(common) & ~word.rlike(r"^\d+$"))
+    return F.nullif(F.array_join(kept, " "), F.lit(""))
+
+
+def _padded(name: Column) -> Column:
+    return F.concat(F.lit(" "), name, F.lit(" "))

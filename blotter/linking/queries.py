@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.linking.cases import case_groups
 from blotter.linking.duplicates import probable_duplicates
+from blotter.linking.news import match_news
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import MOCO
 
@@ -18,3 +19,9 @@ def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """moco's incidents grouped by shared case numbers, including numbers that corrections replaced."""
     return case_groups(Snapshot(spark, data_dir).raw(MOCO))
+
+
+def match_news_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident that each local news item reports on, by quoted case number or by place, time and offense."""
+    snapshot = Snapshot(spark, data_dir)
+    return match_news(snapshot.news(), snapshot.facts())

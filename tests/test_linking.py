@@ -1,10 +1,14 @@
 """Linking incidents by case number and across agencies, and news items to incidents."""
 
+from pyspark.sql import functions as F
+
+from blotter.functions.text import case_key
 from blotter.linking.cases import case_groups
 from blotter.linking.duplicates import probable_duplicates
-from blotter.linking.news import match_news
+from blotter.linking.news import MAX_DELAY_DAYS, match_news
 from blotter.operators.frames import local_frame
 from blotter.operators.proximity import near_a_border
+from blotter.snapshot import Snapshot
 from tests.builders import NOW, ago, facts, tuples, values
 
 
@@ -52,3 +56,40 @@ def test_news_matches_on_place_offense_and_time(spark, as_if_large):
     ]
     news = local_frame(spark, "item_id string, published_at timestamp_ntz, headline string, body string", items)
     assert tuples(match_news(news, incidents)) == [("detailed", "meant", 100.0, 1), ("vague", "no address", 60.0, 2)]
+
+
+def test_whole_names_hours_and_case_numbers_tell_incidents_apart(spark):
+    hill = {"block_address": "OAK HILL RD", "occurred_at": ago(9)}
+    incidents = facts(
+        spark,
+        hill | {"incident_key": "hill evening"},
+        hill | {"incident_key": "hill morning", "occurred_at": ago(9, hours=9)},
+        hill | {"incident_key": "leaf", "block_address": "OAK LEAF DR"},
+        {"incident_key": "numbered", "case_number": "CR26-17", "occurred_at": ago(400)},
+    )
+    # These news items are made up for the test.
+    texts = {
+        "hill evening": "A theft on <b>Oak Hill</b> Road at 6 p.m.",
+        "hill morning": "THEFT AROUND 9 AM ON OAK HILL RD",
+        "leaf": "A theft on Oak Leaf Drive",
+        "numbered": "Callers should mention case #cr26 17.",
+        "another street": "A theft on Oak Tree Road",
+    }
+    items = [(about, NOW, None, text) for about, text in texts.items()]
+    news = local_frame(spark, "item_id string, published_at timestamp_ntz, headline string, body string", items)
+    found = tuples(match_news(news, incidents, max_delay_days=9), "item_id", "incident_key")
+    assert found == [(about, about) for about in texts if about != "another street"]
+
+
+def test_items_find_the_case_they_quote_even_with_its_number_hidden(spark, large_data_dir):
+    snapshot, quote = Snapshot(spark, large_data_dir), r"(?i)case (#?[a-z]*[ -]?\d[\d -]*\d)"
+    quoting = snapshot.news().withColumn("case", case_key(F.regexp_extract("body", quote, 1))).where("case <> ''")
+    cases = snapshot.facts().withColumn("case", case_key(F.col("case_number")))
+    quoted = quoting.join(cases, "case")
+    truth = set(tuples(quoted, "item_id", "incident_key"))
+    in_time = set(values(quoted.where(F.datediff("published_at", "occurred_at").between(0, MAX_DELAY_DAYS)), "item_id"))
+
+    hidden = quoting.join(cases, "case", "left_semi").withColumn("body", F.regexp_replace("body", quote, ""))
+    found = set(tuples(match_news(hidden, snapshot.facts()), "item_id", "incident_key"))
+    assert len(found & truth) >= 0.85 * len(found)
+    assert len(found & truth) >= 0.85 * len(in_time)
