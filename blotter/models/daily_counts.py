@@ -1,8 +1,8 @@
 """Forecasting each slice's daily counts from the incidents up to a cut-off date.
 
-The model is a Poisson rate: the slice's weekly level times the weekday's share of its week. The level is the
-exponentially weighted estimate over whole weeks. The share is the slice's own, shrunk towards that of all slices,
-so thin slices borrow strength from the rest.
+The model is a Poisson rate: the slice's weekly level times the weekday's share of its week. Both are estimated
+from the whole history, with weights that decay week by week. The share is the slice's own, shrunk towards that of
+all slices, so thin slices borrow strength from the rest.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from blotter.functions.conditions import sum_if
 from blotter.reports.signals import DEFAULT_RULE, SLICE
 from blotter.schema import HISTORY_START
 
-# A slice's level follows the last weeks; its weekly rhythm changes slowly and is learned from months.
+# A slice's level follows the last weeks; its weekly rhythm changes slowly, so there older days count for much longer.
 LEVEL_HALF_LIFE_DAYS = 21
-RHYTHM_WEEKS = 26
+RHYTHM_HALF_LIFE_DAYS = 182
 
 # A slice's own rhythm outweighs that of all slices together once it has more incidents than this.
 RHYTHM_PRIOR_INCIDENTS = 1_000
 
 _WEEKLY_DECAY = 0.5 ** (7 / LEVEL_HALF_LIFE_DAYS)
+_WEEKLY_RHYTHM_DECAY = 0.5 ** (7 / RHYTHM_HALF_LIFE_DAYS)
 
 
 def forecast_slices(facts: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
@@ -48,20 +49,20 @@ def _slice_statistics(facts: DataFrame, cutoff: date, days: int) -> DataFrame:
     """For each slice with a past and each day `ahead`: the sums that the model is fitted from, and what happened."""
     age, ahead = F.col("age"), F.col("ahead")
     is_same_weekday = (age + ahead) % 7 == 0
-    sets_rhythm = age.between(0, 7 * RHYTHM_WEEKS - 1)
     sets_baseline = age.between(0, DEFAULT_RULE.lookback_days - 1)
     return (
         facts.where(dated(F.col("occurred_at"), HISTORY_START, cutoff + timedelta(days=days)))
         .groupBy(*SLICE, days_before(cutoff, F.col("occurred_at")).alias("age"))
         .count()
         .withColumn("discounted", F.col("count") * F.pow(_WEEKLY_DECAY, F.floor(age / 7)))
+        .withColumn("for_rhythm", F.col("count") * F.pow(_WEEKLY_RHYTHM_DECAY, F.floor(age / 7)))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .groupBy(*SLICE, ahead)
         .agg(
             F.max(age).alias("oldest"),
             sum_if(age >= 0, "discounted").alias("discounted"),
-            sum_if(sets_rhythm, "count").alias("on_all_days"),
-            sum_if(sets_rhythm & is_same_weekday, "count").alias("on_weekday"),
+            sum_if(age >= 0, "for_rhythm").alias("on_all_days"),
+            sum_if((age >= 0) & is_same_weekday, "for_rhythm").alias("on_weekday"),
             sum_if(sets_baseline & is_same_weekday, "count").alias("baseline_total"),
             sum_if(age == -ahead, "count").alias("actual_count"),
         )

@@ -1,7 +1,7 @@
 """Forecasting each hexagonal cell's count for the week after a cut-off date.
 
 The model is a linear blend of the cell's recent weekly means, fitted on how well that blend would have predicted
-each of the last `TRAINING_WEEKS`.
+every week of the history, recent weeks counting most.
 """
 
 from __future__ import annotations
@@ -9,70 +9,67 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import dated, days_before
+from blotter.functions.conditions import sum_if
 from blotter.schema import HISTORY_START
 from blotter.spatial.grid import CELL, FLAT_GRID
 from blotter.storage.scratch import checkpoint
 
 # The model's inputs: a cell's mean count over these ranges of weeks before the predicted one.
 LAG_RANGES = ((1, 1), (2, 4), (5, 12))
-TRAINING_WEEKS = 8
+INPUTS = [f"weeks_{first}_to_{last}" for first, last in LAG_RANGES]
+
+# A week's weight in the fit halves with every so many weeks of age.
+HALF_LIFE_WEEKS = 13
 
 
 def forecast_cells(facts: DataFrame, cutoff: date) -> DataFrame:
     """Each known cell's `predicted_count` for the week after `cutoff`, beside its actual and its last week's count."""
-    cells, weeks = checkpoint(_weekly_counts(facts, cutoff + timedelta(days=7))), F.col("weeks")
-    blend = sum(weight * mean for weight, mean in zip(_fit_blend(cells), _lag_means(F.lit(0)), strict=True))
-    return cells.select(
+    weeks = checkpoint(_weeks_with_inputs(facts, cutoff + timedelta(days=7)))
+    blend = sum(weight * F.col(name) for name, weight in zip(INPUTS, _fit_blend(weeks.where("age > 0")), strict=True))
+    return weeks.where("age = 0 AND has_past").select(
         *CELL,
-        weeks[1].alias("last_week_count"),
-        weeks[0].alias("actual_count"),
+        F.col(INPUTS[0]).cast("bigint").alias("last_week_count"),
+        "actual_count",
         F.greatest(blend, F.lit(0.0)).alias("predicted_count"),
     )
 
 
-def _weekly_counts(facts: DataFrame, end: date) -> DataFrame:
-    """The cells that had incidents before the week ending on `end`, with the counts of their `weeks`, newest first."""
-    depth = TRAINING_WEEKS + LAG_RANGES[-1][1]
-    weeks_back = F.least(F.floor(days_before(end, F.col("occurred_at")) / 7), F.lit(depth + 1))
-    weeks = F.transform(F.sequence(F.lit(0), F.lit(depth)), lambda week: F.zeroifnull(F.col("counts")[week]))
+def _weeks_with_inputs(facts: DataFrame, end: date) -> DataFrame:
+    """Per cell and week, by its `age` in weeks before the one ending on `end`: the `actual_count` and the `INPUTS`.
+
+    Each count is sent to the weeks that it is an input of, and to the last week, which every cell needs. A week
+    that receives nothing has only zeros and would add nothing to the fit.
+    """
+    reached = F.sequence(F.greatest(F.col("own_age") - LAG_RANGES[-1][1], F.lit(0)), "own_age")
+    lag = F.col("own_age") - F.col("age")
+    means = (sum_if(lag.between(first, last), "count") / (last - first + 1) for first, last in LAG_RANGES)
     return (
         FLAT_GRID.with_cells(facts.where(dated(F.col("occurred_at"), HISTORY_START, end)))
-        .groupBy(*CELL, weeks_back.cast("int").alias("weeks_back"))
+        .groupBy(*CELL, F.floor(days_before(end, F.col("occurred_at")) / 7).cast("int").alias("own_age"))
         .count()
-        .groupBy(*CELL)
+        .withColumn("age", F.explode(F.array_union(reached, F.lit([0]))))
+        .groupBy(*CELL, "age")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("weeks_back", "count"))).alias("counts"),
-            F.max("weeks_back").alias("oldest"),
+            sum_if(lag == 0, "count").alias("actual_count"),
+            F.bool_or(lag > 0).alias("has_past"),
+            *(mean.alias(name) for name, mean in zip(INPUTS, means, strict=True)),
         )
-        .where("oldest > 0")
-        .select(*CELL, weeks.alias("weeks"))
     )
 
 
-def _lag_means(target: Column) -> list[Column]:
-    """The model's inputs for the week that lies `target` weeks back."""
-    weeks = F.col("weeks")
-    lag_lists = (range(first, last + 1) for first, last in LAG_RANGES)
-    return [sum(weeks[target + lag] for lag in lags) / len(lags) for lags in lag_lists]
-
-
-def _fit_blend(cells: DataFrame) -> list[float]:
+def _fit_blend(weeks: DataFrame) -> list[float]:
     """Weighted least squares: Spark sums the normal equations, which leaves a 3 by 3 system to solve.
 
     The variance of a count grows with its mean, so busy cells are weighted down and do not decide the fit alone.
     A slight ridge towards equal weights keeps the system solvable when there is little history.
     """
-    inputs = {f"x{number}": mean for number, mean in enumerate(_lag_means(F.col("target")))}
-    examples = (
-        cells.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_WEEKS))))
-        .withColumns({**inputs, "y": F.col("weeks")[F.col("target")]})
-        .withColumn("weight", 1 / (1 + F.greatest(*inputs)))
-    )
-    sums = (F.sum(F.col("weight") * F.col(row) * F.col(column)) for row in inputs for column in [*inputs, "y"])
-    equations = np.array([total or 0.0 for total in examples.agg(*sums).first()]).reshape(len(inputs), -1)
+    examples = weeks.withColumn("weight", F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS) / (1 + F.greatest(*INPUTS)))
+    columns = [*INPUTS, "actual_count"]
+    sums = (F.sum(F.col("weight") * F.col(row) * F.col(column)) for row in INPUTS for column in columns)
+    equations = np.array([total or 0.0 for total in examples.agg(*sums).first()]).reshape(len(INPUTS), -1)
     gram, moments = equations[:, :-1], equations[:, -1]
-    return np.linalg.solve(gram + np.eye(len(inputs)), moments + 1 / len(inputs)).round(6).tolist()
+    return np.linalg.solve(gram + np.eye(len(INPUTS)), moments + 1 / len(INPUTS)).round(6).tolist()

@@ -14,7 +14,7 @@ from blotter.models.profiles import place_types
 from blotter.models.weekly_cells import forecast_cells
 from blotter.operators.frames import local_frame
 from blotter.snapshot import Snapshot
-from tests.builders import facts, tuples, values
+from tests.builders import NOW, ago, facts, tuples, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -75,6 +75,16 @@ def test_forecasts_do_not_look_past_their_cutoff(spark, data_dir, forecast):
     assert min(without["predicted_count"].to_pylist()) >= 0
 
 
+@pytest.mark.parametrize("forecast", [forecast_slices, forecast_cells])
+def test_weeks_of_over_a_year_ago_affect_the_fit(spark, forecast):
+    point = {"latitude": 38.9, "longitude": -77.0}
+    lately = [point | {"occurred_at": ago(days)} for days in [*range(100), *range(7), 900]]
+    long_ago = [point | {"occurred_at": ago(7 * weeks)} for weeks in range(60, 70) for _ in range(80)]
+    forecasts = (forecast(facts(spark, *rows), NOW.date()) for rows in (lately, lately + long_ago))
+    without, with_them = (max(values(rows, "predicted_count")) for rows in forecasts)
+    assert abs(with_them - without) > 0.01 * without
+
+
 def test_place_types_are_compact_and_settled(spark, large_data_dir):
     cells = queries.cluster_cell_profiles(spark, large_data_dir).collect()
     shares, clusters = np.array([cell.shares for cell in cells]), np.array([cell.cluster_no for cell in cells])
