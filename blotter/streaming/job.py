@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.schema import STORED_FACT_COLUMNS, ddl
@@ -14,6 +16,16 @@ from blotter.storage.table import Table
 
 Streams = Mapping[str, DataFrame]
 
+# No row is dropped for being late, so state never expires. It is kept on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job whose progress and tables lie in one folder. Starting it on that folder again resumes it."""
@@ -48,7 +60,9 @@ class StreamJob(ABC):
         """Run a batch `every` so often, such as "1 minute"; by default, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = self.folder / "_progress"
-        return self.writer(streams).option("checkpointLocation", progress.path).trigger(**trigger).start()
+        writer = self.writer(streams).option("checkpointLocation", progress.path).trigger(**trigger)
+        with _default_settings(self.folder.spark, STATE_SETTINGS):
+            return writer.start()
 
 
 def incident_input(*columns: str) -> dict[str, dict[str, str]]:
@@ -64,3 +78,17 @@ def has_batch(table: Table, batch_id: int) -> bool:
 def batch_notes(batch_id: int) -> Document:
     """The notes to publish with a batch's rows, for `has_batch`."""
     return {"batch_id": batch_id}
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, the settings that the caller has not chosen. A stream keeps those it starts with."""
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -10,6 +10,7 @@ from blotter.storage.files import unique_name
 from blotter.streaming.alerts import AddressBursts, SpikeAlerts
 from blotter.streaming.counts import CorrectedDailyCounts, SlidingHotspots
 from blotter.streaming.ingest import DropRepeats, LandPages, UpsertFacts
+from blotter.streaming.job import STATE_SETTINGS
 from tests.builders import NOW, ago, facts, features, millis, raw, responses, tuples, values
 
 
@@ -104,3 +105,13 @@ def test_a_late_report_bridges_two_bursts(spark, folder, deliver):
     assert tuples(apart, *columns) == [(ago(9), ago(8), 3)]
     joined = deliver(job, "incidents", at_the_mall(ago(5)), crash=True)
     assert tuples(joined, *columns) == [(ago(9), ago(2), 5)]
+
+
+def test_state_lies_in_rocksdb_and_the_session_keeps_its_settings(spark, folder):
+    job, inbox = DropRepeats(folder / "job", PWC), folder / "inbox"
+    raw(spark, PWC, {}).write.parquet((inbox / PWC.name).path)
+    stream = job.start(job.file_streams(inbox))
+    stream.awaitTermination()
+
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
