@@ -52,9 +52,9 @@ class Extent:
         }[name]
         return Period(name, max(start, self.first), last, granularity, jurisdiction, category)
 
-    def presets(self) -> list[Period]:
-        """All presets, without filters."""
-        return [self.preset(name) for name in PRESETS]
+    def presets(self, jurisdiction: str | None = None, category: str | None = None) -> list[Period]:
+        """All presets under the same filters."""
+        return [self.preset(name, jurisdiction, category) for name in PRESETS]
 
     def months(
         self, name: str, one: str, other: str, jurisdiction: str | None = None, category: str | None = None

@@ -1,4 +1,4 @@
-"""The reports, run on a snapshot's fact table."""
+"""The reports, run on a snapshot's fact table. The trend reports can be narrowed to a jurisdiction and a category."""
 
 from __future__ import annotations
 
@@ -44,10 +44,16 @@ def data_extent(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_T
     return trends.data_extent(trends.trend_counts(_facts(spark, data_dir), as_of))
 
 
-def preset_volume_series(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def preset_volume_series(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """Gap-free volume and per-capita rate per jurisdiction for the four preset periods."""
     history = _history(spark, data_dir, as_of)
-    return history.volume_series(history.extent.presets()).selectExpr(
+    return history.volume_series(history.extent.presets(jurisdiction, category)).selectExpr(
         "period AS preset", "bucket_start", "jurisdiction", "incident_count", "per_100k"
     )
 
@@ -66,34 +72,66 @@ def custom_range_series(
     )
 
 
-def volume_table(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def volume_table(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """Month by jurisdiction over the full history, as counts and as rates."""
     history = _history(spark, data_dir, as_of)
-    return history.volume_table(history.extent.preset("all")).withColumnRenamed("bucket_start", "month_start")
+    period = history.extent.preset("all", jurisdiction, category)
+    return history.volume_table(period).withColumnRenamed("bucket_start", "month_start")
 
 
-def period_totals(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def period_totals(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """Totals, shares, daily means and rates of each preset period."""
     history = _history(spark, data_dir, as_of)
-    return history.period_totals(history.extent.presets()).withColumnRenamed("period", "preset")
+    return history.period_totals(history.extent.presets(jurisdiction, category)).withColumnRenamed("period", "preset")
 
 
-def category_deltas(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def category_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """Each category's total in each preset period against the period before."""
     history = _history(spark, data_dir, as_of)
-    return history.category_deltas(history.extent.presets()).withColumnRenamed("period", "preset")
+    return history.category_deltas(history.extent.presets(jurisdiction, category)).withColumnRenamed("period", "preset")
 
 
-def category_crosstab(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def category_crosstab(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """Category by jurisdiction for each preset period."""
     history = _history(spark, data_dir, as_of)
-    return history.category_crosstab(history.extent.presets()).withColumnRenamed("period", "preset")
+    crosstab = history.category_crosstab(history.extent.presets(jurisdiction, category))
+    return crosstab.withColumnRenamed("period", "preset")
 
 
-def peak_buckets(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def peak_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    jurisdiction: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     """The busiest day, week or month of each preset period."""
     history = _history(spark, data_dir, as_of)
-    return history.peak_buckets(history.extent.presets()).withColumnRenamed("period", "preset")
+    return history.peak_buckets(history.extent.presets(jurisdiction, category)).withColumnRenamed("period", "preset")
 
 
 def weekly_kpi_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -201,9 +239,17 @@ def search_incidents(
     return found.select("query", "incident_key", "occurred_at", "title")
 
 
-def event_log_pages(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The recent incidents cut into stable pages of 60 under each sort order."""
-    return browse.all_pages(_recent(spark, data_dir, as_of))
+def event_log_pages(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    view: IncidentFilter | None = None,
+    query: str = "",
+) -> DataFrame:
+    """The recent incidents, or those under a filter and a search, cut into stable pages of 60 for each sort order."""
+    facts = _facts(spark, data_dir)
+    incidents = facts.where(view.condition(as_of)) if view else recent(facts, as_of)
+    return browse.all_pages(browse.search(incidents, [query]) if query else incidents)
 
 
 def incident_cards(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -16,6 +16,10 @@ def ago(days=0, **smaller_units):
     return NOW - timedelta(days=days, **smaller_units)
 
 
+def day(days_ago):
+    return ago(days_ago).date()
+
+
 def millis(moment):
     """A time as ArcGIS services give it."""
     return str((moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1))

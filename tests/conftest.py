@@ -3,11 +3,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.operators.joins import BROADCAST_LIMIT_SETTING
+from blotter.schema import OFFENSE_MAP_COLUMNS
 from blotter.session import create_session
+from blotter.sources.feeds import FEEDS
 from blotter.storage.files import Folder
+from tests.builders import table
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +44,19 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a named query on a snapshot of the given tables. The other raw tables and the offense map are empty."""
+
+    def run(query, *arguments, **given):
+        columns = {"dim_offense_map": OFFENSE_MAP_COLUMNS} | {f"raw_{feed.name}": feed.raw_columns for feed in FEEDS}
+        for name, rows in ({name: table(spark, columns[name], []) for name in columns} | given).items():
+            pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+        return query(spark, str(tmp_path), *arguments)
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -36,6 +36,46 @@ CLASSES = {
     },
 }
 
+# Every keyword as a label of its own, with its category and severity under the rules of moco, pgc and fairfax.
+KEYWORD_CLASSES = {
+    "HOMICIDE|MURDER": ("homicide 10", "homicide 10", "homicide 10"),
+    "MANSLAUGHTER": ("homicide 10", "other 1", "homicide 10"),
+    "RAPE|SEX": ("sexual 9", "sexual 9", "sexual 9"),
+    "SODOMY|FONDLING": ("sexual 9", "other 1", "sexual 9"),
+    "AGGRAVATED ASSAULT": ("violent 8", "violent 5", "violent 8"),
+    "AGGRAVATED": ("other 1", "other 1", "violent 8"),
+    "SHOOTING": ("other 1", "violent 8", "other 1"),
+    "ROBBERY": ("violent 7", "violent 7", "violent 7"),
+    "CARJACK": ("vehicle 7", "vehicle 7", "vehicle 7"),
+    "ARSON": ("property 6", "property 6", "property 6"),
+    "ASSAULT": ("violent 5", "violent 5", "violent 5"),
+    "KIDNAP": ("violent 5", "other 1", "violent 5"),
+    "INTIMIDATION": ("violent 1", "other 1", "violent 1"),
+    "WEAPON": ("violent 4", "violent 4", "violent 4"),
+    "BURGLARY": ("property 5", "property 5", "property 5"),
+    "BREAKING": ("other 1", "property 5", "property 5"),
+    "B & E": ("other 1", "property 5", "other 1"),
+    "MOTOR VEHICLE THEFT": ("vehicle 4", "property 3", "vehicle 4"),
+    "FROM MOTOR VEHICLE": ("vehicle 3", "other 1", "vehicle 1"),
+    "THEFT FROM AUTO": ("property 3", "vehicle 3", "property 3"),
+    "AUTO, STOLEN|STOLEN VEHICLE": ("property 1", "vehicle 4", "property 4"),
+    "STOLEN": ("property 1", "other 1", "property 4"),
+    "THEFT|LARCENY": ("property 3", "property 3", "property 3"),
+    "SHOPLIFT": ("property 1", "other 1", "other 1"),
+    "FRAUD|VANDALISM": ("property 1", "property 1", "property 3"),
+    "VANDAL": ("other 1", "property 1", "property 3"),
+    "DESTRUCTION": ("property 1", "other 1", "property 3"),
+    "COUNTERFEIT|EMBEZZLE|EXTORT": ("other 1", "other 1", "property 1"),
+    "DRUG|NARCOTIC|DUI": ("disorder 2", "disorder 2", "disorder 2"),
+    "NARCOT": ("other 1", "disorder 2", "disorder 2"),
+    "LIQUOR": ("disorder 2", "other 1", "disorder 2"),
+    "ALCOHOL": ("other 1", "disorder 1", "other 1"),
+    "DISORDERLY": ("disorder 2", "disorder 1", "disorder 2"),
+    "DISORDER": ("other 1", "disorder 1", "disorder 2"),
+    "PROSTITUTION|GAMBLING": ("disorder 1", "other 1", "disorder 2"),
+    "PORNOGRAPHY": ("other 1", "other 1", "disorder 1"),
+}
+
 
 def labelled(spark, labels):
     return local_frame(spark, "offense_raw string", [[label] for label in labels])
@@ -50,6 +90,13 @@ def test_the_first_matching_rule_wins(spark, source):
     assert classes(classify_by_keywords(labelled(spark, CLASSES[source]), TAXONOMIES[source])) == CLASSES[source]
 
 
+@pytest.mark.parametrize(("column", "source"), [(0, "moco"), (1, "pgc"), (2, "fairfax"), (2, "pwc")])
+def test_every_keyword_by_itself(spark, column, source):
+    expected = {label: row[column] for labels, row in KEYWORD_CLASSES.items() for label in labels.split("|")}
+    found = classes(classify_by_keywords(labelled(spark, expected), TAXONOMIES[source]))
+    assert {label: f"{category} {severity}" for label, (category, severity) in found.items()} == expected
+
+
 def test_seeding_updates_built_in_codes_and_keeps_additions(spark):
     stored = [("dc", "ROBBERY", "other", 2), ("dc", "PIRACY", "violent", 6), ("moco", "robbery", "violent", 7)]
     offense_map = seeded(seeded(local_frame(spark, ddl(OFFENSE_MAP_COLUMNS), stored)))
