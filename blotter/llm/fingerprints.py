@@ -59,7 +59,11 @@ def add_fingerprints(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) ->
 
     Case and white space count. A null text is empty, and an empty text has only empty slots.
     """
-    return with_analysis(docs, "fingerprint string", lambda texts: {"fingerprint": sketch.fingerprints(texts)}, _CHUNK_BYTES)
+
+    def fingerprint(texts: pa.Array) -> dict[str, list[str]]:
+        return {"fingerprint": sketch.fingerprints(texts)}
+
+    return with_analysis(docs, "fingerprint string", fingerprint, _CHUNK_BYTES)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -193,7 +193,8 @@ def _learn(parameters: np.ndarray, examples: pa.RecordBatch, code: np.ndarray) -
     weights, squares, right_answers = _parts(parameters)
     features = _WordFeatures.of(words := Words.of(examples["text"].cast(pa.string())))
     doc, place = ragged.owners(words.counts), ragged.ranges(0, words.counts)
-    starts, lengths = ragged.runs(doc, np.searchsorted(np.cumsum(_SNIPPET_WORDS), place % _SNIPPET_WORDS.sum(), "right"))
+    snippet = np.searchsorted(np.cumsum(_SNIPPET_WORDS), place % _SNIPPET_WORDS.sum(), "right")
+    starts, lengths = ragged.runs(doc, snippet)
     labels = examples["label"].to_numpy()[doc[starts]]
     shuffled = np.random.default_rng(0).permutation(len(starts))
     for batch in np.array_split(shuffled, max(len(shuffled) // _BATCH_SNIPPETS, min(len(shuffled), 16), 1)):

@@ -91,7 +91,8 @@ def similar_sets(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each set from `first_probe` on, its partners in this band among the earlier of the first `indexed` sets."""
     subsets = Subsets.of(sets, np.full(len(sets.sizes), band), bands)
-    holders, starts, lengths, lists_per_set = _chosen_lists(sets, subsets, bands.max_difference(sets.sizes, band), indexed)
+    differences = bands.max_difference(sets.sizes, band)
+    holders, starts, lengths, lists_per_set = _chosen_lists(sets, subsets, differences, indexed)
     list_bounds = ragged.offsets(lists_per_set)
     overlaps = _Overlaps(sets)
     for probe in (first_probe + np.flatnonzero(lists_per_set[first_probe:])).tolist():

@@ -122,7 +122,11 @@ def train_quality_model(
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the whole `text` is good. A null or blank text gets the intercept's."""
     shared = share_model(docs, weights)
-    return with_analysis(docs, "score double", lambda texts: {"score": sigmoid(SparseVectors.of(texts).dot(shared.value))})
+
+    def score(texts: pa.Array) -> dict[str, np.ndarray]:
+        return {"score": sigmoid(SparseVectors.of(texts).dot(shared.value))}
+
+    return with_analysis(docs, "score double", score)
 
 
 def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:

@@ -200,7 +200,8 @@ def _characters_per_word(vocabulary: pa.Array) -> np.ndarray:
 
 def _character_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text, a histogram of the character classes and the number of `SYMBOLS`."""
-    *classes, symbols = (ragged.sums(row.take(words.codes), words.counts) for row in _characters_per_word(words.vocabulary))
+    per_word = _characters_per_word(words.vocabulary)
+    *classes, symbols = (ragged.sums(row.take(words.codes), words.counts) for row in per_word)
     return np.column_stack(classes), symbols
 
 

@@ -52,8 +52,9 @@ class TextEncoder:
             return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int64)
         words = Words.of(texts)
         ids = self._vocabulary_ids(words.vocabulary)
-        starts, lengths = ids.offsets.to_numpy()[words.codes], np.diff(ids.offsets.to_numpy())[words.codes]
-        return ids.values.to_numpy()[ragged.ranges(starts, lengths)], ragged.sums(lengths.astype(np.int64), words.counts)
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        starts, lengths = bounds[words.codes], np.diff(bounds)[words.codes]
+        return ids.values.to_numpy()[ragged.ranges(starts, lengths)], ragged.sums(lengths, words.counts)
 
     def _vocabulary_ids(self, vocabulary: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known_words, value_set=vocabulary)

@@ -110,7 +110,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
 
     assert kept.dtypes == docs.dtypes
     found = [(doc_id, text and text.lower()) for doc_id, text in tuples(kept, "doc_id", "text")]
-    assert found == [(None, "no id"), (3, f"{long_text} more"), *sorted([(7, other), (7, "unrelated")]), *[(8, None)] * 2]
+    same_id = sorted([(7, other), (7, "unrelated")])
+    assert found == [(None, "no id"), (3, f"{long_text} more"), *same_id, (8, None), (8, None)]
 
 
 def test_a_similarity_of_exactly_the_threshold_links():

@@ -52,7 +52,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark, as_if_large):
     docs = with_clashes(documents(spark, *texts), "ids", "group", "length", "draw")
     pieces = cut_into_pieces(docs.repartition(3), tokenizer_path(TOKENIZER_FILE), END, 128, docs_per_group=200)
     packed = pack_pieces(pieces, 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     restored, expected = defaultdict(list), [[*ids, END] for ids in plain_ids(TOKENIZER_FILE, texts)]
     for piece in packed.orderBy("doc_id", "start").collect():

@@ -19,6 +19,10 @@ STATED_QUERIES = {
 }
 
 
+def beside(spark, data_dir, query, table):
+    return query(spark, data_dir).join(queries.read_table(spark, data_dir, table), "doc_id")
+
+
 def share(rows, condition):
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
@@ -29,17 +33,17 @@ def test_query_returns_what_its_statement_does(spark, data_dir, query):
 
 
 def test_held_out_languages_are_recognized(spark, data_dir):
-    predicted = queries.document_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    predicted = beside(spark, data_dir, queries.document_languages, "documents")
     assert share(predicted.where("held_out"), "lang_pred = lang") >= 0.99
 
 
 def test_held_out_quality_is_predicted(spark, data_dir):
-    scored = queries.document_quality(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+    scored = beside(spark, data_dir, queries.document_quality, "labels")
     assert share(scored.where("held_out"), "predicted = quality") >= 0.97
 
 
 def test_the_rules_agree_with_the_labels_on_texts_that_are_long_enough(spark, data_dir):
-    judged = queries.quality_rule_verdicts(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+    judged = beside(spark, data_dir, queries.quality_rule_verdicts, "labels")
     assert share(judged.where("n_words >= 50"), "kept = (quality = 1)") >= 0.99
 
 

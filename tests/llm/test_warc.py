@@ -90,4 +90,5 @@ def test_a_damaged_archive_keeps_the_records_before_the_damage(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_tables_with_nothing_in_them(spark, tmp_path, rows):
     *_, records = round_trip(pages(spark, *rows), tmp_path)
-    assert tuples(warc.resolve_revisits(records, size=F.length("payload")), "page_id", "size") == [(None, 0)] * len(rows)
+    resolved = warc.resolve_revisits(records, size=F.length("payload"))
+    assert tuples(resolved, "page_id", "size") == [(None, 0)] * len(rows)
