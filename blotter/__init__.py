@@ -1,3 +1,3 @@
 """Blotter: police incident feeds turned into one warehouse, its reports and its map layers, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -27,6 +27,12 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other inputs behind a frame, without running it. An input of unknown size is huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a generator, which keeps them a step of their own.
 

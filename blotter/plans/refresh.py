@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import wall_clock
-from blotter.operators.frames import union_all
+from blotter.operators.frames import local_frame, union_all
 from blotter.publish.site import export_site
 from blotter.reports.windows import RECENT_DAYS
 from blotter.session import run_together
@@ -27,6 +27,11 @@ from blotter.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORT_COLUMNS = """
+    source string, landed_rows bigint, raw_rows bigint, watermark_at timestamp_ntz, fact_rows bigint,
+    severity_sum bigint, failed_runs bigint, exit_code int
+"""
+
 
 def refresh(
     spark: SparkSession, input_dir: str, state_dir: str, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID
@@ -95,17 +100,12 @@ def last_run_report(warehouse: Warehouse) -> DataFrame:
         raise LookupError("the warehouse has not finished a run yet")
     ingested = {feed: Ingested(**run["feeds"][feed.name]) for feed in FEEDS if feed.name in run["feeds"]}
     totals = warehouse.facts.totals()
+    sources = union_all(warehouse.raw(feed).select(F.lit(feed.name).alias("source")) for feed in ingested)
+    raw_rows = dict(sources.groupBy("source").count().collect())
+
+    def report(feed: Feed, outcome: Ingested) -> tuple:
+        landing = outcome.landed_rows, raw_rows.get(feed.name, 0), warehouse.watermarks.of(feed)
+        facts = totals[f"{feed.name}_rows"], totals[f"{feed.name}_severity"]
+        return feed.name, *landing, *facts, outcome.failed_runs, run["exit_code"]
 
-    def report(feed: Feed, outcome: Ingested) -> DataFrame:
-        return warehouse.raw(feed).agg(
-            F.lit(feed.name).alias("source"),
-            F.lit(outcome.landed_rows).cast("bigint").alias("landed_rows"),
-            F.count("*").alias("raw_rows"),
-            wall_clock(warehouse.watermarks.of(feed)).alias("watermark_at"),
-            F.lit(totals[f"{feed.name}_rows"]).cast("bigint").alias("fact_rows"),
-            F.lit(totals[f"{feed.name}_severity"]).cast("bigint").alias("severity_sum"),
-            F.lit(outcome.failed_runs).cast("bigint").alias("failed_runs"),
-            F.lit(run["exit_code"]).alias("exit_code"),
-        )
-
-    return union_all(report(feed, outcome) for feed, outcome in ingested.items())
+    return local_frame(warehouse.spark, _REPORT_COLUMNS, starmap(report, ingested.items()))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import local_frame
+from blotter.operators.frames import input_bytes, local_frame
 from blotter.storage.files import Document, Folder, Journal, unique_name
 
 # Months are numbers like 202606. Typo years share the first and the last one, and rows without a time the first.
 FIRST_MONTH, LAST_MONTH = 201512, 210001
 
-# For each month of a version, the part that holds its folder.
+# A write with less input than this puts each year into one folder, as monthly files would be tiny.
+MIN_BYTES_FOR_MONTHS = 256 << 20
+
+# For each month of a version, the folder that holds it.
 Layout = dict[int, str]
 
 
@@ -29,9 +32,9 @@ def months_from(day: date) -> range:
 
 
 class MonthlyTable:
-    """Rows under ``<part>/month=<month>/``, sorted by `time`. The newest journal entry names each month's part.
+    """Rows under ``<part>/period=<month>/``, sorted by `time`. The newest journal entry names each month's folder.
 
-    A month always lies in one part, so a reader scans files and has no updates to apply. Writing and publishing
+    A month always lies in one folder, so a reader scans files and has no updates to apply. Writing and publishing
     are separate steps, between which the written rows can be audited.
     """
 
@@ -47,37 +50,38 @@ class MonthlyTable:
         """The notes published with the current version."""
         return (self._journal.latest() or {}).get("notes", {})
 
-    def layout(self) -> Layout:
-        """Where the current version lies."""
-        return dict((self._journal.latest() or {"months": []})["months"])
+    def layout(self, months: Collection[int] | None = None) -> Layout:
+        """Where the current version lies: all of it, or the given months and those that share a folder with them."""
+        whole = dict((self._journal.latest() or {"months": []})["months"])
+        folders = {folder for month, folder in whole.items() if months is None or month in months}
+        return {month: folder for month, folder in whole.items() if folder in folders}
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The current version, or some months of it; no file of another month is listed or opened."""
-        return self.scan({month: part for month, part in self.layout().items() if months is None or month in months})
+        """The current version, or the folders of some months; no other file is listed or opened."""
+        return self.scan(self.layout(months))
 
     def scan(self, layout: Layout) -> DataFrame:
         """The rows of a layout, published or not. Later writes do not affect them."""
         if not layout:
             return local_frame(self._folder.spark, self._schema)
-        paths = ((self._folder / part / f"month={month}").path for month, part in layout.items())
+        paths = sorted({(self._folder / name).path for name in layout.values()})
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
     def write(self, rows: DataFrame, /, **totals: Column) -> tuple[Layout, Document]:
         """Write a new part; return its layout and `totals` over its rows. A large month is spread over many files."""
-        part, observation = unique_name("part"), Observation()
+        part, observation, month = unique_name("part"), Observation(), month_of(self._time)
         measures = (value.alias(name) for name, value in totals.items())
         (
-            rows.withColumn("month", month_of(self._time))
-            .hint("rebalance", "month")
-            .observe(observation, F.collect_set("month").alias("months"), *measures)
-            .sortWithinPartitions("month", self._time)
-            .write.parquet((self._folder / part).path, partitionBy="month")
+            rows.withColumn("period", month if input_bytes(rows) >= MIN_BYTES_FOR_MONTHS else F.floor(month / 100))
+            .hint("rebalance", "period")
+            .observe(observation, F.collect_set(F.struct(month, "period")).alias("months"), *measures)
+            .sortWithinPartitions("period", self._time)
+            .write.parquet((self._folder / part).path, partitionBy="period")
         )
         observed = observation.get
-        return dict.fromkeys(observed.pop("months"), part), observed
+        return {month: f"{part}/period={period}" for month, period in observed.pop("months")}, observed
 
-    def publish(self, written: Layout, notes: Document, replaced: Iterable[int] | None = None) -> None:
-        """Put `written` in place of the `replaced` months, or of the whole table."""
-        current = self.layout()
-        kept = {} if replaced is None else {month: current[month] for month in current.keys() - replaced}
+    def publish(self, written: Layout, notes: Document, replaced: Collection[int] | None = None) -> None:
+        """Put `written` in place of all that `read` returns for the `replaced` months, or of the whole table."""
+        kept = dict(self.layout().items() - self.layout(replaced).items())
         self._journal.append({"months": sorted((kept | written).items()), "notes": notes})

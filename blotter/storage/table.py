@@ -93,7 +93,7 @@ class Table:
             return local_frame(spark, self.schema)
         if buckets is None or 2 * len(buckets) > KEY_BUCKETS:
             return spark.read.schema(self.schema).parquet(*paths)
-        is_wanted = f"key_bucket IN ({', '.join(map(str, buckets))}) OR key_bucket IS NULL"
+        is_wanted = f"key_bucket IN ({', '.join(map(str, buckets))})"
         return spark.read.schema(f"{self.schema}, key_bucket int").parquet(*paths).where(is_wanted).drop("key_bucket")
 
     def _combined(self, parts: Sequence[str]) -> DataFrame:

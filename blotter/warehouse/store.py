@@ -82,7 +82,7 @@ class Warehouse:
 
     def seed_offense_map(self) -> DataFrame:
         """Upsert the built-in offense codes into the stored map, creating it if absent, and return the map."""
-        self._offense_map.replace(seeded(self.offense_map()), audit=lambda rows: gate(offense_map_violations(rows)))
+        self._offense_map.replace(seeded(self.offense_map()), audit=_audit_offense_map)
         return self._offense_map.read()
 
     def load(self, as_of: datetime, *, full: bool = False) -> dict[str, int]:
@@ -122,3 +122,8 @@ class Warehouse:
 
     def _last_batch(self, feed: Feed) -> int:
         return self.raw_zone.last_landing(feed) or (0 if feed in self._start.raw_tables else _NOTHING)
+
+
+def _audit_offense_map(rows: DataFrame) -> None:
+    """The map is kept by hand, so one task checks it faster than a shuffle would."""
+    gate(offense_map_violations(rows.coalesce(1)))

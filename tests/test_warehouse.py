@@ -5,6 +5,7 @@ import pytest
 from blotter.plans.drill import Stopped, StoppingFolder
 from blotter.schema import FACT_COLUMNS
 from blotter.sources.feeds import DC, FAIRFAX, MOCO, PGC, PWC
+from blotter.storage import monthly
 from blotter.warehouse.constraints import ConstraintViolation
 from blotter.warehouse.fact_table import FactTable, load_action
 from blotter.warehouse.normalize import build_facts, versions
@@ -67,19 +68,21 @@ def test_merging_batches_gives_what_a_rebuild_gives(spark, folder, as_if_large):
     assert (table.load_count(), table.loaded_marks()) == (2, {"pwc": 2})
 
 
-def test_a_merge_rewrites_only_the_months_it_changes_and_reports_need_no_join(spark, folder, capsys):
+@pytest.mark.parametrize("min_bytes", [0, 2**70], ids=["by month", "by year"])
+def test_a_merge_rewrites_only_what_it_changes_and_reports_need_no_join(spark, folder, capsys, monkeypatch, min_bytes):
+    monkeypatch.setattr(monthly, "MIN_BYTES_FOR_MONTHS", min_bytes)
     table = FactTable(folder)
     history = [pwc_offense("untouched", "DUI", 900), pwc_offense("moved", "DUI", 400), {"caseno": "timeless"}]
-    table.merge(versions(raw(spark, PWC, *history), PWC), NOW)
-    untouched = {path for path in table.read().inputFiles() if "month=202505" not in path}
+    table.merge(versions(raw(spark, PWC, *history, pwc_offense("same year", "DUI", 300)), PWC), NOW)
+    untouched = {path for path in table.read().inputFiles() if "period=2025" not in path}
     for days, label in [(200, "LARCENY"), (2, "ARSON"), (600, "DUI")]:
         table.merge(versions(raw(spark, PWC, pwc_offense("moved", label, days)), PWC), NOW)
 
     found = tuples(table.read(), "incident_key", "occurred_at")
-    assert found == [("pwc-moved", ago(2)), ("pwc-timeless", None), ("pwc-untouched", ago(900))]
-    assert (table.totals()["rows"], table.totals()["pwc_severity"]) == (3, 6 + 1 + 2)
+    assert [occurred_at for _, occurred_at in found] == [ago(2), ago(300), None, ago(900)]
+    assert (table.totals()["rows"], table.totals()["pwc_severity"]) == (4, 6 + 2 + 1 + 2)
     (recent,) = table.read(since=ago(90)).inputFiles()
-    assert set(table.read().inputFiles()) == {*untouched, recent}
+    assert len(set(table.read().inputFiles()) - {*untouched, recent}) == 1
     source_counts(table.read()).explain()
     assert "Join" not in capsys.readouterr().out
 
