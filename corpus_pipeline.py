@@ -6,6 +6,7 @@ the columns they were given. Null texts go in the first stage; later stages trea
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,19 @@ from blotter.llm.boilerplate import without_boilerplate
 from blotter.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from blotter.llm.language import keep_identified, train_language_model
 from blotter.llm.mixing import mixed_documents, plan_mix
-from blotter.llm.packing import cut_into_pieces, pack_pieces
+from blotter.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from blotter.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE, read_table, rotating_weights
 from blotter.llm.tokens import tokenizer_path
+from blotter.session import create_session
 from blotter.storage.scratch import stage, staged
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or whose language is ambiguous, and set `lang` to the one found."""
-    return keep_identified(docs, train_language_model(docs))
+    """Drop the documents that have no letter or whose language is ambiguous, and set `lang` to the one found.
+
+    The model is learned from the labeled rows of the folder's `documents`.
+    """
+    return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with written.pop_all():
                 docs = written.enter_context(staged(step(spark, docs, sf_dir)))
         return stage(last_step(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """For spark-submit: run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(create_session(), options.input)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
