@@ -47,7 +47,7 @@ def test_the_rules_agree_with_the_labels_on_texts_that_are_long_enough(spark, da
     assert share(judged.where("n_words >= 50"), "kept = (quality = 1)") >= 0.99
 
 
-def test_every_stage_takes_effect_and_keeps_the_columns(spark):
+def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     texts = [prose(seed, 120, lang) for lang in ("aa", "bb") for seed in range(15)]
     rows = [
         {"text": f"{text}\nfooter", "lang": "aa" if n < 15 else "bb", "source": "large" if n % 10 else None}
@@ -56,10 +56,11 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     odd = [{"text": None}, {"text": "123", "lang": None}, {"doc_id": None, "text": f"{texts[1]} more"}]
     docs = with_clashes(documents(spark, *rows, *odd, rows[2] | {"doc_id": 2}), "score", "n_lines", "size")
     docs = docs.withColumn("n_chars", F.lit(None).cast("bigint"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     results = [docs]
     for _, step in corpus_pipeline.STAGES:
-        results.append(stage(step(spark, results[-1], "")))
+        results.append(stage(step(spark, results[-1], str(tmp_path))))
     _, identified, stripped, unique, mixed, packed = results
 
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
