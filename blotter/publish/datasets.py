@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from blotter.publish.packing import documents_per_shard, pack, row_arrays, shard
 from blotter.reports.brief import Brief
 from blotter.reports.heatmap import weekday_hour_counts
 from blotter.reports.prose import with_bullets
-from blotter.reports.summary import summary
-from blotter.reports.trends import trend_counts
+from blotter.reports.summary import summary_of
 from blotter.reports.windows import RECENT_DAYS, recent
+from blotter.schema import HISTORY_START
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.spatial.hotspots import HOTSPOT_WINDOWS, hotspots
 from blotter.storage.files import Folder
@@ -46,6 +47,14 @@ COORDINATE_PLACES = 6
 _SLICE_COUNT = {"jurisdiction": "string", "offense_category": "string", "incident_count": "bigint"}
 
 
+class Source(Enum):
+    """What a dataset is made from: at least the last `RECENT_DAYS` of facts, all of them, or `headline_counts`."""
+
+    RECENT_FACTS = auto()
+    ALL_FACTS = auto()
+    DAILY_COUNTS = auto()
+
+
 class Dataset(ABC):
     """JSON files of one document each, in numbered ``shard=`` folders. Only a large dataset has more than one."""
 
@@ -57,21 +66,21 @@ class Dataset(ABC):
     # A SQL aggregate over the result of `rows`: how many incidents it accounts for.
     incident_total: str
 
-    # Whether the dataset is a single document at any size, and whether it looks back further than `RECENT_DAYS`.
+    # What `documents` is given, and whether it makes a single document at any size.
+    source = Source.RECENT_FACTS
     is_one_document = False
-    needs_history = False
 
     @abstractmethod
-    def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
+    def documents(self, rows: DataFrame, as_of: datetime, /) -> DataFrame:
         """One row per file: its `shard`, and the members of its document as columns."""
 
     @abstractmethod
     def rows(self, documents: DataFrame) -> DataFrame:
         """The table that parsed documents hold."""
 
-    def write(self, facts: DataFrame, as_of: datetime, folder: Folder) -> list[str]:
+    def write(self, rows: DataFrame, as_of: datetime, folder: Folder) -> list[str]:
         """Write the dataset to a new folder, and return its files in order, relative to that folder."""
-        documents = self.documents(facts, as_of).withColumn("shard", F.format_string("%012d", "shard"))
+        documents = self.documents(rows, as_of).withColumn("shard", F.format_string("%012d", "shard"))
         documents.write.partitionBy("shard").json(folder.path, ignoreNullFields=False)
         return sorted(path[path.rindex("shard=") :] for path in self.read_documents(folder).inputFiles())
 
@@ -89,7 +98,8 @@ class Summary(Dataset):
     """The home page's headline figures."""
 
     name = "summary"
-    is_one_document = needs_history = True
+    source = Source.DAILY_COUNTS
+    is_one_document = True
     incident_total = "sum(total_records)"
     document_schema = """
         total_records bigint, sources_active array<string>, records_by_jurisdiction map<string, bigint>,
@@ -98,8 +108,8 @@ class Summary(Dataset):
         top_category_7d string, pct_missing_coords double
     """
 
-    def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
-        fields = summary(facts, as_of).select(
+    def documents(self, daily: DataFrame, as_of: datetime) -> DataFrame:
+        fields = summary_of(daily).select(
             F.lit(0).alias("shard"),
             _stamp(as_of).alias("last_updated"),
             "*",
@@ -149,12 +159,14 @@ class Trends(PackedTable):
     """Daily counts over the full history, from which the trends page can serve any period."""
 
     name = "trends"
-    needs_history = True
+    source = Source.DAILY_COUNTS
     columns = {"occurred_date": "date", **_SLICE_COUNT}
 
-    def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
+    def documents(self, daily: DataFrame, as_of: datetime) -> DataFrame:
         key = ["date", "jurisdiction", "offense_category"]
-        return pack(trend_counts(facts, as_of).toDF(*key, "count"), key, {"populations": constant_map(POPULATIONS)})
+        renamed = daily.withColumnsRenamed({"occurred_date": "date", "total_records": "count"})
+        credible = renamed.where(F.col("date").between(HISTORY_START, as_of.date()))
+        return pack(credible.select(*key, "count"), key, {"populations": constant_map(POPULATIONS)})
 
 
 class Heatmap(PackedTable):
@@ -213,7 +225,8 @@ class Digest(Dataset):
     """The daily brief."""
 
     name = "digest"
-    is_one_document = needs_history = True
+    source = Source.ALL_FACTS
+    is_one_document = True
     incident_total = "sum(total)"
     document_schema = """
         latest_day date, total bigint, prev_day_total bigint, trailing_avg_same_weekday double,

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.frames import union_all
-from blotter.publish.datasets import Dataset, site_datasets
+from blotter.publish.datasets import Dataset, Source, site_datasets
+from blotter.reports.summary import headline_counts
 from blotter.session import run_together
 from blotter.spatial.grid import FLAT_GRID, Grid
 from blotter.storage.files import Folder, unique_name
+from blotter.storage.scratch import checkpoint
 
 MANIFEST = "manifest.json"
 
@@ -36,10 +39,21 @@ class Site:
         `recent` may be a cheaper read of the same facts that leaves out some of those older than `RECENT_DAYS`.
         """
         release = unique_name(f"release-{as_of:%Y%m%dT%H%M%S}")
+        counting = threading.Lock()
+
+        @cache
+        def daily_counts() -> DataFrame:
+            """One scan serves all datasets. Its result grows with the calendar, so one task can work on it."""
+            return checkpoint(headline_counts(facts, as_of)).coalesce(1)
+
+        def source_of(dataset: Dataset) -> DataFrame:
+            if dataset.source is Source.DAILY_COUNTS:
+                with counting:
+                    return daily_counts()
+            return facts if dataset.source is Source.ALL_FACTS or recent is None else recent
 
         def write(dataset: Dataset) -> list[str]:
-            source = facts if dataset.needs_history or recent is None else recent
-            names = dataset.write(source, as_of, self.folder / release / dataset.name)
+            names = dataset.write(source_of(dataset), as_of, self.folder / release / dataset.name)
             return [f"{release}/{dataset.name}/{name}" for name in names]
 
         files = run_together(self.folder.spark, {dataset.name: partial(write, dataset) for dataset in datasets})

@@ -201,4 +201,5 @@ def _daily_counts(facts: DataFrame, as_of: datetime, last: date, days: int) -> t
         .agg(F.count("*").alias("incident_count"), F.min(occurred_at).alias("earliest")),
         day=F.max(F.when(F.col("earliest") <= wall_clock(as_of), F.col("occurred_date"))),
     )
-    return daily.drop("earliest"), seen["day"]
+    # A few weeks of counts: in one partition, no report on them needs a shuffle.
+    return daily.drop("earliest").coalesce(1), seen["day"]

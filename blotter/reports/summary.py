@@ -18,9 +18,16 @@ from blotter.reports.windows import occurred_since
 
 NO_DATA = "No incidents are on record yet."
 
+_GROUP = ("occurred_date", "jurisdiction", "offense_category")
+
 
 def summary(facts: DataFrame, as_of: datetime) -> DataFrame:
-    """One row of totals, recent counts and the weekly change, from a single scan.
+    """One row of totals, recent counts and the weekly change, from a single scan."""
+    return summary_of(headline_counts(facts, as_of))
+
+
+def headline_counts(facts: DataFrame, as_of: datetime) -> DataFrame:
+    """The counts behind the summary and the `earliest` time, per `occurred_date`, jurisdiction and category.
 
     The trailing counts have no upper bound, so incidents dated in the future count as new.
     """
@@ -33,10 +40,18 @@ def summary(facts: DataFrame, as_of: datetime) -> DataFrame:
         "prev_7d_count": occurred_since(as_of, 14) & ~occurred_since(as_of, 7),
         "unlocated": F.isnull("latitude"),
     }
-    margins = (
-        facts.groupBy("jurisdiction", "offense_category")
+    return (
+        facts.withColumn("occurred_date", F.to_date("occurred_at"))
+        .groupBy(*_GROUP)
         .agg(F.min("occurred_at").alias("earliest"), *(F.count_if(test).alias(name) for name, test in counts.items()))
-        .unpivot(["earliest", *counts], ["jurisdiction", "offense_category"], "dimension", "code")
+    )
+
+
+def summary_of(daily: DataFrame) -> DataFrame:
+    """The `summary`, given the `headline_counts`."""
+    counts = [name for name in daily.columns if name not in (*_GROUP, "earliest")]
+    margins = (
+        daily.unpivot(["earliest", *counts], ["jurisdiction", "offense_category"], "dimension", "code")
         .groupBy("dimension", "code")
         .agg(F.min("earliest").alias("earliest"), *(F.sum(name).alias(name) for name in counts))
     )
