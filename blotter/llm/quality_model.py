@@ -64,10 +64,10 @@ class SparseVectors:
 class Ftrl:
     """The settings of FTRL-Proximal. Its state is two rows: adjusted sums of gradients, and sums of their squares."""
 
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.05
-    l2: float = 0.1
+    l1: float = 0.1
+    l2: float = 0.02
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The weights that minimize the regularized loss so far."""
