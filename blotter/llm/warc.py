@@ -91,8 +91,8 @@ def normalize_archives(manifest: DataFrame, folder: str, level: int = 4) -> Data
             count, error = _normalize_file(source, path, level)
             yield pa.record_batch([[source], [path], [count], [error]], schema=_NORMALIZED)
 
-    # Each row stands for a whole file, so the tasks must not be merged for having few bytes of input.
-    spread = manifest.select("path").repartition(max(manifest.count(), 1))
+    # Each row stands for a whole file, and gets a task of its own however few bytes the row has.
+    spread = manifest.select("path").repartitionByRange(max(manifest.count(), 1), "path")
     return checkpoint(spread.mapInArrow(normalize, from_arrow_schema(_NORMALIZED)))
 
 
@@ -113,7 +113,7 @@ def read_index(manifest: DataFrame) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records that an index lists, which may have been filtered, by seeking to their members.
 
-    Returns `record_id`, `record_type`, `url`, `page_id`, `refers_to_record` and `payload`. A revisit's payload is empty.
+    Returns `record_id`, `record_type`, `url`, `page_id`, `refers_to_record` and `payload`, which a revisit lacks.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
