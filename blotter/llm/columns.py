@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from blotter.llm.texts import CHUNK_BYTES, chunks
 
 # Turns a chunk of texts into one array per result column.
-Analysis = Callable[[pa.Array], Mapping[str, Any]]
+Analysis = Callable[[pa.Array], dict[str, Any]]
 
 
 def readable_text(column: str = "text") -> Column:
@@ -32,7 +32,7 @@ def with_analysis(docs: DataFrame, schema: str, analyze: Analysis, chunk_bytes:
 
     def analyze_batch(batch: pa.Array) -> pa.Array:
         texts = batch.cast(pa.string())
-        parts = [pa.table(dict(analyze(texts[chunk])), arrow_schema) for chunk in chunks(texts, chunk_bytes)]
+        parts = [pa.table(analyze(texts[chunk]), schema=arrow_schema) for chunk in chunks(texts, chunk_bytes)]
         return pa.concat_tables([arrow_schema.empty_table(), *parts]).to_struct_array().combine_chunks()
 
     results = F.arrow_udf(analyze_batch, result_type)(readable_text())
