@@ -9,12 +9,16 @@ The same pigeonhole argument is applied three times, to ever fewer sets, and no
 3. A task indexes the subsets of one cell and their one-deletion neighborhoods, probes them with the cell's own sets
    and a bounded batch of visitors, and verifies each candidate. It returns a count of links and one edge per set.
 
-A huge group of near copies is thus spread over many cells and tasks. Counting its links still takes time in
-proportion to their number.
+A huge group of near copies fills many cells, which must not all visit each other. So a subset that many cells hold
+is at first looked up in only one of them, which is enough to connect most of the group. A second pass then does all
+lookups, but skips the cells of a set's own component. What stays quadratic, though spread over many tasks, is a huge
+group of texts that are nearly similar enough and yet not connected.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +34,23 @@ from blotter.storage.scratch import checkpoint, checkpoint_measured, staged
 # A set weighs this many shingles more than it has, which bounds the number of tiny sets in a cell.
 _SET_OVERHEAD = 100
 
+# In the first pass, a subset that more cells than this hold is looked up in only the last of them.
+_MAX_REACH = 8
+
+# A cell's number is its band, its clan and its place in the clan, the last two in this many bits each.
+_CELL_BITS = 28
+
 _RESIDENT = ["node", "band"]
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_shingles: int = 250_000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_shingles: int = 250_000, count_links: bool = False
 ) -> DataFrame:
     """Link all documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Returns per input row: `doc_id`, `n_shingles`, `component_id` (the smallest `doc_id` reachable by links),
-    `n_links` (the other rows it is linked with), `is_first` (it gives the component its id) and `row_key`.
+    `is_linked`, `is_first` (it gives the component its id) and `row_key`. With `count_links` it also has `n_links`,
+    the other rows it is linked with; every link must then be verified, even within a component.
     `cell_shingles` bounds the memory of a task and does not affect the result. Shingles are compared as 64-bit hashes.
 
     A null or blank text has no shingles and no links. Repeated rows link with each other. A row without `doc_id`
@@ -50,29 +61,25 @@ def similarity_groups(
     tasks = JoinTasks(width, SizeBands(threshold))
     texts = keyed_rows(docs).select("row_key", "row.doc_id", "row.text")
     profiles = checkpoint(with_analysis(texts, PROFILE_COLUMNS, tasks.profiles).drop("text"))
-    sets, set_totals = checkpoint_measured(
+    sets, totals = checkpoint_measured(
         profiles.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "bands")
         .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         postings=F.sum(F.aggregate("bands.segments", F.lit(0.0), lambda total, segments: total + segments)),
     )
-    unsettled = _unsettled(texts, sets, tasks, set_totals["postings"] or 0)
-    residents, resident_totals = checkpoint_measured(_in_cells(unsettled, cell_shingles), postings=F.sum("segments"))
-    with_texts = texts.join(broadcast_if_small(residents), "row_key").dropDuplicates(_RESIDENT)
-    with staged(with_texts.withColumn("text", readable_text()).drop("row_key", "doc_id")) as stored:
-        tiles = _tiles(residents, _visits(stored, tasks, resident_totals["postings"] or 0), cell_shingles)
-        found = checkpoint(
-            stored.select(*_RESIDENT, "copies", "text")
-            .join(broadcast_if_small(tiles), _RESIDENT)
-            .groupBy("cell", "batch")
-            .applyInArrow(lambda tile: tasks.links(tile), "node bigint, neighbor bigint, links bigint")
-        )
+    members = checkpoint(_unsettled(texts, sets, tasks, totals["postings"] or 0))
+    max_reach = math.inf if count_links else _MAX_REACH
+    found, open_bands = _links(members.withColumn("clan", F.lit(0)), texts, tasks, cell_shingles, max_reach)
+    if open_bands:
+        regrouped = _in_clans(members.where(F.col("band").isin(open_bands)), found, cell_shingles)
+        found = found.union(_links(regrouped, texts, tasks, cell_shingles, math.inf)[0])
     return attach(profiles, _linked_sets(sets, found), ["digest"], spread_by=["row_key"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
+        F.isnotnull("first").alias("is_linked"),
         F.coalesce(F.col("first.row_key") == F.col("row_key"), F.lit(True)).alias("is_first"),
         "row_key",
     )
@@ -80,7 +87,7 @@ def similarity_groups(
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep one row of each component of `similarity_groups(docs)`: that with the smallest `doc_id`, null last."""
-    linked = checkpoint(groups.where("n_links > 0").select("row_key", "is_first").distinct())
+    linked = checkpoint(groups.where("is_linked").select("row_key", "is_first").distinct())
     rows = keyed_rows(docs)
     alone = rows.join(broadcast_if_small(linked), "row_key", "left_anti")
     firsts = rows.join(broadcast_if_small(linked.where("is_first")), "row_key", "left_semi")
@@ -99,8 +106,9 @@ def _unsettled(texts: DataFrame, sets: DataFrame, tasks: JoinTasks, postings: fl
         .groupBy(F.col("owner").alias("member"))
         .agg(F.sum("count").alias("shared"), commonest(F.col("leader"), F.col("count")).alias("leader"))
     )
+    weight = F.col("n_shingles") + _SET_OVERHEAD
     members = (
-        sets.select("node", "first.row_key", "copies", "n_shingles", F.inline("bands"))
+        sets.select("node", "first.row_key", "copies", weight.alias("weight"), F.inline("bands"))
         .join(sharing, "member", "left")
         .where(F.zeroifnull("shared") > F.col("spare"))
     )
@@ -108,36 +116,69 @@ def _unsettled(texts: DataFrame, sets: DataFrame, tasks: JoinTasks, postings: fl
     return attach(members, families, ["leader"], spread_by=["member"])
 
 
-def _in_cells(members: DataFrame, cell_shingles: int) -> DataFrame:
-    """Make each member the resident of one `cell` of its band."""
-    weighed = members.withColumn("weight", F.col("n_shingles") + _SET_OVERHEAD)
-    cell = F.shiftleft("band", 40) + F.floor((F.col("running_weight") - F.col("weight")) / cell_shingles)
-    return ranked(weighed, ["band"], ["family", "leader", "node"], weight="weight").select(
-        *_RESIDENT, "row_key", "copies", "weight", "segments", "lookups", cell.alias("cell")
+def _in_clans(members: DataFrame, found: DataFrame, cell_shingles: int) -> DataFrame:
+    """Number, by rising weight, the components found so far that fill more than a cell. All others are `clan` 0."""
+    labeled = checkpoint(members.join(connected_components(found), "node", "left"))
+    clans = (
+        labeled.groupBy("band", "component")
+        .agg(F.sum("weight").alias("total"))
+        .where(F.isnotnull("component") & (F.col("total") > cell_shingles))
+        .withColumn("clan", F.row_number().over(Window.partitionBy("band").orderBy("total", "component")))
     )
+    return attach(labeled, clans, ["band", "component"], spread_by=["node"]).fillna(0, ["clan"])
 
 
-def _visits(stored: DataFrame, tasks: JoinTasks, postings: float) -> DataFrame:
-    """Each resident with every later `cell` that holds a subset which the resident looks up."""
-    index = checkpoint(
-        shared_postings(stored.select("text", "band", "cell"), tasks.cell_postings, postings)
-        .selectExpr("signature", "owner AS target")
-        .distinct()
+def _links(
+    members: DataFrame, texts: DataFrame, tasks: JoinTasks, cell_shingles: int, max_reach: float
+) -> tuple[DataFrame, list[int]]:
+    """The rows of `JoinTasks.links` for all tiles, and the bands in which `max_reach` left lookups undone."""
+    residents, totals = checkpoint_measured(_in_cells(members, cell_shingles), postings=F.sum("segments"))
+    with_texts = texts.join(broadcast_if_small(residents), "row_key").dropDuplicates(_RESIDENT)
+    with staged(with_texts.withColumn("text", readable_text()).drop("row_key", "doc_id")) as stored:
+        index = checkpoint(
+            shared_postings(stored.select("text", "band", "cell"), tasks.cell_postings, totals["postings"] or 0)
+            .selectExpr("signature", "owner AS target")
+            .distinct()
+        )
+        is_far = F.col("cost") > max_reach
+        lookups, undone = checkpoint_measured(
+            _lookups(stored, index, tasks), bands=F.collect_set(F.when(is_far, F.col("band")))
+        )
+        in_full = lookups.where(~is_far).join(index, "signature").where("target > horizon")
+        targets = in_full.unionByName(lookups.where(is_far).withColumn("target", F.col("last_target")))
+        tiles = _tiles(residents, targets.selectExpr(*_RESIDENT, "weight", "target AS cell").distinct(), cell_shingles)
+        found = (
+            stored.select(*_RESIDENT, "copies", "text")
+            .join(broadcast_if_small(tiles), _RESIDENT)
+            .groupBy("cell", "batch")
+            .applyInArrow(lambda tile: tasks.links(tile), "node bigint, neighbor bigint, links bigint")
+        )
+        return checkpoint(found), undone["bands"]
+
+
+def _in_cells(members: DataFrame, cell_shingles: int) -> DataFrame:
+    """Make each member the resident of one `cell` of its band and clan. It visits only cells beyond its `horizon`."""
+    clan_start = F.shiftleft(F.shiftleft("band", _CELL_BITS) + F.col("clan"), _CELL_BITS)
+    cell = clan_start + F.floor((F.col("running_weight") - F.col("weight")) / cell_shingles)
+    horizon = F.when(F.col("clan") > 0, clan_start + (1 << _CELL_BITS) - 1).otherwise(cell)
+    return ranked(members, ["band", "clan"], ["family", "leader", "node"], weight="weight").select(
+        *_RESIDENT, "row_key", "copies", "weight", "segments", "lookups", cell.alias("cell"), horizon.alias("horizon")
     )
+
+
+def _lookups(stored: DataFrame, index: DataFrame, tasks: JoinTasks) -> DataFrame:
+    """The subsets that each resident looks up beyond its horizon. Their `cost` is how many cells hold them."""
     reach = index.groupBy("signature").agg(F.count("*").alias("cost"), F.max("target").alias("last_target"))
     dearest_first = Window.partitionBy(*_RESIDENT).orderBy(F.desc("cost"), "signature")
-    probing = stored.selectExpr(*_RESIDENT, "cell", "weight", "segments - lookups AS skips", "text")
+    probing = stored.selectExpr(*_RESIDENT, "horizon", "weight", "segments - lookups AS skips", "text")
     return (
         probing.mapInArrow(tasks.signatures, f"{probing.drop('text').schema.toDDL()}, signatures array<bigint>")
-        .select(*_RESIDENT, "cell", "weight", "skips", F.explode("signatures").alias("signature"))
+        .select(*_RESIDENT, "horizon", "weight", "skips", F.explode("signatures").alias("signature"))
         .join(broadcast_if_small(reach), "signature")
-        .where("last_target > cell")
+        .where("last_target > horizon")
         .withColumn("place", F.row_number().over(dearest_first))
         .where("place > skips")
-        .join(index, "signature")
-        .where("target > cell")
-        .selectExpr(*_RESIDENT, "weight", "target AS cell")
-        .distinct()
+        .drop("place", "skips")
     )
 
 

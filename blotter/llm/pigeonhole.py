@@ -24,8 +24,10 @@ from blotter.llm.shingles import ShingleSets
 # A band's largest size is this many times the previous band's, if the threshold allows.
 _BAND_GROWTH = Fraction(3, 2)
 
-# A band has this many segments for each one that its largest set needs. The rest is its freedom of choice.
-_SEGMENT_SURPLUS = Fraction(6, 5)
+# A band has more segments than its largest set must look up, by a factor and by a constant. That is the freedom of
+# choice with which even a tiny set all but never has to look up an empty subset, which most other sets have too.
+_SEGMENT_FACTOR = Fraction(6, 5)
+_EXTRA_SEGMENTS = 32
 
 _LARGEST_SET = 1 << 31
 _HALF = np.uint64(32)
@@ -44,7 +46,7 @@ class SizeBands:
             tops.append(math.ceil(tops[-1] * max(_BAND_GROWTH, 1 / exact)))
         self.tops = np.array(tops)
         needed = self.max_difference(self.tops, np.arange(len(tops))) + 1
-        self.segments = np.array([math.floor(count * _SEGMENT_SURPLUS) for count in needed.tolist()])
+        self.segments = np.array([math.floor(count * _SEGMENT_FACTOR) for count in needed.tolist()]) + _EXTRA_SEGMENTS
 
     def memberships(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of set and band: a set's own band, and the one below if a partner can be that small."""

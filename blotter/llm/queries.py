@@ -97,7 +97,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links between texts that share nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return similarity_groups(docs, width=3, threshold=0.9).select("doc_id", "n_shingles", "component_id", "n_links")
+    return similarity_groups(docs, width=3, threshold=0.9).select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

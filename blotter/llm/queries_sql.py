@@ -63,7 +63,7 @@ reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

@@ -84,8 +84,8 @@ def test_a_signature_is_shared_wherever_its_owners_lie(spark):
     assert found == {(signature, owner) for owner in range(1000) for signature in (0, 1 + owner % 500)}
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_groups_and_links_are_exact_when_groups_span_many_cells(spark, as_if_large, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "count_links"), [(3, 0.9, True), (3, 0.9, False), (5, 0.8, False)])
+def test_groups_and_links_are_exact_when_groups_span_many_cells(spark, as_if_large, width, threshold, count_links):
     chain = words_of(prose("chain", 200))
     passage = prose("passage", 60)
     texts = [
@@ -97,8 +97,9 @@ def test_groups_and_links_are_exact_when_groups_span_many_cells(spark, as_if_lar
         *ODD_TEXTS * 2,
     ]
     random.Random(2).shuffle(texts)
-    groups = similarity_groups(documents(spark, *texts).repartition(3), width, threshold, cell_shingles=2500)
-    assert tuples(groups, "doc_id", "n_shingles", "component_id", "n_links") == expected_groups(texts, width, threshold)
+    groups = similarity_groups(documents(spark, *texts).repartition(3), width, threshold, 1200, count_links)
+    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    assert tuples(groups, *columns) == [row[: len(columns)] for row in expected_groups(texts, width, threshold)]
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
