@@ -5,8 +5,8 @@ it once and rewrites each record as its own gzip member, with a sidecar index of
 read any record.
 
 Tasks open the files through `pyarrow.fs`, so a folder must be shared by all executors and have a scheme that Arrow
-knows, such as file, hdfs, s3 or gs. Each step returns a manifest of the files it finished. Use that rather than a
-listing of the folder, where a task attempt that was lost may have left a file of its own.
+knows, such as file, hdfs, s3 or gs. Each step saves and returns a manifest of the files it finished. Use that rather
+than a listing of the folder, where a task attempt that was lost may have left a file of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from blotter.llm.columns import readable_text
 from blotter.llm.texts import chunks
 from blotter.operators.frames import computed_once
 from blotter.operators.joins import attach
+from blotter.storage.files import Folder, unique_name
 from blotter.storage.scratch import checkpoint
 
 INDEX_SUFFIX = ".index.jsonl"
@@ -39,6 +40,7 @@ INDEX_SUFFIX = ".index.jsonl"
 # A reading task is given stretches of an archive of about this many compressed bytes.
 SPLIT_BYTES = 1 << 20
 
+_MANIFEST_FOLDER = "manifests"
 _MANIFEST = pa.schema({"path": pa.string(), "records": pa.int64()})
 _NORMALIZED = pa.schema({"source": pa.string(), "path": pa.string(), "records": pa.int64(), "error": pa.string()})
 _INDEX_ENTRY = "offset bigint, length bigint, record_type string, record_id string, url string"
@@ -61,16 +63,22 @@ def write_archives(
     smallest `page_id` are all responses; a null `page_id` counts as the largest. Returns (`path`, `records`).
     """
     date = f"{fetched_at.astimezone(UTC) if fetched_at.tzinfo else fetched_at:%Y-%m-%dT%H:%M:%SZ}"
+    uri = Folder(pages.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for chunk in chunks(batch["payload"]) for row in batch[chunk].to_pylist())
         records = (_record(row, date) for row in rows)
         for first in records:
-            path = _new_path(folder)
+            path = _new_path(uri)
             count = _write_stream(path, chain([first], records), file_bytes)
             yield pa.record_batch([[path], [count]], schema=_MANIFEST)
 
-    return checkpoint(_planned_records(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_MANIFEST)))
+    return _saved(_planned_records(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_MANIFEST)), uri)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifests of all finished runs of `write_archives` or `normalize_archives` into a folder."""
+    return spark.read.parquet((Folder(spark, folder) / _MANIFEST_FOLDER).path, recursiveFileLookup=True)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +92,15 @@ def normalize_archives(manifest: DataFrame, folder: str, level: int = 4) -> Data
     Records stay the same byte for byte. Returns per archive its `source`, the new `path`, its `records` and `error`.
     A damaged archive keeps the records before the damage, and `error` says what was wrong; otherwise it is null.
     """
+    uri = Folder(manifest.sparkSession, folder).uri()
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (path for batch in batches for path in batch["path"].to_pylist()):
-            path = _new_path(folder)
+            path = _new_path(uri)
             count, error = _normalize_file(source, path, level)
             yield pa.record_batch([[source], [path], [count], [error]], schema=_NORMALIZED)
 
-    # Each row stands for a whole file, and gets a task of its own however few bytes the row has.
-    spread = manifest.select("path").repartitionByRange(max(manifest.count(), 1), "path")
-    return checkpoint(spread.mapInArrow(normalize, from_arrow_schema(_NORMALIZED)))
+    return _saved(_task_per_file(manifest).mapInArrow(normalize, from_arrow_schema(_NORMALIZED)), uri)
 
 
 def read_index(manifest: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def read_index(manifest: DataFrame) -> DataFrame:
             if entries:
                 yield pa.record_batch({"path": [path] * len(entries), "entry": entries})
 
-    entries = manifest.select("path").mapInArrow(lines, "path string, entry string")
+    entries = _task_per_file(manifest).mapInArrow(lines, "path string, entry string")
     return entries.select("path", F.inline(F.array(F.from_json("entry", _INDEX_ENTRY))))
 
 
@@ -150,6 +157,18 @@ def resolve_revisits(records: DataFrame, **measures: Column) -> DataFrame:
     return everything.select("*", "own.*").drop("own")
 
 
+def _saved(manifest: DataFrame, folder: str) -> DataFrame:
+    """Run the tasks behind a manifest once. Spark commits the rows of only one attempt at each."""
+    target = Folder(manifest.sparkSession, folder) / _MANIFEST_FOLDER / unique_name("run")
+    manifest.write.parquet(target.path)
+    return manifest.sparkSession.read.schema(manifest.schema).parquet(target.path)
+
+
+def _task_per_file(manifest: DataFrame) -> DataFrame:
+    """Each row stands for a whole file, and gets a task of its own however few bytes the row has."""
+    return manifest.select("path").repartitionByRange(max(manifest.count(), 1), "path")
+
+
 def _named_struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -242,7 +261,7 @@ def _new_path(folder: str) -> str:
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if path.startswith(("/", "file:")):
+    if path.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return pyarrow.fs.FileSystem.from_uri(path)
 

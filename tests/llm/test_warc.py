@@ -55,7 +55,9 @@ def test_each_record_becomes_one_member_that_the_sidecar_locates(spark, tmp_path
 
     assert written.count() > 1
     assert sum(values(seekable, "records")) == 30
-    for source, path in tuples(seekable, "source", "path"):
+    assert tuples(warc.read_manifest(spark, str(tmp_path / "with space"))) == tuples(seekable)
+    for uris in tuples(seekable, "source", "path"):
+        source, path = (uri.removeprefix("file:") for uri in uris)
         content = Path(path).read_bytes()
         entries = map(json.loads, Path(path + warc.INDEX_SUFFIX).read_text().splitlines())
         members = [content[entry["offset"] :][: entry["length"]] for entry in entries]
