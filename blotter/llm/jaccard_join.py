@@ -9,16 +9,14 @@ The same pigeonhole argument is applied three times, to ever fewer sets, and no
 3. A task indexes the subsets of one cell and their one-deletion neighborhoods, probes them with the cell's own sets
    and a bounded batch of visitors, and verifies each candidate. It returns a count of links and one edge per set.
 
-A huge group of near copies fills many cells, which must not all visit each other. So a subset that many cells hold
-is at first looked up in only one of them, which is enough to connect most of the group. A second pass then does all
-lookups, but skips the cells of a set's own component. What stays quadratic, though spread over many tasks, is a huge
-group of texts that are nearly similar enough and yet not connected.
+A huge group of near copies fills many cells, which must not all visit each other. If the visits would be too many,
+a subset that many cells hold is at first looked up in only one of them, which is enough to connect most of the group.
+A second pass then does all lookups, but skips the cells of a set's own component. What stays quadratic, though spread
+over many tasks, is a huge group of texts that are nearly similar enough and yet not connected.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,9 @@ from blotter.storage.scratch import checkpoint, checkpoint_measured, staged
 # A set weighs this many shingles more than it has, which bounds the number of tiny sets in a cell.
 _SET_OVERHEAD = 100
 
-# In the first pass, a subset that more cells than this hold is looked up in only the last of them.
+# Two passes are cheaper than one in which the average set visits more cells than this. In the first of the two, a
+# subset that more than `_MAX_REACH` cells hold is looked up in only the last of them.
+_MAX_MEAN_VISITS = 3
 _MAX_REACH = 8
 
 # A cell's number is its band, its clan and its place in the clan, the last two in this many bits each.
@@ -69,11 +69,10 @@ def similarity_groups(
         postings=F.sum(F.aggregate("bands.segments", F.lit(0.0), lambda total, segments: total + segments)),
     )
     members = checkpoint(_unsettled(texts, sets, tasks, totals["postings"] or 0))
-    max_reach = math.inf if count_links else _MAX_REACH
-    found, open_bands = _links(members.withColumn("clan", F.lit(0)), texts, tasks, cell_shingles, max_reach)
+    found, open_bands = _links(members.withColumn("clan", F.lit(0)), texts, tasks, cell_shingles, not count_links)
     if open_bands:
         regrouped = _in_clans(members.where(F.col("band").isin(open_bands)), found, cell_shingles)
-        found = found.union(_links(regrouped, texts, tasks, cell_shingles, math.inf)[0])
+        found = found.union(_links(regrouped, texts, tasks, cell_shingles, may_defer=False)[0])
     return attach(profiles, _linked_sets(sets, found), ["digest"], spread_by=["row_key"]).select(
         "doc_id",
         "n_shingles",
@@ -118,7 +117,7 @@ def _unsettled(texts: DataFrame, sets: DataFrame, tasks: JoinTasks, postings: fl
 
 def _in_clans(members: DataFrame, found: DataFrame, cell_shingles: int) -> DataFrame:
     """Number, by rising weight, the components found so far that fill more than a cell. All others are `clan` 0."""
-    labeled = checkpoint(members.join(connected_components(found), "node", "left"))
+    labeled = checkpoint(members.join(_components(found), "node", "left"))
     clans = (
         labeled.groupBy("band", "component")
         .agg(F.sum("weight").alias("total"))
@@ -129,10 +128,12 @@ def _in_clans(members: DataFrame, found: DataFrame, cell_shingles: int) -> DataF
 
 
 def _links(
-    members: DataFrame, texts: DataFrame, tasks: JoinTasks, cell_shingles: int, max_reach: float
+    members: DataFrame, texts: DataFrame, tasks: JoinTasks, cell_shingles: int, may_defer: bool
 ) -> tuple[DataFrame, list[int]]:
-    """The rows of `JoinTasks.links` for all tiles, and the bands in which `max_reach` left lookups undone."""
-    residents, totals = checkpoint_measured(_in_cells(members, cell_shingles), postings=F.sum("segments"))
+    """The rows of `JoinTasks.links` for all tiles, and the bands in which lookups were left to a second pass."""
+    residents, totals = checkpoint_measured(
+        _in_cells(members, cell_shingles), postings=F.sum("segments"), weight=F.sum("weight")
+    )
     with_texts = texts.join(broadcast_if_small(residents), "row_key").dropDuplicates(_RESIDENT)
     with staged(with_texts.withColumn("text", readable_text()).drop("row_key", "doc_id")) as stored:
         index = checkpoint(
@@ -140,20 +141,23 @@ def _links(
             .selectExpr("signature", "owner AS target")
             .distinct()
         )
-        is_far = F.col("cost") > max_reach
-        lookups, undone = checkpoint_measured(
-            _lookups(stored, index, tasks), bands=F.collect_set(F.when(is_far, F.col("band")))
+        is_far = F.col("cost") > _MAX_REACH
+        lookups, far = checkpoint_measured(
+            _lookups(stored, index, tasks),
+            bands=F.collect_set(F.when(is_far, F.col("band"))),
+            visits=F.sum(F.when(is_far & F.col("is_dearest"), F.col("cost") / 2 * F.col("weight"))),
         )
-        in_full = lookups.where(~is_far).join(index, "signature").where("target > horizon")
-        targets = in_full.unionByName(lookups.where(is_far).withColumn("target", F.col("last_target")))
+        defers = may_defer and (far["visits"] or 0) > _MAX_MEAN_VISITS * (totals["weight"] or 0)
+        in_full = lookups.where(~(is_far & defers)).join(index, "signature").where("target > horizon")
+        targets = in_full.unionByName(lookups.where(is_far & defers).withColumn("target", F.col("last_target")))
         tiles = _tiles(residents, targets.selectExpr(*_RESIDENT, "weight", "target AS cell").distinct(), cell_shingles)
         found = (
             stored.select(*_RESIDENT, "copies", "text")
             .join(broadcast_if_small(tiles), _RESIDENT)
             .groupBy("cell", "batch")
-            .applyInArrow(lambda tile: tasks.links(tile), "node bigint, neighbor bigint, links bigint")
+            .applyInArrow(lambda tile: tasks.links(tile), "node bigint, hub bigint, links bigint")
         )
-        return checkpoint(found), undone["bands"]
+        return checkpoint(found), far["bands"] if defers else []
 
 
 def _in_cells(members: DataFrame, cell_shingles: int) -> DataFrame:
@@ -178,7 +182,7 @@ def _lookups(stored: DataFrame, index: DataFrame, tasks: JoinTasks) -> DataFrame
         .where("last_target > horizon")
         .withColumn("place", F.row_number().over(dearest_first))
         .where("place > skips")
-        .drop("place", "skips")
+        .selectExpr("* EXCEPT (place, skips)", "place = skips + 1 AS is_dearest")
     )
 
 
@@ -193,9 +197,14 @@ def _tiles(residents: DataFrame, visits: DataFrame, cell_shingles: int) -> DataF
     return hosts.select(*placement, F.lit(False).alias("is_visitor")).union(visitors.select(*placement, F.lit(True)))
 
 
+def _components(found: DataFrame) -> DataFrame:
+    """Edges are dealt by their first end. With the hub there, each tile's stars stay whole and merge at once."""
+    return connected_components(found.selectExpr("hub AS node", "node AS neighbor"))
+
+
 def _linked_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
     """Per `digest` whose rows have any link: `n_links`, and the `first` row of its component."""
-    components = connected_components(found)
+    components = _components(found)
     linked = checkpoint(
         sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components, "node", "left")

@@ -71,7 +71,7 @@ class JoinTasks:
             yield residents.drop_columns("text").append_column("signatures", lists)
 
     def links(self, tile: pa.Table) -> pa.Table:
-        """For each linked set of a tile, the rows it links with there and a `neighbor` that stands for its component.
+        """For each linked set of a tile, the rows it links with there and a `hub` that stands for its component.
 
         Every batch of visitors meets all residents of the cell; the residents meet each other in batch 0.
         """
@@ -87,7 +87,7 @@ class JoinTasks:
             is_joined = np.zeros(len(tile), bool)
             is_joined[hubs[partners]] = True
             hubs[is_joined[hubs]] = probe
-        return pa.table({"node": nodes, "neighbor": nodes[hubs], "links": links}).filter(links > 0)
+        return pa.table({"node": nodes, "hub": nodes[hubs], "links": links}).filter(links > 0)
 
     def _subsets(self, residents: pa.RecordBatch) -> Subsets:
         sets = ShingleSets.of(residents["text"], self.width)

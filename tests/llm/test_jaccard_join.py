@@ -3,12 +3,13 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm import ragged
+from blotter.llm import jaccard_join, ragged
 from blotter.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from blotter.llm.pigeonhole import SizeBands, allocate, similar_sets
 from blotter.llm.postings import shared_postings
@@ -85,7 +86,9 @@ def test_a_signature_is_shared_wherever_its_owners_lie(spark):
 
 
 @pytest.mark.parametrize(("width", "threshold", "count_links"), [(3, 0.9, True), (3, 0.9, False), (5, 0.8, False)])
-def test_groups_and_links_are_exact_when_groups_span_many_cells(spark, as_if_large, width, threshold, count_links):
+def test_groups_that_span_many_cells_are_exact(spark, as_if_large, monkeypatch, width, threshold, count_links):
+    monkeypatch.setattr(jaccard_join, "_MAX_MEAN_VISITS", 0)
+    monkeypatch.setattr(jaccard_join, "_in_clans", second_pass := Mock(wraps=jaccard_join._in_clans))
     chain = words_of(prose("chain", 200))
     passage = prose("passage", 60)
     texts = [
@@ -100,6 +103,7 @@ def test_groups_and_links_are_exact_when_groups_span_many_cells(spark, as_if_lar
     groups = similarity_groups(documents(spark, *texts).repartition(3), width, threshold, 1200, count_links)
     columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
     assert tuples(groups, *columns) == [row[: len(columns)] for row in expected_groups(texts, width, threshold)]
+    assert second_pass.called != count_links
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
