@@ -1,5 +1,8 @@
 """Language identification, judged on texts that the model did not see."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -73,3 +76,14 @@ def test_models_of_no_or_one_language(spark, known, expected):
     model = train_language_model(documents(spark, *known))
     assert tuples(identify_languages(documents(spark, "text"), model), "lang_pred", "score") == [expected]
     assert identify_languages(documents(spark), model).isEmpty()
+
+
+def test_many_languages_are_learned_in_shards_even_where_one_text_fills_a_third_of_the_rows(spark):
+    def sentence(language, seed):
+        alphabet = random.Random(language).sample(string.ascii_lowercase, 26)
+        return prose(seed, 20).translate(str.maketrans(string.ascii_lowercase, "".join(alphabet)))
+
+    rows = [{"text": sentence(number, seed), "lang": str(number)} for number in range(12) for seed in range(90)]
+    model = train_language_model(documents(spark, *rows, *rows[:1] * 500), epochs=1)
+    unseen = {sentence(number, seed): str(number) for number in range(12) for seed in range(100, 110)}
+    assert model.predict(pa.array(list(unseen)), min_lead=0.2)["lang_pred"].tolist() == list(unseen.values())

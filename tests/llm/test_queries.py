@@ -78,3 +78,12 @@ def test_a_run_on_no_documents_leaves_only_its_empty_result(spark, tmp_path):
     before = stages()
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     assert len(stages() - before) == 1
+
+
+@pytest.mark.parametrize("query", [queries.packed_documents, queries.source_mix], ids=lambda query: query.__name__)
+def test_results_survive_the_loss_of_all_shuffle_files(spark, data_dir, as_if_large, query):
+    result = query(spark, data_dir)
+    before = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), before)
