@@ -25,7 +25,7 @@ from blotter.operators.ranking import top_per_group
 CHARACTER_CLASSES = ("lower", "upper", "other letter", "digit", "punctuation", "symbol", "other", "word gap")
 SYMBOLS = "#*$%&|<>"
 
-# The references of all languages are collected and broadcast. More languages than this are an error.
+# Each language's histograms are collected and broadcast. More languages than this are an error.
 MAX_LANGUAGES = 1000
 
 _CLASS_OF_CATEGORY = {"L": "other letter", "M": "other letter", "N": "digit", "P": "punctuation", "S": "symbol"}
@@ -103,20 +103,20 @@ def learn_references(docs: DataFrame, common_words: int = 24, min_words: int = 1
 
 
 def apply_quality_rules(docs: DataFrame, references: list[Reference], limits: Limits = Limits()) -> DataFrame:
-    """Add each whole text's statistics and the verdict `kept`.
+    """Add each whole text's statistics and whether it is `kept`.
 
     - `n_words`, `word_chars` (code points in words) and `n_symbols` (characters of `SYMBOLS`);
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words within a three-word window that occurs more than once;
     - `base_failed`: too few words, or too many repeated ones;
-    - `nearest_lang`, `class_distance` and `word_distance`: the reference that the text fits best, the first on ties.
+    - `nearest_lang`, `class_distance` and `word_distance`: the language that the text fits best, the first on ties.
       `lang` is not read, so a wrong label does no harm.
 
     A text is kept if it passes the base rules and both distances are within `limits`. A null or blank text counts 0
     everywhere, has no distances and fails. Without references, the base rules alone decide.
     """
 
-    def judge(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    def measure(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         words = Words.of(texts)
         classes, symbols = _character_counts(words)
         repeated = _repeated_words(words)
@@ -136,7 +136,7 @@ def apply_quality_rules(docs: DataFrame, references: list[Reference], limits: Li
             "word_distance": pa.array(word_distance, mask=unmeasured),
         }
 
-    return with_analysis(docs, _COLUMNS, judge)
+    return with_analysis(docs, _COLUMNS, measure)
 
 
 def _entropy(shares: np.ndarray) -> np.ndarray:
@@ -217,7 +217,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     windows, counts = words.ngrams(3, ragged.scrambled(np.arange(1, len(words.vocabulary) + 1)))
     bounds, repeated = ragged.offsets(counts), np.zeros(len(counts), np.int64)
     for text in np.flatnonzero(ragged.sorted_sets(windows, counts)[1] < counts):
-        _, kinds, occurrences = np.unique(windows[bounds[text] : bounds[text + 1]], False, True, True)
+        own = windows[bounds[text] : bounds[text + 1]]
+        _, kinds, occurrences = np.unique(own, return_inverse=True, return_counts=True)
         repeated[text] = np.convolve(occurrences[kinds] > 1, [True] * 3).sum()
     return repeated
 

@@ -82,8 +82,8 @@ def _random_spans(candidates: list[re.Match], known: list[Span], false_discovery
     for _, start, end in known:
         covered[start:end] = b"\1" * (end - start)
     tested = [match for match in candidates if covered.find(0, *match.span()) >= 0]
-    verdicts = discoveries([Battery.of(match[0]).p_ordinary for match in tested], false_discovery_rate)
-    return [(RANDOM, *match.span()) for match, is_key in zip(tested, verdicts, strict=True) if is_key]
+    decisions = discoveries([Battery.of(match[0]).p_ordinary for match in tested], false_discovery_rate)
+    return [(RANDOM, *match.span()) for match, is_key in zip(tested, decisions, strict=True) if is_key]
 
 
 def _redacted(text: str, spans: list[dict], placeholder: str) -> str:
