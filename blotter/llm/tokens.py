@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -37,13 +38,9 @@ class TextEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = Path(path).read_bytes()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
-        whole, *by_word = (self._tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *_PROBE.split()])
-        self._works_by_word = whole.ids == [token for word in by_word for token in word.ids]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
@@ -56,6 +53,19 @@ class TextEncoder:
         starts, lengths = bounds[words.codes], np.diff(bounds)[words.codes]
         return ids.values.to_numpy()[ragged.ranges(starts, lengths)], ragged.sums(lengths, words.counts)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built on first use, so only where texts are encoded."""
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _works_by_word(self) -> bool:
+        whole, *by_word = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        return whole == [token for word in by_word for token in word]
+
     def _vocabulary_ids(self, vocabulary: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known_words, value_set=vocabulary)
         known = places.drop_null().to_numpy()

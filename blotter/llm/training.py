@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import share_model
 from blotter.llm.texts import chunks
 from blotter.storage.scratch import checkpoint
 
@@ -31,15 +32,15 @@ def train(examples: DataFrame, shards: int, parameters: np.ndarray, learn: Learn
     """Improve `parameters` on a bounded sample of (`text`, `label`), averaging the shards after every epoch.
 
     Examples are dealt and ordered by their hash, so the result does not depend on row order or partitioning.
-    Without examples the parameters stay as they are.
+    Spark sums the shards' changes, so only one sparse set of them is collected. Without examples there are none.
     """
+    parameters = parameters.astype(np.float32)
     draw = F.xxhash64("text", "label")
     dealt = checkpoint(examples.repartitionById(shards, F.pmod(draw, shards).cast("int")).sortWithinPartitions(draw))
     for _ in range(epochs):
-        learned = dealt.mapInArrow(_epoch(parameters, learn), "parameters binary").collect()
-        if learned:
-            total = sum(np.frombuffer(row.parameters, parameters.dtype) for row in learned)
-            parameters = total.reshape(parameters.shape) / len(learned)
+        changes = dealt.mapInArrow(_epoch(share_model(dealt, parameters), learn), "place bigint, change float")
+        totals = changes.groupBy("place").agg(F.sum("change").cast("float").alias("change")).toArrow()
+        parameters.flat[totals["place"].to_numpy()] += totals["change"].to_numpy() / shards
     return parameters
 
 
@@ -48,14 +49,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _epoch(start: np.ndarray, learn: Learner) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _epoch(start: Broadcast, learn: Learner) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        parameters = start.copy()
-        for batch in chain([first], batches):
+        parameters = start.value.copy()
+        for batch in batches:
             for chunk in chunks(batch["text"]):
                 learn(parameters, batch[chunk])
-        yield pa.record_batch({"parameters": [parameters.tobytes()]})
+        changes = (parameters - start.value).ravel()
+        places = np.flatnonzero(changes)
+        yield pa.record_batch({"place": places, "change": changes[places]})
 
     return learn_shard
