@@ -141,16 +141,17 @@ def _links(
             .selectExpr("signature", "owner AS target")
             .distinct()
         )
+        reach = broadcast_if_small(_reach(index))
         is_far = F.col("cost") > _MAX_REACH
         lookups, far = checkpoint_measured(
-            _lookups(stored, index, tasks),
+            _lookups(stored, reach, tasks),
             bands=F.collect_set(F.when(is_far, F.col("band"))),
             visits=F.sum(F.when(is_far & F.col("is_dearest"), F.col("cost") / 2 * F.col("weight"))),
         )
         defers = may_defer and (far["visits"] or 0) > _MAX_MEAN_VISITS * (totals["weight"] or 0)
-        in_full = lookups.where(~(is_far & defers)).join(index, "signature").where("target > horizon")
-        targets = in_full.unionByName(lookups.where(is_far & defers).withColumn("target", F.col("last_target")))
-        tiles = _tiles(residents, targets.selectExpr(*_RESIDENT, "weight", "target AS cell").distinct(), cell_shingles)
+        in_full = _visits(lookups.where(~(is_far & defers)), index, reach)
+        in_part = lookups.where(is_far & defers).selectExpr(*_RESIDENT, "weight", "last_target AS cell")
+        tiles = _tiles(residents, in_full.union(in_part).distinct(), cell_shingles)
         found = (
             stored.select(*_RESIDENT, "copies", "text")
             .join(broadcast_if_small(tiles), _RESIDENT)
@@ -170,15 +171,21 @@ def _in_cells(members: DataFrame, cell_shingles: int) -> DataFrame:
     )
 
 
-def _lookups(stored: DataFrame, index: DataFrame, tasks: JoinTasks) -> DataFrame:
-    """The subsets that each resident looks up beyond its horizon. Their `cost` is how many cells hold them."""
-    reach = index.groupBy("signature").agg(F.count("*").alias("cost"), F.max("target").alias("last_target"))
+def _reach(index: DataFrame) -> DataFrame:
+    """Per signature: its `cost`, the number of cells that hold it; the last of them; and a hash of all, its `route`."""
+    return index.groupBy("signature").agg(
+        F.count("*").alias("cost"), F.max("target").alias("last_target"), F.bit_xor(F.xxhash64("target")).alias("route")
+    )
+
+
+def _lookups(stored: DataFrame, reach: DataFrame, tasks: JoinTasks) -> DataFrame:
+    """The subsets that each resident looks up beyond its horizon."""
     dearest_first = Window.partitionBy(*_RESIDENT).orderBy(F.desc("cost"), "signature")
     probing = stored.selectExpr(*_RESIDENT, "horizon", "weight", "segments - lookups AS skips", "text")
     return (
         probing.mapInArrow(tasks.signatures, f"{probing.drop('text').schema.toDDL()}, signatures array<bigint>")
         .select(*_RESIDENT, "horizon", "weight", "skips", F.explode("signatures").alias("signature"))
-        .join(broadcast_if_small(reach), "signature")
+        .join(reach, "signature")
         .where("last_target > horizon")
         .withColumn("place", F.row_number().over(dearest_first))
         .where("place > skips")
@@ -186,6 +193,13 @@ def _lookups(stored: DataFrame, index: DataFrame, tasks: JoinTasks) -> DataFrame
     )
 
 
+def _visits(lookups: DataFrame, index: DataFrame, reach: DataFrame) -> DataFrame:
+    """The cells that lookups lead to. Most of a set's lookups lead to the same ones, so each route is followed once."""
+    stops = index.join(reach, "signature").select("route", "target").distinct()
+    routes = lookups.select(*_RESIDENT, "weight", "horizon", "route").distinct()
+    return routes.join(stops, "route").where("target > horizon").selectExpr(*_RESIDENT, "weight", "target AS cell")
+
+
 def _tiles(residents: DataFrame, visits: DataFrame, cell_shingles: int) -> DataFrame:
     """Who goes to which (`cell`, `batch`). A cell with many visitors meets them in several batches."""
     visits = checkpoint(visits)
