@@ -27,9 +27,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`broadcast_if_small`, which also evaluates aggregates over the rows in the same job."""
+    """`broadcast_if_small`, which also tells the rows' `bytes` and evaluates aggregates over them in the same job."""
     saved, measures = checkpoint_measured(rows, bytes=_byte_count(rows), **aggregates)
-    return F.broadcast(saved) if _is_small(saved, measures["bytes"] or 0) else saved, measures
+    return F.broadcast(saved) if may_broadcast(saved, measures["bytes"] or 0) else saved, measures
+
+
+def may_broadcast(rows: DataFrame, size: int) -> bool:
+    """Whether the session of a frame allows a broadcast of `size` bytes."""
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -50,7 +55,7 @@ def attach(members: DataFrame, groups: DataFrame, on: Sequence[str], spread_by:
     """
     on = list(on)
     groups, size = _measured(groups)
-    if _is_small(groups, size):
+    if may_broadcast(groups, size):
         return members.join(F.broadcast(groups), on, "left")
     salted = members.withColumn("salt", F.pmod(F.xxhash64(*spread_by), _max_salts(members)))
     copies = salted.select(*on, "salt").distinct().join(groups, on)
@@ -86,7 +91,7 @@ def salted_join(
     crowded, size = _measured(key_sizes.where(F.col("count") > rows_per_salt).select(*on, salts_needed))
     if size == 0:
         return left.join(right, on, how)
-    if _is_small(crowded, size):
+    if may_broadcast(crowded, size):
         crowded = F.broadcast(crowded)
     salts = F.coalesce("salts", F.lit(1))
     dealt = left.join(crowded, on, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
@@ -112,10 +117,6 @@ def _byte_count(rows: DataFrame) -> Column:
     return F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(types)).cast("bigint")))
 
 
-def _is_small(rows: DataFrame, size: int) -> bool:
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def _filtering_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     wanted = keys.select(*on).toDF(*(f"wanted_{name}" for name in on))
     return rows.join(wanted, all_of(F.equal_null(name, f"wanted_{name}") for name in on), how)
