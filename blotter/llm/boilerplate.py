@@ -1,7 +1,11 @@
 """Removing the lines that a site repeats on many of its pages, such as menus, footers and notices.
 
 A line is judged against its own site only, so a sentence that is a footer on one site survives as content on
-another. Everything here is a built-in Spark function. Lines travel as hashes; the texts move at most once.
+another. Everything here is a built-in Spark function, and lines travel as hashes.
+
+A site has no more boilerplate lines than 1 / `max_ratio` of its average pages have lines, however many pages it has.
+While the lists of all sites are small enough to broadcast, every page is cleaned where it lies. Beyond that, lines
+are joined with the lists by a salted shuffle and the texts move once. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -11,13 +15,20 @@ from pyspark.sql import functions as F
 
 from blotter.llm.columns import other_columns
 from blotter.operators.frames import computed_once
-from blotter.operators.joins import attach
+from blotter.operators.joins import attach, broadcast_measured, may_broadcast
 
 MAX_RATIO = 0.01
 
 # On a small site every line has a high ratio, so boilerplate must also be on this many pages.
 MIN_PAGES = 3
 
+# A page that is cleaned in place carries its host's whole list. That does not pay if a listed line is, on average,
+# on a smaller share of the pages than this.
+_MIN_RATIO_IN_PLACE = 0.001
+
+# Spark searches an array from end to end, so a host's list is cut into this many.
+_LIST_BUCKETS = 256
+
 _BLANKS = " \t\r\x0b\x0c"
 
 
@@ -51,18 +62,16 @@ def _cleaned(docs: DataFrame, host: Column | str, max_ratio: float, min_pages: i
     """Each `row` with its shortened text, beside `n_lines` and `n_removed`."""
     host = F.col(host) if isinstance(host, str) else host
     # As a struct, a null host joins with itself.
-    pages = docs.select(F.struct(host.alias("name")).alias("host"), "doc_id", "text")
-    removals = (
-        attach(_hashed_lines(pages), _frequent_lines(pages, max_ratio, min_pages), ["host", "line"], spread_by=["page"])
-        .where("is_boilerplate")
-        .groupBy("page")
-        .agg(F.collect_set("line_no").alias("removed"))
+    pages = docs.select(F.struct(host.alias("name")).alias("host"), "doc_id", "text", F.struct("*").alias("row"))
+    frequent, seen = broadcast_measured(
+        _frequent_lines(pages, max_ratio, min_pages), ratio=F.sum("line_pages") / F.sum("host_pages")
     )
-    whole = docs.select(_page_key(host).alias("page"), F.struct("*").alias("row"))
-    marked = computed_once(whole.join(removals, "page", "left"), {"lines": F.split("row.text", "\n")})
+    in_place = may_broadcast(frequent, seen["bytes"] or 0) and (seen["ratio"] or 1) >= _MIN_RATIO_IN_PLACE
+    mark = _marked_in_place if in_place else _marked_by_join
+    marked = computed_once(mark(pages, frequent), {"lines": F.split("row.text", "\n")})
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
+    text = F.when(F.array_size("removed") > 0, shortened).otherwise(F.col("row.text"))
     return marked.select(
         F.col("row").withField("text", text).alias("row"),
         F.zeroifnull(F.array_size("lines")).cast("bigint").alias("n_lines"),
@@ -70,9 +79,40 @@ def _cleaned(docs: DataFrame, host: Column | str, max_ratio: float, min_pages: i
     )
 
 
-def _page_key(host: Column) -> Column:
+def _marked_in_place(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each `row` with the numbers of its `removed` lines, looked up in its host's broadcast list."""
+
+    def bucket(line: Column) -> Column:
+        return F.pmod(line, _LIST_BUCKETS)
+
+    def if_listed(line: Column, line_no: Column) -> Column:
+        return F.when(F.array_contains(F.try_element_at("listed", bucket(line)), line), line_no)
+
+    lists = (
+        frequent.groupBy("host", bucket(F.col("line")).alias("bucket"))
+        .agg(F.collect_list("line").alias("lines"))
+        .groupBy("host")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))).alias("listed"))
+    )
+    removed = F.array_compact(F.transform(_line_hashes(), if_listed))
+    return pages.join(F.broadcast(lists), "host", "left").select("row", removed.alias("removed"))
+
+
+def _marked_by_join(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The same for lists of any size; `removed` is null where it would be empty."""
+    listed = frequent.select("host", "line", F.lit(True).alias("is_boilerplate"))
+    removals = (
+        attach(_hashed_lines(pages), listed, ["host", "line"], spread_by=["page"])
+        .where("is_boilerplate")
+        .groupBy("page")
+        .agg(F.collect_set("line_no").alias("removed"))
+    )
+    return pages.select(_page_key().alias("page"), "row").join(removals, "page", "left").select("row", "removed")
+
+
+def _page_key() -> Column:
     """Equal only for pages that lose the same lines. The id spreads the copies of one text over all tasks."""
-    return F.concat_ws(":", "doc_id", F.xxhash64(host.isNull(), host, "text"))
+    return F.concat_ws(":", "doc_id", F.xxhash64(F.isnull("host.name"), "host.name", "text"))
 
 
 def _line_hashes() -> Column:
@@ -83,12 +123,12 @@ def _line_hashes() -> Column:
 
 def _hashed_lines(pages: DataFrame) -> DataFrame:
     """One row per line that is not blank: `host`, `page`, `line_no` and the hash `line`."""
-    keyed = computed_once(pages, {"page": _page_key(F.col("host.name")), "lines": _line_hashes()})
+    keyed = computed_once(pages, {"page": _page_key(), "lines": _line_hashes()})
     return keyed.select("host", "page", F.posexplode("lines").alias("line_no", "line")).where("line IS NOT NULL")
 
 
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The (`host`, `line`) pairs that are boilerplate. Both counts are summed in each task before they shuffle."""
+    """The boilerplate: `host`, `line`, `line_pages` and `host_pages`. Tasks sum their counts before the shuffle."""
     repeated = (
         pages.select("host", F.explode(F.array_distinct(_line_hashes())).alias("line"))
         .where("line IS NOT NULL")
@@ -97,8 +137,5 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
         .where(F.col("line_pages") >= min_pages)
     )
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (
-        attach(repeated, totals, ["host"], spread_by=["line"])
-        .where(F.col("line_pages") / F.col("host_pages") > max_ratio)
-        .select("host", "line", F.lit(True).alias("is_boilerplate"))
-    )
+    counted = attach(repeated, totals, ["host"], spread_by=["line"])
+    return counted.where(F.col("line_pages") / F.col("host_pages") > max_ratio)

@@ -41,3 +41,8 @@ def with_clashes(docs, *names):
     """Add columns named like an operator's results or its working columns, and one whose name needs quoting."""
     clashing = {name: F.create_map(F.lit("was"), F.lit(name)) for name in (*names, "row", "row_key", "count", "a.b")}
     return docs.withColumns(clashing)
+
+
+def shuffles(rows):
+    """The lines of a frame's plan that shuffle."""
+    return re.findall(r"\bExchange .*", rows._jdf.queryExecution().executedPlan().toString())

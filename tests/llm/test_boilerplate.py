@@ -1,15 +1,23 @@
 """Lines are boilerplate only relative to their own site."""
 
+import pytest
+
 from blotter.llm.boilerplate import remove_boilerplate, url_host, without_boilerplate
 from tests.builders import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, shuffles, with_clashes
+
+
+@pytest.fixture(params=["in place", "by join"])
+def either_way(request):
+    if request.param == "by join":
+        request.getfixturevalue("as_if_large")
 
 
 def site(name, *texts):
     return [{"source": name, "text": text} for text in texts]
 
 
-def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, as_if_large):
+def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, either_way):
     docs = documents(
         spark,
         *site("a", "menu\none\nmenu", " menu\t\r\n\ntwo", "menu", "half\nthree", "half\nhalf\nhalf"),
@@ -32,7 +40,7 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, as_if_large):
     ]
 
 
-def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark):
+def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark, either_way):
     long_text = "\n".join(f"line {number}\nmenu" for number in range(50_000))
     repeated = [{"doc_id": None, "text": "menu\nkept"}] * 2
     docs = with_clashes(documents(spark, *ODD_TEXTS, long_text, *repeated), "N_LINES", "host", "line", "page", "lines")
@@ -44,6 +52,13 @@ def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark):
     assert tuples(cleaned, "doc_id", "text") == expected
 
 
+def test_a_long_list_of_lines_is_removed_without_moving_the_texts(spark):
+    notice = "\n".join(f"clause {number}" for number in range(30_000))
+    cleaned = remove_boilerplate(documents(spark, *(f"{notice}\npage {number}" for number in range(3))))
+    assert not [shuffle for shuffle in shuffles(cleaned) if "page" in shuffle]
+    assert tuples(cleaned, "text", "n_removed") == [(f"page {number}", 30_000) for number in range(3)]
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["https://A.example/1", "http://a.example:80/2?x", "https://a.example", "https://b.example/", "no url"]
     docs = documents(spark, *({"source": url, "text": f"menu\n{url}"} for url in urls))
@@ -51,5 +66,5 @@ def test_hosts_can_come_from_urls(spark):
     assert tuples(cleaned, "doc_id", "n_removed") == [(0, 1), (1, 1), (2, 1), (3, 0), (4, 0)]
 
 
-def test_an_empty_table_stays_empty(spark):
+def test_an_empty_table_stays_empty(spark, either_way):
     assert remove_boilerplate(documents(spark)).isEmpty()
