@@ -22,7 +22,7 @@ from blotter.llm.apportionment import capped_shares, sainte_lague
 from blotter.llm.columns import collect_at_most, keyed_rows
 from blotter.llm.texts import WORD
 from blotter.operators.frames import local_frame
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import attach, broadcast_if_small
 from blotter.operators.ranking import ranked
 from blotter.storage.scratch import checkpoint
 
@@ -87,14 +87,15 @@ def plan_mix(
     read more than `max_epochs` times; what it cannot supply goes to the others. A source without a weight gives
     nothing, and null is a source like any other.
 
-    Returns one row per input row: `doc_id`, `source`, `size` in words, `source_size`, the source's `target`,
-    `row_key` and `spans`, a list of (`epoch`, `shard`, `start` word, `words`). A null or blank text has size 0 and
-    no spans. Repeated rows are separate documents. The result depends on `seed`, not on row order or partitioning.
+    Returns one row per input row: `doc_id`, `source`, `size` in words, `source_size`, the source's `target` and
+    `spans`, a list of (`epoch`, `shard`, `start` word, `words`). Its `position` in the source's line follows from
+    `sort_key`, and that from the row and the `seed`. A null or blank text has size 0 and no spans. Repeated rows are
+    separate documents. The result does not depend on row order or partitioning.
     """
     if min(max_epochs, block_words, shard_words) < 1 or min([budget, *weights.values()]) < 0:
         raise ValueError("epochs and sizes must be positive, and the budget and weights must not be negative")
     size = F.zeroifnull(F.regexp_count("row.text", F.lit(WORD))).cast("bigint").alias("size")
-    sized = checkpoint(keyed_rows(docs).select("row_key", "row.doc_id", "row.source", size))
+    sized = checkpoint(keyed_rows(docs).select(_sort_key(F.lit(seed)), "row.doc_id", "row.source", size))
     sizes = dict(collect_at_most(sized.groupBy("source").sum("size"), MAX_SOURCES, "sources"))
     names = sorted(sizes, key=_null_last)
     supplies = [max_epochs * sizes[name] for name in names]
@@ -106,16 +107,14 @@ def plan_mix(
         "source_no bigint, name string, source_size bigint, target double",
         [(number, name, sizes[name], targets[number]) for number, name in enumerate(names)],
     )
-    placed = ranked(
-        sized.join(F.broadcast(sources), F.equal_null("source", "name")).drop("name"),
-        ["source_no"],
-        [F.xxhash64(F.lit(seed), "doc_id", "size"), "row_key"],
-        weight="size",
-    )
+    numbered = sized.join(F.broadcast(sources), F.equal_null("source", "name")).drop("name")
+    placed = ranked(numbered, ["source_no"], ["sort_key.draw", "sort_key.row_key"], weight="size")
     quotas = shard_quotas(docs.sparkSession, apportionment).join(F.broadcast(sources), "source_no")
     spans = _spans(placed, quotas, apportionment, max_epochs)
-    return placed.join(spans, ["source_no", "position"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", "row_key", F.coalesce("spans", F.array()).alias("spans")
+    return (
+        placed.join(spans, ["source_no", "position"], "left")
+        .withColumns({"spans": F.coalesce("spans", F.array()), "seed": F.lit(seed)})
+        .select("doc_id", "source", "size", "source_size", "target", "spans", "position", "sort_key", "seed")
     )
 
 
@@ -140,13 +139,35 @@ def words_taken() -> Column:
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as its `plan` takes it.
+    """The rows of `docs`, each as often as their whole `plan` takes it.
 
     No text is cut: the one document in which a source's share ends counts if at least half of it is taken.
+    A source gives the documents before that end once more than the others. So one row per source says it all, and
+    the texts are not shuffled.
     """
-    times = F.round(words_taken() / F.col("size")).cast("int")
-    copies = plan.where("size > 0").select(F.explode(F.array_repeat("row_key", times)).alias("row_key"))
-    return keyed_rows(docs).dropDuplicates(["row_key"]).join(copies, "row_key").select("row.*")
+    times = F.round(words_taken() / F.col("size")).cast("int").alias("times")
+    taken = checkpoint(plan.where("size > 0").select("source", "seed", "position", "sort_key", times))
+    ends = checkpoint(taken.groupBy("source", "seed").agg(F.min(F.struct("times", "sort_key")).alias("end")))
+    rows = (
+        keyed_rows(docs.where(F.col("text").rlike(WORD)))
+        .join(F.broadcast(ends), F.equal_null("row.source", "source"))
+        .select("row", "end", _sort_key(F.col("seed")))
+    )
+    copies = F.col("end.times") + (F.col("sort_key") < F.col("end.sort_key")).cast("int")
+    mixed = rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+    # Equal rows have equal keys. If a share ends among them, those before the end are still owed a copy.
+    is_owed = (F.col("sort_key") == F.col("end.sort_key")) & (F.col("times") > F.col("end.times"))
+    owed = taken.join(F.broadcast(ends.select("end")), is_owed, "left_semi").select("sort_key", "position")
+    if owed.isEmpty():
+        return mixed
+    at_ends = rows.where("sort_key = end.sort_key").drop("end").dropDuplicates(["sort_key"])
+    return mixed.union(attach(owed, at_ends, ["sort_key"], spread_by=["position"]).select("row.*"))
+
+
+def _sort_key(seed: Column) -> Column:
+    """The seeded order of `keyed_rows`. Columns besides the id and the text only break ties."""
+    return F.struct(F.xxhash64(seed, "row.doc_id", "row.text").alias("draw"), "row_key").alias("sort_key")
 
 
 def _null_last(name: str | None) -> tuple[bool, str]:

@@ -6,11 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm.apportionment import capped_shares, sainte_lague
 from blotter.llm.mixing import mixed_documents, plan_mix, source_names, words_taken
-from tests.builders import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words_of
+from tests.builders import tuples, values
+from tests.llm.corpus import ODD_TEXTS, documents, shuffles, with_clashes, words_of
 
 WEIGHTS = {"hot": 1, "small": 4, "É": 2, None: 1}
 
@@ -66,6 +67,23 @@ def test_the_seed_alone_decides_the_selection(docs):
     assert taken(docs.repartition(5), seed=1) == taken(docs, seed=1) != taken(docs, seed=2)
 
 
+@pytest.mark.parametrize(("budget", "is_large"), [(0.4, False), (1.7, True)])
+def test_each_row_comes_as_often_as_planned_even_if_a_share_ends_among_equal_rows(request, docs, budget, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    equal_rows = [{"doc_id": -1, "source": "copies", "text": "w " * 100}] * 250
+    docs = docs.union(documents(docs.sparkSession, *equal_rows))
+    plan = plan_mix(docs, WEIGHTS | {"copies": 1}, budget=budget, seed=2**40)
+    planned = tuples(plan.where("size > 0"), "doc_id", F.round(words_taken() / F.col("size")).cast("int"))
+
+    assert len({times for doc_id, times in planned if doc_id == -1}) == 2
+    assert values(mixed_documents(docs, plan), "doc_id") == [doc_id for doc_id, times in planned for _ in range(times)]
+
+
+def test_texts_are_mixed_without_a_shuffle(docs, as_if_large):
+    assert not shuffles(mixed_documents(docs, plan_mix(docs, WEIGHTS)))
+
+
 def test_odd_and_repeated_rows_are_mixed_whole(spark):
     repeated = [{"doc_id": None, "source": None, "text": "two words"}] * 2
     docs = with_clashes(documents(spark, *ODD_TEXTS, "w " * 500_000, *repeated), "size", "target", "position")
