@@ -25,7 +25,7 @@ from blotter.llm.jaccard_tasks import PROFILE_COLUMNS, JoinTasks
 from blotter.llm.pigeonhole import SizeBands
 from blotter.llm.postings import shared_postings
 from blotter.operators.components import connected_components
-from blotter.operators.joins import attach, broadcast_if_small
+from blotter.operators.joins import attach, broadcast_if_small, broadcast_measured
 from blotter.operators.ranking import commonest, ranked
 from blotter.storage.scratch import checkpoint, checkpoint_measured, staged
 
@@ -86,11 +86,16 @@ def similarity_groups(
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep one row of each component of `similarity_groups(docs)`: that with the smallest `doc_id`, null last."""
-    linked = checkpoint(groups.where("is_linked").select("row_key", "is_first").distinct())
+    linked = groups.where("is_linked").groupBy("row_key", "is_first").count()
+    surplus, seen = broadcast_measured(
+        linked.where("NOT is_first OR count > 1").drop("count"), repeated_firsts=F.count_if("is_first")
+    )
     rows = keyed_rows(docs)
-    alone = rows.join(broadcast_if_small(linked), "row_key", "left_anti")
-    firsts = rows.join(broadcast_if_small(linked.where("is_first")), "row_key", "left_semi")
-    return alone.unionByName(firsts.dropDuplicates(["row_key"])).select("row.*")
+    kept = rows.join(surplus, "row_key", "left_anti")
+    if seen["repeated_firsts"]:
+        # Equal rows have equal keys, so all of them went and one has to come back.
+        kept = kept.union(rows.join(surplus.where("is_first"), "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def _unsettled(texts: DataFrame, sets: DataFrame, tasks: JoinTasks, postings: float) -> DataFrame:
