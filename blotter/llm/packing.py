@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import ragged
 from blotter.llm.columns import other_columns, readable_text, share_model
+from blotter.llm.memory import release_unused_memory
 from blotter.llm.texts import chunks
 from blotter.llm.tokens import TextEncoder
 
@@ -79,6 +80,7 @@ def cut_into_pieces(
     encoder = share_model(docs, TextEncoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused_memory()
         drawn = Counter()
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages built on `blotter.llm`.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that its predecessor kept. All but the last return
-the columns they were given. Null texts go in the first stage; later stages treat them as empty.
+the columns they were given. Null texts go in the first stage; later stages treat them as empty. Any stage may be run
+by itself, so each one makes sure that the session reads documents in small batches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.llm.boilerplate import without_boilerplate
 from blotter.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from blotter.llm.language import keep_identified, train_language_model
+from blotter.llm.memory import use_small_batches
 from blotter.llm.mixing import mixed_documents, plan_mix
 from blotter.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from blotter.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE, read_table, rotating_weights
@@ -28,26 +30,31 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The model is learned from the labeled rows of the folder's `documents`.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines from the texts, and count `n_chars` again. Every document stays."""
+    use_small_batches(spark)
     return without_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by a similarity of 0.8 in five-word shingles, keep the smallest `doc_id`."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, similarity_groups(docs, width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until each source has its share. Those without words go."""
+    use_small_batches(spark)
     return mixed_documents(docs, plan_mix(docs, rotating_weights(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, as pieces that are placed in sequences of 2,048 tokens."""
+    use_small_batches(spark)
     return pack_pieces(cut_into_pieces(docs, tokenizer_path(TOKENIZER_FILE), END_OF_DOCUMENT_ID))
 
 
