@@ -63,7 +63,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *map(count, SHAPES),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),

@@ -1,11 +1,13 @@
 """Secrets by shape and by randomness. Every key and password here is made up for the test."""
 
+import hashlib
 import random
 import re
 import statistics
 
 import pytest
 
+from blotter.llm.queries import document_secrets
 from blotter.llm.randomness import ENCODINGS, Battery, discoveries, infer_encoding
 from blotter.llm.secret_scan import find_secrets, redact_secrets
 from tests.builders import tuples
@@ -54,6 +56,19 @@ def test_known_shapes_are_matched_exactly(spark):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, run_on):
+    expected = {
+        f"😀 token = '{'0a' * 16}'": (1, 0, 1, "assign:2:43,hex:11:43"),
+        'my_API_KEY": AKIAAAAABBBBCCCC': (1, 1, 0, "assign:3:29,access:13:29"),
+        "password=1234567 Passwd:12345678": (1, 0, 0, "assign:17:32"),
+        None: (0, 0, 0, ""),
+    }
+    report = run_on(document_secrets, documents=documents(spark, *expected))
+    assert tuples(report, "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256") == [
+        (doc_id, *row, hashlib.sha256(row[-1].encode()).hexdigest()) for doc_id, row in enumerate(expected.values())
+    ]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_scores_of_random_keys_are_standard_normal(encoding):
     assert infer_encoding(key(encoding, 400)) == encoding
