@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import weekday_name
 from blotter.functions.conditions import constant_map
 from blotter.functions.text import case_key, words
-from blotter.operators.frames import computed_once
-from blotter.operators.joins import broadcast_if_small, join_many_to_many
+from blotter.operators.best_match import best_matches
+from blotter.operators.frames import computed_once, union_all
+from blotter.operators.joins import attach, broadcast_if_small
 from blotter.operators.ranking import top_per_group
-from blotter.storage.scratch import checkpoint
+from blotter.storage.scratch import checkpoint, checkpoint_measured
 from blotter.taxonomy.classify import with_titles
 
 MAX_DELAY_DAYS = 4
@@ -29,6 +32,8 @@ COMPASS_WORDS = ("n", "s", "e", "w", "ne", "nw", "se", "sw", "north", "south", "
 # An item that does not name the offense as the agency does must at least be about police work.
 POLICE_WORDS = ("police", "officers", "detectives", "deputies", "witnesses", "suspect", "arrested")
 
+WEEKDAY_WORDS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
 # Abbreviated street types and reporters' words for offenses, with the word that each stands for.
 SAME_WORDS = {
     "av": "avenue", "ave": "avenue", "blvd": "boulevard", "cir": "circle", "ct": "court", "dr": "drive",
@@ -66,62 +71,133 @@ def match_news(
 
 def _by_case_number(items: DataFrame, facts: DataFrame) -> DataFrame:
     quotes = items.select("item_id", F.explode(F.regexp_extract_all("text", F.lit(_QUOTED_CASE))).alias("quote"))
-    cases = facts.groupBy(case_key(F.col("case_number")).alias("case")).agg(*_most_severe())
-    quoted = quotes.select("item_id", case_key(F.col("quote")).alias("case")).join(cases, "case")
+    quotes = checkpoint(quotes.select("item_id", case_key(F.col("quote")).alias("case")))
+    cases = (
+        facts.withColumn("case", case_key(F.col("case_number")))
+        .join(broadcast_if_small(quotes.select("case").distinct()), "case", "left_semi")
+        .groupBy("case")
+        .agg(*_most_severe())
+    )
+    quoted = quotes.join(cases, "case")
     return quoted.selectExpr("item_id", "incident_key", "look_alikes", "100D AS points", "true AS is_quoted")
 
 
 def _by_details(items: DataFrame, facts: DataFrame, max_delay_days: int) -> DataFrame:
-    """Items and incidents meet on a place's first word and a date. The whole name is checked once per mention."""
-    descriptions = checkpoint(_descriptions(facts))
-    places = descriptions.select("place").distinct().withColumn("word", F.substring_index("place", " ", 1))
-    stated = {
-        "stated_block": F.regexp_substr("text", F.lit(_BLOCK)),
-        "stated_hour": F.lower(F.regexp_replace(F.regexp_substr("text", F.lit(_HOUR)), _HOUR, "$1$2m")),
+    """The best incident for each place that an item names and each date that it may report on.
+
+    A stated block or hour first counts as wrong. An incident that agrees wins those points back and earns them too,
+    and one without a block only wins them back.
+    """
+    dated = facts.where("occurred_at IS NOT NULL")
+    readings = _readings(dated)
+    details, totals = checkpoint_measured(_details(items, _terms(readings)), places=F.sum(F.size("place")))
+    names_weekday = F.array_contains("weekdays", F.lower(weekday_name(F.col("occurred_on"))))
+    points = float(EVIDENCE["place"]) + F.when(names_weekday, EVIDENCE["weekday"]).otherwise(0)
+    for name in ("block", "hour"):
+        points -= F.when(F.isnotnull(name), EVIDENCE[name]).otherwise(0)
+    gains = {
+        "offense": EVIDENCE["offense"],
+        "no_block": EVIDENCE["block"],
+        "block": 2 * EVIDENCE["block"],
+        "hour": 2 * EVIDENCE["hour"],
+        "town": EVIDENCE["town"],
     }
-    worded = computed_once(items, {"words": _plain_words(F.col("text")), "day": F.to_date("published_at"), **stated})
+    key = ["place", "occurred_on"]
     mentions = (
-        computed_once(worded, {"names": _padded(_name(F.col("words")))})
-        .select("item_id", "names", F.array_distinct("words").alias("words"), "day", *stated)
-        .withColumn("word", F.explode("words"))
-        .join(broadcast_if_small(places), "word")
-        .where(F.col("names").contains(_padded(F.col("place"))))
+        details.withColumn("place", F.explode("place"))
+        .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(max_delay_days))))
+        .withColumns({"occurred_on": F.date_sub("day", "delay"), "no_block": F.when(F.isnotnull("block"), True)})
+        .select("item_id", *key, *gains, "is_strict", points.alias("points"))
     )
-    days = F.explode(F.sequence("occurred_on", F.date_add("occurred_on", max_delay_days)))
-    names_offense = F.arrays_overlap("words", "offense_words")
-    evidence = {
-        "place": F.lit(True),
-        "offense": names_offense,
-        "town": F.col("names").contains(_padded(F.col("town"))),
-        "weekday": F.array_contains("words", F.col("weekday")),
+    descriptions = _descriptions(dated, readings).withColumn("no_block", F.when(F.isnull("block"), True))
+    row_count = dated.count() + (totals["places"] or 0) * (abs(max_delay_days) + 1)
+    best = best_matches(mentions, descriptions, key, gains, "offense", "incident_key", row_count)
+    return best.selectExpr("item_id", "incident_key", "look_alikes", "occurred_on", "points + earned AS points")
+
+
+def _readings(facts: DataFrame) -> dict[str, DataFrame]:
+    """For each column of free text, its distinct values with what a news item would call them."""
+
+    def distinct(column: str) -> DataFrame:
+        return facts.select(column).fillna("").distinct()
+
+    def named(column: str, kind: str) -> DataFrame:
+        return distinct(column).withColumn(kind, _name(_plain_words(F.col(column))))
+
+    block = F.regexp_substr("block_address", F.lit(r"\b\d+\b"))
+    offense = F.array_except(_plain_words(F.concat_ws(" ", "title", "offense_raw")), F.lit(list(FILLER_WORDS)))
+    readings = {
+        "block_address": named("block_address", "street").withColumn("block", block),
+        "area_name": named("area_name", "area"),
+        "city": named("city", "town"),
+        "offense_raw": with_titles(distinct("offense_raw")).select("offense_raw", offense.alias("offense")),
     }
-    points = sum(F.when(found, float(EVIDENCE[name])).otherwise(0) for name, found in evidence.items())
-    for name in ("block", "hour"):
-        agrees = F.col(f"stated_{name}") == F.col(name)
-        points += F.when(agrees, EVIDENCE[name]).when(~agrees, -EVIDENCE[name]).otherwise(0)
+    return {column: checkpoint(reading) for column, reading in readings.items()}
+
+
+def _terms(readings: Mapping[str, DataFrame]) -> DataFrame:
+    """Every `term` to look for in the items, with its `kind`: the name of a place or town, or a word for an offense."""
+    sources = [
+        ("place", "block_address", F.col("street")),
+        ("place", "area_name", F.col("area")),
+        ("town", "city", F.col("town")),
+        ("offense", "offense_raw", F.explode("offense")),
+    ]
+    terms = (readings[column].select(F.lit(kind).alias("kind"), term.alias("term")) for kind, column, term in sources)
+    return union_all(terms).dropna().distinct()
+
+
+def _details(items: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each dated item states, and an array of the terms that it contains for each kind.
+
+    A word tells only how long the terms are that start with it. The phrases of those lengths are then looked up
+    whole, so it does not matter how many terms start alike.
+    """
+    terms, term_words = broadcast_if_small(terms), F.split("term", " ")
+    lengths = terms.select(term_words[0].alias("word"), F.size(term_words).alias("length")).distinct()
+    stated = {
+        "day": F.to_date("published_at"),
+        "block": F.regexp_substr("text", F.lit(_BLOCK)),
+        "hour": F.lower(F.regexp_replace(F.regexp_substr("text", F.lit(_HOUR)), _HOUR, "$1$2m")),
+        "weekdays": F.array_intersect("words", F.lit(list(WEEKDAY_WORDS))),
+        "is_strict": ~F.arrays_overlap("words", F.lit(list(POLICE_WORDS))),
+        # Keeps apart different texts under one id.
+        "wording": F.xxhash64("text"),
+    }
+    worded = computed_once(items.where("published_at IS NOT NULL"), {"words": _plain_words(F.col("text"))})
+    named = computed_once(worded, {"names": _name_words(F.col("words")), **stated}).drop("text")
+    # The words that no name contains go last, where they interrupt none but are still found as words for offenses.
+    searched = computed_once(named, {"searched": F.concat("names", F.array_except("words", "names"))})
+    phrase = F.array_join(F.slice("searched", F.col("start") + 1, "length"), " ")
+    found = {kind: F.collect_set(F.when(F.col("kind") == kind, F.col("term"))) for kind in ("place", "town", "offense")}
     return (
-        join_many_to_many(mentions, descriptions.withColumn("day", days), ["place", "day"], spread_by=["item_id"])
-        .where(names_offense | F.arrays_overlap("words", F.lit(list(POLICE_WORDS))))
-        .select("item_id", "incident_key", "look_alikes", "occurred_on", points.alias("points"))
+        searched.select("item_id", *stated, "searched", F.posexplode("searched").alias("start", "word"))
+        .join(broadcast_if_small(lengths), "word")
+        .where(F.col("start") + F.col("length") <= F.size("searched"))
+        .select("item_id", *stated, phrase.alias("term"))
+        .join(terms, "term")
+        .groupBy("item_id", *stated)
+        .agg(*(of_kind.alias(kind) for kind, of_kind in found.items()))
+        .where("NOT is_strict OR size(offense) > 0")
     )
 
 
-def _descriptions(facts: DataFrame) -> DataFrame:
-    """The distinct ways in which the dated incidents can be told apart in a news item."""
-    street, area, town = (_name(_plain_words(F.col(name))) for name in ("block_address", "area_name", "city"))
-    offense_words = F.array_except(_plain_words(F.concat_ws(" ", "title", "offense_raw")), F.lit(list(FILLER_WORDS)))
+def _descriptions(facts: DataFrame, readings: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct ways in which dated incidents can be told apart in a news item."""
+    incidents = facts.select("incident_key", "severity_weight", "occurred_at", *readings).fillna("", list(readings))
+    for column, reading in readings.items():
+        incidents = attach(incidents, reading, [column], spread_by=["incident_key"]).drop(column)
     return (
-        with_titles(facts.where("occurred_at IS NOT NULL"))
-        .groupBy(
-            F.coalesce(street, area).alias("place"),
+        incidents.groupBy(
             F.to_date("occurred_at").alias("occurred_on"),
+            F.coalesce("street", "area").alias("place"),
             F.expr("concat((hour(occurred_at) + 11) % 12 + 1, if(hour(occurred_at) < 12, 'am', 'pm'))").alias("hour"),
-            F.regexp_substr("block_address", F.lit(r"\b\d+\b")).alias("block"),
-            town.alias("town"),
-            offense_words.alias("offense_words"),
+            "block",
+            "town",
+            "offense",
         )
         .agg(*_most_severe())
-        .withColumn("weekday", F.lower(weekday_name(F.col("occurred_on"))))
+        .where("place IS NOT NULL")
     )
 
 
@@ -135,12 +211,12 @@ def _plain_words(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.coalesce(same_words[word], word))
 
 
-def _name(plain_words: Column) -> Column:
-    """The words that name a place, without numbers and words common to many places; null if none is left."""
+def _name_words(plain_words: Column) -> Column:
+    """The words that can name a place: all but numbers and words common to many places."""
     common = [*FILLER_WORDS, *ADDRESS_WORDS, *COMPASS_WORDS]
-    kept = F.filter(plain_words, lambda word: ~word.isin(common) & ~word.rlike(r"^\d+$"))
-    return F.nullif(F.array_join(kept, " "), F.lit(""))
+    return F.filter(plain_words, lambda word: ~word.isin(common) & ~word.rlike(r"^\d+$"))
 
 
-def _padded(name: Column) -> Column:
-    return F.concat(F.lit(" "), name, F.lit(" "))
+def _name(plain_words: Column) -> Column:
+    """The name of a place; null if none of its words can name one."""
+    return F.nullif(F.array_join(_name_words(plain_words), " "), F.lit(""))

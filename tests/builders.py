@@ -83,3 +83,15 @@ def tuples(frame, *columns):
 def values(frame, column):
     """One column in ascending order."""
     return [value for (value,) in tuples(frame, column)]
+
+
+def step_counts(frame, metric):
+    """Run a frame, with adaptive execution off, and list a metric for each step of its plan that has it."""
+    frame.collect()
+    steps, counts = [frame._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+        if step.metrics().contains(metric):
+            counts.append(step.metrics().apply(metric).value())
+    return counts

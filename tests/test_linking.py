@@ -9,7 +9,7 @@ from blotter.linking.news import MAX_DELAY_DAYS, match_news
 from blotter.operators.frames import local_frame
 from blotter.operators.proximity import near_a_border
 from blotter.snapshot import Snapshot
-from tests.builders import NOW, ago, facts, tuples, values
+from tests.builders import NOW, ago, facts, step_counts, tuples, values
 
 
 def test_corrected_case_numbers_chain_incidents_together(spark):
@@ -81,6 +81,28 @@ def test_whole_names_hours_and_case_numbers_tell_incidents_apart(spark):
     assert found == [(about, about) for about in texts if about != "another street"]
 
 
+def test_the_items_and_incidents_of_a_crowded_place_are_not_paired_up(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    blocks = range(400)
+    incidents = facts(spark, *({"block_address": f"{block} BLK QUILLON RD"} for block in blocks))
+    # These news items are made up for the test.
+    items = [(block, NOW, "Theft", f"At 10 am in the {block} block of Quillon Road") for block in blocks]
+    news = local_frame(spark, "item_id bigint, published_at timestamp_ntz, headline string, body string", items)
+    matches = match_news(news, incidents)
+
+    assert max(step_counts(matches, "numOutputRows")) <= 20 * len(blocks)
+    assert tuples(matches) == [(block, f"k{block:04d}", 100.0, 1) for block in blocks]
+
+
+def test_texts_under_one_id_do_not_pool_their_details(spark):
+    incidents = facts(spark, {"block_address": "QUILLON RD", "city": "ALDERBY"})
+    # These news items are made up for the test.
+    items = [(1, NOW, None, "A theft on Quillon Road"), (1, NOW, None, "A theft in Alderby")]
+    news = local_frame(spark, "item_id bigint, published_at timestamp_ntz, headline string, body string", items)
+    assert tuples(match_news(news, incidents)) == [(1, "k0000", 60.0, 1)]
+    assert tuples(match_news(news, facts(spark))) == tuples(match_news(news.limit(0), incidents)) == []
+
+
 def test_items_find_the_case_they_quote_even_with_its_number_hidden(spark, large_data_dir):
     snapshot, quote = Snapshot(spark, large_data_dir), r"(?i)case (#?[a-z]*[ -]?\d[\d -]*\d)"
     quoting = snapshot.news().withColumn("case", case_key(F.regexp_extract("body", quote, 1))).where("case <> ''")

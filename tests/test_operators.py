@@ -7,6 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.best_match import ROWS_PER_BUCKET, best_matches
 from blotter.operators.components import connected_components
 from blotter.operators.documents import as_written, is_json, numbers_protected, with_parsed
 from blotter.operators.frames import local_frame
@@ -101,3 +102,28 @@ def test_nothing_but_white_space_may_follow_a_json_value(spark):
     broken = [None, "", '[1],"x":1', '[1],"content":[2]', '[1]},"x":{"y":1', "[1]}}", "[1] [2]", "[1],", "nul", "'a'"]
     valid = ["null", " 1.50\n", '"text"', '{"a": 1, "a": [2]}']
     assert evaluate(spark, is_json, "string", broken + valid) == {text: text in valid for text in broken + valid}
+
+
+def test_the_best_match_is_the_best_of_all_pairs(spark):
+    draw, points = random.Random(3), {"tags": 30, "colors": 10, "shape": 40}
+
+    def details(keys):
+        lists = (draw.sample("abcdefghijkl", draw.randrange(3)) for _ in range(2))
+        return draw.choice(["hot"] * 6 + keys), *lists, draw.choice([None, *range(20)])
+
+    candidates = [(name, *details(["cold", "unasked", None])) for name in draw.sample(range(1000), 120)]
+    probes = [(number, *details(["cold", "unknown", None]), draw.random() < 0.5) for number in range(400)]
+    expected = []
+    for number, key, tags, colors, shape, is_strict in probes:
+        pairs = []
+        for name, its_key, its_tags, its_colors, its_shape in candidates:
+            shared = [set(tags) & set(its_tags), set(colors) & set(its_colors), {shape} & {its_shape} - {None}]
+            if key and key == its_key and (shared[0] or not is_strict):
+                pairs.append((-sum(worth for worth, both in zip(points.values(), shared, strict=True) if both), name))
+        expected += [(number, key, name, -lost) for lost, name in sorted(pairs)[:1]]
+
+    columns = "key string, tags array<string>, colors array<string>, shape int"
+    left = local_frame(spark, f"number int, {columns}, is_strict boolean", probes)
+    right = local_frame(spark, f"name int, {columns}", candidates)
+    for row_count in (0, 100 * ROWS_PER_BUCKET):
+        assert tuples(best_matches(left, right, ["key"], points, "tags", "name", row_count)) == expected
