@@ -20,6 +20,7 @@ from blotter.operators.joins import (
     salted_join,
 )
 from blotter.operators.ranking import ranked
+from blotter.operators.screening import screened
 from tests.builders import evaluate, tuples, values
 
 
@@ -127,3 +128,14 @@ def test_the_best_match_is_the_best_of_all_pairs(spark):
     right = local_frame(spark, f"name int, {columns}", candidates)
     for row_count in (0, 100 * ROWS_PER_BUCKET):
         assert tuples(best_matches(left, right, ["key"], points, "tags", "name", row_count)) == expected
+
+
+@pytest.mark.parametrize(("limit", "most_passing"), [(2**20, 1100), (1000, 2000), (-1, 4000)])
+def test_screening_loses_no_row_and_rules_out_no_known_key(spark, configure, limit, most_passing):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+    rows = spark.range(4000).selectExpr("id", "nullif(id % 2000, 0) AS key")
+    maybe, surely_not = (tuples(part, "id") for part in screened(rows, rows.where("id < 500"), ["key"]))
+
+    assert sorted(maybe + surely_not) == [(number,) for number in range(4000)]
+    assert all(number % 2000 >= 500 for (number,) in surely_not)
+    assert len(maybe) <= most_passing

@@ -2,13 +2,14 @@
 
 import pytest
 
+from blotter.plans import recovery
 from blotter.plans.drill import Drill
 from blotter.plans.recovery import recover
 from blotter.plans.refresh import update_warehouse
 from blotter.sources.feeds import BACKFILL_START, FAIRFAX, MOCO, PGC
-from blotter.storage.scratch import shared_folder
+from blotter.storage.scratch import shared_folder, staged
 from blotter.warehouse.store import StartingState, Warehouse
-from tests.builders import NOW, ago, facts, features, millis, raw, responses, tuples, values
+from tests.builders import NOW, ago, facts, features, millis, raw, responses, step_counts, tuples, values
 
 MOCO_PAGE = {"source": "moco", "body": [{"incident_id": "1", "start_date": str(ago(1)), "crimename2": "Arson"}]}
 PGC_PAGE = {"source": "pgc", "body": [{"id": "1", "date": str(ago(2))}]}
@@ -86,3 +87,22 @@ def test_recovery_lands_only_what_is_missing_and_repairs_the_watermark(spark, fo
     for expected in [(5, 3, 1, 3, 3, ago(-9000), ago(3)), (5, 0, 0, 3, 3, ago(3), ago(3))]:
         assert tuples(recover(warehouse, recorded, NOW).where("source = 'moco'").drop("source")) == [expected]
         assert (warehouse.raw(MOCO).count(), warehouse.facts.load_count()) == (5, 1)
+
+
+def test_recovery_does_not_shuffle_the_raw_rows_that_were_not_pulled(spark, folder, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = []
+
+    def measured_first(rows):
+        shuffled.extend(step_counts(rows, "shuffleRecordsWritten"))
+        return staged(rows)
+
+    monkeypatch.setattr(recovery, "FEEDS", [MOCO])
+    monkeypatch.setattr(recovery, "staged", measured_first)
+    known = [{"incident_id": str(number), "start_date": str(ago(5)), "city": "ALDERBY"} for number in range(500)]
+    in_another_column = known[1] | {"city": None, "district": "ALDERBY"}
+    recorded = responses(spark, {"source": "moco", "body": [known[0], in_another_column]})
+    report = recover(Warehouse(folder, StartingState({MOCO: raw(spark, MOCO, *known)})), recorded, NOW)
+
+    assert tuples(report, "pulled_rows", "missed_rows", "fact_rows") == [(2, 1, 500)]
+    assert 0 < sum(shuffled) < 20

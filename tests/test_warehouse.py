@@ -11,7 +11,7 @@ from blotter.warehouse.fact_table import FactTable, load_action
 from blotter.warehouse.normalize import build_facts, versions
 from blotter.warehouse.rollups import DAILY_COUNTS_VIEW, FACT_VIEW, register_views, source_counts
 from blotter.warehouse.store import StartingState, Warehouse
-from tests.builders import NOW, ago, facts, millis, raw, tuples, values
+from tests.builders import NOW, ago, facts, millis, raw, step_counts, tuples, values
 
 
 def pwc_offense(case, label, days_ago):
@@ -115,6 +115,23 @@ def test_a_load_replaces_adopted_facts_and_can_be_repeated(spark, folder):
         ]
 
 
+def test_facts_that_a_full_load_keeps_are_not_shuffled_by_key(spark, folder, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    write, shuffled = monthly.MonthlyTable.write, []
+
+    def measured_first(table, rows, /, *arguments, **totals):
+        shuffled.extend(step_counts(rows, "shuffleRecordsWritten"))
+        return write(table, rows, *arguments, **totals)
+
+    monkeypatch.setattr(monthly.MonthlyTable, "write", measured_first)
+    table = FactTable(folder, adopted=facts(spark, {"incident_key": "pwc-a"}, *[{}] * 500))
+    table.reload(versions(raw(spark, PWC, pwc_offense("a", "DUI", 40), pwc_offense("b", "DUI", 2)), PWC), NOW)
+
+    assert tuples(table.read().groupBy(load_action()).count()) == [("inserted", 1), ("kept", 500), ("replaced", 1)]
+    assert 0 < sum(shuffled) < 20
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"period=2026"}
+
+
 @pytest.mark.parametrize(
     ("flaw", "rule"), [({"incident_key": "k0000"}, "fact_key"), ({"offense_category": None}, "fact_required")]
 )
