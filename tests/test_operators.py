@@ -139,3 +139,19 @@ def test_screening_loses_no_row_and_rules_out_no_known_key(spark, configure, lim
     assert sorted(maybe + surely_not) == [(number,) for number in range(4000)]
     assert all(number % 2000 >= 500 for (number,) in surely_not)
     assert len(maybe) <= most_passing
+
+
+@pytest.mark.parametrize("known", [[], [None, 1, 1, 2]], ids=["no keys", "null and repeated keys"])
+def test_screening_computes_its_keys_once(spark, known):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        computed.add(1)
+        return (key,)
+
+    keys = spark.sparkContext.parallelize(known, 2).map(counted).toDF("key int")
+    maybe, surely_not = screened(local_frame(spark, "key int", [[None], [1], [1], [3]]), keys, ["key"])
+
+    assert tuples(maybe) == [(key,) for key in (None, 1, 1) if key in known]
+    assert tuples(maybe.union(surely_not)) == [(None,), (1,), (1,), (3,)]
+    assert computed.value == len(known)
