@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from itertools import starmap
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from blotter.operators.frames import local_frame, union_all
 from blotter.publish.site import export_site
-from blotter.reports.windows import RECENT_DAYS
 from blotter.session import run_together
 from blotter.snapshot import Snapshot
 from blotter.sources.feeds import FEEDS, Feed
@@ -88,9 +87,8 @@ def update_warehouse(
 
 
 def publish(warehouse: Warehouse, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID) -> None:
-    """Export the site from the current facts. The datasets about recent weeks open only those months' files."""
-    recent = warehouse.facts.read(since=as_of - timedelta(days=RECENT_DAYS))
-    export_site(warehouse.facts.read(), output_dir, as_of, grid, recent)
+    """Export the site from the current facts. The datasets about recent weeks read only the days they cover."""
+    export_site(warehouse.facts.read(), output_dir, as_of, grid, warehouse.facts.reader())
 
 
 def last_run_report(warehouse: Warehouse) -> DataFrame:

@@ -48,10 +48,10 @@ _SLICE_COUNT = {"jurisdiction": "string", "offense_category": "string", "inciden
 
 
 class Source(Enum):
-    """What a dataset is made from: at least the last `RECENT_DAYS` of facts, all of them, or `headline_counts`."""
+    """What a dataset is made from: at least the facts of its last `days`, the daily `Brief`, or `headline_counts`."""
 
     RECENT_FACTS = auto()
-    ALL_FACTS = auto()
+    BRIEF = auto()
     DAILY_COUNTS = auto()
 
 
@@ -68,19 +68,20 @@ class Dataset(ABC):
 
     # What `documents` is given, and whether it makes a single document at any size.
     source = Source.RECENT_FACTS
+    days = RECENT_DAYS
     is_one_document = False
 
     @abstractmethod
-    def documents(self, rows: DataFrame, as_of: datetime, /) -> DataFrame:
+    def documents(self, source: DataFrame | Brief, as_of: datetime, /) -> DataFrame:
         """One row per file: its `shard`, and the members of its document as columns."""
 
     @abstractmethod
     def rows(self, documents: DataFrame) -> DataFrame:
         """The table that parsed documents hold."""
 
-    def write(self, rows: DataFrame, as_of: datetime, folder: Folder) -> list[str]:
+    def write(self, source: DataFrame | Brief, as_of: datetime, folder: Folder) -> list[str]:
         """Write the dataset to a new folder, and return its files in order, relative to that folder."""
-        documents = self.documents(rows, as_of).withColumn("shard", F.format_string("%012d", "shard"))
+        documents = self.documents(source, as_of).withColumn("shard", F.format_string("%012d", "shard"))
         documents.write.partitionBy("shard").json(folder.path, ignoreNullFields=False)
         return sorted(path[path.rindex("shard=") :] for path in self.read_documents(folder).inputFiles())
 
@@ -187,6 +188,7 @@ class Hexes(Dataset):
     grid: Grid = FLAT_GRID
 
     name = "hexes"
+    days = max(HOTSPOT_WINDOWS)
     incident_total = f"sum(incident_count) FILTER (WHERE window_days = {max(HOTSPOT_WINDOWS)})"
     document_schema = "windows map<string, array<array<string>>>, boundaries map<string, array<array<double>>>"
     columns = {"hex": "string", "incident_count": "bigint", "top_category": "string", "intensity": "double"}
@@ -225,7 +227,7 @@ class Digest(Dataset):
     """The daily brief."""
 
     name = "digest"
-    source = Source.ALL_FACTS
+    source = Source.BRIEF
     is_one_document = True
     incident_total = "sum(total)"
     document_schema = """
@@ -238,14 +240,14 @@ class Digest(Dataset):
     """
     _figures = ("latest_day", "total", "prev_day_total", "trailing_avg_same_weekday")
 
-    def documents(self, facts: DataFrame, as_of: datetime) -> DataFrame:
+    def documents(self, brief: Brief, as_of: datetime) -> DataFrame:
         def served_incident(incident: Column) -> Column:
             return incident.withField("occurred_at", iso_seconds(incident["occurred_at"])).dropFields("position")
 
         def served_signal(signal: Column) -> Column:
             return signal.withField("count", signal["incident_count"]).dropFields("incident_count", "position")
 
-        return with_bullets(Brief.of(facts, as_of).digest()).select(
+        return with_bullets(brief.digest()).select(
             F.lit(0).alias("shard"),
             _stamp(as_of).alias("generated_at"),
             *self._figures,

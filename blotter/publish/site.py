@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.frames import union_all
 from blotter.publish.datasets import Dataset, Source, site_datasets
+from blotter.reports.brief import Brief
 from blotter.reports.summary import headline_counts
 from blotter.session import run_together
 from blotter.spatial.grid import FLAT_GRID, Grid
@@ -21,6 +22,9 @@ from blotter.storage.scratch import checkpoint
 
 MANIFEST = "manifest.json"
 
+# Reads the facts from a day on. It may return earlier ones too.
+Reader = Callable[[date], DataFrame]
+
 
 @dataclass(frozen=True)
 class Site:
@@ -32,11 +36,11 @@ class Site:
     folder: Folder
 
     def publish(
-        self, facts: DataFrame, as_of: datetime, datasets: Sequence[Dataset], recent: DataFrame | None = None
+        self, facts: DataFrame, as_of: datetime, datasets: Sequence[Dataset], recent: Reader | None = None
     ) -> None:
         """Write the datasets from one state of the facts. They replace the earlier export once all are complete.
 
-        `recent` may be a cheaper read of the same facts that leaves out some of those older than `RECENT_DAYS`.
+        `recent` may offer cheaper reads of the same facts, for the datasets that cover only the last days.
         """
         release = unique_name(f"release-{as_of:%Y%m%dT%H%M%S}")
         counting = threading.Lock()
@@ -46,11 +50,21 @@ class Site:
             """One scan serves all datasets. Its result grows with the calendar, so one task can work on it."""
             return checkpoint(headline_counts(facts, as_of)).coalesce(1)
 
-        def source_of(dataset: Dataset) -> DataFrame:
+        def since(day: date | None) -> DataFrame:
+            return recent(day) if recent and day else facts
+
+        def daily_brief() -> Brief:
+            """It shares the daily counts if another dataset needs them. Alone it counts only its own weeks."""
+            with counting:
+                counts = daily_counts() if any(other.source is Source.DAILY_COUNTS for other in datasets) else None
+            brief = Brief.of(facts, as_of, counts=counts)
+            return replace(brief, facts=since(brief.day))
+
+        def source_of(dataset: Dataset) -> DataFrame | Brief:
             if dataset.source is Source.DAILY_COUNTS:
                 with counting:
                     return daily_counts()
-            return facts if dataset.source is Source.ALL_FACTS or recent is None else recent
+            return daily_brief() if dataset.source is Source.BRIEF else since(as_of - timedelta(days=dataset.days))
 
         def write(dataset: Dataset) -> list[str]:
             names = dataset.write(source_of(dataset), as_of, self.folder / release / dataset.name)
@@ -86,7 +100,7 @@ class Site:
 
 
 def export_site(
-    facts: DataFrame, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID, recent: DataFrame | None = None
+    facts: DataFrame, output_dir: str, as_of: datetime, grid: Grid = FLAT_GRID, recent: Reader | None = None
 ) -> Site:
     """Publish everything the web pages need from one state of the fact table, in place of any earlier export."""
     site = Site(Folder(facts.sparkSession, output_dir))

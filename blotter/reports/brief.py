@@ -53,19 +53,25 @@ class Brief:
     rule: SignalRule = DEFAULT_RULE
 
     @classmethod
-    def of(cls, facts: DataFrame, as_of: datetime, rule: SignalRule = DEFAULT_RULE) -> Brief:
+    def of(
+        cls, facts: DataFrame, as_of: datetime, rule: SignalRule = DEFAULT_RULE, counts: DataFrame | None = None
+    ) -> Brief:
         """The brief for the latest data day: the date of the last incident that occurred up to `as_of`.
 
         One scan of the recent weeks finds the day and counts them. The whole history is searched only if every
-        feed has gone stale.
+        feed has gone stale. A caller that has the facts' `headline_counts` saves these scans by passing `counts`.
         """
+        if counts is None:
+            counted = facts.withColumn("total_records", F.lit(1))
+        else:
+            counted = counts.withColumnRenamed("earliest", "occurred_at")
         today, days = as_of.date(), max(rule.lookback_days + 1, FORTNIGHT_DAYS)
-        daily, day = _daily_counts(facts, as_of, today, days + STALE_AFTER_DAYS)
+        daily, day = _daily_counts(counted, as_of, today, days + STALE_AFTER_DAYS)
         if day is None:
-            past = facts.where(F.col("occurred_at") <= wall_clock(as_of))
+            past = counted.where(F.col("occurred_at") <= wall_clock(as_of))
             day = past.agg(F.max("occurred_at").cast("date")).first()[0]
         if day is not None and (today - day).days > STALE_AFTER_DAYS:
-            daily, day = _daily_counts(facts, as_of, day, days)
+            daily, day = _daily_counts(counted, as_of, day, days)
         return cls(facts, day, daily, rule)
 
     def breakdown(self) -> DataFrame:
@@ -192,13 +198,16 @@ class Brief:
         )
 
 
-def _daily_counts(facts: DataFrame, as_of: datetime, last: date, days: int) -> tuple[DataFrame, date | None]:
-    """The counts of the `days` dates that end with `last`, and the latest of them with an incident up to `as_of`."""
+def _daily_counts(counted: DataFrame, as_of: datetime, last: date, days: int) -> tuple[DataFrame, date | None]:
+    """The counts of the `days` dates that end with `last`, and the latest of them with an incident up to `as_of`.
+
+    A row of `counted` stands for `total_records` incidents of one date and slice, the first of them at `occurred_at`.
+    """
     occurred_at, first = F.col("occurred_at"), date.fromordinal(max(last.toordinal() - days + 1, 1))
     daily, seen = checkpoint_measured(
-        facts.where(dated(occurred_at, first, last))
+        counted.where(dated(occurred_at, first, last))
         .groupBy(F.to_date(occurred_at).alias("occurred_date"), *SLICE)
-        .agg(F.count("*").alias("incident_count"), F.min(occurred_at).alias("earliest")),
+        .agg(F.sum("total_records").alias("incident_count"), F.min(occurred_at).alias("earliest")),
         day=F.max(F.when(F.col("earliest") <= wall_clock(as_of), F.col("occurred_date"))),
     )
     # A few weeks of counts: in one partition, no report on them needs a shuffle.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.frames import local_frame
 from blotter.schema import RESPONSE_COLUMNS, STORED_FACT_COLUMNS, ddl
+from blotter.storage.files import unique_name
 
 # A Tuesday.
 NOW = datetime(2026, 6, 16, 18)
@@ -95,3 +96,18 @@ def step_counts(frame, metric):
         if step.metrics().contains(metric):
             counts.append(step.metrics().apply(metric).value())
     return counts
+
+
+def stage_total(spark, metric, job):
+    """Run a function, and add up a metric such as `inputRecords` over the Spark stages that it ran."""
+    context, tag = spark.sparkContext, unique_name("measured")
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = filter(tracker.getStageInfo, {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds})
+    return sum(getattr(scheduler.statusStore().lastStageAttempt(stage), metric)() for stage in stages)

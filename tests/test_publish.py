@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import POPULATIONS
 from blotter.operators.frames import local_frame
-from blotter.publish.datasets import Summary, site_datasets
+from blotter.plans.refresh import publish
+from blotter.publish.datasets import Digest, Summary, site_datasets
 from blotter.publish.email import Outbox
 from blotter.publish.packing import pack, unpack
 from blotter.publish.site import Site, export_site
-from tests.builders import NOW, ago, facts, tuples
+from blotter.sources.feeds import PWC
+from blotter.warehouse.store import StartingState, Warehouse
+from tests.builders import NOW, ago, facts, raw, stage_total, tuples
 
 
 def served(site_path):
@@ -136,3 +139,28 @@ def test_the_message_links_to_the_site_and_leaves_room_for_unsubscribing(spark,
     body = outbox.read().first().body_html
     assert 'href="https://example.org/daily?a&amp;b"' in body
     assert 'href="{{ unsubscribe_url }}"' in body
+
+
+def loaded(folder, incidents):
+    """A warehouse that has written the incidents into its own files."""
+    warehouse = Warehouse(folder / "state", StartingState({PWC: raw(folder.spark, PWC)}, facts=incidents))
+    warehouse.load(NOW)
+    return warehouse
+
+
+def test_an_export_reads_the_earlier_history_once(spark, folder):
+    warehouse = loaded(folder, facts(spark, {}, *[{"occurred_at": ago(400)}] * 500, *[{"occurred_at": ago(800)}] * 500))
+    assert 1000 < stage_total(spark, "inputRecords", lambda: publish(warehouse, (folder / "site").path, NOW)) < 1100
+
+
+@pytest.mark.parametrize("age", [0, 20, 400, -9000], ids=["current", "stale", "long silent", "only typo years"])
+def test_the_brief_is_the_same_from_shared_counts_as_from_the_facts(spark, folder, age):
+    times = [ago(age + days, hours=hours) for days in (0, 0, 1, 7, 14, 56, 57) for hours in (18, 1, -1)]
+    incidents = facts(spark, *({"occurred_at": time, "offense_raw": None} for time in [*times, None, ago(-2)]))
+    publish(loaded(folder, incidents), (folder / "shared").path, NOW)
+    Site(folder / "alone").publish(incidents, NOW, [Digest()])
+
+    digest = (folder / "shared").read_json("digest.json")
+    assert digest == (folder / "alone").read_json("digest.json")
+    expected = (str(ago(age).date()), 6, 6) if age >= 0 else (None, 0, 0)
+    assert (digest["latest_day"], digest["total"], len(digest["notable"])) == expected

@@ -1,16 +1,20 @@
 """Tables change all at once or not at all, and scratch data goes where every executor can reach it."""
 
+from datetime import timedelta
 from functools import partial
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from blotter.functions.calendar import wall_clock
 from blotter.operators.frames import local_frame
 from blotter.storage import table as tables
 from blotter.storage.files import Journal
+from blotter.storage.monthly import MonthlyTable
 from blotter.storage.scratch import shared_folder
 from blotter.storage.table import Table
-from tests.builders import tuples
+from tests.builders import NOW, stage_total, tuples
 
 SCHEMA = "key string, value int"
 
@@ -94,3 +98,20 @@ def test_a_cluster_uses_the_folder_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_reading_since_a_day_skips_the_earlier_pages_of_a_file(spark, folder):
+    table = MonthlyTable(folder, "time timestamp_ntz", "time")
+    two_weeks = spark.range(120_000).select((wall_clock(NOW) - F.col("id") * timedelta(seconds=10)).alias("time"))
+    table.publish(table.write(two_weeks)[0], {})
+    today = table.read(since=NOW)
+
+    assert (len(table.read().inputFiles()), today.count()) == (1, 18 * 360 + 1)
+    assert stage_total(spark, "inputRecords", today.collect) <= 40_000
+
+
+def test_reading_since_a_day_keeps_the_rows_of_files_without_day_numbers(spark, folder):
+    table = MonthlyTable(folder, "time timestamp_ntz", "time")
+    local_frame(spark, "time timestamp_ntz", [[NOW]]).write.parquet((folder / "older").path)
+    table.publish({202606: "older"}, {})
+    assert tuples(table.read(since=NOW)) == [(NOW,)]
