resume_stopped_refresh: do not write a finished fact table again

Symptom: A first load that stopped between writing and publishing was computed and written a second time on restart.
Evidence: On the large input resume_stopped_refresh read 11,240,764 rows in 52 stages and shuffled 466 MB, at 717 CPU seconds a GB. It scanned the stored facts four times and ran the same 201 MB write twice.
Fix: A finished write is recorded with its time, batches and input sizes. A restart that finds it whole audits it again and publishes it. Unfinished, cut, mismatched or rejected files are written anew as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 838 s, shuffle 4.66 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4553 -> 2923 s, shuffle 27.92 -> 15.72 GB, spill 0.00 -> 0.00 GB, read 21.00 -> 13.57 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1214 -> 789 s, shuffle 4.59 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from datetime import date
 
@@ -21,6 +22,8 @@ MIN_BYTES_FOR_MONTHS = 256 << 20
 # For each month of a version, the folder that holds it.
 Layout = dict[int, str]
 
+_SET_ASIDE = "_set_aside.json"
+
 
 def month_of(time: Column | str) -> Column:
     """The month in whose folder a time belongs."""
@@ -102,7 +105,26 @@ class MonthlyTable:
         observed = observation.get
         return {month: f"{part}/period={period}" for month, period in observed.pop("months")}, observed
 
+    def set_aside(self, written: Layout, notes: Document, origin: Document) -> None:
+        """Remember a finished write and its `origin`, in case the job stops before publishing. No reader sees it."""
+        record = {"origin": origin, "months": sorted(written.items()), "bytes": self._bytes(written), "notes": notes}
+        self._folder.write_text(_SET_ASIDE, json.dumps(record), replace=True)
+
+    def written_from(self, origin: Document) -> tuple[Layout, Document] | None:
+        """The layout and notes of the write last set aside, if it has this origin and all of its files are there."""
+        if not self._folder.holds(_SET_ASIDE):
+            return None
+        record = self._folder.read_json(_SET_ASIDE)
+        written = dict(record["months"])
+        if record["origin"] != origin or record["bytes"] != self._bytes(written):
+            return None
+        return written, record["notes"]
+
     def publish(self, written: Layout, notes: Document, replaced: Collection[int] | None = None) -> None:
         """Put `written` in place of all that `read` returns for the `replaced` months, or of the whole table."""
         kept = dict(self.layout().items() - self.layout(replaced).items())
         self._journal.append({"months": sorted((kept | written).items()), "notes": notes})
+
+    def _bytes(self, layout: Layout) -> int:
+        folders = (self._folder / name for name in set(layout.values()))
+        return sum(folder.byte_count() for folder in folders if folder.exists())

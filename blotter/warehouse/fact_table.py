@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
@@ -17,10 +18,10 @@ from blotter.operators.joins import broadcast_if_small, matching, not_matching
 from blotter.operators.screening import screened
 from blotter.schema import STORED_FACT_COLUMNS, ddl
 from blotter.storage.files import Document, Folder
-from blotter.storage.monthly import MonthlyTable, month_of
+from blotter.storage.monthly import Layout, MonthlyTable, month_of
 from blotter.storage.scratch import checkpoint_measured, staged
 from blotter.storage.table import Table
-from blotter.warehouse.constraints import fact_violations, gate
+from blotter.warehouse.constraints import ConstraintViolation, fact_violations, gate
 from blotter.warehouse.normalize import VERSION_COLUMNS, best_versions, precedence
 
 # For each series of raw batches, such as a feed's landings, the number of the last one.
@@ -79,7 +80,8 @@ class FactTable:
         """Replace the whole table by the best of the given versions."""
         load = F.lit(self.load_count() + 1)
         lineage = {"loaded_at": wall_clock(loaded_at), "first_load": load, "last_changed_load": load}
-        self._replace(best_versions(versions).withColumns(lineage), dict(marks or {}))
+        facts = best_versions(versions).withColumns(lineage)
+        self._replace(facts, dict(marks or {}), self._origin(versions, loaded_at, marks))
 
     def reload(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None = None) -> None:
         """Upsert the versions of the whole raw history: the best one replaces the stored fact, whatever that is.
@@ -92,13 +94,15 @@ class FactTable:
             kept.select("incident_key", F.struct("*").alias("old")), allowMissingColumns=True
         )
         facts = _resolved(pairs, self.load_count() + 1, loaded_at)
-        self._replace(facts, {**self.loaded_marks(), **(marks or {})}, input_bytes(versions) + input_bytes(stored))
+        origin, size = self._origin(versions, loaded_at, marks), input_bytes(versions) + input_bytes(stored)
+        self._replace(facts, {**self.loaded_marks(), **(marks or {})}, origin, size)
 
     def merge(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None = None) -> None:
         """Upsert the versions of new batches only, with the same outcome as loading the whole history again.
 
         A new version competes with the stored one, so a lesser offense that arrives late displaces nothing.
-        Nothing happens if the table has reached all of the `marks` already.
+        Nothing happens if the table has reached all of the `marks` already. If a first load of the same batches
+        and `loaded_at` stopped after it had written the whole table, those files are audited and published.
         """
         loaded = self.loaded_marks()
         pending = {series: last for series, last in (marks or {}).items() if last > loaded.get(series, -1)}
@@ -106,7 +110,8 @@ class FactTable:
             return
         if not self._table.exists():
             first_load = self.rebuild if self._adopted is None else self.reload
-            first_load(versions, loaded_at, marks)
+            if not (marks and self._resume(self._origin(versions, loaded_at, marks))):
+                first_load(versions, loaded_at, marks)
             return
         wins = F.col("old.extracted_at").isNull() | (precedence("new.") > precedence("old."))
         with staged(best_versions(versions)) as arrivals:
@@ -143,10 +148,27 @@ class FactTable:
         self._table.publish(written, {"loads": load, "marks": marks, "totals": totals}, replaced=months)
         self._index.upsert(_index_rows(changed), notes={"loads": load})
 
-    def _replace(self, facts: DataFrame, marks: Document, size: int | None = None) -> None:
+    def _replace(self, facts: DataFrame, marks: Document, origin: Document, size: int | None = None) -> None:
         written, totals = self._table.write(facts, size, **_totals())
+        notes = {"loads": self.load_count() + 1, "marks": marks, "totals": totals}
+        self._table.set_aside(written, notes, origin)
+        self._audit_and_publish(written, notes)
+
+    def _origin(self, versions: DataFrame, loaded_at: datetime, marks: Marks | None) -> Document:
+        """By what a restart knows its own load: the time, the batches, and the sizes of the new and stored input."""
+        sizes = [input_bytes(versions), input_bytes(self.read())]
+        return {"loaded_at": loaded_at.isoformat(), "marks": dict(marks or {}), "input_bytes": sizes}
+
+    def _resume(self, origin: Document) -> bool:
+        """Finish a stopped first load, and tell whether that worked. If its files fail the audit, it is done anew."""
+        if left_behind := self._table.written_from(origin):
+            with suppress(ConstraintViolation):
+                self._audit_and_publish(*left_behind)
+        return self._table.exists()
+
+    def _audit_and_publish(self, written: Layout, notes: Document) -> None:
         gate(fact_violations(self._table.scan(written)))
-        self._table.publish(written, {"loads": self.load_count() + 1, "marks": marks, "totals": totals})
+        self._table.publish(written, notes)
 
 
 def load_action() -> Column:

@@ -1,13 +1,17 @@
 """The daily run when feeds fail or the process stops."""
 
+from unittest.mock import Mock, patch
+
 import pytest
 
 from blotter.plans import recovery
-from blotter.plans.drill import Drill
+from blotter.plans.drill import Drill, Stopped
 from blotter.plans.recovery import recover
 from blotter.plans.refresh import update_warehouse
 from blotter.sources.feeds import BACKFILL_START, FAIRFAX, MOCO, PGC
+from blotter.storage.monthly import MonthlyTable
 from blotter.storage.scratch import shared_folder, staged
+from blotter.warehouse.constraints import ConstraintViolation
 from blotter.warehouse.store import StartingState, Warehouse
 from tests.builders import NOW, ago, facts, features, millis, raw, responses, step_counts, tuples, values
 
@@ -66,6 +70,61 @@ def test_every_stop_leaves_a_consistent_state(spark, folder):
     assert state() == (1, ago(1), ["dc-1", "moco-1"])
 
 
+@pytest.fixture
+def fact_writes():
+    with patch.object(MonthlyTable, "write", autospec=True, side_effect=MonthlyTable.write) as write:
+        yield write
+
+
+def test_a_restart_does_not_write_finished_facts_again(spark, folder, fact_writes):
+    odd_page = {"source": "moco", "page_offset": 10, "body": [*MOCO_PAGE["body"], {"start_date": str(ago(1))}, {}]}
+    stored = facts(spark, {"incident_key": "moco-1", "loaded_at": ago(9)}, {"occurred_at": None, "offense_raw": None})
+    start, recorded = StartingState(facts=stored), responses(spark, MOCO_PAGE, odd_page)
+    restarted = Drill(folder / "restarted", start, recorded, MOCO, NOW).run()
+    assert fact_writes.call_count == 1
+
+    uninterrupted = Warehouse(folder / "uninterrupted", start)
+    update_warehouse(uninterrupted, recorded, NOW, [MOCO])
+    assert tuples(restarted.facts.read()) == tuples(uninterrupted.facts.read())
+    assert restarted.facts.totals() == uninterrupted.facts.totals()
+    assert (restarted.facts.load_count(), restarted.facts.loaded_marks()) == (1, {"moco": 1})
+
+
+@pytest.mark.parametrize("reason", ["unfinished", "cut short", "another time", "another batch", "other facts"])
+def test_a_restart_writes_anew_unless_it_finds_its_own_whole_write(spark, folder, tmp_path, fact_writes, reason):
+    arrived, stored = {MOCO: raw(spark, MOCO, {"incident_id": "1"})}, [{}]
+    stopped = Warehouse(folder, StartingState(arrived, facts=facts(spark, *stored)))
+    step = "set_aside" if reason == "unfinished" else "publish"
+    with patch.object(MonthlyTable, step, Mock(side_effect=Stopped)), pytest.raises(Stopped):
+        stopped.load(NOW)
+
+    as_of, keys = ago(-1) if reason == "another time" else NOW, ["moco-1"]
+    if reason == "cut short":
+        # The damage is made up for the test.
+        next((tmp_path / "facts").rglob("*.parquet")).write_bytes(b"PAR1")
+    if reason == "another batch":
+        stopped.raw_zone.land(MOCO, raw(spark, MOCO, {"incident_id": "2"}), "later")
+        keys.append("moco-2")
+    if reason == "other facts":
+        stored.append({})
+    restarted = Warehouse(folder, StartingState(arrived, facts=facts(spark, *stored)))
+
+    assert (restarted.load(as_of)["dc"], fact_writes.call_count) == (len(stored), 2)
+    found = tuples(restarted.facts.read().where("jurisdiction = 'moco'"), "incident_key", "loaded_at")
+    assert found == [(key, as_of) for key in keys]
+
+
+def test_a_restart_never_publishes_facts_that_failed_the_audit(spark, folder):
+    def load(second_key):
+        stored = facts(spark, {"incident_key": "dc-1"}, {"incident_key": second_key})
+        return Warehouse(folder, StartingState({MOCO: raw(spark, MOCO)}, facts=stored)).load(NOW)
+
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="fact_key"):
+            load("dc-1")
+    assert load("dc-2") == {"dc": 2, "total": 2}
+
+
 def test_a_run_removes_the_files_that_it_staged(spark, folder):
     def stages():
         return [name for name in shared_folder(spark).names() if name.startswith("stage")]
