cross_source_duplicates: screen incidents by time as well as place

Symptom: The search for duplicates shuffled about eleven times its input.
Evidence: On the large input it wrote and read 675 MB of shuffle for 0.06 GB. Screening by place alone let 1,137,351 of 1,500,000 incidents through, whose probes made up 440 MB, for 13,520 results.
Fix: Only incidents whose square another agency reaches around the same time go on to the search. Both screens aggregate hashes, and the one by time is applied through the Bloom filter, whose size is capped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 516 s, shuffle 9.02 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 370 MB; at 6 GB of input CPU 5210 -> 1836 s, shuffle 54.69 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.92 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 612 -> 639 MB; with hot keys, at 1 GB of input CPU 1079 -> 512 s, shuffle 9.02 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 370 MB.

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from blotter.functions.arithmetic import floor_div
 from blotter.functions.calendar import MICROSECOND
 from blotter.functions.geometry import distance_km, map_km
-from blotter.operators.proximity import SQUARE, Timeline, in_own_square, in_reached_squares, near_a_border, search
+from blotter.operators.proximity import (
+    POINT,
+    SQUARE,
+    Timeline,
+    in_own_square,
+    in_reached_squares,
+    near_a_border,
+    near_in_time,
+    search,
+)
 from blotter.storage.scratch import checkpoint
 
 DUPLICATE_RADIUS_KM = 0.15
@@ -24,9 +33,12 @@ def probable_duplicates(
 
     Each gets its `match_count` and its best match: the closest in time, the lowest key on ties. That is the last
     match up to its own time or the first one after it, so each instant searches both spans, among every other
-    jurisdiction that is present around it. Incidents far from any other agency's are never shuffled.
+    jurisdiction that is present around it. Incidents far from any other agency's, in place or in time, are
+    screened out before the search.
     """
-    candidates = near_a_border(facts, "jurisdiction", radius_km, ["offense_category"])
+    incidents = facts.select("incident_key", "jurisdiction", "offense_category", "occurred_at", *POINT)
+    bordering = near_a_border(incidents, "jurisdiction", radius_km, ["offense_category"])
+    candidates = checkpoint(near_in_time(bordering, "jurisdiction", radius_km, window, ["offense_category"]))
     timeline = Timeline.of(candidates, ["offense_category", "jurisdiction"], F.min("incident_key").alias("lowest_key"))
     group = [*SQUARE, "era", "offense_category"]
     sources = in_own_square(timeline.sources(window, "lowest_key"), radius_km)

@@ -19,6 +19,7 @@ from blotter.functions.calendar import MICROSECOND, epoch_micros
 from blotter.functions.geometry import is_located, map_km
 from blotter.operators.joins import attach, broadcast_if_small, salted_join
 from blotter.operators.range_tree import search_blocks
+from blotter.operators.screening import screened
 from blotter.storage.scratch import checkpoint
 
 POINT = ["latitude", "longitude"]
@@ -89,16 +90,27 @@ def near_a_border(rows: DataFrame, column: str, radius_km: float, on: Sequence[s
     No pairs are formed, so this is a cheap first step before a search for such neighbors.
     """
     located, square = rows.where(is_located()), [*SQUARE, *on]
-    shared_squares = (
-        in_reached_squares(located.select(*POINT, column, *on).distinct(), radius_km)
-        .groupBy(*square)
-        .agg((F.min(column) != F.max(column)).alias("is_shared"))
-        .where("is_shared")
-    )
+    shared_squares = _shared(in_reached_squares(located, radius_km), square, column)
     in_squares = in_own_square(located, radius_km)
     return in_squares.join(broadcast_if_small(shared_squares), square, "left_semi").select(*rows.columns)
 
 
+def near_in_time(
+    rows: DataFrame, column: str, radius_km: float, window: timedelta, on: Sequence[str] = ()
+) -> DataFrame:
+    """Narrow the rows `near_a_border` down to those whose square is also shared around the time they occurred.
+
+    They include every row that has such a neighbor within `window` as well, and a few that have none. Only hashes
+    are shuffled. The shared squares and eras grow with the history, so they are applied as a filter of bounded size.
+    """
+    timed = rows.where(F.isnotnull("occurred_at")).withColumn("instant", epoch_micros(F.col("occurred_at")))
+    cell = F.xxhash64(*SQUARE, "era", *on)
+    reached = in_reached_squares(_in_touched_eras(timed, -window, window, window), radius_km).withColumn("cell", cell)
+    own = in_own_square(timed, radius_km).withColumn("era", _era("instant", window)).withColumn("cell", cell)
+    maybe_near, _ = screened(own, _shared(reached, ["cell"], column), ["cell"])
+    return maybe_near.select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Incidents condensed for searches in space and time.
@@ -126,9 +138,7 @@ class Timeline:
 
     def probes(self, start: timedelta, end: timedelta, window: timedelta) -> DataFrame:
         """Each instant as a probe from `start` to `end` after it, once for each `era` that this span touches."""
-        span = {"start": F.col("instant") + start // MICROSECOND, "end": F.col("instant") + end // MICROSECOND}
-        eras = F.explode(F.sequence(_era("start", window), _era("end", window)))
-        return self.instants.withColumns({"probe": F.struct(*self.identity), **span}).withColumn("era", eras)
+        return _in_touched_eras(self.instants.withColumn("probe", F.struct(*self.identity)), start, end, window)
 
     def sources(self, window: timedelta, *details: str) -> DataFrame:
         """Each instant as a source in its `era`, described by its time, the `details` and its point."""
@@ -141,6 +151,18 @@ class Timeline:
         return salted_join(self.incidents, findings, sizes, ["incident_key"], how)
 
 
+def _shared(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """The groups with different values of `column`, nulls aside. Comparing texts instead of hashes would sort."""
+    value = F.when(F.isnotnull(column), F.xxhash64(column))
+    return rows.groupBy(*group).agg((F.min(value) != F.max(value)).alias("is_shared")).where("is_shared")
+
+
+def _in_touched_eras(rows: DataFrame, start: timedelta, end: timedelta, window: timedelta) -> DataFrame:
+    """A row for each `era` that the span from `start` to `end` after a row's `instant` touches."""
+    span = {"start": F.col("instant") + start // MICROSECOND, "end": F.col("instant") + end // MICROSECOND}
+    return rows.withColumns(span).withColumn("era", F.explode(F.sequence(_era("start", window), _era("end", window))))
+
+
 def _era(instant: str, window: timedelta) -> Column:
     return floor_div(F.col(instant), max(_ERA_SPANS * window // MICROSECOND, 1))
 

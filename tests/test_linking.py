@@ -1,5 +1,8 @@
 """Linking incidents by case number and across agencies, and news items to incidents."""
 
+from itertools import permutations
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
 from blotter.functions.text import case_key
@@ -7,7 +10,7 @@ from blotter.linking.cases import case_groups
 from blotter.linking.duplicates import probable_duplicates
 from blotter.linking.news import MAX_DELAY_DAYS, match_news
 from blotter.operators.frames import local_frame
-from blotter.operators.proximity import near_a_border
+from blotter.operators.proximity import near_a_border, search
 from blotter.snapshot import Snapshot
 from tests.builders import NOW, ago, facts, step_counts, tuples, values
 
@@ -34,6 +37,40 @@ def test_duplicates_are_found_wherever_the_border_cuts_the_grid(spark, as_if_lar
     assert set(values(near_a_border(incidents, "jurisdiction", 0.15), "jurisdiction")) == {"dc", "pgc"}
 
 
+def test_duplicates_are_found_wherever_an_hour_cuts_the_day(spark):
+    # Each pair lies 149 metres and just an hour apart, at another place and time of day. moco is a moment too early.
+    sides = [("dc", 0, 0, 0), ("pgc", 0.00095, 0.00121, -3600), ("moco", 0, 0, 3600.000001)]
+    rows = [
+        {"incident_key": f"{name}-{n}", "jurisdiction": name, "occurred_at": ago(n, minutes=10 * n, seconds=earlier)}
+        | {"latitude": 38.5 + 0.0101 * n + dy, "longitude": -77.0 - 0.0003 * n + dx}
+        for n in range(30)
+        for name, dy, dx, earlier in sides
+    ]
+    pairs = [(f"{one}-{n}", 1, f"{other}-{n}", 3600) for n in range(30) for one, other in permutations(["dc", "pgc"])]
+    assert tuples(probable_duplicates(facts(spark, *rows)).drop("distance_km")) == sorted(pairs)
+
+
+def test_repeated_incidents_count_as_duplicates_and_incomplete_ones_do_not(spark):
+    dc = {"incident_key": "a", "latitude": 38.9, "longitude": -77.0}
+    pgc = dc | {"incident_key": "b", "jurisdiction": "pgc"}
+    incomplete = [pgc | {name: None} for name in ("jurisdiction", "offense_category", "occurred_at", "latitude")]
+    found = probable_duplicates(facts(spark, dc, dc, dc | {"incident_key": None}, pgc, *incomplete))
+
+    assert tuples(found) == [*((key, 1, "b", 0, 0.0) for key in (None, "a", "a")), ("b", 3, "a", 0, 0.0)]
+    assert tuples(probable_duplicates(facts(spark))) == []
+
+
+def test_incidents_that_share_a_place_but_no_time_stay_out_of_the_search(spark):
+    spot = {"latitude": 38.9, "longitude": -77.0}
+    by_turns = [spot | {"jurisdiction": ["dc", "pgc"][days % 2], "occurred_at": ago(days)} for days in range(2000)]
+    incidents = facts(spark, *by_turns, spot | {"jurisdiction": "pgc", "occurred_at": NOW})
+
+    with patch("blotter.linking.duplicates.search", wraps=search) as searched:
+        assert values(probable_duplicates(incidents), "incident_key") == ["k0000", "k2000"]
+    _, sources, *_ = searched.call_args.args
+    assert sources.count() < 50
+
+
 def test_news_matches_on_place_offense_and_time(spark, as_if_large):
     robbery = {"offense_raw": "ROBBERY", "city": "ALDERBY", "occurred_at": ago(1)}
     incidents = facts(
